@@ -158,7 +158,7 @@ class Hybrid:
     def explain(self, pairs: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS) -> DataFrame:
         """Add the three models' unscaled scores and their ``weights``, or an ``error``."""
         tastes = self.content.recommend(self._ratings_of(pairs), EXPLAINED_DEPTH, exclude_seen=False)
-        shares = Weights(*normalized_weights(weights))._asdict()
+        shares = F.struct(*map(F.lit, normalized_weights(Weights(*weights))))
         scores = (
             self.neighbors.predict(pairs)
             .withColumnRenamed("predicted", "cf")
@@ -169,7 +169,7 @@ class Hybrid:
                 F.round("cf", 3).alias("cf_score"),
                 F.round("mf", 3).alias("mf_score"),
                 F.round(F.coalesce("score", F.lit(0.0)), 3).alias("cb_score"),
-                F.struct(*(F.lit(share).alias(name) for name, share in shares.items())).alias("weights"),
+                shares.cast("struct<cf: double, mf: double, cb: double>").alias("weights"),
             )
         )
         error = F.when(F.col("cf_score").isNull(), NOT_FOUND).alias("error")

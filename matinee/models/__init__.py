@@ -1,10 +1,23 @@
-"""The recommenders.
+"""The recommenders. Each is fitted on a ``RatingMatrix`` or a catalog, and is a set of tables."""
 
-A model is fitted on a ``RatingMatrix`` or on the catalog and is itself a set of DataFrames.
-``predict`` takes a table of user and movie pairs; ``recommend`` takes the rating histories of the
-users to serve and returns ``user_id``, ``rank``, ``movie_id`` and ``score``.
-"""
+from typing import Protocol
+
+from pyspark.sql import DataFrame
 
 LIST_SIZE = 10
 N_NEIGHBORS = 20
 N_FACTORS = 50
+
+
+class Predictor(Protocol):
+    """A model that estimates ratings."""
+
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """``user_id``, ``movie_id`` and ``predicted`` for each distinct pair that it knows."""
+
+
+class Recommender(Protocol):
+    """A model that makes lists for users, given their rating histories."""
+
+    def recommend(self, histories: DataFrame, n: int, exclude_seen: bool = True) -> DataFrame:
+        """``user_id``, ``rank``, ``movie_id`` and ``score`` for each user's best ``n`` movies."""

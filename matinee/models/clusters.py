@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from matinee.functions.numeric import TIE_SCALE, snap_to_zero, tie_key
-from matinee.models.content import ContentModel, vector_entries
+from matinee.models.content import ContentModel, index_terms, vector_entries
 from matinee.operators.joins import attach
 from matinee.operators.splitting import SEED
 from matinee.operators.staging import materialize, stage
@@ -41,7 +41,7 @@ def _as_features(model: ContentModel, profiles: DataFrame) -> DataFrame:
     schema = StructType([StructField("features", VectorUDT())])
     features = F.from_json(F.to_json(F.struct(stored_form.alias("features"))), schema)["features"]
     return (
-        attach(vector_entries(profiles, "user_id"), model.indexed_vocabulary(), "term")
+        attach(vector_entries(profiles, "user_id"), index_terms(model.vocabulary), "term")
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .select("user_id", features.alias("features"))

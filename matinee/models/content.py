@@ -4,10 +4,7 @@ A vector is a row with sorted ``terms`` and their ``weights``, of unit length. I
 so this model also reaches movies that nobody has seen.
 """
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,20 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.genres import genre_terms
-from matinee.functions.numeric import TIE_SCALE, score_order
-from matinee.functions.vectors import norm, scaled
+from matinee.functions.numeric import score_order, tie_key
+from matinee.functions.vectors import dot, norm, scaled
 from matinee.models import LIST_SIZE
-from matinee.operators.arrays import (
-    POSITION_BITS,
-    SparseVectors,
-    flat,
-    locate,
-    order_keys,
-    slabs,
-)
+from matinee.operators.arrays import SparseVectors, flat, locate
 from matinee.operators.cleaning import PAIR
 from matinee.operators.joins import attach
 from matinee.operators.nearest import leading_copies, nearest_items, signature
+from matinee.operators.places import depth_of_mark
 from matinee.operators.ranking import number_rows, top_per_group
 from matinee.operators.staging import Staged, materialize, stage
 from matinee.operators.tiles import CandidateBlocks
@@ -41,66 +32,47 @@ LAST_PLACE = -1.0
 
 @dataclass(frozen=True)
 class ContentModel:
-    """A catalog and its ``vocabulary``: each ``term`` with ``n_movies`` and ``idf``."""
+    """A catalog's ``vocabulary`` and the vectors of its ``movies``, each with a ``signature``."""
 
-    catalog: DataFrame
     vocabulary: Staged
+    movies: Staged
 
     @classmethod
     def fit(cls, movies: DataFrame, min_df: int | float = 1) -> "ContentModel":
-        """Learn the vocabulary of a catalog.
-
-        A term needs ``min_df`` movies: an integer counts them, a float is a share of the catalog.
-        """
-        n_movies = movies.count()
-        minimum = min_df * n_movies if isinstance(min_df, float) else min_df
-        vocabulary = stage(
-            movies.select(F.explode(F.array_distinct(genre_terms(F.col("genres")))).alias("term"))
-            .groupBy("term")
-            .agg(F.count("*").alias("n_movies"))
-            .where(F.col("n_movies") >= minimum)
-            .withColumn("idf", 1 + F.ln((1 + n_movies) / (1 + F.col("n_movies"))))
-        )
-        if n_movies and not vocabulary.n_rows:
-            raise ValueError(f"No genre term is left with min_df={min_df}; choose a lower minimum.")
-        return cls(movies, vocabulary)
-
-    def indexed_vocabulary(self) -> DataFrame:
-        """The vocabulary with ``term_idx``, which numbers the terms from 0 in code point order."""
-        numbered = number_rows(self.vocabulary.frame, ["term"], "term_idx")
-        return numbered.select("term", F.col("term_idx").cast("int"), "n_movies", "idf")
-
-    @cached_property
-    def movies(self) -> Staged:
-        """The vectors of the catalog's movies, as ``vectorize`` describes them."""
-        return stage(self.vectorize(self.catalog))
-
-    def vectorize(self, movies: DataFrame) -> DataFrame:
-        """The vectors of any movies, with each term's count in ``tfs`` and a ``signature``.
-
-        Terms outside the vocabulary are dropped, which can leave a vector empty.
-        """
-        counts = (
-            movies.select("movie_id", F.explode(genre_terms(F.col("genres"))).alias("term"))
-            .groupBy("movie_id", "term")
-            .agg(F.count("*").cast("int").alias("tf"))
-        )
-        entries = attach(counts, self.vocabulary, "term", "left").select(
-            "movie_id", "term", (F.col("tf") * F.col("idf")).alias("weight"), "tf"
-        )
-        return _unit_vectors(entries, "movie_id").withColumn("signature", signature(["terms", "tfs"]))
+        """Learn the vocabulary of a catalog, and give every movie its vector."""
+        vocabulary = learn_vocabulary(movies, min_df)
+        return cls(vocabulary, stage(vectorize(movies, vocabulary)))
 
     def profiles(self, ratings: DataFrame, liked_above: float = LIKED_ABOVE) -> DataFrame:
         """The taste vector of every user who liked a catalog movie."""
         liked = ratings.where(F.col("rating") > liked_above).select(*PAIR, "rating")
         entries = (
             attach(liked, self.movies, "movie_id")
+            .repartition("user_id")
             .select("user_id", "rating", F.inline(F.arrays_zip("terms", "weights")))
             .groupBy("user_id", F.col("terms").alias("term"))
             .agg(F.sum((F.col("rating") - liked_above) * F.col("weights")).alias("weight"))
         )
         return _unit_vectors(entries, "user_id")
 
+    def cosines(self, pairs: DataFrame, profiles: DataFrame, within_best: int) -> DataFrame:
+        """The ``cosine`` of each distinct pair whose movie is among the user's closest."""
+        movies = self.movies.frame.select(
+            "movie_id", F.col("terms").alias("tags"), F.col("weights").alias("tag_weights")
+        )
+        taste = F.map_from_arrays("terms", "weights")
+        likings = F.transform("tags", lambda tag: F.coalesce(taste[tag], F.lit(0.0)))
+        mark = F.struct(tie_key(F.col("cosine")).alias("units"), F.col("movie_id").alias("id"))
+        scored = stage(
+            attach(pairs.select(*PAIR).distinct(), movies, "movie_id")
+            .join(profiles, "user_id")
+            .select(*PAIR, "terms", "weights", dot(likings, "tag_weights").alias("cosine"))
+            .withColumn("mark", mark)
+        )
+        depths = depth_of_mark(self._leading_blocks(within_best), scored, "user_id", cosine_scorer)
+        close = depths.where(F.col("depth") <= within_best).withColumnRenamed("id", "movie_id")
+        return scored.frame.join(close, PAIR, "left_semi").select(*PAIR, "cosine")
+
     def recommend(
         self,
         ratings: DataFrame,
@@ -113,32 +85,33 @@ class ContentModel:
         Users without a profile get no list. With ``exclude_seen``, rated movies score -1, so they
         only fill up a list that would be short.
         """
-        seen = attach(ratings.select(*PAIR), self.movies, "movie_id").where(F.lit(exclude_seen))
+        profiles = self.profiles(ratings, liked_above)
+        if not exclude_seen:
+            blocks = self._leading_blocks(n)
+            return blocks.top(profiles, "user_id", cosine_scorer, n, high_ids_first=True)
         # Among movies with equal vectors, a list may have to skip as many as its user has seen.
-        groups = (
-            seen.select(*PAIR, F.xxhash64("signature").alias("copy_group"))
+        seen = (
+            attach(ratings.select(*PAIR), self.movies, "movie_id")
+            .select(*PAIR, F.xxhash64("signature").alias("copy_group"))
             .repartition("user_id")
             .withColumn("copies", F.count("*").over(Window.partitionBy("user_id", "copy_group")))
             .groupBy("user_id")
-            .agg(F.collect_list("movie_id").alias("excluded"), F.max("copies").alias("most_copies"))
-        )
-        users = stage(
-            self.profiles(ratings, liked_above).join(groups, "user_id", "left"),
-            most_copies=F.max("most_copies"),
+            .agg(F.collect_list("movie_id").alias("excluded"), F.max("copies").alias("copies"))
         )
+        users = stage(profiles.join(seen, "user_id"), most_copies=F.max("copies"))
 
         def scorer(movies: pa.RecordBatch):
             movie_ids, cosines = flat(movies["movie_id"]), cosine_scorer(movies)
 
-            def score(profiles: pa.RecordBatch) -> np.ndarray:
-                scores = cosines(profiles)
-                scores[locate(movie_ids, profiles["excluded"])] = LAST_PLACE
+            def score(tastes: pa.RecordBatch) -> np.ndarray:
+                scores = cosines(tastes)
+                scores[locate(movie_ids, tastes["excluded"])] = LAST_PLACE
                 return scores
 
             return score
 
         blocks = self._leading_blocks(n + (users.totals["most_copies"] or 0))
-        return blocks.top(users.frame, "user_id", scorer, n, high_ids_first=True)
+        return blocks.top(users, "user_id", scorer, n, high_ids_first=True)
 
     def similar_movies(self, n: int = LIST_SIZE) -> DataFrame:
         """Every catalog movie's ``n`` most similar. It comes last in its own list, at -1."""
@@ -147,12 +120,12 @@ class ContentModel:
 
     def similar_to(self, outsiders: DataFrame, n: int = LIST_SIZE) -> DataFrame:
         """The ``n`` most similar catalog movies for movies that the model wasn't fitted on."""
-        vectors = materialize(self.vectorize(outsiders))
+        vectors = materialize(vectorize(outsiders, self.vocabulary))
         lists = self._leading_blocks(n).top(
             _distinct_vectors(vectors), "signature", cosine_scorer, n, high_ids_first=True
         )
         shared = lists.toDF("signature", "rank", "similar_movie_id", "similarity")
-        return attach(vectors.select("movie_id", "signature"), shared, "signature").drop("signature")
+        return attach(vectors, shared, "signature").select("movie_id", *shared.columns[1:])
 
     def audiences(
         self, movie_ids: DataFrame, profiles: DataFrame, rated: DataFrame, n: int = LIST_SIZE
@@ -163,81 +136,67 @@ class ContentModel:
         """
         users = stage(profiles)
         vectors = stage(self.movies.frame.join(movie_ids, "movie_id", "left_semi"))
-        raters = materialize(
-            attach(rated.select(*PAIR), vectors, "movie_id", "left_semi").join(
-                users.frame, "user_id", "left_semi"
-            )
-        )
-        most_raters = raters.groupBy("movie_id").count().agg(F.max("count")).first()[0] or 0
+        of_movies = attach(rated.select(*PAIR), vectors, "movie_id", "left_semi")
+        raters = materialize(of_movies.join(users.frame, "user_id", "left_semi"))
+        depth = n + (raters.groupBy("movie_id").count().agg(F.max("count")).first()[0] or 0)
         lists = CandidateBlocks.of(users, "user_id", spread=True).top(
-            _distinct_vectors(vectors.frame), "signature", cosine_scorer, n + most_raters,
+            _distinct_vectors(vectors.frame),
+            "signature",
+            cosine_scorer,
+            depth,
             high_ids_first=False,
         )
-        eligible = attach(vectors.frame.select("movie_id", "signature"), lists, "signature").join(
-            raters, PAIR, "left_anti"
-        )
+        contenders = attach(vectors.frame.select("movie_id", "signature"), lists, "signature")
         order = score_order(F.col("score"), "user_id", high_ids_first=False)
-        ranked = top_per_group(eligible, ["movie_id"], order, n)
+        ranked = top_per_group(contenders.join(raters, PAIR, "left_anti"), ["movie_id"], order, n)
         return ranked.select("movie_id", "rank", "user_id", "score")
 
-    def places(self, profiles: DataFrame, key: str) -> DataFrame:
-        """The catalog movie at place ``depth`` of each profile's ranking, as the mark ``cut``.
-
-        ``depth`` may be nearly the whole catalog, so no list is built. A first pass takes every
-        so-manieth movie of each tile's ranking, which brackets the place; a second fetches just
-        the movies within the bracket and counts those above it.
-        """
-        blocks = CandidateBlocks.of(self.movies.frame.select("movie_id", "terms", "weights"), "movie_id")
-        step = max(math.isqrt(blocks.n_rows // blocks.count), 1)
-        queries = stage(profiles.where(F.col("depth") < blocks.n_rows).select(key, "depth", "terms", "weights"))
-        schema = f"{key} bigint, depth bigint, units double, movie_id bigint, n_movies bigint"
-        ranking = Window.partitionBy(key).orderBy(F.desc("units"), F.desc("movie_id"))
-        mark = F.struct("units", "movie_id")
-
-        def milestones(cosines: np.ndarray, movie_ids: np.ndarray, _: pa.RecordBatch) -> tuple:
-            ranked = np.sort(order_keys(cosines, later_first=True))[:, ::-1][:, step - 1 :: step]
-            rows = np.repeat(np.arange(len(ranked)), ranked.shape[1])
-            return rows, ranked.ravel() % (1 << POSITION_BITS), np.full(len(rows), step)
-
-        def bracketed(cosines: np.ndarray, movie_ids: np.ndarray, slab: pa.RecordBatch) -> tuple:
-            above = reaches(cosines, movie_ids, slab["upper"])
-            counts = (reaches(cosines, movie_ids, slab["lower"]) & ~above).astype(np.int64)
-            # Any one movie above the bracket stands for all of them.
-            counts[np.arange(len(slab)), above.argmax(axis=1)] += above.sum(axis=1)
-            return *np.nonzero(counts), counts[counts > 0]
-
-        def scan(rows: Staged, pick) -> DataFrame:
-            def of_tile(tile_queries: pa.RecordBatch, movies: pa.RecordBatch) -> Iterator[dict]:
-                movie_ids, score = flat(movies["movie_id"]), cosine_scorer(movies)
-                for slab in slabs(tile_queries, len(movies)):
-                    cosines = score(slab)
-                    picked, columns, n_movies = pick(cosines, movie_ids, slab)
-                    yield {
-                        key: flat(slab[key])[picked],
-                        "depth": flat(slab["depth"])[picked],
-                        "units": np.rint(cosines[picked, columns] * TIE_SCALE),
-                        "movie_id": movie_ids[columns],
-                        "n_movies": n_movies,
-                    }
-
-            picks = blocks.map_all(rows, key, of_tile, schema)
-            return picks.withColumn("passed", F.sum("n_movies").over(ranking))
-
-        uncounted = (blocks.count - 1) * (step - 1)
-        brackets = scan(queries, milestones).groupBy(key).agg(
-            F.min(F.when(F.col("passed") + uncounted < F.col("depth"), mark)).alias("upper"),
-            F.max(F.when(F.col("passed") >= F.col("depth"), mark)).alias("lower"),
-        )
-        unreachable = F.struct(F.lit(math.inf).alias("units"), F.lit(0).cast("bigint").alias("movie_id"))
-        narrowed = queries.frame.join(brackets, key, "left").withColumn("upper", F.coalesce("upper", unreachable))
-        found = scan(stage(narrowed), bracketed).where(F.col("passed") == F.col("depth"))
-        return found.select(key, mark.alias("cut"))
-
     def _leading_blocks(self, n: int) -> CandidateBlocks:
         leading = leading_copies(self.movies.frame, "movie_id", n)
         return CandidateBlocks.of(leading.select("movie_id", "terms", "weights"), "movie_id")
 
 
+def learn_vocabulary(movies: DataFrame, min_df: int | float = 1) -> Staged:
+    """Each genre ``term`` with its ``n_movies`` and its smoothed inverse frequency ``idf``.
+
+    A term needs ``min_df`` movies: an integer counts them, a float is a share of the catalog.
+    """
+    n_movies = movies.count()
+    minimum = min_df * n_movies if isinstance(min_df, float) else min_df
+    vocabulary = stage(
+        movies.select(F.explode(F.array_distinct(genre_terms(F.col("genres")))).alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("n_movies"))
+        .where(F.col("n_movies") >= minimum)
+        .withColumn("idf", 1 + F.ln((1 + n_movies) / (1 + F.col("n_movies"))))
+    )
+    if n_movies and not vocabulary.n_rows:
+        raise ValueError(f"No genre term is left with min_df={min_df}; choose a lower minimum.")
+    return vocabulary
+
+
+def index_terms(vocabulary: Staged) -> DataFrame:
+    """A vocabulary with ``term_idx``, which numbers the terms from 0 in code point order."""
+    numbered = number_rows(vocabulary.frame, ["term"], "term_idx")
+    return numbered.select("term", F.col("term_idx").cast("int"), "n_movies", "idf")
+
+
+def vectorize(movies: DataFrame, vocabulary: Staged) -> DataFrame:
+    """The vectors of any movies, with each term's count in ``tfs`` and a ``signature``.
+
+    Terms outside the vocabulary are dropped, which can leave a vector empty.
+    """
+    counts = (
+        movies.select("movie_id", F.explode(genre_terms(F.col("genres"))).alias("term"))
+        .groupBy("movie_id", "term")
+        .agg(F.count("*").cast("int").alias("tf"))
+    )
+    entries = attach(counts, vocabulary, "term", "left").select(
+        "movie_id", "term", (F.col("tf") * F.col("idf")).alias("weight"), "tf"
+    )
+    return _unit_vectors(entries, "movie_id").withColumn("signature", signature(["terms", "tfs"]))
+
+
 def vector_entries(vectors: DataFrame, key: str) -> DataFrame:
     """Vectors as one row per ``key``, ``term`` and ``weight``."""
     entries = vectors.select(key, F.inline(F.arrays_zip("terms", "weights")))
@@ -250,15 +209,6 @@ def cosine_scorer(candidates: pa.RecordBatch):
     return lambda queries: vectors.dot(queries["terms"], flat(queries["weights"]))
 
 
-def reaches(cosines: np.ndarray, movie_ids: np.ndarray, marks: pa.StructArray) -> np.ndarray:
-    """Inside a task: which movies rank at or above each row's mark. All reach a null mark."""
-    mark_units, mark_ids = marks.flatten()
-    mark_units, mark_ids = flat(mark_units.fill_null(-math.inf)), flat(mark_ids.fill_null(0))
-    units = np.rint(cosines * TIE_SCALE)
-    wins_tie = (units == mark_units[:, None]) & (movie_ids >= mark_ids[:, None])
-    return (units > mark_units[:, None]) | wins_tie
-
-
 def _unit_vectors(entries: DataFrame, key: str) -> DataFrame:
     """Gather rows of ``term``, ``weight`` and more into arrays named in the plural, of length 1."""
     fields = [column for column in entries.columns if column != key]

@@ -17,19 +17,24 @@ from matinee.functions.vectors import dot, norm, weighted_sum
 from matinee.models import LIST_SIZE, N_FACTORS
 from matinee.operators.arrays import as_matrix, as_vectors, flat, locate
 from matinee.operators.cleaning import PAIR
-from matinee.operators.cooccurrence import column_products, movies_per_block
+from matinee.operators.cooccurrence import movies_per_block
 from matinee.operators.joins import attach
-from matinee.operators.linalg import descending_eigenpairs, leading_eigenpairs, principal_coordinates
+from matinee.operators.linalg import (
+    descending_eigenpairs,
+    leading_eigenpairs,
+    principal_coordinates,
+)
 from matinee.operators.matrix import RatingMatrix
-from matinee.operators.nearest import nearest_vectors
 from matinee.operators.splitting import sample_users
 from matinee.operators.staging import Staged, materialize, stage
-from matinee.operators.tiles import CandidateBlocks, one_batch
+from matinee.operators.tiles import CandidateBlocks, Scorer, top_via_shortlist
 from matinee.sources.store import Store
 from matinee.sources.tables import small_table
 
 # A singular value under this share of the largest is rounding noise.
 NEGLIGIBLE_SHARE = 1e-6
+# The score, below any real one, at which seen movies fill up a list.
+_PADDING = LOWEST_PREDICTION - 1
 
 
 @dataclass(frozen=True)
@@ -48,31 +53,11 @@ class FactorModel:
 
     @classmethod
     def fit(cls, matrix: RatingMatrix, n_factors: int = N_FACTORS) -> "FactorModel":
-        """Fit up to ``n_factors`` factors, and fewer than the matrix's smaller dimension.
-
-        The singular vectors are the eigenvectors of the movies' products with each other. If
-        those fit one tile, Spark sums them in a single pass and they are solved directly; for a
-        larger catalog they are never formed, and the vectors are iterated as tables.
-        """
-        if n_factors < 1:
-            raise ValueError(f"n_factors must be at least 1, not {n_factors}.")
-        n_movies = matrix.movies.n_rows
-        rank = max(min(n_factors, matrix.n_users - 1, n_movies - 1), 0)
-        fits_tile = n_movies <= movies_per_block(matrix.rows.sparkSession)
-        solve = _solve_directly if fits_tile else _solve_iteratively
-        eigenvalues, vectors = solve(matrix, max(rank, 1))
-
-        found = np.sqrt(np.maximum(eigenvalues[:rank], 0.0))
-        found = found[found > NEGLIGIBLE_SHARE * found.max(initial=0.0)].tolist()
-        padded = F.concat(F.slice("vector", 1, len(found)), _zeros(rank - len(found)))
-        movies = stage(
-            matrix.movies.frame.join(vectors, "movie_id", "left").select(
-                "movie_id", F.coalesce(padded, _zeros(rank)).alias("factors")
-            )
+        """Fit up to ``n_factors`` factors. A user without ratings takes the overall mean."""
+        singular_values, movies = decompose(matrix, n_factors)
+        users = project_users(matrix.rows, movies, len(singular_values)).withColumn(
+            "user_mean", F.coalesce("user_mean", F.lit(matrix.global_mean))
         )
-        user_mean = F.coalesce("user_mean", F.lit(matrix.global_mean))
-        users = project_users(matrix.rows, movies, rank).withColumn("user_mean", user_mean)
-        singular_values = (*found, *[0.0] * (rank - len(found)))
         return cls(materialize(users), movies, singular_values, matrix.global_mean, matrix.energy)
 
     @staticmethod
@@ -162,78 +147,103 @@ class FactorModel:
 
         ``n`` and ``exclude_seen`` may be columns of ``histories``. With ``pad_with_seen``, excluded
         movies fill up a list that would be short, with a null score.
-        """
-        seen_score = LOWEST_PREDICTION - 1 if pad_with_seen else np.nan
-
-        def scorer(movies: pa.RecordBatch):
-            movie_ids, factors = flat(movies["movie_id"]), as_matrix(movies["factors"])
 
-            def score(users: pa.RecordBatch) -> np.ndarray:
-                scores = factor_scores(users["factors"], users["user_mean"], factors)
-                scores[locate(movie_ids, users["excluded"])] = seen_score
-                return scores
-
-            return score
-
-        asks = histories.select(
-            *dict.fromkeys([key, "user_id"]),
-            F.lit(n).alias("list_size"),
-            F.when(F.lit(exclude_seen), F.col("movie_ids")).alias("excluded"),
-        )
-        blocks = CandidateBlocks.of(self.movies, "movie_id")
-        queries = asks.join(self.users, "user_id")
-        lists = blocks.top(queries, key, scorer, F.col("list_size"), high_ids_first=True)
-        return lists.withColumn("score", F.when(F.col("score") >= LOWEST_PREDICTION, F.col("score")))
-
-    def recommend_from_shortlist(
+        A score exceeds the user's mean by at most the product of the two factors' lengths. So in a
+        large catalog the long tail, whose factors are short, is only scored for the users whose
+        list it could still enter.
+        """
+        queries, scorer = self._queries(histories, n, exclude_seen, key), _scorer(pad_with_seen)
+        head_share = movies_per_block(histories.sparkSession) / max(self.movies.n_rows, 1)
+        if head_share > 1 / 2:
+            blocks = CandidateBlocks.of(self.movies, "movie_id")
+            lists = blocks.top(queries, key, scorer, "list_size", high_ids_first=True)
+        else:
+            floor = _length_quantile(self.movies.frame, 1 - head_share)
+            tail_best = clip_prediction(F.col("user_mean") + norm("factors") * floor)
+            is_final = F.col("score") > tail_best + 2 * EPSILON
+            lists = self._head_first(floor, queries, key, scorer, is_final)
+        return lists.withColumn("score", F.nullif("score", F.lit(_PADDING)))
+
+    def recommend_approximately(
         self, histories: DataFrame, n: int = LIST_SIZE, recall: float = 0.97, n_probes: int = 1000
     ) -> DataFrame:
-        """Nearly the lists of ``recommend``, scoring only the movies with the longest factors.
+        """Nearly the lists of ``recommend``, leaving the long tail out for everyone.
 
-        Short factors keep a score close to the user's mean, so the long tail is rarely listed. The
-        exact lists of ``n_probes`` random users show how much of it can go while ``recall`` of the
-        true entries stay. Users who have seen nearly all of the shortlist get exact lists.
+        The exact lists of ``n_probes`` random users show how much of it can go while the share
+        ``recall`` of the true entries stays. Only users whose list would be short get an exact one.
         """
         opinionated = self.users.where(norm("factors") >= EPSILON).select("user_id")
         probes = histories.join(sample_users(opinionated, n_probes), "user_id", "left_semi")
         listed = attach(self.recommend(probes, n), self.movies, "movie_id")
-        floor = listed.agg(F.percentile_approx(norm("factors"), 1 - recall)).first()[0] or 0.0
-        shortlist = stage(self.movies.frame.where(norm("factors") >= floor))
-        lists = materialize(replace(self, movies=shortlist).recommend(histories, n))
-        complete = lists.where(F.col("rank") == n).select("user_id")
-        short = stage(histories.join(complete, "user_id", "left_anti"))
-        if not short.n_rows:
-            return lists
-        return attach(lists, short, "user_id", "left_anti").unionByName(self.recommend(short.frame, n))
+        queries = self._queries(histories, n, exclude_seen=True, key="user_id")
+        floor, scorer = _length_quantile(listed, 1 - recall), _scorer(pad_with_seen=False)
+        return self._head_first(floor, queries, "user_id", scorer, is_final=F.lit(True))
 
     def fold_in(self, newcomers: RatingMatrix) -> "FactorModel":
         """The same movie factors for other users, who are projected on them without refitting.
 
-        Users whose ratings of the model's movies all equal their mean show no taste, and are left out.
+        A user whose ratings of the model's movies all equal their mean shows no taste, and is left
+        out.
         """
         known = attach(newcomers.cells, self.movies, "movie_id", "left_semi")
         users = project_users(known.where(F.col("centered") != 0), self.movies, self.rank)
         return replace(self, users=users)
 
-    def similar_movies(self, n: int = LIST_SIZE) -> DataFrame:
-        """Every movie's ``n`` nearest others by the cosine of their factors."""
-        return nearest_vectors(self.movies.frame, "movie_id", "factors", "similar_movie_id", n)
-
     def user_projection(self) -> DataFrame:
         """Every user's factors on their two principal components, for a map of tastes."""
         point = principal_coordinates(self.users, "factors", self.rank, 2)
-        pc1, pc2 = F.col("point")[0], F.col("point")[1]
-        return self.users.withColumn("point", point).select(
-            "user_id", pc1.alias("pc1"), pc2.alias("pc2"), F.hypot(pc1, pc2).alias("radius"), "user_mean"
+        return (
+            self.users.withColumn("point", point)
+            .withColumns({"pc1": F.col("point")[0], "pc2": F.col("point")[1]})
+            .select("user_id", "pc1", "pc2", F.hypot("pc1", "pc2").alias("radius"), "user_mean")
         )
 
+    def _queries(
+        self, histories: DataFrame, n: Column | int, exclude_seen: Column | bool, key: str
+    ) -> DataFrame:
+        return histories.select(
+            *dict.fromkeys([key, "user_id"]),
+            F.lit(n).alias("list_size"),
+            F.when(F.lit(exclude_seen), F.col("movie_ids")).alias("excluded"),
+        ).join(self.users, "user_id")
+
+    def _head_first(
+        self, floor: float, queries: DataFrame, key: str, scorer: Scorer, is_final: Column
+    ) -> DataFrame:
+        head = CandidateBlocks.of(self.movies.frame.where(norm("factors") >= floor), "movie_id")
+        catalog = CandidateBlocks.of(self.movies, "movie_id")
+        return top_via_shortlist(head, catalog, queries, key, scorer, is_final, high_ids_first=True)
+
+
+def decompose(matrix: RatingMatrix, n_factors: int) -> tuple[tuple[float, ...], Staged]:
+    """The leading singular values, fewer than the matrix's smaller side, and the movies' factors.
+
+    The factors are the eigenvectors of the movies' products with each other. If those fit one
+    tile, Spark sums them in a single pass over the ratings and they are solved directly. For a
+    larger catalog they are never formed, and the vectors are iterated as tables.
+    """
+    if n_factors < 1:
+        raise ValueError(f"n_factors must be at least 1, not {n_factors}.")
+    rank = max(matrix.smaller_side(at_most=n_factors + 1) - 1, 0)
+    fits_tile = matrix.movies.n_rows <= movies_per_block(matrix.spark)
+    solve = _solve_directly if fits_tile else _solve_iteratively
+    eigenvalues, vectors = solve(matrix, max(rank, 1))
+    found = np.sqrt(np.maximum(eigenvalues[:rank], 0.0))
+    found = found[found > NEGLIGIBLE_SHARE * found.max(initial=0.0)].tolist()
+    padded = F.concat(F.slice("vector", 1, len(found)), _zeros(rank - len(found)))
+    movies = matrix.movies.frame.join(vectors, "movie_id", "left").select(
+        "movie_id", F.coalesce(padded, _zeros(rank)).alias("factors")
+    )
+    return (*found, *[0.0] * (rank - len(found))), stage(movies)
+
 
 def project_users(cells: DataFrame, movies: DataFrame | Staged, rank: int) -> DataFrame:
     """Each user's ``user_mean``, and as ``factors`` their centred row times the movies' factors."""
+    factors = weighted_sum("factors", "centered", rank).alias("factors")
     return (
         attach(cells, movies, "movie_id", "left")
         .groupBy("user_id")
-        .agg(F.max("user_mean").alias("user_mean"), weighted_sum("factors", "centered", rank).alias("factors"))
+        .agg(F.max("user_mean").alias("user_mean"), factors)
     )
 
 
@@ -254,21 +264,37 @@ def factor_scores(factors: pa.ListArray, means: pa.Array, movie_factors: np.ndar
     return np.clip(scores, LOWEST_PREDICTION, HIGHEST_PREDICTION, out=scores)
 
 
+def _scorer(pad_with_seen: bool) -> Scorer:
+    def scorer(movies: pa.RecordBatch):
+        movie_ids, factors = flat(movies["movie_id"]), as_matrix(movies["factors"])
+
+        def score(users: pa.RecordBatch) -> np.ndarray:
+            scores = factor_scores(users["factors"], users["user_mean"], factors)
+            scores[locate(movie_ids, users["excluded"])] = _PADDING if pad_with_seen else np.nan
+            return scores
+
+        return score
+
+    return scorer
+
+
+def _length_quantile(rows: DataFrame, share: float) -> float:
+    return rows.agg(F.percentile_approx(norm("factors"), share)).first()[0] or 0.0
+
+
 def _zeros(size: int) -> Column:
     return F.array_repeat(F.lit(0.0), size)
 
 
 def _solve_directly(matrix: RatingMatrix, rank: int) -> tuple[np.ndarray, DataFrame]:
-    cells = matrix.cells.where(F.col("centered") != 0).withColumnRenamed("centered", "value")
-    rows = column_products(cells, matrix.n_cells, matrix.movies.n_rows).toArrow().sort_by("movie_id")
-    movie_ids = rows["movie_id"].to_numpy()
-    products = np.zeros((len(rows), len(rows)))
-    if len(rows):
-        batch = one_batch(rows)
-        products[locate(movie_ids, batch["neighbor_ids"])] = flat(batch["products"])
-    values, vectors = descending_eigenpairs(products)
+    movies = matrix.centered_cosines.frame.where(F.col("norm") > 0).toArrow().sort_by("movie_id")
+    movie_ids, norms = movies["movie_id"].to_numpy(), movies["norm"].to_numpy()
+    cosines = np.zeros((len(movies), len(movies)))
+    neighbors = locate(movie_ids, movies["neighbor_ids"].combine_chunks())
+    cosines[neighbors] = flat(movies["similarities"].combine_chunks())
+    values, vectors = descending_eigenpairs(cosines * np.outer(norms, norms))
     leading = pa.table({"movie_id": movie_ids, "vector": as_vectors(vectors[:, :rank])})
-    return values[:rank], matrix.rows.sparkSession.createDataFrame(leading)
+    return values[:rank], matrix.spark.createDataFrame(leading)
 
 
 def _solve_iteratively(matrix: RatingMatrix, rank: int) -> tuple[np.ndarray, DataFrame]:

@@ -6,25 +6,27 @@ scaled to the range from 0 to 1 over the user's candidates.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.concurrency import computed_once, together
 from matinee.functions.numeric import EPSILON, is_finite
 from matinee.functions.vectors import total
 from matinee.models import LIST_SIZE, N_FACTORS, N_NEIGHBORS
-from matinee.models.content import ContentModel, cosine_scorer, reaches
+from matinee.models.content import ContentModel, cosine_scorer
 from matinee.models.factors import FactorModel, factor_scores
 from matinee.models.item_neighbors import ItemNeighbors, NeighborTile
-from matinee.operators.arrays import as_matrix, as_vectors, flat, locate, order_keys, slabs
+from matinee.operators.arrays import as_matrix, as_vectors, flat, locate, slabs
 from matinee.operators.cleaning import PAIR
 from matinee.operators.fusion import FLAT_SCORE, normalized_weights
 from matinee.operators.joins import attach
 from matinee.operators.matrix import RatingMatrix
+from matinee.operators.places import mark_at_depth, reaches
+from matinee.operators.selection import order_keys
 from matinee.operators.staging import materialize, stage
 from matinee.operators.tiles import CandidateBlocks
 
@@ -38,22 +40,22 @@ NOT_FOUND = "user_id or movie_id not found"
 class Weights(NamedTuple):
     """The shares of the neighbour, factor and content model. They may have any positive sum."""
 
-    cf: float = 0.3
-    mf: float = 0.5
-    cb: float = 0.2
+    cf: float
+    mf: float
+    cb: float
 
 
-DEFAULT_WEIGHTS = Weights()
+DEFAULT_WEIGHTS = Weights(cf=0.3, mf=0.5, cb=0.2)
 
 
 @dataclass(frozen=True)
 class Hybrid:
-    """Three fitted models. Tastes come from ``taste_ratings``, by default the matrix's own."""
+    """Three fitted models, and the users' ``tastes`` under the content model."""
 
     neighbors: ItemNeighbors
     factors: FactorModel
     content: ContentModel
-    taste_ratings: DataFrame | None = None
+    tastes: DataFrame
 
     @classmethod
     def fit(
@@ -64,16 +66,24 @@ class Hybrid:
         n_neighbors: int = N_NEIGHBORS,
         taste_ratings: DataFrame | None = None,
     ) -> "Hybrid":
-        """Fit all three models on a matrix and a catalog."""
-        return cls(
-            ItemNeighbors.fit(matrix, n_neighbors),
-            FactorModel.fit(matrix, n_factors),
-            ContentModel.fit(movies),
-            taste_ratings,
+        """Fit all three models. Tastes come from ``taste_ratings``, by default the matrix's own."""
+
+        def fit_content() -> tuple[ContentModel, DataFrame]:
+            content = ContentModel.fit(movies)
+            ratings = matrix.cells if taste_ratings is None else taste_ratings
+            return content, materialize(content.profiles(ratings))
+
+        neighbors, factors, (content, tastes) = together(
+            matrix.spark,
+            lambda: ItemNeighbors.fit(matrix, n_neighbors),
+            lambda: FactorModel.fit(matrix, n_factors),
+            fit_content,
         )
+        return cls(neighbors, factors, content, tastes)
 
     @property
     def matrix(self) -> RatingMatrix:
+        """The ratings that the models were fitted on."""
         return self.neighbors.matrix
 
     def tables(self) -> dict[str, DataFrame]:
@@ -81,7 +91,8 @@ class Hybrid:
         return self.factors.tables() | {
             "movie_neighbors": self.neighbors.movies.frame,
             "genre_vocabulary": self.content.vocabulary.frame,
-            "genre_vectors": self.content.movies.frame.select("movie_id", "terms", "weights"),
+            "genre_vectors": self._genre_vectors,
+            "taste_profiles": self.tastes,
         }
 
     def recommend(
@@ -102,7 +113,7 @@ class Hybrid:
         exclude_seen: bool = True,
     ) -> DataFrame:
         """The lists under several weightings, numbered from 0 in ``weighting``, scoring once."""
-        shares = [share for weights in weightings for share in normalized_weights(Weights(*weights))]
+        shares = [share for each in weightings for share in normalized_weights(Weights(*each))]
         options = {"list_size": n, "exclude_seen": exclude_seen, "shares": shares}
         asks = histories.withColumns({name: F.lit(value) for name, value in options.items()})
         return self._lists(asks, "user_id")
@@ -113,93 +124,78 @@ class Hybrid:
         Null options take the defaults. A request that can't be answered gets one row with rank 0
         and the reason as its ``status``. Requests that differ only in size are scored once.
         """
-        given = F.array(*(F.coalesce(F.col("weights")[name], F.lit(default)) for name, default in DEFAULT_WEIGHTS._asdict().items()))
-        is_sound = (
-            (F.col("list_size") >= 1)
-            & F.forall("given", lambda weight: (weight >= 0) & is_finite(weight))
-            & (F.array_max("given") > 0)
-        )
-        has_seen_all = F.col("exclude_seen") & (F.col("n_rated") == self.matrix.movies.n_rows)
-        status = (
-            F.when(F.col("n_rated").isNull(), "unknown_user")
-            .when(~is_sound, "bad_request")
-            .when(has_seen_all, "no_candidates")
-            .otherwise("ok")
-        )
-        completed = requests.select(
-            "request_id",
-            "user_id",
-            F.coalesce("list_size", F.lit(LIST_SIZE)).alias("list_size"),
-            F.coalesce("exclude_seen", F.lit(True)).alias("exclude_seen"),
-            given.alias("given"),
-        ).distinct()
+        completed = _with_defaults(requests)
         histories = stage(self.matrix.histories_of(requests))
+        status = _request_status(self.matrix.movies.n_rows).alias("status")
         judged = materialize(
-            attach(completed, histories, "user_id", "left").select(*completed.columns, status.alias("status"))
+            attach(completed, histories, "user_id", "left").select(*completed.columns, status)
         )
         answerable = judged.where(F.col("status") == "ok")
         options = ["user_id", "exclude_seen", "given"]
-        asks = materialize(
+        asks = stage(
             answerable.groupBy(*options).agg(
-                F.min("request_id").alias("ask_id"), F.max("list_size").alias("list_size")
+                F.min("request_id").alias("ask_id"), F.max("list_size").alias("longest")
             )
         )
         # Quartering is exact, and keeps the sum of three huge weights finite.
         quarters = F.transform("given", lambda weight: weight / 4)
         shares = F.transform(quarters, lambda quarter: quarter / total(quarters))
-        lists = self._lists(attach(asks.withColumn("shares", shares), histories, "user_id"), "ask_id")
-        numbered = attach(answerable, asks.drop("list_size"), options)
-        answers = attach(numbered, lists, "ask_id").where(F.col("rank") <= F.col("list_size"))
+        weighted = asks.frame.withColumns({"shares": shares, "list_size": F.col("longest")})
+        lists = self._lists(attach(weighted, histories, "user_id"), "ask_id")
+        answers = attach(attach(answerable, asks, options), lists, "ask_id")
         refusals = judged.where(F.col("status") != "ok").withColumn("rank", F.lit(0))
-        return answers.unionByName(refusals, allowMissingColumns=True).select(
-            "request_id", "rank", "user_id", "status", "movie_id", "score"
+        return (
+            answers.where(F.col("rank") <= F.col("list_size"))
+            .unionByName(refusals, allowMissingColumns=True)
+            .select("request_id", "rank", "user_id", "status", "movie_id", "score")
         )
 
     def explain(self, pairs: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS) -> DataFrame:
         """Add the three models' unscaled scores and their ``weights``, or an ``error``."""
-        tastes = self.content.recommend(self._ratings_of(pairs), EXPLAINED_DEPTH, exclude_seen=False)
         shares = F.struct(*map(F.lit, normalized_weights(Weights(*weights))))
+        by_neighbors, by_content = together(
+            self.matrix.spark,
+            lambda: self.neighbors.predict(pairs),
+            lambda: self.content.cosines(pairs, self.tastes, EXPLAINED_DEPTH),
+        )
         scores = (
-            self.neighbors.predict(pairs)
-            .withColumnRenamed("predicted", "cf")
+            by_neighbors.withColumnRenamed("predicted", "cf")
             .join(self.factors.predict(pairs).withColumnRenamed("predicted", "mf"), PAIR)
-            .join(tastes.hint("merge"), PAIR, "left")
+            .join(by_content, PAIR, "left")
             .select(
                 *PAIR,
                 F.round("cf", 3).alias("cf_score"),
                 F.round("mf", 3).alias("mf_score"),
-                F.round(F.coalesce("score", F.lit(0.0)), 3).alias("cb_score"),
+                F.round(F.coalesce("cosine", F.lit(0.0)), 3).alias("cb_score"),
                 shares.cast("struct<cf: double, mf: double, cb: double>").alias("weights"),
             )
         )
         error = F.when(F.col("cf_score").isNull(), NOT_FOUND).alias("error")
-        return attach(pairs, scores, PAIR, "left").select(*pairs.columns, *scores.columns[2:], error)
+        explained = attach(pairs, scores, PAIR, "left")
+        return explained.select(*pairs.columns, *scores.columns[len(PAIR) :], error)
+
+    @property
+    def _genre_vectors(self) -> DataFrame:
+        return self.content.movies.frame.select("movie_id", "terms", "weights")
 
-    @cached_property
+    @computed_once
     def _blocks(self) -> CandidateBlocks:
         """What the three models know of each movie; only those with ``factors`` are candidates."""
-        movies = (
-            self.neighbors.movies.frame.hint("merge")
-            .join(self.factors.movies.for_join(), "movie_id")
-            .join(self.content.movies.frame.select("movie_id", "terms", "weights"), "movie_id", "full")
+        movies = self.neighbors.movies.frame.hint("merge").join(
+            self.factors.movies.for_join(), "movie_id"
         )
-        return CandidateBlocks.of(movies, "movie_id")
-
-    def _ratings_of(self, users: DataFrame) -> DataFrame:
-        ratings = self.matrix.cells if self.taste_ratings is None else self.taste_ratings
-        return ratings.join(users.select("user_id").distinct(), "user_id", "left_semi")
+        return CandidateBlocks.of(movies.join(self._genre_vectors, "movie_id", "full"), "movie_id")
 
     def _lists(self, asks: DataFrame, key: str) -> DataFrame:
         """Answer histories that carry ``list_size``, ``exclude_seen`` and triples of ``shares``."""
         n_neighbors = self.neighbors.n_neighbors
         excluded = F.when(F.col("exclude_seen"), F.col("movie_ids"))
         n_candidates = self.matrix.movies.n_rows - F.coalesce(F.array_size(excluded), F.lit(0))
-        tastes = self.content.profiles(self._ratings_of(asks))
-        users = self.factors.users.withColumnRenamed("user_mean", "factor_mean")
+        depth = (n_candidates + CONTENT_MARGIN).cast("bigint")
         queries = (
-            asks.withColumns({"excluded": excluded, "depth": (n_candidates + CONTENT_MARGIN).cast("bigint")})
-            .join(users, "user_id")
-            .join(tastes, "user_id", "left")
+            asks.withColumns({"excluded": excluded, "depth": depth})
+            .join(self.factors.users.withColumnRenamed("user_mean", "factor_mean"), "user_id")
+            .join(self.tastes, "user_id", "left")
         )
         if not self._blocks.is_whole:
             queries = self._with_overall_scales(materialize(queries), key)
@@ -208,14 +204,15 @@ class Hybrid:
             return _BlendTile(movies, n_neighbors).blends
 
         return self._blocks.top(
-            queries, key, scorer, F.col("list_size"), high_ids_first=False, variant="weighting"
+            queries, key, scorer, "list_size", high_ids_first=False, variant="weighting"
         )
 
     def _with_overall_scales(self, queries: DataFrame, key: str) -> DataFrame:
-        """Add what no single tile can tell: the content ``cut``, and each model's extremes."""
+        """Add what no single tile can tell: where content scores end, and each model's extremes."""
         n_neighbors = self.neighbors.n_neighbors
-        cuts = self.content.places(queries.where(F.col("terms").isNotNull()), key)
-        staged = stage(queries.join(cuts, key, "left"))
+        tastes = queries.select(key, "depth", "terms", "weights").dropna(subset="terms")
+        catalog = CandidateBlocks.of(self._genre_vectors, "movie_id")
+        marked = queries.join(mark_at_depth(catalog, tastes, key, cosine_scorer), key, "left")
 
         def extremes_of_tile(asks: pa.RecordBatch, movies: pa.RecordBatch) -> Iterator[dict]:
             tile = _BlendTile(movies, n_neighbors)
@@ -228,24 +225,51 @@ class Hybrid:
                     "highs": as_vectors(highs[found]),
                 }
 
+        staged, models = stage(marked), range(len(Weights._fields))
         schema = f"{key} bigint, lows array<double>, highs array<double>"
-        models = range(len(DEFAULT_WEIGHTS))
         extremes = (
             self._blocks.map_all(staged, key, extremes_of_tile, schema)
             .groupBy(key)
             .agg(
-                F.array(*(F.min(F.col("lows")[i]) for i in models)).alias("lows"),
-                F.array(*(F.max(F.col("highs")[i]) for i in models)).alias("highs"),
+                F.array(*(F.min(F.col("lows")[model]) for model in models)).alias("lows"),
+                F.array(*(F.max(F.col("highs")[model]) for model in models)).alias("highs"),
             )
         )
         return staged.frame.join(extremes, key)
 
 
+def _with_defaults(requests: DataFrame) -> DataFrame:
+    """Each request once, with its three weights as the array ``given``."""
+    defaults = DEFAULT_WEIGHTS._asdict().items()
+    given = [F.coalesce(F.col("weights")[name], F.lit(default)) for name, default in defaults]
+    return requests.select(
+        "request_id",
+        "user_id",
+        F.coalesce("list_size", F.lit(LIST_SIZE)).alias("list_size"),
+        F.coalesce("exclude_seen", F.lit(True)).alias("exclude_seen"),
+        F.array(*given).alias("given"),
+    ).distinct()
+
+
+def _request_status(n_movies: int) -> Column:
+    is_sound = (
+        (F.col("list_size") >= 1)
+        & F.forall("given", lambda weight: (weight >= 0) & is_finite(weight))
+        & (F.array_max("given") > 0)
+    )
+    return (
+        F.when(F.col("n_rated").isNull(), "unknown_user")
+        .when(~is_sound, "bad_request")
+        .when(F.col("exclude_seen") & (F.col("n_rated") == n_movies), "no_candidates")
+        .otherwise("ok")
+    )
+
+
 class _BlendTile:
     """The blends of one block of movies, inside a task.
 
-    If the block is the whole catalog, the content cut and the extremes are found on the spot.
-    Otherwise they come with the queries.
+    If the block is the whole catalog, the end of the content scores and the extremes are found on
+    the spot. Otherwise they come with the asks.
     """
 
     def __init__(self, movies: pa.RecordBatch, n_neighbors: int):
@@ -273,7 +297,7 @@ class _BlendTile:
 
     def blends(self, asks: pa.RecordBatch) -> np.ndarray:
         """A matrix of blends over all the block's movies for each weighting."""
-        shares = as_matrix(asks["shares"]).reshape(len(asks), -1, len(DEFAULT_WEIGHTS))
+        shares = as_matrix(asks["shares"]).reshape(len(asks), -1, len(Weights._fields))
         blends = np.full((shares.shape[1], len(asks), len(self._movie_ids)), np.nan)
         if not self.has_candidates:
             return blends
@@ -282,22 +306,21 @@ class _BlendTile:
             lows, highs = as_matrix(asks["lows"]), as_matrix(asks["highs"])
         else:
             lows, highs = _extremes(scores)
-        for matrix, low, spread in zip(scores, lows.T, (highs - lows).T):
-            is_flat = spread < EPSILON
-            matrix -= low[:, None]
-            matrix *= np.where(is_flat, 0.0, 1 / np.maximum(spread, EPSILON))[:, None]
-            matrix[is_flat] += FLAT_SCORE
-        for blend, weighting in zip(blends, shares.transpose(1, 2, 0)):
-            blend[:, self._candidates] = sum(w[:, None] * m for w, m in zip(weighting, scores))
+        is_flat = highs - lows < EPSILON
+        scaled = np.stack(scores, axis=1)
+        scaled -= lows[:, :, None]
+        scaled *= np.where(is_flat, 0.0, 1 / np.maximum(highs - lows, EPSILON))[:, :, None]
+        scaled[is_flat] += FLAT_SCORE
+        blends[:, :, self._candidates] = np.einsum("awm,amc->wac", shares, scaled)
         return blends
 
     def _content_scores(self, asks: pa.RecordBatch) -> np.ndarray:
         cosines = self._cosines(asks)
-        if "cut" in asks.schema.names:
-            return cosines * reaches(cosines, self._movie_ids, asks["cut"])
+        if "mark" in asks.schema.names:
+            return cosines * reaches(cosines, self._movie_ids, asks["mark"])
         depths = flat(asks["depth"])
         for row in np.flatnonzero(np.count_nonzero(cosines > 0, axis=1) > depths):
-            keys = order_keys(cosines[row, None], later_first=True)[0]
+            keys = order_keys(cosines[row], later_first=True)
             keys[self._unlisted] = -1
             cosines[row] *= keys >= np.partition(keys, -depths[row])[-depths[row]]
         return cosines

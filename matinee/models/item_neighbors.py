@@ -8,13 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.numeric import (
-    EPSILON,
-    HIGHEST_PREDICTION,
-    LOWEST_PREDICTION,
-    NEUTRAL_RATING,
-    score_order,
-)
+from matinee.functions.numeric import EPSILON, HIGHEST_PREDICTION, NEUTRAL_RATING, score_order
 from matinee.models import LIST_SIZE, N_NEIGHBORS
 from matinee.operators.arrays import (
     WORK_CELLS,
@@ -25,20 +19,21 @@ from matinee.operators.arrays import (
     locate,
     portions,
     ranges,
-    strongest,
 )
 from matinee.operators.cleaning import PAIR, has_both_ids
-from matinee.operators.cooccurrence import column_products
 from matinee.operators.joins import attach
 from matinee.operators.matrix import RatingMatrix
 from matinee.operators.ranking import number_rows, top_per_group
+from matinee.operators.selection import neighbor_estimate, strongest_in_runs
 from matinee.operators.staging import Staged, stage
-from matinee.operators.tiles import CandidateBlocks
+from matinee.operators.tiles import CandidateBlocks, top_via_shortlist
 
 VARIANTS = ("default", "residual", "raw")
 
 # Two similarities this far apart in single precision differ at nine decimals too.
 _CLEAR_GAP = 3e-7
+# How many of the lowest ids are tried first.
+_SHORTLIST_SIZE = 256
 
 
 @dataclass(frozen=True)
@@ -70,9 +65,9 @@ class ItemNeighbors:
             raise ValueError(f"variant must be one of {VARIANTS}, not {variant!r}.")
         if n_neighbors < 1:
             raise ValueError(f"n_neighbors must be at least 1, not {n_neighbors}.")
-        cosines = _cosines(matrix, centered=variant != "raw").hint("merge")
-        movies = matrix.movies.frame.select("movie_id").join(cosines, "movie_id", "left")
-        return cls(matrix, stage(movies), n_neighbors, variant)
+        is_raw = variant == "raw"
+        movies = stage(matrix.movie_cosines(centered=False)) if is_raw else matrix.centered_cosines
+        return cls(matrix, movies, n_neighbors, variant)
 
     def similar_movies(self, n: int = LIST_SIZE) -> DataFrame:
         """Every movie's ``n`` most similar others, by signed similarity.
@@ -80,34 +75,26 @@ class ItemNeighbors:
         Unrelated movies count as 0 and so come before opposed ones. They are only looked up for
         short lists, and only as many of the highest ids as are sure to fill them.
         """
-        movies = self.movies.frame
+        movies, pair = self.movies.frame, ["movie_id", "similar_movie_id"]
         links = (
             movies.select("movie_id", F.inline(F.arrays_zip("neighbor_ids", "similarities")))
-            .toDF("movie_id", "similar_movie_id", "similarity")
+            .toDF(*pair, "similarity")
             .where(F.abs("similarity") >= EPSILON)
         )
         n_alike = F.size(F.filter("similarities", lambda similarity: similarity >= EPSILON))
-        n_linked = F.coalesce(F.array_size("similarities"), F.lit(0))
-        short = stage(
-            movies.where(F.col("similarities").isNull() | (n_alike <= n)).select(
-                "movie_id", (n_linked + n).alias("reach")
-            )
-        )
-        order = score_order(F.col("similarity"), "similar_movie_id", high_ids_first=True)
+        reach = F.coalesce(F.array_size("similarities"), F.lit(0)) + n
+        is_short = F.col("similarities").isNull() | (n_alike <= n)
+        short = stage(movies.where(is_short).select("movie_id", reach.alias("reach")))
         if short.n_rows:
             ids = movies.select(F.col("movie_id").alias("similar_movie_id"))
-            places = short.frame.select("movie_id", F.explode(F.sequence(F.lit(0), "reach")).alias("place"))
-            unrelated = (
+            places = short.frame.withColumn("place", F.explode(F.sequence(F.lit(0), "reach")))
+            links = links.unionByName(
                 attach(places, number_rows(ids, [F.desc("similar_movie_id")], "place"), "place")
-                .select("movie_id", "similar_movie_id", F.lit(0.0).alias("similarity"))
-                .join(
-                    attach(links, short, "movie_id", "left_semi"),
-                    ["movie_id", "similar_movie_id"],
-                    "left_anti",
-                )
+                .select(*pair, F.lit(0.0).alias("similarity"))
+                .join(attach(links, short, "movie_id", "left_semi"), pair, "left_anti")
             )
-            links = links.unionByName(unrelated)
         others = links.where(F.col("movie_id") != F.col("similar_movie_id"))
+        order = score_order(F.col("similarity"), "similar_movie_id", high_ids_first=True)
         ranked = top_per_group(others, ["movie_id"], order, n)
         return ranked.select("movie_id", "rank", "similar_movie_id", "similarity")
 
@@ -146,7 +133,11 @@ class ItemNeighbors:
     def recommend(
         self, histories: DataFrame, n: int = LIST_SIZE, exclude_seen: bool = True
     ) -> DataFrame:
-        """Each user's ``n`` movies with the highest prediction; the lower id wins a tie."""
+        """Each user's ``n`` movies with the highest prediction; the lower id wins a tie.
+
+        Predictions often reach the top of the scale. A list of such movies among the lowest ids
+        can't be beaten, so most users never have to be scored against the rest of the catalog.
+        """
         variant, n_neighbors = self.variant, self.n_neighbors
 
         def scorer(movies: pa.RecordBatch):
@@ -160,8 +151,17 @@ class ItemNeighbors:
 
             return score
 
-        blocks = CandidateBlocks.of(self.movies, "movie_id")
-        return blocks.top(histories, "user_id", scorer, n, high_ids_first=False)
+        lowest_ids = self.matrix.movies.frame.orderBy("movie_id").limit(_SHORTLIST_SIZE)
+        last_id = lowest_ids.agg(F.max("movie_id")).first()[0]
+        return top_via_shortlist(
+            CandidateBlocks.of(self.movies.frame.where(F.col("movie_id") <= last_id), "movie_id"),
+            CandidateBlocks.of(self.movies, "movie_id"),
+            histories.withColumn("list_size", F.lit(n)),
+            "user_id",
+            scorer,
+            is_final=F.col("score") == HIGHEST_PREDICTION,
+            high_ids_first=False,
+        )
 
 
 def movie_similarities(matrix: RatingMatrix, centered: bool = True) -> DataFrame:
@@ -169,7 +169,7 @@ def movie_similarities(matrix: RatingMatrix, centered: bool = True) -> DataFrame
     neighbors = F.arrays_zip("neighbor_ids", "similarities", "n_common")
     noise = EPSILON if centered else 0.0
     return (
-        _cosines(matrix, centered, count_common=True)
+        matrix.movie_cosines(centered, count_common=True)
         .select("movie_id", F.inline(neighbors))
         .toDF("movie_a", "movie_b", "similarity", "n_common")
         .where((F.col("movie_a") < F.col("movie_b")) & (F.abs("similarity") >= noise))
@@ -177,23 +177,14 @@ def movie_similarities(matrix: RatingMatrix, centered: bool = True) -> DataFrame
     )
 
 
-def _cosines(matrix: RatingMatrix, centered: bool, count_common: bool = False) -> DataFrame:
-    value = "centered" if centered else "rating"
-    unit_cells = (
-        attach(matrix.cells, matrix.movies, "movie_id")
-        .where(F.col(f"{value}_norm") > 0)
-        .withColumn("value", F.col(value) / F.col(f"{value}_norm"))
-    )
-    products = column_products(unit_cells, matrix.n_cells, matrix.movies.n_rows, count_common)
-    return products.withColumnRenamed("products", "similarities")
-
-
 class NeighborTile:
     """The predictions of one block of movies, inside a task."""
 
     def __init__(self, movies: pa.RecordBatch):
-        self.movie_ids = flat(movies["movie_id"])
-        self._vectors = SparseVectors(movies["neighbor_ids"], flat(movies["similarities"]), 0)
+        self.movie_ids, neighbor_ids = flat(movies["movie_id"]), movies["neighbor_ids"]
+        is_other = flat(neighbor_ids) != np.repeat(self.movie_ids, lengths(neighbor_ids))
+        similarities = flat(movies["similarities"]) * is_other
+        self._vectors = SparseVectors(neighbor_ids, similarities, dense_share=0)
 
     def predict_pairs(
         self,
@@ -203,70 +194,62 @@ class NeighborTile:
         settings: Sequence[tuple[str, int]],
     ) -> np.ndarray:
         """A row of predictions, one per setting, for each pair of a user's row and a target."""
-        rated, ratings = flat(users["movie_ids"]), flat(users["ratings"])
         codes, n_rated = self._vectors.encode(users["movie_ids"]), lengths(users["movie_ids"])
-        starts, means = np.cumsum(n_rated) - n_rated, _means(users)
+        starts, most = np.cumsum(n_rated) - n_rated, max(k for _, k in settings)
+        terms = {variant: _prediction_terms(users, variant) for variant, _ in settings}
         predictions = np.empty((len(rows), len(settings)))
         for part in portions(n_rated[rows]):
-            counts = n_rated[rows[part]]
-            cells, target = ranges(starts[rows[part]], counts), np.repeat(targets[part], counts)
-            similarities = self._vectors.at(target, codes[cells])
-            similarities[rated[cells] == self.movie_ids[target]] = 0.0
-            pairs, chosen, ranks = strongest(similarities, counts, max(k for _, k in settings))
+            asking = rows[part]
+            cells = ranges(starts[asking], n_rated[asking])
+            similarities = self._vectors.at(np.repeat(targets[part], n_rated[asking]), codes[cells])
+            pairs, chosen, ranks = strongest_in_runs(similarities, n_rated[asking], most)
             for column, (variant, k) in enumerate(settings):
+                base, fallback, votes = terms[variant]
                 weights = similarities[chosen] * (ranks <= k)
-                values = _neighbor_values(variant, ratings[cells[chosen]], means[rows[part]][pairs])
-                weighted = np.bincount(pairs, weights * values, len(part))
-                strength = np.bincount(pairs, np.abs(weights), len(part))
-                predictions[part, column] = _estimate(variant, means[rows[part]], weighted, strength)
+                predictions[part, column] = neighbor_estimate(
+                    base[asking],
+                    fallback[asking],
+                    np.bincount(pairs, weights * votes[cells[chosen]], len(part)),
+                    np.bincount(pairs, np.abs(weights), len(part)),
+                )
         return predictions
 
     def predict_all(self, users: pa.RecordBatch, variant: str, k: int) -> np.ndarray:
         """The matrix of predictions for some users and every movie of the block.
 
-        Neighbours are cut by a threshold found with a fast single-precision sort. The few cells
-        where that is too close to call, and rated targets, go through ``predict_pairs``.
+        Neighbours are cut at a threshold found by a fast single-precision sort. The few cells where
+        that is too close to call, and users with a huge history, go through ``predict_pairs``.
         """
-        codes, ratings = self._vectors.encode(users["movie_ids"]), flat(users["ratings"])
-        ends, means = np.cumsum(lengths(users["movie_ids"])), _means(users)
+        codes = self._vectors.encode(users["movie_ids"])
+        ends = np.cumsum(lengths(users["movie_ids"]))
+        base, fallback, votes = _prediction_terms(users, variant)
         weighted, strength = np.zeros((2, len(users), len(self.movie_ids)))
         unsettled = np.zeros(weighted.shape, bool)
-        unsettled[locate(self.movie_ids, users["movie_ids"])] = True
         for row, (start, end) in enumerate(zip(np.append(0, ends), ends)):
             if (end - start) * len(self.movie_ids) > WORK_CELLS:
                 unsettled[row] = True
                 continue
             similarities = self._vectors.at_keys(codes[start:end])
-            sizes = np.abs(similarities)
             if end - start > k:
-                ordered = sizes.T.astype(np.float32, order="C")
-                ordered.sort(axis=1)
-                last_in, first_out = ordered[:, -k].astype(float), ordered[:, -k - 1].astype(float)
-                unsettled[row] |= (last_in - first_out < _CLEAR_GAP) & (first_out > 0)
-                similarities *= sizes > (last_in + first_out) / 2
-                np.abs(similarities, out=sizes)
-            weighted[row] = _neighbor_values(variant, ratings[start:end], means[row]) @ similarities
-            strength[row] = np.ones(end - start) @ sizes
-        predictions = _estimate(variant, means[:, None], weighted, strength)
+                sizes = np.abs(similarities.astype(np.float32))
+                ordered = sizes.T.copy()
+                ordered.sort()
+                last_in, first_out = ordered[:, -k], ordered[:, -k - 1].copy()
+                unsettled[row] = (last_in - first_out < _CLEAR_GAP) & (first_out > 0)
+                similarities *= sizes > first_out
+            weighted[row] = votes[start:end] @ similarities
+            strength[row] = np.ones(end - start) @ np.abs(similarities, out=similarities)
+        predictions = neighbor_estimate(base[:, None], fallback[:, None], weighted, strength)
         rows, targets = np.divmod(np.flatnonzero(unsettled), len(self.movie_ids))
         predictions[rows, targets] = self.predict_pairs(users, rows, targets, [(variant, k)])[:, 0]
         return predictions
 
 
-def _means(users: pa.RecordBatch) -> np.ndarray:
-    return flat(users["user_mean"].fill_null(0.0))
-
-
-def _neighbor_values(variant: str, ratings: np.ndarray, means: np.ndarray) -> np.ndarray:
-    return ratings - means if variant == "residual" else ratings
-
-
-def _estimate(
-    variant: str, means: np.ndarray, weighted: np.ndarray, strength: np.ndarray
-) -> np.ndarray:
-    """The clipped weighted average; without usable neighbours, the unclipped fallback."""
-    base, fallback = (0.0, NEUTRAL_RATING) if variant == "raw" else (means, means)
-    average = weighted / np.maximum(strength, EPSILON)
-    average += base
-    np.clip(average, LOWEST_PREDICTION, HIGHEST_PREDICTION, out=average)
-    return np.where(strength < EPSILON, fallback, average)
+def _prediction_terms(users: pa.RecordBatch, variant: str) -> tuple[np.ndarray, ...]:
+    """Each user's base and fallback, and what each of their ratings votes for as a neighbour."""
+    means, ratings = flat(users["user_mean"].fill_null(0.0)), flat(users["ratings"])
+    if variant == "raw":
+        return np.zeros_like(means), np.full_like(means, NEUTRAL_RATING), ratings
+    if variant == "residual":
+        return means, means, ratings - np.repeat(means, lengths(users["ratings"]))
+    return means, means, ratings

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from matinee.functions.numeric import EPSILON
-from matinee.models.user_neighbors import RaterTile, UserNeighbors
-from matinee.operators.arrays import best_cells, flat, slabs
+from matinee.models.user_neighbors import UserNeighbors, UserTile
+from matinee.operators.arrays import flat, slabs
 from matinee.operators.ranking import number_rows, top_per_group
+from matinee.operators.selection import best_cells
 from matinee.operators.splitting import sample_users
 from matinee.operators.staging import materialize
 from matinee.operators.tiles import as_table, one_batch
@@ -72,12 +73,13 @@ def _pages(users: DataFrame, n_opinions: int, page_size: int) -> DataFrame:
         ),
     )
     strongest = F.slice(F.sort_array(opinions, asc=False), 1, n_opinions)["opinion"]
-    entries = users.select("user_id", strongest.alias("opinions")).select(
-        "user_id", "opinions", F.explode("opinions").alias("heading")
+    entries = (
+        materialize(users.select("user_id", strongest.alias("opinions")))
+        .withColumn("heading", F.explode("opinions"))
+        .withColumn("opinions", F.array_remove("opinions", F.col("heading")))
     )
-    order = ["heading", F.array_remove("opinions", F.col("heading")), "user_id"]
     return (
-        number_rows(entries, order, "entry")
+        number_rows(entries, ["heading", "opinions", "user_id"], "entry")
         .select("user_id", F.expr(f"entry DIV {page_size} AS page"))
         .join(users, "user_id")
     )
@@ -87,7 +89,7 @@ def _compare_within_pages(pages: DataFrame, n: int) -> DataFrame:
     def best_on_page(page: pa.Table) -> pa.Table:
         _, distinct = np.unique(page["user_id"], return_index=True)
         users = one_batch(page.take(distinct))
-        tile, parts = RaterTile(users), []
+        tile, parts = UserTile(users), []
         for slab in slabs(users, len(users)):
             cosines = tile.cosines(slab)
             rows, columns, _ = best_cells(cosines, np.full(len(slab), n), later_first=True)

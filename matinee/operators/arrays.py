@@ -6,15 +6,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from matinee.functions.numeric import EPSILON, TIE_SCALE
-
 # Scores are worked out in slabs that fit a CPU cache; no temporary array outgrows WORK_CELLS.
 SLAB_CELLS = 1 << 17
 WORK_CELLS = 1 << 22
 DENSE_CELLS = 1 << 24
-
-POSITION_BITS = 24
-_EXCLUDED = -(1 << 38)
+# Postings this long are worth a NumPy call of their own.
+_LONG_POSTINGS = 128
 
 
 def flat(column: pa.Array) -> np.ndarray:
@@ -54,15 +51,15 @@ def as_vectors(matrix: np.ndarray) -> pa.ListArray:
     return as_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
-def slabs(rows: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
+def slabs(rows: pa.RecordBatch, width: int, cells: int = SLAB_CELLS) -> Iterator[pa.RecordBatch]:
     """Slices of ``rows`` small enough to score against ``width`` candidates at once."""
-    step = min(max(SLAB_CELLS // max(width, 1), 8), 256)
+    step = min(max(cells // max(width, 1), 8), 256)
     return (rows.slice(start, step) for start in range(0, len(rows), step))
 
 
 def portions(costs: np.ndarray) -> list[np.ndarray]:
-    """Consecutive positions, grouped so that each group costs about ``WORK_CELLS``."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(costs) // WORK_CELLS)) + 1
+    """Consecutive positions, grouped so that each group costs about ``SLAB_CELLS``."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(costs) // SLAB_CELLS)) + 1
     return np.split(np.arange(len(costs)), cuts)
 
 
@@ -70,69 +67,12 @@ def locate(sorted_ids: np.ndarray, ids: pa.Array) -> tuple[np.ndarray, np.ndarra
     """For a column of ids or id lists: the row and position of each id found in ``sorted_ids``."""
     wanted = flat(ids)
     rows = owners(lengths(ids)) if pa.types.is_list(ids.type) else np.arange(len(ids))
-    positions = np.minimum(np.searchsorted(sorted_ids, wanted), len(sorted_ids) - 1)
-    found = sorted_ids[positions] == wanted
+    positions = np.searchsorted(sorted_ids, wanted)
+    found = positions < len(sorted_ids)
+    found[found] = sorted_ids[positions[found]] == wanted[found]
     return rows[found], positions[found]
 
 
-def order_keys(scores: np.ndarray, later_first: bool) -> np.ndarray:
-    """Distinct integers that order each row by score to nine decimals, then by position."""
-    units = scores * TIE_SCALE
-    keys = np.fmax(np.rint(units, out=units), _EXCLUDED, out=units).astype(np.int64)
-    keys <<= POSITION_BITS
-    positions = np.arange(scores.shape[1])
-    keys |= positions if later_first else positions[::-1].copy()
-    return keys
-
-
-def best_cells(
-    scores: np.ndarray, limits: np.ndarray, later_first: bool
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and rank of each row's ``limits[row]`` best scores. NaN means not a candidate."""
-    keys = order_keys(scores, later_first)
-    n_rows, width = keys.shape
-    wanted = int(min(max(limits.max(), 1), width))
-    # The n-th best of some group maxima is a floor for the n best cells, and few others reach it.
-    groups = min(width, 6 * wanted)
-    peaks = keys[:, : width - width % groups].reshape(n_rows, -1, groups).max(axis=1)
-    floors = np.partition(peaks, -wanted, axis=1)[:, -wanted]
-    floors = np.maximum(floors, (_EXCLUDED + 1) << POSITION_BITS)
-    rows, columns = np.divmod(np.flatnonzero(keys >= floors[:, None]), width)
-    columns = columns[np.lexsort((-keys[rows, columns], rows))]
-    ranks = ranges(np.ones(n_rows, np.int64), np.bincount(rows, minlength=n_rows))
-    kept = ranks <= limits[rows]
-    return rows[kept], columns[kept], ranks[kept]
-
-
-def strongest(
-    similarities: np.ndarray, counts: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Run, position and rank of the ``k`` largest absolute similarities in each run.
-
-    Runs have the lengths ``counts``. The later entry wins a tie, and zeros, which could add
-    nothing to a prediction, are left out.
-    """
-    strength = np.abs(similarities)
-    offsets = np.append(0, np.cumsum(counts))
-    floors = np.zeros(len(counts))
-    groups = 2 * k
-    long_runs = np.flatnonzero(counts >= 2 * groups)
-    if len(long_runs):
-        steps = counts[long_runs, None] * np.arange(groups + 1) // groups
-        edges = (offsets[long_runs, None] + steps).ravel()
-        peaks = np.append(np.maximum.reduceat(strength[: edges[-1]], edges[:-1]), 0.0)
-        kth_peaks = np.partition(peaks.reshape(-1, groups + 1)[:, :groups], -k, axis=1)[:, -k]
-        floors[long_runs] = np.maximum(kth_peaks - 2 * EPSILON, 0.0)
-    entries = np.flatnonzero(strength > np.repeat(floors, counts))
-    per_run = np.diff(np.searchsorted(entries, offsets))
-    runs = owners(per_run)
-    units = np.rint(strength[entries] * TIE_SCALE).astype(np.int64)
-    entries = entries[np.argsort(runs << 32 | units, kind="stable")]
-    ranks = np.repeat(np.cumsum(per_run), per_run) - np.arange(len(entries))
-    kept = ranks <= k
-    return runs[kept], entries[kept], ranks[kept]
-
-
 class SparseVectors:
     """A block of sparse vectors, indexed by their keys.
 
@@ -140,7 +80,7 @@ class SparseVectors:
     matrix and multiplied by BLAS. The long tail is held as postings, so zeros cost nothing.
     """
 
-    def __init__(self, keys: pa.ListArray, values: np.ndarray, dense_share: float = 1 / 16):
+    def __init__(self, keys: pa.ListArray, values: np.ndarray, dense_share: float = 1 / 8):
         self.size = len(keys)
         first_seen, distinct = pd.factorize(flat(keys))
         counts = np.bincount(first_seen, minlength=len(distinct))
@@ -172,6 +112,11 @@ class SparseVectors:
         dense[rows[common], codes[common]] = values[common]
         products = dense @ self._dense
         counts = self._starts[codes + 1] - self._starts[codes]
+        for entry in np.flatnonzero(counts >= _LONG_POSTINGS):
+            postings = slice(self._starts[codes[entry]], self._starts[codes[entry] + 1])
+            terms = values[entry] * self._values[postings]
+            np.add.at(products[rows[entry]], self._holders[postings], terms)
+        counts[counts >= _LONG_POSTINGS] = 0
         for part in portions(counts):
             postings = ranges(self._starts[codes[part]], counts[part])
             cells = np.repeat(rows[part] * self.size, counts[part]) + self._holders[postings]
@@ -197,7 +142,6 @@ class SparseVectors:
         common = codes < len(self._dense)
         found = np.zeros(len(cells))
         found[common] = self._dense.ravel()[cells[common]]
-        if len(self._cells):
-            hits, postings = locate(self._cells, pa.array(cells[~common]))
-            found[np.flatnonzero(~common)[hits]] = self._values[postings]
+        hits, postings = locate(self._cells, pa.array(cells[~common]))
+        found[np.flatnonzero(~common)[hits]] = self._values[postings]
         return found

@@ -8,6 +8,7 @@ both have enough of them.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.concurrency import together
 from matinee.functions.numeric import is_finite, is_rating
 from matinee.operators.joins import attach
 from matinee.operators.staging import Staged, stage
@@ -77,12 +78,21 @@ def drop_sparse(
     many ratings a row stands for. ``ratings`` is read three times, so it should be materialized.
     """
     count = F.sum(weight) if weight else F.count("*")
-    users = ratings.groupBy("user_id").agg(count.alias("user_count"))
-    movies = ratings.groupBy("movie_id").agg(count.alias("movie_count"))
-    return _with_counts(
-        ratings,
-        stage(users.where(F.col("user_count") >= min_user_ratings)),
-        stage(movies.where(F.col("movie_count") >= min_movie_ratings)),
+
+    def frequent(side: str, minimum: int) -> Staged:
+        counts = ratings.groupBy(f"{side}_id").agg(count.alias(f"{side}_count"))
+        return stage(counts.where(F.col(f"{side}_count") >= minimum))
+
+    users, movies = together(
+        ratings.sparkSession,
+        lambda: frequent("user", min_user_ratings),
+        lambda: frequent("movie", min_movie_ratings),
+    )
+    # Movies come first: that bounds each user's rows, and leaves the result partitioned by user.
+    return (
+        attach(ratings, movies, "movie_id")
+        .join(users.for_join(), "user_id")
+        .select(*ratings.columns, "user_count", "movie_count")
     )
 
 
@@ -101,8 +111,3 @@ def dense_core(
         if kept.n_rows == remaining.n_rows:
             return kept.frame
         remaining = kept
-
-
-def _with_counts(ratings: DataFrame, users: Staged, movies: Staged) -> DataFrame:
-    counted = attach(attach(ratings, movies, "movie_id"), users, "user_id")
-    return counted.select(*ratings.columns, "user_count", "movie_count")

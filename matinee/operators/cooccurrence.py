@@ -53,7 +53,8 @@ def column_products(
     spark = cells.sparkSession
     schema = _COUNTED_PRODUCTS if count_common else _PRODUCTS
     n_blocks = max(math.ceil(n_movies / movies_per_block(spark)), 1)
-    placed = cells.select("user_id", "movie_id", "value", hash_bucket(n_blocks, "movie_id").alias("block"))
+    block = hash_bucket(n_blocks, "movie_id").alias("block")
+    placed = cells.select("user_id", "movie_id", "value", block)
     if n_blocks == 1:
         routed = placed.withColumns({"pair": F.lit(0), "load": F.lit(max(n_cells, 1))})
     else:
@@ -62,23 +63,32 @@ def column_products(
     busy = max(n_cells / parallelism(spark), _MIN_SHARD_CELLS)
     shard_cells = math.ceil(min(busy, tile_bytes(spark) / _CELL_BYTES))
     n_tasks = min(max(math.ceil(n_cells / shard_cells), 1), MAX_TASKS)
-    partial_products = (
-        routed.withColumn("shard", hash_bucket(F.ceil(F.col("load") / shard_cells), "user_id"))
-        .withColumn("task", hash_bucket(n_tasks, "pair") + F.col("shard"))
+    shard = hash_bucket(F.ceil(F.col("load") / shard_cells), "user_id")
+
+    def multiply(tile: pa.Table) -> pa.Table:
+        return as_table(_tile_products(tile, count_common), schema)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sum the rows of each movie. The last movie of a batch may go on in the next."""
+        unfinished = []
+        for batch in filter(len, batches):
+            rows = pa.concat_batches([*unfinished, batch.cast(schema)])
+            sums = as_table(_movie_sums(rows), schema)
+            unfinished = [one_batch(sums[-1:])]
+            yield from sums[:-1].to_batches()
+        yield from unfinished
+
+    return (
+        routed.withColumn("task", hash_bucket(n_tasks, "pair") + shard)
         .drop("load")
         .repartitionById(n_tasks, "task")
-        .groupBy("task", "pair", "shard")
-        .applyInArrow(lambda tile: as_table(_multiply(tile, count_common), schema), from_arrow_schema(schema))
+        .groupBy("task", "pair")
+        .applyInArrow(multiply, from_arrow_schema(schema))
+        .repartition("movie_id")
+        .sortWithinPartitions("movie_id")
+        .mapInArrow(add_up, from_arrow_schema(schema))
     )
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        so_far = []
-        for batch in batches:
-            so_far = [_sum_rows(pa.concat_batches([*so_far, batch.cast(schema)]))]
-        yield from so_far
-
-    return partial_products.groupBy("movie_id").applyInArrow(add_up, from_arrow_schema(schema))
-
 
 def _route_to_block_pairs(cells: DataFrame, n_blocks: int) -> tuple[DataFrame, int]:
     """Send each cell to the pairs of its own block with the blocks that its user has rated in."""
@@ -89,10 +99,11 @@ def _route_to_block_pairs(cells: DataFrame, n_blocks: int) -> tuple[DataFrame, i
     return attach(routed.frame, loads, "pair"), routed.n_rows
 
 
-def _multiply(tile: pa.Table, count_common: bool) -> Iterator[dict]:
+def _tile_products(tile: pa.Table, count_common: bool) -> Iterator[dict]:
     """The products between a tile's two blocks in both directions, or within its only block."""
-    gathered = [("user_id", "list"), ("value", "list")]
-    columns = one_batch(tile.group_by(["block", "movie_id"], use_threads=False).aggregate(gathered))
+    by_movie = tile.group_by(["block", "movie_id"], use_threads=False)
+    gathered = by_movie.aggregate([("user_id", "list"), ("value", "list")])
+    columns = one_batch(gathered.sort_by("movie_id"))
     in_first = flat(columns["block"]) == columns["block"][0].as_py()
     first, second = columns.filter(in_first), columns.filter(~in_first)
     for left, right in [(first, second), (second, first)] if len(second) else [(first, first)]:
@@ -106,14 +117,17 @@ def _multiply(tile: pa.Table, count_common: bool) -> Iterator[dict]:
                 sums["n_common"] = raters.dot(users, np.ones_like(values))
             present = sums["n_common" if count_common else "products"] != 0
             counts = np.count_nonzero(present, axis=1)
-            neighbor_ids = np.broadcast_to(flat(right["movie_id"]), present.shape)[present]
+            sums["neighbor_ids"] = np.broadcast_to(flat(right["movie_id"]), present.shape)
             lists = {name: as_lists(matrix[present], counts) for name, matrix in sums.items()}
-            yield lists | {"movie_id": slab["movie_id"], "neighbor_ids": as_lists(neighbor_ids, counts)}
-
-
-def _sum_rows(rows: pa.RecordBatch) -> pa.RecordBatch:
-    """Add up partial rows of the same movie."""
-    neighbor_ids, slots = np.unique(flat(rows["neighbor_ids"]), return_inverse=True)
-    sums = [np.bincount(slots, flat(column)) for column in rows.columns[2:]]
-    lists = [as_lists(values, [len(neighbor_ids)]) for values in (neighbor_ids, *sums)]
-    return pa.record_batch([rows["movie_id"][:1], *lists], schema=rows.schema)
+            yield lists | {"movie_id": slab["movie_id"]}
+
+
+def _movie_sums(rows: pa.RecordBatch) -> Iterator[dict]:
+    """One row for each movie of a batch of partial rows that is sorted by movie."""
+    runs = np.unique(flat(rows["movie_id"]), return_index=True, return_counts=True)
+    for movie_id, start, count in zip(*runs):
+        partial = rows.slice(start, count)
+        neighbor_ids, slots = np.unique(flat(partial["neighbor_ids"]), return_inverse=True)
+        sums = {name: np.bincount(slots, flat(partial[name])) for name in rows.schema.names[2:]}
+        row = sums | {"movie_id": movie_id, "neighbor_ids": neighbor_ids}
+        yield {name: [value] for name, value in row.items()}

@@ -31,7 +31,8 @@ def min_max_scale(scores: DataFrame) -> DataFrame:
     extremes = scores.groupBy(*group).agg(F.min("score").alias("low"), F.max("score").alias("high"))
     # Halving is exact, and keeps the difference of two huge scores finite.
     score, low, high = (F.col(name) / 2 for name in ("score", "low", "high"))
-    normalized = F.when(high - low < EPSILON / 2, FLAT_SCORE).otherwise((score - low) / (high - low))
+    spread = high - low
+    normalized = F.when(spread < EPSILON / 2, FLAT_SCORE).otherwise((score - low) / spread)
     return attach(scores, extremes, group).select(*scores.columns, normalized.alias("normalized"))
 
 

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.numeric import hash_bucket
-from matinee.operators.staging import Staged, materialize, stage
+from matinee.operators.staging import Staged, as_staged, materialize, stage
 from matinee.session import shuffle_partitions
 
 
@@ -20,7 +20,7 @@ def attach(
     ``left_semi`` or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    measured = lookup if isinstance(lookup, Staged) else stage(lookup)
+    measured = as_staged(lookup)
     if measured.is_small:
         return facts.join(measured.for_join(), keys, how)
     return _salted_join(stage(facts), measured.frame, keys, how)
@@ -29,16 +29,17 @@ def attach(
 def _salted_join(facts: Staged, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Cut every key that overfills a shuffle partition into pieces, and copy its lookup rows."""
     fair_share = max(facts.n_rows / shuffle_partitions(lookup.sparkSession), 1.0)
+    n_pieces = F.ceil(4 * F.col("count") / fair_share)
     # Fewer keys than there are partitions can exceed a fair share, which bounds this broadcast.
     hot_keys = materialize(
         facts.frame.groupBy(*keys)
         .count()
         .where(F.col("count") > fair_share)
-        .select(F.struct(*keys).alias("hot_key"), F.ceil(4 * F.col("count") / fair_share).alias("salts"))
+        .select(F.struct(*keys).alias("hot_key"), n_pieces.alias("salts"))
     )
     salts = F.coalesce("salts", F.lit(1)).cast("int")
 
-    def salted(rows: DataFrame, salt) -> DataFrame:
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
         marked = rows.join(F.broadcast(hot_keys), F.struct(*keys) == F.col("hot_key"), "left")
         return marked.withColumn("salt", salt).drop("hot_key", "salts")
 

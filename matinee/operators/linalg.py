@@ -22,7 +22,9 @@ MAX_ITERATIONS = 300
 _DEPENDENT_BELOW = 1e-10
 
 
-def inner_products(rows: DataFrame, left: Column, right: Column, shape: tuple[int, int]) -> np.ndarray:
+def inner_products(
+    rows: DataFrame, left: Column, right: Column, shape: tuple[int, int]
+) -> np.ndarray:
     """``transpose(L) @ R`` for the tall matrices with the rows ``left`` and ``right``."""
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +92,8 @@ def leading_eigenpairs(
     width, n_kept = block, 0
     for iteration in range(MAX_ITERATIONS):
         both = F.concat("basis", "image")
-        overlaps, energies = np.hsplit(inner_products(state, F.col("basis"), both, (width, 2 * width)), 2)
+        products = inner_products(state, F.col("basis"), both, (width, 2 * width))
+        overlaps, energies = np.hsplit(products, 2)
         # The basis ends with the residuals of the previous iteration.
         residuals = np.sqrt(np.diag(overlaps)[width - n_kept :][:k])
         values, ritz, momentum = _rayleigh_ritz(overlaps, energies, block, n_kept)
@@ -121,7 +124,8 @@ def _rayleigh_ritz(
     spread, axes = np.linalg.eigh(overlaps * np.outer(scale, scale))
     independent = spread > _DEPENDENT_BELOW
     orthonormal = scale[:, None] * axes[:, independent] / np.sqrt(spread[independent])
-    values, vectors = descending_eigenpairs(orthonormal.T @ (energies + energies.T) @ orthonormal / 2)
+    projected = orthonormal.T @ energies @ orthonormal
+    values, vectors = descending_eigenpairs((projected + projected.T) / 2)
     ritz, others = np.hsplit(orthonormal @ vectors, [block])
     moved, _ = np.linalg.qr(others.T @ overlaps[:, :n_previous])
     return values[:block], ritz, others @ moved

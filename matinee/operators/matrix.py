@@ -1,12 +1,13 @@
 """The sparse user-by-movie matrix, held as a table with one row per filled cell."""
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee.concurrency import computed_once
 from matinee.functions.numeric import snap_to_zero
 from matinee.operators.cleaning import PAIR
+from matinee.operators.cooccurrence import column_products
+from matinee.operators.joins import attach
 from matinee.operators.ranking import first_rows, number_rows
 from matinee.operators.staging import Staged, materialize, stage
 
@@ -14,8 +15,8 @@ from matinee.operators.staging import Staged, materialize, stage
 class RatingMatrix:
     """The ratings that models learn from, with the summaries that several of them share.
 
-    ``ratings`` has one row per user and movie. A row whose rating is null is held out: its user
-    and movie belong to the matrix, but the cell is empty.
+    ``ratings`` has one row per user and movie. Rows flagged ``is_test``, if there is such a column,
+    are held out: their user and movie belong to the matrix, but their cell stays empty.
 
     A movie may hold any share of the cells, so nothing ever gathers a movie's raters. A user holds
     at most one cell per movie however often they submit, so a user's row is bounded by the
@@ -24,24 +25,20 @@ class RatingMatrix:
 
     def __init__(self, ratings: DataFrame):
         rating = F.col("rating")
-        user_mean = F.avg(rating).over(Window.partitionBy("user_id"))
+        is_test = F.col("is_test") if "is_test" in ratings.columns else F.lit(False)
+        parts = F.when(~is_test, rating).alias("rating"), F.when(is_test, rating).alias("held_out")
         staged = stage(
-            ratings.select(*PAIR, rating, user_mean.alias("user_mean")).withColumn(
-                "centered", snap_to_zero(rating - F.col("user_mean"))
-            ),
+            ratings.select(*PAIR, *parts)
+            .withColumn("user_mean", F.avg(rating).over(Window.partitionBy("user_id")))
+            .withColumn("centered", snap_to_zero(rating - F.col("user_mean"))),
             n_cells=F.count(rating),
             global_mean=F.avg(rating),
-            energy=F.coalesce(F.sum(F.col("centered") ** 2), F.lit(0.0)),
         )
-        self.rows = staged.frame
+        self.spark = ratings.sparkSession
+        self.rows = staged.frame.drop("held_out")
+        self.held_out = staged.frame.select(*PAIR, F.col("held_out").alias("rating")).dropna()
         self.n_cells: int = staged.totals["n_cells"]
         self.global_mean: float | None = staged.totals["global_mean"]
-        self.energy: float = staged.totals["energy"]
-
-    @classmethod
-    def of_train_rows(cls, split: DataFrame) -> "RatingMatrix":
-        """The matrix that spans a whole split but holds only its train ratings."""
-        return cls(split.withColumn("rating", F.when(~F.col("is_test"), F.col("rating"))))
 
     @property
     def cells(self) -> DataFrame:
@@ -51,39 +48,66 @@ class RatingMatrix:
     @property
     def users(self) -> DataFrame:
         """Every user's ``n_rated`` and ``user_mean``, which is null without ratings."""
-        return self.rows.groupBy("user_id").agg(*user_summary())
-
-    @cached_property
-    def n_users(self) -> int:
-        return self.users.count()
+        return self.rows.groupBy("user_id").agg(*_user_summary())
 
-    @cached_property
+    @computed_once
     def movies(self) -> Staged:
         """Every movie's ``n_raters`` and the lengths of its plain and its centred column."""
+        rating, centered = F.col("rating"), F.col("centered")
         return stage(
             self.rows.groupBy("movie_id").agg(
-                F.count("rating").alias("n_raters"),
-                F.sqrt(F.sum(F.col("rating") ** 2)).alias("rating_norm"),
-                F.sqrt(F.sum(F.col("centered") ** 2)).alias("centered_norm"),
-            )
+                F.count(rating).alias("n_raters"),
+                F.sqrt(F.sum(rating * rating)).alias("rating_norm"),
+                F.sqrt(F.sum(centered * centered)).alias("centered_norm"),
+            ),
+            most_raters=F.max("n_raters"),
+            energy=F.sum(F.col("centered_norm") ** 2),
         )
 
-    @cached_property
+    @property
+    def energy(self) -> float:
+        """The sum of the squares of all centred cells."""
+        return self.movies.totals["energy"] or 0.0
+
+    def smaller_side(self, at_most: int) -> int:
+        """The number of users or of movies, whichever is smaller, capped at ``at_most``."""
+        bound = min(at_most, self.movies.n_rows)
+        has_enough_users = (self.movies.totals["most_raters"] or 0) >= bound
+        return bound if has_enough_users else min(bound, self.users.count())
+
+    @property
     def histories(self) -> DataFrame:
         """Every user's row of the matrix, as ``rating_histories`` describes it."""
-        return materialize(rating_histories(self.rows))
+        return rating_histories(self.rows)
 
     def histories_of(self, users: DataFrame) -> DataFrame:
         """The histories of the users that occur in another table; unknown users have none."""
         wanted = users.select("user_id").distinct()
-        if "histories" in self.__dict__:
-            return self.histories.join(wanted, "user_id", "left_semi")
         return rating_histories(self.rows.join(wanted, "user_id", "left_semi"))
 
+    def movie_cosines(self, centered: bool = True, count_common: bool = False) -> DataFrame:
+        """Every movie's ``norm``, and its non-zero cosines as ``neighbor_ids``, ``similarities``.
+
+        A movie is its own neighbour; one whose column is all zeros has nulls. ``count_common`` adds
+        ``n_common``, the number of users who rated both movies.
+        """
+        value = "centered" if centered else "rating"
+        norm = F.col(f"{value}_norm")
+        unit_cells = (
+            attach(self.cells, self.movies, "movie_id")
+            .where(norm > 0)
+            .withColumn("value", F.col(value) / norm)
+        )
+        products = column_products(unit_cells, self.n_cells, self.movies.n_rows, count_common)
+        every_movie = self.movies.frame.select("movie_id", norm.alias("norm"))
+        # The products can be far larger than Spark estimates, so they must never be broadcast.
+        cosines = every_movie.join(products.hint("merge"), "movie_id", "left")
+        return cosines.withColumnRenamed("products", "similarities")
 
-def user_summary() -> list[Column]:
-    """Aggregates over a user's rows: ``n_rated`` and ``user_mean``."""
-    return [F.count("rating").alias("n_rated"), F.avg("rating").alias("user_mean")]
+    @computed_once
+    def centered_cosines(self) -> Staged:
+        """``movie_cosines`` of the centred cells, for both the neighbour and the factor model."""
+        return stage(self.movie_cosines())
 
 
 def rating_histories(ratings: DataFrame) -> DataFrame:
@@ -94,7 +118,7 @@ def rating_histories(ratings: DataFrame) -> DataFrame:
     cell = F.when(F.col("rating").isNotNull(), F.struct("movie_id", "rating"))
     return (
         ratings.groupBy("user_id")
-        .agg(*user_summary(), F.sort_array(F.collect_list(cell)).alias("cells"))
+        .agg(*_user_summary(), F.sort_array(F.collect_list(cell)).alias("cells"))
         .withColumns({"movie_ids": F.col("cells.movie_id"), "ratings": F.col("cells.rating")})
         .drop("cells")
     )
@@ -121,3 +145,7 @@ def dense_corner(ratings: DataFrame, n_users: int, n_movies: int) -> DataFrame:
         .join(filled, PAIR, "left")
         .select("user_idx", "item_idx", *PAIR, F.coalesce("rating", F.lit(0.0)).alias("rating"))
     )
+
+
+def _user_summary() -> list[Column]:
+    return [F.count("rating").alias("n_rated"), F.avg("rating").alias("user_mean")]

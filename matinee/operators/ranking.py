@@ -32,11 +32,11 @@ def first_per_group(
 
 def first_rows(rows: DataFrame, keys: Sequence[Column | str], n: int, name: str) -> DataFrame:
     """The ``n`` rows with the smallest ``keys``, numbered from 1 in column ``name``."""
-    keyed = F.struct(F.struct(*keys).alias("key"), F.struct(*rows.columns).alias("row"))
     return (
-        rows.orderBy(*keys)
+        rows.select(F.struct(*keys).alias("key"), F.struct(*rows.columns).alias("row"))
+        .orderBy("key")
         .limit(n)
-        .agg(F.sort_array(F.collect_list(keyed)).alias("drawn"))
+        .agg(F.sort_array(F.collect_list(F.struct("key", "row"))).alias("drawn"))
         .select(F.posexplode("drawn.row").alias("position", "row"))
         .select((F.col("position") + 1).alias(name), "row.*")
     )
@@ -45,7 +45,11 @@ def first_rows(rows: DataFrame, keys: Sequence[Column | str], n: int, name: str)
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
 ) -> DataFrame:
-    """Number all rows, without gaps, in an order that has no ties."""
+    """Number all rows, without gaps, in an order that has no ties.
+
+    Rows are sorted into ranges, and each range is numbered by its own task. ``order`` should name
+    plain columns, since a sort works expressions out anew for every comparison.
+    """
     placed = materialize(
         rows.orderBy(*order).withColumns(
             {"sort_range": F.spark_partition_id(), "position": F.monotonically_increasing_id()}

@@ -29,26 +29,27 @@ def split_by_user(
     """
     if not 0 < test_share < 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}.")
-    staged = stage(ratings)
-    n_rows = max(staged.n_rows, 1)
-    n_test = math.ceil(staged.n_rows * Fraction(str(test_share)))
+    sizes = stage(ratings.groupBy("user_id").count(), n_ratings=F.sum("count"))
+    n_rows = sizes.totals["n_ratings"] or 1
+    n_test = math.ceil(n_rows * Fraction(str(test_share)))
     # The product of two row counts can pass 64 bits.
-    entitlement = f"CAST(count(*) AS DECIMAL(18, 0)) * {n_test}BD"
+    entitlement = f"CAST(count AS DECIMAL(18, 0)) * {n_test}BD"
     shares = stage(
-        staged.frame.groupBy("user_id").agg(
-            F.expr(f"({entitlement}) DIV {n_rows}BD").alias("whole"),
-            F.expr(f"CAST(({entitlement}) % {n_rows}BD AS BIGINT)").alias("remainder"),
+        sizes.frame.select(
+            "user_id",
+            F.expr(f"({entitlement}) DIV {n_rows}BD AS whole"),
+            F.expr(f"CAST(({entitlement}) % {n_rows}BD AS BIGINT) AS remainder"),
+            draw_order(str(seed), "user_id").alias("lot"),
         ),
-        given=F.coalesce(F.sum("whole"), F.lit(0)),
+        given=F.sum("whole"),
     )
-    queue = [F.desc("remainder"), draw_order(str(seed), "user_id")]
-    gets_extra = F.col("place") < n_test - shares.totals["given"]
-    quotas = number_rows(shares.frame, queue, "place").select(
+    gets_extra = F.col("place") < n_test - (shares.totals["given"] or 0)
+    quotas = number_rows(shares.frame, [F.desc("remainder"), "lot"], "place").select(
         "user_id", (F.col("whole") + gets_extra.cast("int")).alias("quota")
     )
     draws = Window.partitionBy("user_id").orderBy(draw_order(str(seed), *PAIR))
     return (
-        staged.frame.withColumn("draw", F.row_number().over(draws))
+        ratings.withColumn("draw", F.row_number().over(draws))
         .join(quotas, "user_id")
         .select(*ratings.columns, (F.col("draw") <= F.col("quota")).alias("is_test"))
     )

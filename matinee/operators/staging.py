@@ -51,6 +51,11 @@ def stage(rows: DataFrame, **totals: Column) -> Staged:
     return Staged(frame, measured.pop("n_rows"), measured.pop("n_bytes"), measured)
 
 
+def as_staged(rows: DataFrame | Staged) -> Staged:
+    """``stage``, unless that has already been done."""
+    return rows if isinstance(rows, Staged) else stage(rows)
+
+
 def _bytes_of(value: str, data_type: DataType) -> str:
     """SQL for the room that a value takes in memory, with eight bytes for each number."""
     if isinstance(data_type, StructType):

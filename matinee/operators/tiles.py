@@ -2,36 +2,41 @@
 
 Both sides are hashed into blocks of a measured size, and Spark brings one block of each together
 in a task: a *tile*. The task scores the tile as a matrix and returns only each query's best few.
-Nothing is broadcast or collected, no key can make a tile larger than the others, and the same plan
-serves a catalog that fits one block and one that needs thousands.
+No key can make a tile larger than the others, and the same task code serves a catalog that fits one
+block and one that needs thousands.
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from matinee.functions.numeric import hash_bucket, number_at, score_order
-from matinee.operators.arrays import best_cells, flat, slabs
+from matinee.operators.arrays import flat, slabs
 from matinee.operators.ranking import top_per_group
-from matinee.operators.staging import Staged, stage
-from matinee.session import parallelism, tile_bytes
+from matinee.operators.selection import best_cells
+from matinee.operators.staging import Staged, as_staged, materialize, stage
+from matinee.session import broadcast_bytes, parallelism, tile_bytes
 
 # Limits on a tile besides its bytes. They keep its result small and a retry cheap.
-MAX_CANDIDATES = 1_000_000
+MAX_CANDIDATES = 500_000
 MAX_QUERIES = 100_000
-MAX_PAIRS = 1_000_000_000
+MAX_PAIRS = 2_000_000_000
 # A tile with fewer pairs isn't worth a task, and a stage with more tasks burdens Spark.
 MIN_PAIRS = 250_000
 MAX_TASKS = 200_000
+# The most copies of a block that the few tasks holding it should write to a shuffle themselves.
+MAX_COPIES = 32
 
+# What tells queries apart, and so spreads them evenly over tiles.
+Key = Column | str
 # Takes a tile's queries and candidates, and yields result columns by name.
 TileFunction = Callable[[pa.RecordBatch, pa.RecordBatch], Iterator[Mapping]]
 # Takes a tile's candidates, and returns a function from some queries to their matrix of scores.
@@ -48,13 +53,15 @@ class CandidateBlocks:
     n_rows: int
 
     @classmethod
-    def of(cls, candidates: DataFrame | Staged, key: str, spread: bool = False) -> "CandidateBlocks":
+    def of(
+        cls, candidates: DataFrame | Staged, key: str, spread: bool = False
+    ) -> "CandidateBlocks":
         """Cut candidates into as few blocks as the tile size allows.
 
         With ``spread`` there are enough blocks to occupy the cluster, which copies less data when
         the candidates outnumber the queries.
         """
-        staged = candidates if isinstance(candidates, Staged) else stage(candidates)
+        staged = as_staged(candidates)
         spark = staged.frame.sparkSession
         count = max(
             math.ceil(staged.n_bytes / tile_bytes(spark)),
@@ -74,7 +81,7 @@ class CandidateBlocks:
         """The block that ``of`` gave to the candidate whose id is in column ``key``."""
         return hash_bucket(self.count, key)
 
-    def map_all(self, queries: Staged, key: str, function: TileFunction, schema: str) -> DataFrame:
+    def map_all(self, queries: Staged, key: Key, function: TileFunction, schema: str) -> DataFrame:
         """Apply ``function`` to tiles in which every query meets every candidate once."""
         shards = self._shards(queries.n_rows, queries.n_bytes)
         blocks = F.explode(F.sequence(F.lit(0), F.lit(self.count - 1)))
@@ -82,7 +89,7 @@ class CandidateBlocks:
         return self._map(routed, key, [shards] * self.count, function, schema)
 
     def map_routed(
-        self, queries: DataFrame, key: str, function: TileFunction, schema: str
+        self, queries: DataFrame, key: Key, function: TileFunction, schema: str
     ) -> DataFrame:
         """Apply ``function`` to tiles in which a query meets only the ``block`` it names.
 
@@ -100,10 +107,10 @@ class CandidateBlocks:
 
     def top(
         self,
-        queries: DataFrame,
+        queries: DataFrame | Staged,
         key: str,
         scorer: Scorer,
-        n: Column | int,
+        n: int | str,
         *,
         high_ids_first: bool,
         by_magnitude: bool = False,
@@ -111,38 +118,40 @@ class CandidateBlocks:
     ) -> DataFrame:
         """Each query's ``n`` best candidates: both keys, ``rank`` and ``score``.
 
-        A NaN score excludes a pair. Scores equal to nine decimals are ordered by candidate id. If
-        ``variant`` names a column, the scorer returns a stack of matrices, and each gets its lists.
+        ``n`` is a number, or names a column of the queries. A NaN score excludes a pair, and scores
+        equal to nine decimals are ordered by candidate id. If ``variant`` names a new column, the
+        scorer returns a stack of matrices, and each gets its own lists.
         """
-        staged = stage(queries.withColumn("n", F.lit(n).cast("int")), longest=F.max("n"))
-        candidate_key = self.key
+        staged, candidate_key = as_staged(queries), self.key
 
-        def best_of_tile(tile_queries, candidates):
+        def best_of_tile(asks: pa.RecordBatch, candidates: pa.RecordBatch) -> Iterator[dict]:
             score = scorer(candidates)
-            for slab in slabs(tile_queries, len(candidates)):
+            for slab in slabs(asks, len(candidates)):
+                sizes = flat(slab[n]) if isinstance(n, str) else np.full(len(slab), n)
                 stack = score(slab).reshape(-1, len(slab), len(candidates))
                 for number, scores in enumerate(stack):
                     order = np.abs(scores) if by_magnitude else scores
-                    rows, columns, ranks = best_cells(order, flat(slab["n"]), high_ids_first)
+                    rows, columns, ranks = best_cells(order, sizes, high_ids_first)
                     yield {
                         key: flat(slab[key])[rows],
                         "rank": ranks,
                         candidate_key: flat(candidates[candidate_key])[columns],
                         "score": scores[rows, columns],
-                        "n": flat(slab["n"])[rows],
+                        "size": sizes[rows],
                         "variant": np.full(len(rows), number),
                     }
 
         schema = (
-            f"{key} {queries.schema[key].dataType.simpleString()}, rank int, "
-            f"{candidate_key} bigint, score double, n int, variant int"
+            f"{key} {staged.frame.schema[key].dataType.simpleString()}, rank int, "
+            f"{candidate_key} bigint, score double, size bigint, variant int"
         )
         lists = self.map_all(staged, key, best_of_tile, schema)
         if not self.is_whole:
+            longest = staged.frame.agg(F.max(n)).first()[0] if isinstance(n, str) else n
             strength = F.abs("score") if by_magnitude else F.col("score")
             order = score_order(strength, candidate_key, high_ids_first)
-            merged = top_per_group(lists, [key, "variant"], order, staged.totals["longest"] or 0)
-            lists = merged.where(F.col("rank") <= F.col("n"))
+            merged = top_per_group(lists, [key, "variant"], order, longest or 0)
+            lists = merged.where(F.col("rank") <= F.col("size"))
         variants = [F.col("variant").alias(variant)] if variant else []
         return lists.select(key, *variants, "rank", candidate_key, "score")
 
@@ -159,32 +168,82 @@ class CandidateBlocks:
         return max(min(math.ceil(max(needs)), n_queries), 1)
 
     def _map(
-        self, queries: DataFrame, key: str, shards: list[int], function: TileFunction, schema: str
+        self, queries: DataFrame, key: Key, shards: list[int], function: TileFunction, schema: str
     ) -> DataFrame:
+        arrow_schema, candidate_key = to_arrow_schema(DataType.fromDDL(schema)), self.key
+
+        def run(tile_queries: pa.Table, candidates: pa.Table) -> pa.Table:
+            if not len(tile_queries) or not len(candidates):
+                return arrow_schema.empty_table()
+            block = one_batch(candidates.sort_by(candidate_key))
+            return as_table(function(one_batch(tile_queries), block), arrow_schema)
+
+        if self.is_whole and shards[0] > MAX_COPIES and broadcast_bytes(queries.sparkSession) >= 0:
+            return self._by_broadcast(queries, key, shards[0], run, schema)
+        return self._by_shuffle(queries, key, shards, run, schema)
+
+    def _by_broadcast(
+        self, queries: DataFrame, key: Key, n_shards: int, run: Callable, schema: str
+    ) -> DataFrame:
+        """Send the only block, which was measured to fit a tile, to where the queries are."""
+        block = queries.sparkSession.sparkContext.broadcast(self.rows.toArrow())
+        if 4 * queries.rdd.getNumPartitions() < n_shards:
+            queries = queries.repartition(min(n_shards, MAX_TASKS), key)
+
+        def run_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from run(pa.Table.from_batches([batch]), block.value).to_batches()
+
+        return queries.mapInArrow(run_partition, schema)
+
+    def _by_shuffle(
+        self, queries: DataFrame, key: Key, shards: list[int], run: Callable, schema: str
+    ) -> DataFrame:
+        """Number the tiles block by block, and send each a copy of its block and its queries."""
+        n_tasks = min(sum(shards), MAX_TASKS)
         n_shards = number_at(shards, F.col("block"))
         first_tile = number_at([0, *accumulate(shards)], F.col("block"))
-        query_tile = first_tile + hash_bucket(n_shards, key)
-        candidate_tiles = F.sequence(first_tile, first_tile + n_shards - 1).cast("array<int>")
-        n_tasks = min(sum(shards), MAX_TASKS)
-        result_type = DataType.fromDDL(schema)
-        arrow_schema, candidate_key = to_arrow_schema(result_type), self.key
+        own_tile = (first_tile + hash_bucket(n_shards, key)).cast("int")
+        every_tile = F.explode(F.sequence(first_tile, first_tile + n_shards - 1).cast("array<int>"))
+        candidates = self.rows
+        if max(shards) > MAX_COPIES:
+            candidates = candidates.repartition(parallelism(queries.sparkSession), self.key)
 
-        def grouped(rows: DataFrame, tile: Column):
+        def grouped(rows: DataFrame, tile: Column) -> GroupedData:
             tiled = rows.withColumn("tile", tile).drop("block")
             # Fresh column ids let both sides come from the same table.
             return tiled.toDF(*tiled.columns).repartitionById(n_tasks, "tile").groupBy("tile")
 
-        def run(tile_queries: pa.Table, candidates: pa.Table) -> pa.Table:
-            parts = []
-            if len(tile_queries) and len(candidates):
-                parts = function(one_batch(tile_queries), one_batch(candidates.sort_by(candidate_key)))
-            return as_table(parts, arrow_schema)
-
-        return (
-            grouped(queries, query_tile.cast("int"))
-            .cogroup(grouped(self.rows, F.explode(candidate_tiles)))
-            .applyInArrow(run, result_type)
-        )
+        tiles = grouped(queries, own_tile).cogroup(grouped(candidates, every_tile))
+        return tiles.applyInArrow(run, schema)
+
+
+def top_via_shortlist(
+    shortlist: CandidateBlocks,
+    everything: CandidateBlocks,
+    queries: DataFrame,
+    key: str,
+    scorer: Scorer,
+    is_final: Column,
+    *,
+    high_ids_first: bool,
+) -> DataFrame:
+    """``CandidateBlocks.top`` for queries with a ``list_size``, trying a shortlist first.
+
+    A full list from the shortlist is kept if ``is_final`` holds for the query's columns and the
+    list's last ``score``. Only the other queries are scored against everything.
+    """
+    staged = stage(queries)
+    options = {"key": key, "scorer": scorer, "n": "list_size", "high_ids_first": high_ids_first}
+    lists = materialize(shortlist.top(staged, **options))
+    ends = lists.groupBy(key).agg(F.count("*").alias("length"), F.min("score").alias("score"))
+    is_settled = F.coalesce((F.col("length") == F.col("list_size")) & is_final, F.lit(False))
+    judged = staged.frame.join(ends, key, "left")
+    unsettled = stage(judged.where(~is_settled).select(*queries.columns))
+    if not unsettled.n_rows:
+        return lists
+    settled = lists.join(unsettled.for_join(), key, "left_anti")
+    return settled.unionByName(everything.top(unsettled, **options))
 
 
 def one_batch(table: pa.Table) -> pa.RecordBatch:
@@ -192,7 +251,7 @@ def one_batch(table: pa.Table) -> pa.RecordBatch:
     return table.combine_chunks().to_batches()[0]
 
 
-def as_table(parts: Iterator[Mapping], schema: pa.Schema) -> pa.Table:
+def as_table(parts: Iterable[Mapping], schema: pa.Schema) -> pa.Table:
     """Pieces of result columns as one table with the types that Spark expects."""
     batches = [pa.RecordBatch.from_pydict(dict(part), schema) for part in parts]
     return pa.Table.from_batches(batches, schema).combine_chunks()

@@ -21,7 +21,9 @@ blends AS (
     GROUP BY ALL
 )
 SELECT user_id,
-       row_number() OVER (PARTITION BY user_id ORDER BY round(blend, 9) DESC, movie_id)::INT AS rank,
-       movie_id, {TITLE}, CASE WHEN m.movie_id IS NULL THEN 'Unknown' ELSE genres END AS genres, blend
+       row_number() OVER (PARTITION BY user_id ORDER BY round(blend, 9) DESC, movie_id)::INT
+           AS rank,
+       movie_id, {TITLE},
+       CASE WHEN m.movie_id IS NULL THEN 'Unknown' ELSE genres END AS genres, blend
 FROM blends r LEFT JOIN movies m USING (movie_id) QUALIFY rank <= 10
 """

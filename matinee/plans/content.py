@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from matinee.models import LIST_SIZE
 from matinee.models.clusters import N_CLUSTERS, cluster_tastes
-from matinee.models.content import LIKED_ABOVE, ContentModel, vector_entries
+from matinee.models.content import (
+    LIKED_ABOVE,
+    ContentModel,
+    index_terms,
+    learn_vocabulary,
+    vector_entries,
+)
 from matinee.operators.catalog import new_releases
 from matinee.operators.splitting import SEED
 from matinee.plans.dataset import Dataset
@@ -17,7 +23,7 @@ def genre_vocabulary(spark: SparkSession, data_dir: str, min_df: int | float = 1
 
     ``min_df`` is the fewest movies that a term needs: a count, or as a fraction a share of all.
     """
-    return ContentModel.fit(read_table(spark, data_dir, "movies"), min_df).indexed_vocabulary()
+    return index_terms(learn_vocabulary(read_table(spark, data_dir, "movies"), min_df))
 
 
 def genre_tfidf_profiles(spark: SparkSession, data_dir: str, min_df: int | float = 1) -> DataFrame:

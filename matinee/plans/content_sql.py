@@ -53,8 +53,9 @@ def taste_lists(ratings: str, n: int) -> str:
     return f"""{_cosines(ratings)},
 lists AS (
     SELECT user_id,
-           row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id DESC)::INT
-               AS rank,
+           row_number() OVER (
+               PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id DESC
+           )::INT AS rank,
            movie_id, score
     FROM (
         SELECT user_id, movie_id, CASE WHEN rating IS NULL THEN cosine ELSE -1 END AS score
@@ -72,7 +73,8 @@ SELECT movie_id,
        )::INT AS rank,
        similar_movie_id, similarity
 FROM (
-    SELECT *, CASE WHEN movie_id = similar_movie_id THEN -1 ELSE coalesce(product, 0) END AS similarity
+    SELECT *,
+           CASE WHEN movie_id = similar_movie_id THEN -1 ELSE coalesce(product, 0) END AS similarity
     FROM (SELECT x.movie_id, y.movie_id AS similar_movie_id FROM {movies} x, movies y)
     LEFT JOIN (
         SELECT x.movie_id, y.movie_id AS similar_movie_id, sum(x.weight * y.weight) AS product

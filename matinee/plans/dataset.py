@@ -2,11 +2,13 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.concurrency import computed_once
+from matinee.models import Predictor
 from matinee.operators import cleaning
 from matinee.operators.cleaning import MIN_RATINGS, PAIR
 from matinee.operators.joins import attach
@@ -29,12 +31,12 @@ class Dataset:
         """An input table as it is, under its declared schema."""
         return read_table(self.spark, self.data_dir, name)
 
-    @cached_property
+    @computed_once
     def ratings(self) -> DataFrame:
         """The raw log of ratings. Reading it fails if a required column is missing."""
         return self.table("ratings")
 
-    @cached_property
+    @computed_once
     def movies(self) -> DataFrame:
         """The catalog."""
         return self.table("movies")
@@ -44,12 +46,12 @@ class Dataset:
         """The invalid ratings, with the reason for each."""
         return cleaning.invalid_ratings(self.ratings)
 
-    @cached_property
+    @computed_once
     def first_ratings(self) -> DataFrame:
         """Each user's first valid rating of each movie."""
         return materialize(cleaning.first_ratings(self.ratings))
 
-    @cached_property
+    @computed_once
     def counted(self) -> DataFrame:
         """The prepared ratings with the ``user_count`` and ``movie_count`` that admitted them."""
         minimums = self.min_user_ratings, self.min_movie_ratings
@@ -60,7 +62,7 @@ class Dataset:
         """The first ratings of the users and movies that have enough of them."""
         return self.counted.select(*PAIR, "rating")
 
-    @cached_property
+    @computed_once
     def matrix(self) -> RatingMatrix:
         """The matrix of all prepared ratings."""
         return RatingMatrix(self.prepared)
@@ -79,7 +81,7 @@ class Dataset:
         """Each request for a single prediction once: ``pair_id`` and the two ids."""
         return self.table("pair_requests").select("pair_id", *PAIR).distinct()
 
-    def answer_pairs(self, model) -> DataFrame:
+    def answer_pairs(self, model: Predictor) -> DataFrame:
         """The requested pairs with a model's ``predicted``; null where it doesn't know an id."""
         predictions = model.predict(self.table("pair_requests"))
         answered = attach(self.requested_pairs, predictions, PAIR, "left")

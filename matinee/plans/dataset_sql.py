@@ -39,8 +39,9 @@ quotas AS (
 ),
 split AS (
     SELECT user_id, movie_id, rating,
-           row_number() OVER (PARTITION BY user_id ORDER BY md5('42:' || user_id || ':' || movie_id))
-               <= quota AS is_test
+           row_number() OVER (
+               PARTITION BY user_id ORDER BY md5('42:' || user_id || ':' || movie_id)
+           ) <= quota AS is_test
     FROM prepared JOIN quotas USING (user_id)
 ),
 train AS (SELECT user_id, movie_id, rating FROM split WHERE NOT is_test),

@@ -1,13 +1,15 @@
 """A train/test split, the models fitted on its train rows, and their measures on its test rows."""
 
-from dataclasses import dataclass
-from functools import cached_property
+import logging
+import time
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from matinee.concurrency import computed_once, together
 from matinee.functions.metrics import error_measures
-from matinee.models import N_FACTORS, N_NEIGHBORS
+from matinee.models import N_FACTORS, N_NEIGHBORS, Predictor, Recommender
 from matinee.models.content import ContentModel
 from matinee.models.factors import FactorModel
 from matinee.models.hybrid import Hybrid
@@ -20,10 +22,15 @@ from matinee.operators.splitting import SEED, TEST_SHARE, sample_users
 from matinee.operators.staging import materialize
 from matinee.plans.dataset import Dataset
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Experiment:
-    """Each model is fitted when first used, and the hybrid shares the other three."""
+    """Each model is fitted when first used, and the hybrid shares the other three.
+
+    ``fit_seconds`` fills up with the time that each took.
+    """
 
     data: Dataset
     n_factors: int = N_FACTORS
@@ -32,61 +39,87 @@ class Experiment:
     k: int = CUTOFF
     seed: int = SEED
     relevant_from: float = RELEVANT_FROM
+    fit_seconds: dict[str, float] = field(default_factory=dict, init=False)
 
-    @cached_property
-    def split(self) -> DataFrame:
-        return materialize(self.data.split(self.test_share, self.seed))
+    @computed_once
+    def matrix(self) -> RatingMatrix:
+        """The train ratings, in a matrix that spans the test rows too."""
+        return RatingMatrix(self.data.split(self.test_share, self.seed))
 
     @property
     def train(self) -> DataFrame:
-        return self.split.where(~F.col("is_test")).drop("is_test")
+        """The ratings that the models learn from."""
+        return self.matrix.cells.select(*PAIR, "rating")
 
     @property
     def test(self) -> DataFrame:
-        return self.split.where(F.col("is_test")).drop("is_test")
+        """The ratings that no model sees."""
+        return self.matrix.held_out
 
     @property
     def relevant(self) -> DataFrame:
         """The test pairs that a list should have found."""
         return evaluation.relevant_pairs(self.test, self.relevant_from)
 
-    @cached_property
-    def matrix(self) -> RatingMatrix:
-        """The train ratings, in a matrix that spans the test rows too."""
-        return RatingMatrix.of_train_rows(self.split)
-
-    @cached_property
+    @computed_once
     def judged_histories(self) -> DataFrame:
         """The train histories of the users whose lists can be judged."""
         return materialize(self.matrix.histories_of(self.relevant))
 
-    @cached_property
+    @computed_once
     def sample_user(self) -> DataFrame:
-        """One train user, the same on every run, whose lists serve as an example."""
-        return materialize(sample_users(self.train.select("user_id").distinct(), 1, self.seed))
+        """One user who liked a train movie, the same on every run, to show example lists for."""
+        fans = evaluation.relevant_pairs(self.train, self.relevant_from).select("user_id")
+        return materialize(sample_users(fans.distinct(), 1, self.seed))
 
-    @cached_property
+    @computed_once
     def item_neighbors(self) -> ItemNeighbors:
-        return ItemNeighbors.fit(self.matrix, self.n_neighbors)
+        """The item-based neighbour model."""
+        return self._timed("cf", ItemNeighbors.fit, self.matrix, self.n_neighbors)
 
-    @cached_property
+    @computed_once
     def factors(self) -> FactorModel:
-        return FactorModel.fit(self.matrix, self.n_factors)
+        """The factor model."""
+        return self._timed("mf", FactorModel.fit, self.matrix, self.n_factors)
 
-    @cached_property
+    @computed_once
     def content(self) -> ContentModel:
-        return ContentModel.fit(self.data.movies)
+        """The content model."""
+        return self._timed("cb", ContentModel.fit, self.data.movies)
 
-    @cached_property
+    @computed_once
     def hybrid(self) -> Hybrid:
-        return Hybrid(self.item_neighbors, self.factors, self.content)
+        """The blend of the three."""
+        train = self.train
+
+        def assemble() -> Hybrid:
+            neighbors, factors, tastes = together(
+                self.data.spark,
+                lambda: self.item_neighbors,
+                lambda: self.factors,
+                lambda: materialize(self.content.profiles(train)),
+            )
+            return Hybrid(neighbors, factors, self.content, tastes)
+
+        return self._timed("hybrid", assemble)
 
-    def rating_error(self, model, sample: DataFrame | None = None) -> DataFrame:
+    def rating_error(self, model: Predictor, sample: DataFrame | None = None) -> DataFrame:
         """One row: a model's ``rmse``, ``mae`` and ``n_evaluated`` on the test rows or a sample."""
         ratings = self.test if sample is None else sample
         return ratings.join(model.predict(ratings), PAIR).agg(*error_measures())
 
-    def ranking_quality(self, model) -> DataFrame:
-        """One row: the mean measures of a model's lists at cutoff ``k``."""
-        lists = model.recommend(self.judged_histories, self.k)
-        return evaluation.ranking_quality(lists, self.relevant, self.k)
+    def ranking_quality(self, model: Recommender, sample: DataFrame | None = None) -> DataFrame:
+        """One row: the mean measures of a model's lists, for all test users or a sample of them."""
+        if sample is None:
+            relevant, histories = self.relevant, self.judged_histories
+        else:
+            relevant = self.relevant.join(sample, "user_id", "left_semi")
+            histories = self.matrix.histories_of(relevant)
+        return evaluation.ranking_quality(model.recommend(histories, self.k), relevant, self.k)
+
+    def _timed(self, name: str, fit: Callable, *inputs):
+        started = time.monotonic()
+        model = fit(*inputs)
+        self.fit_seconds[name] = round(time.monotonic() - started, 3)
+        logger.info("Fitted %s in %.1f s", name, self.fit_seconds[name])
+        return model

@@ -15,8 +15,8 @@ members AS (
     UNION ALL SELECT 'movie', count(*) FROM prepared GROUP BY movie_id
 ),
 half_units AS (
-    SELECT kind, 2 * min(n) - (min(n) = max(n))::INT AS lo, 2 * max(n) + (min(n) = max(n))::INT AS hi,
-           unnest(range(40))::INT AS bin
+    SELECT kind, 2 * min(n) - (min(n) = max(n))::INT AS lo,
+           2 * max(n) + (min(n) = max(n))::INT AS hi, unnest(range(40))::INT AS bin
     FROM members GROUP BY kind
 )
 SELECT h.kind, bin, (lo + bin * (hi - lo) / 40) / 2 AS bin_low,

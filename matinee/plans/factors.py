@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.concurrency import together
 from matinee.functions.numeric import snap_to_zero
 from matinee.functions.vectors import norm
 from matinee.models import LIST_SIZE, N_FACTORS, als
 from matinee.models.biases import SHRINKAGE, BiasModel
-from matinee.models.factors import FactorModel
+from matinee.models.factors import FactorModel, decompose
 from matinee.operators.catalog import with_titles
 from matinee.operators.matrix import RatingMatrix
 from matinee.operators.nearest import nearest_vectors
+from matinee.operators.staging import materialize
 from matinee.plans.dataset import Dataset, stack
 from matinee.plans.experiment import Experiment
 from matinee.sources.store import Store
@@ -49,9 +51,9 @@ def svd_recommend(
     Rated movies only fill up a list that would be short, and have no score there.
     """
     data = Dataset(spark, data_dir)
-    model, histories = FactorModel.fit(data.matrix, n_factors), data.matrix.histories
-    lists = model.recommend(histories, n, exclude_seen, pad_with_seen=True)
-    counted = lists.join(histories.select("user_id", "n_rated"), "user_id")
+    model = FactorModel.fit(data.matrix, n_factors)
+    lists = model.recommend(data.matrix.histories, n, exclude_seen, pad_with_seen=True)
+    counted = lists.join(data.matrix.users.select("user_id", "n_rated"), "user_id")
     return with_titles(counted, data.movies).select(
         "user_id", "rank", "movie_id", "title", "score", "n_rated"
     )
@@ -66,14 +68,18 @@ def svd_recommend_approx(
 ) -> DataFrame:
     """Give every user nearly the factor model's best movies, scoring only part of the catalog."""
     matrix = Dataset(spark, data_dir).matrix
-    return FactorModel.fit(matrix, n_factors).recommend_from_shortlist(matrix.histories, n, recall)
+    model, histories = together(
+        spark, lambda: FactorModel.fit(matrix, n_factors), lambda: materialize(matrix.histories)
+    )
+    return model.recommend_approximately(histories, n, recall)
 
 
 def svd_similar_movies(
     spark: SparkSession, data_dir: str, n: int = LIST_SIZE, n_factors: int = N_FACTORS
 ) -> DataFrame:
     """List for every movie its nearest others in the learned factor space."""
-    return FactorModel.fit(Dataset(spark, data_dir).matrix, n_factors).similar_movies(n)
+    _, movies = decompose(Dataset(spark, data_dir).matrix, n_factors)
+    return nearest_vectors(movies.frame, "movie_id", "factors", "similar_movie_id", n)
 
 
 def svd_user_embeddings(
@@ -99,8 +105,10 @@ def svd_fold_in_sparse_users(
 ) -> DataFrame:
     """Recommend to the users who have too few ratings to be in the model, without refitting it."""
     data = Dataset(spark, data_dir)
-    model = FactorModel.fit(data.matrix, n_factors)
-    newcomers = RatingMatrix(data.first_ratings.join(data.matrix.users, "user_id", "left_anti"))
+    dropped = data.first_ratings.join(data.matrix.users, "user_id", "left_anti")
+    model, newcomers = together(
+        spark, lambda: FactorModel.fit(data.matrix, n_factors), lambda: RatingMatrix(dropped)
+    )
     return model.fold_in(newcomers).recommend(newcomers.histories, n)
 
 

@@ -90,16 +90,18 @@ def dataset_export_csv(
     ``output_dir`` then serves as the data folder of any job that needs just these three tables.
     """
     data = Dataset(spark, data_dir)
+    rated_at = F.min_by("rated_at", "rating_id").alias("rated_at")
     tables = {
-        "ratings": first_ratings(data.ratings, F.min_by("rated_at", "rating_id").alias("rated_at")),
-        "movies": data.movies,
-        "viewers": data.table("viewers"),
+        CSV_LAYOUTS["ratings"]: first_ratings(data.ratings, rated_at),
+        CSV_LAYOUTS["movies"]: data.movies,
+        CSV_LAYOUTS["viewers"]: data.table("viewers"),
     }
     with Store.for_job(spark, output_dir, "dataset_export_csv").commit() as commit:
-        copies = {}
-        for name, rows in tables.items():
-            layout = CSV_LAYOUTS[name]
+        for layout, rows in tables.items():
             commit.replace({layout.file_name: as_csv_table(rows, layout)})
+        commit.flush()
+        copies = {}
+        for layout in tables:
             copy = read_csv(spark, commit.location(layout.file_name), layout)
             copies[layout.file_name.removesuffix(".csv")] = as_csv_table(copy, layout)
         rating = F.col("rating")

@@ -8,7 +8,8 @@ _LINES = rf"""
 all_lines AS (
     SELECT drop_id, file_name, unnest(texts) AS text, generate_subscripts(texts, 1)::INT AS line_no
     FROM (
-        SELECT *, regexp_split_to_array(regexp_replace(file_text, '^\x{{FEFF}}', ''), '\r?\n') AS texts
+        SELECT *, regexp_split_to_array(regexp_replace(file_text, '^\x{{FEFF}}', ''), '\r?\n')
+            AS texts
         FROM csv_drops
     )
 ),

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.concurrency import together
 from matinee.functions.metrics import error_measures
 from matinee.models.item_neighbors import VARIANTS, ItemNeighbors
 from matinee.operators.cleaning import PAIR
@@ -12,15 +13,18 @@ from matinee.operators.evaluation import (
     CUTOFF,
     coverage,
     most_rated_baseline,
+    popularity_bias,
     random_baseline,
     ranking_quality_by,
 )
-from matinee.operators.splitting import sample_pairs
+from matinee.operators.splitting import sample_pairs, sample_users
 from matinee.operators.staging import materialize
 from matinee.plans.dataset import Dataset, rounded, stack
 from matinee.plans.experiment import Experiment
 from matinee.sources.tables import small_table
 
+MODELS = ("item_cf", "content", "svd", "hybrid")
+
 # Percentages for the neighbour, factor and content model: the default, each alone, each left out.
 WEIGHTINGS = (
     (30, 50, 20),
@@ -44,16 +48,21 @@ def baseline_ranking_metrics(spark: SparkSession, data_dir: str, k: int = CUTOFF
 def model_comparison(spark: SparkSession, data_dir: str, k: int = CUTOFF) -> DataFrame:
     """Compare the four recommenders by ranking quality and by how much of the catalog they use."""
     experiment = Experiment(Dataset(spark, data_dir), k=k)
-    by_model = _lists_by_model(experiment)
-    lists = materialize(stack("model", by_model.items()))
-    quality = ranking_quality_by(lists, experiment.relevant, "model", list(by_model), k)
+    lists = _lists_of_all_models(experiment)
+    quality = ranking_quality_by(lists, experiment.relevant, "model", MODELS, k)
     # A model that lists nothing still gets its coverage of 0.
-    models = spark.range(1).select(F.explode(F.lit(list(by_model))).alias("model"))
+    models = small_table(spark, [{"model": name} for name in MODELS], "model string")
     padded = lists.unionByName(models, allowMissingColumns=True)
     shares = coverage(padded, experiment.data.movies.count(), by=["model"])
     return quality.join(shares.select("model", "coverage"), "model")
 
 
+def model_popularity_bias(spark: SparkSession, data_dir: str, k: int = CUTOFF) -> DataFrame:
+    """Measure how much each of the four recommenders leans on movies with many train ratings."""
+    experiment = Experiment(Dataset(spark, data_dir), k=k)
+    return popularity_bias(_lists_of_all_models(experiment), experiment.train, "model")
+
+
 def error_by_user_activity(
     spark: SparkSession, data_dir: str, bands: Sequence[int] = (5, 10, 20, 50)
 ) -> DataFrame:
@@ -95,6 +104,29 @@ def rating_error_sampled(
     return rounded(stack("model", errors)).select("model", "n_evaluated", "rmse", "mae")
 
 
+def ranking_metrics_sampled(
+    spark: SparkSession,
+    data_dir: str,
+    svd_sample: int = 100,
+    hybrid_sample: int = 50,
+    k: int = CUTOFF,
+) -> DataFrame:
+    """Estimate the factor model's and the hybrid's ranking quality from samples of test users.
+
+    Both learn from all train rows. Drawn users without a relevant movie are not judged.
+    """
+    experiment = Experiment(Dataset(spark, data_dir), k=k)
+    users = experiment.test.select("user_id").distinct()
+    drawn = materialize(sample_users(users, max(svd_sample, hybrid_sample)))
+    hybrid = experiment.hybrid
+    samples = {"svd": (hybrid.factors, svd_sample), "hybrid": (hybrid, hybrid_sample)}
+    qualities = [
+        (name, experiment.ranking_quality(model, drawn.where(F.col("draw_no") <= size)))
+        for name, (model, size) in samples.items()
+    ]
+    return rounded(stack("model", qualities))
+
+
 def svd_rank_sweep(
     spark: SparkSession, data_dir: str, sizes: Sequence[int] = (5, 10, 20, 50, 100)
 ) -> DataFrame:
@@ -121,19 +153,28 @@ def item_cf_neighbor_sweep(
     Each test row's neighbours are ranked once per kind of similarity, for all counts together.
     """
     experiment = Experiment(Dataset(spark, data_dir))
-    grid = [{"variant": variant, "n_neighbors": size} for variant in VARIANTS for size in sizes]
-    results = small_table(spark, grid, "variant string, n_neighbors int")
-    for variants in (["default", "residual"], ["raw"]):
+
+    def predictions(*variants: str) -> DataFrame:
         settings = [(variant, size) for variant in variants for size in sizes]
         model = ItemNeighbors.fit(experiment.matrix, variant=variants[0])
         labels = [F.lit(list(values)) for values in zip(*settings)]
-        predictions = (
+        return (
             experiment.test.join(model.predict_settings(experiment.test, settings), PAIR)
             .select("rating", F.inline(F.arrays_zip(*labels, "predictions")))
             .toDF("rating", "variant", "n_neighbors", "predicted")
         )
-        results = results.unionByName(predictions, allowMissingColumns=True)
-    return results.groupBy("variant", "n_neighbors").agg(*error_measures())
+
+    centered, raw = together(
+        spark, lambda: predictions("default", "residual"), lambda: predictions("raw")
+    )
+    # Every setting gets a row, even if there is nothing to test.
+    grid = [{"variant": variant, "n_neighbors": size} for variant in VARIANTS for size in sizes]
+    return (
+        small_table(spark, grid, "variant string, n_neighbors int")
+        .unionByName(centered.unionByName(raw), allowMissingColumns=True)
+        .groupBy("variant", "n_neighbors")
+        .agg(*error_measures())
+    )
 
 
 def hybrid_weight_sweep(spark: SparkSession, data_dir: str, k: int = CUTOFF) -> DataFrame:
@@ -151,12 +192,17 @@ def hybrid_weight_sweep(spark: SparkSession, data_dir: str, k: int = CUTOFF) ->
     return quality.select(*percents, *quality.columns[1:])
 
 
-def _lists_by_model(experiment: Experiment) -> dict[str, DataFrame]:
-    """Every user's list under each of the four recommenders."""
-    histories, k = experiment.matrix.histories, experiment.k
-    return {
-        "item_cf": experiment.item_neighbors.recommend(histories, k),
-        "content": experiment.content.recommend(experiment.train, k),
-        "svd": experiment.factors.recommend(histories, k),
-        "hybrid": experiment.hybrid.recommend(histories, k),
-    }
+def _lists_of_all_models(experiment: Experiment) -> DataFrame:
+    """Every user's list under each of the four recommenders, which ``model`` names."""
+    spark, k = experiment.data.spark, experiment.k
+    hybrid, histories = together(
+        spark, lambda: experiment.hybrid, lambda: materialize(experiment.matrix.histories)
+    )
+    lists = together(
+        spark,
+        lambda: materialize(hybrid.neighbors.recommend(histories, k)),
+        lambda: materialize(hybrid.content.recommend(experiment.train, k)),
+        lambda: materialize(hybrid.factors.recommend(histories, k)),
+        lambda: materialize(hybrid.recommend(histories, k)),
+    )
+    return stack("model", zip(MODELS, lists))

@@ -18,8 +18,8 @@ lists AS (
            sum(1 / log2(slot + 1)) FILTER (slot <= 10) AS full_gain
     FROM slots GROUP BY list_id
 ), {measures("lists", "test")}
-SELECT 'popular' AS baseline, avg(precision_at_k) AS precision_at_k, avg(recall_at_k) AS recall_at_k,
-       avg(ndcg_at_k) AS ndcg_at_k, count(*) AS n_users_evaluated
+SELECT 'popular' AS baseline, avg(precision_at_k) AS precision_at_k,
+       avg(recall_at_k) AS recall_at_k, avg(ndcg_at_k) AS ndcg_at_k, count(*) AS n_users_evaluated
 FROM measures
 UNION ALL
 SELECT 'random', avg(expected_hits / 10), avg(expected_hits / n_relevant),

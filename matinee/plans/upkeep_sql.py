@@ -3,7 +3,9 @@
 from matinee.plans.dataset_sql import FIRST
 from matinee.sources.schemas import GENRE_FLAGS
 
-_TAGS = ", ".join(f"CASE genre_flags.{name} WHEN 1 THEN '{name.title()}' END" for name in GENRE_FLAGS)
+_TAGS = ", ".join(
+    f"CASE genre_flags.{name} WHEN 1 THEN '{name.title()}' END" for name in GENRE_FLAGS
+)
 
 REVISIONS = f"""
 revisions AS (

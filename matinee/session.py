@@ -8,15 +8,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-TILE_SIZE_SETTING = "spark.matinee.tileSize"
-DEFAULT_TILE_SIZE = "256m"
+TILE_SIZE_SETTING, DEFAULT_TILE_SIZE = "spark.matinee.tileSize", "256m"
+BROADCAST_SIZE_SETTING, DEFAULT_BROADCAST_SIZE = "spark.matinee.broadcastSize", "32m"
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session in which Spark may re-plan at run time and split skewed joins."""
+    """Start a session in which Spark splits skewed joins and clears checkpoints it is done with."""
     defaults = {
         "spark.app.name": "matinee",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -68,8 +69,13 @@ def tile_bytes(spark: SparkSession) -> int:
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest table that may be broadcast; negative if the session forbids broadcasts."""
-    return _byte_size(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    """The largest measured table that a join broadcasts; negative if the session forbids that.
+
+    It is higher than Spark's own threshold, which has to allow for wrong estimates.
+    """
+    if _byte_size(spark.conf.get("spark.sql.autoBroadcastJoinThreshold")) < 0:
+        return -1
+    return _byte_size(spark.conf.get(BROADCAST_SIZE_SETTING, DEFAULT_BROADCAST_SIZE))
 
 
 def parallelism(spark: SparkSession) -> int:

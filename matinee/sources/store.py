@@ -7,16 +7,18 @@ complete state. A folder takes one writer at a time.
 """
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.concurrency import together
 from matinee.operators.merging import overlay
 from matinee.operators.ranking import first_per_group
-from matinee.session import fresh_folder
+from matinee.session import fresh_folder, shuffle_partitions
 from matinee.sources import files
 from matinee.sources.schemas import CSV_OPTIONS
 
@@ -59,7 +61,9 @@ class Store:
         """Collect writes, and show them together if the block ends without an error."""
         number = self.last_commit() + 1 if number is None else number
         name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
-        yield Commit(self, name)
+        commit = Commit(self, name)
+        yield commit
+        commit.flush()
         if self.last_commit() >= number:
             raise RuntimeError(f"Another writer has committed to {self.path} in the meantime.")
         files.create_marker(self.spark, f"{self.path}/_commits/{name}")
@@ -118,11 +122,12 @@ class Store:
 
 
 class Commit:
-    """The writes of one commit. Each table can be written once."""
+    """The writes of one commit, which run side by side when it ends. A table is written once."""
 
     def __init__(self, store: Store, name: str):
         self.store = store
         self._name = name
+        self._pending: list[Callable] = []
 
     def location(self, name: str) -> str:
         """Where ``replace`` puts an output, so that it can be checked before it is shown."""
@@ -131,19 +136,22 @@ class Commit:
     def replace(self, outputs: Mapping[str, DataFrame]) -> None:
         """Write outputs whole: as CSV or JSON if the name ends that way, else as Parquet."""
         for name, rows in outputs.items():
-            folder = self.location(name)
             if name.endswith(".csv"):
-                rows.write.options(**CSV_OPTIONS, lineSep="\n").csv(folder)
+                writer = rows.write.format("csv").options(**CSV_OPTIONS, lineSep="\n")
             elif name.endswith(".json"):
-                rows.write.json(folder, ignoreNullFields=False)
+                writer = rows.write.format("json").option("ignoreNullFields", False)
             else:
-                rows.write.parquet(folder)
+                writer = rows.write.format("parquet")
+            self._write(writer, name, _FULL)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table without keys."""
         if table.partition_by:
-            rows = rows.hint("rebalance", *map(F.col, table.partition_by))
-        rows.write.partitionBy(*table.partition_by).parquet(self._folder(table.name, _CHANGES))
+            # Ranges give a small partition one file, and spread a huge one over many tasks.
+            n_tasks = shuffle_partitions(self.store.spark)
+            rows = rows.repartitionByRange(n_tasks, *table.partition_by, F.xxhash64(*rows.columns))
+        writer = rows.write.format("parquet").partitionBy(*table.partition_by)
+        self._write(writer, table.name, _CHANGES)
 
     def upsert(self, table: Table, rows: DataFrame, delete: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` by key, and remove the keys listed in ``delete``."""
@@ -152,7 +160,7 @@ class Commit:
             removals = delete.select(*table.keys, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         if len(self.store.versions(table.name)) < COMPACT_AFTER:
-            changes.write.parquet(self._folder(table.name, _CHANGES))
+            self._write(changes.write.format("parquet"), table.name, _CHANGES)
         else:
             stored = self.store.read(table).withColumn(_DELETED, F.lit(None).cast("boolean"))
             merged = overlay(stored, changes, table.keys)
@@ -164,5 +172,13 @@ class Commit:
         changed = rows.select(*stored.columns).exceptAll(stored)
         self.upsert(table, changed, delete=stored.join(rows, list(table.keys), "left_anti"))
 
+    def flush(self) -> None:
+        """Carry out the writes so far. Readers still can't see them."""
+        pending, self._pending = self._pending, []
+        together(self.store.spark, *pending)
+
+    def _write(self, writer: DataFrameWriter, name: str, kind: str) -> None:
+        self._pending.append(partial(writer.save, self._folder(name, kind)))
+
     def _folder(self, name: str, kind: str) -> str:
         return f"{self.store.path}/{name}/version={self._name}-{kind}"

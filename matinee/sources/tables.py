@@ -4,10 +4,10 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from matinee.functions.times import epoch_seconds, from_epoch_seconds
 from matinee.operators.ranking import number_runs
@@ -53,21 +53,24 @@ def stream_table(
 def read_csv(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
     """Read a headered CSV file or folder by column name, under the library's names and types.
 
-    Columns may come in any order, and unreadable numbers become null. Only a layout with text
-    can have line breaks inside fields, so ratings files stay splittable.
+    Columns may come in any order. Numbers may be padded with spaces, integers may end in ``.0``,
+    and unreadable ones become null. Only a layout with text can have line breaks inside fields, so
+    ratings files stay splittable.
     """
-    types = {column.header: column.data_type for column in layout.columns}
-    options = CSV_OPTIONS | {"multiLine": "string" in types.values(), "enforceSchema": False}
+    has_text = any(column.data_type == "string" for column in layout.columns)
+    options = CSV_OPTIONS | {"multiLine": has_text, "enforceSchema": False}
     headers = spark.read.options(**options).csv(path).columns
     require_columns(path, headers, layout.required_headers)
-    fields = [StructField(name, DataType.fromDDL(types.get(name, "string"))) for name in headers]
-    rows = spark.read.options(**options).schema(StructType(fields)).csv(path)
-    return rows.select(
-        *(
-            (F.col(header) if header in headers else F.lit(None).cast(data_type)).alias(name)
-            for header, name, data_type in layout.columns
-        )
-    )
+
+    def typed(header: str, name: str, data_type: str) -> Column:
+        text = F.col(header) if header in headers else F.lit(None)
+        if data_type in ("int", "bigint"):
+            text = F.regexp_replace(text, r"\.0+ *$", "")
+        return text.try_cast(data_type).alias(name)
+
+    fields = StructType([StructField(header, StringType()) for header in headers])
+    rows = spark.read.options(**options).schema(fields).csv(path)
+    return rows.select(*(typed(*column) for column in layout.columns))
 
 
 def as_csv_table(rows: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -79,8 +82,9 @@ def as_csv_table(rows: DataFrame, layout: CsvLayout) -> DataFrame:
 
 def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A few rows worked out in Python, such as a report, as a DataFrame."""
-    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), arrow_schema)).coalesce(1)
+    declared = DataType.fromDDL(schema)
+    table = pa.Table.from_pylist(list(rows), to_arrow_schema(declared))
+    return spark.createDataFrame(table, declared).coalesce(1)
 
 
 def _check_parquet_columns(spark: SparkSession, path: str, name: str) -> None:

@@ -4,7 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from matinee.session import fresh_folder, settings
+from matinee.operators.staging import materialize
+from matinee.session import settings
 from matinee.sources.store import Commit, Store
 
 # State that is never evicted belongs on disk, with only its changes copied to the checkpoint.
@@ -27,18 +28,17 @@ def drain(
     A batch's writes form one commit that bears the batch's number. If the job stopped before that
     commit, the batch is replayed against unchanged tables; if after, the replay writes nothing.
     """
-    spark = store.spark
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        # Landing the batch runs its stateful plan once and in full, which even a replay has to.
-        # It also hands the rows to the job's own session, where joins are planned adaptively.
-        landing = fresh_folder(spark, "batch")
-        batch.write.parquet(landing)
+        # This runs the batch's stateful plan once and in full, which even a replay has to do.
+        rows = materialize(batch)
         if batch_id > store.last_commit():
-            with store.commit(batch_id) as commit:
-                apply_batch(spark.read.schema(batch.schema).parquet(landing), commit)
+            # Spark turns adaptive planning off for stateful streams; the rest is a batch job.
+            adaptive = settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"})
+            with adaptive, store.commit(batch_id) as commit:
+                apply_batch(rows, commit)
 
-    with settings(spark, _STATE_ON_DISK):
+    with settings(store.spark, _STATE_ON_DISK):
         query = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{store.path}/_stream")

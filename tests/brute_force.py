@@ -28,7 +28,7 @@ class Catalog:
 
     def __init__(self, data_dir: str, sql: str = "FROM movies"):
         self.rows = {row["movie_id"]: row for row in run_sql(data_dir, sql).to_pylist()}
-        texts = ["Unknown" if row["genres"] is None else row["genres"] for row in self.rows.values()]
+        texts = pd.Series([row["genres"] for row in self.rows.values()]).fillna("Unknown")
         counts = pd.DataFrame([Counter(text.lower().split("|")) for text in texts]).fillna(0)
         idf = 1 + np.log((1 + len(counts)) / (1 + (counts > 0).sum()))
         self.vectors = pd.DataFrame(unit_rows((counts * idf).to_numpy()), list(self.rows))
@@ -66,7 +66,8 @@ class Dense:
         plain = np.nan_to_num(self.ratings)
         compared = plain if variant == "raw" else self.centered
         votes = self.centered if variant == "residual" else plain
-        return self._estimate(_neighbor_means(compared.T, votes.T, self.seen.T, k).T, variant != "raw")
+        averages = _neighbor_means(compared.T, votes.T, self.seen.T, k).T
+        return self._estimate(averages, centered=variant != "raw")
 
     def user_cf(self, k: int = 20, centered: bool = True) -> np.ndarray:
         values = self.centered if centered else np.nan_to_num(self.ratings)
@@ -90,7 +91,11 @@ class Dense:
         return unit_rows(liking @ vectors) @ catalog.vectors.to_numpy().T
 
     def lists(
-        self, scores: np.ndarray, n: int = 10, high_ids_first: bool = False, exclude_seen: bool = True
+        self,
+        scores: np.ndarray,
+        n: int = 10,
+        high_ids_first: bool = False,
+        exclude_seen: bool = True,
     ) -> list[tuple]:
         """Every user's list as (user, rank, movie, score)."""
         scores = np.where(self.seen & exclude_seen, np.nan, scores)
@@ -140,7 +145,7 @@ class Blender:
         self._cosines = dense.taste_cosines(catalog)
 
     def content_scores(self, row: int, depth: int) -> np.ndarray:
-        """A user's cosines with the matrix's movies, 0 outside their best ``depth`` of the catalog."""
+        """A user's cosines with the matrix's movies, 0 outside the catalog's best ``depth``."""
         best = ranked(self.catalog.vectors.index, self._cosines[row], depth, high_ids_first=True)
         scores = {movie: score for _, movie, score in best}
         return np.array([scores.get(movie, 0.0) for movie in self.dense.movies])
@@ -175,8 +180,10 @@ def list_measures(shown: Mapping[int, int], relevant: set[int], k: int) -> tuple
     return precision, recall, f1, gain / ideal_gain, area / len(ideal)
 
 
-def _neighbor_means(compared: np.ndarray, votes: np.ndarray, seen: np.ndarray, k: int) -> np.ndarray:
-    """For every cell, the weighted mean vote of the ``k`` most similar rows filled in its column."""
+def _neighbor_means(
+    compared: np.ndarray, votes: np.ndarray, seen: np.ndarray, k: int
+) -> np.ndarray:
+    """Each cell's weighted mean vote of the ``k`` most similar rows filled in its column."""
     cosines = unit_rows(compared) @ unit_rows(compared).T
     np.fill_diagonal(cosines, 0.0)
     averages = np.empty(votes.shape)

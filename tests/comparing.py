@@ -1,16 +1,45 @@
 """Comparing a job's result with the rows that it should have."""
 
+import importlib
+import importlib.util
+import io
+import json
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from matinee.jobs import JOBS
+from matinee.sources.store import Store
+
 TOLERANCE = 1e-8
 
 
+def sql_of(name: str) -> str | None:
+    """The SQL that states a job's result, if there is any."""
+    module = f"{JOBS[name].__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), name.upper(), None)
+
+
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def read_json(store: Store, name: str) -> list[dict]:
+    """The records of a published JSON output."""
+    files = Path(store.location(name)).glob("*.json")
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of SQL in an in-memory DuckDB, with the folder's tables as views."""
     with duckdb.connect() as connection:
@@ -47,12 +76,12 @@ def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str) ->
     actual = result.toArrow() if isinstance(result, DataFrame) else result
     expected = run_sql(data_dir, sql)
     assert actual.column_names == expected.column_names
-    assert list(map(_type_name, actual.schema.types)) == list(map(_type_name, expected.schema.types))
+    assert _type_names(actual) == _type_names(expected)
     assert_rows(actual, expected)
 
 
-def _type_name(data_type: pa.DataType) -> str:
-    return f"{data_type.value_type}[]" if pa.types.is_list(data_type) else str(data_type)
+def _type_names(table: pa.Table) -> list[str]:
+    return [f"{t.value_type}[]" if pa.types.is_list(t) else str(t) for t in table.schema.types]
 
 
 def _is_close(actual, expected, tolerance: float) -> bool:

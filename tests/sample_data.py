@@ -12,7 +12,8 @@ import pyarrow.parquet as pq
 
 from matinee.sources.schemas import GENRE_FLAGS
 
-_ID, _INT, _REAL, _TEXT, _TIME = pa.int64(), pa.int32(), pa.float64(), pa.string(), pa.timestamp("us")
+_ID, _INT, _REAL = pa.int64(), pa.int32(), pa.float64()
+_TEXT, _TIME = pa.string(), pa.timestamp("us")
 _PAIR = {"user_id": _ID, "movie_id": _ID}
 _MOVIE = {"movie_id": _ID, "title": _TEXT, "release_year": _INT}
 COLUMNS = {
@@ -44,7 +45,13 @@ COLUMNS = {
     "pair_requests": {"pair_id": _ID, **_PAIR, "requested_at": _TIME},
     "served_lists": {"list_id": _ID, "ranker": _TEXT, "user_id": _ID, "served_at": _TIME},
     "served_slots": {"list_id": _ID, "slot": _INT, "movie_id": _ID},
-    "logged_scores": {"score_id": _ID, "scorer": _TEXT, **_PAIR, "score": _REAL, "scored_at": _TIME},
+    "logged_scores": {
+        "score_id": _ID,
+        "scorer": _TEXT,
+        **_PAIR,
+        "score": _REAL,
+        "scored_at": _TIME,
+    },
     "embeddings": {"vec_id": _ID, "embedding": pa.list_(pa.float32())},
 }
 
@@ -60,8 +67,9 @@ COMPLETIST, NEAR_COMPLETIST = 1, 2
 USERS = [COMPLETIST, NEAR_COMPLETIST, -9, 2**62, *range(10, 120)]
 
 BAD_RATINGS = [None, math.nan, math.inf, -1.0, 0.0, 0.25, 5.5]
-ODD_TITLES = [None, "", " padded ", 'a, "b"\\', "two\nlines", "cr\r\nlf\r", "影絵 😀", "NA", "x" * 9000]
-ODD_GENRES = [None, "", "Unknown", "Saga|saga|SAGA", "Saga|", " Saga", "ÉPOPÉE|épopée", "Сказ|😀|ｚ"]
+ODD_TITLES = [None, "", " padded ", 'a, "b"\\', "two\nlines", "cr\r\nlf\r", "影絵 😀", "NA"]
+TAGS = ["Saga", "Caper", "Farce", "Fable", "Voyage", "Cosmic"]
+ODD_GENRES = [None, "", "Unknown", "Saga|saga", "Saga|", " Saga", "ÉPOPÉE|épopée", "Сказ|😀|ｚ"]
 
 # The damage in these files is deliberate.
 CSV_FILES = [
@@ -79,7 +87,8 @@ CSV_FILES = [
     ),
     ("Ratings.csv", "userId,movieId,rating\n1,2,3"),
     ("movies.csv", 'movieId,title,year,genres\n5,"Say ""Hi"", Bo",19x, a|B \n5,Again,2000,C\n6,NA'),
-    ("movies.csv", 'genres,movieId\nD,5\n"N/A",7\nE,\nF,8,9\n"G,9\n" NA",10\n"' + 'é""' * 9000 + '",11'),
+    ("movies.csv", 'genres,movieId\nD,5\n"N/A",7\nE,\nF,8,9\n"G,9\n" NA",10'),
+    ("movies.csv", 'genres,movieId\n"' + 'é""' * 9000 + '",11'),
     ("movies.csv", "title\nNo id"),
     ("users.csv", "userId,age,gender,occupation\n3,-4, f,None\n4,3000000000,M,pâtissier\n3,1,M,x"),
     ("users.csv", None),
@@ -123,6 +132,8 @@ def sample_tables() -> dict[str, list[tuple]]:
     weights += [(0.0, 0.0, 0.0), (-1.0, 2.0, 1.0), (math.nan, 1.0, 1.0), (1.0, math.inf, 1.0)]
     requests = picks(150, any_user, [None, 3, 10, 2**31 - 1, 0], [None, True, False], weights)
     requests += [(COMPLETIST, None, seen, None, time()) for seen in (True, False)]
+    ages = [None, -1, 0, 9, 34, 119, 120]
+    scorers = ["alder", "birch", "cedar"] * 4 + ["Alder"]
     scores = [*(rng.uniform(0, 6) for _ in range(200)), None, math.nan, -math.inf]
     slots = [
         (list_id, slot, rng.choice(any_movie[: rng.choice([4, 70])]))
@@ -136,7 +147,7 @@ def sample_tables() -> dict[str, list[tuple]]:
         "ratings": log([(*row, rng.choice([None, *[time()] * 15])) for row in _ratings(rng)]),
         "movies": _movies(rng),
         "viewers": [
-            (user, *picks(1, [None, -1, 0, 9, 34, 119, 120], [None, "", "F"], ODD_TITLES[:7])[0][:3])
+            (user, rng.choice(ages), rng.choice([None, "", "F"]), rng.choice(ODD_TITLES))
             for user in [*USERS[3:], 5000]
         ],
         "csv_drops": [(number, *file, time()) for number, file in enumerate(CSV_FILES)],
@@ -165,7 +176,7 @@ def sample_tables() -> dict[str, list[tuple]]:
         ),
         "served_slots": slots + slots[::9],
         "logged_scores": log(
-            picks(1500, ["alder", "birch", "cedar"] * 4 + ["Alder"], any_user, any_movie[:14], scores)
+            picks(1500, scorers, any_user, any_movie[:14], scores)
             + picks(30, ["birch", "trial"], [424_242], any_movie, [2.5])
         ),
         "embeddings": list(enumerate(vectors, start=-2)),
@@ -198,11 +209,11 @@ def _ratings(rng: random.Random) -> list[tuple]:
 
 def _movies(rng: random.Random) -> list[tuple]:
     def genres() -> str | None:
-        tags = rng.sample(["Saga", "Caper", "Farce", "Fable", "Voyage", "Cosmic"], rng.randint(1, 3))
+        tags = rng.sample(TAGS, rng.randint(1, 3))
         return rng.choice([*["|".join(tags)] * 12, *["Saga"] * 6, rng.choice(ODD_GENRES)])
 
     return [
-        (movie, rng.choice([*ODD_TITLES[:-1], f"Title {movie}"]), rng.choice([None, 1999]), genres())
+        (movie, rng.choice([*ODD_TITLES, f"Title {movie}"]), rng.choice([None, 1999]), genres())
         for movie in POPULAR + RARE + UNRATED
         if movie not in UNLISTED
-    ] + [(999, ODD_TITLES[-1], -5, "Solitary")]
+    ] + [(999, "x" * 9000, -5, "Solitary")]

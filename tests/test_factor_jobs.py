@@ -118,8 +118,9 @@ def test_sparse_users_are_folded_in(spark, data_dir, dense):
 
 def test_streamed_requests_are_answered_with_their_options(spark, data_dir, dense):
     scores = dense.factor_scores()
-    sql = """SELECT DISTINCT request_id, user_id, coalesce(list_size, 10), coalesce(exclude_seen, true)
-             FROM rec_requests WHERE user_id IS NOT NULL"""
+    sql = """
+        SELECT DISTINCT request_id, user_id, coalesce(list_size, 10), coalesce(exclude_seen, true)
+        FROM rec_requests WHERE user_id IS NOT NULL"""
     expected = []
     for request, user, size, exclude_seen in rows_of(run_sql(data_dir, sql)):
         if user in dense.users and size > 0:

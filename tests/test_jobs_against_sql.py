@@ -1,19 +1,9 @@
 """Every job that SQL can state returns what DuckDB finds for that SQL."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from matinee.jobs import JOBS
-from tests.comparing import assert_matches_sql
-
-
-def sql_of(name: str) -> str | None:
-    module = f"{JOBS[name].__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), name.upper(), None)
+from tests.comparing import assert_matches_sql, sql_of
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])

@@ -1,17 +1,14 @@
 """The runs on a train/test split agree with dense models measured list by list."""
 
-import json
-from pathlib import Path
-
 import numpy as np
 import pytest
 
 from matinee.models.factors import FactorModel
 from matinee.plans import training, tuning
-from matinee.plans.preparation_sql import HOLDOUT_PAIR_SAMPLE
+from matinee.plans.preparation_sql import HOLDOUT_PAIR_SAMPLE, HOLDOUT_USER_SAMPLE
 from matinee.sources.store import Store
 from tests.brute_force import Blender, Catalog, Dense, ranked
-from tests.comparing import assert_rows, run_sql
+from tests.comparing import assert_rows, read_json, run_sql
 
 FOUR_DECIMALS = 0.5001e-4
 RATING_LABELS = ["RMSE", "MAE", "n_evaluated"]
@@ -43,11 +40,6 @@ def lists(split, blender):
     }
 
 
-def read_json(store: Store, name: str) -> list[dict]:
-    files = Path(store.location(name)).glob("*.json")
-    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
-
-
 def test_whole_run(spark, data_dir, split, blender, lists, tmp_path):
     measured = [
         ("MatrixFactorization", RATING_LABELS, split.errors(blender.mf)),
@@ -55,7 +47,7 @@ def test_whole_run(spark, data_dir, split, blender, lists, tmp_path):
         ("CollaborativeFilter", RATING_LABELS, split.errors(blender.cf)),
         ("Hybrid", RANKING_LABELS, split.quality(lists["hybrid"])),
     ]
-    expected = [(model, *pair) for model, labels, values in measured for pair in zip(labels, values)]
+    expected = [(model, *pair) for model, *columns in measured for pair in zip(*columns)]
     result = training.train_evaluate_all(spark, data_dir, str(tmp_path), save_model=True)
     assert_rows(result, expected, FOUR_DECIMALS)
 
@@ -122,8 +114,8 @@ def test_model_comparison(spark, data_dir, split, blender, lists):
 def test_error_by_user_activity(spark, data_dir, split, blender):
     means = np.nan_to_num(split.means, nan=np.nanmean(split.ratings))
     models = {"svd": blender.mf, "item_cf": blender.cf, "user_mean": means + 0 * blender.cf}
-    n_train = dict(zip(split.users, split.seen.sum(axis=1)))
-    bands = split.test["user_id"].map(lambda u: max(b for b in (0, 5, 10, 20, 50) if b <= n_train[u]))
+    starts = [max(start for start in (0, 5, 10, 20, 50) if start <= n) for n in split.seen.sum(1)]
+    bands = split.test["user_id"].map(dict(zip(split.users, starts)))
     expected = [
         (model, band, rows["user_id"].nunique(), len(rows), *split.errors(scores, rows)[:2])
         for model, scores in models.items()
@@ -142,6 +134,25 @@ def test_sampled_errors_are_those_of_the_drawn_rows(spark, data_dir, split, blen
     assert_rows(result, expected, FOUR_DECIMALS)
 
 
+def test_sampled_ranking_quality_is_that_of_the_drawn_users(spark, data_dir, split, lists):
+    drawn = run_sql(data_dir, HOLDOUT_USER_SAMPLE).sort_by("draw_no")["user_id"].to_pylist()
+    expected = [
+        ("svd", *split.quality(lists["svd"], drawn)),
+        ("hybrid", *split.quality(lists["hybrid"], drawn[:50])),
+    ]
+    assert_rows(tuning.ranking_metrics_sampled(spark, data_dir), expected, FOUR_DECIMALS)
+
+
+def test_popularity_bias_of_the_models(spark, data_dir, split, lists):
+    raters, n_users = dict(zip(split.movies, split.seen.sum(axis=0))), split.seen.any(axis=1).sum()
+    expected = []
+    for model, rows in lists.items():
+        counts = np.array([raters.get(movie, 0) for _, _, movie, _ in rows])
+        measures = counts, np.log2((n_users + 1) / (counts + 1)), counts < 5
+        expected.append((model, len(rows), *np.mean(measures, axis=1).tolist()))
+    assert_rows(tuning.model_popularity_bias(spark, data_dir), expected)
+
+
 def test_rank_sweep(spark, data_dir, split):
     expected = [
         (size, min(size, min(split.seen.shape) - 1), *split.errors(split.factor_scores(size)))

@@ -35,9 +35,14 @@ def is_rating(value: Column) -> Column:
     return value.between(LOWEST_RATING, HIGHEST_RATING)
 
 
+def clip(value: Column, lowest: float, highest: float) -> Column:
+    """Bring a non-null value into a range."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def clip_prediction(value: Column) -> Column:
     """Bring a non-null prediction onto the scale of one to five stars."""
-    return F.least(F.greatest(value, F.lit(LOWEST_PREDICTION)), F.lit(HIGHEST_PREDICTION))
+    return clip(value, LOWEST_PREDICTION, HIGHEST_PREDICTION)
 
 
 def snap_to_zero(value: Column, below: float = EPSILON) -> Column:

@@ -22,7 +22,7 @@ from matinee.sources.tables import small_table
 
 # A typical user has a dozen ratings, which support only a few factors.
 OBSERVED_FACTORS, OBSERVED_REGULARIZATION = 8, 0.2
-ACTIVITY_FACTORS, ACTIVITY_REGULARIZATION, ACTIVITY_CONFIDENCE = 4, 0.1, 5.0
+ACTIVITY_FACTORS, ACTIVITY_REGULARIZATION, ACTIVITY_CONFIDENCE = 8, 1.0, 10.0
 N_ITERATIONS = 8
 
 # What a rating takes in one of MLlib's blocks, and the fewest that are worth a block of their own.

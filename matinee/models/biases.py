@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from matinee.operators.cleaning import PAIR
 from matinee.operators.joins import attach
 from matinee.operators.matrix import RatingMatrix
-from matinee.operators.staging import Staged, stage
+from matinee.operators.staging import Staged, held_by, stage
 
 SHRINKAGE = 10.0
 MAX_ITERATIONS = 500
@@ -37,7 +37,8 @@ class BiasModel:
             raise ValueError(f"shrinkage must be positive, not {shrinkage}.")
         global_mean = matrix.global_mean or 0.0
         cells = matrix.cells.select(*PAIR, (F.col("rating") - global_mean).alias("excess"))
-        movies = stage(_solve_for_movies(cells, shrinkage, tolerance))
+        with held_by(cells, "user_id") as by_user:
+            movies = stage(_solve_for_movies(by_user, shrinkage, tolerance))
         user_offset = F.sum(F.col("excess") - F.col("movie_offset")) / (F.count("*") + shrinkage)
         users = (
             attach(cells, movies, "movie_id")

@@ -25,7 +25,10 @@ def cluster_tastes(
     points = materialize(_as_features(model, users.frame))
     estimator = KMeans(k=n_clusters, seed=seed, maxIter=40, tol=0.005, predictionCol="cluster_id")
     assigned = estimator.fit(points).transform(points).select("user_id", "cluster_id")
-    return _with_distances(materialize(assigned.join(users.frame, "user_id")))
+    members = stage(assigned.join(users.frame, "user_id"), used=F.collect_set("cluster_id"))
+    # A centre can end up without members, which would leave a gap in the numbers.
+    renumbered = F.array_position(F.lit(sorted(members.totals["used"])), F.col("cluster_id")) - 1
+    return _with_distances(members.frame.withColumn("cluster_id", renumbered.cast("int")))
 
 
 def _as_features(model: ContentModel, profiles: DataFrame) -> DataFrame:

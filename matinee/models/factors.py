@@ -26,7 +26,7 @@ from matinee.operators.linalg import (
 )
 from matinee.operators.matrix import RatingMatrix
 from matinee.operators.splitting import sample_users
-from matinee.operators.staging import Staged, materialize, stage
+from matinee.operators.staging import Staged, held_by, materialize, stage
 from matinee.operators.tiles import CandidateBlocks, Scorer, top_via_shortlist
 from matinee.sources.store import Store
 from matinee.sources.tables import small_table
@@ -298,8 +298,10 @@ def _solve_directly(matrix: RatingMatrix, rank: int) -> tuple[np.ndarray, DataFr
 
 
 def _solve_iteratively(matrix: RatingMatrix, rank: int) -> tuple[np.ndarray, DataFrame]:
-    def there_and_back(vectors: DataFrame, width: int) -> DataFrame:
-        users = project_users(matrix.cells, vectors.withColumnRenamed("vector", "factors"), width)
-        return project_movies(matrix.cells, users, width).withColumnRenamed("factors", "vector")
+    with held_by(matrix.cells.drop("rating"), "user_id") as cells:
 
-    return leading_eigenpairs(there_and_back, matrix.movies.frame, "movie_id", rank)
+        def there_and_back(vectors: DataFrame, width: int) -> DataFrame:
+            users = project_users(cells, vectors.withColumnRenamed("vector", "factors"), width)
+            return project_movies(cells, users, width).withColumnRenamed("factors", "vector")
+
+        return leading_eigenpairs(there_and_back, matrix.movies.frame, "movie_id", rank)

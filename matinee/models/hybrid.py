@@ -29,6 +29,7 @@ from matinee.operators.places import mark_at_depth, reaches
 from matinee.operators.selection import order_keys
 from matinee.operators.staging import materialize, stage
 from matinee.operators.tiles import CandidateBlocks
+from matinee.sources.store import Store
 
 # The content model only vouches for a user's best catalog movies: this many more than there are
 # candidates in a list, and a fixed number in an explanation. All others get a content score of 0.
@@ -81,6 +82,20 @@ class Hybrid:
         )
         return cls(neighbors, factors, content, tastes)
 
+    @classmethod
+    def load(cls, store: Store, matrix: RatingMatrix, n_neighbors: int = N_NEIGHBORS) -> "Hybrid":
+        """The hybrid whose ``tables`` were last committed, with the ratings it was fitted on."""
+        neighbors, vocabulary, vectors = (
+            stage(store.latest(name))
+            for name in ("movie_neighbors", "genre_vocabulary", "genre_vectors")
+        )
+        return cls(
+            ItemNeighbors(matrix, neighbors, n_neighbors, "default"),
+            FactorModel.load(store),
+            ContentModel(vocabulary, vectors),
+            store.latest("taste_profiles"),
+        )
+
     @property
     def matrix(self) -> RatingMatrix:
         """The ratings that the models were fitted on."""
@@ -91,7 +106,7 @@ class Hybrid:
         return self.factors.tables() | {
             "movie_neighbors": self.neighbors.movies.frame,
             "genre_vocabulary": self.content.vocabulary.frame,
-            "genre_vectors": self._genre_vectors,
+            "genre_vectors": self.content.movies.frame,
             "taste_profiles": self.tastes,
         }
 

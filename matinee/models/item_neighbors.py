@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.numeric import EPSILON, HIGHEST_PREDICTION, NEUTRAL_RATING, score_order
+from matinee.functions.numeric import EPSILON, HIGHEST_PREDICTION, NEUTRAL_RATING, clip, score_order
 from matinee.models import LIST_SIZE, N_NEIGHBORS
 from matinee.operators.arrays import (
     WORK_CELLS,
@@ -173,6 +173,7 @@ def movie_similarities(matrix: RatingMatrix, centered: bool = True) -> DataFrame
         .select("movie_id", F.inline(neighbors))
         .toDF("movie_a", "movie_b", "similarity", "n_common")
         .where((F.col("movie_a") < F.col("movie_b")) & (F.abs("similarity") >= noise))
+        .withColumn("similarity", clip(F.col("similarity"), -1.0, 1.0))
         .withColumn("n_common", F.col("n_common").cast("bigint"))
     )
 

@@ -17,7 +17,7 @@ def next_event(
     event: Sequence[str],
     within_seconds: int,
 ) -> DataFrame:
-    """The rows that an event with their keys follows in time, with the first such event.
+    """The distinct rows that an event with their keys follows in time, with the first such event.
 
     ``event`` names the columns to add, in the order that says which event is first; it begins with
     the event's time. That time may lie from ``start`` to ``within_seconds`` later, inclusive.

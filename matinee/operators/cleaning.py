@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from matinee.concurrency import together
 from matinee.functions.numeric import is_finite, is_rating
 from matinee.operators.joins import attach
-from matinee.operators.staging import Staged, stage
+from matinee.operators.staging import Staged, materialize, stage
 
 PAIR = ["user_id", "movie_id"]
 MIN_RATINGS = 5
@@ -101,13 +101,19 @@ def dense_core(
 ) -> DataFrame:
     """The largest subset in which every user and movie reaches its minimum, with the two counts.
 
-    Dropping a movie can leave a user short and the other way round, so the filter is repeated
-    until it drops nothing.
+    Dropping a movie can leave a user short and the other way around, for any number of passes. But
+    after the first, few rows are lost. So the bulk is counted once and then only scanned: each
+    further pass subtracts the rows lost so far from those counts, until no more fall short.
     """
-    remaining = stage(ratings)
-    while True:
-        uncounted = remaining.frame.select(*ratings.columns)
-        kept = stage(drop_sparse(uncounted, min_user_ratings, min_movie_ratings))
-        if kept.n_rows == remaining.n_rows:
-            return kept.frame
-        remaining = kept
+    bulk = drop_sparse(materialize(ratings), min_user_ratings, min_movie_ratings)
+    counted = materialize(drop_sparse(bulk.select(*ratings.columns), 1, 1))
+    is_short = (F.col("user_count") < min_user_ratings) | (F.col("movie_count") < min_movie_ratings)
+    current, n_lost = counted, 0
+    while (lost := stage(current.where(is_short).select(*PAIR))).n_rows > n_lost:
+        current, n_lost = counted, lost.n_rows
+        for side in ("movie", "user"):
+            losses = lost.frame.groupBy(f"{side}_id").count()
+            left = F.col(f"{side}_count") - F.coalesce("count", F.lit(0))
+            current = attach(current, losses, f"{side}_id", "left")
+            current = current.withColumn(f"{side}_count", left).select(*counted.columns)
+    return current.where(~is_short)

@@ -43,7 +43,8 @@ def judge_lists(
     counts = relevant.groupBy("user_id").agg(F.count("*").alias("n_relevant"))
     hit_ranks = F.coalesce("hit_ranks", F.array().cast("array<int>"))
     return (
-        attach(lists.join(hits, list(list_key), "left"), counts, "user_id", "left")
+        attach(lists, counts, "user_id", "left")
+        .join(hits, list(list_key), "left")
         .withColumn("n_relevant", F.coalesce("n_relevant", F.lit(0)))
         .withColumn("k", F.explode(F.lit(list(cutoffs))))
         .withColumns(list_measures(hit_ranks, F.col("n_relevant"), F.col("k")))

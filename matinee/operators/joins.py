@@ -6,45 +6,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.numeric import hash_bucket
-from matinee.operators.staging import Staged, as_staged, materialize, stage
+from matinee.operators.staging import Staged, as_staged, stage
 from matinee.session import shuffle_partitions
 
 
 def attach(
     facts: DataFrame, lookup: DataFrame | Staged, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``facts`` to a ``lookup`` with few rows per key, however skewed the facts are.
+    """Join distinct ``facts`` to a ``lookup`` with few rows per key, however skewed the facts are.
 
-    The lookup is measured first. It is broadcast if it is within the session's limit; otherwise
-    both sides are shuffled, with the hot keys salted. ``how`` is ``inner``, ``left``,
-    ``left_semi`` or ``left_anti``.
+    The lookup is measured first, and broadcast if it is within the session's limit. Otherwise the
+    facts' keys are counted in a pass of their own, and both sides are shuffled with the hot keys
+    salted. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     measured = as_staged(lookup)
     if measured.is_small:
         return facts.join(measured.for_join(), keys, how)
-    return _salted_join(stage(facts), measured.frame, keys, how)
+    return _salted_join(facts, measured.frame, keys, how)
 
 
-def _salted_join(facts: Staged, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Cut every key that overfills a shuffle partition into pieces, and copy its lookup rows."""
-    fair_share = max(facts.n_rows / shuffle_partitions(lookup.sparkSession), 1.0)
-    n_pieces = F.ceil(4 * F.col("count") / fair_share)
+    key = F.struct(*keys)
+    counts = stage(
+        facts.groupBy(key.alias("hot_key")).count(), total=F.sum("count"), largest=F.max("count")
+    )
+    fair_share = max((counts.totals["total"] or 0) / shuffle_partitions(facts.sparkSession), 1)
+    if (counts.totals["largest"] or 0) <= fair_share:
+        return facts.join(lookup, keys, how)
     # Fewer keys than there are partitions can exceed a fair share, which bounds this broadcast.
-    hot_keys = materialize(
-        facts.frame.groupBy(*keys)
-        .count()
-        .where(F.col("count") > fair_share)
-        .select(F.struct(*keys).alias("hot_key"), n_pieces.alias("salts"))
+    hot_keys = counts.frame.where(F.col("count") > fair_share).select(
+        "hot_key", F.ceil(4 * F.col("count") / fair_share).cast("int").alias("salts")
     )
-    salts = F.coalesce("salts", F.lit(1)).cast("int")
+    salts = F.coalesce("salts", F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.join(F.broadcast(hot_keys), F.struct(*keys) == F.col("hot_key"), "left")
+        marked = rows.join(F.broadcast(hot_keys), key == F.col("hot_key"), "left")
         return marked.withColumn("salt", salt).drop("hot_key", "salts")
 
-    # Positions in a checkpoint are the same on a retry, and they tell equal rows apart.
-    placed = facts.frame.withColumn("position", F.monotonically_increasing_id())
-    pieces = salted(placed, hash_bucket(salts, "position")).drop("position")
+    # A hash of the row, unlike a random number, is the same when a lost task is run again.
+    pieces = salted(facts, hash_bucket(salts, *facts.columns))
     copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return pieces.join(copies, [*keys, "salt"], how).drop("salt")

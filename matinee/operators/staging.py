@@ -1,5 +1,7 @@
 """Intermediate results that are computed once and outlive the loss of any executor."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -7,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from matinee.session import broadcast_bytes, shared_folder
+from matinee.session import broadcast_bytes, shared_folder, shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,21 @@ def as_staged(rows: DataFrame | Staged) -> Staged:
     return rows if isinstance(rows, Staged) else stage(rows)
 
 
+@contextmanager
+def held_by(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Cache materialized rows partitioned and sorted by ``key``, for the length of a loop.
+
+    No iteration then shuffles them by that key. A lost partition is rebuilt from the checkpoint.
+    """
+    n_partitions = shuffle_partitions(rows.sparkSession)
+    held = rows.repartition(n_partitions, key).sortWithinPartitions(key).persist()
+    try:
+        held.count()
+        yield held
+    finally:
+        held.unpersist()
+
+
 def _bytes_of(value: str, data_type: DataType) -> str:
     """SQL for the room that a value takes in memory, with eight bytes for each number."""
     if isinstance(data_type, StructType):

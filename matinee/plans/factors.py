@@ -54,7 +54,7 @@ def svd_recommend(
     model = FactorModel.fit(data.matrix, n_factors)
     lists = model.recommend(data.matrix.histories, n, exclude_seen, pad_with_seen=True)
     counted = lists.join(data.matrix.users.select("user_id", "n_rated"), "user_id")
-    return with_titles(counted, data.movies).select(
+    return with_titles(materialize(counted), data.movies).select(
         "user_id", "rank", "movie_id", "title", "score", "n_rated"
     )
 

@@ -19,7 +19,7 @@ from matinee.operators.staging import materialize
 from matinee.sources.schemas import SCHEMAS
 from matinee.sources.store import Commit, Store, Table
 from matinee.sources.tables import stream_table
-from matinee.streaming.runner import drain
+from matinee.streaming.runner import drain, first_arrivals
 
 LANDED = Table("ratings", f"{SCHEMAS['ratings']}, rated_date date", partition_by=("rated_date",))
 QUARANTINE = Table("quarantine", f"{SCHEMAS['ratings']}, reason string")
@@ -33,6 +33,11 @@ MOVIE_TOTALS = Table(
     "movie_id bigint, n_submissions bigint, n_raters bigint, stars double",
     keys=("movie_id",),
 )
+WEEKLY_FANS = Table(
+    "weekly_fans",
+    "week_start date, movie_id bigint, n_fans bigint",
+    keys=("week_start", "movie_id"),
+)
 WEEKLY_CHARTS = Table(
     "weekly_charts",
     "week_start date, rank int, movie_id bigint, n_fans bigint",
@@ -66,7 +71,7 @@ def stream_ratings_ingest(
         commit.append(QUARANTINE, checked.where(F.col("reason").isNotNull()))
 
     ratings = stream_table(spark, data_dir, "ratings", files_per_batch)
-    drain(ratings.dropDuplicates(["rating_id"]), store, land)
+    drain(first_arrivals(ratings), store, land)
     return store.read(LANDED).drop("rated_at")
 
 
@@ -95,7 +100,7 @@ def stream_movie_stats(
         commit.upsert(MOVIE_TOTALS, totals)
 
     ratings = valid_ratings(stream_table(spark, data_dir, "ratings", files_per_batch))
-    drain(ratings.dropDuplicates(["rating_id"]), store, add_batch)
+    drain(first_arrivals(ratings.drop("rated_at")), store, add_batch)
     return store.read(MOVIE_TOTALS).select(
         "movie_id",
         "n_submissions",
@@ -118,22 +123,22 @@ def stream_weekly_top_movies(
     """
     store = Store.for_job(spark, output_dir, "stream_weekly_top_movies")
 
-    def update_charts(changed: DataFrame, commit: Commit) -> None:
+    def update_charts(new_fans: DataFrame, commit: Commit) -> None:
+        increments = new_fans.select(*WEEKLY_FANS.keys, F.lit(1).alias("n_fans"))
+        changed = materialize(add_to_totals(store.read(WEEKLY_FANS), increments, WEEKLY_FANS.keys))
         weeks = changed.select("week_start").distinct()
         charted = store.read(WEEKLY_CHARTS).join(weeks, "week_start", "left_semi").drop("rank")
-        contenders = overlay(charted, changed, ["week_start", "movie_id"])
+        contenders = overlay(charted, changed, WEEKLY_FANS.keys)
         order = [F.desc("n_fans"), "movie_id"]
+        commit.upsert(WEEKLY_FANS, changed)
         commit.upsert(WEEKLY_CHARTS, top_per_group(contenders, ["week_start"], order, n))
 
     fans = (
         valid_ratings(stream_table(spark, data_dir, "ratings", files_per_batch))
         .where((F.col("rating") >= RELEVANT_FROM) & F.col("rated_at").isNotNull())
         .select(week_start(F.col("rated_at")).alias("week_start"), *PAIR)
-        .dropDuplicates()
-        .groupBy("week_start", "movie_id")
-        .agg(F.count("*").alias("n_fans"))
     )
-    drain(fans, store, update_charts, output_mode="update")
+    drain(first_arrivals(fans), store, update_charts)
     return store.read(WEEKLY_CHARTS)
 
 

@@ -16,7 +16,7 @@ from matinee.plans.factors import saved_model
 from matinee.sources.schemas import SCHEMAS
 from matinee.sources.store import Commit, Store, Table
 from matinee.sources.tables import read_table, stream_table
-from matinee.streaming.runner import drain
+from matinee.streaming.runner import drain, first_arrivals
 
 ANSWERS = Table(
     "answers", "request_id bigint, rank int, user_id bigint, movie_id bigint, score double"
@@ -77,7 +77,7 @@ def stream_recommend_requests(
         commit.append(UNANSWERED, refusals.select(*batch.columns, reason.alias("reason")))
 
     requests = stream_table(spark, data_dir, "rec_requests", files_per_batch)
-    drain(requests.dropDuplicates(["request_id"]), store, answer)
+    drain(first_arrivals(requests), store, answer)
     return store.read(ANSWERS)
 
 
@@ -94,15 +94,15 @@ def stream_list_feedback(
     pairs of user and movie that it touches again.
     """
     store = Store.for_job(spark, output_dir, "stream_list_feedback")
-    slots = read_table(spark, data_dir, "served_slots").dropna(subset="movie_id")
+    slots = materialize(read_table(spark, data_dir, "served_slots").dropna().distinct())
     lists = stream_table(spark, data_dir, "served_lists", files_per_batch).dropna(subset="user_id")
     submitted = stream_table(spark, data_dir, "ratings", files_per_batch)
     ratings = valid_ratings(submitted).dropna(subset="rated_at")
 
     def match(batch: DataFrame, commit: Commit) -> None:
-        new_lists = batch.where(F.col("list_id").isNotNull()).select(*lists.columns).distinct()
-        new_slots = materialize(attach(slots, new_lists, "list_id").distinct())
-        new_ratings = batch.where(F.col("rating_id").isNotNull()).select(*ratings.columns)
+        new_lists = batch.dropna(subset="list_id").select(*lists.columns)
+        new_slots = materialize(attach(slots, new_lists, "list_id"))
+        new_ratings = batch.dropna(subset="rating_id").select(*ratings.columns)
         touched = new_slots.select(*PAIR).union(new_ratings.select(*PAIR)).distinct()
         shown = store.read(SHOWN_SLOTS).join(touched, PAIR, "left_semi").unionByName(new_slots)
         matches = next_event(
@@ -118,7 +118,7 @@ def stream_list_feedback(
         commit.append(TIMED_RATINGS, new_ratings)
         commit.upsert(MATCHES, matches.withColumn("lag_seconds", lag).drop("served_at", "rated_at"))
 
-    drain(lists.unionByName(ratings, allowMissingColumns=True), store, match)
+    drain(first_arrivals(lists.unionByName(ratings, allowMissingColumns=True)), store, match)
     return store.read(MATCHES)
 
 
@@ -148,7 +148,7 @@ def stream_error_monitor(
 
     logged = stream_table(spark, data_dir, "logged_scores", files_per_batch)
     usable = logged.where(has_both_ids() & is_finite(F.col("score")))
-    drain(usable.dropDuplicates(["score_id"]), store, add_errors)
+    drain(first_arrivals(usable), store, add_errors)
     return store.read(DAILY_ERRORS).select(
         "scorer",
         "scored_date",

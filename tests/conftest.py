@@ -1,11 +1,16 @@
 """Sessions and data folders for the tests."""
 
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
+from matinee.jobs import JOBS
 from matinee.session import TILE_SIZE_SETTING, build_session
+from matinee.sources.store import Store
 from tests.sample_data import sample_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -72,3 +77,36 @@ def data_dir(request, sample_dir) -> str:
     """The folder on which jobs are compared with their SQL or with brute force."""
     name = request.config.getoption("--tables", None)
     return str(request.getfixturevalue("shared_tables") / name) if name else sample_dir
+
+
+@pytest.fixture(scope="module")
+def job_runs(request, spark, data_dir, tmp_path_factory) -> dict[str, Future]:
+    """The runs that a module's selected tests ask for with the mark ``job``, by test.
+
+    Jobs on small data mostly wait for Spark to plan, so several run at a time.
+    """
+
+    def run(mark: pytest.Mark, folder: Path) -> tuple[pa.Table, Store]:
+        job = JOBS[mark.args[0]]
+        writes = "output_dir" in inspect.signature(job).parameters
+        options = {**mark.kwargs, "output_dir": str(folder)} if writes else mark.kwargs
+        return job(spark, data_dir, **options).toArrow(), Store(spark, str(folder))
+
+    with ThreadPoolExecutor(5) as pool:
+        return {
+            test.nodeid: pool.submit(run, mark, tmp_path_factory.mktemp("output"))
+            for test in request.session.items
+            if test.module is request.module and (mark := test.get_closest_marker("job"))
+        }
+
+
+@pytest.fixture
+def result(request, job_runs) -> pa.Table:
+    """What the job in the test's mark returned for ``data_dir``."""
+    return job_runs[request.node.nodeid].result()[0]
+
+
+@pytest.fixture
+def outputs(request, job_runs) -> Store:
+    """What the job in the test's mark wrote."""
+    return job_runs[request.node.nodeid].result()[1]

@@ -6,7 +6,6 @@ import pytest
 
 from matinee.plans import factors
 from matinee.plans.dataset_sql import PREPARED
-from matinee.streaming.serving import stream_recommend_requests
 from tests.brute_force import Catalog, Dense, ranked
 from tests.comparing import assert_rows, rows_of, run_sql
 
@@ -29,21 +28,24 @@ def nearest(ids: list[int], vectors: np.ndarray) -> list[tuple]:
     ]
 
 
-def test_fit_reports_the_singular_values(spark, data_dir, dense):
+@pytest.mark.job("svd_fit")
+def test_fit_reports_the_singular_values(result, dense):
     values, _ = dense.svd()
     shares = np.cumsum(values**2) / np.sum(dense.centered**2)
     expected = zip(range(1, len(values) + 1), values.tolist(), shares.tolist())
-    assert_rows(factors.svd_fit(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_predictions_of_requested_pairs(spark, data_dir, dense):
+@pytest.mark.job("svd_predict")
+def test_predictions_of_requested_pairs(result, data_dir, dense):
     scores = dense.factor_scores()
     pairs = run_sql(data_dir, "SELECT DISTINCT pair_id, user_id, movie_id FROM pair_requests")
     expected = [(*pair, dense.at(scores, *pair[1:])) for pair in rows_of(pairs)]
-    assert_rows(factors.svd_predict(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_lists_are_filled_up_with_seen_movies(spark, data_dir, dense):
+@pytest.mark.job("svd_recommend")
+def test_lists_are_filled_up_with_seen_movies(result, data_dir, dense):
     catalog = Catalog(data_dir)
     n_rated = dict(zip(dense.users, dense.seen.sum(axis=1).tolist()))
     scores = np.where(dense.seen, 0.0, dense.factor_scores())
@@ -51,23 +53,25 @@ def test_lists_are_filled_up_with_seen_movies(spark, data_dir, dense):
         (user, rank, movie, catalog.title(movie), score or None, n_rated[user])
         for user, rank, movie, score in dense.lists(scores, high_ids_first=True, exclude_seen=False)
     ]
-    assert_rows(factors.svd_recommend(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_approximate_lists_have_true_scores_and_nearly_the_best(spark, data_dir, dense):
+@pytest.mark.job("svd_recommend_approx")
+def test_approximate_lists_have_true_scores_and_nearly_the_best(result, dense):
     scores = np.where(dense.seen, np.nan, dense.factor_scores())
     exact = dense.lists(scores)
     lowest = {user: score for user, _, _, score in exact}
-    rows = rows_of(factors.svd_recommend_approx(spark, data_dir))
+    rows = rows_of(result)
     assert [row[:2] for row in rows] == [row[:2] for row in exact]
     assert len({(user, movie) for user, _, movie, _ in rows}) == len(rows)
     assert_rows(rows, [(*row[:3], dense.at(scores, row[0], row[2])) for row in rows])
     assert np.mean([score >= lowest[user] - 1e-9 for user, _, _, score in rows]) >= 0.93
 
 
-def test_similar_movies(spark, data_dir, dense):
+@pytest.mark.job("svd_similar_movies")
+def test_similar_movies(result, dense):
     expected = nearest(list(dense.movies), dense.svd()[1])
-    assert_rows(factors.svd_similar_movies(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
 def test_stored_vectors_are_compared_within_their_size(any_session, data_dir):
@@ -82,8 +86,9 @@ def test_stored_vectors_are_compared_within_their_size(any_session, data_dir):
     assert_rows(factors.stored_factor_neighbors(any_session, data_dir), expected)
 
 
-def test_user_embeddings_equal_the_dense_ones_up_to_sign(spark, data_dir, dense):
-    result = factors.svd_user_embeddings(spark, data_dir).toPandas().sort_values("user_id")
+@pytest.mark.job("svd_user_embeddings")
+def test_user_embeddings_equal_the_dense_ones_up_to_sign(result, dense):
+    result = result.to_pandas().sort_values("user_id")
     actual, expected = np.stack(result["factors"]), dense.centered @ dense.svd()[1]
     assert list(result["user_id"]) == list(dense.users)
     assert actual == pytest.approx(expected * np.sign((actual * expected).sum(axis=0)), abs=1e-7)
@@ -91,17 +96,19 @@ def test_user_embeddings_equal_the_dense_ones_up_to_sign(spark, data_dir, dense)
     assert list(result["user_mean"]) == pytest.approx(dense.means[:, 0])
 
 
-def test_projection_is_the_principal_components(spark, data_dir, dense):
+@pytest.mark.job("user_factor_projection")
+def test_projection_is_the_principal_components(result, dense):
     points = dense.centered @ dense.svd()[1]
     left, values, _ = np.linalg.svd(points - points.mean(axis=0), full_matrices=False)
     expected = left[:, :2] * values[:2]
-    result = factors.user_factor_projection(spark, data_dir).toPandas().sort_values("user_id")
+    result = result.to_pandas().sort_values("user_id")
     actual = result[["pc1", "pc2"]].to_numpy()
     assert actual == pytest.approx(expected * np.sign((actual * expected).sum(axis=0)), abs=1e-7)
     assert list(result["radius"]) == pytest.approx(np.linalg.norm(expected, axis=1), abs=1e-7)
 
 
-def test_sparse_users_are_folded_in(spark, data_dir, dense):
+@pytest.mark.job("svd_fold_in_sparse_users")
+def test_sparse_users_are_folded_in(result, data_dir, dense):
     dropped = run_sql(data_dir, f"WITH {PREPARED} FROM firsts ANTI JOIN prepared USING (user_id)")
     _, movie_factors = dense.svd()
     expected = []
@@ -113,10 +120,11 @@ def test_sparse_users_are_folded_in(spark, data_dir, dense):
             scores[~np.isnan(centered)] = np.nan
             expected += [(user, *entry) for entry in ranked(dense.movies, scores, 10, True)]
     assert expected
-    assert_rows(factors.svd_fold_in_sparse_users(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_streamed_requests_are_answered_with_their_options(spark, data_dir, dense):
+@pytest.mark.job("stream_recommend_requests")
+def test_streamed_requests_are_answered_with_their_options(result, data_dir, dense):
     scores = dense.factor_scores()
     sql = """
         SELECT DISTINCT request_id, user_id, coalesce(list_size, 10), coalesce(exclude_seen, true)
@@ -128,10 +136,11 @@ def test_streamed_requests_are_answered_with_their_options(spark, data_dir, dens
             candidates = np.where(dense.seen[row] & exclude_seen, np.nan, scores[row])
             entries = ranked(dense.movies, candidates, size, high_ids_first=True)
             expected += [(request, rank, user, movie, score) for rank, movie, score in entries]
-    assert_rows(stream_recommend_requests(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_offsets_are_the_ridge_solution(spark, data_dir, dense):
+@pytest.mark.job("rating_bias_fit")
+def test_offsets_are_the_ridge_solution(result, dense):
     seen, mean = dense.seen.astype(float), np.nanmean(dense.ratings)
     excess = np.nan_to_num(dense.ratings - mean)
     normal = np.block([[np.diag(seen.sum(axis=1)), seen], [seen.T, np.diag(seen.sum(axis=0))]])
@@ -140,7 +149,7 @@ def test_offsets_are_the_ridge_solution(spark, data_dir, dense):
     kinds = ["user"] * len(dense.users) + ["movie"] * len(dense.movies)
     counts = np.diag(normal).astype(int).tolist()
     expected = zip(kinds, [*dense.users, *dense.movies], counts, (mean + offsets).tolist())
-    assert_rows(factors.rating_bias_fit(spark, data_dir), expected, tolerance=1e-7)
+    assert_rows(result, expected, tolerance=1e-7)
 
 
 def test_observed_factors_beat_the_user_mean_on_held_out_ratings(spark, shared_tables):

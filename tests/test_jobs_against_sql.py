@@ -6,9 +6,10 @@ from matinee.jobs import JOBS
 from tests.comparing import assert_matches_sql, sql_of
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
-def test_job_equals_its_sql(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir).toArrow()
+@pytest.mark.parametrize(
+    "name", [pytest.param(name, marks=pytest.mark.job(name)) for name in JOBS if sql_of(name)]
+)
+def test_job_equals_its_sql(result, data_dir, name):
     assert result.num_rows > 0
     assert_matches_sql(result, data_dir, sql_of(name))
 

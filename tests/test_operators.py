@@ -22,8 +22,9 @@ from matinee.operators.places import mark_at_depth
 from matinee.operators.profiling import activity_bins
 from matinee.operators.ranking import number_rows
 from matinee.operators.splitting import sample_pairs, split_by_user
+from matinee.operators.staging import held_by, materialize
 from matinee.operators.tiles import CandidateBlocks
-from matinee.session import TILE_SIZE_SETTING, settings, shared_folder
+from matinee.session import BROADCAST_SIZE_SETTING, TILE_SIZE_SETTING, settings, shared_folder
 from matinee.sources.tables import small_table
 from tests.brute_force import ranked
 from tests.comparing import assert_rows, plan_of, rows_of
@@ -45,7 +46,7 @@ def remainder_scorer():
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_one(cramped, how):
     key = F.when(F.col("id") % 3 == 0, 5).when(F.col("id") % 3 == 1, F.col("id") % 40)
-    facts = cramped.range(600).select(key.alias("key"))
+    facts = cramped.range(600).select(key.alias("key"), (F.col("id") % 200).alias("fact"))
     lookup = cramped.range(60).select((F.col("id") % 30).alias("key"), "id")
     assert_rows(attach(facts, lookup, "key", how), facts.join(lookup, "key", how))
 
@@ -53,17 +54,27 @@ def test_salted_join_equals_the_plain_one(cramped, how):
 @pytest.mark.parametrize("hot_key", [5, None])
 def test_a_key_with_half_of_the_rows_is_spread_over_tasks(cramped, hot_key):
     key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id")).alias("key")
-    facts, lookup = cramped.range(20_000).select(key), cramped.range(20_000).toDF("key")
+    facts, lookup = cramped.range(20_000).select(key, "id"), cramped.range(20_000).toDF("key")
     with settings(cramped, UNMERGED_PARTITIONS | {"spark.sql.shuffle.partitions": "16"}):
         loads = attach(facts, lookup, "key", "left").groupBy(F.spark_partition_id()).count()
         assert loads.agg(F.max("count")).first()[0] < 20_000 / 6
 
 
 def test_only_a_lookup_that_was_measured_as_small_is_broadcast(spark):
-    facts, lookup = spark.range(10), spark.range(1).select(F.explode(F.lit([1, 2, 3])).alias("id"))
-    assert "strategy=broadcast" in plan_of(attach(facts, lookup, "id"), "extended")
-    with settings(spark, {"spark.matinee.broadcastSize": "16b"}):
-        assert "salt" in plan_of(attach(facts, lookup, "id"))
+    facts = spark.range(10).withColumn("key", F.col("id") % 2)
+    lookup = spark.range(1).select(F.explode(F.lit([1, 2, 3])).alias("key"))
+    assert "salt" not in plan_of(attach(facts, lookup, "key"))
+    assert "strategy=broadcast" in plan_of(attach(facts, lookup, "key"), "extended")
+    with settings(spark, {BROADCAST_SIZE_SETTING: "16b"}):
+        assert "salt" in plan_of(attach(facts, lookup, "key"))
+
+
+def test_rows_that_are_held_by_a_key_are_not_shuffled_by_it_again(spark):
+    rows = materialize(spark.range(100).withColumn("key", F.col("id") % 7))
+    with held_by(rows, "key") as held:
+        sums = held.groupBy("key").sum("id")
+        assert "ENSURE_REQUIREMENTS" not in plan_of(sums) and sums.count() == 7
+    assert not held.is_cached
 
 
 def test_rows_are_numbered_across_many_partitions(spark):

@@ -40,7 +40,8 @@ def lists(split, blender):
     }
 
 
-def test_whole_run(spark, data_dir, split, blender, lists, tmp_path):
+@pytest.mark.job("train_evaluate_all", save_model=True)
+def test_whole_run(result, outputs, spark, split, blender, lists):
     measured = [
         ("MatrixFactorization", RATING_LABELS, split.errors(blender.mf)),
         ("MatrixFactorization", RANKING_LABELS, split.quality(lists["svd"])),
@@ -48,23 +49,21 @@ def test_whole_run(spark, data_dir, split, blender, lists, tmp_path):
         ("Hybrid", RANKING_LABELS, split.quality(lists["hybrid"])),
     ]
     expected = [(model, *pair) for model, *columns in measured for pair in zip(*columns)]
-    result = training.train_evaluate_all(spark, data_dir, str(tmp_path), save_model=True)
     assert_rows(result, expected, FOUR_DECIMALS)
 
-    store = Store(spark, str(tmp_path))
-    assert_rows([row.values() for row in read_json(store, "metrics.json")], result)
-    (report,) = read_json(store, "report.json")
+    assert_rows([row.values() for row in read_json(outputs, "metrics.json")], result)
+    (report,) = read_json(outputs, "report.json")
     assert report["n_train"] == split.seen.sum() and report["n_users"] == len(split.users)
     assert {"viewers_loaded", "sparsity", "mf_fit_seconds", "cb_fit_seconds"} <= report.keys()
-    (sample,) = read_json(store, "content_sample.json")
+    (sample,) = read_json(outputs, "content_sample.json")
     best = [movie for user, _, movie, _ in lists["content"] if user == sample["user_id"]][:5]
     assert sample["titles"] == [blender.catalog.title(movie) for movie in best]
-    location = store.location("sample_recommendations.csv")
+    location = outputs.location("sample_recommendations.csv")
     shown = spark.read.csv(location, header=True, multiLine=True, escape='"').collect()
     own = [movie for user, _, movie, _ in lists["hybrid"] if user == int(shown[0].user_id)]
     assert [int(row.movie_id) for row in shown] == own
-    assert FactorModel.load(store).singular_values == pytest.approx(split.svd()[0])
-    assert store.latest("quarantine").count() > 0
+    assert FactorModel.load(outputs).singular_values == pytest.approx(split.svd()[0])
+    assert outputs.latest("quarantine").count() > 0
 
 
 def test_a_run_can_be_limited_to_one_model(spark, data_dir, split, tmp_path):
@@ -76,19 +75,19 @@ def test_a_run_can_be_limited_to_one_model(spark, data_dir, split, tmp_path):
         training.train_evaluate_all(spark, data_dir, model="knn")
 
 
-def test_factor_run(spark, data_dir, split, blender, lists):
+@pytest.mark.job("train_evaluate_svd")
+def test_factor_run(result, split, blender, lists):
     expected = (*split.errors(blender.mf), *split.quality(lists["svd"]))
-    assert_rows(training.train_evaluate_svd(spark, data_dir), [expected], FOUR_DECIMALS)
+    assert_rows(result, [expected], FOUR_DECIMALS)
 
 
-def test_hybrid_run(spark, data_dir, split, lists):
-    result = training.train_evaluate_hybrid(spark, data_dir)
+@pytest.mark.job("train_evaluate_hybrid")
+def test_hybrid_run(result, split, lists):
     assert_rows(result, [split.quality(lists["hybrid"])], FOUR_DECIMALS)
 
 
-def test_walkthrough_follows_the_sixth_most_active_user(
-    spark, data_dir, split, blender, lists, tmp_path
-):
+@pytest.mark.job("model_walkthrough")
+def test_walkthrough_follows_the_sixth_most_active_user(result, outputs, split, blender, lists):
     _, subject, n_rated = ranked(split.users, split.seen.sum(axis=1), 6, high_ids_first=False)[-1]
     expected = [
         (model, rank, user, int(n_rated), movie, blender.catalog.title(movie), score)
@@ -96,22 +95,23 @@ def test_walkthrough_follows_the_sixth_most_active_user(
         for user, rank, movie, score in lists[model]
         if user == subject
     ]
-    assert_rows(training.model_walkthrough(spark, data_dir, str(tmp_path)), expected)
-    store = Store(spark, str(tmp_path))
-    (explanation,) = read_json(store, "explanation.json")
+    assert_rows(result, expected)
+    (explanation,) = read_json(outputs, "explanation.json")
     assert (explanation["user_id"], explanation["movie_id"]) == (subject, expected[0][4])
-    assert store.latest("user_projection").count() == len(split.users)
+    assert outputs.latest("user_projection").count() == len(split.users)
 
 
-def test_model_comparison(spark, data_dir, split, blender, lists):
+@pytest.mark.job("model_comparison")
+def test_model_comparison(result, split, blender, lists):
     expected = [
         (model, *split.quality(rows), len({row[2] for row in rows}) / len(blender.catalog.rows))
         for model, rows in lists.items()
     ]
-    assert_rows(tuning.model_comparison(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_error_by_user_activity(spark, data_dir, split, blender):
+@pytest.mark.job("error_by_user_activity")
+def test_error_by_user_activity(result, split, blender):
     means = np.nan_to_num(split.means, nan=np.nanmean(split.ratings))
     models = {"svd": blender.mf, "item_cf": blender.cf, "user_mean": means + 0 * blender.cf}
     starts = [max(start for start in (0, 5, 10, 20, 50) if start <= n) for n in split.seen.sum(1)]
@@ -121,49 +121,53 @@ def test_error_by_user_activity(spark, data_dir, split, blender):
         for model, scores in models.items()
         for band, rows in split.test.groupby(bands)
     ]
-    assert_rows(tuning.error_by_user_activity(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_sampled_errors_are_those_of_the_drawn_rows(spark, data_dir, split, blender):
+@pytest.mark.job("rating_error_sampled", item_cf_sample=100)
+def test_sampled_errors_are_those_of_the_drawn_rows(result, data_dir, split, blender):
     drawn = run_sql(data_dir, HOLDOUT_PAIR_SAMPLE).to_pandas().sort_values("draw_no")
     expected = [
         ("svd", len(drawn), *split.errors(blender.mf, drawn)[:2]),
         ("item_cf", 100, *split.errors(blender.cf, drawn[:100])[:2]),
     ]
-    result = tuning.rating_error_sampled(spark, data_dir, item_cf_sample=100)
     assert_rows(result, expected, FOUR_DECIMALS)
 
 
-def test_sampled_ranking_quality_is_that_of_the_drawn_users(spark, data_dir, split, lists):
+@pytest.mark.job("ranking_metrics_sampled")
+def test_sampled_ranking_quality_is_that_of_the_drawn_users(result, data_dir, split, lists):
     drawn = run_sql(data_dir, HOLDOUT_USER_SAMPLE).sort_by("draw_no")["user_id"].to_pylist()
     expected = [
         ("svd", *split.quality(lists["svd"], drawn)),
         ("hybrid", *split.quality(lists["hybrid"], drawn[:50])),
     ]
-    assert_rows(tuning.ranking_metrics_sampled(spark, data_dir), expected, FOUR_DECIMALS)
+    assert_rows(result, expected, FOUR_DECIMALS)
 
 
-def test_popularity_bias_of_the_models(spark, data_dir, split, lists):
+@pytest.mark.job("model_popularity_bias")
+def test_popularity_bias_of_the_models(result, split, lists):
     raters, n_users = dict(zip(split.movies, split.seen.sum(axis=0))), split.seen.any(axis=1).sum()
     expected = []
     for model, rows in lists.items():
         counts = np.array([raters.get(movie, 0) for _, _, movie, _ in rows])
         measures = counts, np.log2((n_users + 1) / (counts + 1)), counts < 5
         expected.append((model, len(rows), *np.mean(measures, axis=1).tolist()))
-    assert_rows(tuning.model_popularity_bias(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_rank_sweep(spark, data_dir, split):
+@pytest.mark.job("svd_rank_sweep")
+def test_rank_sweep(result, split):
     expected = [
         (size, min(size, min(split.seen.shape) - 1), *split.errors(split.factor_scores(size)))
         for size in (5, 10, 20, 50, 100)
     ]
-    assert_rows(tuning.svd_rank_sweep(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_weight_sweep(spark, data_dir, split, blender):
+@pytest.mark.job("hybrid_weight_sweep")
+def test_weight_sweep(result, split, blender):
     expected = [
         (*weights, *split.quality(split.lists(blender.blends(weights))))
         for weights in tuning.WEIGHTINGS
     ]
-    assert_rows(tuning.hybrid_weight_sweep(spark, data_dir), expected)
+    assert_rows(result, expected)

@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +26,10 @@ from matinee.operators.cleaning import PAIR
 from matinee.operators.fusion import FLAT_SCORE, normalized_weights
 from matinee.operators.joins import attach
 from matinee.operators.matrix import RatingMatrix
-from matinee.operators.places import mark_at_depth, reaches
-from matinee.operators.selection import order_keys
+from matinee.operators.places import MARK, mark_at_depth, reaches
+from matinee.operators.selection import tie_units
 from matinee.operators.staging import materialize, stage
-from matinee.operators.tiles import CandidateBlocks
+from matinee.operators.tiles import CandidateBlocks, one_batch
 from matinee.sources.store import Store
 
 # The content model only vouches for a user's best catalog movies: this many more than there are
@@ -189,17 +190,16 @@ class Hybrid:
         explained = attach(pairs, scores, PAIR, "left")
         return explained.select(*pairs.columns, *scores.columns[len(PAIR) :], error)
 
-    @property
-    def _genre_vectors(self) -> DataFrame:
-        return self.content.movies.frame.select("movie_id", "terms", "weights")
-
     @computed_once
     def _blocks(self) -> CandidateBlocks:
-        """What the three models know of each movie; only those with ``factors`` are candidates."""
-        movies = self.neighbors.movies.frame.hint("merge").join(
-            self.factors.movies.for_join(), "movie_id"
+        """What the models know of each movie. Unrated ones only take places in genre rankings."""
+        candidates = (
+            self.neighbors.movies.frame.hint("merge")
+            .join(self.factors.movies.for_join(), "movie_id")
+            .withColumn("is_candidate", F.lit(True))
         )
-        return CandidateBlocks.of(movies.join(self._genre_vectors, "movie_id", "full"), "movie_id")
+        movies = candidates.join(self.content.movies.frame.drop("tfs"), "movie_id", "full")
+        return CandidateBlocks.of(movies, "movie_id")
 
     def _lists(self, asks: DataFrame, key: str) -> DataFrame:
         """Answer histories that carry ``list_size``, ``exclude_seen`` and triples of ``shares``."""
@@ -218,20 +218,21 @@ class Hybrid:
         def scorer(movies: pa.RecordBatch):
             return _BlendTile(movies, n_neighbors).blends
 
-        return self._blocks.top(
-            queries, key, scorer, "list_size", high_ids_first=False, variant="weighting"
-        )
+        options = {"high_ids_first": False, "among": "is_candidate", "variant": "weighting"}
+        return self._blocks.top(queries, key, scorer, "list_size", **options)
 
     def _with_overall_scales(self, queries: DataFrame, key: str) -> DataFrame:
         """Add what no single tile can tell: where content scores end, and each model's extremes."""
         n_neighbors = self.neighbors.n_neighbors
         tastes = queries.select(key, "depth", "terms", "weights").dropna(subset="terms")
-        catalog = CandidateBlocks.of(self._genre_vectors, "movie_id")
+        catalog = CandidateBlocks.of(self.content.movies, "movie_id")
         marked = queries.join(mark_at_depth(catalog, tastes, key, cosine_scorer), key, "left")
 
         def extremes_of_tile(asks: pa.RecordBatch, movies: pa.RecordBatch) -> Iterator[dict]:
+            if not (n_candidates := movies["is_candidate"].true_count):
+                return
             tile = _BlendTile(movies, n_neighbors)
-            for slab in slabs(asks, len(movies)) if tile.has_candidates else []:
+            for slab in slabs(asks, n_candidates):
                 lows, highs = _extremes(tile.scores(slab))
                 found = ~np.isnan(lows[:, 0])
                 yield {
@@ -283,65 +284,70 @@ def _request_status(n_movies: int) -> Column:
 class _BlendTile:
     """The blends of one block of movies, inside a task.
 
-    If the block is the whole catalog, the end of the content scores and the extremes are found on
-    the spot. Otherwise they come with the asks.
+    If the block is the whole catalog, the mark at which content scores end and the extremes are
+    found on the spot. Otherwise they come with the asks.
     """
 
     def __init__(self, movies: pa.RecordBatch, n_neighbors: int):
-        self._movie_ids = flat(movies["movie_id"])
-        self._unlisted = np.flatnonzero(flat(movies["terms"].is_null()))
-        self._candidates = np.flatnonzero(flat(movies["factors"].is_valid()))
-        self.has_candidates = len(self._candidates) > 0
-        if self.has_candidates:
-            candidates = movies.take(self._candidates)
-            self._neighbors, self._n_neighbors = NeighborTile(candidates), n_neighbors
-            self._factors = as_matrix(candidates["factors"])
-            self._cosines = cosine_scorer(movies)
-
-    def scores(self, asks: pa.RecordBatch) -> list[np.ndarray]:
-        """Each model's matrix over the block's candidates, NaN where an ask excludes one."""
-        scores = [
+        candidates = movies.filter(movies["is_candidate"])
+        self._neighbors, self._n_neighbors = NeighborTile(candidates), n_neighbors
+        self._factors = as_matrix(candidates["factors"])
+        # Movies with equal genre vectors form a group that is scored once. Unlisted ones form one
+        # too, but it takes no places.
+        by_vector = pa.table(movies).group_by("signature", use_threads=False)
+        groups = one_batch(by_vector.aggregate([("movie_id", "list"), ("signature", "count")]))
+        self._group_sizes = flat(groups["signature_count"])
+        self._group_members = groups["movie_id_list"].to_numpy(zero_copy_only=False)
+        self._group_of = flat(pc.index_in(candidates["signature"], groups["signature"]))
+        examples = movies.take(pc.index_in(groups["signature"], movies["signature"]))
+        self._cosines = cosine_scorer(examples)
+
+    def scores(self, asks: pa.RecordBatch) -> np.ndarray:
+        """For each ask, each model's row over the block's candidates; NaN for excluded ones."""
+        by_model = [
             self._neighbors.predict_all(asks, "default", self._n_neighbors),
             factor_scores(asks["factors"], asks["factor_mean"], self._factors),
-            self._content_scores(asks).take(self._candidates, axis=1),
+            self._content_scores(asks),
         ]
-        excluded = locate(self._neighbors.movie_ids, asks["excluded"])
-        for matrix in scores:
-            matrix[excluded] = np.nan
+        scores = np.stack(by_model, axis=1)
+        rows, columns = locate(self._neighbors.movie_ids, asks["excluded"])
+        scores[rows, :, columns] = np.nan
         return scores
 
     def blends(self, asks: pa.RecordBatch) -> np.ndarray:
-        """A matrix of blends over all the block's movies for each weighting."""
-        shares = as_matrix(asks["shares"]).reshape(len(asks), -1, len(Weights._fields))
-        blends = np.full((shares.shape[1], len(asks), len(self._movie_ids)), np.nan)
-        if not self.has_candidates:
-            return blends
+        """A matrix of blends for each weighting."""
         scores = self.scores(asks)
         if "lows" in asks.schema.names:
             lows, highs = as_matrix(asks["lows"]), as_matrix(asks["highs"])
         else:
             lows, highs = _extremes(scores)
         is_flat = highs - lows < EPSILON
-        scaled = np.stack(scores, axis=1)
-        scaled -= lows[:, :, None]
-        scaled *= np.where(is_flat, 0.0, 1 / np.maximum(highs - lows, EPSILON))[:, :, None]
-        scaled[is_flat] += FLAT_SCORE
-        blends[:, :, self._candidates] = np.einsum("awm,amc->wac", shares, scaled)
-        return blends
+        scores -= lows[:, :, None]
+        scores *= np.where(is_flat, 0.0, 1 / np.maximum(highs - lows, EPSILON))[:, :, None]
+        scores[is_flat] += FLAT_SCORE
+        shares = as_matrix(asks["shares"]).reshape(len(asks), -1, len(Weights._fields))
+        return (shares @ scores).transpose(1, 0, 2)
 
     def _content_scores(self, asks: pa.RecordBatch) -> np.ndarray:
-        cosines = self._cosines(asks)
+        by_group = self._cosines(asks)
         if "mark" in asks.schema.names:
-            return cosines * reaches(cosines, self._movie_ids, asks["mark"])
-        depths = flat(asks["depth"])
-        for row in np.flatnonzero(np.count_nonzero(cosines > 0, axis=1) > depths):
-            keys = order_keys(cosines[row], later_first=True)
-            keys[self._unlisted] = -1
-            cosines[row] *= keys >= np.partition(keys, -depths[row])[-depths[row]]
-        return cosines
-
-
-def _extremes(scores: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+            marks = asks["mark"]
+        else:
+            marks = pa.array(map(self._mark, tie_units(by_group), flat(asks["depth"])), MARK)
+        cosines = by_group.take(self._group_of, axis=1)
+        return cosines * reaches(cosines, self._neighbors.movie_ids, marks)
+
+    def _mark(self, units: np.ndarray, depth: int) -> tuple[float, int] | None:
+        """The mark at a depth of one user's ranking, or None if only zeros come after it."""
+        if self._group_sizes @ (units > 0) <= depth:
+            return None
+        ranked = np.argsort(-units)
+        level = units[ranked[np.searchsorted(np.cumsum(self._group_sizes[ranked]), depth)]]
+        places_left = depth - self._group_sizes @ (units > level)
+        tied = np.concatenate(self._group_members[units == level])
+        return float(level), np.partition(tied, -places_left)[-places_left]
+
+
+def _extremes(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The lowest and the highest score of each ask (rows) under each model (columns)."""
-    lows = np.column_stack([np.fmin.reduce(matrix, axis=1) for matrix in scores])
-    return lows, np.column_stack([np.fmax.reduce(matrix, axis=1) for matrix in scores])
+    return np.fmin.reduce(scores, axis=2), np.fmax.reduce(scores, axis=2)

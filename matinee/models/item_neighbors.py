@@ -32,8 +32,8 @@ VARIANTS = ("default", "residual", "raw")
 
 # Two similarities this far apart in single precision differ at nine decimals too.
 _CLEAR_GAP = 3e-7
-# How many of the lowest ids are tried first.
-_SHORTLIST_SIZE = 256
+# The share of the catalog, from the lowest id on, that a list is tried on first.
+_SHORTLIST_SHARE = 1 / 6
 
 
 @dataclass(frozen=True)
@@ -151,8 +151,8 @@ class ItemNeighbors:
 
             return score
 
-        lowest_ids = self.matrix.movies.frame.orderBy("movie_id").limit(_SHORTLIST_SIZE)
-        last_id = lowest_ids.agg(F.max("movie_id")).first()[0]
+        boundary = F.percentile_approx("movie_id", _SHORTLIST_SHARE)
+        last_id = self.matrix.movies.frame.agg(boundary).first()[0]
         return top_via_shortlist(
             CandidateBlocks.of(self.movies.frame.where(F.col("movie_id") <= last_id), "movie_id"),
             CandidateBlocks.of(self.movies, "movie_id"),

@@ -18,6 +18,8 @@ from matinee.operators.selection import order_keys
 from matinee.operators.staging import Staged, stage
 from matinee.operators.tiles import CandidateBlocks, Scorer
 
+MARK = pa.struct({"units": pa.float64(), "id": pa.int64()})
+
 
 def mark_at_depth(
     blocks: CandidateBlocks, queries: DataFrame, key: str, scorer: Scorer

@@ -114,18 +114,23 @@ class CandidateBlocks:
         *,
         high_ids_first: bool,
         by_magnitude: bool = False,
+        among: str | None = None,
         variant: str | None = None,
     ) -> DataFrame:
         """Each query's ``n`` best candidates: both keys, ``rank`` and ``score``.
 
         ``n`` is a number, or names a column of the queries. A NaN score excludes a pair, and scores
-        equal to nine decimals are ordered by candidate id. If ``variant`` names a new column, the
-        scorer returns a stack of matrices, and each gets its own lists.
+        equal to nine decimals are ordered by candidate id. If ``among`` names a flag, the scorer
+        sees all rows of a block but scores only the flagged ones. If ``variant`` names a new
+        column, the scorer returns a stack of matrices, and each gets its own lists.
         """
         staged, candidate_key = as_staged(queries), self.key
 
-        def best_of_tile(asks: pa.RecordBatch, candidates: pa.RecordBatch) -> Iterator[dict]:
-            score = scorer(candidates)
+        def best_of_tile(asks: pa.RecordBatch, block: pa.RecordBatch) -> Iterator[dict]:
+            candidates = block.filter(block[among]) if among else block
+            if not len(candidates):
+                return
+            score = scorer(block)
             for slab in slabs(asks, len(candidates)):
                 sizes = flat(slab[n]) if isinstance(n, str) else np.full(len(slab), n)
                 stack = score(slab).reshape(-1, len(slab), len(candidates))

@@ -91,7 +91,7 @@ def stream_list_feedback(
     """Match each shown movie with the user's first rating of it in the days that follow.
 
     A list and its answer may arrive in either order, so both are kept, and each batch matches the
-    pairs of user and movie that it touches again.
+    pairs of user and movie that it touches again. A repeated row therefore changes nothing.
     """
     store = Store.for_job(spark, output_dir, "stream_list_feedback")
     slots = materialize(read_table(spark, data_dir, "served_slots").dropna().distinct())
@@ -100,13 +100,14 @@ def stream_list_feedback(
     ratings = valid_ratings(submitted).dropna(subset="rated_at")
 
     def match(batch: DataFrame, commit: Commit) -> None:
-        new_lists = batch.dropna(subset="list_id").select(*lists.columns)
+        new_lists = batch.dropna(subset="list_id").select(*lists.columns).distinct()
         new_slots = materialize(attach(slots, new_lists, "list_id"))
-        new_ratings = batch.dropna(subset="rating_id").select(*ratings.columns)
+        arrived = batch.dropna(subset="rating_id").select(*ratings.columns)
+        new_ratings = materialize(arrived.distinct())
         touched = new_slots.select(*PAIR).union(new_ratings.select(*PAIR)).distinct()
         shown = store.read(SHOWN_SLOTS).join(touched, PAIR, "left_semi").unionByName(new_slots)
         matches = next_event(
-            materialize(shown),
+            materialize(shown.distinct()),
             store.read(TIMED_RATINGS).unionByName(new_ratings),
             keys=PAIR,
             start="served_at",
@@ -118,7 +119,7 @@ def stream_list_feedback(
         commit.append(TIMED_RATINGS, new_ratings)
         commit.upsert(MATCHES, matches.withColumn("lag_seconds", lag).drop("served_at", "rated_at"))
 
-    drain(first_arrivals(lists.unionByName(ratings, allowMissingColumns=True)), store, match)
+    drain(lists.unionByName(ratings, allowMissingColumns=True), store, match)
     return store.read(MATCHES)
 
 

@@ -62,7 +62,7 @@ def test_item_variants(matrix, dense, variant, exclude_seen):
 def test_item_lists_are_exact_whether_or_not_the_lowest_ids_settle_them(
     spark, split, dense, monkeypatch
 ):
-    monkeypatch.setattr(item_neighbors, "_SHORTLIST_SIZE", 20)
+    monkeypatch.setattr(item_neighbors, "_SHORTLIST_SHARE", 1 / 3)
     # The heaviest raters then count as having a huge history.
     monkeypatch.setattr(item_neighbors, "WORK_CELLS", 500)
     matrix = RatingMatrix(spark.createDataFrame(split))

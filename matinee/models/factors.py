@@ -28,7 +28,7 @@ from matinee.operators.matrix import RatingMatrix
 from matinee.operators.splitting import sample_users
 from matinee.operators.staging import Staged, held_by, materialize, stage
 from matinee.operators.tiles import CandidateBlocks, Scorer, top_via_shortlist
-from matinee.sources.store import Store
+from matinee.sources.store import Commit, Store
 from matinee.sources.tables import small_table
 
 # A singular value under this share of the largest is rounding noise.
@@ -66,8 +66,8 @@ class FactorModel:
         return store.location("factor_summary") is not None
 
     @classmethod
-    def load(cls, store: Store) -> "FactorModel":
-        """The model that was last committed to a store."""
+    def load(cls, store: Store | Commit) -> "FactorModel":
+        """The model that was last written to a store, or to a commit in progress."""
         summary = store.latest("factor_summary").first()
         return cls(
             store.latest("user_factors"),

@@ -56,8 +56,17 @@ def split_by_user(
 
 
 def sample_pairs(ratings: DataFrame, size: int, seed: int = SEED) -> DataFrame:
-    """A uniform sample of rows, numbered by ``draw_no``. A smaller sample starts a larger one."""
-    return first_rows(ratings, [draw_order(f"pair:{seed}", *PAIR)], size, "draw_no")
+    """A uniform sample of rows, numbered by ``draw_no``. A smaller sample starts a larger one.
+
+    Hashes are uniform, so the drawn rows lie in a small, known part of their range. Only that part
+    is sorted, once it is seen to hold enough rows.
+    """
+    lot, pool = draw_order(f"pair:{seed}", *PAIR), stage(ratings)
+    ample = 2 * size + 50
+    if ample < pool.n_rows:
+        lowest = stage(pool.frame.where(lot < f"{16**32 * ample // pool.n_rows:032x}"))
+        pool = lowest if lowest.n_rows >= size else pool
+    return first_rows(pool.frame, [lot], size, "draw_no")
 
 
 def sample_users(users: DataFrame, size: int, seed: int = SEED) -> DataFrame:

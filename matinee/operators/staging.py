@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from matinee.session import broadcast_bytes, shared_folder, shuffle_partitions
+from matinee.session import broadcast_bytes, parallelism, shared_folder
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ def held_by(rows: DataFrame, key: str) -> Iterator[DataFrame]:
 
     No iteration then shuffles them by that key. A lost partition is rebuilt from the checkpoint.
     """
-    n_partitions = shuffle_partitions(rows.sparkSession)
+    n_partitions = max(rows.rdd.getNumPartitions(), parallelism(rows.sparkSession))
     held = rows.repartition(n_partitions, key).sortWithinPartitions(key).persist()
     try:
         held.count()

@@ -22,11 +22,16 @@ from matinee.sources.tables import read_table
 def svd_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_factors: int = N_FACTORS
 ) -> DataFrame:
-    """Fit and save the factor model, and report how much of the matrix each factor explains."""
+    """Fit and save the factor model, and report how much of the matrix each factor explains.
+
+    The model replaces the earlier one only once it has been loaded again and found equal.
+    """
     fitted = FactorModel.fit(Dataset(spark, data_dir).matrix, n_factors)
-    saved = FactorModel.load(Store.for_job(spark, output_dir, "svd_fit").publish(fitted.tables()))
-    if saved.fingerprint() != fitted.fingerprint():
-        raise RuntimeError("The saved factor model differs from the fitted one.")
+    with Store.for_job(spark, output_dir, "svd_fit").commit() as commit:
+        commit.replace(fitted.tables())
+        saved = FactorModel.load(commit)
+        if len(set(together(spark, saved.fingerprint, fitted.fingerprint))) > 1:
+            raise RuntimeError("The saved factor model differs from the fitted one.")
     return saved.spectrum()
 
 

@@ -99,7 +99,6 @@ def dataset_export_csv(
     with Store.for_job(spark, output_dir, "dataset_export_csv").commit() as commit:
         for layout, rows in tables.items():
             commit.replace({layout.file_name: as_csv_table(rows, layout)})
-        commit.flush()
         copies = {}
         for layout in tables:
             copy = read_csv(spark, commit.location(layout.file_name), layout)
@@ -111,15 +110,20 @@ def dataset_export_csv(
 
 
 def ratings_quarantine(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """List every invalid submission with its reason; write them whole, and a count per reason."""
+    """List every invalid submission with its reason; write them whole, and a count per reason.
+
+    With ``strict``, the job then fails if there are any, so that it can guard later jobs.
+    """
     failing = materialize(Dataset(spark, data_dir).quarantine)
     by_reason = failing.groupBy("reason").agg(
         F.count("*").alias("n_submissions"), F.sum("n_copies").alias("n_rows")
     )
     store = Store.for_job(spark, output_dir, "ratings_quarantine")
     store.publish({"quarantine": failing, "report.json": by_reason})
+    if strict and not failing.isEmpty():
+        raise ValueError(f"Some ratings are invalid; see {store.location('quarantine')}")
     return failing.select("rating_id", *PAIR, "reason", "n_copies")
 
 
@@ -168,8 +172,7 @@ def _load_first_lines(drops: DataFrame, name: str, store: Store) -> DataFrame:
     with store.commit() as commit:
         lines = _admit_new_lines(drops, layout, commit).withColumn("n_lines", F.lit(1))
         merged = (
-            store.read(table)
-            .join(lines.select(*table.keys).distinct(), list(table.keys), "left_semi")
+            store.lookup(table, lines)
             .unionByName(lines)
             .groupBy(*table.keys)
             .agg(

@@ -17,6 +17,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of everything in a folder."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. It fails if the file is already there."""
     file_system, location = _resolve(spark, path)

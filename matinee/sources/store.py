@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from matinee.concurrency import together
 from matinee.operators.merging import overlay
 from matinee.operators.ranking import first_per_group
+from matinee.operators.staging import stage
 from matinee.session import fresh_folder, shuffle_partitions
 from matinee.sources import files
 from matinee.sources.schemas import CSV_OPTIONS
 
-# A keyed table is written out whole after this many versions, which keeps reading it cheap.
+# A keyed table is written out whole after this many versions, or once its changes outweigh it.
+# That keeps reading it cheap.
 COMPACT_AFTER = 16
 
 _FULL, _CHANGES = "full", "changes"
@@ -98,6 +100,16 @@ class Store:
             rows = overlay(self._scan(table, versions[:1]), newest, table.keys)
         return rows.where(F.col(_DELETED).isNull()).drop(_DELETED, "version")
 
+    def lookup(self, table: Table, wanted: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """The present rows whose keys, or whose columns ``on``, occur in ``wanted``.
+
+        As long as those are few, as in a delivery, the table is scanned but not shuffled.
+        """
+        rows, columns = self.read(table), list(on or table.keys)
+        if not self.versions(table.name):
+            return rows
+        return rows.join(stage(wanted.select(*columns).distinct()).for_join(), columns, "left_semi")
+
     def versions(self, name: str) -> list[str]:
         """The committed folders that make up a table now, oldest first."""
         commits = {f"version={commit}" for commit in self._commits()}
@@ -130,9 +142,14 @@ class Commit:
         self._pending: list[Callable] = []
 
     def location(self, name: str) -> str:
-        """Where ``replace`` puts an output, so that it can be checked before it is shown."""
+        """The folder of an output given to ``replace``, so it can be checked before it is shown."""
+        self.flush()
         return self._folder(name, _FULL)
 
+    def latest(self, name: str) -> DataFrame:
+        """A Parquet output given to ``replace``, as it reads back."""
+        return self.store.spark.read.parquet(self.location(name))
+
     def replace(self, outputs: Mapping[str, DataFrame]) -> None:
         """Write outputs whole: as CSV or JSON if the name ends that way, else as Parquet."""
         for name, rows in outputs.items():
@@ -159,24 +176,34 @@ class Commit:
         if delete is not None:
             removals = delete.select(*table.keys, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        if len(self.store.versions(table.name)) < COMPACT_AFTER:
-            self._write(changes.write.format("parquet"), table.name, _CHANGES)
-        else:
-            stored = self.store.read(table).withColumn(_DELETED, F.lit(None).cast("boolean"))
-            merged = overlay(stored, changes, table.keys)
-            self.replace({table.name: merged.where(F.col(_DELETED).isNull()).drop(_DELETED)})
+        self._change(table, changes)
 
     def synchronize(self, table: Table, rows: DataFrame) -> None:
-        """Make a keyed table equal to ``rows``, writing only what differs."""
-        stored = self.store.read(table)
-        changed = rows.select(*stored.columns).exceptAll(stored)
-        self.upsert(table, changed, delete=stored.join(rows, list(table.keys), "left_anti"))
+        """Make a keyed table equal to ``rows``, by upserting and deleting only what differs."""
+        stored, new = self.store.read(table), F.col("new")
+        values = F.struct(*(column for column in stored.columns if column not in table.keys))
+        changes = (
+            rows.select(*table.keys, values.alias("new"))
+            .join(stored.select(*table.keys, values.alias("old")), list(table.keys), "full")
+            .where(~new.eqNullSafe(F.col("old")))
+            .select(*table.keys, "new.*", F.when(new.isNull(), True).alias(_DELETED))
+        )
+        self._change(table, changes)
 
     def flush(self) -> None:
         """Carry out the writes so far. Readers still can't see them."""
         pending, self._pending = self._pending, []
         together(self.store.spark, *pending)
 
+    def _change(self, table: Table, changes: DataFrame) -> None:
+        sizes = [files.total_bytes(self.store.spark, v) for v in self.store.versions(table.name)]
+        if len(sizes) < COMPACT_AFTER and sum(sizes[1:]) <= sum(sizes[:1]):
+            self._write(changes.write.format("parquet"), table.name, _CHANGES)
+        else:
+            stored = self.store.read(table).withColumn(_DELETED, F.lit(None).cast("boolean"))
+            merged = overlay(stored, changes, table.keys)
+            self.replace({table.name: merged.where(F.col(_DELETED).isNull()).drop(_DELETED)})
+
     def _write(self, writer: DataFrameWriter, name: str, kind: str) -> None:
         self._pending.append(partial(writer.save, self._folder(name, kind)))
 

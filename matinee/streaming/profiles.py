@@ -73,9 +73,9 @@ def stream_factor_updates(
         before, after = map(RatingMatrix, _changed_histories(arrivals, commit))
         users = materialize(project_users(after.cells, anchor.movies, anchor.rank))
         added = materialize(_contributions(after, users, anchor))
-        terms = [(1, added), (1, store.read(MOVIE_FACTORS).join(added, "movie_id", "left_semi"))]
+        terms = [(1, added), (1, store.lookup(MOVIE_FACTORS, added))]
         if before.n_cells:
-            terms.append((-1, _contributions(before, store.read(USER_FACTORS), anchor)))
+            terms.append((-1, _contributions(before, store.lookup(USER_FACTORS, users), anchor)))
         factors = weighted_sum("factors", "sign", anchor.rank).alias("factors")
         commit.upsert(USER_FACTORS, users)
         commit.upsert(MOVIE_FACTORS, stack("sign", terms).groupBy("movie_id").agg(factors))
@@ -89,8 +89,7 @@ def stream_factor_updates(
 def _changed_histories(arrivals: DataFrame, commit: Commit) -> tuple[DataFrame, DataFrame]:
     """All first ratings of the users that a batch changes, before it and after it."""
     changes = record_first_ratings(arrivals, commit)
-    users = changes.select("user_id").distinct()
-    before = materialize(commit.store.read(FIRST_RATINGS).join(users, "user_id", "left_semi"))
+    before = materialize(commit.store.lookup(FIRST_RATINGS, changes, on=["user_id"]))
     return before, overlay(before, changes, PAIR)
 
 

@@ -96,8 +96,8 @@ def stream_movie_stats(
         )
         counted = submissions.select("movie_id", F.lit(1).alias("n_submissions"))
         increments = counted.unionByName(votes, allowMissingColumns=True)
-        totals = add_to_totals(store.read(MOVIE_TOTALS), increments, MOVIE_TOTALS.keys)
-        commit.upsert(MOVIE_TOTALS, totals)
+        so_far = store.lookup(MOVIE_TOTALS, submissions)
+        commit.upsert(MOVIE_TOTALS, add_to_totals(so_far, increments, MOVIE_TOTALS.keys))
 
     ratings = valid_ratings(stream_table(spark, data_dir, "ratings", files_per_batch))
     drain(first_arrivals(ratings.drop("rated_at")), store, add_batch)
@@ -125,9 +125,9 @@ def stream_weekly_top_movies(
 
     def update_charts(new_fans: DataFrame, commit: Commit) -> None:
         increments = new_fans.select(*WEEKLY_FANS.keys, F.lit(1).alias("n_fans"))
-        changed = materialize(add_to_totals(store.read(WEEKLY_FANS), increments, WEEKLY_FANS.keys))
-        weeks = changed.select("week_start").distinct()
-        charted = store.read(WEEKLY_CHARTS).join(weeks, "week_start", "left_semi").drop("rank")
+        so_far = store.lookup(WEEKLY_FANS, new_fans)
+        changed = materialize(add_to_totals(so_far, increments, WEEKLY_FANS.keys))
+        charted = store.lookup(WEEKLY_CHARTS, changed, on=["week_start"]).drop("rank")
         contenders = overlay(charted, changed, WEEKLY_FANS.keys)
         order = [F.desc("n_fans"), "movie_id"]
         commit.upsert(WEEKLY_FANS, changed)
@@ -157,11 +157,7 @@ def stream_user_eligibility(
     store = Store.for_job(spark, output_dir, "stream_user_eligibility")
 
     def update_users(arrivals: DataFrame, commit: Commit) -> None:
-        known = (
-            store.read(EARLIEST_MOVIES)
-            .join(arrivals.select("user_id").distinct(), "user_id", "left_semi")
-            .select("user_id", F.inline("earliest"))
-        )
+        known = store.lookup(EARLIEST_MOVIES, arrivals).select("user_id", F.inline("earliest"))
         times = arrivals.unionByName(known).groupBy(*PAIR).agg(F.min("epoch").alias("epoch"))
         users = materialize(
             top_per_group(times, ["user_id"], ["epoch", "movie_id"], n_movies)
@@ -190,10 +186,10 @@ def record_first_ratings(arrivals: DataFrame, commit: Commit) -> DataFrame:
 
     Where a lower id came late, ``replaced_rating`` holds the value that it displaces.
     """
-    stored = commit.store.read(FIRST_RATINGS).toDF(*PAIR, "replaced_rating", "replaced_id")
+    stored = commit.store.lookup(FIRST_RATINGS, arrivals)
     changes = materialize(
         first_ratings(arrivals, F.min("rating_id").alias("rating_id"))
-        .join(stored, PAIR, "left")
+        .join(stored.toDF(*PAIR, "replaced_rating", "replaced_id"), PAIR, "left")
         .where(F.col("replaced_id").isNull() | (F.col("rating_id") < F.col("replaced_id")))
         .drop("replaced_id")
     )

@@ -104,8 +104,8 @@ def stream_list_feedback(
         new_slots = materialize(attach(slots, new_lists, "list_id"))
         arrived = batch.dropna(subset="rating_id").select(*ratings.columns)
         new_ratings = materialize(arrived.distinct())
-        touched = new_slots.select(*PAIR).union(new_ratings.select(*PAIR)).distinct()
-        shown = store.read(SHOWN_SLOTS).join(touched, PAIR, "left_semi").unionByName(new_slots)
+        touched = new_slots.select(*PAIR).union(new_ratings.select(*PAIR))
+        shown = store.lookup(SHOWN_SLOTS, touched, on=PAIR).unionByName(new_slots)
         matches = next_event(
             materialize(shown.distinct()),
             store.read(TIMED_RATINGS).unionByName(new_ratings),
@@ -144,8 +144,8 @@ def stream_error_monitor(
                 F.sum(F.abs(error)).alias("absolute"),
             )
         )
-        totals = add_to_totals(store.read(DAILY_ERRORS), increments, DAILY_ERRORS.keys)
-        commit.upsert(DAILY_ERRORS, totals)
+        so_far = store.lookup(DAILY_ERRORS, increments)
+        commit.upsert(DAILY_ERRORS, add_to_totals(so_far, increments, DAILY_ERRORS.keys))
 
     logged = stream_table(spark, data_dir, "logged_scores", files_per_batch)
     usable = logged.where(has_both_ids() & is_finite(F.col("score")))

@@ -19,7 +19,8 @@ def test_exploration_writes_the_table_behind_every_chart(spark, sample_dir, tmp_
 
 
 def test_quarantined_and_valid_rows_add_up_to_the_table(spark, sample_dir, tmp_path):
-    ingest.ratings_quarantine(spark, sample_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="Some ratings are invalid"):
+        ingest.ratings_quarantine(spark, sample_dir, str(tmp_path), strict=True)
     store = Store(spark, str(tmp_path))
     n_invalid = sum(row["n_rows"] for row in read_json(store, "report.json"))
     n_valid = run_sql(sample_dir, f"WITH {VALID} FROM valid").num_rows

@@ -13,7 +13,7 @@ from matinee.session import settings
 from matinee.sources import store as store_module
 from matinee.sources.schemas import CSV_LAYOUTS
 from matinee.sources.store import Store, Table
-from matinee.sources.tables import MissingColumnsError, read_table, stream_table
+from matinee.sources.tables import MissingColumnsError, read_table, small_table, stream_table
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.sample_data import START, sample_tables, write_tables
 
@@ -21,7 +21,8 @@ PRICES = Table("prices", "item bigint, price bigint", keys=("item",))
 
 
 def prices(spark, *rows: tuple):
-    return spark.createDataFrame(list(rows), PRICES.schema).coalesce(1)
+    records = [{"item": item, "price": price} for item, price in rows]
+    return small_table(spark, records, PRICES.schema)
 
 
 def test_a_failed_commit_leaves_the_earlier_outputs_in_place(spark, tmp_path):
@@ -47,15 +48,26 @@ def test_upserts_and_deletes_read_the_same_before_and_after_compaction(
     spark, tmp_path, monkeypatch
 ):
     monkeypatch.setattr(store_module, "COMPACT_AFTER", 3)
-    store, expected = Store(spark, str(tmp_path)), {}
+    store, expected = Store(spark, str(tmp_path)), {item: item for item in range(1, 2000)}
     assert store.read(PRICES).count() == 0
-    for step, (changed, deleted) in enumerate([(1, 9), (2, 9), (1, 2), (3, 1), (2, 3)]):
+    store.publish({PRICES.name: prices(spark, *expected.items())})
+    for step, (changed, deleted) in enumerate([(-2, 9), (1, -2), (3, 1), (-2, 3)]):
         with store.commit() as commit:
             commit.upsert(PRICES, prices(spark, (changed, step)), prices(spark, (deleted, 0)))
         expected[changed] = step
         expected.pop(deleted, None)
         assert_rows(store.read(PRICES), expected.items())
     assert len(store.versions(PRICES.name)) == 2
+    assert_rows(store.lookup(PRICES, prices(spark, (-2, 0), (3, 0), (4, 0))), [(-2, 3), (4, 4)])
+
+
+def test_a_table_is_compacted_once_its_changes_outweigh_it(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for n_items in (1, 2000, 1):
+        with store.commit() as commit:
+            commit.upsert(PRICES, prices(spark, *((item, n_items) for item in range(n_items))))
+    assert len(store.versions(PRICES.name)) == 1
+    assert_rows(store.read(PRICES).groupBy("price").count(), [(1, 1), (2000, 1999)])
 
 
 def test_synchronizing_writes_only_the_differences(spark, tmp_path):

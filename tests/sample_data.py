@@ -67,7 +67,7 @@ COMPLETIST, NEAR_COMPLETIST = 1, 2
 USERS = [COMPLETIST, NEAR_COMPLETIST, -9, 2**62, *range(10, 120)]
 
 BAD_RATINGS = [None, math.nan, math.inf, -1.0, 0.0, 0.25, 5.5]
-ODD_TITLES = [None, "", " padded ", 'a, "b"\\', "two\nlines", "cr\r\nlf\r", "影絵 😀", "NA"]
+ODD_TITLES = [None, "", " padded ", 'a, "b"\\', "two\nlines\0", "cr\r\nlf\r", "影絵 😀", "NA"]
 TAGS = ["Saga", "Caper", "Farce", "Fable", "Voyage", "Cosmic"]
 ODD_GENRES = [None, "", "Unknown", "Saga|saga", "Saga|", " Saga", "ÉPOPÉE|épopée", "Сказ|😀|ｚ"]
 

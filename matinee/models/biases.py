@@ -37,7 +37,7 @@ class BiasModel:
             raise ValueError(f"shrinkage must be positive, not {shrinkage}.")
         global_mean = matrix.global_mean or 0.0
         cells = matrix.cells.select(*PAIR, (F.col("rating") - global_mean).alias("excess"))
-        with held_by(cells, "user_id") as by_user:
+        with held_by(cells, "user_id", matrix.n_cells) as by_user:
             movies = stage(_solve_for_movies(by_user, shrinkage, tolerance))
         user_offset = F.sum(F.col("excess") - F.col("movie_offset")) / (F.count("*") + shrinkage)
         users = (

@@ -92,7 +92,7 @@ class FactorModel:
         }
 
     def fingerprint(self) -> tuple:
-        """A digest that is equal for two models exactly if all their values are."""
+        """A checksum of all the model's values, whatever the order of its rows."""
         rows = self.users.unionByName(self.movies.frame, allowMissingColumns=True)
         row_hash = F.xxhash64("user_id", "user_mean", "movie_id", "factors").cast("decimal(38, 0)")
         digest = rows.agg(F.count("*"), F.sum(row_hash)).first()
@@ -298,7 +298,7 @@ def _solve_directly(matrix: RatingMatrix, rank: int) -> tuple[np.ndarray, DataFr
 
 
 def _solve_iteratively(matrix: RatingMatrix, rank: int) -> tuple[np.ndarray, DataFrame]:
-    with held_by(matrix.cells.drop("rating"), "user_id") as cells:
+    with held_by(matrix.cells.drop("rating"), "user_id", matrix.n_cells) as cells:
 
         def there_and_back(vectors: DataFrame, width: int) -> DataFrame:
             users = project_users(cells, vectors.withColumnRenamed("vector", "factors"), width)

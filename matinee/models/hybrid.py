@@ -143,10 +143,10 @@ class Hybrid:
         completed = _with_defaults(requests)
         histories = stage(self.matrix.histories_of(requests))
         status = _request_status(self.matrix.movies.n_rows).alias("status")
-        judged = materialize(
+        checked = materialize(
             attach(completed, histories, "user_id", "left").select(*completed.columns, status)
         )
-        answerable = judged.where(F.col("status") == "ok")
+        answerable = checked.where(F.col("status") == "ok")
         options = ["user_id", "exclude_seen", "given"]
         asks = stage(
             answerable.groupBy(*options).agg(
@@ -159,7 +159,7 @@ class Hybrid:
         weighted = asks.frame.withColumns({"shares": shares, "list_size": F.col("longest")})
         lists = self._lists(attach(weighted, histories, "user_id"), "ask_id")
         answers = attach(attach(answerable, asks, options), lists, "ask_id")
-        refusals = judged.where(F.col("status") != "ok").withColumn("rank", F.lit(0))
+        refusals = checked.where(F.col("status") != "ok").withColumn("rank", F.lit(0))
         return (
             answers.where(F.col("rank") <= F.col("list_size"))
             .unionByName(refusals, allowMissingColumns=True)

@@ -105,8 +105,8 @@ def dense_core(
     after the first, few rows are lost. So the bulk is counted once and then only scanned: each
     further pass subtracts the rows lost so far from those counts, until no more fall short.
     """
-    bulk = drop_sparse(materialize(ratings), min_user_ratings, min_movie_ratings)
-    counted = materialize(drop_sparse(bulk.select(*ratings.columns), 1, 1))
+    bulk = drop_sparse(materialize(ratings, columnar=True), min_user_ratings, min_movie_ratings)
+    counted = materialize(drop_sparse(bulk.select(*ratings.columns), 1, 1), columnar=True)
     is_short = (F.col("user_count") < min_user_ratings) | (F.col("movie_count") < min_movie_ratings)
     current, n_lost = counted, 0
     while (lost := stage(current.where(is_short).select(*PAIR))).n_rows > n_lost:

@@ -94,7 +94,8 @@ def _route_to_block_pairs(cells: DataFrame, n_blocks: int) -> tuple[DataFrame, i
     """Send each cell to the pairs of its own block with the blocks that its user has rated in."""
     partners = cells.select("user_id", F.col("block").alias("partner")).distinct()
     pair = F.least("block", "partner").cast("bigint") * n_blocks + F.greatest("block", "partner")
-    routed = stage(cells.join(partners, "user_id").withColumn("pair", pair).drop("partner"))
+    paired = cells.join(partners, "user_id").withColumn("pair", pair).drop("partner")
+    routed = stage(paired, columnar=True)
     loads = routed.frame.groupBy("pair").agg(F.count("*").alias("load"))
     return attach(routed.frame, loads, "pair"), routed.n_rows
 

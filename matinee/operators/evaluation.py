@@ -1,4 +1,4 @@
-"""Judging ranked lists against the movies that users really liked."""
+"""Measuring ranked lists against the movies that users really liked."""
 
 from collections.abc import Sequence
 
@@ -20,7 +20,7 @@ def relevant_pairs(ratings: DataFrame, threshold: float = RELEVANT_FROM) -> Data
     return ratings.where(F.col("rating") >= threshold).select(*PAIR)
 
 
-def judge_lists(
+def measure_lists(
     lists: DataFrame,
     entries: DataFrame,
     relevant: DataFrame,
@@ -55,7 +55,7 @@ def judge_lists(
 def ranking_quality(lists: DataFrame, relevant: DataFrame, k: int = CUTOFF) -> DataFrame:
     """One row: the mean measures of a model's lists over the users with a relevant movie."""
     users = relevant.select("user_id").distinct()
-    return judge_lists(users, lists, relevant, ["user_id"], [k]).agg(*mean_list_measures())
+    return measure_lists(users, lists, relevant, ["user_id"], [k]).agg(*mean_list_measures())
 
 
 def ranking_quality_by(
@@ -64,13 +64,13 @@ def ranking_quality_by(
     """``ranking_quality`` for each of the ``labels`` that the lists' column ``group`` can hold."""
     each_label = F.explode(F.lit(list(labels))).alias(group)
     users = relevant.select("user_id").distinct().select("user_id", each_label)
-    judged = judge_lists(users, lists, relevant, [group, "user_id"], [k])
-    return mean_measures(judged, lists.sparkSession.range(1).select(each_label))
+    scored = measure_lists(users, lists, relevant, [group, "user_id"], [k])
+    return mean_measures(scored, lists.sparkSession.range(1).select(each_label))
 
 
-def mean_measures(judged: DataFrame, groups: DataFrame) -> DataFrame:
-    """The mean measures for every row of ``groups``; null for a group without a judged list."""
-    padded = judged.unionByName(groups, allowMissingColumns=True)
+def mean_measures(scored: DataFrame, groups: DataFrame) -> DataFrame:
+    """The mean measures for every row of ``groups``; null for a group without a measured list."""
+    padded = scored.unionByName(groups, allowMissingColumns=True)
     return padded.groupBy(*groups.columns).agg(*mean_list_measures())
 
 

@@ -31,6 +31,7 @@ class RatingMatrix:
             ratings.select(*PAIR, *parts)
             .withColumn("user_mean", F.avg(rating).over(Window.partitionBy("user_id")))
             .withColumn("centered", snap_to_zero(rating - F.col("user_mean"))),
+            columnar=True,
             n_cells=F.count(rating),
             global_mean=F.avg(rating),
         )

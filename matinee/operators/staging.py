@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from matinee.session import broadcast_bytes, parallelism, shared_folder
+from matinee.session import broadcast_bytes, fresh_folder, parallelism, shared_folder
+
+_CACHED_PARTITION_ROWS = 4_000_000
 
 
 @dataclass(frozen=True)
 class Staged:
-    """A checkpointed table with its measured size, on which plans can safely be decided."""
+    """A materialized table with its measured size, on which plans can safely be decided."""
 
     frame: DataFrame
     n_rows: int
@@ -31,24 +33,32 @@ class Staged:
         return F.broadcast(self.frame) if self.is_small else self.frame
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in the cluster's shared folder."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame, columnar: bool = False) -> DataFrame:
+    """Compute ``rows`` now and keep them in the cluster's shared folder.
+
+    A checkpoint is quick to make, and Spark can clear it when it is no longer used. A ``columnar``
+    copy suits a large table that is scanned many times, for a few of its columns each.
+    """
+    spark = rows.sparkSession
+    if not columnar:
+        shared_folder(spark)
+        return rows.checkpoint()
+    folder = fresh_folder(spark, "scratch")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
-def stage(rows: DataFrame, **totals: Column) -> Staged:
+def stage(rows: DataFrame, columnar: bool = False, **totals: Column) -> Staged:
     """Materialize ``rows``, measuring their size and any named aggregates in the same pass."""
     row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
     observation = Observation()
-    frame = materialize(
-        rows.observe(
-            observation,
-            F.expr("count(*) AS n_rows"),
-            F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes"),
-            *(total.alias(name) for name, total in totals.items()),
-        )
+    observed = rows.observe(
+        observation,
+        F.expr("count(*) AS n_rows"),
+        F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes"),
+        *(total.alias(name) for name, total in totals.items()),
     )
+    frame = materialize(observed, columnar)
     measured = observation.get
     return Staged(frame, measured.pop("n_rows"), measured.pop("n_bytes"), measured)
 
@@ -59,12 +69,12 @@ def as_staged(rows: DataFrame | Staged) -> Staged:
 
 
 @contextmanager
-def held_by(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+def held_by(rows: DataFrame, key: str, n_rows: int) -> Iterator[DataFrame]:
     """Cache materialized rows partitioned and sorted by ``key``, for the length of a loop.
 
-    No iteration then shuffles them by that key. A lost partition is rebuilt from the checkpoint.
+    No iteration then shuffles them by it. A lost partition is rebuilt from the shared folder.
     """
-    n_partitions = max(rows.rdd.getNumPartitions(), parallelism(rows.sparkSession))
+    n_partitions = max(n_rows // _CACHED_PARTITION_ROWS + 1, parallelism(rows.sparkSession))
     held = rows.repartition(n_partitions, key).sortWithinPartitions(key).persist()
     try:
         held.count()

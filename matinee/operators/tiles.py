@@ -243,8 +243,8 @@ def top_via_shortlist(
     lists = materialize(shortlist.top(staged, **options))
     ends = lists.groupBy(key).agg(F.count("*").alias("length"), F.min("score").alias("score"))
     is_settled = F.coalesce((F.col("length") == F.col("list_size")) & is_final, F.lit(False))
-    judged = staged.frame.join(ends, key, "left")
-    unsettled = stage(judged.where(~is_settled).select(*queries.columns))
+    checked = staged.frame.join(ends, key, "left")
+    unsettled = stage(checked.where(~is_settled).select(*queries.columns))
     if not unsettled.n_rows:
         return lists
     settled = lists.join(unsettled.for_join(), key, "left_anti")

@@ -49,7 +49,7 @@ class Dataset:
     @computed_once
     def first_ratings(self) -> DataFrame:
         """Each user's first valid rating of each movie."""
-        return materialize(cleaning.first_ratings(self.ratings))
+        return materialize(cleaning.first_ratings(self.ratings), columnar=True)
 
     @computed_once
     def counted(self) -> DataFrame:

@@ -62,8 +62,8 @@ class Experiment:
         return evaluation.relevant_pairs(self.test, self.relevant_from)
 
     @computed_once
-    def judged_histories(self) -> DataFrame:
-        """The train histories of the users whose lists can be judged."""
+    def tested_histories(self) -> DataFrame:
+        """The train histories of the users whose lists can be measured."""
         return materialize(self.matrix.histories_of(self.relevant))
 
     @computed_once
@@ -111,7 +111,7 @@ class Experiment:
     def ranking_quality(self, model: Recommender, sample: DataFrame | None = None) -> DataFrame:
         """One row: the mean measures of a model's lists, for all test users or a sample of them."""
         if sample is None:
-            relevant, histories = self.relevant, self.judged_histories
+            relevant, histories = self.relevant, self.tested_histories
         else:
             relevant = self.relevant.join(sample, "user_id", "left_semi")
             histories = self.matrix.histories_of(relevant)

@@ -138,7 +138,7 @@ def exploration_report(
 ) -> DataFrame:
     """Summarise the data in one row, and write previews and the tables behind every chart."""
     data = Dataset(spark, data_dir)
-    prepared = materialize(data.prepared)
+    prepared = materialize(data.prepared, columnar=True)
     counts = [F.lit(n).cast("bigint").alias(name) for name, n in data.table_counts().items()]
     store = Store.for_job(spark, output_dir, "exploration_report").publish(
         {

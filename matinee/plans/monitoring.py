@@ -1,4 +1,4 @@
-"""Jobs that judge what other systems predicted and showed, from their logs."""
+"""Jobs that measure what other systems predicted and showed, from their logs."""
 
 from collections.abc import Sequence
 
@@ -10,7 +10,7 @@ from matinee.operators.cleaning import PAIR, first_ratings, first_scores
 from matinee.operators.evaluation import (
     CUTOFF,
     RELEVANT_FROM,
-    judge_lists,
+    measure_lists,
     mean_measures,
     popularity_bias,
     relevant_pairs,
@@ -39,8 +39,8 @@ def list_ranking_metrics(
     data = Dataset(spark, data_dir)
     lists = _served_lists(data)
     relevant = relevant_pairs(data.first_ratings, relevant_from)
-    judged = judge_lists(lists, _entries(data, lists), relevant, ["list_id"], [k])
-    return judged.select("list_id", "n_relevant", "n_hits", *MEAN_OF_MEASURE)
+    scored = measure_lists(lists, _entries(data, lists), relevant, ["list_id"], [k])
+    return scored.select("list_id", "n_relevant", "n_hits", *MEAN_OF_MEASURE)
 
 
 def ranking_metrics_by_ranker(
@@ -56,9 +56,9 @@ def ranking_metrics_by_ranker(
         first_per_group(log, ["ranker", "user_id"], [F.desc("served_at"), F.desc("list_id")])
     )
     relevant = relevant_pairs(data.first_ratings, relevant_from)
-    judged = judge_lists(newest, _entries(data, newest), relevant, ["list_id"], cutoffs)
+    scored = measure_lists(newest, _entries(data, newest), relevant, ["list_id"], cutoffs)
     groups = newest.select("ranker").distinct().withColumn("k", F.explode(F.lit(list(cutoffs))))
-    return mean_measures(judged.where(F.col("n_relevant") > 0), groups)
+    return mean_measures(scored.where(F.col("n_relevant") > 0), groups)
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.concurrency import together
 from matinee.functions.times import epoch_seconds
 from matinee.operators.cleaning import (
     MIN_RATINGS,
@@ -92,10 +93,14 @@ def rating_matrix_build(
         .groupBy(*PAIR)
         .agg(F.sum("rating").alias("cell"), F.count("*").alias("n_ratings"))
     )
-    kept = drop_sparse(materialize(sums), min_user_ratings, min_movie_ratings, weight="n_ratings")
-    cells = stage(kept.select(*sums.columns))
-    users = stage(index_ids(cells.frame, "user_id", "user_idx"))
-    movies = stage(index_ids(cells.frame, "movie_id", "item_idx"))
+    minimums = min_user_ratings, min_movie_ratings
+    kept = drop_sparse(materialize(sums, columnar=True), *minimums, weight="n_ratings")
+    cells = stage(kept.select(*sums.columns), columnar=True)
+    users, movies = together(
+        spark,
+        lambda: stage(index_ids(cells.frame, "user_id", "user_idx")),
+        lambda: stage(index_ids(cells.frame, "movie_id", "item_idx")),
+    )
     matrix = attach(cells.frame, movies, "movie_id").join(users.for_join(), "user_id")
     shape = {
         "n_users": users.n_rows,
@@ -134,6 +139,7 @@ def train_test_split(
     is_test = F.col("is_test")
     split = stage(
         Dataset(spark, data_dir).split(test_share, seed),
+        columnar=True,
         n_train=F.count_if(~is_test),
         n_test=F.count_if(is_test),
     )
@@ -151,7 +157,7 @@ def train_matrix_rows(
     spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Give each user their sparse row of train ratings, indexed over the whole split."""
-    split = materialize(Dataset(spark, data_dir).split(test_share, seed))
+    split = materialize(Dataset(spark, data_dir).split(test_share, seed), columnar=True)
     movies = stage(index_ids(split, "movie_id", "item_idx"))
     train_cell = F.when(~F.col("is_test"), F.struct("item_idx", "rating"))
     rows = (
@@ -183,7 +189,7 @@ def holdout_user_sample(
     seed: int = SEED,
     relevant_from: float = RELEVANT_FROM,
 ) -> DataFrame:
-    """Draw a repeatable sample of test users with the test movies they liked, to judge lists by."""
+    """Draw a repeatable sample of test users with the test movies they liked, to test lists on."""
     liked = F.when(F.col("rating") >= relevant_from, F.col("movie_id"))
     users = (
         Dataset(spark, data_dir)

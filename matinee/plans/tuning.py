@@ -113,7 +113,7 @@ def ranking_metrics_sampled(
 ) -> DataFrame:
     """Estimate the factor model's and the hybrid's ranking quality from samples of test users.
 
-    Both learn from all train rows. Drawn users without a relevant movie are not judged.
+    Both learn from all train rows. Drawn users without a relevant movie are not measured.
     """
     experiment = Experiment(Dataset(spark, data_dir), k=k)
     users = experiment.test.select("user_id").distinct()
@@ -183,7 +183,7 @@ def hybrid_weight_sweep(spark: SparkSession, data_dir: str, k: int = CUTOFF) ->
     The three models score every candidate once, and all weightings are ranked from those scores.
     """
     experiment = Experiment(Dataset(spark, data_dir), k=k)
-    lists = experiment.hybrid.recommend_each(experiment.judged_histories, WEIGHTINGS, k)
+    lists = experiment.hybrid.recommend_each(experiment.tested_histories, WEIGHTINGS, k)
     quality = ranking_quality_by(lists, experiment.relevant, "weighting", range(len(WEIGHTINGS)), k)
     percents = [
         F.lit(list(shares))[F.col("weighting")].alias(f"{name}_percent")

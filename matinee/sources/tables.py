@@ -104,13 +104,9 @@ def _read_csv_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def _as_rating_log(rows: DataFrame) -> DataFrame:
     """Give CSV ratings ids that rise with the file name and the position in the file."""
     split = ["file_path", "file_block_start"]
-    scanned = materialize(
-        rows.select(
-            "*",
-            *(f"_metadata.{name}" for name in split),
-            F.monotonically_increasing_id().alias("scan_order"),
-        )
-    )
+    origin = [f"_metadata.{name}" for name in split]
+    scan_order = F.monotonically_increasing_id().alias("scan_order")
+    scanned = materialize(rows.select("*", *origin, scan_order), columnar=True)
     return number_runs(scanned, split, "scan_order", "rating_id", start=1).select(
         "rating_id",
         "user_id",

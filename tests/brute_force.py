@@ -118,17 +118,17 @@ class Dense:
         return float(np.sqrt(np.mean(errors**2))), float(np.mean(np.abs(errors))), len(test)
 
     def quality(self, lists: Iterable[tuple], users: Iterable[int] | None = None) -> tuple:
-        """The five mean measures at cutoff 10, and the number of users judged."""
+        """The five mean measures at cutoff 10, and the number of users measured."""
         liked = self.test[self.test["rating"] >= 4]
         liked = liked if users is None else liked[liked["user_id"].isin(users)]
         shown = {}
         for user, rank, movie, _ in lists:
             shown.setdefault(user, {})[rank] = movie
-        judged = [
+        scored = [
             list_measures(shown.get(user, {}), set(movies), 10)
             for user, movies in liked.groupby("user_id")["movie_id"]
         ]
-        return (*np.mean(judged, axis=0).tolist(), len(judged))
+        return (*np.mean(scored, axis=0).tolist(), len(scored))
 
     def _estimate(self, averages: np.ndarray, centered: bool) -> np.ndarray:
         means = np.nan_to_num(self.means)

@@ -27,11 +27,14 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(request, tmp_path_factory):
-    """A local session. Its time zone is far from UTC on purpose: no result may depend on it."""
+    """A local session that retries a failed task once.
+
+    Its time zone is far from UTC on purpose: no result may depend on it.
+    """
     overrides = dict(pair.split("=", 1) for pair in request.config.getoption("--spark-conf", []))
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -54,7 +57,7 @@ def cramped(spark):
     return session
 
 
-@pytest.fixture(scope="session", params=["spark", "cramped"])
+@pytest.fixture(scope="module", params=["spark", "cramped"])
 def any_session(request):
     """Both sessions in turn, for code that plans by the size of its input."""
     return request.getfixturevalue(request.param)

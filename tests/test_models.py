@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from matinee.models import als, item_neighbors
@@ -12,6 +13,7 @@ from matinee.models.hybrid import Hybrid
 from matinee.models.item_neighbors import ItemNeighbors
 from matinee.models.user_neighbors import UserNeighbors
 from matinee.models.user_search import approximate_neighbors
+from matinee.operators import cooccurrence, tiles
 from matinee.operators.cleaning import PAIR
 from matinee.operators.matrix import RatingMatrix
 from matinee.plans.content import taste_clusters
@@ -94,6 +96,19 @@ def test_a_catalog_of_many_tiles_gives_the_same_factors_and_blends(
     assert_rows(blended, dense.lists(blender.blends((1, 1, 2))))
 
 
+def test_tasks_that_die_after_doing_their_work_change_nothing(spark, split, dense, monkeypatch):
+    def dying_once(parts, schema, finish=tiles.as_table):
+        table = finish(parts, schema)
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("The executor was lost.")
+        return table
+
+    monkeypatch.setattr(tiles, "as_table", dying_once)
+    monkeypatch.setattr(cooccurrence, "as_table", dying_once)
+    matrix = RatingMatrix(spark.createDataFrame(split))
+    assert_rows(ItemNeighbors.fit(matrix).recommend(matrix.histories), dense.lists(dense.item_cf()))
+
+
 def test_factors_beyond_the_rank_of_the_matrix_are_zero(any_session):
     rows = [(u, m, 3.0 + (-1) ** (u + m) * (m < 28)) for u in range(6) for m in range(30)]
     values, movies = decompose(RatingMatrix(any_session.createDataFrame(rows, RATINGS)), 50)

@@ -16,7 +16,7 @@ from matinee.operators import tiles
 from matinee.operators.arrays import flat
 from matinee.operators.asof import next_event
 from matinee.operators.cleaning import dense_core, drop_sparse
-from matinee.operators.evaluation import coverage, judge_lists
+from matinee.operators.evaluation import coverage, measure_lists
 from matinee.operators.joins import attach
 from matinee.operators.places import mark_at_depth
 from matinee.operators.profiling import activity_bins
@@ -71,7 +71,7 @@ def test_only_a_lookup_that_was_measured_as_small_is_broadcast(spark):
 
 def test_rows_that_are_held_by_a_key_are_not_shuffled_by_it_again(spark):
     rows = materialize(spark.range(100).withColumn("key", F.col("id") % 7))
-    with held_by(rows, "key") as held:
+    with held_by(rows, "key", n_rows=100) as held:
         sums = held.groupBy("key").sum("id")
         assert "ENSURE_REQUIREMENTS" not in plan_of(sums) and sums.count() == 7
     assert not held.is_cached
@@ -155,7 +155,7 @@ def test_list_measures_and_coverage(spark):
         (3, 0, 4, 0, *[0.0] * 5),
         (4, 1, 4, 0, *[0.0] * 5),
     ]
-    assert_rows(judge_lists(users, entries, relevant, ["user_id"], [4]), expected)
+    assert_rows(measure_lists(users, entries, relevant, ["user_id"], [4]), expected)
     assert_rows(coverage(entries, catalog_size=8), [(5, 0.625)])
 
 

@@ -20,7 +20,7 @@ from matinee.operators.arrays import (
     portions,
     ranges,
 )
-from matinee.operators.cleaning import PAIR, has_both_ids
+from matinee.operators.cleaning import PAIR
 from matinee.operators.joins import attach
 from matinee.operators.matrix import RatingMatrix
 from matinee.operators.ranking import number_rows, top_per_group
@@ -111,12 +111,7 @@ class ItemNeighbors:
         if any((variant == "raw") != (self.variant == "raw") for variant, _ in settings):
             raise ValueError("The raw variant and the centred ones need separate models.")
         blocks = CandidateBlocks.of(self.movies, "movie_id")
-        queries = (
-            pairs.where(has_both_ids())
-            .groupBy("user_id", blocks.block_of("movie_id").alias("block"))
-            .agg(F.collect_set("movie_id").alias("wanted"))
-            .join(self.matrix.histories_of(pairs), "user_id")
-        )
+        queries = self.matrix.wanted_movies(pairs, blocks.block_of("movie_id").alias("block"))
 
         def predict_tile(users: pa.RecordBatch, movies: pa.RecordBatch) -> Iterator[dict]:
             tile = NeighborTile(movies)

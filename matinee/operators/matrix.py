@@ -86,6 +86,15 @@ class RatingMatrix:
         wanted = users.select("user_id").distinct()
         return rating_histories(self.rows.join(wanted, "user_id", "left_semi"))
 
+    def wanted_movies(self, pairs: DataFrame, *within: Column) -> DataFrame:
+        """Each known user's history, with the known movies that they are paired with as ``wanted``.
+
+        A user gets one row for each value of the expressions ``within``.
+        """
+        known = attach(pairs.select(*PAIR).distinct(), self.movies, "movie_id", "left_semi")
+        wanted = known.groupBy("user_id", *within).agg(F.collect_list("movie_id").alias("wanted"))
+        return wanted.join(self.histories_of(pairs), "user_id")
+
     def movie_cosines(self, centered: bool = True, count_common: bool = False) -> DataFrame:
         """Every movie's ``norm``, and its non-zero cosines as ``neighbor_ids``, ``similarities``.
 

@@ -178,7 +178,7 @@ def item_cf_neighbor_sweep(
 
 
 def hybrid_weight_sweep(spark: SparkSession, data_dir: str, k: int = CUTOFF) -> DataFrame:
-    """See what each model adds to the hybrid, by judging the blend with models left out.
+    """See what each model adds to the hybrid, by measuring the blend with models left out.
 
     The three models score every candidate once, and all weightings are ranked from those scores.
     """

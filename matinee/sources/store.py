@@ -96,8 +96,8 @@ class Store:
         else:
             # Only the changes are ranked; the first version, by far the largest, is just probed.
             changes = self._scan(table, versions[1:])
-            newest = first_per_group(changes, table.keys, [F.desc("version")])
-            rows = overlay(self._scan(table, versions[:1]), newest, table.keys)
+            unchanged = self._scan(table, versions[:1]).join(changes, list(table.keys), "left_anti")
+            rows = first_per_group(changes, table.keys, [F.desc("version")]).unionByName(unchanged)
         return rows.where(F.col(_DELETED).isNull()).drop(_DELETED, "version")
 
     def lookup(self, table: Table, wanted: DataFrame, on: Sequence[str] = ()) -> DataFrame:

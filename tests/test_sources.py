@@ -134,20 +134,21 @@ def test_each_kind_of_bad_line_gets_its_status(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "log", "sql"),
+    ("job", "logs", "sql"),
     [
-        (ingest.ratings_csv_load, "csv_drops", ingest_sql.RATINGS_CSV_LOAD),
-        (ingest.movies_csv_load, "csv_drops", ingest_sql.MOVIES_CSV_LOAD),
-        (upkeep.catalog_merge_feed, "movie_feed", upkeep_sql.CATALOG_MERGE_FEED),
-        (upkeep.ratings_merge_edits, "rating_edits", upkeep_sql.RATINGS_MERGE_EDITS),
+        (ingest.ratings_csv_load, ["csv_drops"], ingest_sql.RATINGS_CSV_LOAD),
+        (ingest.movies_csv_load, ["csv_drops"], ingest_sql.MOVIES_CSV_LOAD),
+        (upkeep.catalog_merge_feed, ["movie_feed", "movies"], upkeep_sql.CATALOG_MERGE_FEED),
+        (upkeep.ratings_merge_edits, ["rating_edits", "ratings"], upkeep_sql.RATINGS_MERGE_EDITS),
     ],
     ids=["ratings_files", "catalog_files", "revisions", "edits"],
 )
-def test_late_and_repeated_deliveries_equal_a_single_one(spark, tmp_path, job, log, sql):
+def test_late_and_repeated_deliveries_equal_a_single_one(spark, tmp_path, job, logs, sql):
     tables, output = sample_tables(), str(tmp_path / "out")
-    folder = write_tables(tmp_path / "data", **(tables | {log: tables[log][1::2]}))
+    early = {log: tables[log][1::2] for log in logs}
+    folder = write_tables(tmp_path / "data", **(tables | early))
     job(spark, folder, output)
-    write_tables(tmp_path / "data", **{log: tables[log][::2]})
+    write_tables(tmp_path / "data", **{log: tables[log][::2] for log in logs})
     assert_matches_sql(job(spark, folder, output), folder, sql)
 
 

@@ -35,6 +35,8 @@ from matinee.sources.tables import small_table
 NEGLIGIBLE_SHARE = 1e-6
 # The score, below any real one, at which seen movies fill up a list.
 _PADDING = LOWEST_PREDICTION - 1
+# An iteration over this many of the movies' products costs about as much as one over a rating.
+_PRODUCTS_PER_RATING = 4
 
 
 @dataclass(frozen=True)
@@ -218,15 +220,19 @@ class FactorModel:
 def decompose(matrix: RatingMatrix, n_factors: int) -> tuple[tuple[float, ...], Staged]:
     """The leading singular values, fewer than the matrix's smaller side, and the movies' factors.
 
-    The factors are the eigenvectors of the movies' products with each other. If those fit one
-    tile, Spark sums them in a single pass over the ratings and they are solved directly. For a
-    larger catalog they are never formed, and the vectors are iterated as tables.
+    The factors are the eigenvectors of the movies' products with each other, which Spark sums in
+    one pass over the ratings. If they fit one tile they are solved directly. Otherwise the vectors
+    are iterated as tables: against the products, or against the ratings if those may be fewer.
     """
     if n_factors < 1:
         raise ValueError(f"n_factors must be at least 1, not {n_factors}.")
     rank = max(matrix.smaller_side(at_most=n_factors + 1) - 1, 0)
-    fits_tile = matrix.movies.n_rows <= movies_per_block(matrix.spark)
-    solve = _solve_directly if fits_tile else _solve_iteratively
+    if matrix.movies.n_rows <= movies_per_block(matrix.spark):
+        solve = _solve_directly
+    elif matrix.movies.n_rows**2 <= _PRODUCTS_PER_RATING * matrix.n_cells:
+        solve = _iterate_on_products
+    else:
+        solve = _iterate_on_ratings
     eigenvalues, vectors = solve(matrix, max(rank, 1))
     found = np.sqrt(np.maximum(eigenvalues[:rank], 0.0))
     found = found[found > NEGLIGIBLE_SHARE * found.max(initial=0.0)].tolist()
@@ -297,7 +303,25 @@ def _solve_directly(matrix: RatingMatrix, rank: int) -> tuple[np.ndarray, DataFr
     return values[:rank], matrix.spark.createDataFrame(leading)
 
 
-def _solve_iteratively(matrix: RatingMatrix, rank: int) -> tuple[np.ndarray, DataFrame]:
+def _iterate_on_products(matrix: RatingMatrix, rank: int) -> tuple[np.ndarray, DataFrame]:
+    neighbors = F.inline(F.arrays_zip("neighbor_ids", "similarities"))
+    cosines = matrix.centered_cosines.frame.select("movie_id", "norm", neighbors)
+    norms = matrix.movies.frame.select("movie_id", "centered_norm")
+    product = F.col("norm") * F.col("similarities") * F.col("centered_norm")
+
+    def multiply(vectors: DataFrame, width: int) -> DataFrame:
+        of_neighbors = vectors.join(norms, "movie_id").withColumnRenamed("movie_id", "neighbor_ids")
+        return (
+            attach(cosines, of_neighbors, "neighbor_ids")
+            .withColumn("product", product)
+            .groupBy("movie_id")
+            .agg(weighted_sum("vector", "product", width).alias("vector"))
+        )
+
+    return leading_eigenpairs(multiply, matrix.movies.frame, "movie_id", rank)
+
+
+def _iterate_on_ratings(matrix: RatingMatrix, rank: int) -> tuple[np.ndarray, DataFrame]:
     with held_by(matrix.cells.drop("rating"), "user_id", matrix.n_cells) as cells:
 
         def there_and_back(vectors: DataFrame, width: int) -> DataFrame:

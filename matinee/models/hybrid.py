@@ -46,6 +46,11 @@ class Weights(NamedTuple):
     mf: float
     cb: float
 
+    @classmethod
+    def shares(cls, weights: Sequence[float]) -> "Weights":
+        """Three weights, checked and scaled to add up to 1."""
+        return cls(*normalized_weights(weights))
+
 
 DEFAULT_WEIGHTS = Weights(cf=0.3, mf=0.5, cb=0.2)
 
@@ -129,7 +134,7 @@ class Hybrid:
         exclude_seen: bool = True,
     ) -> DataFrame:
         """The lists under several weightings, numbered from 0 in ``weighting``, scoring once."""
-        shares = [share for each in weightings for share in normalized_weights(Weights(*each))]
+        shares = [share for each in weightings for share in Weights.shares(each)]
         options = {"list_size": n, "exclude_seen": exclude_seen, "shares": shares}
         asks = histories.withColumns({name: F.lit(value) for name, value in options.items()})
         return self._lists(asks, "user_id")
@@ -168,7 +173,7 @@ class Hybrid:
 
     def explain(self, pairs: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS) -> DataFrame:
         """Add the three models' unscaled scores and their ``weights``, or an ``error``."""
-        shares = F.struct(*map(F.lit, normalized_weights(Weights(*weights))))
+        shares = F.struct(*map(F.lit, Weights.shares(weights)))
         by_neighbors, by_content = together(
             self.matrix.spark,
             lambda: self.neighbors.predict(pairs),

@@ -1,12 +1,14 @@
 """Dot products between the movie columns of the rating matrix.
 
-A self-join on the user would make a row for every two movies of every user. Here movies are hashed
-into blocks and users into shards instead, and a task multiplies two blocks over one shard. So only
-sums are shuffled, a hit movie is spread over all shards, and a prolific user over many blocks.
+A self-join on the user would make a row for every two movies of every user. Here movies are cut
+into blocks and users into shards instead, and a task multiplies two blocks over one shard. So
+products are summed where they arise, a hit movie is spread over many shards, and a prolific user
+over many blocks.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from matinee.functions.numeric import hash_bucket
 from matinee.operators.arrays import SparseVectors, as_lists, flat, slabs
 from matinee.operators.joins import attach
-from matinee.operators.staging import stage
+from matinee.operators.ranking import number_rows
+from matinee.operators.staging import Staged, stage
 from matinee.operators.tiles import MAX_TASKS, as_table, one_batch
 from matinee.session import parallelism, tile_bytes
 
@@ -41,20 +44,31 @@ def movies_per_block(spark: SparkSession) -> int:
     return max(math.isqrt(tile_bytes(spark) // _PRODUCT_BYTES), 1)
 
 
+def with_blocks(movies: Staged) -> Staged:
+    """Give movies that have ``n_raters`` a ``block``, in order of popularity.
+
+    Most ratings then fall in the first block, so a typical user touches few blocks.
+    """
+    size = movies_per_block(movies.frame.sparkSession)
+    if movies.n_rows <= size:
+        return replace(movies, frame=movies.frame.withColumn("block", F.lit(0)))
+    ranked = number_rows(movies.frame, [F.desc("n_raters"), "movie_id"], "block")
+    return stage(ranked.withColumn("block", F.expr(f"CAST(block DIV {size} AS INT)")))
+
+
 def column_products(
     cells: DataFrame, n_cells: int, n_movies: int, count_common: bool = False
 ) -> DataFrame:
     """Every movie's non-zero products: ``movie_id``, ascending ``neighbor_ids`` and ``products``.
 
-    ``cells`` has ``user_id``, ``movie_id`` and ``value``, and at most the given numbers of rows
-    and movies. A movie is its own neighbour. ``count_common`` adds ``n_common``, the number of
-    users behind each product.
+    ``cells`` has ``user_id``, ``movie_id``, its ``block`` and a ``value``, and at most the given
+    numbers of rows and movies. A movie is its own neighbour. ``count_common`` adds ``n_common``,
+    the number of users behind each product.
     """
     spark = cells.sparkSession
     schema = _COUNTED_PRODUCTS if count_common else _PRODUCTS
     n_blocks = max(math.ceil(n_movies / movies_per_block(spark)), 1)
-    block = hash_bucket(n_blocks, "movie_id").alias("block")
-    placed = cells.select("user_id", "movie_id", "value", block)
+    placed = cells.select("user_id", "movie_id", "value", "block")
     if n_blocks == 1:
         routed = placed.withColumns({"pair": F.lit(0), "load": F.lit(max(n_cells, 1))})
     else:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matinee.concurrency import computed_once
 from matinee.functions.numeric import snap_to_zero
 from matinee.operators.cleaning import PAIR
-from matinee.operators.cooccurrence import column_products
+from matinee.operators.cooccurrence import column_products, with_blocks
 from matinee.operators.joins import attach
 from matinee.operators.ranking import first_rows, number_rows
 from matinee.operators.staging import Staged, materialize, stage
@@ -104,7 +104,7 @@ class RatingMatrix:
         value = "centered" if centered else "rating"
         norm = F.col(f"{value}_norm")
         unit_cells = (
-            attach(self.cells, self.movies, "movie_id")
+            attach(self.cells, with_blocks(self.movies), "movie_id")
             .where(norm > 0)
             .withColumn("value", F.col(value) / norm)
         )

@@ -6,7 +6,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from matinee.models import als, item_neighbors
+from matinee.models import als, factors, item_neighbors
 from matinee.models.content import ContentModel, learn_vocabulary
 from matinee.models.factors import decompose
 from matinee.models.hybrid import Hybrid
@@ -96,6 +96,19 @@ def test_a_catalog_of_many_tiles_gives_the_same_factors_and_blends(
     assert_rows(blended, dense.lists(blender.blends((1, 1, 2))))
 
 
+@pytest.mark.parametrize("products_per_rating", [0, 10**9], ids=["ratings", "products"])
+def test_iterated_factors_span_the_leading_singular_vectors(
+    spark, split, dense, monkeypatch, products_per_rating
+):
+    monkeypatch.setattr(factors, "_PRODUCTS_PER_RATING", products_per_rating)
+    with settings(spark, {TILE_SIZE_SETTING: "4k"}):
+        values, movies = decompose(RatingMatrix(spark.createDataFrame(split)), 2)
+    found = np.array([vector for _, vector in rows_of(movies.frame)])
+    expected_values, expected = dense.svd(2)
+    assert values == pytest.approx(expected_values, abs=1e-9)
+    assert found @ found.T == pytest.approx(expected @ expected.T, abs=1e-9)
+
+
 def test_tasks_that_die_after_doing_their_work_change_nothing(spark, split, dense, monkeypatch):
     def dying_once(parts, schema, finish=tiles.as_table):
         table = finish(parts, schema)
@@ -113,7 +126,7 @@ def test_factors_beyond_the_rank_of_the_matrix_are_zero(any_session):
     rows = [(u, m, 3.0 + (-1) ** (u + m) * (m < 28)) for u in range(6) for m in range(30)]
     values, movies = decompose(RatingMatrix(any_session.createDataFrame(rows, RATINGS)), 50)
     assert values == pytest.approx([np.sqrt(6 * 28), 0, 0, 0, 0])
-    lengths = [np.linalg.norm(factors) for _, factors in rows_of(movies.frame)]
+    lengths = [np.linalg.norm(vector) for _, vector in rows_of(movies.frame)]
     assert lengths == pytest.approx([28**-0.5] * 28 + [0, 0])
 
 

@@ -1,10 +1,12 @@
 """Session set-up, and the settings that the library reads from a session."""
 
+import posixpath
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -53,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="matinee-")
-    if in_use is None:
+    if in_use is None or posixpath.normpath(urlsplit(folder).path) not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -188,14 +188,18 @@ def test_times_ignore_the_sessions_zone_and_round_down(spark):
     assert_rows(found, expected)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_cluster_must_name_its_shared_folder_and_the_name_is_followed():
+    chosen, conf = [None], {}
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    cluster = SimpleNamespace(sparkContext=context, conf=conf)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-    chosen = []
-    context.setCheckpointDir = chosen.append
-    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
-    assert [shared_folder(named)] == chosen == ["hdfs:///shared"]
+        shared_folder(cluster)
+    for folder in ("hdfs:///one", "hdfs:///one", "hdfs:///two"):
+        conf["spark.checkpoint.dir"] = folder
+        assert shared_folder(cluster) == folder
+    assert chosen == [None, "hdfs:///one", "hdfs:///two"]
 
 
 def test_steps_overlap_share_what_is_computed_once_and_pass_errors_on(spark):

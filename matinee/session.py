@@ -15,13 +15,17 @@ BROADCAST_SIZE_SETTING, DEFAULT_BROADCAST_SIZE = "spark.matinee.broadcastSize",
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session in which Spark splits skewed joins and clears checkpoints it is done with."""
+    """Start a session that suits the jobs. They also work in any other."""
     defaults = {
         "spark.app.name": "matinee",
         "spark.ui.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # A job runs hundreds of small plans. These settings let their compiled code be reused.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.config(map=defaults | dict(overrides or {})).getOrCreate()

@@ -70,6 +70,7 @@ class FactorModel:
     @classmethod
     def load(cls, store: Store | Commit) -> "FactorModel":
         """The model that was last written to a store, or to a commit in progress."""
+        store = store.snapshot() if isinstance(store, Store) else store
         summary = store.latest("factor_summary").first()
         return cls(
             store.latest("user_factors"),

@@ -91,6 +91,7 @@ class Hybrid:
     @classmethod
     def load(cls, store: Store, matrix: RatingMatrix, n_neighbors: int = N_NEIGHBORS) -> "Hybrid":
         """The hybrid whose ``tables`` were last committed, with the ratings it was fitted on."""
+        store = store.snapshot()
         neighbors, vocabulary, vectors = (
             stage(store.latest(name))
             for name in ("movie_neighbors", "genre_vocabulary", "genre_vectors")

@@ -42,11 +42,12 @@ class Table:
 
 
 class Store:
-    """The committed tables under one folder."""
+    """The committed tables under one folder: as they are now, or ``as_of`` a commit's number."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, as_of: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.as_of = as_of
 
     @classmethod
     def for_job(cls, spark: SparkSession, output_dir: str | None, job: str) -> "Store":
@@ -55,8 +56,11 @@ class Store:
 
     def last_commit(self) -> int:
         """The number of the latest commit, or -1 if there is none."""
-        commits = self._commits()
-        return int(commits[-1].split("-")[0]) if commits else -1
+        return max(self._commits().values(), default=-1)
+
+    def snapshot(self) -> "Store":
+        """A view that later commits don't change, for reading tables that belong together."""
+        return Store(self.spark, self.path, as_of=self.last_commit())
 
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator["Commit"]:
@@ -122,8 +126,11 @@ class Store:
                 live.append(f"{self.path}/{name}/{folder}")
         return live
 
-    def _commits(self) -> list[str]:
-        return files.list_names(self.spark, f"{self.path}/_commits")
+    def _commits(self) -> dict[str, int]:
+        """The number of each visible commit, by name."""
+        names = files.list_names(self.spark, f"{self.path}/_commits")
+        numbers = {name: int(name.split("-")[0]) for name in names}
+        return {name: n for name, n in numbers.items() if self.as_of is None or n <= self.as_of}
 
     def _scan(self, table: Table, versions: Sequence[str]) -> DataFrame:
         schema = f"{table.schema}, {_DELETED} boolean, version string"

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators.staging import materialize
 from matinee.session import settings
+from matinee.sources import files
 from matinee.sources.store import Commit, Store
 
 # State that is never evicted belongs on disk, with only its changes copied to the checkpoint.
@@ -41,7 +42,11 @@ def drain(
 
     A batch's writes form one commit that bears the batch's number. If the job stopped before that
     commit, the batch is replayed against unchanged tables; if after, the replay writes nothing.
+    The store must therefore hold the commits of this stream alone.
     """
+    progress = f"{store.path}/_stream"
+    if store.last_commit() > _last_started_batch(store.spark, progress):
+        raise RuntimeError(f"{store.path} holds commits that this stream did not make.")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         # This runs the batch's stateful plan once and in full, which even a replay has to do.
@@ -55,7 +60,7 @@ def drain(
     with settings(store.spark, _STATE_ON_DISK):
         query = (
             stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{store.path}/_stream")
+            .option("checkpointLocation", progress)
             .foreachBatch(each_batch)
             .trigger(availableNow=True)
             .start()
@@ -64,3 +69,8 @@ def drain(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _last_started_batch(spark: SparkSession, progress: str) -> int:
+    names = files.list_names(spark, f"{progress}/offsets")
+    return max((int(name) for name in names if name.isdigit()), default=-1)

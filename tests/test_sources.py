@@ -36,6 +36,13 @@ def test_a_failed_commit_leaves_the_earlier_outputs_in_place(spark, tmp_path):
         store.latest("c")
 
 
+def test_a_snapshot_ignores_later_commits(spark, tmp_path):
+    store = Store(spark, str(tmp_path)).publish({"a": spark.range(1)})
+    snapshot = store.snapshot()
+    store.publish({"a": spark.range(2), "b": spark.range(2)})
+    assert snapshot.latest("a").count() == 1 and snapshot.location("b") is None
+
+
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     with pytest.raises(RuntimeError, match="Another writer"), store.commit() as slower:

@@ -57,6 +57,12 @@ def test_a_stop_on_either_side_of_a_commit_neither_loses_nor_doubles(
     assert_matches_sql(result, folder, ratings_sql.STREAM_MOVIE_STATS)
 
 
+def test_a_stream_refuses_a_folder_that_another_job_has_committed_to(spark, sample_dir, tmp_path):
+    Store(spark, str(tmp_path)).publish({"other": spark.range(1)})
+    with pytest.raises(RuntimeError, match="did not make"):
+        ratings.stream_movie_stats(spark, sample_dir, str(tmp_path))
+
+
 def test_a_late_first_rating_can_take_a_profile_away(spark, tmp_path):
     output, movies = str(tmp_path / "out"), [(1, "Title", None, "Saga")]
     folder = write_tables(tmp_path / "data", movies=movies, ratings=[(9, 1, 1, 5.0, None)])

@@ -102,13 +102,14 @@ def _compare_within_pages(pages: DataFrame, n: int) -> DataFrame:
             )
         return as_table(parts, _LINKS)
 
+    # Pages sum in different orders; rounding keeps that noise from deciding a tie.
     links = (
         pages.groupBy("page")
         .applyInArrow(best_on_page, from_arrow_schema(_LINKS))
         .where(F.col("similarity") >= EPSILON)
         .repartition("user_id")
         .groupBy("user_id", "neighbor_id")
-        .agg(F.max("similarity").alias("similarity"))
+        .agg((F.rint(F.max("similarity") * 1e12) / 1e12).alias("similarity"))
     )
     ranked = top_per_group(links, ["user_id"], [F.desc("similarity"), F.desc("neighbor_id")], n)
     return ranked.select("user_id", "rank", "neighbor_id", "similarity")

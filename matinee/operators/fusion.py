@@ -74,19 +74,21 @@ def error_moments(
 
 def blend_error(weights: Sequence[float], moments: np.ndarray) -> float:
     """The root mean squared error of a blend."""
-    return math.sqrt(max(np.asarray(weights) @ moments @ np.asarray(weights), 0.0))
+    used = np.flatnonzero(weights)
+    shares = np.asarray(weights)[used]
+    return math.sqrt(max(shares @ moments[np.ix_(used, used)] @ shares, 0.0))
 
 
 def best_weights(moments: np.ndarray) -> np.ndarray:
     """The non-negative weights that add up to 1 and give the smallest error.
 
     The best blend uses some subset of the scorers and is the unconstrained optimum there. Scorers
-    are few, so every subset is tried.
+    are few, so every subset is tried, leaving out any whose squared errors overflow.
     """
     size = len(moments)
     blends = list(np.eye(size))
     for n_used in range(2, size + 1):
-        for first, *others in combinations(range(size), n_used):
+        for first, *others in combinations(np.flatnonzero(np.isfinite(np.diag(moments))), n_used):
             corner = np.eye(size)[first]
             edges = np.eye(size)[others] - corner
             steps = np.linalg.lstsq(edges @ moments @ edges.T, -edges @ moments @ corner)[0]

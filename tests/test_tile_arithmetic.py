@@ -86,3 +86,8 @@ def test_best_weights_also_where_scorers_coincide(rng, n_examples):
     rivals = [blend_error(rival, moments) for rival in rng.dirichlet([0.3] * 3, 200)]
     assert weights.min() >= 0 and weights.sum() == pytest.approx(1)
     assert blend_error(weights, moments) <= min(rivals) + 1e-7
+
+
+def test_a_scorer_whose_errors_overflow_gets_no_weight():
+    moments = np.diag([1.0, np.inf, 1.0])
+    assert best_weights(moments) == pytest.approx([0.5, 0, 0.5])

@@ -85,12 +85,13 @@ def best_weights(moments: np.ndarray) -> np.ndarray:
     The best blend uses some subset of the scorers and is the unconstrained optimum there. Scorers
     are few, so every subset is tried, leaving out any whose squared errors overflow.
     """
-    size = len(moments)
-    blends = list(np.eye(size))
-    for n_used in range(2, size + 1):
-        for first, *others in combinations(np.flatnonzero(np.isfinite(np.diag(moments))), n_used):
-            corner = np.eye(size)[first]
-            edges = np.eye(size)[others] - corner
-            steps = np.linalg.lstsq(edges @ moments @ edges.T, -edges @ moments @ corner)[0]
-            blends.append(corner + steps @ edges)
+    corners, usable = np.eye(len(moments)), np.flatnonzero(np.isfinite(np.diag(moments)))
+    blends = list(corners)
+    for n_used in range(2, len(usable) + 1):
+        first = np.eye(n_used)[0]
+        edges = np.eye(n_used)[1:] - first
+        for used in map(list, combinations(usable, n_used)):
+            among_used = moments[np.ix_(used, used)]
+            steps = np.linalg.lstsq(edges @ among_used @ edges.T, -edges @ among_used @ first)[0]
+            blends.append((first + steps @ edges) @ corners[used])
     return min((w for w in blends if w.min() >= 0), key=lambda w: blend_error(w, moments))

@@ -11,22 +11,29 @@ from matinee.session import shuffle_partitions
 
 
 def attach(
-    facts: DataFrame, lookup: DataFrame | Staged, on: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame | Staged,
+    on: str | Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join distinct ``facts`` to a ``lookup`` with few rows per key, however skewed the facts are.
 
     The lookup is measured first, and broadcast if it is within the session's limit. Otherwise the
     facts' keys are counted in a pass of their own, and both sides are shuffled with the hot keys
-    salted. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    salted. The salt is a hash of the columns ``spread_by``, or else of the whole fact. ``how`` is
+    ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     measured = as_staged(lookup)
     if measured.is_small:
         return facts.join(measured.for_join(), keys, how)
-    return _salted_join(facts, measured.frame, keys, how)
+    return _salted_join(facts, measured.frame, keys, how, spread_by or facts.columns)
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: Sequence[str]
+) -> DataFrame:
     """Cut every key that overfills a shuffle partition into pieces, and copy its lookup rows."""
     key = F.struct(*keys)
     counts = stage(
@@ -46,6 +53,6 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
         return marked.withColumn("salt", salt).drop("hot_key", "salts")
 
     # A hash of the row, unlike a random number, is the same when a lost task is run again.
-    pieces = salted(facts, hash_bucket(salts, *facts.columns))
+    pieces = salted(facts, hash_bucket(salts, *spread_by))
     copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return pieces.join(copies, [*keys, "salt"], how).drop("salt")

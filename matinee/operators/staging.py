@@ -2,12 +2,12 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from matinee.session import broadcast_bytes, fresh_folder, parallelism, shared_folder
 
@@ -32,6 +32,10 @@ class Staged:
         """The table, marked for broadcast if and only if it is small."""
         return F.broadcast(self.frame) if self.is_small else self.frame
 
+    def holding(self, view: DataFrame) -> "Staged":
+        """A renamed or narrowed view of the table, for which the measured size is a bound."""
+        return replace(self, frame=view)
+
 
 def materialize(rows: DataFrame, columnar: bool = False) -> DataFrame:
     """Compute ``rows`` now and keep them in the cluster's shared folder.
@@ -87,11 +91,14 @@ def _bytes_of(value: str, data_type: DataType) -> str:
     """SQL for the room that a value takes in memory, with eight bytes for each number."""
     if isinstance(data_type, StructType):
         return " + ".join(_bytes_of(f"{value}.`{f.name}`", f.dataType) for f in data_type)
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StringType | BinaryType):
         return f"8L + coalesce(octet_length({value}), 0)"
     if isinstance(data_type, ArrayType):
         slots = f"8L + coalesce(8L * array_size({value}), 0)"
         if isinstance(data_type.elementType, StringType):
             return f"{slots} + octet_length(concat_ws('', {value}))"
+        if isinstance(data_type.elementType, ArrayType | StructType):
+            add_item = f"(total, item) -> total + {_bytes_of('item', data_type.elementType)}"
+            return f"{slots} + coalesce(aggregate({value}, 0L, {add_item}), 0)"
         return slots
     return "8L"

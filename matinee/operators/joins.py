@@ -1,4 +1,4 @@
-"""A join for keys of which one may hold a large share of all rows, such as a hit movie."""
+"""Joins for keys that may be hot, such as a hit movie, and for a few keys in a huge table."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,25 @@ from matinee.functions.numeric import hash_bucket
 from matinee.operators.staging import Staged, as_staged, stage
 from matinee.session import shuffle_partitions
 
+# Up to this many ids are handed to a scan one by one; of more, it only gets the range.
+LISTED_IDS = 5_000
+
+
+def matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose columns ``on`` occur in ``wanted``.
+
+    If the first of them is an id, its wanted values also become a filter that reaches the scan.
+    Parquet that is sorted by this id then skips every file, row group and page without them.
+    """
+    lead = on[0]
+    keys = stage(wanted.select(*on).distinct(), lowest=F.min(lead), highest=F.max(lead))
+    if isinstance(keys.totals["lowest"], int):
+        rows = rows.where(F.col(lead).between(keys.totals["lowest"], keys.totals["highest"]))
+        if keys.n_rows <= LISTED_IDS:
+            ids = keys.frame.toArrow()[lead].drop_null().unique().to_pylist()
+            rows = rows.where(f"`{lead}` IN ({', '.join(f'{value}L' for value in ids)})")
+    return rows.join(keys.for_join(), list(on), "left_semi")
+
 
 def attach(
     facts: DataFrame,

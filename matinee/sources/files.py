@@ -1,6 +1,9 @@
 """The few file operations the library needs, on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from contextlib import closing
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -23,10 +26,38 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file. It fails if the file is already there."""
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modified`` time of a table's files, without reading them."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listing.selectExpr("path", "length", "unix_micros(modificationTime) AS modified")
+
+
+def create_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file. Of several that try, one succeeds and the rest get FileExistsError."""
+    file_system, location = _resolve(spark, path)
+    try:
+        stream = file_system.create(location, False)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+    except Py4JJavaError as error:
+        if file_system.exists(location):
+            raise FileExistsError(path) from error
+        raise
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
     file_system, location = _resolve(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is still free."""
+    (file_system, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"{path} could not be moved to {new_path}.")
 
 
 def _resolve(spark: SparkSession, path: str):

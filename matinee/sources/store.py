@@ -1,9 +1,9 @@
 """A job's output folder, changed only by all-or-nothing commits.
 
 Spark writes each table of a commit to a new folder, ``<table>/version=<number>-<token>-<kind>``.
-An empty file in ``_commits`` then makes them all visible at once. Nothing is overwritten, renamed
-or deleted, so a job can stop at any point, on any file system, and readers still see the last
-complete state. A folder takes one writer at a time.
+The file ``_commits/<number>``, which holds the token and which only one writer can create, then
+makes them all visible at once. Nothing is overwritten, renamed or deleted, so a job can stop at any
+point and readers still see the last complete state.
 """
 
 import uuid
@@ -16,29 +16,38 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.concurrency import together
+from matinee.operators.joins import matching
 from matinee.operators.merging import overlay
 from matinee.operators.ranking import first_per_group
-from matinee.operators.staging import stage
 from matinee.session import fresh_folder, shuffle_partitions
 from matinee.sources import files
 from matinee.sources.schemas import CSV_OPTIONS
 
-# A keyed table is written out whole after this many versions, or once its changes outweigh it.
-# That keeps reading it cheap.
+# After this many versions a keyed table's changes are merged into one. The table itself is only
+# written anew once they outweigh it, so that work too is in proportion to the deliveries.
 COMPACT_AFTER = 16
 
-_FULL, _CHANGES = "full", "changes"
+_FULL, _CHANGES, _ALL_CHANGES = "full", "changes", "merged"
 _DELETED = "_deleted"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table that grows over many commits: by upserts if it has keys, else by appends."""
+    """A Parquet table that grows over many commits: by upserts if it has keys, else by appends.
+
+    Its files are sorted by ``sort_by``, or else by its keys, so that lookups can skip most of them.
+    """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
+
+    def in_file_order(self, rows: DataFrame) -> DataFrame:
+        """Rows as they should be written."""
+        order = self.sort_by or self.keys
+        return rows.sortWithinPartitions(*order) if order else rows
 
 
 class Store:
@@ -48,6 +57,7 @@ class Store:
         self.spark = spark
         self.path = path.rstrip("/")
         self.as_of = as_of
+        self._tokens: dict[str, str] = {}
 
     @classmethod
     def for_job(cls, spark: SparkSession, output_dir: str | None, job: str) -> "Store":
@@ -66,13 +76,15 @@ class Store:
     def commit(self, number: int | None = None) -> Iterator["Commit"]:
         """Collect writes, and show them together if the block ends without an error."""
         number = self.last_commit() + 1 if number is None else number
-        name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
-        commit = Commit(self, name)
+        marker, token = f"{self.path}/_commits/{number:010d}", uuid.uuid4().hex[:12]
+        commit = Commit(self, f"{number:010d}-{token}")
         yield commit
         commit.flush()
-        if self.last_commit() >= number:
-            raise RuntimeError(f"Another writer has committed to {self.path} in the meantime.")
-        files.create_marker(self.spark, f"{self.path}/_commits/{name}")
+        try:
+            files.create_marker(self.spark, marker, token)
+        except FileExistsError as error:
+            advice = "If it is empty and that writer has stopped, remove it."
+            raise RuntimeError(f"Another writer has created {marker}. {advice}") from error
 
     def publish(self, outputs: Mapping[str, DataFrame]) -> "Store":
         """Replace several outputs in one commit."""
@@ -90,6 +102,8 @@ class Store:
         location = self.location(name)
         if location is None:
             raise FileNotFoundError(f"{self.path} holds no committed output named {name!r}.")
+        if not location.endswith(_FULL):
+            raise ValueError(f"{name!r} is kept up by changes; read it as a Table instead.")
         return self.spark.read.parquet(location)
 
     def read(self, table: Table) -> DataFrame:
@@ -99,20 +113,19 @@ class Store:
             rows = self._scan(table, versions)
         else:
             # Only the changes are ranked; the first version, by far the largest, is just probed.
-            changes = self._scan(table, versions[1:])
-            unchanged = self._scan(table, versions[:1]).join(changes, list(table.keys), "left_anti")
-            rows = first_per_group(changes, table.keys, [F.desc("version")]).unionByName(unchanged)
+            changed = self._scan(table, versions[1:])
+            unchanged = self._scan(table, versions[:1]).join(changed, list(table.keys), "left_anti")
+            rows = self._newest(table, versions[1:]).unionByName(unchanged)
         return rows.where(F.col(_DELETED).isNull()).drop(_DELETED, "version")
 
     def lookup(self, table: Table, wanted: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The present rows whose keys, or whose columns ``on``, occur in ``wanted``.
 
-        As long as those are few, as in a delivery, the table is scanned but not shuffled.
+        Only the parts of the table that can hold them are read, and as long as they are few, as in
+        a delivery, nothing of the table is shuffled.
         """
-        rows, columns = self.read(table), list(on or table.keys)
-        if not self.versions(table.name):
-            return rows
-        return rows.join(stage(wanted.select(*columns).distinct()).for_join(), columns, "left_semi")
+        rows = self.read(table)
+        return matching(rows, wanted, on or table.keys) if self.versions(table.name) else rows
 
     def versions(self, name: str) -> list[str]:
         """The committed folders that make up a table now, oldest first."""
@@ -121,16 +134,21 @@ class Store:
         for folder in files.list_names(self.spark, f"{self.path}/{name}") if commits else []:
             commit, _, kind = folder.rpartition("-")
             if commit in commits:
-                if kind == _FULL:
-                    live.clear()
-                live.append(f"{self.path}/{name}/{folder}")
+                n_still_needed = {_FULL: 0, _ALL_CHANGES: 1}.get(kind, len(live))
+                live[n_still_needed:] = [f"{self.path}/{name}/{folder}"]
         return live
 
     def _commits(self) -> dict[str, int]:
-        """The number of each visible commit, by name."""
-        names = files.list_names(self.spark, f"{self.path}/_commits")
-        numbers = {name: int(name.split("-")[0]) for name in names}
-        return {name: n for name, n in numbers.items() if self.as_of is None or n <= self.as_of}
+        """The number of each visible commit, by name. A marker counts once it has its token."""
+        folder, numbers = f"{self.path}/_commits", {}
+        for marker in files.list_names(self.spark, folder):
+            token = self._tokens.get(marker) or files.read_marker(self.spark, f"{folder}/{marker}")
+            if token and (self.as_of is None or int(marker) <= self.as_of):
+                self._tokens[marker], numbers[f"{marker}-{token}"] = token, int(marker)
+        return numbers
+
+    def _newest(self, table: Table, versions: Sequence[str]) -> DataFrame:
+        return first_per_group(self._scan(table, versions), table.keys, [F.desc("version")])
 
     def _scan(self, table: Table, versions: Sequence[str]) -> DataFrame:
         schema = f"{table.schema}, {_DELETED} boolean, version string"
@@ -174,7 +192,7 @@ class Commit:
             # Ranges give a small partition one file, and spread a huge one over many tasks.
             n_tasks = shuffle_partitions(self.store.spark)
             rows = rows.repartitionByRange(n_tasks, *table.partition_by, F.xxhash64(*rows.columns))
-        writer = rows.write.format("parquet").partitionBy(*table.partition_by)
+        writer = table.in_file_order(rows).write.format("parquet").partitionBy(*table.partition_by)
         self._write(writer, table.name, _CHANGES)
 
     def upsert(self, table: Table, rows: DataFrame, delete: DataFrame | None = None) -> None:
@@ -203,13 +221,17 @@ class Commit:
         together(self.store.spark, *pending)
 
     def _change(self, table: Table, changes: DataFrame) -> None:
-        sizes = [files.total_bytes(self.store.spark, v) for v in self.store.versions(table.name)]
-        if len(sizes) < COMPACT_AFTER and sum(sizes[1:]) <= sum(sizes[:1]):
-            self._write(changes.write.format("parquet"), table.name, _CHANGES)
-        else:
+        versions, kind = self.store.versions(table.name), _CHANGES
+        sizes = [files.total_bytes(self.store.spark, version) for version in versions]
+        if sum(sizes[1:]) > sum(sizes[:1]):
             stored = self.store.read(table).withColumn(_DELETED, F.lit(None).cast("boolean"))
-            merged = overlay(stored, changes, table.keys)
-            self.replace({table.name: merged.where(F.col(_DELETED).isNull()).drop(_DELETED)})
+            merged = overlay(stored, changes, table.keys).where(F.col(_DELETED).isNull())
+            changes, kind = merged.drop(_DELETED).orderBy(*table.keys), _FULL
+        elif len(versions) >= COMPACT_AFTER:
+            earlier = self.store._newest(table, versions[1:]).drop("version")
+            changes, kind = overlay(earlier, changes, table.keys), _ALL_CHANGES
+        in_order = changes if kind == _FULL else table.in_file_order(changes)
+        self._write(in_order.write.format("parquet"), table.name, kind)
 
     def _write(self, writer: DataFrameWriter, name: str, kind: str) -> None:
         self._pending.append(partial(writer.save, self._folder(name, kind)))

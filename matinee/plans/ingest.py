@@ -7,7 +7,9 @@ from matinee.functions.numeric import is_rating
 from matinee.operators.cleaning import PAIR, first_ratings
 from matinee.operators.staging import materialize
 from matinee.plans.dataset import Dataset, stack
+from matinee.session import fresh_folder
 from matinee.sources.csv_drops import parse_lines, read_headers
+from matinee.sources.export import csv_export
 from matinee.sources.schemas import CSV_LAYOUTS, CsvLayout
 from matinee.sources.store import Commit, Store, Table
 from matinee.sources.tables import as_csv_table, read_csv, read_table
@@ -86,8 +88,9 @@ def dataset_export_csv(
 ) -> DataFrame:
     """Export first ratings, movies and users as headered CSV, and profile what reads back.
 
-    The export replaces the previous one only once it has been read back and checked.
-    ``output_dir`` then serves as the data folder of any job that needs just these three tables.
+    They land in the plain folders ``ratings.csv``, ``movies.csv`` and ``users.csv``, and take the
+    place of the previous export only once they have been read back and checked. ``output_dir`` then
+    serves other tools, and as the data folder of any job that needs just these three tables.
     """
     data = Dataset(spark, data_dir)
     rated_at = F.min_by("rated_at", "rating_id").alias("rated_at")
@@ -96,17 +99,21 @@ def dataset_export_csv(
         CSV_LAYOUTS["movies"]: data.movies,
         CSV_LAYOUTS["viewers"]: data.table("viewers"),
     }
-    with Store.for_job(spark, output_dir, "dataset_export_csv").commit() as commit:
-        for layout, rows in tables.items():
-            commit.replace({layout.file_name: as_csv_table(rows, layout)})
-        copies = {}
-        for layout in tables:
-            copy = read_csv(spark, commit.location(layout.file_name), layout)
-            copies[layout.file_name.removesuffix(".csv")] = as_csv_table(copy, layout)
-        rating = F.col("rating")
-        if not copies["ratings"].where(rating.isNull() | ~is_rating(rating)).isEmpty():
+
+    def read_back(folder: str) -> dict[str, DataFrame]:
+        copies = {each: read_csv(spark, f"{folder}/{each.file_name}", each) for each in tables}
+        return {
+            layout.file_name.removesuffix(".csv"): as_csv_table(copy, layout)
+            for layout, copy in copies.items()
+        }
+
+    folder, rating = output_dir or fresh_folder(spark, "dataset_export_csv"), F.col("rating")
+    by_name = {layout.file_name: as_csv_table(rows, layout) for layout, rows in tables.items()}
+    with csv_export(spark, folder, by_name) as draft:
+        if not read_back(draft)["ratings"].where(rating.isNull() | ~is_rating(rating)).isEmpty():
             raise ValueError("The exported ratings don't all read back within the rating scale.")
-    return stack("table_name", ((name, _column_profile(rows)) for name, rows in copies.items()))
+    profiles = ((name, _column_profile(rows)) for name, rows in read_back(folder).items())
+    return stack("table_name", profiles)
 
 
 def ratings_quarantine(

@@ -11,10 +11,14 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from matinee.functions.times import epoch_seconds, from_epoch_seconds
 from matinee.operators.ranking import number_runs
-from matinee.operators.staging import materialize
+from matinee.operators.staging import materialize, stage
 from matinee.sources import files
 from matinee.sources.schemas import CSV_LAYOUTS, CSV_OPTIONS, REQUIRED_COLUMNS, SCHEMAS, CsvLayout
-from matinee.sources.store import Store
+from matinee.sources.store import Commit, Table
+
+_DAMAGED = "_damaged_record"
+_INTEGER = r"\A *([+-]?[0-9]+)(?:\.0+)? *\z"
+_DECIMAL = r"\A *([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]+)(?:[eE][+-]?[0-9]+)?) *\z"
 
 
 class MissingColumnsError(ValueError):
@@ -37,6 +41,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def read_new_files(commit: Commit, data_dir: str, name: str) -> DataFrame:
+    """The rows in those files of a table that no earlier commit to the store has taken in.
+
+    A file is known by its path, size and time. A table in CSV form is always read whole, since its
+    rows are numbered across the files.
+    """
+    spark, path = commit.store.spark, f"{data_dir}/{name}.parquet"
+    rows = read_table(spark, data_dir, name)
+    if not files.exists(spark, path):
+        return rows
+    loaded = Table(f"loaded_{name}_files", "path string, length bigint, modified bigint")
+    listed = files.data_files(spark, path)
+    new = stage(listed.join(commit.store.read(loaded), listed.columns, "left_anti"))
+    commit.append(loaded, new.frame)
+    paths = [_as_literal(file) for file in new.frame.toArrow()["path"].to_pylist()]
+    reader = spark.read.schema(SCHEMAS[name])
+    return reader.option("basePath", data_dir).parquet(*paths) if paths else rows.limit(0)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -46,29 +69,36 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; a pattern may match a single file as well.
-    literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir)
-    return reader.parquet(f"{literal_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{_as_literal(data_dir)}/{{{name}.parquet}}")
 
 
 def read_csv(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
     """Read a headered CSV file or folder by column name, under the library's names and types.
 
-    Columns may come in any order. Numbers may be padded with spaces, integers may end in ``.0``,
-    and unreadable ones become null. Only a layout with text can have line breaks inside fields, so
-    ratings files stay splittable.
+    Columns may come in any order. Numbers may be padded with spaces and integers may end in ``.0``;
+    anything else that isn't plainly a number becomes null. Text is taken as it is.
+
+    A ratings line with too few or too many fields becomes a row of nulls, and so gets quarantined.
+    In a layout with text, fields may span lines and damage can swallow other records, so there a
+    wrong number of fields or broken quoting stops the job.
     """
     has_text = any(column.data_type == "string" for column in layout.columns)
     options = CSV_OPTIONS | {"multiLine": has_text, "enforceSchema": False}
     headers = spark.read.options(**options).csv(path).columns
     require_columns(path, headers, layout.required_headers)
+    # A parser that skips unused columns wouldn't notice surplus fields.
+    options |= {"columnPruning": False, "columnNameOfCorruptRecord": _DAMAGED}
+    if has_text:
+        _require_paired_quotes(spark, path)
+        options |= {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
 
     def typed(header: str, name: str, data_type: str) -> Column:
-        text = F.col(header) if header in headers else F.lit(None)
-        if data_type in ("int", "bigint"):
-            text = F.regexp_replace(text, r"\.0+ *$", "")
+        text = F.when(F.col(_DAMAGED).isNull(), F.col(header) if header in headers else None)
+        if data_type != "string":
+            text = F.regexp_extract(text, _DECIMAL if data_type == "double" else _INTEGER, 1)
         return text.try_cast(data_type).alias(name)
 
-    fields = StructType([StructField(header, StringType()) for header in headers])
+    fields = StructType([StructField(header, StringType()) for header in [*headers, _DAMAGED]])
     rows = spark.read.options(**options).schema(fields).csv(path)
     return rows.select(*(typed(*column) for column in layout.columns))
 
@@ -87,14 +117,27 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> Da
     return spark.createDataFrame(table, declared).coalesce(1)
 
 
+def _as_literal(path: str) -> str:
+    """A pattern that matches only this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def _check_parquet_columns(spark: SparkSession, path: str, name: str) -> None:
     if name in REQUIRED_COLUMNS:
         require_columns(path, spark.read.parquet(path).columns, REQUIRED_COLUMNS[name])
 
 
+def _require_paired_quotes(spark: SparkSession, path: str) -> None:
+    """A quote that is never closed would silently make the rest of its file one field."""
+    n_quotes = F.sum(F.regexp_count("value", F.lit('"'))).alias("n_quotes")
+    by_file = spark.read.text(path).groupBy("_metadata.file_path").agg(n_quotes)
+    if damaged := by_file.where("n_quotes % 2 = 1").first():
+        raise ValueError(f"{damaged.file_path} has an unclosed quote.")
+
+
 def _read_csv_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     layout = CSV_LAYOUTS[name]
-    path = Store(spark, data_dir).location(layout.file_name) or f"{data_dir}/{layout.file_name}"
+    path = f"{data_dir}/{layout.file_name}"
     if not files.exists(spark, path):
         raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {layout.file_name}.")
     rows = read_csv(spark, path, layout)

@@ -2,9 +2,10 @@
 
 import pytest
 
-from matinee.plans import exploration, exploration_sql, ingest, preparation
+from matinee.plans import exploration, exploration_sql, ingest, preparation, upkeep
 from matinee.plans.dataset_sql import VALID
 from matinee.sources.store import Store
+from matinee.streaming import ratings
 from tests.comparing import assert_matches_sql, assert_rows, plan_of, read_json, run_sql
 
 
@@ -36,6 +37,46 @@ def test_the_split_is_written_with_its_counts(spark, sample_dir, tmp_path):
     assert counts == {"n_train": split.count() // 2, "n_test": (split.count() + 1) // 2}
 
 
+@pytest.mark.job("rating_matrix_build")
+def test_the_matrix_is_written_with_its_id_maps_and_shape(result, outputs):
+    cells = result.to_pandas()
+    users = cells[["user_id", "user_idx"]].drop_duplicates().to_numpy().tolist()
+    movies = cells[["movie_id", "item_idx"]].drop_duplicates().to_numpy().tolist()
+    assert_rows(outputs.latest("user_index"), users)
+    assert_rows(outputs.latest("movie_index"), movies)
+    shape = len(users), len(movies), len(cells), len(cells) / (len(users) * len(movies))
+    assert_rows([row.values() for row in read_json(outputs, "report.json")], [shape])
+
+
+@pytest.mark.job("ratings_sparse_filter")
+def test_the_sparse_filter_reports_what_remains(result, outputs):
+    (report,), kept = read_json(outputs, "report.json"), result.to_pandas()
+    counts = report["n_ratings"], report["n_users"], report["n_movies"]
+    assert counts == (len(kept), kept["user_id"].nunique(), kept["movie_id"].nunique())
+
+
+@pytest.mark.job("catalog_merge_feed")
+def test_revisions_without_a_movie_are_quarantined_once(outputs, data_dir):
+    sql = "SELECT DISTINCT revision_id, 'missing_movie' FROM movie_feed WHERE movie_id IS NULL"
+    rejected = outputs.read(upkeep.REJECTED_REVISIONS).select("revision_id", "reason")
+    assert rejected.count() > 0
+    assert_rows(rejected, run_sql(data_dir, sql))
+
+
+@pytest.mark.parametrize(
+    "table",
+    [
+        pytest.param(ratings.QUARANTINE, marks=pytest.mark.job("stream_ratings_ingest")),
+        pytest.param(upkeep.REJECTED_RATINGS, marks=pytest.mark.job("ratings_merge_edits")),
+    ],
+    ids=["stream", "merge"],
+)
+def test_invalid_ratings_are_quarantined_once(outputs, data_dir, table):
+    sql = f"WITH {VALID} SELECT rating_id FROM ratings EXCEPT SELECT rating_id FROM valid"
+    rejected = outputs.read(table).where("reason IS NOT NULL").select("rating_id")
+    assert_rows(rejected, run_sql(data_dir, sql))
+
+
 def test_the_approximate_profile_is_close(spark, data_dir):
     valid = run_sql(data_dir, f"WITH {VALID} FROM valid").to_pandas()
     months = valid["rated_at"].dt.strftime("%Y-%m").fillna("unknown")

@@ -1,8 +1,11 @@
 """Reading inputs, and outputs that survive stops and repeated runs."""
 
 from datetime import datetime
+from pathlib import Path
 
+import pandas as pd
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
@@ -13,7 +16,13 @@ from matinee.session import settings
 from matinee.sources import store as store_module
 from matinee.sources.schemas import CSV_LAYOUTS
 from matinee.sources.store import Store, Table
-from matinee.sources.tables import MissingColumnsError, read_table, small_table, stream_table
+from matinee.sources.tables import (
+    MissingColumnsError,
+    read_new_files,
+    read_table,
+    small_table,
+    stream_table,
+)
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.sample_data import START, sample_tables, write_tables
 
@@ -64,10 +73,54 @@ def test_upserts_and_deletes_read_the_same_before_and_after_compaction(
         expected[changed] = step
         expected.pop(deleted, None)
         assert_rows(store.read(PRICES), expected.items())
-    assert len(store.versions(PRICES.name)) == 2
+    kinds = [folder.rpartition("-")[2] for folder in store.versions(PRICES.name)]
+    assert kinds == ["full", "merged", "changes"]
     assert_rows(store.lookup(PRICES, prices(spark, (-2, 0), (3, 0), (4, 0))), [(-2, 3), (4, 4)])
 
 
+def test_small_deliveries_read_and_rewrite_only_what_they_touch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "COMPACT_AFTER", 3)
+    everything = spark.range(0, 80_000, numPartitions=8).selectExpr("id AS item", "id AS price")
+    store = Store(spark, str(tmp_path)).publish({PRICES.name: everything})
+    (first_version,) = store.versions(PRICES.name)
+    for step in range(7):
+        with store.commit() as commit:
+            commit.upsert(PRICES, prices(spark, (step, -step)), prices(spark, (10 + step, 0)))
+        assert store.versions(PRICES.name)[0] == first_version
+        assert len(store.versions(PRICES.name)) <= 3
+    with pytest.raises(ValueError, match="kept up by changes"):
+        store.latest(PRICES.name)
+    # The pages of six of the eight files are wrecked for the test; their footers stay readable.
+    for file in sorted(Path(first_version).glob("*.parquet"))[1:-1]:
+        file.write_bytes(b"PAR1" + bytes(500) + file.read_bytes()[504:])
+    wanted = prices(spark, (3, 0), (10, 0), (79_999, 0))
+    assert_rows(store.lookup(PRICES, wanted), [(3, -3), (79_999, 79_999)])
+    with pytest.raises(Py4JJavaError):
+        store.read(PRICES).collect()
+
+
+def test_a_marker_without_its_token_shows_nothing_and_is_reported(spark, tmp_path):
+    store = Store(spark, str(tmp_path)).publish({"a": spark.range(1)})
+    (tmp_path / "_commits" / "0000000001").touch()
+    with pytest.raises(RuntimeError, match="0000000001"):
+        store.publish({"a": spark.range(2)})
+    assert store.last_commit() == 0 and store.latest("a").count() == 1
+
+
+def test_a_merge_reads_each_delivered_file_once(spark, tmp_path):
+    output, tables = str(tmp_path / "out"), sample_tables()
+    folder = write_tables(tmp_path / "data 100%", **tables)
+    before = rows_of(upkeep.ratings_merge_edits(spark, folder, output))
+    write_tables(Path(folder), ratings=[(10**9, 77_777, 1, 4.0, None)])
+    with pytest.raises(InterruptedError), Store(spark, output).commit() as abandoned:
+        assert read_new_files(abandoned, folder, "ratings").count() == 1
+        assert read_new_files(abandoned, folder, "rating_edits").isEmpty()
+        raise InterruptedError
+    after = upkeep.ratings_merge_edits(spark, folder, output)
+    assert_rows(after, [*before, (77_777, 1, 4.0, "kept")])
+    assert spark.read.parquet(*Store(spark, output).versions("ratings")[-2:]).count() == 1
+
+
 def test_a_table_is_compacted_once_its_changes_outweigh_it(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     for n_items in (1, 2000, 1):
@@ -111,6 +164,35 @@ def test_csv_tables_are_read_by_header_and_the_first_line_of_a_pair_wins(spark,
     assert_rows(movies, [(7, None, None, "Saga|Two\nLines"), (8, None, None, None)])
 
 
+def test_damaged_csv_ratings_are_quarantined(spark, tmp_path):
+    # The damage in this file is made up for the test.
+    lines = ["userId,movieId,rating,timestamp", "1,2,3,5,1000", "1,3,4d,1", "1,4,4", "1,5,4e0,1"]
+    (tmp_path / "ratings.csv").write_text("\n".join([*lines, "1L,6,4,1", '1,"7,4,1', "1,8,2.5,"]))
+    data = Dataset(spark, str(tmp_path))
+    assert_rows(data.first_ratings, [(1, 5, 4.0), (1, 8, 2.5)])
+    reasons = dict.fromkeys([1, 3, 5, 6], "missing_user") | {2: "missing_rating"}
+    assert_rows(data.quarantine.select("rating_id", "reason"), reasons.items())
+
+
+# The damage in these lines is made up for the test.
+@pytest.mark.parametrize(
+    "damaged",
+    ['2,"B,1999,Saga', '2,B,1999,"Saga', '2,B,,"Saga\n5,E,,"Saga', "2,B,C,1999,Saga", "2,B"],
+)
+def test_a_damaged_csv_catalog_stops_the_job(spark, tmp_path, damaged):
+    lines = ["movieId,title,year,genres", "1,A,1999,Saga", damaged, "3,C,1999,Saga", "4,D,,Saga"]
+    (tmp_path / "movies.csv").write_text("\n".join(lines))
+    with pytest.raises((ValueError, Py4JJavaError), match="movies.csv"):
+        read_table(spark, str(tmp_path), "movies").select("movie_id").collect()
+
+
+def test_an_export_leaves_files_that_are_not_its_own_alone(spark, sample_dir, tmp_path):
+    (tmp_path / "movies.csv").write_text("movieId\n1\n")
+    with pytest.raises(FileExistsError, match="not an earlier export"):
+        ingest.dataset_export_csv(spark, sample_dir, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["movies.csv"]
+
+
 def test_an_export_is_an_exact_data_folder_and_a_rerun_replaces_it(spark, sample_dir, tmp_path):
     for _ in range(2):
         ingest.dataset_export_csv(spark, sample_dir, str(tmp_path))
@@ -119,6 +201,9 @@ def test_an_export_is_an_exact_data_folder_and_a_rerun_replaces_it(spark, sample
         assert_rows(exported.table(name).fillna(""), original.table(name).fillna(""))
     firsts = [ratings_dedupe(spark, data.data_dir) for data in (exported, original)]
     assert_rows(*(rows.drop("rating_id", "n_submissions") for rows in firsts))
+    plain = pd.concat(map(pd.read_csv, (tmp_path / "ratings.csv").rglob("*.csv")))
+    assert list(plain) == ["userId", "movieId", "rating", "timestamp"]
+    assert len(plain) == firsts[1].count()
 
 
 def test_each_kind_of_bad_line_gets_its_status(spark, tmp_path):

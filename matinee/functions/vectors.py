@@ -1,7 +1,9 @@
-"""Dense vectors held in ``array<double>`` columns."""
+"""Dense vectors held in ``array<double>`` columns, and sparse ones for MLlib."""
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 
 def total(vector: Column | str) -> Column:
@@ -32,3 +34,18 @@ def weighted_sum(vector: str, weight: str, size: int) -> Column:
     """
     sums = ", ".join(f"coalesce(sum(`{weight}` * `{vector}`[{i}]), 0D)" for i in range(size))
     return F.expr(f"CAST(array({sums}) AS ARRAY<DOUBLE>)")
+
+
+def sparse_vector(size: int, index: Column, value: Column) -> Column:
+    """Aggregate: a group's values, each at its own index, as one of MLlib's sparse vectors."""
+    entry = F.struct(index.cast("int").alias("index"), value.alias("value"))
+    entries = F.sort_array(F.collect_list(entry))
+    # SQL has no constructor for these vectors, but it can parse their stored form without Python.
+    stored_form = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        entries["index"].alias("indices"),
+        entries["value"].alias("values"),
+    )
+    schema = StructType([StructField("vector", VectorUDT())])
+    return F.from_json(F.to_json(F.struct(stored_form.alias("vector"))), schema)["vector"]

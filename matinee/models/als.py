@@ -1,40 +1,94 @@
-"""Factor models that learn from the filled cells only, by MLlib's alternating least squares."""
+"""Factor models that learn from the filled cells only, by alternating least squares.
+
+With the users' factors fixed, a movie's are the solution of a small linear system that is a sum
+over its raters, and the other way round. Spark adds those sums up before the shuffle, so a hit
+movie gets one vector like any other, and no task ever holds its raters. MLlib's ALS would.
+"""
+
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.numeric import TIE_SCALE, clip_prediction, hash_bucket, tie_key
-from matinee.functions.vectors import dot, weighted_sum
+from matinee.functions.numeric import TIE_SCALE, clip_prediction, tie_key
+from matinee.functions.vectors import dot, norm, scaled
 from matinee.models import LIST_SIZE
 from matinee.models.biases import BiasModel
-from matinee.operators.arrays import as_matrix, flat, locate
+from matinee.operators.arrays import as_matrix, as_vectors, flat, locate
+from matinee.operators.cleaning import PAIR
 from matinee.operators.joins import attach
-from matinee.operators.matrix import RatingMatrix, index_ids
-from matinee.operators.ranking import number_rows
+from matinee.operators.linalg import inner_products
+from matinee.operators.matrix import RatingMatrix
 from matinee.operators.splitting import SEED
 from matinee.operators.staging import Staged, materialize, stage
 from matinee.operators.tiles import CandidateBlocks
-from matinee.session import parallelism, tile_bytes
 from matinee.sources.tables import small_table
 
-# A typical user has a dozen ratings, which support only a few factors.
-OBSERVED_FACTORS, OBSERVED_REGULARIZATION = 8, 0.2
-ACTIVITY_FACTORS, ACTIVITY_REGULARIZATION, ACTIVITY_CONFIDENCE = 8, 1.0, 10.0
-N_ITERATIONS = 8
 
-# What a rating takes in one of MLlib's blocks, and the fewest that are worth a block of their own.
-_RATING_BYTES = 64
-_MIN_BLOCK_RATINGS = 100_000
+@dataclass(frozen=True)
+class AlternatingFit:
+    """``n_iterations`` rounds of solving for all users and then for all movies.
+
+    A vector's squared length is penalized by ``regularization`` for each of its ratings. With a
+    ``confidence``, empty cells count as zeros, and filled ones that many times more.
+    """
+
+    # A typical user has a dozen ratings, which support only a few factors.
+    n_factors: int = 8
+    regularization: float = 0.2
+    n_iterations: int = 8
+    confidence: float | None = None
+
+    def factorize(self, cells: DataFrame) -> tuple[DataFrame, Staged]:
+        """The ``factors`` of users and of movies whose products approach the cells' ``value``."""
+        if min(self.n_factors, self.n_iterations) < 1 or self.regularization <= 0:
+            raise ValueError("Factors, iterations and regularization must all be positive.")
+        cells = materialize(cells.select(*PAIR, "value"), columnar=True)
+        draws = [F.xxhash64(F.lit(SEED), F.lit(i), "movie_id") for i in range(self.n_factors)]
+        noise = F.array(*draws).cast("array<double>")
+        start = scaled(noise, 1 / norm(noise))
+        movies = stage(cells.select("movie_id").distinct().withColumn("factors", start))
+        for _ in range(self.n_iterations):
+            users = self._solve(cells, "user_id", movies, "movie_id")
+            movies = self._solve(cells, "movie_id", users, "user_id")
+        return users.frame, movies
+
+    def _solve(self, cells: DataFrame, key: str, others: Staged, other_key: str) -> Staged:
+        """The best ``factors`` for each ``key``, given those of the other side."""
+        k, factors = self.n_factors, F.col("factors")
+        regularization, confidence = self.regularization, self.confidence
+        if confidence is not None:
+            of_all_cells = inner_products(others.frame, factors, factors, (k, k))
+
+        @F.arrow_udf("array<double>")
+        def solution(sums: pa.Array, counts: pa.Array) -> pa.Array:
+            left, right = np.split(as_matrix(sums).reshape(-1, k, k + 1), [k], axis=2)
+            if confidence is not None:
+                left, right = of_all_cells + confidence * left, (1 + confidence) * right
+            penalty = regularization * flat(counts)[:, None, None] * np.eye(k)
+            return as_vectors(np.linalg.solve(left + penalty, right)[:, :, 0])
+
+        both_sides = F.array_append(factors, F.col("value"))
+        equations = F.flatten(F.transform(factors, lambda factor: scaled(both_sides, factor)))
+        sums = vector_to_array(Summarizer.sum(array_to_vector(equations)))
+        return stage(
+            attach(cells, others, other_key)
+            .groupBy(key)
+            .agg(sums.alias("sums"), F.count("*").alias("count"))
+            .select(key, solution("sums", "count").alias("factors"))
+        )
+
+
+ON_RATINGS = AlternatingFit()
+ON_ACTIVITY = AlternatingFit(regularization=1.0, confidence=10.0)
 
 
 def predict_from_observed(
-    matrix: RatingMatrix,
-    pairs: DataFrame,
-    n_factors: int = OBSERVED_FACTORS,
-    regularization: float = OBSERVED_REGULARIZATION,
+    matrix: RatingMatrix, pairs: DataFrame, fit: AlternatingFit = ON_RATINGS
 ) -> DataFrame:
     """Add ``predicted`` and ``is_cold``: offsets, plus factors for what they leave unexplained.
 
@@ -45,7 +99,7 @@ def predict_from_observed(
     if matrix.n_cells:
         residual = F.col("rating") - F.col("baseline")
         residuals = biases.with_baseline(matrix.cells).withColumn("value", residual)
-        users, movies = _factorize(matrix, residuals, ALS(rank=n_factors, regParam=regularization))
+        users, movies = fit.factorize(residuals)
         with_users = scored.join(users.toDF("user_id", "user_factors"), "user_id", "left")
         scored = attach(with_users, movies, "movie_id", "left")
         interaction = F.coalesce(dot("user_factors", "factors"), interaction)
@@ -54,18 +108,13 @@ def predict_from_observed(
 
 
 def recommend_from_activity(
-    matrix: RatingMatrix,
-    n: int = LIST_SIZE,
-    n_factors: int = ACTIVITY_FACTORS,
-    regularization: float = ACTIVITY_REGULARIZATION,
-    confidence: float = ACTIVITY_CONFIDENCE,
+    matrix: RatingMatrix, n: int = LIST_SIZE, fit: AlternatingFit = ON_ACTIVITY
 ) -> DataFrame:
     """The ``n`` unrated movies that each user is likeliest to watch, whatever stars they give."""
     if not matrix.n_cells:
         schema = "user_id bigint, rank int, movie_id bigint, score double"
         return small_table(matrix.rows.sparkSession, [], schema)
-    estimator = ALS(implicitPrefs=True, alpha=confidence, rank=n_factors, regParam=regularization)
-    users, movies = _factorize(matrix, matrix.cells.withColumn("value", F.lit(1.0)), estimator)
+    users, movies = fit.factorize(matrix.cells.withColumn("value", F.lit(1.0)))
 
     def scorer(block: pa.RecordBatch):
         movie_ids, factors = flat(block["movie_id"]), as_matrix(block["factors"])
@@ -81,45 +130,3 @@ def recommend_from_activity(
     blocks = CandidateBlocks.of(movies, "movie_id")
     lists = blocks.top(queries, "user_id", scorer, n, high_ids_first=False)
     return lists.withColumn("score", tie_key(F.col("score")) / TIE_SCALE)
-
-
-def _factorize(matrix: RatingMatrix, cells: DataFrame, estimator: ALS) -> tuple[DataFrame, Staged]:
-    """The ``factors`` of users and of movies for the cells' ``value``.
-
-    MLlib wants 32-bit ids and keeps all ratings of an item in one task. So ids are renumbered, and
-    a movie with more raters than a task should hold becomes several items, whose factors are put
-    together again afterwards.
-    """
-    spark = cells.sparkSession
-    block_ratings = max(tile_bytes(spark) // _RATING_BYTES, 1)
-    n_blocks = max(
-        matrix.n_cells // block_ratings + 1,
-        min(parallelism(spark), matrix.n_cells // _MIN_BLOCK_RATINGS + 1),
-    )
-    pieces = (
-        matrix.movies.frame.where(F.col("n_raters") > 0)
-        .select("movie_id", F.ceil(F.col("n_raters") / block_ratings).alias("n_pieces"))
-        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
-    )
-    items = number_rows(pieces, ["movie_id", "piece"], "id")
-    users = index_ids(matrix.cells, "user_id", "id")
-    first_items = items.where(F.col("piece") == 0).withColumnRenamed("id", "first_item")
-    examples = attach(cells.join(users, "user_id"), first_items, "movie_id").select(
-        F.col("id").alias("user"),
-        (F.col("first_item") + hash_bucket(F.col("n_pieces"), "user_id")).alias("item"),
-        F.col("value").alias("rating"),
-    )
-    estimator.setNumBlocks(n_blocks).setMaxIter(N_ITERATIONS).setSeed(SEED)
-    model = estimator.fit(materialize(examples))
-
-    # Pieces that each saw part of the audience add up; pieces that each estimate a rating average.
-    share = F.lit(1.0) if estimator.getImplicitPrefs() else 1 / F.col("n_pieces")
-    movie_factors = (
-        model.itemFactors.join(items.withColumn("share", share), "id")
-        .groupBy("movie_id")
-        .agg(weighted_sum("features", "share", model.rank).alias("factors"))
-    )
-    user_factors = model.userFactors.join(users, "id").select(
-        "user_id", F.col("features").cast("array<double>").alias("factors")
-    )
-    return materialize(user_factors), stage(movie_factors)

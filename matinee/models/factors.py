@@ -1,5 +1,6 @@
 """The latent factor model: a truncated SVD of the mean-centred rating matrix."""
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -13,30 +14,26 @@ from matinee.functions.numeric import (
     LOWEST_PREDICTION,
     clip_prediction,
 )
-from matinee.functions.vectors import dot, norm, weighted_sum
+from matinee.functions.vectors import dot, norm, sparse_vector, weighted_sum
 from matinee.models import LIST_SIZE, N_FACTORS
 from matinee.operators.arrays import as_matrix, as_vectors, flat, locate
 from matinee.operators.cleaning import PAIR
 from matinee.operators.cooccurrence import movies_per_block
-from matinee.operators.joins import attach
-from matinee.operators.linalg import (
-    descending_eigenpairs,
-    leading_eigenpairs,
-    principal_coordinates,
-)
+from matinee.operators.joins import attach, matching
+from matinee.operators.linalg import principal_coordinates, truncated_svd
 from matinee.operators.matrix import RatingMatrix
+from matinee.operators.nearest import nearest_vectors
+from matinee.operators.ranking import number_rows
 from matinee.operators.splitting import sample_users
-from matinee.operators.staging import Staged, held_by, materialize, stage
+from matinee.operators.staging import Staged, materialize, stage
 from matinee.operators.tiles import CandidateBlocks, Scorer, top_via_shortlist
 from matinee.sources.store import Commit, Store
 from matinee.sources.tables import small_table
 
-# A singular value under this share of the largest is rounding noise.
-NEGLIGIBLE_SHARE = 1e-6
 # The score, below any real one, at which seen movies fill up a list.
 _PADDING = LOWEST_PREDICTION - 1
-# An iteration over this many of the movies' products costs about as much as one over a rating.
-_PRODUCTS_PER_RATING = 4
+# The solver makes hundreds of passes, so a task of one should have enough to do.
+_PARTITION_CELLS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -45,6 +42,7 @@ class FactorModel:
 
     ``movies`` holds the leading right singular vectors as ``factors``. ``users`` holds each user's
     row times those as ``factors``, with ``user_mean``. ``energy`` is the matrix's sum of squares.
+    ``n_factors`` is how many were asked for; a small matrix has fewer.
     """
 
     users: DataFrame
@@ -52,6 +50,7 @@ class FactorModel:
     singular_values: tuple[float, ...]
     global_mean: float | None
     energy: float
+    n_factors: int
 
     @classmethod
     def fit(cls, matrix: RatingMatrix, n_factors: int = N_FACTORS) -> "FactorModel":
@@ -60,13 +59,25 @@ class FactorModel:
         users = project_users(matrix.rows, movies, len(singular_values)).withColumn(
             "user_mean", F.coalesce("user_mean", F.lit(matrix.global_mean))
         )
-        return cls(materialize(users), movies, singular_values, matrix.global_mean, matrix.energy)
+        summary = singular_values, matrix.global_mean, matrix.energy, n_factors
+        return cls(materialize(users), movies, *summary)
 
     @staticmethod
     def is_saved(store: Store) -> bool:
         """Whether a store holds a model."""
         return store.location("factor_summary") is not None
 
+    @staticmethod
+    def version(store: Store) -> str:
+        """A name for the saved model that changes with every refit."""
+        return "model-" + store.location("factor_summary").rpartition("=")[2]
+
+    @staticmethod
+    def require_factors(store: Store, n_factors: int | None) -> None:
+        """Stop if a number of factors is given, and the saved model was fitted for another."""
+        if n_factors is not None and n_factors != store.latest("factor_summary").first().n_factors:
+            raise ValueError(f"The model in {store.path} was not fitted for {n_factors} factors.")
+
     @classmethod
     def load(cls, store: Store | Commit) -> "FactorModel":
         """The model that was last written to a store, or to a commit in progress."""
@@ -78,6 +89,7 @@ class FactorModel:
             tuple(summary.singular_values),
             summary.global_mean,
             summary.energy,
+            summary.n_factors,
         )
 
     def tables(self) -> dict[str, DataFrame]:
@@ -86,10 +98,11 @@ class FactorModel:
             "singular_values": self.singular_values,
             "global_mean": self.global_mean,
             "energy": self.energy,
+            "n_factors": self.n_factors,
         }
-        schema = "singular_values array<double>, global_mean double, energy double"
+        schema = "singular_values array<double>, global_mean double, energy double, n_factors int"
         return {
-            "user_factors": self.users,
+            "user_factors": self.users.sortWithinPartitions("user_id"),
             "movie_factors": self.movies.frame,
             "factor_summary": small_table(self.users.sparkSession, [summary], schema),
         }
@@ -120,6 +133,10 @@ class FactorModel:
         schema = "component int, singular_value double, energy_share double"
         return small_table(self.users.sparkSession, rows, schema)
 
+    def for_users(self, users: DataFrame) -> "FactorModel":
+        """The model with only the users that occur in a table, so that no others are read."""
+        return replace(self, users=matching(self.users, users, ["user_id"]))
+
     def with_factors(self, pairs: DataFrame) -> DataFrame:
         """The pairs that the model knows, with the columns that ``score`` reads."""
         users = self.users.withColumnRenamed("factors", "user_factors")
@@ -182,6 +199,11 @@ class FactorModel:
         floor, scorer = _length_quantile(listed, 1 - recall), _scorer(pad_with_seen=False)
         return self._head_first(floor, queries, "user_id", scorer, is_final=F.lit(True))
 
+    def similar_movies(self, n: int = LIST_SIZE, movie_ids: DataFrame | None = None) -> DataFrame:
+        """The ``n`` nearest others in the factor space, of every movie or of the ones listed."""
+        movies = self.movies.frame
+        return nearest_vectors(movies, "movie_id", "factors", "similar_movie_id", n, movie_ids)
+
     def fold_in(self, newcomers: RatingMatrix) -> "FactorModel":
         """The same movie factors for other users, who are projected on them without refitting.
 
@@ -221,27 +243,32 @@ class FactorModel:
 def decompose(matrix: RatingMatrix, n_factors: int) -> tuple[tuple[float, ...], Staged]:
     """The leading singular values, fewer than the matrix's smaller side, and the movies' factors.
 
-    The factors are the eigenvectors of the movies' products with each other, which Spark sums in
-    one pass over the ratings. If they fit one tile they are solved directly. Otherwise the vectors
-    are iterated as tables: against the products, or against the ratings if those may be fewer.
+    The solver holds about three numbers per movie and factor in one place, whatever the number of
+    users. Factors beyond the matrix's rank, and those of movies with an empty column, are zero.
     """
     if n_factors < 1:
         raise ValueError(f"n_factors must be at least 1, not {n_factors}.")
     rank = max(matrix.smaller_side(at_most=n_factors + 1) - 1, 0)
-    if matrix.movies.n_rows <= movies_per_block(matrix.spark):
-        solve = _solve_directly
-    elif matrix.movies.n_rows**2 <= _PRODUCTS_PER_RATING * matrix.n_cells:
-        solve = _iterate_on_products
-    else:
-        solve = _iterate_on_ratings
-    eigenvalues, vectors = solve(matrix, max(rank, 1))
-    found = np.sqrt(np.maximum(eigenvalues[:rank], 0.0))
-    found = found[found > NEGLIGIBLE_SHARE * found.max(initial=0.0)].tolist()
-    padded = F.concat(F.slice("vector", 1, len(found)), _zeros(rank - len(found)))
-    movies = matrix.movies.frame.join(vectors, "movie_id", "left").select(
-        "movie_id", F.coalesce(padded, _zeros(rank)).alias("factors")
+    movie_ids = matrix.movies.frame.select("movie_id")
+    if not rank or not matrix.energy:
+        return (0.0,) * rank, stage(movie_ids.withColumn("factors", _zeros(rank)))
+    rated = matrix.movies.frame.where(F.col("centered_norm") > 0).select("movie_id")
+    columns = stage(number_rows(rated, ["movie_id"], "column"))
+    rows = (
+        attach(matrix.cells.where(F.col("centered") != 0), columns, "movie_id")
+        .repartition(math.ceil(matrix.n_cells / _PARTITION_CELLS), "user_id")
+        .groupBy("user_id")
+        .agg(sparse_vector(columns.n_rows, F.col("column"), F.col("centered")).alias("row"))
+    )
+    values, vectors = truncated_svd(rows.select("row"), columns.n_rows, rank)
+    padding = (0, rank - len(values))
+    factors = as_vectors(np.pad(vectors, ((0, 0), padding)))
+    solved = pa.table({"column": np.arange(columns.n_rows), "factors": factors})
+    by_id = columns.frame.join(matrix.spark.createDataFrame(solved), "column")
+    movies = movie_ids.join(by_id, "movie_id", "left").select(
+        "movie_id", F.coalesce("factors", _zeros(rank)).alias("factors")
     )
-    return (*found, *[0.0] * (rank - len(found))), stage(movies)
+    return tuple(np.pad(values, padding).tolist()), stage(movies)
 
 
 def project_users(cells: DataFrame, movies: DataFrame | Staged, rank: int) -> DataFrame:
@@ -291,42 +318,3 @@ def _length_quantile(rows: DataFrame, share: float) -> float:
 
 def _zeros(size: int) -> Column:
     return F.array_repeat(F.lit(0.0), size)
-
-
-def _solve_directly(matrix: RatingMatrix, rank: int) -> tuple[np.ndarray, DataFrame]:
-    movies = matrix.centered_cosines.frame.where(F.col("norm") > 0).toArrow().sort_by("movie_id")
-    movie_ids, norms = movies["movie_id"].to_numpy(), movies["norm"].to_numpy()
-    cosines = np.zeros((len(movies), len(movies)))
-    neighbors = locate(movie_ids, movies["neighbor_ids"].combine_chunks())
-    cosines[neighbors] = flat(movies["similarities"].combine_chunks())
-    values, vectors = descending_eigenpairs(cosines * np.outer(norms, norms))
-    leading = pa.table({"movie_id": movie_ids, "vector": as_vectors(vectors[:, :rank])})
-    return values[:rank], matrix.spark.createDataFrame(leading)
-
-
-def _iterate_on_products(matrix: RatingMatrix, rank: int) -> tuple[np.ndarray, DataFrame]:
-    neighbors = F.inline(F.arrays_zip("neighbor_ids", "similarities"))
-    cosines = matrix.centered_cosines.frame.select("movie_id", "norm", neighbors)
-    norms = matrix.movies.frame.select("movie_id", "centered_norm")
-    product = F.col("norm") * F.col("similarities") * F.col("centered_norm")
-
-    def multiply(vectors: DataFrame, width: int) -> DataFrame:
-        of_neighbors = vectors.join(norms, "movie_id").withColumnRenamed("movie_id", "neighbor_ids")
-        return (
-            attach(cosines, of_neighbors, "neighbor_ids")
-            .withColumn("product", product)
-            .groupBy("movie_id")
-            .agg(weighted_sum("vector", "product", width).alias("vector"))
-        )
-
-    return leading_eigenpairs(multiply, matrix.movies.frame, "movie_id", rank)
-
-
-def _iterate_on_ratings(matrix: RatingMatrix, rank: int) -> tuple[np.ndarray, DataFrame]:
-    with held_by(matrix.cells.drop("rating"), "user_id", matrix.n_cells) as cells:
-
-        def there_and_back(vectors: DataFrame, width: int) -> DataFrame:
-            users = project_users(cells, vectors.withColumnRenamed("vector", "factors"), width)
-            return project_movies(cells, users, width).withColumnRenamed("factors", "vector")
-
-        return leading_eigenpairs(there_and_back, matrix.movies.frame, "movie_id", rank)

@@ -69,13 +69,15 @@ class ItemNeighbors:
         movies = stage(matrix.movie_cosines(centered=False)) if is_raw else matrix.centered_cosines
         return cls(matrix, movies, n_neighbors, variant)
 
-    def similar_movies(self, n: int = LIST_SIZE) -> DataFrame:
-        """Every movie's ``n`` most similar others, by signed similarity.
+    def similar_movies(self, n: int = LIST_SIZE, movie_ids: DataFrame | None = None) -> DataFrame:
+        """The ``n`` most similar others of every movie, or of the ones listed, by signed value.
 
         Unrelated movies count as 0 and so come before opposed ones. They are only looked up for
         short lists, and only as many of the highest ids as are sure to fill them.
         """
         movies, pair = self.movies.frame, ["movie_id", "similar_movie_id"]
+        if movie_ids is not None:
+            movies = movies.join(movie_ids, "movie_id", "left_semi")
         links = (
             movies.select("movie_id", F.inline(F.arrays_zip("neighbor_ids", "similarities")))
             .toDF(*pair, "similarity")
@@ -86,7 +88,7 @@ class ItemNeighbors:
         is_short = F.col("similarities").isNull() | (n_alike <= n)
         short = stage(movies.where(is_short).select("movie_id", reach.alias("reach")))
         if short.n_rows:
-            ids = movies.select(F.col("movie_id").alias("similar_movie_id"))
+            ids = self.movies.frame.select(F.col("movie_id").alias("similar_movie_id"))
             places = short.frame.withColumn("place", F.explode(F.sequence(F.lit(0), "reach")))
             links = links.unionByName(
                 attach(places, number_rows(ids, [F.desc("similar_movie_id")], "place"), "place")

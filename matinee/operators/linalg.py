@@ -1,25 +1,50 @@
 """Linear algebra on tall matrices, held as one vector per row.
 
-Only matrices whose both sides are as short as those vectors ever leave the executors.
+The rows never leave the executors. Only results with a side as short as the number of factors do.
 """
 
-import logging
-from collections.abc import Callable, Iterator
+import threading
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.arrays import as_matrix, as_vectors
 from matinee.operators.staging import materialize
 
-logger = logging.getLogger(__name__)
+# A singular value under this share of the largest is rounding noise.
+NEGLIGIBLE_SHARE = 1e-6
 
-# An eigenpair counts as found when its residual is this small next to the largest eigenvalue.
-RESIDUAL_TOLERANCE = 1e-11
-MAX_ITERATIONS = 300
-_DEPENDENT_BELOW = 1e-10
+# MLlib's eigensolver keeps its state in static fields, so a JVM can only run one at a time.
+_EIGENSOLVER = threading.Lock()
+
+
+def truncated_svd(rows: DataFrame, n_columns: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``k`` singular values and right singular vectors of a column of MLlib vectors.
+
+    This is MLlib's Lanczos method, whose every step is one distributed pass over the rows. They are
+    cached for that, and a lost partition is read again from the shared folder.
+    """
+    matrix = RowMatrix(materialize(MLUtils.convertVectorColumnsFromML(rows)), numCols=n_columns)
+    # PySpark's own handle on the rows would take them through Python.
+    cached = matrix._java_matrix_wrapper._java_model.rows().cache()
+    try:
+        with _EIGENSOLVER:
+            found = matrix.computeSVD(min(k, n_columns), rCond=NEGLIGIBLE_SHARE)
+    finally:
+        cached.unpersist(False)
+    return found.s.toArray(), with_fixed_signs(found.V.toArray())
+
+
+def with_fixed_signs(vectors: np.ndarray) -> np.ndarray:
+    """Columns turned so that the entry of largest magnitude is positive, the same on every run."""
+    if not vectors.size:
+        return vectors
+    return vectors * np.sign(vectors[np.abs(vectors).argmax(axis=0), np.arange(vectors.shape[1])])
 
 
 def inner_products(
@@ -58,77 +83,7 @@ def times(vector: Column | str, matrix: np.ndarray) -> Column:
 def descending_eigenpairs(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Eigenvalues, largest first, and eigenvectors as columns, signed the same way on every run."""
     values, vectors = np.linalg.eigh(symmetric)
-    if len(values):
-        vectors *= np.sign(vectors[np.abs(vectors).argmax(axis=0), np.arange(len(values))])
-    return values[::-1], vectors[:, ::-1]
-
-
-def leading_eigenpairs(
-    apply: Callable[[DataFrame, int], DataFrame], ids: DataFrame, key: str, k: int
-) -> tuple[np.ndarray, DataFrame]:
-    """The ``k`` leading eigenpairs of a positive semi-definite matrix too large to form.
-
-    This is Knyazev's locally optimal block conjugate gradient method. ``apply(rows, width)``
-    multiplies the matrix by the tall matrix with the columns ``key`` and ``vector``, and is called
-    once per iteration. If the matrix has a rank under ``k``, fewer pairs come back.
-    """
-
-    def with_image(rows: DataFrame, width: int) -> DataFrame:
-        image = apply(rows.select(key, "vector"), width).withColumnRenamed("vector", "new_image")
-        return materialize(
-            rows.join(image, key).select(
-                key,
-                F.concat("basis", "vector").alias("basis"),
-                F.concat("image", "new_image").alias("image"),
-            )
-        )
-
-    block = k + max(k // 2, 8)
-    noise = F.transform(F.sequence(F.lit(1), F.lit(block)), lambda j: F.xxhash64(key, j) / 2.0**63)
-    nothing = F.array().cast("array<double>")
-    # Starting in the matrix's range keeps the rows of its zero columns exactly zero.
-    start = apply(ids.select(key, noise.alias("vector")), block)
-    state = with_image(materialize(start.withColumns({"basis": nothing, "image": nothing})), block)
-    width, n_kept = block, 0
-    for iteration in range(MAX_ITERATIONS):
-        both = F.concat("basis", "image")
-        products = inner_products(state, F.col("basis"), both, (width, 2 * width))
-        overlaps, energies = np.hsplit(products, 2)
-        # The basis ends with the residuals of the previous iteration.
-        residuals = np.sqrt(np.diag(overlaps)[width - n_kept :][:k])
-        values, ritz, momentum = _rayleigh_ritz(overlaps, energies, block, n_kept)
-        logger.debug("Iteration %d: largest residual %g", iteration, residuals.max(initial=0))
-        if not len(values) or (n_kept and residuals.max() <= RESIDUAL_TOLERANCE * values[0]):
-            return values[:k], state.select(key, times("basis", ritz[:, :k]).alias("vector"))
-        carried = np.hstack([ritz, momentum])
-        step = {
-            "basis": times("basis", carried),
-            "image": times("image", carried),
-            "vector": times(both, np.vstack([-ritz * values, ritz])),
-        }
-        n_kept, width = len(values), carried.shape[1] + len(values)
-        state = with_image(materialize(state.withColumns(step)), n_kept)
-    raise RuntimeError(f"The eigenvectors did not converge in {MAX_ITERATIONS} iterations.")
-
-
-def _rayleigh_ritz(
-    overlaps: np.ndarray, energies: np.ndarray, block: int, n_previous: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The best eigenpairs within a basis, and the directions in which they have just moved.
-
-    Vectors are returned as coefficients of the basis, whose first ``n_previous`` columns are the
-    previous estimates. Columns that depend on the others are ignored.
-    """
-    norms = np.sqrt(np.diag(overlaps))
-    scale = np.divide(1.0, norms, out=np.zeros_like(norms), where=norms > 0)
-    spread, axes = np.linalg.eigh(overlaps * np.outer(scale, scale))
-    independent = spread > _DEPENDENT_BELOW
-    orthonormal = scale[:, None] * axes[:, independent] / np.sqrt(spread[independent])
-    projected = orthonormal.T @ energies @ orthonormal
-    values, vectors = descending_eigenpairs((projected + projected.T) / 2)
-    ritz, others = np.hsplit(orthonormal @ vectors, [block])
-    moved, _ = np.linalg.qr(others.T @ overlaps[:, :n_previous])
-    return values[:block], ritz, others @ moved
+    return values[::-1], with_fixed_signs(vectors)[:, ::-1]
 
 
 def principal_coordinates(rows: DataFrame, vector: str, size: int, n_components: int) -> Column:

@@ -7,9 +7,10 @@ from matinee.concurrency import computed_once
 from matinee.functions.numeric import snap_to_zero
 from matinee.operators.cleaning import PAIR
 from matinee.operators.cooccurrence import column_products, with_blocks
-from matinee.operators.joins import attach
+from matinee.operators.joins import attach, matching
 from matinee.operators.ranking import first_rows, number_rows
 from matinee.operators.staging import Staged, materialize, stage
+from matinee.sources.store import Store
 
 
 class RatingMatrix:
@@ -35,11 +36,29 @@ class RatingMatrix:
             n_cells=F.count(rating),
             global_mean=F.avg(rating),
         )
-        self.spark = ratings.sparkSession
-        self.rows = staged.frame.drop("held_out")
-        self.held_out = staged.frame.select(*PAIR, F.col("held_out").alias("rating")).dropna()
-        self.n_cells: int = staged.totals["n_cells"]
-        self.global_mean: float | None = staged.totals["global_mean"]
+        self._hold(staged.frame, **staged.totals)
+
+    @classmethod
+    def load(cls, store: Store) -> "RatingMatrix":
+        """The matrix whose ``tables`` were last committed. Its cells are only read when needed."""
+        matrix = cls.__new__(cls)
+        movies = store.latest("fitted_movies")
+        n_cells, stars = movies.agg(F.sum("n_raters"), F.sum("stars")).first()
+        global_mean = stars / n_cells if n_cells else None
+        matrix._hold(store.latest("fitted_cells"), n_cells or 0, global_mean)
+        matrix.movies = _staged_movies(movies)
+        return matrix
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The outputs to publish beside a model, so that serving needs no raw ratings."""
+        cells = self._stored.sortWithinPartitions("user_id")
+        return {"fitted_cells": cells, "fitted_movies": self.movies.frame}
+
+    def _hold(self, stored: DataFrame, n_cells: int, global_mean: float | None) -> None:
+        self.spark, self._stored = stored.sparkSession, stored
+        self.rows = stored.drop("held_out")
+        self.held_out = stored.select(*PAIR, F.col("held_out").alias("rating")).dropna()
+        self.n_cells, self.global_mean = n_cells, global_mean
 
     @property
     def cells(self) -> DataFrame:
@@ -53,16 +72,15 @@ class RatingMatrix:
 
     @computed_once
     def movies(self) -> Staged:
-        """Every movie's ``n_raters`` and the lengths of its plain and its centred column."""
+        """Every movie's ``n_raters``, its ``stars``, and its plain and centred column's length."""
         rating, centered = F.col("rating"), F.col("centered")
-        return stage(
+        return _staged_movies(
             self.rows.groupBy("movie_id").agg(
                 F.count(rating).alias("n_raters"),
+                F.sum(rating).alias("stars"),
                 F.sqrt(F.sum(rating * rating)).alias("rating_norm"),
                 F.sqrt(F.sum(centered * centered)).alias("centered_norm"),
-            ),
-            most_raters=F.max("n_raters"),
-            energy=F.sum(F.col("centered_norm") ** 2),
+            )
         )
 
     @property
@@ -83,8 +101,7 @@ class RatingMatrix:
 
     def histories_of(self, users: DataFrame) -> DataFrame:
         """The histories of the users that occur in another table; unknown users have none."""
-        wanted = users.select("user_id").distinct()
-        return rating_histories(self.rows.join(wanted, "user_id", "left_semi"))
+        return rating_histories(matching(self.rows, users, ["user_id"]))
 
     def wanted_movies(self, pairs: DataFrame, *within: Column) -> DataFrame:
         """Each known user's history, with the known movies that they are paired with as ``wanted``.
@@ -157,5 +174,9 @@ def dense_corner(ratings: DataFrame, n_users: int, n_movies: int) -> DataFrame:
     )
 
 
+def _staged_movies(movies: DataFrame) -> Staged:
+    return stage(movies, most_raters=F.max("n_raters"), energy=F.sum(F.col("centered_norm") ** 2))
+
+
 def _user_summary() -> list[Column]:
     return [F.count("rating").alias("n_rated"), F.avg("rating").alias("user_mean")]

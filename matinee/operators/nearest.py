@@ -36,15 +36,20 @@ def nearest_items(
     scorer: Scorer,
     n: int,
     own_similarity: float | None = None,
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
     """Every item's ``n`` most similar: ``key``, ``rank``, ``neighbor_key`` and ``similarity``.
 
     Items with the same ``signature`` are searched for once, however many they are. An item is left
     out of its own list, unless ``own_similarity`` gives the value with which it competes there.
+    With a table of ``wanted`` keys, only those items are searched for.
     """
     leading = materialize(leading_copies(items, key, n + 1))
     blocks = CandidateBlocks.of(leading.drop("signature", "rank"), key)
     queries = leading.where(F.col("rank") == 1).drop(key, "rank")
+    if wanted is not None:
+        items = items.join(wanted, key, "left_semi")
+        queries = queries.join(items.select("signature").distinct(), "signature", "left_semi")
     lists = blocks.top(queries, "signature", scorer, n + 1, high_ids_first=True)
     shared = lists.select("signature", F.col(key).alias(neighbor_key), "score")
     similarity = F.when(F.col(key) != F.col(neighbor_key), F.col("score")).otherwise(own_similarity)
@@ -57,7 +62,14 @@ def nearest_items(
     return top_per_group(pairs, [key], order, n).select(key, "rank", neighbor_key, "similarity")
 
 
-def nearest_vectors(rows: DataFrame, key: str, vector: str, neighbor_key: str, n: int) -> DataFrame:
+def nearest_vectors(
+    rows: DataFrame,
+    key: str,
+    vector: str,
+    neighbor_key: str,
+    n: int,
+    wanted: DataFrame | None = None,
+) -> DataFrame:
     """``nearest_items`` by the cosine of dense vectors.
 
     Vectors that are null, hold a null or non-finite element, or have no length take no part, and
@@ -69,7 +81,7 @@ def nearest_vectors(rows: DataFrame, key: str, vector: str, neighbor_key: str, n
         .where(is_finite(F.col("norm")) & (F.col("norm") >= EPSILON))
         .withColumn("signature", signature(["vector"]))
     )
-    return nearest_items(materialize(usable), key, neighbor_key, _cosine_scorer, n)
+    return nearest_items(materialize(usable), key, neighbor_key, _cosine_scorer, n, wanted=wanted)
 
 
 def _cosine_scorer(candidates: pa.RecordBatch):

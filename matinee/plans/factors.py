@@ -26,9 +26,10 @@ def svd_fit(
 
     The model replaces the earlier one only once it has been loaded again and found equal.
     """
-    fitted = FactorModel.fit(Dataset(spark, data_dir).matrix, n_factors)
+    matrix = Dataset(spark, data_dir).matrix
+    fitted = FactorModel.fit(matrix, n_factors)
     with Store.for_job(spark, output_dir, "svd_fit").commit() as commit:
-        commit.replace(fitted.tables())
+        commit.replace(fitted.tables() | matrix.tables())
         saved = FactorModel.load(commit)
         if len(set(together(spark, saved.fingerprint, fitted.fingerprint))) > 1:
             raise RuntimeError("The saved factor model differs from the fitted one.")
@@ -36,12 +37,12 @@ def svd_fit(
 
 
 def svd_predict(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, n_factors: int = N_FACTORS
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, n_factors: int | None = None
 ) -> DataFrame:
     """Score each requested pair with the saved factor model, fitting one first if there is none."""
     data = Dataset(spark, data_dir)
     store = Store.for_job(spark, model_dir, "svd_predict")
-    return data.answer_pairs(saved_model(data, store, n_factors))
+    return data.answer_pairs(FactorModel.load(saved_model(data, store, n_factors)))
 
 
 def svd_recommend(
@@ -135,23 +136,44 @@ def rating_bias_fit(spark: SparkSession, data_dir: str, shrinkage: float = SHRIN
 def observed_factor_predict(
     spark: SparkSession,
     data_dir: str,
-    n_factors: int = als.OBSERVED_FACTORS,
-    regularization: float = als.OBSERVED_REGULARIZATION,
+    n_factors: int = als.ON_RATINGS.n_factors,
+    regularization: float = als.ON_RATINGS.regularization,
+    n_iterations: int = als.ON_RATINGS.n_iterations,
 ) -> DataFrame:
-    """Predict the test ratings from factors that don't mistake unrated for average."""
+    """Predict the test ratings from factors that don't mistake unrated for average.
+
+    Each of the ``n_iterations`` solves for all users and then for all movies.
+    """
     experiment = Experiment(Dataset(spark, data_dir))
-    return als.predict_from_observed(experiment.matrix, experiment.test, n_factors, regularization)
+    fit = als.AlternatingFit(n_factors, regularization, n_iterations)
+    return als.predict_from_observed(experiment.matrix, experiment.test, fit)
 
 
 def implicit_factor_recommend(
-    spark: SparkSession, data_dir: str, n: int = LIST_SIZE, n_factors: int = als.ACTIVITY_FACTORS
+    spark: SparkSession,
+    data_dir: str,
+    n: int = LIST_SIZE,
+    n_factors: int = als.ON_ACTIVITY.n_factors,
+    regularization: float = als.ON_ACTIVITY.regularization,
+    n_iterations: int = als.ON_ACTIVITY.n_iterations,
+    confidence: float = als.ON_ACTIVITY.confidence,
 ) -> DataFrame:
-    """Learn from who rated what in the train split, and list what each user is likely to watch."""
-    return als.recommend_from_activity(Experiment(Dataset(spark, data_dir)).matrix, n, n_factors)
+    """Learn from who rated what in the train split, and list what each user is likely to watch.
+
+    Each of the ``n_iterations`` solves for all users and then for all movies.
+    """
+    fit = als.AlternatingFit(n_factors, regularization, n_iterations, confidence)
+    return als.recommend_from_activity(Experiment(Dataset(spark, data_dir)).matrix, n, fit)
 
 
-def saved_model(data: Dataset, store: Store, n_factors: int = N_FACTORS) -> FactorModel:
-    """The factor model in a store. If there is none, one is fitted and saved there first."""
+def saved_model(data: Dataset, store: Store, n_factors: int | None = None) -> Store:
+    """A snapshot of a store with a factor model. If it has none, one is fitted and saved first.
+
+    A saved model must have been fitted for ``n_factors``, if that is given.
+    """
     if not FactorModel.is_saved(store):
-        store.publish(FactorModel.fit(data.matrix, n_factors).tables())
-    return FactorModel.load(store)
+        fitted = FactorModel.fit(data.matrix, N_FACTORS if n_factors is None else n_factors)
+        store.publish(fitted.tables() | data.matrix.tables())
+    snapshot = store.snapshot()
+    FactorModel.require_factors(snapshot, n_factors)
+    return snapshot

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from matinee.functions.numeric import is_finite
 from matinee.functions.times import seconds_between
 from matinee.models import LIST_SIZE
+from matinee.models.factors import FactorModel
 from matinee.operators.asof import next_event
 from matinee.operators.cleaning import PAIR, first_ratings, has_both_ids, valid_ratings
-from matinee.operators.joins import attach
+from matinee.operators.joins import attach, matching
+from matinee.operators.matrix import RatingMatrix
 from matinee.operators.merging import add_to_totals
 from matinee.operators.staging import materialize, stage
 from matinee.plans.dataset import Dataset
@@ -24,8 +26,8 @@ ANSWERS = Table(
 UNANSWERED = Table("unanswered", f"{SCHEMAS['rec_requests']}, reason string")
 
 _SLOT = "list_id bigint, slot int, ranker string, user_id bigint, movie_id bigint"
-SHOWN_SLOTS = Table("shown_slots", f"{_SLOT}, served_at timestamp_ntz")
-TIMED_RATINGS = Table("timed_ratings", SCHEMAS["ratings"])
+SHOWN_SLOTS = Table("shown_slots", f"{_SLOT}, served_at timestamp_ntz", sort_by=tuple(PAIR))
+TIMED_RATINGS = Table("timed_ratings", SCHEMAS["ratings"], sort_by=tuple(PAIR))
 MATCHES = Table(
     "matches",
     f"{_SLOT}, rating_id bigint, rating double, lag_seconds bigint",
@@ -50,21 +52,22 @@ def stream_recommend_requests(
     The model is read from ``model_dir``, or fitted first if none is saved. Requests that get no
     list go to ``unanswered`` with the reason. A user's equal requests in a batch are scored once.
     """
-    data = Dataset(spark, data_dir)
     store = Store.for_job(spark, output_dir, "stream_recommend_requests")
-    model = saved_model(data, Store(spark, model_dir or f"{store.path}/model"))
+    saved = saved_model(Dataset(spark, data_dir), Store(spark, model_dir or f"{store.path}/model"))
+    model, matrix = FactorModel.load(saved), RatingMatrix.load(saved)
     size = F.coalesce("list_size", F.lit(LIST_SIZE))
     ask = ["user_id", "hides_seen"]
 
     def answer(batch: DataFrame, commit: Commit) -> None:
         requests = batch.withColumn("hides_seen", F.coalesce("exclude_seen", F.lit(True)))
+        askers = model.for_users(requests)
         asks = stage(
             requests.groupBy(*ask)
             .agg(F.min("request_id").alias("ask_id"), F.max(size).alias("longest"))
-            .join(model.users, "user_id", "left_semi")
+            .join(askers.users, "user_id", "left_semi")
         )
-        queries = asks.frame.join(data.matrix.histories_of(asks.frame), "user_id", "left")
-        lists = stage(model.recommend(queries, F.col("longest"), F.col("hides_seen"), key="ask_id"))
+        queries = asks.frame.join(matrix.histories_of(asks.frame), "user_id", "left")
+        lists = askers.recommend(queries, F.col("longest"), F.col("hides_seen"), key="ask_id")
         matched = attach(attach(requests, asks, ask, "left"), lists, "ask_id", "left")
         reason = (
             F.when(F.col("ask_id").isNull(), "unknown_user")
@@ -94,21 +97,22 @@ def stream_list_feedback(
     pairs of user and movie that it touches again. A repeated row therefore changes nothing.
     """
     store = Store.for_job(spark, output_dir, "stream_list_feedback")
-    slots = materialize(read_table(spark, data_dir, "served_slots").dropna().distinct())
+    slots = read_table(spark, data_dir, "served_slots").dropna()
     lists = stream_table(spark, data_dir, "served_lists", files_per_batch).dropna(subset="user_id")
     submitted = stream_table(spark, data_dir, "ratings", files_per_batch)
     ratings = valid_ratings(submitted).dropna(subset="rated_at")
 
     def match(batch: DataFrame, commit: Commit) -> None:
         new_lists = batch.dropna(subset="list_id").select(*lists.columns).distinct()
-        new_slots = materialize(attach(slots, new_lists, "list_id"))
+        their_slots = matching(slots, new_lists, ["list_id"]).distinct()
+        new_slots = materialize(attach(their_slots, new_lists, "list_id"))
         arrived = batch.dropna(subset="rating_id").select(*ratings.columns)
         new_ratings = materialize(arrived.distinct())
         touched = new_slots.select(*PAIR).union(new_ratings.select(*PAIR))
         shown = store.lookup(SHOWN_SLOTS, touched, on=PAIR).unionByName(new_slots)
         matches = next_event(
             materialize(shown.distinct()),
-            store.read(TIMED_RATINGS).unionByName(new_ratings),
+            store.lookup(TIMED_RATINGS, touched, on=PAIR).unionByName(new_ratings),
             keys=PAIR,
             start="served_at",
             event=["rated_at", "rating_id", "rating"],
@@ -131,9 +135,10 @@ def stream_error_monitor(
 ) -> DataFrame:
     """Track each scorer's daily error against the real ratings as its predictions are logged."""
     store = Store.for_job(spark, output_dir, "stream_error_monitor")
-    truth = stage(first_ratings(read_table(spark, data_dir, "ratings")))
+    ratings = read_table(spark, data_dir, "ratings")
 
     def add_errors(scores: DataFrame, commit: Commit) -> None:
+        truth = first_ratings(matching(ratings, scores, PAIR))
         error = F.col("score") - F.col("rating")
         increments = materialize(
             attach(scores, truth, PAIR)

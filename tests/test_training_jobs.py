@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from matinee.models.factors import FactorModel
-from matinee.plans import training, tuning
+from matinee.plans import ingest, training, tuning
 from matinee.plans.preparation_sql import HOLDOUT_PAIR_SAMPLE, HOLDOUT_USER_SAMPLE
 from matinee.sources.store import Store
 from tests.brute_force import Blender, Catalog, Dense, ranked
@@ -76,14 +76,43 @@ def test_a_run_can_be_limited_to_one_model(spark, data_dir, split, tmp_path):
 
 
 @pytest.mark.job("train_evaluate_svd")
-def test_factor_run(result, split, blender, lists):
+def test_factor_run(result, outputs, split, blender, lists):
     expected = (*split.errors(blender.mf), *split.quality(lists["svd"]))
     assert_rows(result, [expected], FOUR_DECIMALS)
+    assert read_json(outputs, "metrics.json") == result.to_pylist()
+    assert FactorModel.load(outputs).singular_values == pytest.approx(split.svd()[0])
+
+
+@pytest.mark.job("train_evaluate_item_cf", by_users=True)
+def test_the_user_based_model_is_measured_on_the_same_split(result, outputs, split):
+    assert_rows(result, [split.errors(split.user_cf(20, True))], FOUR_DECIMALS)
+    assert read_json(outputs, "metrics.json") == result.to_pylist()
+
+
+@pytest.mark.job("train_content_titles")
+def test_content_titles_are_written_for_each_user(outputs, blender, lists):
+    expected = {}
+    for user, rank, movie, _ in lists["content"]:
+        expected.setdefault(user, []).extend([blender.catalog.title(movie)] * (rank <= 5))
+    assert {row["user_id"]: row["titles"] for row in read_json(outputs, "titles.json")} == expected
+
+
+def test_a_whole_run_from_csv_quarantines_a_damaged_line(spark, data_dir, split, blender, tmp_path):
+    exported, output = tmp_path / "csv", str(tmp_path / "out")
+    ingest.dataset_export_csv(spark, data_dir, str(exported))
+    # This line with a field too many is made up for the test.
+    (exported / "ratings.csv" / "z.csv").write_text("userId,movieId,rating,timestamp\n1,2,3,5,1000")
+    metrics = training.train_evaluate_all(spark, str(exported), output).where("metric = 'RMSE'")
+    scores = {"MatrixFactorization": blender.mf, "CollaborativeFilter": blender.cf}
+    expected = [(model, "RMSE", split.errors(predicted)[0]) for model, predicted in scores.items()]
+    assert_rows(metrics, expected, FOUR_DECIMALS)
+    assert Store(spark, output).latest("quarantine").count() == 1
 
 
 @pytest.mark.job("train_evaluate_hybrid")
-def test_hybrid_run(result, split, lists):
+def test_hybrid_run(result, outputs, split, lists):
     assert_rows(result, [split.quality(lists["hybrid"])], FOUR_DECIMALS)
+    assert read_json(outputs, "metrics.json") == result.to_pylist()
 
 
 @pytest.mark.job("model_walkthrough")
@@ -99,6 +128,10 @@ def test_walkthrough_follows_the_sixth_most_active_user(result, outputs, split,
     (explanation,) = read_json(outputs, "explanation.json")
     assert (explanation["user_id"], explanation["movie_id"]) == (subject, expected[0][4])
     assert outputs.latest("user_projection").count() == len(split.users)
+    measures = {"factor": split.errors(blender.mf), "hybrid": split.quality(lists["hybrid"])}
+    for model, expected in measures.items():
+        (written,) = read_json(outputs, f"{model}_metrics.json")
+        assert_rows([written.values()], [expected], FOUR_DECIMALS)
 
 
 @pytest.mark.job("model_comparison")

@@ -1,13 +1,14 @@
 """Streaming jobs that keep models current between full refits."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.vectors import weighted_sum
-from matinee.models import N_FACTORS
 from matinee.models.content import ContentModel, vector_entries
 from matinee.models.factors import FactorModel, project_movies, project_users
 from matinee.operators.cleaning import PAIR, valid_ratings
+from matinee.operators.linalg import NEGLIGIBLE_SHARE, descending_eigenpairs, inner_products, times
 from matinee.operators.matrix import RatingMatrix
 from matinee.operators.merging import overlay
 from matinee.operators.staging import materialize
@@ -21,10 +22,10 @@ from matinee.streaming.runner import drain
 TASTE_PROFILES = Table(
     "taste_profiles", "user_id bigint, terms array<string>, weights array<double>", ("user_id",)
 )
-USER_FACTORS = Table(
-    "user_factors", "user_id bigint, user_mean double, factors array<double>", ("user_id",)
+USER_SUMS = Table(
+    "user_sums", "user_id bigint, user_mean double, factors array<double>", ("user_id",)
 )
-MOVIE_FACTORS = Table("movie_factors", "movie_id bigint, factors array<double>", ("movie_id",))
+MOVIE_SUMS = Table("movie_sums", "movie_id bigint, factors array<double>", ("movie_id",))
 
 
 def stream_taste_profiles(
@@ -56,34 +57,47 @@ def stream_factor_updates(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    n_factors: int = N_FACTORS,
+    model_dir: str | None = None,
+    n_factors: int | None = None,
 ) -> DataFrame:
     """Keep the factors of all users and movies roughly current, new and sparse ones included.
 
-    The first run fits a model, which stays fixed in ``<output_dir>/model``. A user's factors are
-    their present row times its movie factors. A movie's are its present column times the users'
-    factors, over the squared singular values. That is one step of power iteration: on the ratings
-    of the fit it returns the model itself, and on later ones it moves toward what a refit would
-    find. A batch only takes back and adds again the contributions of the users it changes.
+    It starts from the factor model in ``model_dir``, which is fitted first if none is saved. The
+    stream keeps two raw sums: each user's row times the model's movie factors, and each movie's
+    column times those. A batch takes back and adds again only what the users it changes put in.
+
+    The result is the SVD of the present ratings within the span of the users' sums. Its movie
+    factors are orthonormal however much the data grows. On the ratings of the fit it is the model
+    itself, and on later ones it moves toward what a refit would find.
+
+    When a refit has been saved to ``model_dir``, the next run adopts it: it starts new sums, in a
+    folder of ``output_dir`` named after that commit, and goes through the ratings once more.
     """
-    store = Store.for_job(spark, output_dir, "stream_factor_updates")
-    anchor = saved_model(Dataset(spark, data_dir), Store(spark, f"{store.path}/model"), n_factors)
+    folder = Store.for_job(spark, output_dir, "stream_factor_updates").path
+    models = Store(spark, model_dir or f"{folder}/model")
+    saved = saved_model(Dataset(spark, data_dir), models, n_factors)
+    anchor, store = FactorModel.load(saved), Store(spark, f"{folder}/{FactorModel.version(saved)}")
 
     def update(arrivals: DataFrame, commit: Commit) -> None:
         before, after = map(RatingMatrix, _changed_histories(arrivals, commit))
         users = materialize(project_users(after.cells, anchor.movies, anchor.rank))
-        added = materialize(_contributions(after, users, anchor))
-        terms = [(1, added), (1, store.lookup(MOVIE_FACTORS, added))]
+        added = materialize(project_movies(after.cells, users, anchor.rank))
+        terms = [(1, added), (1, store.lookup(MOVIE_SUMS, added))]
         if before.n_cells:
-            terms.append((-1, _contributions(before, store.lookup(USER_FACTORS, users), anchor)))
+            earlier = store.lookup(USER_SUMS, users)
+            terms.append((-1, project_movies(before.cells, earlier, anchor.rank)))
         factors = weighted_sum("factors", "sign", anchor.rank).alias("factors")
-        commit.upsert(USER_FACTORS, users)
-        commit.upsert(MOVIE_FACTORS, stack("sign", terms).groupBy("movie_id").agg(factors))
+        commit.upsert(USER_SUMS, users)
+        commit.upsert(MOVIE_SUMS, stack("sign", terms).groupBy("movie_id").agg(factors))
 
     drain(valid_ratings(stream_table(spark, data_dir, "ratings", files_per_batch)), store, update)
-    users = store.read(USER_FACTORS).select(F.col("user_id").alias("entity_id"), "factors")
-    movies = store.read(MOVIE_FACTORS).withColumnRenamed("movie_id", "entity_id")
-    return stack("kind", [("user", users), ("movie", movies)])
+    users, movies = store.read(USER_SUMS), store.read(MOVIE_SUMS)
+    for_users, for_movies = _to_orthonormal(materialize(movies), anchor)
+    sides = [
+        ("user", users.select("user_id", times("factors", for_users))),
+        ("movie", movies.select("movie_id", times("factors", for_movies))),
+    ]
+    return stack("kind", ((kind, rows.toDF("entity_id", "factors")) for kind, rows in sides))
 
 
 def _changed_histories(arrivals: DataFrame, commit: Commit) -> tuple[DataFrame, DataFrame]:
@@ -93,8 +107,25 @@ def _changed_histories(arrivals: DataFrame, commit: Commit) -> tuple[DataFrame,
     return before, overlay(before, changes, PAIR)
 
 
-def _contributions(matrix: RatingMatrix, users: DataFrame, anchor: FactorModel) -> DataFrame:
-    """What the users of a matrix add to each movie's factors."""
-    scales = F.lit([value**-2 if value else 0.0 for value in anchor.singular_values])
-    scaled = F.zip_with("factors", scales.cast("array<double>"), lambda total, scale: total * scale)
-    return project_movies(matrix.cells, users, anchor.rank).withColumn("factors", scaled)
+def _to_orthonormal(movie_sums: DataFrame, anchor: FactorModel) -> tuple[np.ndarray, np.ndarray]:
+    """The small matrices that turn the users' and the movies' sums into their factors.
+
+    With ratings A and the model's factors V, the sums are U = AV and Y = A'U. Projected on the span
+    of U, A is U (U'U)^-1 Y', and since U'U = V'Y, its SVD needs nothing but the movies' tables.
+    """
+    rank, sums = anchor.rank, F.col("factors")
+    fitted = anchor.movies.frame.toDF("movie_id", "fitted").join(movie_sums, "movie_id")
+    user_axes, user_lengths = _axes(inner_products(fitted, F.col("fitted"), sums, (rank, rank)))
+    whitening = user_axes / user_lengths
+    movie_products = inner_products(movie_sums, sums, sums, (rank, rank))
+    axes, singular_values = _axes(whitening.T @ movie_products @ whitening)
+    turn, padding = whitening @ axes, ((0, 0), (0, rank - len(singular_values)))
+    return np.pad(turn * singular_values, padding), np.pad(turn / singular_values, padding)
+
+
+def _axes(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The principal axes of columns with these inner products, and the lengths along them."""
+    values, axes = descending_eigenpairs(products)
+    lengths = np.sqrt(np.maximum(values, 0.0))
+    is_real = lengths > NEGLIGIBLE_SHARE * lengths.max(initial=0.0)
+    return axes[:, is_real], lengths[is_real]

@@ -1,12 +1,16 @@
 """Streams give the same tables however rows arrive, and whenever a run stops."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from matinee.jobs import JOBS
 from matinee.models.factors import FactorModel
+from matinee.operators.matrix import RatingMatrix
+from matinee.plans.dataset import Dataset
 from matinee.plans.dataset_sql import FIRST
+from matinee.plans.factors import svd_fit
 from matinee.sources import files
 from matinee.sources.store import Store
 from matinee.streaming import profiles, ratings, ratings_sql, serving
@@ -43,10 +47,10 @@ def test_a_stop_on_either_side_of_a_commit_neither_loses_nor_doubles(
     for part in range(2):
         folder = write_tables(tmp_path / "data", ratings=rows[part::2])
 
-    def stop_in_second_batch(session, path: str) -> None:
+    def stop_in_second_batch(session, path: str, token: str) -> None:
         is_second = Store(spark, output).last_commit() == 0
         if is_committed or not is_second:
-            create_marker(session, path)
+            create_marker(session, path, token)
         if is_second:
             raise OSError("stopped")
 
@@ -87,20 +91,37 @@ def test_requests_are_answered_once_or_set_aside_with_a_reason(spark, tmp_path):
     assert_rows(refused, [(2, "unknown_user"), (4, "bad_list_size"), (5, "no_candidates")])
 
 
-def test_streamed_factors_are_one_power_step_from_the_fitted_model(spark, tmp_path):
-    rows, output = sample_tables()["ratings"], str(tmp_path / "out")
-    folder = write_tables(tmp_path / "data", ratings=rows[300:])
-    profiles.stream_factor_updates(spark, folder, output, n_factors=3)
-    newcomer = [(90_001, 5555, HIT, 5.0, None), (90_002, 5555, 6666, 1.0, None)]
-    write_tables(tmp_path / "data", ratings=rows[:300] + newcomer)
-    result = profiles.stream_factor_updates(spark, folder, output)
-
-    anchor = FactorModel.load(Store(spark, f"{output}/model"))
-    fitted = dict(rows_of(anchor.movies.frame))
+def test_streamed_factors_stay_near_a_refit_and_adopt_one_that_is_saved(
+    spark, shared_tables, tmp_path
+):
+    log = pq.read_table(shared_tables / "sf0.01" / "ratings.parquet").drop_null().to_pylist()
+    halves = [[tuple(row.values()) for row in log if row["user_id"] // 7 % 2 == n] for n in (0, 1)]
+    folder = write_tables(tmp_path / "data", ratings=halves[0])
+    options = {"output_dir": str(tmp_path / "out"), "model_dir": str(tmp_path / "model")}
+
+    def streamed() -> tuple[np.ndarray, np.ndarray]:
+        rows = rows_of(profiles.stream_factor_updates(spark, folder, **options))
+        return tuple(np.array([r[2] for r in rows if r[0] == kind]) for kind in ("user", "movie"))
+
+    svd_fit(spark, folder, options["model_dir"], n_factors=20)
+    streamed()
+    newcomer = [(10**9, 5555, HIT, 5.0, None), (10**9 + 1, 5555, 6666, 1.0, None)]
+    corrections = [(-row[0], *row[1:3], 1.0, None) for row in halves[0][:200]]
+    write_tables(tmp_path / "data", ratings=halves[1] + newcomer + corrections)
+    users, movies = streamed()
     now = Dense(run_sql(folder, f"WITH {FIRST} FROM firsts").to_pandas())
-    users = now.centered @ np.array([fitted.get(movie, [0.0] * 3) for movie in now.movies])
-    movies = now.centered.T @ users / np.square(anchor.singular_values)
-    expected = [("user", *row) for row in zip(now.users, users.tolist())]
-    expected += [("movie", *row) for row in zip(now.movies, movies.tolist())]
-    assert np.abs(movies[now.movies.get_loc(6666)]).max() > 0
-    assert_rows(result, expected)
+    best = now.svd(20)[1]
+    refitted = now.centered @ best @ best.T
+
+    def error(estimates: np.ndarray) -> float:
+        return np.sqrt(np.mean((estimates - now.centered)[now.seen] ** 2))
+
+    assert movies.T @ movies == pytest.approx(np.eye(20), abs=1e-8)
+    assert error(users @ movies.T) < 1.1 * error(refitted) < error(0 * refitted)
+
+    everything = RatingMatrix(Dataset(spark, folder).first_ratings)
+    Store(spark, options["model_dir"]).publish(FactorModel.fit(everything, 20).tables())
+    users, movies = streamed()
+    assert np.abs(users @ movies.T - refitted).max() < 1e-6
+    with pytest.raises(ValueError, match="not fitted for 3 factors"):
+        profiles.stream_factor_updates(spark, folder, n_factors=3, **options)

@@ -1,73 +1,114 @@
 """Audiences of similar genre taste, by MLlib's k-means."""
 
+import logging
+import math
+from itertools import count
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from matinee.functions.numeric import TIE_SCALE, snap_to_zero, tie_key
+from matinee.functions.numeric import EPSILON, TIE_SCALE, snap_to_zero, tie_key
+from matinee.functions.vectors import sparse_vector
 from matinee.models.content import ContentModel, index_terms, vector_entries
 from matinee.operators.joins import attach
 from matinee.operators.splitting import SEED
-from matinee.operators.staging import materialize, stage
+from matinee.operators.staging import Staged, materialize, stage
+
+logger = logging.getLogger(__name__)
 
 N_CLUSTERS = 12
+MIN_SETTLED, MAX_SPREAD = 0.95, 0.75
+
+# The spread of fewer users says too little to hold it against their clusters.
+_ENOUGH_USERS = 100
 
 
 def cluster_tastes(
-    model: ContentModel, profiles: DataFrame, n_clusters: int = N_CLUSTERS, seed: int = SEED
+    model: ContentModel,
+    profiles: DataFrame,
+    n_clusters: int = N_CLUSTERS,
+    min_settled: float = MIN_SETTLED,
+    max_spread: float = MAX_SPREAD,
+    first_iterations: int = 20,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Each user's ``cluster_id``, and their ``distance`` from the mean of that cluster."""
+    """Each user's ``cluster_id``, and their ``distance`` from the mean of that cluster.
+
+    For the share ``min_settled`` of the users no other mean is nearer, and the squared distances
+    add up to at most ``max_spread`` of those within a single cluster. Until both are measured to
+    hold, k-means starts afresh with twice the iterations. If that no longer narrows the spread, the
+    tastes have no such clusters, which is an error.
+    """
     users = stage(profiles)
+    as_one = _measured(users.frame.withColumn("cluster_id", F.lit(0)))
     if users.n_rows < 2 or n_clusters < 2:
-        return _with_distances(users.frame.withColumn("cluster_id", F.lit(0)))
+        return as_one.frame.drop("is_settled")
     points = materialize(_as_features(model, users.frame))
-    estimator = KMeans(k=n_clusters, seed=seed, maxIter=40, tol=0.005, predictionCol="cluster_id")
-    assigned = estimator.fit(points).transform(points).select("user_id", "cluster_id")
-    members = stage(assigned.join(users.frame, "user_id"), used=F.collect_set("cluster_id"))
-    # A centre can end up without members, which would leave a gap in the numbers.
-    renumbered = F.array_position(F.lit(sorted(members.totals["used"])), F.col("cluster_id")) - 1
-    return _with_distances(members.frame.withColumn("cluster_id", renumbered.cast("int")))
+    allowed = max_spread * as_one.totals["spread"] if users.n_rows >= _ENOUGH_USERS else math.inf
+    narrowest = math.inf
+    for attempt in count():
+        k_means = KMeans(k=n_clusters, seed=seed + attempt, maxIter=first_iterations << attempt)
+        clusters = _measured(_assign(k_means.setTol(0.0), points).join(users.frame, "user_id"))
+        settled, spread = clusters.totals["settled"], clusters.totals["spread"]
+        logger.info("%.1f%% of the users are settled, at a spread of %g", 100 * settled, spread)
+        if settled < min(min_settled, 1):
+            continue
+        if spread <= allowed + EPSILON:
+            return clusters.frame.drop("is_settled")
+        if spread > narrowest - EPSILON:
+            raise ValueError(f"{n_clusters} clusters don't bring the spread down to {max_spread}.")
+        narrowest = spread
 
 
 def _as_features(model: ContentModel, profiles: DataFrame) -> DataFrame:
     """Profiles as MLlib's sparse vectors, rounded so that equal tastes agree to the last bit."""
-    entry = F.struct("term_idx", (tie_key(F.col("weight")) / TIE_SCALE).alias("weight"))
-    # SQL has no constructor for these vectors, but it can parse their stored form without Python.
-    stored_form = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(model.vocabulary.n_rows).alias("size"),
-        F.col("entries.term_idx").alias("indices"),
-        F.col("entries.weight").alias("values"),
-    )
-    schema = StructType([StructField("features", VectorUDT())])
-    features = F.from_json(F.to_json(F.struct(stored_form.alias("features"))), schema)["features"]
+    weight = tie_key(F.col("weight")) / TIE_SCALE
     return (
         attach(vector_entries(profiles, "user_id"), index_terms(model.vocabulary), "term")
         .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select("user_id", features.alias("features"))
+        .agg(sparse_vector(model.vocabulary.n_rows, F.col("term_idx"), weight).alias("features"))
     )
 
 
-def _with_distances(members: DataFrame) -> DataFrame:
-    """A user's squared distance is the centre's squared length, corrected on the user's terms."""
+def _assign(k_means: KMeans, points: DataFrame) -> DataFrame:
+    """Each user's ``cluster_id``, without the gaps that a centre without members would leave."""
+    predicted = k_means.fit(points).transform(points).select("user_id", "prediction")
+    assigned = stage(predicted, used=F.collect_set("prediction"))
+    renumbered = F.array_position(F.lit(sorted(assigned.totals["used"])), F.col("prediction")) - 1
+    return assigned.frame.select("user_id", renumbered.cast("int").alias("cluster_id"))
+
+
+def _measured(members: DataFrame) -> Staged:
+    """Each user's ``distance`` from their cluster's mean, and whether no other mean is nearer.
+
+    A squared distance is the sum of both squared lengths, less twice the dot product. Tastes have
+    length 1 and no negative weights.
+    """
     entries = members.select("user_id", "cluster_id", F.inline(F.arrays_zip("terms", "weights")))
     sums = entries.groupBy("cluster_id", "terms").agg(F.sum("weights").alias("sum"))
     centers = stage(
         attach(sums, members.groupBy("cluster_id").count(), "cluster_id").select(
-            "cluster_id", "terms", (F.col("sum") / F.col("count")).alias("center")
+            F.col("cluster_id").alias("center_id"), "terms", F.expr("sum / count AS center")
         )
     )
-    weight, center = F.col("weights"), F.col("center")
-    lengths = centers.frame.groupBy("cluster_id").agg(F.sum(center * center).alias("length"))
-    corrections = (
-        attach(entries, centers, ["cluster_id", "terms"])
-        .groupBy("user_id", "cluster_id")
-        .agg(F.sum(weight * (weight - 2 * center)).alias("correction"))
+    lengths = stage(
+        centers.frame.groupBy("center_id").agg(F.sum(F.col("center") ** 2).alias("length")),
+        shortest=F.min("length"),
     )
-    squared = snap_to_zero(F.col("length") + F.col("correction"), below=1e-13)
-    return attach(corrections, lengths, "cluster_id").select(
-        "user_id", "cluster_id", F.sqrt(F.abs(squared)).alias("distance")
+    dots = (
+        attach(entries, centers, "terms")
+        .groupBy("user_id", "cluster_id", "center_id")
+        .agg(F.sum(F.col("weights") * F.col("center")).alias("dot"))
+    )
+    squared = snap_to_zero(1 + F.col("length") - 2 * F.col("dot"), below=1e-13)
+    own = F.max(F.when(F.col("center_id") == F.col("cluster_id"), squared))
+    # A centre that shares no term with the user has no row here.
+    nearest = F.least(F.min(squared), F.lit(1 + (lengths.totals["shortest"] or 0.0)))
+    return stage(
+        attach(dots, lengths, "center_id")
+        .groupBy("user_id", "cluster_id")
+        .agg(F.sqrt(F.abs(own)).alias("distance"), (own <= nearest + EPSILON).alias("is_settled")),
+        settled=F.avg(F.col("is_settled").cast("int")),
+        spread=F.sum(F.col("distance") ** 2),
     )

@@ -1,21 +1,26 @@
-"""Approximate nearest neighbours for all users, at a cost that is linear in their number.
+"""Approximate nearest neighbours for all users, in passes whose cost is linear in their number.
 
-The cosine of two users mostly comes from the few movies that they feel strongest about. So every
-user is filed under each of their strongest opinions, the file is sorted and cut into pages of equal
+In a pass every user is filed under a few headings, the file is sorted and cut into pages of equal
 length, and only users on the same page are compared. A hit movie just fills more pages.
+
+The cosine of two users mostly comes from the few movies that they feel strongest about, so these
+opinions are the first headings. Later passes take turns: they file users under the neighbours found
+so far, where they meet their neighbours' neighbours, or under opinions drawn at random.
 """
 
 import logging
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from matinee.functions.numeric import EPSILON
 from matinee.models.user_neighbors import UserNeighbors, UserTile
 from matinee.operators.arrays import flat, slabs
+from matinee.operators.joins import attach
 from matinee.operators.ranking import number_rows, top_per_group
 from matinee.operators.selection import best_cells
 from matinee.operators.splitting import sample_users
@@ -24,9 +29,6 @@ from matinee.operators.tiles import as_table, one_batch
 
 logger = logging.getLogger(__name__)
 
-# The effort doubles this many times at most, which bounds the size of a page.
-MAX_WIDENINGS = 5
-
 _LINKS = pa.schema({"user_id": pa.int64(), "neighbor_id": pa.int64(), "similarity": pa.float64()})
 
 
@@ -39,50 +41,77 @@ def approximate_neighbors(
 ) -> DataFrame:
     """Every user's like-minded neighbours: ``rank``, ``neighbor_id`` and the true ``similarity``.
 
-    The search checks itself against the exact neighbours of ``n_probes`` random users. It is
-    widened until it finds the share ``quality`` of their summed similarity.
+    The search checks itself against the exact neighbours of ``n_probes`` random users. It adds
+    passes until it has the share ``quality`` of their summed similarity, with two standard errors
+    to spare. It gets there in the end, because any two like-minded users can meet in a random pass.
+
+    Pages never grow: one has ``page_size`` users, or four times the neighbours if that is more.
     """
+    if not 0 <= quality <= 1 or min(n_opinions, page_size, n_probes) < 1:
+        raise ValueError("The quality is a share, and the other settings are positive.")
+    n, page_size = model.n_neighbors, max(page_size, 4 * model.n_neighbors)
     opinionated = model.everyone.frame.where(F.col("norm") > 0)
-    users = opinionated.withColumn("user_id", F.col("neighbor_id"))
-    probes = materialize(sample_users(users.select("user_id"), n_probes))
+    users = model.everyone.holding(opinionated.withColumnRenamed("neighbor_id", "user_id"))
+    probes = sample_users(users.frame.select("user_id"), n_probes)
     exact = model.neighbors(model.matrix.histories_of(probes), alike_only=True)
-    attainable = _total_similarity(exact)
-    for widening in range(MAX_WIDENINGS + 1):
-        pages = _pages(users, n_opinions + widening, page_size << widening)
-        neighbors = materialize(_compare_within_pages(pages, model.n_neighbors))
-        found = _total_similarity(neighbors.join(F.broadcast(probes), "user_id", "left_semi"))
-        logger.info("Probes got a similarity of %.1f out of %.1f", found, attainable)
-        if found >= quality * attainable:
+    attainable = materialize(exact.groupBy("user_id").agg(F.sum("similarity").alias("attainable")))
+    neighbors = None
+    for number in count():
+        if number % 2:
+            entries = _under_neighbors(neighbors, number)
+        else:
+            entries = _under_opinions(users.frame, n_opinions, number)
+        numbered = number_rows(entries, ["heading", "order", "user_id"], "entry")
+        pages = numbered.select("user_id", F.expr(f"entry DIV {page_size} AS page"))
+        links = _compare_within_pages(attach(pages, users, "user_id"), n)
+        neighbors = _strongest(links.union(neighbors.drop("rank")) if number else links, n)
+        if _is_good_enough(neighbors, attainable, quality):
             return neighbors
-    logger.warning("The widest search reached %.0f%% of the exact one", 100 * found / attainable)
-    return neighbors
 
 
-def _total_similarity(neighbors: DataFrame) -> float:
-    return neighbors.agg(F.sum("similarity")).first()[0] or 0.0
+def _is_good_enough(neighbors: DataFrame, attainable: DataFrame, quality: float) -> bool:
+    of_probes = neighbors.join(F.broadcast(attainable), "user_id", "left_semi")
+    sums = of_probes.groupBy("user_id").agg(F.sum("similarity").alias("found"))
+    surplus = F.zeroifnull("found") - quality * F.col("attainable")
+    assured = F.avg(surplus) - 2 * F.stddev_pop(surplus) / F.sqrt(F.count("*"))
+    compared = attainable.join(sums, "user_id", "left")
+    (margin,) = compared.agg(F.greatest(assured, F.min(surplus))).first()
+    logger.info("A probe's similarity is off its target by %s", margin)
+    return margin is None or margin >= -EPSILON
 
 
-def _pages(users: DataFrame, n_opinions: int, page_size: int) -> DataFrame:
-    """Users with a ``page``. Under one opinion they are sorted by their others."""
-    opinions = F.zip_with(
-        "movie_ids",
-        "values",
-        lambda movie_id, value: F.struct(
-            F.abs(value).alias("strength"),
-            F.xxhash64(movie_id, value > 0).alias("opinion"),
-        ),
-    )
-    strongest = F.slice(F.sort_array(opinions, asc=False), 1, n_opinions)["opinion"]
-    entries = (
-        materialize(users.select("user_id", strongest.alias("opinions")))
+def _under_opinions(users: DataFrame, n_opinions: int, number: int) -> DataFrame:
+    """Entries under each user's strongest opinions, and then in order of their other ones.
+
+    After the first pass, chance has a say in both the strengths and the order.
+    """
+
+    def opinion(movie_id: Column, value: Column) -> Column:
+        luck = F.pmod(F.xxhash64(F.lit(number), movie_id), 1 << 20) + 1 if number else 1
+        name = F.xxhash64(F.lit(number), movie_id, value > 0)
+        return F.struct((value * value / luck).alias("strength"), name.alias("opinion"))
+
+    ranked = F.sort_array(F.zip_with("movie_ids", "values", opinion), asc=False)
+    strongest = F.slice(ranked, 1, n_opinions)["opinion"].alias("opinions")
+    others = F.array_remove("opinions", F.col("heading"))
+    return (
+        materialize(users.select("user_id", strongest))
         .withColumn("heading", F.explode("opinions"))
-        .withColumn("opinions", F.array_remove("opinions", F.col("heading")))
+        .select("heading", (_shuffled(number) if number else others).alias("order"), "user_id")
     )
-    return (
-        number_rows(entries, ["heading", "opinions", "user_id"], "entry")
-        .select("user_id", F.expr(f"entry DIV {page_size} AS page"))
-        .join(users, "user_id")
+
+
+def _under_neighbors(neighbors: DataFrame, number: int) -> DataFrame:
+    """Entries under each user for all who are linked with them, in either direction."""
+    both_ways = F.array(
+        F.struct(F.col("user_id").alias("heading"), F.col("neighbor_id").alias("user_id")),
+        F.struct(F.col("neighbor_id").alias("heading"), F.col("user_id").alias("user_id")),
     )
+    return neighbors.select(F.inline(both_ways)).distinct().withColumn("order", _shuffled(number))
+
+
+def _shuffled(number: int) -> Column:
+    return F.xxhash64(F.lit(number), "heading", "user_id")
 
 
 def _compare_within_pages(pages: DataFrame, n: int) -> DataFrame:
@@ -102,14 +131,16 @@ def _compare_within_pages(pages: DataFrame, n: int) -> DataFrame:
             )
         return as_table(parts, _LINKS)
 
+    seated = pages.withColumn("neighbor_id", F.col("user_id")).groupBy("page")
+    return seated.applyInArrow(best_on_page, from_arrow_schema(_LINKS))
+
+
+def _strongest(links: DataFrame, n: int) -> DataFrame:
     # Pages sum in different orders; rounding keeps that noise from deciding a tie.
-    links = (
-        pages.groupBy("page")
-        .applyInArrow(best_on_page, from_arrow_schema(_LINKS))
-        .where(F.col("similarity") >= EPSILON)
-        .repartition("user_id")
+    distinct = (
+        links.where(F.col("similarity") >= EPSILON)
         .groupBy("user_id", "neighbor_id")
         .agg((F.rint(F.max("similarity") * 1e12) / 1e12).alias("similarity"))
     )
-    ranked = top_per_group(links, ["user_id"], [F.desc("similarity"), F.desc("neighbor_id")], n)
-    return ranked.select("user_id", "rank", "neighbor_id", "similarity")
+    ranked = top_per_group(distinct, ["user_id"], [F.desc("similarity"), F.desc("neighbor_id")], n)
+    return materialize(ranked.select("user_id", "rank", "neighbor_id", "similarity"))

@@ -89,13 +89,13 @@ class CandidateBlocks:
         return self._map(routed, key, [shards] * self.count, function, schema)
 
     def map_routed(
-        self, queries: DataFrame, key: Key, function: TileFunction, schema: str
+        self, queries: DataFrame | Staged, key: Key, function: TileFunction, schema: str
     ) -> DataFrame:
         """Apply ``function`` to tiles in which a query meets only the ``block`` it names.
 
         A block that is in high demand is served by more tasks than the others.
         """
-        staged = stage(queries)
+        staged = as_staged(queries)
         if self.is_whole:
             demand = {0: staged.n_rows}
         else:
@@ -122,7 +122,8 @@ class CandidateBlocks:
         ``n`` is a number, or names a column of the queries. A NaN score excludes a pair, and scores
         equal to nine decimals are ordered by candidate id. If ``among`` names a flag, the scorer
         sees all rows of a block but scores only the flagged ones. If ``variant`` names a new
-        column, the scorer returns a stack of matrices, and each gets its own lists.
+        column, the scorer returns a stack of matrices, and each gets its own lists. Queries with a
+        ``block`` meet only the blocks that their rows name, and those may share candidates.
         """
         staged, candidate_key = as_staged(queries), self.key
 
@@ -150,7 +151,12 @@ class CandidateBlocks:
             f"{key} {staged.frame.schema[key].dataType.simpleString()}, rank int, "
             f"{candidate_key} bigint, score double, size bigint, variant int"
         )
-        lists = self.map_all(staged, key, best_of_tile, schema)
+        if "block" in staged.frame.columns:
+            found = self.map_routed(staged, key, best_of_tile, schema)
+            entry = key, "variant", candidate_key, "size"
+            lists = found.groupBy(*entry).agg(*(F.max(c).alias(c) for c in ("rank", "score")))
+        else:
+            lists = self.map_all(staged, key, best_of_tile, schema)
         if not self.is_whole:
             longest = staged.frame.agg(F.max(n)).first()[0] if isinstance(n, str) else n
             strength = F.abs("score") if by_magnitude else F.col("score")

@@ -6,18 +6,20 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from matinee.models import als, factors, item_neighbors
+from matinee.models import als, item_neighbors, user_search
+from matinee.models.clusters import cluster_tastes
 from matinee.models.content import ContentModel, learn_vocabulary
 from matinee.models.factors import decompose
 from matinee.models.hybrid import Hybrid
 from matinee.models.item_neighbors import ItemNeighbors
-from matinee.models.user_neighbors import UserNeighbors
+from matinee.models.user_neighbors import UserNeighbors, UserTile
 from matinee.models.user_search import approximate_neighbors
 from matinee.operators import cooccurrence, tiles
 from matinee.operators.cleaning import PAIR
 from matinee.operators.matrix import RatingMatrix
 from matinee.plans.content import taste_clusters
 from matinee.plans.content_sql import USER_TASTE_PROFILES
+from matinee.plans.dataset import Dataset
 from matinee.plans.dataset_sql import SPLIT
 from matinee.plans.neighbors import user_neighbors_approx
 from matinee.session import TILE_SIZE_SETTING, settings
@@ -96,19 +98,62 @@ def test_a_catalog_of_many_tiles_gives_the_same_factors_and_blends(
     assert_rows(blended, dense.lists(blender.blends((1, 1, 2))))
 
 
-@pytest.mark.parametrize("products_per_rating", [0, 10**9], ids=["ratings", "products"])
-def test_iterated_factors_span_the_leading_singular_vectors(
-    spark, split, dense, monkeypatch, products_per_rating
-):
-    monkeypatch.setattr(factors, "_PRODUCTS_PER_RATING", products_per_rating)
-    with settings(spark, {TILE_SIZE_SETTING: "4k"}):
-        values, movies = decompose(RatingMatrix(spark.createDataFrame(split)), 2)
+def test_factors_span_the_leading_singular_vectors(matrix, dense):
+    values, movies = decompose(matrix, 2)
     found = np.array([vector for _, vector in rows_of(movies.frame)])
     expected_values, expected = dense.svd(2)
     assert values == pytest.approx(expected_values, abs=1e-9)
     assert found @ found.T == pytest.approx(expected @ expected.T, abs=1e-9)
 
 
+def test_a_wide_matrix_of_low_rank_with_repeated_singular_values(spark):
+    rows = [
+        (10 * group + u, 100 * group + m, 3.0 + (-1) ** (u + m))
+        for group in range(4)
+        for u in range(8)
+        for m in range(80)
+    ]
+    values, movies = decompose(RatingMatrix(spark.createDataFrame(rows, RATINGS)), 20)
+    assert values == pytest.approx([np.sqrt(8 * 80)] * 4 + [0] * 16)
+    lengths = [np.linalg.norm(vector) for _, vector in rows_of(movies.frame)]
+    assert lengths == pytest.approx([80**-0.5] * 320)
+
+
+def test_users_without_a_movie_in_common_add_no_comparisons(any_session, split, monkeypatch):
+    strangers_met, cosines = any_session.sparkContext.accumulator(0), UserTile.cosines
+
+    def counting(tile, users):
+        strangers_met.add(int(np.sum(tile.user_ids < -(10**6))))
+        return cosines(tile, users)
+
+    monkeypatch.setattr(UserTile, "cosines", counting)
+    known = any_session.createDataFrame(split).select(*PAIR, "rating")
+    far = -(10**7)
+    strangers = [(far - u, far - m, 1.0 + (u + m) % 5) for u in range(99) for m in range(6)]
+    matrix = RatingMatrix(known.union(any_session.createDataFrame(strangers, RATINGS)))
+    model = UserNeighbors.fit(matrix, 3)
+    assert model.predict(known).collect() and model.neighbors(matrix.histories_of(known)).collect()
+    assert strangers_met.value == 0
+    model.neighbors(matrix.histories.where(f"user_id = {far}")).collect()
+    assert strangers_met.value > 0
+
+
+def test_a_user_with_close_neighbors_is_spared_the_audience_of_a_hit(cramped, monkeypatch):
+    n_compared, cosines = cramped.sparkContext.accumulator(0), UserTile.cosines
+
+    def counting(tile, users):
+        n_compared.add(len(tile.user_ids) * len(users))
+        return cosines(tile, users)
+
+    monkeypatch.setattr(UserTile, "cosines", counting)
+    stars = {0: 3.5, 1: 5.0, 2: 1.0}
+    rows = [(u, m and 10 * (u // 5) + m, stars[m]) for u in range(3000) for m in stars]
+    matrix = RatingMatrix(cramped.createDataFrame(rows, RATINGS))
+    neighbors = UserNeighbors.fit(matrix, 3).neighbors(matrix.histories.where("user_id = 0"))
+    assert_rows(neighbors, [(0, 1, 4, 1.0), (0, 2, 3, 1.0), (0, 3, 2, 1.0)])
+    assert n_compared.value < 600
+
+
 def test_tasks_that_die_after_doing_their_work_change_nothing(spark, split, dense, monkeypatch):
     def dying_once(parts, schema, finish=tiles.as_table):
         table = finish(parts, schema)
@@ -184,28 +229,52 @@ def test_approximate_neighbors_have_most_of_the_true_similarity(spark, shared_ta
     assert_good_neighbors(user_neighbors_approx(spark, folder), Dense.prepared(folder), 20, 0.85)
 
 
-def test_a_search_that_is_too_narrow_widens_itself(spark, split, dense):
-    model = UserNeighbors.fit(RatingMatrix(spark.createDataFrame(split)), 10)
-    neighbors = approximate_neighbors(model, quality=0.9, n_opinions=1, page_size=8)
-    assert_good_neighbors(neighbors, dense, 10, 0.9)
+def test_a_search_with_the_smallest_pages_adds_passes_until_it_is_good(
+    spark, split, dense, monkeypatch
+):
+    largest_pages, compare = [], user_search._compare_within_pages
+
+    def measuring(pages, n):
+        largest_pages.append(pages.groupBy("page").count().agg(F.max("count")).first()[0])
+        return compare(pages, n)
+
+    monkeypatch.setattr(user_search, "_compare_within_pages", measuring)
+    model = UserNeighbors.fit(RatingMatrix(spark.createDataFrame(split)), 3)
+    neighbors = approximate_neighbors(model, quality=0.95, n_opinions=1, page_size=1)
+    assert_good_neighbors(neighbors, dense, 3, 0.95)
+    assert len(largest_pages) > 1 and set(largest_pages) == {4 * 3}
 
 
 def test_taste_clusters_are_tight_and_keep_equal_tastes_together(spark, data_dir):
+    assert_tight_clusters(taste_clusters(spark, data_dir), data_dir, min_settled=0.95)
+
+
+def test_clustering_goes_on_until_it_has_settled_and_owns_up_to_a_wide_spread(spark, data_dir):
+    data = Dataset(spark, data_dir)
+    model = ContentModel.fit(data.movies)
+    tastes = model.profiles(data.prepared)
+    hasty = cluster_tastes(model, tastes, min_settled=1.0, first_iterations=1)
+    assert_tight_clusters(hasty, data_dir, min_settled=1.0)
+    with pytest.raises(ValueError, match="spread"):
+        cluster_tastes(model, tastes, n_clusters=2, max_spread=0.01)
+
+
+def assert_tight_clusters(clusters, data_dir: str, min_settled: float) -> None:
     profiles = run_sql(data_dir, USER_TASTE_PROFILES).to_pandas()
     points = profiles.pivot(index="user_id", columns="term", values="weight").fillna(0)
-    result = taste_clusters(spark, data_dir).toPandas().set_index("user_id").sort_index()
+    result = clusters.toPandas().set_index("user_id").sort_index()
     centers = points.groupby(result["cluster_id"]).mean()
     distances = np.linalg.norm(points.to_numpy()[:, None] - centers.to_numpy(), axis=2)
     own = distances[np.arange(len(points)), result["cluster_id"]]
     assert list(result.index) == list(points.index)
     assert list(centers.index) == list(range(len(centers))) and len(centers) <= 12
     assert result["distance"].to_numpy() == pytest.approx(own, abs=1e-7)
-    assert np.mean(own <= distances.min(axis=1) + 1e-9) >= 0.95
+    assert np.mean(own <= distances.min(axis=1) + 1e-9) >= min_settled
     assert np.sum(own**2) <= 0.75 * ((points - points.mean()) ** 2).to_numpy().sum()
     assert result.groupby(points.round(9).apply(tuple, axis=1))["cluster_id"].nunique().max() == 1
 
 
-def test_a_hit_movie_that_is_cut_into_pieces_still_learns_who_likes_it(spark):
+def test_a_movie_with_more_raters_than_a_tile_holds_learns_who_likes_it(spark):
     rows = [
         (user, movie, 3.0 + 2 * (-1) ** (user + movie), (7 * user + movie) % 11 == 0)
         for user in range(2**40, 2**40 + 60)
@@ -214,7 +283,29 @@ def test_a_hit_movie_that_is_cut_into_pieces_still_learns_who_likes_it(spark):
     rows.append((1, 0, 5.0, True))
     matrix = RatingMatrix(spark.createDataFrame(rows, f"{RATINGS}, is_test boolean"))
     with settings(spark, {TILE_SIZE_SETTING: "2k"}):
-        result = als.predict_from_observed(matrix, matrix.held_out, n_factors=2)
+        result = als.predict_from_observed(matrix, matrix.held_out, als.AlternatingFit(n_factors=2))
     worst = F.max(F.abs(F.col("predicted") - F.col("rating")))
     assert result.where("NOT is_cold").agg(worst).first()[0] < 0.6
     assert_rows(result.where("is_cold").select("user_id", "predicted"), [(1, 3.0)], tolerance=0.2)
+
+
+@pytest.mark.parametrize("confidence", [None, 10.0], ids=["ratings", "activity"])
+def test_alternating_fits_solve_their_equations_whatever_the_tile_size(
+    spark, cramped, split, dense, confidence
+):
+    fit, fitted = als.AlternatingFit(3, 0.2, 2, confidence), []
+    for session in (spark, cramped):
+        cells = session.createDataFrame(split).where("NOT is_test")
+        value = F.lit(1.0) if confidence else F.col("rating")
+        users, movies = fit.factorize(cells.withColumn("value", value))
+        fitted.append((rows_of(users), rows_of(movies.frame)))
+    for roomy, tight in zip(*fitted):
+        assert_rows(tight, roomy)
+    users, movies = map(dict, fitted[0])
+    everyone = np.array(list(users.values()))
+    for movie, rated in split.to_pandas().query("not is_test").groupby("movie_id"):
+        raters = np.array([users[user] for user in rated["user_id"]])
+        left, right = raters.T @ raters, rated["rating"] @ raters
+        if confidence:
+            left, right = everyone.T @ everyone + confidence * left, 11 * raters.sum(axis=0)
+        assert (left + 0.2 * len(raters) * np.eye(3)) @ movies[movie] == pytest.approx(right)

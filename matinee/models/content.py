@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.genres import genre_terms
-from matinee.functions.numeric import score_order, tie_key
+from matinee.functions.numeric import hash_bucket, score_order, tie_key
 from matinee.functions.vectors import dot, norm, scaled
 from matinee.models import LIST_SIZE
 from matinee.operators.arrays import SparseVectors, flat, locate
 from matinee.operators.cleaning import PAIR
 from matinee.operators.joins import attach
 from matinee.operators.nearest import leading_copies, nearest_items, signature
-from matinee.operators.places import depth_of_mark
+from matinee.operators.places import depth_of_mark, mark_among_groups, mark_at_depth
 from matinee.operators.ranking import number_rows, top_per_group
 from matinee.operators.staging import Staged, materialize, stage
 from matinee.operators.tiles import CandidateBlocks
@@ -29,6 +29,9 @@ LIKED_ABOVE = 3.5
 # No two vectors have a negative cosine, so this puts a movie at the very end of a list.
 LAST_PLACE = -1.0
 
+# A very common vector is cut into groups of at most about this many movies.
+_GROUP_MEMBERS = 1_000_000
+
 
 @dataclass(frozen=True)
 class ContentModel:
@@ -113,10 +116,30 @@ class ContentModel:
         blocks = self._leading_blocks(n + (users.totals["most_copies"] or 0))
         return blocks.top(users, "user_id", scorer, n, high_ids_first=True)
 
-    def similar_movies(self, n: int = LIST_SIZE) -> DataFrame:
-        """Every catalog movie's ``n`` most similar. It comes last in its own list, at -1."""
-        items = self.movies.frame.drop("tfs")
-        return nearest_items(items, "movie_id", "similar_movie_id", cosine_scorer, n, LAST_PLACE)
+    def marks(self, tastes: DataFrame, key: str) -> DataFrame:
+        """For each ``key`` with a taste and a ``depth``, the ``mark`` there in its genre ranking.
+
+        Movies with equal vectors are scored as one, with their number. Only a catalog whose
+        different vectors overfill a tile has to be ranked movie by movie.
+        """
+        n_pieces = self.movies.n_rows // _GROUP_MEMBERS + 1
+        groups = self.movies.frame.groupBy("signature", hash_bucket(n_pieces, "movie_id")).agg(
+            *(F.min(name).alias(name) for name in ("movie_id", "terms", "weights")),
+            F.collect_list("movie_id").alias("members"),
+        )
+        blocks = CandidateBlocks.of(groups.select(groups.columns[2:]), "movie_id")
+        if blocks.is_whole:
+            return mark_among_groups(blocks, tastes, key, cosine_scorer)
+        catalog = CandidateBlocks.of(self.movies, "movie_id")
+        return mark_at_depth(catalog, tastes, key, cosine_scorer)
+
+    def similar_movies(self, n: int = LIST_SIZE, movie_ids: DataFrame | None = None) -> DataFrame:
+        """The ``n`` most similar of every catalog movie, or of the ones listed.
+
+        A movie comes last in its own list, at -1.
+        """
+        items, keys = self.movies.frame.drop("tfs"), ("movie_id", "similar_movie_id")
+        return nearest_items(items, *keys, cosine_scorer, n, LAST_PLACE, movie_ids)
 
     def similar_to(self, outsiders: DataFrame, n: int = LIST_SIZE) -> DataFrame:
         """The ``n`` most similar catalog movies for movies that the model wasn't fitted on."""

@@ -5,7 +5,7 @@ scaled to the range from 0 to 1 over the user's candidates.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -24,10 +24,9 @@ from matinee.models.item_neighbors import ItemNeighbors, NeighborTile
 from matinee.operators.arrays import as_matrix, as_vectors, flat, locate, slabs
 from matinee.operators.cleaning import PAIR
 from matinee.operators.fusion import FLAT_SCORE, normalized_weights
-from matinee.operators.joins import attach
+from matinee.operators.joins import attach, matching
 from matinee.operators.matrix import RatingMatrix
-from matinee.operators.places import MARK, mark_at_depth, reaches
-from matinee.operators.selection import tie_units
+from matinee.operators.places import marks_of_groups, reaches
 from matinee.operators.staging import materialize, stage
 from matinee.operators.tiles import CandidateBlocks, one_batch
 from matinee.sources.store import Store
@@ -88,16 +87,21 @@ class Hybrid:
         )
         return cls(neighbors, factors, content, tastes)
 
+    @staticmethod
+    def is_saved(store: Store) -> bool:
+        """Whether a store holds a hybrid."""
+        return store.location("movie_neighbors") is not None
+
     @classmethod
-    def load(cls, store: Store, matrix: RatingMatrix, n_neighbors: int = N_NEIGHBORS) -> "Hybrid":
-        """The hybrid whose ``tables`` were last committed, with the ratings it was fitted on."""
+    def load(cls, store: Store, n_neighbors: int = N_NEIGHBORS) -> "Hybrid":
+        """The hybrid whose ``tables`` were last committed. Nothing is fitted again."""
         store = store.snapshot()
         neighbors, vocabulary, vectors = (
             stage(store.latest(name))
             for name in ("movie_neighbors", "genre_vocabulary", "genre_vectors")
         )
         return cls(
-            ItemNeighbors(matrix, neighbors, n_neighbors, "default"),
+            ItemNeighbors(RatingMatrix.load(store), neighbors, n_neighbors, "default"),
             FactorModel.load(store),
             ContentModel(vocabulary, vectors),
             store.latest("taste_profiles"),
@@ -109,14 +113,21 @@ class Hybrid:
         return self.neighbors.matrix
 
     def tables(self) -> dict[str, DataFrame]:
-        """All three models as outputs to publish."""
-        return self.factors.tables() | {
+        """All three models, and the ratings that they were fitted on, as outputs to publish."""
+        return {
+            **self.factors.tables(),
+            **self.matrix.tables(),
             "movie_neighbors": self.neighbors.movies.frame,
             "genre_vocabulary": self.content.vocabulary.frame,
             "genre_vectors": self.content.movies.frame,
-            "taste_profiles": self.tastes,
+            "taste_profiles": self.tastes.sortWithinPartitions("user_id"),
         }
 
+    def for_users(self, users: DataFrame) -> "Hybrid":
+        """The hybrid with only the users that occur in a table, so that no others are read."""
+        tastes = matching(self.tastes, users, ["user_id"])
+        return replace(self, factors=self.factors.for_users(users), tastes=tastes)
+
     def recommend(
         self,
         histories: DataFrame,
@@ -231,8 +242,7 @@ class Hybrid:
         """Add what no single tile can tell: where content scores end, and each model's extremes."""
         n_neighbors = self.neighbors.n_neighbors
         tastes = queries.select(key, "depth", "terms", "weights").dropna(subset="terms")
-        catalog = CandidateBlocks.of(self.content.movies, "movie_id")
-        marked = queries.join(mark_at_depth(catalog, tastes, key, cosine_scorer), key, "left")
+        marked = queries.join(self.content.marks(tastes, key), key, "left")
 
         def extremes_of_tile(asks: pa.RecordBatch, movies: pa.RecordBatch) -> Iterator[dict]:
             if not (n_candidates := movies["is_candidate"].true_count):
@@ -301,9 +311,9 @@ class _BlendTile:
         # Movies with equal genre vectors form a group that is scored once. Unlisted ones form one
         # too, but it takes no places.
         by_vector = pa.table(movies).group_by("signature", use_threads=False)
-        groups = one_batch(by_vector.aggregate([("movie_id", "list"), ("signature", "count")]))
-        self._group_sizes = flat(groups["signature_count"])
-        self._group_members = groups["movie_id_list"].to_numpy(zero_copy_only=False)
+        groups = one_batch(by_vector.aggregate([("movie_id", "list")]))
+        members = groups["movie_id_list"]
+        self._listed_members = pc.if_else(groups["signature"].is_valid(), members, None)
         self._group_of = flat(pc.index_in(candidates["signature"], groups["signature"]))
         examples = movies.take(pc.index_in(groups["signature"], movies["signature"]))
         self._cosines = cosine_scorer(examples)
@@ -339,20 +349,10 @@ class _BlendTile:
         if "mark" in asks.schema.names:
             marks = asks["mark"]
         else:
-            marks = pa.array(map(self._mark, tie_units(by_group), flat(asks["depth"])), MARK)
+            marks = marks_of_groups(by_group, self._listed_members, flat(asks["depth"]))
         cosines = by_group.take(self._group_of, axis=1)
         return cosines * reaches(cosines, self._neighbors.movie_ids, marks)
 
-    def _mark(self, units: np.ndarray, depth: int) -> tuple[float, int] | None:
-        """The mark at a depth of one user's ranking, or None if only zeros come after it."""
-        if self._group_sizes @ (units > 0) <= depth:
-            return None
-        ranked = np.argsort(-units)
-        level = units[ranked[np.searchsorted(np.cumsum(self._group_sizes[ranked]), depth)]]
-        places_left = depth - self._group_sizes @ (units > level)
-        tied = np.concatenate(self._group_members[units == level])
-        return float(level), np.partition(tied, -places_left)[-places_left]
-
 
 def _extremes(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The lowest and the highest score of each ask (rows) under each model (columns)."""

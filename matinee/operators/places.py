@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.numeric import TIE_SCALE
 from matinee.operators.arrays import flat, slabs
-from matinee.operators.selection import order_keys
+from matinee.operators.selection import order_keys, tie_units
 from matinee.operators.staging import Staged, stage
 from matinee.operators.tiles import CandidateBlocks, Scorer
 
@@ -61,6 +61,43 @@ def mark_at_depth(
     return found.select(key, mark.alias("mark"))
 
 
+def mark_among_groups(
+    groups: CandidateBlocks, queries: DataFrame, key: str, scorer: Scorer
+) -> DataFrame:
+    """``mark_at_depth`` in one pass, for candidates that come as one block of groups.
+
+    The ``members`` of a group score alike, so each group is scored once.
+    """
+
+    def of_tile(tile_queries: pa.RecordBatch, block: pa.RecordBatch) -> Iterator[dict]:
+        score = scorer(block)
+        for slab in slabs(tile_queries, len(block)):
+            marks = marks_of_groups(score(slab), block["members"], flat(slab["depth"]))
+            yield {key: slab[key], "mark": marks}
+
+    schema = f"{key} bigint, mark struct<units: double, id: bigint>"
+    return groups.map_all(stage(queries), key, of_tile, schema)
+
+
+def marks_of_groups(scores: np.ndarray, members: pa.ListArray, depths: np.ndarray) -> pa.Array:
+    """Inside a task: the mark at each row's depth, or null if only zeros come after it.
+
+    There is a column of scores for each list of ``members``. A null list takes no places.
+    """
+    units, sizes = tie_units(scores), flat(members.value_lengths().fill_null(0)).astype(np.int64)
+    is_open = (units > 0) @ sizes <= depths
+    ranked = np.argsort(-units)
+    last = (np.cumsum(sizes[ranked], axis=1) >= depths[:, None]).argmax(axis=1)
+    rows = np.arange(len(units))
+    levels = units[rows, ranked[rows, last]].astype(float)
+    places_left = depths - (units > levels[:, None]) @ sizes
+    ids, lists = np.zeros(len(units), np.int64), members.to_numpy(zero_copy_only=False)
+    for row in np.flatnonzero(~is_open):
+        tied = np.concatenate(lists[units[row] == levels[row]])
+        ids[row] = np.partition(tied, -places_left[row])[-places_left[row]]
+    return pa.StructArray.from_arrays([levels, ids], mask=pa.array(is_open), type=MARK)
+
+
 def depth_of_mark(
     blocks: CandidateBlocks, queries: Staged, key: str, scorer: Scorer
 ) -> DataFrame:

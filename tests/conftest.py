@@ -66,6 +66,8 @@ def any_session(request):
 @pytest.fixture(scope="session")
 def shared_tables() -> Path:
     """The folder that holds the shared tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -120,7 +120,8 @@ def _alignments(docs: DataFrame, items: Staged, overlap: Overlap) -> DataFrame:
         .where(F.col("seed").isNotNull())
         .withColumnRenamed("position", "item_position")
     )
-    probes = _seeds(docs.select(text_key(), "text"), "text_key", _words(whole_text()), overlap.masks)
+    texts = docs.select(text_key(), whole_text())
+    probes = _seeds(texts, "text_key", _words(F.col("text")), overlap.masks)
     hits = attach(_likely_in(probes, index.frame), index, "seed")
     shift = F.col("position") - F.col("item_position")
     alignment = F.struct("item_key", "shift", "doc_first", "doc_end")

@@ -50,7 +50,7 @@ def token_counts(
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share three quarters of their shingles, and keep the first of each."""
+    """Group documents that share three quarters of their shingles, and keep each group's first."""
     return group_near_duplicates(read_documents(spark, data_dir))
 
 

@@ -194,7 +194,8 @@ def _draw_sample(labelled: DataFrame, training: Training) -> tuple[list[str], li
     rows = texts_of(labelled, F.col("lang").cast("string")).where(F.col("lang").isNotNull())
     draw = F.pmod(F.xxhash64(F.lit(training.seed), "doc_id", "text"), 1 << 31)
     spare_chars = F.greatest(F.length("text") - training.excerpt_chars, F.lit(0))
-    excerpt = F.substring("text", (draw % (spare_chars + 1) + 1).cast("int"), training.excerpt_chars)
+    first_char = (draw % (spare_chars + 1) + 1).cast("int")
+    excerpt = F.substring("text", first_char, training.excerpt_chars)
     # A row's turn is about its rank among the shuffled rows of its language.
     turn = draw / (1 << 31) * F.col("count")
     sample = (

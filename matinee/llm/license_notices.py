@@ -1,10 +1,11 @@
-"""The wordings from which the licence classifier learns, and with which its findings are compared."""
+"""The wordings that the licence classifier learns from, and compares its findings with."""
 
 # The customary notices, names and SPDX tags of common licences, by family.
 NOTICES = {
     "apache": (
         "Licensed under the Apache License, Version 2.0",
-        "Licensed to the Apache Software Foundation under one or more contributor license agreements",
+        "Licensed to the Apache Software Foundation under one or more contributor license "
+        "agreements",
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
         "Released under the Apache 2.0 license",
         "SPDX-License-Identifier: Apache-2.0",

@@ -1,9 +1,10 @@
 """Finding licence notices with a paragraph classifier, and confirming them against templates.
 
-A multinomial logistic regression on sparse word n-grams sorts every paragraph into a licence family,
-``unknown`` (some other licence) or none. It learns from damaged copies of the known notices, set
-into a bounded sample of the corpus's own prose. A family is only named if its calibrated
-probability is high enough and the paragraph has most of the wording of one of its templates.
+A multinomial logistic regression on sparse word n-grams sorts every paragraph into a licence
+family, ``unknown`` (some other licence) or none. It learns from damaged copies of the known
+notices, set into a bounded sample of the corpus's own prose. A family is only named if its
+calibrated probability is high enough and the paragraph has most of the wording of one of its
+templates.
 """
 
 import re
@@ -53,7 +54,7 @@ class Training:
 
 @dataclass(frozen=True)
 class LicenseClassifier:
-    """The hashes of the n-grams that matter, their weights by class, and each family's templates."""
+    """Hashes of the n-grams that matter, their weights by class, and each family's templates."""
 
     classes: list[str]
     vocabulary: np.ndarray
@@ -125,8 +126,8 @@ class LicenseClassifier:
             is_sure = chances[i, best] >= min_probability and match >= min_template_match
             found[row].append(
                 {
-                    "start": start,
-                    "end": start + len(paragraphs[i]),
+                    "start": start + len(paragraphs[i]) - len(paragraphs[i].lstrip()),
+                    "end": start + len(paragraphs[i].rstrip()),
                     "family": predicted if is_sure else UNKNOWN,
                     "predicted": predicted,
                     "probability": float(chances[i, best]),

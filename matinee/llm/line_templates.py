@@ -103,7 +103,7 @@ def _recurring(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFram
         shape.alias("shape"),
         F.explode(F.array(shape, *looser)).alias("cluster"),
     )
-    # Nearly all clusters have one line. Counting them first keeps the wider rows out of the shuffle.
+    # Nearly all clusters have one line. Counting first keeps the wider rows out of the shuffle.
     filled = entries.groupBy("cluster").count().where(F.col("count") >= tree.min_texts)
     members = materialize(attach(entries, filled.select("cluster"), "cluster", "left_semi"))
     seniority = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")

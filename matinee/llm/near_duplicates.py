@@ -33,8 +33,8 @@ from matinee.operators.staging import Staged, materialize, stage
 class Resemblance:
     """Documents are linked if ``min_percent`` of all their shingles are in both.
 
-    With the default bands, a pair right at 75 % fails to become a candidate about once in a million,
-    and one at 80 % about once in a billion. A cell is filled with up to ``cell_documents``
+    With the default bands, a pair right at 75 % fails to become a candidate about once in a
+    million, and one at 80 % about once in a billion. A cell is filled with up to ``cell_documents``
     documents or ``cell_shingles`` shingles; those two settings never change the result.
     """
 

@@ -26,10 +26,11 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 def signatures(sets: list[np.ndarray], length: int) -> np.ndarray:
     """One row for each set. Two rows agree in a slot as often as their sets are similar.
 
-    An element walks through the slots in a random order of its own, and offers the one of rank ``j``
-    a value between ``j`` and ``j + 1``; each slot keeps its lowest offer. An element that wins one
-    slot is thus unlikely to win another, which lowers the variance below plain MinHash's. Once all
-    slots of a set are below ``j``, no offer of that rank can win, and its elements stop early.
+    An element walks through the slots in a random order of its own, and offers the one of rank
+    ``j`` a value between ``j`` and ``j + 1``; each slot keeps its lowest offer. An element that
+    wins one slot is thus unlikely to win another, which lowers the variance below plain MinHash's.
+    Once all slots of a set are below ``j``, no offer of that rank can win, and its elements stop
+    early.
     """
     elements = np.concatenate(sets)
     owners = np.repeat(np.arange(len(sets)), [len(members) for members in sets])

@@ -13,9 +13,9 @@ _PARTITION_ROWS = 2_000_000
 def find_roots(links: DataFrame) -> Staged:
     """For links between ``doc_id`` and ``parent``, each id with the smallest that it can reach.
 
-    The result has the same two columns, and no rows for the roots themselves. Every id points to its
-    smallest neighbour. A round hooks its other neighbours' trees together with its own (union) and
-    moves all pointers on to their grandparents (path halving), until only stars are left.
+    The result has the same two columns, and no rows for the roots themselves. Every id points to
+    its smallest neighbour. A round hooks its other neighbours' trees together with its own (union)
+    and moves all pointers on to their grandparents (path halving), until only stars are left.
     """
     edges = stage(_downwards(links, "doc_id", "parent"))
     while True:

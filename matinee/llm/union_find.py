@@ -17,7 +17,8 @@ def find_roots(links: DataFrame) -> Staged:
     its smallest neighbour. A round hooks its other neighbours' trees together with its own (union)
     and moves all pointers on to their grandparents (path halving), until only stars are left.
     """
-    edges = stage(_downwards(links, "doc_id", "parent"))
+    # A checkpoint would keep its plan's size estimate, which every round raises to a power.
+    edges = stage(_downwards(links, "doc_id", "parent"), columnar=True)
     while True:
         n_partitions = max(edges.n_rows // _PARTITION_ROWS, parallelism(links.sparkSession))
         pointers = stage(
@@ -31,7 +32,8 @@ def find_roots(links: DataFrame) -> Staged:
             return edges
         own = F.when(F.col("parent") == F.col("first"), F.col("doc_id")).otherwise(F.col("first"))
         moved = steps.select(own.alias("one"), F.coalesce("grandparent", "parent").alias("other"))
-        edges = stage(_downwards(moved, "one", "other").distinct().coalesce(n_partitions))
+        merged = _downwards(moved, "one", "other").distinct()
+        edges = stage(merged.coalesce(n_partitions), columnar=True)
 
 
 def _downwards(links: DataFrame, one: str, other: str) -> DataFrame:

@@ -143,4 +143,4 @@ def _strongest(links: DataFrame, n: int) -> DataFrame:
         .agg((F.rint(F.max("similarity") * 1e12) / 1e12).alias("similarity"))
     )
     ranked = top_per_group(distinct, ["user_id"], [F.desc("similarity"), F.desc("neighbor_id")], n)
-    return materialize(ranked.select("user_id", "rank", "neighbor_id", "similarity"))
+    return materialize(ranked.select("user_id", "rank", "neighbor_id", "similarity"), columnar=True)

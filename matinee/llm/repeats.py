@@ -6,46 +6,50 @@ the index. A hit is then extended to either side: the full windows around it are
 around all other hits, and the runs of confirmed windows are the maximal repeats. No pair of
 documents is ever formed, so a passage that half the corpus has costs no more than its copies.
 
-A probe for every word is too much to shuffle as rows. A task therefore sends each shard of the index
-one *parcel* of packed probes per chunk of text, and a hash that recurs within the chunk is settled
-there and travels once. That also keeps a hot passage from flooding its shard.
+A probe for every word is too much to shuffle as rows. A task therefore sends each shard of the
+index one *parcel* of packed probes per chunk of text, and a hash that recurs within the chunk is
+settled there and travels once. That also keeps a hot passage from flooding its shard. The hits come
+back in parcels too, each to the shard of its document.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.batches import as_lists, chunks, covered, map_texts
+from matinee.llm.batches import as_lists, bounds_of, chunks, covered, map_texts
 from matinee.llm.documents import texts_of
 from matinee.llm.words import Words, is_among, occurs_again, scramble
 from matinee.operators.joins import attach
 from matinee.session import shuffle_partitions
 
 # What an entry of a parcel is: indexed, looked up, or already known to be a hit.
-_BLOCK, _PROBE, _SETTLED = range(3)
+_BLOCK, _PROBE, _SETTLED = np.arange(3, dtype=np.uint8)
 
 # A text is known by its id and a hash, since rows may share an id. A place is a word of a text.
 _TEXT = ["doc_id", "variant"]
 _PLACE = np.dtype([("doc_id", np.int64), ("variant", np.int32), ("position", np.int32)])
-_PARCEL = "shard bigint, role bigint, size bigint, keys binary, places binary"
+_PARCEL = "shard bigint, size bigint, keys binary, details binary"
+_RANGES = "doc_id bigint, variant int, ranges array<struct<start: int, end: int>>"
 _PARCEL_CHUNK_BYTES = 4 << 20
 
 
-def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = 12 << 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = 24 << 20) -> DataFrame:
     """Cut every word in ``window`` consecutive ones that also occur under a smaller ``doc_id``.
 
     Words lie between ASCII white space and are compared unchanged, by hashes of 64 bits and more,
     and all windows are judged on the input. The result has ``doc_id``, ``n_words``, ``n_removed``,
-    the removed ``spans`` as word ranges with exclusive ends, and the remaining ``text`` with its own
-    spacing. One task handles the probes of about ``shard_bytes`` of text.
+    the removed ``spans`` as word ranges with exclusive ends, and the remaining ``text`` with its
+    own spacing. One task handles the probes of about ``shard_bytes`` of text.
 
-    A null text becomes empty. Repeats within a document, or between rows of the same id, stay. A row
-    without an id is neither earlier nor later than any other: it loses nothing and causes no loss.
+    A null text becomes empty. Repeats within a document, or between rows of the same id, stay. A
+    row without an id is neither earlier nor later than any other: it loses nothing and causes no
+    loss.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
@@ -64,70 +68,109 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = 12 << 2
     return map_texts(marked, _cut, columns, reads=["spans"], keeps=["spans"])
 
 
+class _Entries(NamedTuple):
+    """Windows of words: what each is for, its hash, and where it starts."""
+
+    roles: np.ndarray
+    keys: np.ndarray
+    places: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> "_Entries":
+        return _Entries(*(column[chosen] for column in self))
+
+    def parcels(self, shards: np.ndarray) -> pa.RecordBatch:
+        """One row for each shard. Places stay in order and go byte by byte, to compress well."""
+        order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+        shards, (roles, keys, places) = shards[order].astype(np.int64), self.where(order)
+        details = np.column_stack([roles, places.view(np.uint8).reshape(-1, _PLACE.itemsize)])
+        firsts = np.flatnonzero(np.diff(shards, prepend=-1))
+        parts = [slice(*ends) for ends in pairwise([*firsts, len(keys)])]
+        packed = (pa.compress(details[part].T.tobytes(), "zstd", asbytes=True) for part in parts)
+        return pa.record_batch(
+            {
+                "shard": shards[firsts],
+                "size": np.diff(firsts, append=len(keys)),
+                "keys": pa.array((keys[part].tobytes() for part in parts), pa.binary()),
+                "details": pa.array(packed, pa.binary()),
+            }
+        )
+
+    @classmethod
+    def unpack(cls, parcels: pa.Table) -> "_Entries":
+        bounds = bounds_of(parcels["size"].to_numpy())
+        roles, places = np.empty(bounds[-1], np.uint8), np.empty(bounds[-1], _PLACE)
+        place_bytes = places.view(np.uint8).reshape(-1, _PLACE.itemsize)
+        for packed, (first, end) in zip(parcels["details"].to_pylist(), pairwise(bounds.tolist())):
+            unpacked = pa.decompress(packed, (end - first) * (1 + _PLACE.itemsize), "zstd")
+            planes = np.frombuffer(unpacked, np.uint8).reshape(-1, end - first)
+            roles[first:end], place_bytes[first:end] = planes[0], planes[1:].T
+        keys = b"".join(parcels["keys"].to_pylist())
+        return cls(roles, np.frombuffer(keys, f"u{len(keys) // len(roles)}"), places)
+
+
 def _search(texts: DataFrame, entries_of: Callable, is_hit: Callable, n_shards: int) -> DataFrame:
-    """Send the texts' entries to their shards, and return the ``positions`` of the hits by text."""
+    """Send entries to the shards of their keys, and the hits on to the shards of their ids."""
+
+    def home_of(entries: _Entries) -> np.ndarray:
+        return scramble(entries.places["doc_id"].astype(np.uint64))
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _PARCEL_CHUNK_BYTES):
-            for role, routes, keys, places in entries_of(chunk):
-                if len(keys):
-                    yield _parcels(role, routes % n_shards, keys, places)
+            names = np.column_stack([chunk[name] for name in _TEXT])
+            _, distinct_rows = np.unique(names, axis=0, return_index=True)
+            entries, routes = entries_of(chunk.take(distinct_rows))
+            is_settled = entries.roles == _SETTLED
+            routes[is_settled], entries.keys[is_settled] = home_of(entries.where(is_settled)), 0
+            yield entries.parcels(routes % n_shards)
 
     def answer(parcels: pa.Table) -> pa.Table:
-        roles, keys, places = _unpack(parcels)
-        hit = roles == _SETTLED
-        hit[~hit] = is_hit(roles[~hit], keys[~hit], places["doc_id"][~hit])
-        return _positions_by_text(places[hit])
+        entries = _Entries.unpack(parcels)
+        hits = entries.where((entries.roles == _SETTLED) | is_hit(entries))
+        keyless = hits._replace(keys=np.zeros_like(hits.roles))
+        return pa.table(keyless.parcels(home_of(hits) % n_shards))
 
-    answers = "doc_id bigint, variant int, positions array<int>"
-    return texts.mapInArrow(send, _PARCEL).groupBy("shard").applyInArrow(answer, answers)
+    return texts.mapInArrow(send, _PARCEL).groupBy("shard").applyInArrow(answer, _PARCEL)
 
 
-def _block_entries(block: int, chunk: pa.RecordBatch) -> Iterator[tuple]:
+def _block_entries(block: int, chunk: pa.RecordBatch) -> tuple[_Entries, np.ndarray]:
     """All rolling windows of a block's length. Short keys do, as a false hit extends to nothing."""
     words = Words(chunk["text"])
     firsts, hashes = words.windows(block)
     places = _places(chunk, words, firsts)
     is_block = is_among(hashes, hashes[places["position"] % block == 0])
-    recurs = occurs_again(hashes)
-    travels = ~recurs
-    travels[np.flatnonzero(recurs)[np.unique(hashes[recurs], return_index=True)[1]]] = True
-    keys = hashes.astype(np.uint32)
-    for role, chosen in ((_BLOCK, travels & is_block), (_PROBE, travels & ~is_block)):
-        yield role, hashes[chosen] >> 32, keys[chosen], places[chosen]
-    yield _settled(keys[recurs], places[recurs])
+    roles = np.where(is_block, _BLOCK, _PROBE)
+    recurring = np.flatnonzero(occurs_again(hashes))
+    envoys = recurring[np.unique(hashes[recurring], return_index=True)[1]]
+    chosen = np.concatenate([np.arange(len(hashes)), envoys])
+    entries = _Entries(roles, hashes.astype(np.uint32), places).where(chosen)
+    entries.roles[recurring] = _SETTLED
+    return entries, hashes[chosen] >> 32
 
 
-def _meets_a_block(roles: np.ndarray, keys: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+def _meets_a_block(entries: _Entries) -> np.ndarray:
     """Both sides of every hit: the windows that find a block, and the blocks that are found."""
-    hit = is_among(keys, keys[roles == _BLOCK])
-    hit[hit] = occurs_again(keys[hit])
+    hit = is_among(entries.keys, entries.keys[entries.roles == _BLOCK])
+    hit[hit] = occurs_again(entries.keys[hit])
     return hit
 
 
-def _window_entries(window: int, chunk: pa.RecordBatch) -> Iterator[tuple]:
+def _window_entries(window: int, chunk: pa.RecordBatch) -> tuple[_Entries, np.ndarray]:
     """The full windows that start in a text's ``ranges``. A second hash chooses their shard."""
     words = Words(chunk["text"])
     firsts, keys = words.windows(window)
     wanted = _in_ranges(words, chunk["ranges"])[firsts]
-    routes = words.windows(window, seed=1)[1][wanted]
-    keys, places = keys[wanted], _places(chunk, words, firsts[wanted])
-    is_later = _follows_another(None, keys, places["doc_id"])
-    yield _PROBE, routes[~is_later], keys[~is_later], places[~is_later]
-    yield _settled(keys[is_later], places[is_later])
+    places = _places(chunk, words, firsts[wanted])
+    entries = _Entries(np.full(len(places), _PROBE), keys[wanted], places)
+    entries.roles[_follows_another(entries)] = _SETTLED
+    return entries, words.windows(window, seed=1)[1][wanted]
 
 
-def _follows_another(roles: np.ndarray | None, keys: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+def _follows_another(entries: _Entries) -> np.ndarray:
     """The windows that a document with a smaller id has too."""
-    codes = pa.array(keys).dictionary_encode().indices.to_numpy()
-    earliest = np.full(len(keys), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, codes, doc_ids)
-    return doc_ids > earliest[codes]
-
-
-def _settled(keys: np.ndarray, places: np.ndarray) -> tuple:
-    """Entries that need no lookup, and so are spread by document instead of by key."""
-    return _SETTLED, scramble(places["doc_id"].astype(np.uint64)), np.zeros_like(keys), places
+    codes = pa.array(entries.keys).dictionary_encode().indices.to_numpy()
+    earliest = np.full(len(codes), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, codes, entries.places["doc_id"])
+    return entries.places["doc_id"] > earliest[codes]
 
 
 def _places(chunk: pa.RecordBatch, words: Words, firsts: np.ndarray) -> np.ndarray:
@@ -139,69 +182,23 @@ def _places(chunk: pa.RecordBatch, words: Words, firsts: np.ndarray) -> np.ndarr
     return places
 
 
-def _parcels(role: int, shards: np.ndarray, keys: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """One row for each shard. Places stay in order and go byte by byte, which compresses well."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
-    shards, keys = shards[order], keys[order]
-    place_bytes = places[order].view(np.uint8).reshape(len(keys), -1)
-    cuts = [0, *np.flatnonzero(np.diff(shards)) + 1, len(keys)]
-    return pa.RecordBatch.from_pylist(
-        [
-            {
-                "shard": int(shards[first]),
-                "role": role,
-                "size": int(end - first),
-                "keys": keys[first:end].tobytes(),
-                "places": pa.compress(place_bytes[first:end].T.tobytes(), "zstd", asbytes=True),
-            }
-            for first, end in pairwise(cuts)
-        ]
-    )
-
-
-def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    sizes = parcels["size"].to_numpy()
-    keys = b"".join(parcels["keys"].to_pylist())
-    places = bytearray()
-    for packed, size in zip(parcels["places"].to_pylist(), sizes.tolist()):
-        planes = np.frombuffer(pa.decompress(packed, size * _PLACE.itemsize, "zstd"), np.uint8)
-        places += planes.reshape(-1, size).T.tobytes()
-    return (
-        np.repeat(parcels["role"].to_numpy().astype(np.int8), sizes),
-        np.frombuffer(keys, f"u{len(keys) // sizes.sum()}"),
-        np.frombuffer(places, _PLACE),
-    )
-
-
-def _positions_by_text(places: np.ndarray) -> pa.Table:
-    is_first = np.ones(len(places), bool)
-    is_first[1:] = places[_TEXT][1:] != places[_TEXT][:-1]
-    firsts = np.flatnonzero(is_first)
-    positions = as_lists(places["position"], np.diff(firsts, append=len(places)))
-    return pa.table({name: places[name][firsts] for name in _TEXT} | {"positions": positions})
-
-
 def _ranges(hits: DataFrame, before: int, after: int) -> DataFrame:
-    """For each text, the maximal ``ranges`` of words that lie so near to any of its positions."""
-    ordered = F.col("ordered")
-
-    def without_neighbor(side: int) -> Column:
-        def is_edge(position: Column, rank: Column) -> Column:
-            distance = F.abs(F.get(ordered, rank + side) - position)
-            return F.coalesce(distance > before + after, F.lit(True))
-
-        return F.filter(ordered, is_edge)
-
-    def as_range(first: Column, last: Column) -> Column:
-        start = F.greatest(first - before, F.lit(0))
-        return F.struct(start.alias("start"), (last + after).alias("end"))
-
-    ranges = F.zip_with(without_neighbor(-1), without_neighbor(1), as_range)
-    return (
-        hits.groupBy(*_TEXT)
-        .agg(F.sort_array(F.flatten(F.collect_list("positions"))).alias("ordered"))
-        .select(*_TEXT, ranges.alias("ranges"))
-    )
+    """For each text, the maximal ``ranges`` of words that lie so near to any of its hits."""
+
+    def merge(parcels: pa.Table) -> pa.Table:
+        places = _Entries.unpack(parcels).places
+        places = places[np.lexsort([places[name] for name in reversed(_PLACE.names)])]
+        positions = places["position"]
+        opens_text = np.append(True, places[_TEXT][1:] != places[_TEXT][:-1])
+        opens_range = opens_text | np.append(True, np.diff(positions) > before + after)
+        starts = np.maximum(positions[opens_range] - before, 0)
+        ends = positions[np.roll(opens_range, -1)] + after
+        ranges = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+        counts = np.diff(np.flatnonzero(opens_text[opens_range]), append=len(ranges))
+        names = {name: places[name][opens_text] for name in _TEXT}
+        return pa.table(names | {"ranges": as_lists(ranges, counts)})
+
+    return hits.groupBy("shard").applyInArrow(merge, _RANGES)
 
 
 def _in_ranges(words: Words, ranges: pa.ListArray) -> np.ndarray:

@@ -147,10 +147,14 @@ def test_a_user_with_close_neighbors_is_spared_the_audience_of_a_hit(cramped, mo
 
     monkeypatch.setattr(UserTile, "cosines", counting)
     stars = {0: 3.5, 1: 5.0, 2: 1.0}
-    rows = [(u, m and 10 * (u // 5) + m, stars[m]) for u in range(3000) for m in stars]
+    rows = [(u, m and 10 * (u // 50) + m, stars[m]) for u in range(3000) for m in stars]
     matrix = RatingMatrix(cramped.createDataFrame(rows, RATINGS))
-    neighbors = UserNeighbors.fit(matrix, 3).neighbors(matrix.histories.where("user_id = 0"))
-    assert_rows(neighbors, [(0, 1, 4, 1.0), (0, 2, 3, 1.0), (0, 3, 2, 1.0)])
+    model = UserNeighbors.fit(matrix, 3)
+    neighbors = model.neighbors(matrix.histories.where("user_id = 0"))
+    assert_rows(neighbors, [(0, 1, 49, 1.0), (0, 2, 48, 1.0), (0, 3, 47, 1.0)])
+    assert n_compared.value < 600
+    n_compared.value = 0
+    assert_rows(model.predict(matrix.cells.where("user_id = 0 AND movie_id = 0")), [(0, 0, 3.5)])
     assert n_compared.value < 600
 
 

@@ -1,7 +1,7 @@
 """Factor models that learn from the filled cells only, by alternating least squares.
 
 With the users' factors fixed, a movie's are the solution of a small linear system that is a sum
-over its raters, and the other way round. Spark adds those sums up before the shuffle, so a hit
+over its raters, and vice versa. Spark adds those sums up before the shuffle, so a hit
 movie gets one vector like any other, and no task ever holds its raters. MLlib's ALS would.
 """
 
@@ -31,7 +31,7 @@ from matinee.sources.tables import small_table
 
 @dataclass(frozen=True)
 class AlternatingFit:
-    """``n_iterations`` rounds of solving for all users and then for all movies.
+    """``n_iterations`` turns of solving for all users and then for all movies.
 
     A vector's squared length is penalized by ``regularization`` for each of its ratings. With a
     ``confidence``, empty cells count as zeros, and filled ones that many times more.

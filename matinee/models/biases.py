@@ -76,7 +76,8 @@ def _solve_for_movies(cells: DataFrame, shrinkage: float, tolerance: float) -> D
     state = unexplained(cells, F.col("excess"), "residual").withColumns(zeros)
     last_misfit, last_step = math.inf, 1.0
     for _ in range(MAX_ITERATIONS):
-        current = stage(state, worst=F.max(F.abs(guess)), misfit=F.sum(F.col("residual") * guess))
+        progress = {"worst": F.max(F.abs(guess)), "misfit": F.sum(F.col("residual") * guess)}
+        current = stage(state, columnar=True, **progress)
         if (current.totals["worst"] or 0.0) <= tolerance:
             return current.frame.select("movie_id", "n_raters", "movie_offset")
         couplings = unexplained(attach(cells, current, "movie_id"), guess, "coupling")

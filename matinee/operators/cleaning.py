@@ -109,7 +109,7 @@ def dense_core(
     counted = materialize(drop_sparse(bulk.select(*ratings.columns), 1, 1), columnar=True)
     is_short = (F.col("user_count") < min_user_ratings) | (F.col("movie_count") < min_movie_ratings)
     current, n_lost = counted, 0
-    while (lost := stage(current.where(is_short).select(*PAIR))).n_rows > n_lost:
+    while (lost := stage(current.where(is_short).select(*PAIR), columnar=True)).n_rows > n_lost:
         current, n_lost = counted, lost.n_rows
         for side in ("movie", "user"):
             losses = lost.frame.groupBy(f"{side}_id").count()

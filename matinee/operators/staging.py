@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from matinee.session import broadcast_bytes, fresh_folder, parallelism, shared_folder
+from matinee.sources import files
 
 _CACHED_PARTITION_ROWS = 4_000_000
 
@@ -41,7 +42,9 @@ def materialize(rows: DataFrame, columnar: bool = False) -> DataFrame:
     """Compute ``rows`` now and keep them in the cluster's shared folder.
 
     A checkpoint is quick to make, and Spark can clear it when it is no longer used. A ``columnar``
-    copy suits a large table that is scanned many times, for a few of its columns each.
+    copy suits a large table that is scanned many times, for a few of its columns each, and goes
+    when the application ends. Loops need one too: a checkpoint keeps its plan's size estimate,
+    which repeated joins blow up until planning stalls.
     """
     spark = rows.sparkSession
     if not columnar:
@@ -49,6 +52,7 @@ def materialize(rows: DataFrame, columnar: bool = False) -> DataFrame:
         return rows.checkpoint()
     folder = fresh_folder(spark, "scratch")
     rows.write.parquet(folder)
+    files.release_on_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

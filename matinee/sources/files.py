@@ -60,6 +60,12 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"{path} could not be moved to {new_path}.")
 
 
+def release_on_exit(spark: SparkSession, scratch_folder: str) -> None:
+    """Have a folder that this run has just made for itself removed when the application ends."""
+    file_system, location = _resolve(spark, scratch_folder)
+    file_system.deleteOnExit(location)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -13,12 +13,30 @@ from pyspark.sql.types import DataType, StructType
 from matinee.llm.documents import texts_of
 
 CHUNK_BYTES = 1 << 20
+BATCH_SIZE_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def map_batches(texts: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` with batches of a few megabytes, unless the session has chosen their size.
+
+    Spark's default is 64 MB, and a task holds several copies of a batch outside the JVM's heap. The
+    setting is read when the plan runs, so it stays in the session.
+    """
+    if texts.sparkSession.conf.get(BATCH_SIZE_SETTING, None) is None:
+        texts.sparkSession.conf.set(BATCH_SIZE_SETTING, BATCH_BYTES)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker is reused, and Arrow would keep what its earlier tasks needed.
+        pa.default_memory_pool().release_unused()
+        return function(batches)
+
+    return texts.mapInArrow(run, schema)
 
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that a chunk has at most ``size`` bytes plus one text."""
     for batch in batches:
-        chunk_of_row = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // size
+        chunk_of_row = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // size
         firsts = np.flatnonzero(np.diff(chunk_of_row, prepend=-1))
         for first, end in pairwise([*firsts, batch.num_rows]):
             yield batch.slice(first, end - first)
@@ -46,7 +64,7 @@ def map_texts(
             found = describe(chunk["text"], *(chunk[name] for name in reads))
             yield pa.RecordBatch.from_pydict({n: chunk[n] for n in kept} | found, arrow_schema)
 
-    return rows.mapInArrow(run, result)
+    return map_batches(rows, run, result)
 
 
 def as_lists(values: np.ndarray | pa.Array, lengths: Sequence[int] | np.ndarray) -> pa.ListArray:

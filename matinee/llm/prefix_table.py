@@ -16,11 +16,14 @@ import ahocorasick
 from matinee.llm.piece_model import NORMAL, SPACE_MARK, PieceModel
 
 _NEVER = -math.inf
-_MEMO_ENTRIES, _MEMO_KEY_LENGTH = 400_000, 48
+_MEMO_ENTRIES, _MEMO_KEY_LENGTH = 340_000, 48
 
 
 class Memo(dict):
-    """The results of a function, by argument. It skips long arguments, and starts over if full."""
+    """The results of a function, by argument, unless that is long.
+
+    When it is full it forgets its newer half, since frequent arguments tend to have come early.
+    """
 
     def __init__(self, function: Callable):
         self._function = function
@@ -29,7 +32,8 @@ class Memo(dict):
         value = self._function(key)
         if len(key) <= _MEMO_KEY_LENGTH:
             if len(self) >= _MEMO_ENTRIES:
-                self.clear()
+                for _ in range((_MEMO_ENTRIES + 1) // 2):
+                    self.popitem()
             self[key] = value
         return value
 

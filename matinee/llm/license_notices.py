@@ -112,7 +112,10 @@ OTHER_NOTICES = (
 
 # Made-up sentences that use the same words without granting or reserving anything.
 LOOKALIKES = (
-    "She lost her driver's license last winter",
+    "She lost her fishing license last winter",
+    "You need a license to sell food here",
+    "The judge took away his license for a year",
+    "Nobody saw the license plate of the car",
     "Only a licensed electrician may do this work",
     "The bar is licensed to serve wine under the new rules",
     "All tables are reserved for the general public",

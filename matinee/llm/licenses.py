@@ -223,8 +223,13 @@ def _examples(
         before, after = (any_of(["", "", any_of(background)]) for _ in range(2))
         return " ".join([before, *damaged, after])
 
+    def stray_words() -> str:
+        """A few words of the notices, apart from each other, so that no word decides alone."""
+        return " {} ".join(any_of(legal_words) for _ in range(random.integers(1, 5)))
+
     n = training.examples_per_class
+    legal_words = [word for choices in wordings for text in choices for word in text.split()]
     texts = [example(any_of(choices)) for choices in wordings for _ in range(n)]
-    plain = [*background, *(strange_word() for _ in range(n))]
+    plain = [*background, *(example(stray_words()) for _ in range(2 * n))]
     labels = np.concatenate([np.repeat(np.arange(len(wordings)), n), np.zeros(len(plain), int)])
     return pa.array(texts + plain), labels

@@ -1,4 +1,4 @@
-"""Union-find on a table of links, in a number of rounds that grows like a logarithm."""
+"""Union-find on a table of links, in a number of passes that grows like a logarithm."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +14,10 @@ def find_roots(links: DataFrame) -> Staged:
     """For links between ``doc_id`` and ``parent``, each id with the smallest that it can reach.
 
     The result has the same two columns, and no rows for the roots themselves. Every id points to
-    its smallest neighbour. A round hooks its other neighbours' trees together with its own (union)
+    its smallest neighbour. A pass hooks its other neighbours' trees together with its own (union)
     and moves all pointers on to their grandparents (path halving), until only stars are left.
     """
-    # A checkpoint would keep its plan's size estimate, which every round raises to a power.
+    # A checkpoint would keep its plan's size estimate, which every pass raises to a power.
     edges = stage(_downwards(links, "doc_id", "parent"), columnar=True)
     while True:
         n_partitions = max(edges.n_rows // _PARTITION_ROWS, parallelism(links.sparkSession))

@@ -19,13 +19,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from matinee.llm.batches import as_lists, bounds_of, chunks, covered, map_texts
+from matinee.llm.batches import (
+    BATCH_BYTES,
+    as_lists,
+    bounds_of,
+    chunks,
+    covered,
+    map_batches,
+    map_texts,
+)
 from matinee.llm.documents import texts_of
 from matinee.llm.words import Words, is_among, occurs_again, scramble
 from matinee.operators.joins import attach
+from matinee.operators.tiles import MAX_TASKS
 from matinee.session import shuffle_partitions
 
 # What an entry of a parcel is: indexed, looked up, or already known to be a hit.
@@ -34,9 +43,8 @@ _BLOCK, _PROBE, _SETTLED = np.arange(3, dtype=np.uint8)
 # A text is known by its id and a hash, since rows may share an id. A place is a word of a text.
 _TEXT = ["doc_id", "variant"]
 _PLACE = np.dtype([("doc_id", np.int64), ("variant", np.int32), ("position", np.int32)])
-_PARCEL = "shard bigint, size bigint, keys binary, details binary"
+_PARCEL = "shard int, size bigint, keys binary, details binary"
 _RANGES = "doc_id bigint, variant int, ranges array<struct<start: int, end: int>>"
-_PARCEL_CHUNK_BYTES = 4 << 20
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = 24 << 20) -> DataFrame:
@@ -81,7 +89,7 @@ class _Entries(NamedTuple):
     def parcels(self, shards: np.ndarray) -> pa.RecordBatch:
         """One row for each shard. Places stay in order and go byte by byte, to compress well."""
         order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-        shards, (roles, keys, places) = shards[order].astype(np.int64), self.where(order)
+        shards, (roles, keys, places) = shards[order].astype(np.int32), self.where(order)
         details = np.column_stack([roles, places.view(np.uint8).reshape(-1, _PLACE.itemsize)])
         firsts = np.flatnonzero(np.diff(shards, prepend=-1))
         parts = [slice(*ends) for ends in pairwise([*firsts, len(keys)])]
@@ -108,14 +116,14 @@ class _Entries(NamedTuple):
         return cls(roles, np.frombuffer(keys, f"u{len(keys) // len(roles)}"), places)
 
 
-def _search(texts: DataFrame, entries_of: Callable, is_hit: Callable, n_shards: int) -> DataFrame:
+def _search(texts: DataFrame, entries_of: Callable, is_hit: Callable, n_shards: int) -> GroupedData:
     """Send entries to the shards of their keys, and the hits on to the shards of their ids."""
 
     def home_of(entries: _Entries) -> np.ndarray:
         return scramble(entries.places["doc_id"].astype(np.uint64))
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, _PARCEL_CHUNK_BYTES):
+        for chunk in chunks(batches, BATCH_BYTES):
             names = np.column_stack([chunk[name] for name in _TEXT])
             _, distinct_rows = np.unique(names, axis=0, return_index=True)
             entries, routes = entries_of(chunk.take(distinct_rows))
@@ -129,7 +137,10 @@ def _search(texts: DataFrame, entries_of: Callable, is_hit: Callable, n_shards:
         keyless = hits._replace(keys=np.zeros_like(hits.roles))
         return pa.table(keyless.parcels(home_of(hits) % n_shards))
 
-    return texts.mapInArrow(send, _PARCEL).groupBy("shard").applyInArrow(answer, _PARCEL)
+    def by_shard(parcels: DataFrame) -> GroupedData:
+        return parcels.repartitionById(min(n_shards, MAX_TASKS), "shard").groupBy("shard")
+
+    return by_shard(by_shard(map_batches(texts, send, _PARCEL)).applyInArrow(answer, _PARCEL))
 
 
 def _block_entries(block: int, chunk: pa.RecordBatch) -> tuple[_Entries, np.ndarray]:
@@ -182,7 +193,7 @@ def _places(chunk: pa.RecordBatch, words: Words, firsts: np.ndarray) -> np.ndarr
     return places
 
 
-def _ranges(hits: DataFrame, before: int, after: int) -> DataFrame:
+def _ranges(hits: GroupedData, before: int, after: int) -> DataFrame:
     """For each text, the maximal ``ranges`` of words that lie so near to any of its hits."""
 
     def merge(parcels: pa.Table) -> pa.Table:
@@ -198,7 +209,7 @@ def _ranges(hits: DataFrame, before: int, after: int) -> DataFrame:
         names = {name: places[name][opens_text] for name in _TEXT}
         return pa.table(names | {"ranges": as_lists(ranges, counts)})
 
-    return hits.groupBy("shard").applyInArrow(merge, _RANGES)
+    return hits.applyInArrow(merge, _RANGES)
 
 
 def _in_ranges(words: Words, ranges: pa.ListArray) -> np.ndarray:

@@ -27,6 +27,7 @@ from matinee.llm.words import NOT_PUNCTUATION, Words
 NONE, UNKNOWN = "none", "unknown"
 
 _NGRAM_WIDTHS = (1, 2, 3)
+_SHORTEST_FRAGMENT = 6
 _PARAGRAPH_BREAK = re.compile(r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|(?=[^\w\n]*+\n))")
 _LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights reserved|permi(ssion|tted)|public domain|prohibited"
 _FINDING = (
@@ -204,11 +205,11 @@ def _prose(docs: DataFrame, training: Training) -> list[str]:
 def _examples(
     wordings: Sequence[Sequence[str]], prose: Sequence[str], training: Training
 ) -> tuple[pa.Array, np.ndarray]:
-    """Paragraphs and their classes: damaged wordings, alone or amid prose, and plain prose."""
+    """Paragraphs and their classes: cut or damaged wordings, often amid prose, and plain prose."""
     random = np.random.default_rng(training.seed)
     background = [*prose, *LOOKALIKES]
 
-    def any_of(choices: Sequence[str]) -> str:
+    def any_of(choices: Sequence):
         return choices[random.integers(len(choices))]
 
     def strange_word() -> str:
@@ -216,6 +217,9 @@ def _examples(
 
     def example(wording: str) -> str:
         words = wording.replace("{}", strange_word()).split()
+        if len(words) >= 3 * _SHORTEST_FRAGMENT and random.random() < 0.5:
+            length = random.integers(_SHORTEST_FRAGMENT, len(words) // 2 + 1)
+            words = any_of([words[:length], words[-length:]])
         damaged = (
             word if random.random() > training.word_noise else any_of(["", strange_word()])
             for word in words

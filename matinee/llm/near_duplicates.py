@@ -9,7 +9,8 @@ Documents that share a band's bucket are candidates, but their pairs are never w
    Documents with too many shingles of their own to match anything are ruled out by counting. The
    rest meet in *tiles* of two cells, and only where their groups differ.
 
-So a family of any size costs in proportion to its members, and no candidate is passed over.
+So no candidate is passed over, and a family that holds together costs in proportion to its members.
+Only documents that come close to a family without joining it have to be compared with all of it.
 """
 
 from dataclasses import dataclass
@@ -34,16 +35,16 @@ class Resemblance:
     """Documents are linked if ``min_percent`` of all their shingles are in both.
 
     With the default bands, a pair right at 75 % fails to become a candidate about once in a
-    million, and one at 80 % about once in a billion. A cell is filled with up to ``cell_documents``
-    documents or ``cell_shingles`` shingles; those two settings never change the result.
+    million, and one at 80 % about once in a billion. A task compares up to about ``tile_documents``
+    documents or ``tile_shingles`` shingles; those two settings never change the result.
     """
 
     shingle_words: int = 5
     min_percent: int = 75
     n_bands: int = 50
     band_rows: int = 5
-    cell_documents: int = 128
-    cell_shingles: int = 1 << 20
+    tile_documents: int = 128
+    tile_shingles: int = 1 << 20
 
     def __post_init__(self):
         if min(vars(self).values()) < 1 or self.min_percent > 100:
@@ -51,8 +52,8 @@ class Resemblance:
 
     @property
     def load(self) -> Column:
-        """The share of a cell that a document of ``n_shingles`` takes up."""
-        return F.greatest(F.col("n_shingles") / self.cell_shingles, F.lit(1 / self.cell_documents))
+        """The share of a tile that a document of ``n_shingles`` takes up."""
+        return F.greatest(F.col("n_shingles") / self.tile_shingles, F.lit(1 / self.tile_documents))
 
 
 def group_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
@@ -157,9 +158,12 @@ def _near_links(docs: DataFrame, sketches: DataFrame, resemblance: Resemblance)
 
 
 def _with_cell_count(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Add ``n_cells``, the number of cells that each set's ``family`` needs."""
-    needs = sets.groupBy("family").agg(F.ceil(F.sum(resemblance.load)).alias("n_cells"))
-    counted = attach(sets, needs.where("n_cells > 1"), "family", "left", spread_by=["doc_id"])
+    """Add ``n_cells`` for each set's ``family``: 1 if it fits a tile, else two per tile's worth.
+
+    A tile then has room for a second deal, or for a second cell.
+    """
+    needs = sets.groupBy("family").agg(F.ceil(2 * F.sum(resemblance.load)).alias("n_cells"))
+    counted = attach(sets, needs.where("n_cells > 2"), "family", "left", spread_by=["doc_id"])
     return counted.fillna({"n_cells": 1})
 
 
@@ -185,11 +189,18 @@ def _links_across_cells(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
         .groupBy("bucket", "cell")
         .agg(F.collect_list("set_id").alias("ids"), F.when(lowest == highest, lowest).alias("sole"))
     )
-    others = slices.select("bucket", "cell", "sole").toDF("bucket", "other_cell", "other_sole")
+    # Going by way of the bucket's other groups never brings two slices of one group together.
+    others = slices.select(
+        "bucket",
+        F.col("cell").alias("other_cell"),
+        F.struct(F.col("sole").alias("group")).alias("other"),
+    )
+    facing = attach(slices, others.drop("other_cell").distinct(), "bucket").where(
+        F.coalesce(F.col("sole") != F.col("other.group"), F.lit(True))
+    )
     tile = F.xxhash64(F.least("cell", "other_cell"), F.greatest("cell", "other_cell"))
     seats = (
-        attach(slices, others, "bucket")
-        .where(F.coalesce(F.col("sole") != F.col("other_sole"), F.lit(True)))
+        attach(facing, others, ["bucket", "other"])
         .groupBy(tile.alias("tile"))
         .agg(F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids"))
         .select("tile", F.explode("ids").alias("set_id"))

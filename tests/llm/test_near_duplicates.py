@@ -61,14 +61,14 @@ def test_the_threshold_is_inclusive_and_links_form_chains(spark):
     assert_rows(groups, expected.items())
 
 
-@pytest.mark.parametrize("cell_documents", [3, 128])
-def test_families_and_odd_rows_equal_all_pairs(any_session, cell_documents):
+@pytest.mark.parametrize("tile_documents", [3, 128])
+def test_families_and_odd_rows_equal_all_pairs(any_session, tile_documents):
     drifting = [(500 - i, " ".join(prose(400, 7).split()[9 * i : 9 * i + 90])) for i in range(30)]
     sharing = [(600 + i, f"{prose(60, 8)} {prose(4 + i, 100 + i)}") for i in range(25)]
     copies = [(700 + i, prose(70, seed=1)) for i in range(60)]
     rows = [*ODD_ROWS, *family(0, 90, 4, seed=3), *drifting, *sharing, *copies]
     docs = with_clashing_columns(table(any_session, rows))
-    groups = group_near_duplicates(docs, Resemblance(cell_documents=cell_documents))
+    groups = group_near_duplicates(docs, Resemblance(tile_documents=tile_documents))
     assert_rows(groups, brute_force.near_duplicates(rows))
 
 
@@ -82,7 +82,7 @@ def test_a_large_family_takes_seats_in_proportion_and_fills_no_tile(spark, monke
     monkeypatch.setattr(near_duplicates, "_verify", counting)
     sharing = [(5000 + i, f"{prose(80, 8)} {prose(40, 100 + i)}") for i in range(1000)]
     docs = table(spark, family(0, 2000, 1, seed=4) + sharing)
-    groups = group_near_duplicates(docs, Resemblance(cell_documents=20))
+    groups = group_near_duplicates(docs, Resemblance(tile_documents=20))
     assert groups.where("kept").count() == 1001
     assert max(tile_sizes) < 80 and sum(tile_sizes) <= 2 * 3000
 

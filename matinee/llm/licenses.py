@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from matinee.llm.batches import bounds_of, map_texts
 from matinee.llm.calibration import fit_temperature, softmax
-from matinee.llm.documents import whole_text
+from matinee.llm.documents import texts_of
 from matinee.llm.license_notices import LOOKALIKES, NOTICES, OTHER_NOTICES
 from matinee.llm.words import NOT_PUNCTUATION, Words
 
@@ -189,9 +189,11 @@ def _word_pairs(text: str) -> frozenset:
 
 def _prose(docs: DataFrame, training: Training) -> list[str]:
     """A sample of the corpus's lines, without any that might be about licences."""
-    line = F.col("line")
+    line, one_in = F.col("line"), max(docs.count() // training.max_lines, 1)
     sample = (
-        docs.select("doc_id", F.explode(F.split(whole_text(), "\n")).alias("line"))
+        texts_of(docs)
+        .where(F.pmod(F.xxhash64(F.lit(training.seed), "doc_id", "text"), one_in) == 0)
+        .select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
         .where(F.length(line).between(1, training.max_line_chars))
         .select(F.xxhash64(F.lit(training.seed), "doc_id", line).alias("turn"), line)
         .orderBy("turn", line)

@@ -5,6 +5,7 @@ of every text. Part of the sample is held back to calibrate both grounds for rej
 language is likely enough, or its subwords are unlike anything that was learned.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -19,6 +20,7 @@ from matinee.llm.calibration import fit_temperature, softmax
 from matinee.llm.documents import text_key, texts_of, with_findings
 from matinee.llm.words import Words
 from matinee.operators.joins import attach
+from matinee.operators.staging import stage
 
 UNDETERMINED = "und"
 
@@ -198,9 +200,12 @@ def _draw_sample(labelled: DataFrame, training: Training) -> tuple[list[str], li
     excerpt = F.substring("text", first_char, training.excerpt_chars)
     # A row's turn is about its rank among the shuffled rows of its language.
     turn = draw / (1 << 31) * F.col("count")
+    languages = stage(rows.groupBy("lang").count())
+    # Twice the even share makes up for rare languages and for copies.
+    last_turn = 2 * math.ceil(training.max_rows / max(languages.n_rows, 1))
     sample = (
-        attach(rows, rows.groupBy("lang").count(), "lang", spread_by=["doc_id"])
-        .where(turn <= training.max_rows)
+        attach(rows, languages, "lang", spread_by=["doc_id"])
+        .where(turn <= last_turn)
         .select(turn.alias("turn"), "lang", excerpt.alias("excerpt"))
         .where(F.col("excerpt").rlike(r"\p{L}"))
         .groupBy("lang", "excerpt")

@@ -58,15 +58,25 @@ class ItemNeighbors:
 
     @classmethod
     def fit(
-        cls, matrix: RatingMatrix, n_neighbors: int = N_NEIGHBORS, variant: str = "default"
+        cls,
+        matrix: RatingMatrix,
+        n_neighbors: int = N_NEIGHBORS,
+        variant: str = "default",
+        targets: DataFrame | None = None,
     ) -> "ItemNeighbors":
-        """Work out the similarities of all movies that share a rater."""
+        """Work out the similarities of all movies that share a rater.
+
+        With a table of ``targets``, only its movies are compared with the others. That is cheaper,
+        but the model must then be asked about those movies alone.
+        """
         if variant not in VARIANTS:
             raise ValueError(f"variant must be one of {VARIANTS}, not {variant!r}.")
         if n_neighbors < 1:
             raise ValueError(f"n_neighbors must be at least 1, not {n_neighbors}.")
-        is_raw = variant == "raw"
-        movies = stage(matrix.movie_cosines(centered=False)) if is_raw else matrix.centered_cosines
+        if variant == "raw" or targets is not None:
+            movies = stage(matrix.movie_cosines(centered=variant != "raw", targets=targets))
+        else:
+            movies = matrix.centered_cosines
         return cls(matrix, movies, n_neighbors, variant)
 
     def similar_movies(self, n: int = LIST_SIZE, movie_ids: DataFrame | None = None) -> DataFrame:

@@ -62,13 +62,14 @@ def column_products(
     """Every movie's non-zero products: ``movie_id``, ascending ``neighbor_ids`` and ``products``.
 
     ``cells`` has ``user_id``, ``movie_id``, its ``block`` and a ``value``, and at most the given
-    numbers of rows and movies. A movie is its own neighbour. ``count_common`` adds ``n_common``,
-    the number of users behind each product.
+    numbers of rows and movies. Only movies flagged ``is_target`` are multiplied with the others. A
+    movie is its own neighbour. ``count_common`` adds ``n_common``, the number of users behind each
+    product.
     """
     spark = cells.sparkSession
     schema = _COUNTED_PRODUCTS if count_common else _PRODUCTS
     n_blocks = max(math.ceil(n_movies / movies_per_block(spark)), 1)
-    placed = cells.select("user_id", "movie_id", "value", "block")
+    placed = cells.select("user_id", "movie_id", "value", "block", "is_target")
     if n_blocks == 1:
         routed = placed.withColumns({"pair": F.lit(0), "load": F.lit(max(n_cells, 1))})
     else:
@@ -105,18 +106,22 @@ def column_products(
 
 
 def _route_to_block_pairs(cells: DataFrame, n_blocks: int) -> tuple[DataFrame, int]:
-    """Send each cell to the pairs of its own block with the blocks that its user has rated in."""
-    partners = cells.select("user_id", F.col("block").alias("partner")).distinct()
+    """Send each cell to the pairs of its own block with the blocks that its user has rated in.
+
+    A cell of a movie that is no target only goes where it meets one.
+    """
+    by_block = cells.groupBy("user_id", F.col("block").alias("partner"))
+    partners = by_block.agg(F.bool_or("is_target").alias("has_target"))
     pair = F.least("block", "partner").cast("bigint") * n_blocks + F.greatest("block", "partner")
-    paired = cells.join(partners, "user_id").withColumn("pair", pair).drop("partner")
-    routed = stage(paired, columnar=True)
+    paired = cells.join(partners, "user_id").where("is_target OR has_target")
+    routed = stage(paired.select(*cells.columns, pair.alias("pair")), columnar=True)
     loads = routed.frame.groupBy("pair").agg(F.count("*").alias("load"))
     return attach(routed.frame, loads, "pair"), routed.n_rows
 
 
 def _tile_products(tile: pa.Table, count_common: bool) -> Iterator[dict]:
     """The products between a tile's two blocks in both directions, or within its only block."""
-    by_movie = tile.group_by(["block", "movie_id"], use_threads=False)
+    by_movie = tile.group_by(["block", "movie_id", "is_target"], use_threads=False)
     gathered = by_movie.aggregate([("user_id", "list"), ("value", "list")])
     columns = one_batch(gathered.sort_by("movie_id"))
     in_first = flat(columns["block"]) == columns["block"][0].as_py()
@@ -125,7 +130,7 @@ def _tile_products(tile: pa.Table, count_common: bool) -> Iterator[dict]:
         values = flat(right["value_list"])
         vectors = SparseVectors(right["user_id_list"], values)
         raters = count_common and SparseVectors(right["user_id_list"], np.ones_like(values))
-        for slab in slabs(left, len(right)):
+        for slab in slabs(left.filter(left["is_target"]), len(right)):
             users, values = slab["user_id_list"], flat(slab["value_list"])
             sums = {"products": vectors.dot(users, values)}
             if count_common:

@@ -112,16 +112,25 @@ class RatingMatrix:
         wanted = known.groupBy("user_id", *within).agg(F.collect_list("movie_id").alias("wanted"))
         return wanted.join(self.histories_of(pairs), "user_id")
 
-    def movie_cosines(self, centered: bool = True, count_common: bool = False) -> DataFrame:
+    def movie_cosines(
+        self, centered: bool = True, count_common: bool = False, targets: DataFrame | None = None
+    ) -> DataFrame:
         """Every movie's ``norm``, and its non-zero cosines as ``neighbor_ids``, ``similarities``.
 
         A movie is its own neighbour; one whose column is all zeros has nulls. ``count_common`` adds
-        ``n_common``, the number of users who rated both movies.
+        ``n_common``, the number of users who rated both movies. With a table of ``targets``, only
+        the cosines of its movies are worked out, and all other movies have nulls too.
         """
         value = "centered" if centered else "rating"
         norm = F.col(f"{value}_norm")
+        movies = with_blocks(self.movies)
+        if targets is None:
+            movies = movies.holding(movies.frame.withColumn("is_target", F.lit(True)))
+        else:
+            flags = targets.select("movie_id", F.lit(True).alias("is_target")).distinct()
+            movies = movies.frame.join(flags, "movie_id", "left").fillna({"is_target": False})
         unit_cells = (
-            attach(self.cells, with_blocks(self.movies), "movie_id")
+            attach(self.cells, movies, "movie_id")
             .where(norm > 0)
             .withColumn("value", F.col(value) / norm)
         )
@@ -133,7 +142,7 @@ class RatingMatrix:
 
     @computed_once
     def centered_cosines(self) -> Staged:
-        """``movie_cosines`` of the centred cells, for both the neighbour and the factor model."""
+        """``movie_cosines`` of the centred cells, which several neighbour models can share."""
         return stage(self.movie_cosines())
 
 

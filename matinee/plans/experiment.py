@@ -14,7 +14,6 @@ from matinee.models.content import ContentModel
 from matinee.models.factors import FactorModel
 from matinee.models.hybrid import Hybrid
 from matinee.models.item_neighbors import ItemNeighbors
-from matinee.models.user_neighbors import UserNeighbors
 from matinee.operators import evaluation
 from matinee.operators.cleaning import PAIR
 from matinee.operators.evaluation import CUTOFF, RELEVANT_FROM
@@ -78,11 +77,6 @@ class Experiment:
         """The item-based neighbour model."""
         return self._timed("cf", ItemNeighbors.fit, self.matrix, self.n_neighbors)
 
-    @computed_once
-    def user_neighbors(self) -> UserNeighbors:
-        """The user-based neighbour model."""
-        return self._timed("user_cf", UserNeighbors.fit, self.matrix, self.n_neighbors)
-
     @computed_once
     def factors(self) -> FactorModel:
         """The factor model."""

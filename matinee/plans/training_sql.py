@@ -16,6 +16,7 @@ FROM predictions
 
 
 TRAIN_EVALUATE_ITEM_CF = _test_error("movie_id", vote="rating")
+TRAIN_EVALUATE_USER_CF = _test_error("user_id", vote="value")
 
 TRAIN_CONTENT_TITLES = f"""
 WITH {SPLIT}, {taste_lists("train", 5)}

@@ -83,7 +83,12 @@ def test_factor_run(result, outputs, split, blender, lists):
     assert FactorModel.load(outputs).singular_values == pytest.approx(split.svd()[0])
 
 
-@pytest.mark.job("train_evaluate_item_cf", by_users=True)
+@pytest.mark.job("train_evaluate_user_cf", n_neighbors=3, centered=False)
+def test_the_user_based_run_takes_its_settings(result, split):
+    assert_rows(result, [split.errors(split.user_cf(3, False))], FOUR_DECIMALS)
+
+
+@pytest.mark.job("train_evaluate_user_cf")
 def test_the_user_based_model_is_measured_on_the_same_split(result, outputs, split):
     assert_rows(result, [split.errors(split.user_cf(20, True))], FOUR_DECIMALS)
     assert read_json(outputs, "metrics.json") == result.to_pylist()

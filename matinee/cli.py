@@ -9,7 +9,7 @@ import logging
 import typing
 from collections.abc import Callable, Mapping, Sequence
 
-from matinee.jobs import JOBS
+from matinee.jobs import JOBS, required_options
 from matinee.session import build_session
 
 
@@ -23,10 +23,12 @@ def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument("--result-dir", help="a new folder for the result; else it is shown")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            is_required = parameter.name in required_options(job)
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 default=parameter.default,
-                help="default: %(default)s",
+                required=is_required,
+                help="required" if is_required else "default: %(default)s",
                 **_reading_of(parameter.annotation),
             )
     return parser

@@ -7,6 +7,8 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from matinee.plans import (
+    answering,
+    backtest,
     blending,
     content,
     exploration,
@@ -24,6 +26,7 @@ from matinee.streaming import profiles, ratings, serving
 _MODULES = (
     training,
     blending,
+    answering,
     ingest,
     upkeep,
     preparation,
@@ -33,6 +36,7 @@ _MODULES = (
     content,
     monitoring,
     tuning,
+    backtest,
     ratings,
     profiles,
     serving,
@@ -51,4 +55,10 @@ def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def required_options(job: Callable) -> list[str]:
+    """The parameters that a job can't do without, besides the session and the data folder."""
+    options = list(inspect.signature(job).parameters.values())[2:]
+    return [option.name for option in options if option.default is option.empty]
+
+
 JOBS = jobs_of(*_MODULES)

@@ -11,16 +11,18 @@ from matinee.operators.ranking import first_per_group
 REVISION_RECENCY = ("revised_at", "revision_id")
 
 
-def with_titles(rows: DataFrame, movies: DataFrame, genres: bool = False) -> DataFrame:
-    """Add each movie's ``title``, and its ``genres`` if asked.
+def with_titles(
+    rows: DataFrame, movies: DataFrame, genres: bool = False, key: str = "movie_id"
+) -> DataFrame:
+    """Add the ``title`` of the movie in column ``key``, and its ``genres`` if asked.
 
     A listed movie keeps the catalog's values, even nulls; only an unlisted one gets stand-ins.
     """
-    stand_ins = {"title": F.concat(F.lit("Movie "), F.col("movie_id").cast("string"))}
+    stand_ins = {"title": F.concat(F.lit("Movie "), F.col(key).cast("string"))}
     if genres:
         stand_ins["genres"] = F.lit(UNKNOWN_GENRE)
     details = movies.select("movie_id", *stand_ins, F.lit(True).alias("is_listed"))
-    return attach(rows, details, "movie_id", "left").select(
+    return attach(rows, details.withColumnRenamed("movie_id", key), key, "left").select(
         *rows.columns,
         *(
             F.when(F.col("is_listed"), F.col(name)).otherwise(stand_in).alias(name)

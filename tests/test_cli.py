@@ -5,7 +5,7 @@ import inspect
 import pytest
 
 from matinee import cli
-from matinee.jobs import JOBS
+from matinee.jobs import JOBS, required_options
 
 
 @pytest.fixture(scope="module")
@@ -16,11 +16,18 @@ def parser():
 def test_every_job_is_documented_and_callable_with_its_default_options(parser):
     overview = parser.format_help()
     for name, job in JOBS.items():
-        options = vars(parser.parse_args([name, "data"]))
+        required = [f"--{option.replace('_', '-')}=given" for option in required_options(job)]
+        options = vars(parser.parse_args([name, "data", *required]))
         assert options.pop("job") in overview and options.pop("result_dir") is None
         inspect.signature(job).bind("session", **options)
 
 
+def test_a_missing_required_option_is_named(parser, capsys):
+    with pytest.raises(SystemExit):
+        parser.parse_args(["hybrid_serve", "data"])
+    assert "required: --model-dir" in capsys.readouterr().err
+
+
 def test_options_are_read_with_their_types(parser):
     run = parser.parse_args("train_evaluate_all data --model mf --k 5 --save-model".split())
     assert (run.model, run.k, run.save_model, run.test_share) == ("mf", 5, True, 0.2)

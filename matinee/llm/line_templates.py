@@ -24,6 +24,10 @@ WILDCARD = "<*>"
 _N_PARTS = 4
 _CLUSTERED_BY = (tuple(range(_N_PARTS)), *combinations(range(_N_PARTS), 2))
 _DATA_SIGNS = r"0-9@/\\"
+# Data is ASCII or short. In a script without spaces, a whole sentence with a digit is one token.
+_DATA_TOKEN = f"(?<![^ ])(?=[^ {_DATA_SIGNS}]*+[{_DATA_SIGNS}])(?:[!-~]++|[^ ]{{1,24}}+)(?![^ ])"
+_NOT_IN_WORDS = SPACES + _DATA_SIGNS
+_ORDINARY_WORD = rf"(?<!\S)[^{_NOT_IN_WORDS}\p{{L}}]*+\p{{L}}[^{_NOT_IN_WORDS}]*+(?!\S)"
 
 
 @dataclass(frozen=True)
@@ -65,8 +69,9 @@ def drop_template_lines(
     dropped lines goes into the column ``count_as``, replacing any of that name. ``drop_emptied``
     leaves out the documents that lost all their words.
 
-    Lines end at line feeds, and those without a token always stay. Null and empty texts are left as
-    they are, and equal texts get equal results.
+    Lines end at line feeds, and those without a token always stay. Rows of figures and bare
+    addresses only go if their values recur. Null and empty texts are left as they are, and equal
+    texts get equal results.
     """
     members, clusters = _recurring(docs, tree)
     doomed = attach(members, clusters.select("cluster", "first_text"), "cluster")
@@ -138,11 +143,17 @@ def _paths(docs: DataFrame, depth: int) -> DataFrame:
 
 
 def _tokens(line: Column) -> Column:
-    """A line's tokens, with the wildcard for each that has a digit, an at sign or a slash."""
+    """A line's tokens, with the wildcard for each that is plainly data.
+
+    A line without any ordinary word, such as a row of figures, stays as it is: its data is all that
+    it says, and masking would make it equal to every other such line.
+    """
     spaced = F.trim(F.regexp_replace(line, f"[{SPACES}]+", " "))
-    data_token = f"(?<![^ ])[^ {_DATA_SIGNS}]*+[{_DATA_SIGNS}][^ ]*"
-    is_tidy = ~line.rlike(rf"[\x09-\x0D{_DATA_SIGNS}]")
-    masked = F.when(is_tidy, line).otherwise(F.regexp_replace(spaced, data_token, WILDCARD))
+    masked = (
+        F.when(~line.rlike(rf"[\x09-\x0D{_DATA_SIGNS}]"), line)
+        .when(line.rlike(_ORDINARY_WORD), F.regexp_replace(spaced, _DATA_TOKEN, WILDCARD))
+        .otherwise(spaced)
+    )
     return F.array_remove(F.split(masked, " "), "")
 
 

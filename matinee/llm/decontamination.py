@@ -12,12 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.documents import findings_by_id, text_key, whole_text, with_findings
+from matinee.llm.sieve import sift
 from matinee.operators.joins import attach
 from matinee.operators.staging import Staged, stage
 
-# The seed filter has at most this many rows of 16 bytes, however large the benchmark is.
-FILTER_SLOTS = 1 << 21
-
 
 def _picked(mask: str) -> list[int]:
     return [offset for offset, mark in enumerate(mask) if mark == "1"]
@@ -122,7 +120,8 @@ def _alignments(docs: DataFrame, items: Staged, overlap: Overlap) -> DataFrame:
     )
     texts = docs.select(text_key(), whole_text())
     probes = _seeds(texts, "text_key", _words(F.col("text")), overlap.masks)
-    hits = attach(_likely_in(probes, index.frame), index, "seed")
+    likely, _ = sift(probes, index.frame, "seed")
+    hits = attach(likely, index, "seed")
     shift = F.col("position") - F.col("item_position")
     alignment = F.struct("item_key", "shift", "doc_first", "doc_end")
     return (
@@ -152,19 +151,6 @@ def _seeds(rows: DataFrame, key: str, words: Column, masks: tuple[str, ...]) ->
     )
 
 
-def _likely_in(probes: DataFrame, index: DataFrame) -> DataFrame:
-    """The probes that pass a Bloom filter of the index's seeds. Few others ever reach a shuffle."""
-    slot = F.pmod("seed", F.lit(FILTER_SLOTS)).alias("slot")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int((seed >> {at}) & 63))" for at in (40, 48, 56)))
-    bloom = index.groupBy(slot).agg(F.bit_or(bits).alias("set_bits"))
-    return (
-        probes.select("*", slot)
-        .join(F.broadcast(bloom), "slot")
-        .where(F.col("set_bits").bitwiseAND(bits) == bits)
-        .select(*probes.columns)
-    )
-
-
 def _verified(candidates: DataFrame, overlap: Overlap) -> DataFrame:
     """Keep the alignments in which enough words agree within one window, and measure them."""
     facing = F.slice("item_words", F.col("doc_first") - F.col("shift") + 1, F.size("doc_words"))

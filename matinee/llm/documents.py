@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.llm.sieve import attach_to_texts
 from matinee.operators.joins import attach
 from matinee.operators.staging import Staged
 
@@ -42,7 +43,7 @@ def with_findings(docs: DataFrame, findings: DataFrame | Staged, how: str = "lef
     ``document``, where no name can clash. Fields that nobody asks for are not read.
     """
     keyed = docs.select(text_key(), "doc_id", F.struct("*").alias("document"))
-    return attach(keyed, findings, "text_key", how, spread_by=["doc_id"])
+    return attach_to_texts(keyed, findings, ["text_key"], how, spread_by=["doc_id"])
 
 
 def findings_by_id(docs: DataFrame, findings: DataFrame | Staged) -> DataFrame:

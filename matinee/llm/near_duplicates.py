@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from matinee.llm.batches import as_lists, map_texts
 from matinee.llm.documents import texts_of, whole_text
+from matinee.llm.sieve import attach_to_texts
 from matinee.llm.superminhash import band_keys, shingle_sets, signatures
 from matinee.llm.union_find import find_roots
 from matinee.operators.joins import attach
@@ -90,12 +91,13 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
         .where("NOT kept OR count > 1")
     )
     rows = docs.select("doc_id", whole_text(), F.struct("*").alias("document"))
+    matched = partial(attach_to_texts, rows, on=["doc_id"], spread_by=["text"])
     repeated = (
-        attach(rows, irregular.frame.where("kept"), "doc_id", "left_semi", spread_by=["text"])
+        matched(irregular.frame.where("kept"), how="left_semi")
         .groupBy("doc_id")
         .agg(F.min_by("document", "text").alias("document"))
     )
-    single = attach(rows, irregular, "doc_id", "left_anti", spread_by=["text"])
+    single = matched(irregular, how="left_anti")
     return single.select("document.*").union(repeated.select("document.*"))
 
 
@@ -140,7 +142,7 @@ def _near_links(docs: DataFrame, sketches: DataFrame, resemblance: Resemblance)
         .groupBy("doc_id")
         .agg(F.min("first_id").alias("family"), F.collect_set("bucket").alias("buckets"))
     )
-    texts = attach(texts_of(docs), candidates, "doc_id").distinct()
+    texts = attach_to_texts(texts_of(docs), candidates, ["doc_id"]).distinct()
     columns = "n_shingles bigint, shingles array<bigint>"
     sets = map_texts(texts, partial(_full_sets, resemblance), columns, keeps=["family", "buckets"])
     sets = materialize(sets.withColumn("set_id", F.monotonically_increasing_id()), columnar=True)

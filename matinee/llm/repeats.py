@@ -32,8 +32,8 @@ from matinee.llm.batches import (
     map_texts,
 )
 from matinee.llm.documents import texts_of
+from matinee.llm.sieve import attach_to_texts
 from matinee.llm.words import Words, is_among, occurs_again, scramble
-from matinee.operators.joins import attach
 from matinee.operators.tiles import MAX_TASKS
 from matinee.session import shuffle_partitions
 
@@ -68,9 +68,9 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = 24 << 2
     n_shards = max(n_bytes // shard_bytes, shuffle_partitions(docs.sparkSession))
 
     hits = _search(ranked, partial(_block_entries, block), _meets_a_block, n_shards)
-    near_hits = attach(ranked, _ranges(hits, before=window - block, after=1), _TEXT)
+    near_hits = attach_to_texts(ranked, _ranges(hits, before=window - block, after=1), _TEXT)
     copies = _search(near_hits, partial(_window_entries, window), _follows_another, n_shards)
-    marked = attach(texts, _ranges(copies, before=0, after=window), _TEXT, "left")
+    marked = attach_to_texts(texts, _ranges(copies, before=0, after=window), _TEXT, "left")
     marked = marked.withColumn("spans", F.coalesce("ranges", F.array()))
     columns = "n_words bigint, n_removed bigint, text string"
     return map_texts(marked, _cut, columns, reads=["spans"], keeps=["spans"])

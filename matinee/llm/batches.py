@@ -6,24 +6,30 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
-from matinee.llm.documents import texts_of
+from matinee.llm.documents import texts_of, whole_text
 
 CHUNK_BYTES = 1 << 20
 BATCH_SIZE_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
-def map_batches(texts: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` with batches of a few megabytes, unless the session has chosen their size.
+def _use_small_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches to a few megabytes, unless the session has chosen their size.
 
     Spark's default is 64 MB, and a task holds several copies of a batch outside the JVM's heap. The
     setting is read when the plan runs, so it stays in the session.
     """
-    if texts.sparkSession.conf.get(BATCH_SIZE_SETTING, None) is None:
-        texts.sparkSession.conf.set(BATCH_SIZE_SETTING, BATCH_BYTES)
+    if spark.conf.get(BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(BATCH_SIZE_SETTING, BATCH_BYTES)
+
+
+def map_batches(texts: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` with batches of a few megabytes."""
+    _use_small_batches(texts.sparkSession)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker is reused, and Arrow would keep what its earlier tasks needed.
@@ -67,6 +73,18 @@ def map_texts(
     return map_batches(rows, run, result)
 
 
+def filter_texts(docs: DataFrame, is_kept: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows whose text ``is_kept``, in one pass. No other column leaves the JVM."""
+    _use_small_batches(docs.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def verdicts(texts: pa.Array) -> pa.Array:
+        parts = [is_kept(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})])]
+        return pa.chunked_array(parts, pa.bool_()).combine_chunks()
+
+    return docs.where(verdicts(whole_text()))
+
+
 def as_lists(values: np.ndarray | pa.Array, lengths: Sequence[int] | np.ndarray) -> pa.ListArray:
     """Consecutive stretches of ``values`` as an Arrow list column."""
     return pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), values)

@@ -15,9 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.batches import map_texts
+from matinee.llm.batches import filter_texts, map_texts
 from matinee.llm.calibration import fit_temperature, softmax
-from matinee.llm.documents import text_key, texts_of, with_findings
+from matinee.llm.documents import texts_of
 from matinee.llm.words import Words
 from matinee.operators.joins import attach
 from matinee.operators.staging import stage
@@ -92,16 +92,9 @@ class LanguageModel:
         return map_texts(docs, lambda texts: shared.value.judge(texts, min_score), columns)
 
     def accepted(self, docs: DataFrame, min_score: float = 0.6) -> DataFrame:
-        """The rows that ``identify`` doesn't reject, with all their columns."""
+        """The rows that ``identify`` doesn't reject, whole and without a shuffle."""
         shared = docs.sparkSession.sparkContext.broadcast(self)
-        verdicts = map_texts(
-            texts_of(docs, text_key()),
-            lambda texts: shared.value.judge(texts, min_score),
-            "rejected boolean",
-            keeps=["text_key"],
-        )
-        rejected = verdicts.where("rejected").select("text_key").distinct()
-        return with_findings(docs, rejected, "left_anti").select("document.*")
+        return filter_texts(docs, lambda texts: ~shared.value.judge(texts, min_score)["rejected"])
 
     def judge(self, texts: pa.Array, min_score: float) -> dict:
         """The columns of ``identify`` for some texts."""

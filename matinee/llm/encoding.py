@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.batches import as_lists, map_texts
+from matinee.llm.batches import as_lists, map_batches, map_texts
 from matinee.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 from matinee.llm.prefix_table import Memo, PrefixTable
 
@@ -25,12 +25,14 @@ def encode_texts(
     add_begin: bool = False,
     add_end: bool = True,
     decode: bool = False,
+    verify: bool = False,
 ) -> DataFrame:
     """``doc_id``, ``token_ids`` and ``n_tokens``, with the ids that SentencePiece gives.
 
     With ``decode``, the ids are turned back into ``decoded_text`` in the same pass, and
-    ``is_lossless`` says whether that is the text again. A null or empty text has only the begin and
-    end ids asked for. Nothing is truncated, and rows with null or repeated ids are encoded too.
+    ``is_lossless`` says whether that is the text again. ``verify`` decodes too, but returns only
+    that flag. A null or empty text has only the begin and end ids asked for. Nothing is truncated,
+    and rows with null or repeated ids are encoded too.
     """
     shared = docs.sparkSession.sparkContext.broadcast(PieceCodec(model))
     opening = array("i", [model.begin_id] if add_begin else []).tobytes()
@@ -41,13 +43,14 @@ def encode_texts(
         rows = [np.frombuffer(opening + codec.encode(text) + closing, np.int32) for text in texts]
         lengths = [len(ids) for ids in rows]
         columns = {"token_ids": as_lists(np.concatenate(rows), lengths), "n_tokens": lengths}
-        if decode:
+        if decode or verify:
             columns["decoded_text"] = decoded = [codec.decode(ids) for ids in rows]
             columns["is_lossless"] = [after == before for after, before in zip(decoded, texts)]
         return columns
 
-    decoded_columns = ", decoded_text string, is_lossless boolean" if decode else ""
-    return map_texts(docs, encode, f"token_ids array<int>, n_tokens bigint{decoded_columns}")
+    text = ", decoded_text string" if decode else ""
+    flag = ", is_lossless boolean" if decode or verify else ""
+    return map_texts(docs, encode, f"token_ids array<int>, n_tokens bigint{text}{flag}")
 
 
 def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -70,7 +73,7 @@ def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": texts})
 
     rows = encoded.select(F.col("doc_id").cast("bigint"), "token_ids")
-    return rows.mapInArrow(decode, "doc_id bigint, text string")
+    return map_batches(rows, decode, "doc_id bigint, text string")
 
 
 class PieceCodec:

@@ -56,7 +56,7 @@ def encode_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A null or empty text has just the end id.
     """
-    return encode_texts(docs, PieceModel.load(), decode=True).drop("decoded_text")
+    return encode_texts(docs, PieceModel.load(), verify=True)
 
 
 STAGES = [

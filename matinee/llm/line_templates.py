@@ -2,7 +2,7 @@
 
 A line descends a tree of fixed depth: by its number of tokens, then by each leading token. Tokens
 that are plainly data, such as numbers and addresses, take the wildcard's branch. Within a leaf,
-lines that mostly agree form a cluster, whose template has a wildcard wherever they differ.
+each line is compared with the most frequent tokens of its bucket; those that agree form a cluster.
 
 Log parsers fill a leaf's clusters one line after another. Here the remaining tokens are cut into
 four parts, and lines are clustered by every two of them and by all four. That needs no order, so it
@@ -12,7 +12,7 @@ is an aggregation, and it still brings together lines that differ in any two fie
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.llm.documents import SPACES, text_key, texts_of, with_findings
@@ -36,7 +36,8 @@ class TemplateTree:
 
     A template has to recur in ``min_texts`` different texts; copies of a whole text count once,
     because document deduplication deals with those. If its lines differ in more than plain data,
-    they must agree in ``min_shared_tokens`` tokens and in the share ``min_similarity`` of all.
+    each must agree with the most frequent tokens in ``min_shared_tokens`` positions and in the
+    share ``min_similarity`` of all.
     """
 
     depth: int = 2
@@ -51,8 +52,15 @@ class TemplateTree:
 
 def find_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Each recurring ``template`` with the number of different texts that have it, ``n_texts``."""
-    _, clusters = _recurring(docs, tree)
-    return clusters.groupBy("template").agg(F.max("n_texts").alias("n_texts"))
+    lines, shapes, members = _recurring(docs, tree)
+    return (
+        attach(lines, members, "shape")
+        .groupBy("cluster")
+        .agg(F.count_distinct("text_key").alias("n_texts"))
+        .join(_templates(members.join(shapes, "shape")), "cluster")
+        .groupBy("template")
+        .agg(F.max("n_texts").alias("n_texts"))
+    )
 
 
 def drop_template_lines(
@@ -73,10 +81,10 @@ def drop_template_lines(
     addresses only go if their values recur. Null and empty texts are left as they are, and equal
     texts get equal results.
     """
-    members, clusters = _recurring(docs, tree)
-    doomed = attach(members, clusters.select("cluster", "first_text"), "cluster")
+    lines, _, members = _recurring(docs, tree)
+    doomed = attach(lines, _keepers(members), "shape")
     if keep_first:
-        doomed = doomed.where(F.col("text_key") != F.col("first_text"))
+        doomed = doomed.where(F.col("text_key") != F.col("keeper.text_key"))
     by_text = doomed.groupBy("text_key").agg(F.collect_set("line_number").alias("dropped"))
     text, dropped = F.col("document.text"), F.col("dropped")
     remaining = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), dropped)
@@ -96,49 +104,29 @@ def drop_template_lines(
     return rows.select(document.alias("document")).select("document.*")
 
 
-def _recurring(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
-    """The lines of well-filled clusters, and those clusters whose templates are boilerplate."""
+def _recurring(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The lines of well-filled leaves, their shapes, and the members of boilerplate clusters.
+
+    Lines with the same tokens have the same ``shape``, and are clustered as one.
+    """
     paths = materialize(_paths(docs, tree.depth))
-    clusterings = (F.xxhash64("leaf", *(f"part_{i}" for i in parts)) for parts in _CLUSTERED_BY)
-    shape, *looser = clusterings
-    entries = paths.select(
-        "text_key",
-        "doc_id",
-        "line_number",
-        shape.alias("shape"),
-        F.explode(F.array(shape, *looser)).alias("cluster"),
-    )
-    # Nearly all clusters have one line. Counting first keeps the wider rows out of the shuffle.
-    filled = entries.groupBy("cluster").count().where(F.col("count") >= tree.min_texts)
-    members = materialize(attach(entries, filled.select("cluster"), "cluster", "left_semi"))
-    seniority = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
-    clusters = stage(
-        members.groupBy("cluster")
-        .agg(
-            F.count_distinct("text_key").alias("n_texts"),
-            F.min(seniority)["text_key"].alias("first_text"),
-        )
-        .where(F.col("n_texts") >= tree.min_texts)
-    )
-    return members, attach(_templates(docs, members, clusters, tree), clusters, "cluster")
+    # Most leaves have one line. Counting first keeps the wider rows out of the shuffle.
+    filled = paths.groupBy("leaf").count().where(F.col("count") >= tree.min_texts)
+    lines = materialize(attach(paths, filled.select("leaf"), "leaf", "left_semi"))
+    shapes = materialize(_shapes(docs, lines, tree), columnar=True)
+    return lines, shapes, _search(shapes, tree)
 
 
 def _paths(docs: DataFrame, depth: int) -> DataFrame:
-    """For each line with a token, the hashes of its leaf and of the parts of its other tokens."""
-    tokens, n_tokens = F.col("tokens"), F.size("tokens")
-    n_rest = F.greatest(n_tokens - depth, F.lit(0))
-    cuts = [depth + (n_rest * (i / _N_PARTS)).cast("int") for i in range(_N_PARTS + 1)]
-    parts = (
-        F.xxhash64(F.lit(i), F.slice(tokens, cuts[i] + 1, cuts[i + 1] - cuts[i])).alias(f"part_{i}")
-        for i in range(_N_PARTS)
-    )
+    """For each line with a token, the hashes of its leaf and of all its tokens."""
+    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth))
     place = ["text_key", "doc_id", "line_number"]
     return (
         texts_of(docs, text_key())
         .select("*", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
         .where(F.col("line").rlike(f"[^{SPACES}]"))
         .select(*place, _tokens(F.col("line")).alias("tokens"))
-        .select(*place, F.xxhash64(n_tokens, F.slice(tokens, 1, depth)).alias("leaf"), *parts)
+        .select(*place, leaf.alias("leaf"), F.xxhash64("tokens").alias("shape"))
     )
 
 
@@ -157,43 +145,118 @@ def _tokens(line: Column) -> Column:
     return F.array_remove(F.split(masked, " "), "")
 
 
-def _templates(
-    docs: DataFrame, members: DataFrame, clusters: Staged, tree: TemplateTree
-) -> DataFrame:
-    """The ``template`` of each cluster whose lines are alike enough.
+def _shapes(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each shape's ``leaf``, ``tokens``, number of texts (``weight``) and ``earliest`` few texts.
 
-    Tokens are fetched for one line of each shape, and compared position by position.
+    Those few are enough to tell whether a set of shapes recurs, and which text comes first in it.
     """
-    specimens = (
-        attach(members, clusters, "cluster", "left_semi")
-        .groupBy("shape")
+    seniority = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "text_key")
+    uses = materialize(
+        lines.groupBy("leaf", "shape", "text_key")
+        .agg(F.min("doc_id").alias("doc_id"), F.min("line_number").alias("line_number"))
+        .select("leaf", "shape", "line_number", seniority.alias("seniority"))
+    )
+    weights = uses.groupBy("shape").agg(F.count("*").alias("weight"))
+    # Spark applies the limit on the rank before the shuffle, so a hot shape fills no task.
+    rank = F.row_number().over(Window.partitionBy("shape").orderBy("seniority"))
+    shapes = materialize(
+        uses.withColumn("rank", rank)
+        .where(F.col("rank") <= tree.min_texts)
+        .groupBy("shape", "leaf")
         .agg(
-            F.min(F.struct("text_key", "line_number")).alias("at"),
-            F.collect_set("cluster").alias("clusters"),
+            F.sort_array(F.collect_list("seniority")).alias("earliest"),
+            F.min_by(F.struct("seniority.text_key", "line_number"), "rank").alias("at"),
         )
-        .groupBy("at.text_key")
-        .agg(F.collect_list(F.struct("at.line_number", "clusters")).alias("wanted"))
+        .join(weights, "shape")
+    )
+    specimens = shapes.groupBy("at.text_key").agg(
+        F.collect_list(F.struct("at.line_number", "shape")).alias("wanted")
     )
-    lowest, highest = F.min("token"), F.max("token")
-    fields = (
+    return (
         with_findings(texts_of(docs), specimens, "inner")
         .select("wanted", F.split("document.text", "\n").alias("lines"))
         .select("lines", F.inline("wanted"))
-        .select("clusters", _tokens(F.get("lines", "line_number")).alias("tokens"))
-        .select("tokens", F.explode("clusters").alias("cluster"))
-        .select("cluster", F.posexplode_outer("tokens").alias("position", "token"))
-        .groupBy("cluster", "position")
-        .agg(F.when(lowest == highest, lowest).alias("shared"))
+        .select("shape", F.get("lines", "line_number").alias("line"))
+        .distinct()
+        .join(shapes, "shape")
+        .select("leaf", "shape", "weight", "earliest", _tokens(F.col("line")).alias("tokens"))
     )
-    field = F.struct("position", F.coalesce("shared", F.lit(WILDCARD)).alias("token"))
-    n_shared, n_tokens = F.count("shared"), F.count("*")
-    needed = F.greatest(tree.min_similarity * n_tokens, F.lit(tree.min_shared_tokens))
+
+
+def _search(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``cluster``, ``shape`` and ``keeper`` of every member of a boilerplate cluster."""
+    n_rest = F.greatest(F.size("fields") - tree.depth, F.lit(0))
+    cuts = [tree.depth + (n_rest * (i / _N_PARTS)).cast("int") for i in range(_N_PARTS + 1)]
+    parts = [F.slice("fields", cuts[i] + 1, cuts[i + 1] - cuts[i]) for i in range(_N_PARTS)]
+    keys = (F.xxhash64("cluster", *(parts[i] for i in picked)) for picked in _CLUSTERED_BY)
+    each_key = F.explode(F.array_distinct(F.array(*keys)))
+    buckets = _leaves(shapes, tree).withColumn("cluster", each_key)
+    return _matches(buckets, _supports(buckets), shapes, tree)
+
+
+def _leaves(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Leaves as buckets. A shape's ``fields`` are its numbered tokens; ``needed`` must agree."""
+    n_tokens = F.size("tokens")
+    enough = F.greatest(F.ceil(tree.min_similarity * n_tokens), F.lit(tree.min_shared_tokens))
+    return shapes.select(
+        F.col("leaf").alias("cluster"),
+        "shape",
+        "weight",
+        F.least(enough, n_tokens).cast("int").alias("needed"),
+        F.transform("tokens", lambda token, i: F.concat_ws(" ", i, token)).alias("fields"),
+    )
+
+
+def _supports(buckets: DataFrame) -> Staged:
+    """How often each field is used in its bucket, if more than once."""
+    return stage(
+        buckets.select("cluster", "weight", F.explode_outer("fields").alias("field"))
+        .groupBy("cluster", "field")
+        .agg(F.sum("weight").alias("support"))
+        .where(F.col("support") > 1),
+        columnar=True,
+    )
+
+
+def _matches(
+    buckets: DataFrame, supports: Staged, shapes: DataFrame, tree: TemplateTree
+) -> DataFrame:
+    """The shapes that agree with their bucket's most frequent tokens, where those shapes recur."""
+    majorities = (
+        supports.frame.groupBy("cluster", F.substring_index("field", " ", 1))
+        .agg(F.max(F.struct("support", "field"))["field"].alias("field"))
+        .groupBy("cluster")
+        .agg(F.collect_list("field").alias("majority"))
+    )
+    agreeing = materialize(
+        attach(buckets, majorities, "cluster", spread_by=["shape"])
+        .where(F.size(F.array_intersect("fields", "majority")) >= F.col("needed"))
+        .select("cluster", "shape")
+    )
+    recurring = (
+        agreeing.join(shapes.select("shape", F.explode("earliest").alias("text")), "shape")
+        .groupBy("cluster")
+        .agg(F.count_distinct("text").alias("n_texts"), F.min("text").alias("keeper"))
+        .where(F.col("n_texts") >= tree.min_texts)
+    )
+    return attach(agreeing, recurring.drop("n_texts"), "cluster")
+
+
+def _keepers(members: DataFrame) -> DataFrame:
+    """For each shape, the first text of all the clusters that it is in."""
+    return members.groupBy("shape").agg(F.min("keeper").alias("keeper"))
+
+
+def _templates(members: DataFrame) -> DataFrame:
+    """Each cluster's ``template``: the tokens that most of its shapes have, and else wildcards."""
+    is_fixed = 2 * F.max("count") > F.sum("count")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "token")))
     return (
-        fields.groupBy("cluster")
-        .agg(
-            F.array_join(F.sort_array(F.collect_list(field))["token"], " ").alias("template"),
-            (n_shared >= F.least(needed, n_tokens)).alias("is_alike"),
-        )
-        .where("is_alike")
-        .drop("is_alike")
+        members.select("cluster", F.posexplode("tokens").alias("position", "token"))
+        .groupBy("cluster", "position", "token")
+        .count()
+        .groupBy("cluster", "position")
+        .agg(F.when(is_fixed, F.max_by("token", "count")).otherwise(WILDCARD).alias("token"))
+        .groupBy("cluster")
+        .agg(F.array_join(in_order["token"], " ").alias("template"))
     )

@@ -4,13 +4,13 @@ A line descends a tree of fixed depth: by its number of tokens, then by each lea
 that are plainly data, such as numbers and addresses, take the wildcard's branch. Within a leaf,
 each line is compared with the most frequent tokens of its bucket; those that agree form a cluster.
 
-Log parsers fill a leaf's clusters one line after another. Here the remaining tokens are cut into
-four parts, and lines are clustered by every two of them and by all four. That needs no order, so it
-is an aggregation, and it still brings together lines that differ in any two fields.
+Log parsers fill a leaf's clusters one line after another. Here the whole leaf is the first bucket,
+and a bucket that may hide further templates is split until none does. A line that may differ from
+its template in k tokens goes to the parts of its k + 1 rarest tokens. The template's rarest token
+is among those, so all its lines meet again, wherever they vary and whatever else is in their leaf.
 """
 
 from dataclasses import dataclass
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,8 +21,6 @@ from matinee.operators.staging import Staged, materialize, stage
 
 WILDCARD = "<*>"
 
-_N_PARTS = 4
-_CLUSTERED_BY = (tuple(range(_N_PARTS)), *combinations(range(_N_PARTS), 2))
 _DATA_SIGNS = r"0-9@/\\"
 # Data is ASCII or short. In a script without spaces, a whole sentence with a digit is one token.
 _DATA_TOKEN = f"(?<![^ ])(?=[^ {_DATA_SIGNS}]*+[{_DATA_SIGNS}])(?:[!-~]++|[^ ]{{1,24}}+)(?![^ ])"
@@ -184,14 +182,29 @@ def _shapes(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _search(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``cluster``, ``shape`` and ``keeper`` of every member of a boilerplate cluster."""
-    n_rest = F.greatest(F.size("fields") - tree.depth, F.lit(0))
-    cuts = [tree.depth + (n_rest * (i / _N_PARTS)).cast("int") for i in range(_N_PARTS + 1)]
-    parts = [F.slice("fields", cuts[i] + 1, cuts[i + 1] - cuts[i]) for i in range(_N_PARTS)]
-    keys = (F.xxhash64("cluster", *(parts[i] for i in picked)) for picked in _CLUSTERED_BY)
-    each_key = F.explode(F.array_distinct(F.array(*keys)))
-    buckets = _leaves(shapes, tree).withColumn("cluster", each_key)
-    return _matches(buckets, _supports(buckets), shapes, tree)
+    """The ``cluster``, ``shape`` and ``keeper`` of every member of a boilerplate cluster.
+
+    The loop ends because a part is smaller than its bucket: if all of a bucket's shapes have the
+    same ``needed`` fields, they all match, and that settles it.
+    """
+    members = shapes.where(F.col("weight") >= tree.min_texts).select(
+        F.col("shape").alias("cluster"), "shape", F.col("earliest")[0].alias("keeper")
+    )
+    buckets = _leaves(shapes, tree)
+    standing = shapes.join(_keepers(members), "shape", "left")
+    unsettled = stage(_unsettled(buckets, standing, tree))
+    buckets = attach(buckets, unsettled, "cluster", "left_semi", ["shape"])
+    while unsettled.n_rows:
+        supports = _supports(buckets)
+        members = materialize(members.unionByName(_matches(buckets, supports, shapes, tree)))
+        standing = shapes.join(_keepers(members), "shape", "left")
+        hopeful = materialize(_rarest_first(buckets, supports, tree), columnar=True)
+        unsettled = stage(_unsettled(hopeful, standing, tree))
+        if unsettled.n_rows:
+            mixed = attach(hopeful, unsettled, "cluster", "left_semi", ["shape"])
+            unsettled = stage(_split(mixed, standing, tree), columnar=True)
+            buckets = unsettled.frame
+    return members
 
 
 def _leaves(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -242,6 +255,62 @@ def _matches(
     return attach(agreeing, recurring.drop("n_texts"), "cluster")
 
 
+def _rarest_first(buckets: DataFrame, supports: Staged, tree: TemplateTree) -> DataFrame:
+    """The shapes that have enough recurring fields for a template, with just those, by support."""
+    recurring = supports.holding(supports.frame.where(F.col("support") >= tree.min_texts))
+    fields = buckets.withColumn("field", F.explode_outer("fields")).drop("fields")
+    return (
+        attach(fields, recurring, ["cluster", "field"])
+        .groupBy("cluster", "shape", "weight", "needed")
+        .agg(F.sort_array(F.collect_list(F.struct("support", "field")))["field"].alias("fields"))
+        .where(F.size("fields") >= F.col("needed"))
+    )
+
+
+def _unsettled(buckets: DataFrame, standing: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The buckets in which a further template could recur and make a difference.
+
+    That takes a shape that is in no cluster yet, or one that is kept in spite of an earlier text.
+    """
+    text, keeper = F.col("text"), F.col("keeper")
+    is_open = F.bool_or(keeper.isNull()) | (F.max(F.when(text == keeper, text)) > F.min(text))
+    return (
+        buckets.select("cluster", "shape")
+        .join(standing, "shape")
+        .select("cluster", keeper, F.explode("earliest").alias("text"))
+        .groupBy("cluster")
+        .agg((is_open & (F.count_distinct(text) >= tree.min_texts)).alias("is_unsettled"))
+        .where("is_unsettled")
+        .select("cluster")
+    )
+
+
+def _split(buckets: DataFrame, standing: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The unsettled parts of buckets: one for each field that can be a template's rarest.
+
+    Inside a part, a shape's rarer fields count as variable. Of parts with the same shapes, the one
+    that keeps the most fields stands for all.
+    """
+    n_fields = F.size("fields")
+    rarest = F.slice("fields", 1, n_fields - F.col("needed") + 1)
+    parents = buckets.withColumnRenamed("cluster", "parent")
+    entries = parents.select("parent", "shape", F.posexplode(rarest).alias("rank", "field"))
+    entries = entries.withColumn("cluster", F.xxhash64("parent", "field"))
+    parts = (
+        entries.groupBy("parent", "cluster")
+        .agg(F.bit_xor("shape").alias("shapes"), F.sum("rank").alias("n_variable"))
+        .groupBy("parent", "shapes")
+        .agg(F.min_by("cluster", "n_variable").alias("cluster"))
+    )
+    entries = attach(entries, parts.select("cluster"), "cluster", "left_semi")
+    remaining = F.slice("fields", F.col("rank") + 1, n_fields)
+    return (
+        attach(entries, _unsettled(entries, standing, tree), "cluster", "left_semi")
+        .join(parents, ["parent", "shape"])
+        .select("cluster", "shape", "weight", "needed", remaining.alias("fields"))
+    )
+
+
 def _keepers(members: DataFrame) -> DataFrame:
     """For each shape, the first text of all the clusters that it is in."""
     return members.groupBy("shape").agg(F.min("keeper").alias("keeper"))

@@ -2,7 +2,7 @@
 
 The model is trained by stochastic gradient descent on a bounded sample, and then reads every word
 of every text. Part of the sample is held back to calibrate both grounds for rejecting a text: no
-language is likely enough, or its subwords are unlike anything that was learned.
+language is likely enough, or more of its subwords are new than is usual for its length.
 """
 
 import math
@@ -29,6 +29,9 @@ _SLAB = 1 << 15
 _LONGEST_SPAN, _SPANS_PER_TEXT = 48, 8
 _CALIBRATION_EVERY = 5
 _BATCH = 32
+_LENGTH_GROUPS, _SPANS_PER_GROUP = 8, 100
+# The further share of new subwords that names, quotations and code may bring into a clean text.
+_FOREIGN_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -50,13 +53,16 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """An embedding for each hash bucket, whether training saw the bucket, and the output layer."""
+    """An embedding for each hash bucket, whether training saw the bucket, and the output layer.
+
+    For each language, ``min_familiarity`` has some lengths in subwords and the limit at each.
+    """
 
     languages: list[str]
     embeddings: np.ndarray
     is_known: np.ndarray
     weights: np.ndarray
-    min_familiarity: float = 0.0
+    min_familiarity: Sequence[tuple[list[float], list[float]]] = ()
 
     @classmethod
     def fit(cls, labelled: DataFrame, training: Training = Training()) -> "LanguageModel":
@@ -67,7 +73,8 @@ class LanguageModel:
         spans, origins = _random_spans(texts, random)
         # The sample is sorted by language, so this spares the first texts of even the rarest.
         rank = np.arange(len(texts)) - np.searchsorted(classes, classes)
-        held_back = (rank % _CALIBRATION_EVERY == _CALIBRATION_EVERY - 1)[origins]
+        is_unseen = rank % _CALIBRATION_EVERY == _CALIBRATION_EVERY - 1
+        held_back = is_unseen[origins]
         model = cls(
             languages.tolist(),
             np.zeros((1 << training.hash_bits, training.dimensions), np.float32),
@@ -77,15 +84,20 @@ class LanguageModel:
         if not texts:
             return model
         model._descend(spans.filter(~held_back), classes[origins[~held_back]], training, random)
-        return model._calibrated(spans.filter(held_back), classes[origins[held_back]])
+        unseen, unseen_classes = spans.filter(held_back), classes[origins[held_back]]
+        return model._calibrated(unseen, unseen_classes)._with_limits(
+            pa.concat_arrays([unseen, pa.array(texts, pa.string()).filter(is_unseen)]),
+            np.concatenate([unseen_classes, classes[is_unseen]]),
+        )
 
     def identify(self, docs: DataFrame, min_score: float = 0.6) -> DataFrame:
         """``doc_id``, ``lang_pred``, its probability ``score``, ``familiarity`` and ``rejected``.
 
         ``familiarity`` is the share of the text's subwords that training saw. A text is rejected if
-        that or its score is too low, but still gets its likeliest language, the first by name in a
-        tie. A null text, one without letters, and any text under a model that had nothing to learn
-        from, are ``und`` with score 0, and rejected. Only the text counts, not the id or the label.
+        that is too low for its language and length, or if its score is too low. It still gets its
+        likeliest language, the first by name in a tie. A null text, one without letters, and any
+        text under a model that had nothing to learn from, are ``und`` with score 0, and rejected.
+        Only the text counts, not the id or the label.
         """
         columns = "lang_pred string, score double, familiarity double, rejected boolean"
         shared = docs.sparkSession.sparkContext.broadcast(self)
@@ -98,13 +110,16 @@ class LanguageModel:
 
     def judge(self, texts: pa.Array, min_score: float) -> dict:
         """The columns of ``identify`` for some texts."""
-        logits, familiarity, has_letters = self._read(texts)
+        logits, familiarity, lengths = self._read(texts)
+        has_letters = lengths > 0
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
             chances = softmax(logits[has_letters])
             names[has_letters] = np.array(self.languages, object)[chances.argmax(axis=1)]
             scores[has_letters] = chances.max(axis=1)
-        doubtful = (scores < min_score) | (familiarity < self.min_familiarity)
+        doubtful = scores < min_score
+        for language, limits in zip(self.languages, self.min_familiarity):
+            doubtful |= (names == language) & (familiarity < np.interp(lengths, *limits))
         return {
             "lang_pred": names,
             "score": scores,
@@ -113,7 +128,7 @@ class LanguageModel:
         }
 
     def _read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's logits and familiarity, and whether it has a letter.
+        """Each text's logits and familiarity, and its number of subwords.
 
         The subwords of a word are added up once, however often the texts use it.
         """
@@ -129,7 +144,7 @@ class LanguageModel:
         )
         sums = _pooled(per_word, words.codes, words.rows, len(texts))
         means = sums / np.maximum(sums[:, -1:], 1)
-        return means[:, :-2] @ self.weights, means[:, -2], sums[:, -1] > 0
+        return means[:, :-2] @ self.weights, means[:, -2], sums[:, -1]
 
     def _subwords(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bucket of every subword, and the string that it is from.
@@ -177,11 +192,35 @@ class LanguageModel:
             self.is_known[used] = True
 
     def _calibrated(self, spans: pa.Array, classes: np.ndarray) -> "LanguageModel":
-        """Scale the scores, and demand half the familiarity that 99 % of unseen spans reach."""
-        logits, familiarity, has_letters = self._read(spans)
-        usual = np.quantile(familiarity[has_letters], 0.01) if has_letters.any() else 0.0
-        temperature = fit_temperature(logits[has_letters], classes[has_letters])
-        return replace(self, weights=self.weights / temperature, min_familiarity=float(usual) / 2)
+        """Scale the scores, so that they are the chances of being right on unseen spans."""
+        logits, _, lengths = self._read(spans)
+        temperature = fit_temperature(logits[lengths > 0], classes[lengths > 0])
+        return replace(self, weights=self.weights / temperature)
+
+    def _with_limits(self, texts: pa.Array, classes: np.ndarray) -> "LanguageModel":
+        """Learn from unseen texts how familiar each language is, since rare ones are less so.
+
+        One that is too rare to have any gets a lenient limit, which only rejects other scripts.
+        """
+        _, familiarity, lengths = self._read(texts)
+        if not lengths.any():
+            return self
+        lenient = [0.0], [np.quantile(familiarity[lengths > 0], 0.01) / 2]
+        limits = []
+        for language in range(len(self.languages)):
+            own = (classes == language) & (lengths > 0)
+            limits.append(_limits(familiarity[own], lengths[own]) if own.any() else lenient)
+        return replace(self, min_familiarity=limits)
+
+
+def _limits(familiarity: np.ndarray, lengths: np.ndarray) -> tuple[list[float], list[float]]:
+    """Typical lengths, and what 99 % of the texts around each reach, less the foreign share."""
+    n_groups = np.clip(len(lengths) // _SPANS_PER_GROUP, 1, _LENGTH_GROUPS)
+    groups = np.array_split(np.argsort(lengths, kind="stable"), n_groups)
+    return (
+        [lengths[group].mean() for group in groups],
+        [np.quantile(familiarity[group], 0.01) - _FOREIGN_SHARE for group in groups],
+    )
 
 
 def _draw_sample(labelled: DataFrame, training: Training) -> tuple[list[str], list[str]]:

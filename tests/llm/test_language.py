@@ -37,6 +37,14 @@ def test_new_texts_get_their_language_and_an_unlearned_one_is_rejected(spark, id
         assert row.rejected or row.lang_pred == languages[row.doc_id]
 
 
+def test_an_unlearned_language_in_the_same_script_is_rejected_and_others_stay(spark, corpus_dir):
+    docs = read_documents(spark, corpus_dir)
+    model = LanguageModel.fit(docs.where("lang != 'es' AND doc_id % 2 = 0"), QUICK)
+    rows = model.identify(docs.where("doc_id % 2 = 1")).join(docs, "doc_id").collect()
+    assert np.mean([row.rejected for row in rows if row.lang == "es"]) > 0.9
+    assert np.mean([row.rejected for row in rows if row.lang != "es"]) < 0.01
+
+
 def test_the_whole_text_counts_and_case_and_punctuation_do_not(identifier):
     late_turn = f"{prose(2000, 0, 'north')} {prose(20_000, 0, 'south')}"
     plain = prose(9, 0, "south")

@@ -2,7 +2,8 @@
 
 A *seed* hashes the words that a fixed mask picks from a short stretch and ignores the others, so it
 survives substitutions there. Seeds of the corpus are joined with those of the benchmark, and the
-two texts are then compared word by word around each hit.
+two texts are then compared word by word around each hit. An item that is too short for any mask has
+one seed instead, the hash of all its words.
 """
 
 from dataclasses import dataclass
@@ -16,6 +17,15 @@ from matinee.llm.sieve import sift
 from matinee.operators.joins import attach
 from matinee.operators.staging import Staged, stage
 
+# Thai, Lao, Burmese, Khmer, kana and Chinese characters are written without spaces between words.
+_UNSPACED = (
+    r"฀-໿က-႟ក-៿々-ㄯㇰ-ㇿ㐀-鿿"
+    r"豈-﫿ｦ-ﾟ\x{20000}-\x{3FFFF}"
+)
+_IN_WORDS = r"\p{L}\p{M}\p{N}"
+# Nearly all characters are below the first unspaced script, and so are spared the longer test.
+_WORD = rf"[[\x00-෿[^{_UNSPACED}]]&&[{_IN_WORDS}]]++|[{_IN_WORDS}]\p{{M}}*+"
+
 
 def _picked(mask: str) -> list[int]:
     return [offset for offset, mark in enumerate(mask) if mark == "1"]
@@ -25,14 +35,16 @@ def _picked(mask: str) -> list[int]:
 class Overlap:
     """What counts as a leak: ``window`` aligned words, of which at most ``substitutions`` differ.
 
-    Words are runs of letters and digits, in any case. An item with fewer words than have to agree
-    leaks only if it is there in full; one that is shorter than every mask proves nothing and is
-    never matched. The masks must be lossless: wherever the substitutions fall, one still fits.
+    Words are runs of letters and digits, in any case, or single characters of a script without
+    spaces. An item with fewer words than have to agree leaks only if it is there in full. One that
+    is shorter than every mask also needs ``min_chars`` characters in its words, or it would turn up
+    by chance. The masks must be lossless: wherever the substitutions fall, one still fits.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("11111101", "11110111", "11001001111")
+    min_chars: int = 20
 
     def __post_init__(self):
         if not all(set(mask) <= {"0", "1"} and mask[:1] == mask[-1:] == "1" for mask in self.masks):
@@ -94,10 +106,15 @@ def drop_contaminated(
 
 
 def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    n_words = F.size("item_words")
+    is_short = n_words < min(map(len, overlap.masks))
+    is_telling = F.length(F.array_join("item_words", "")) >= max(overlap.min_chars, 1)
     items = stage(
         benchmark.groupBy(_words(whole_text()).alias("item_words"))
         .agg(F.min("item_id").alias("item_id"))
         .withColumn("item_key", F.xxhash64("item_words"))
+        .withColumn("short_length", F.when(is_short & is_telling, n_words)),
+        short_lengths=F.collect_set("short_length"),
     )
     alignments = stage(_alignments(docs, items, overlap))
     suspects = with_findings(docs.select("doc_id", whole_text()), alignments, "inner")
@@ -113,13 +130,14 @@ def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> D
 
 def _alignments(docs: DataFrame, items: Staged, overlap: Overlap) -> DataFrame:
     """For each text with hits: the items, how far each is shifted, and the words worth a look."""
-    index = stage(
-        _seeds(items.frame, "item_key", F.col("item_words"), overlap.masks)
-        .where(F.col("seed").isNotNull())
-        .withColumnRenamed("position", "item_position")
-    )
+    solid_masks = tuple("1" * length for length in sorted(items.totals["short_lengths"]))
+    seeds = _seeds(items.frame, "item_key", F.col("item_words"), overlap.masks)
+    for mask in solid_masks:
+        short_items = items.frame.where(F.col("short_length") == len(mask))
+        seeds = seeds.unionByName(_seeds(short_items, "item_key", F.col("item_words"), (mask,)))
+    index = stage(seeds.where("seed IS NOT NULL").withColumnRenamed("position", "item_position"))
     texts = docs.select(text_key(), whole_text())
-    probes = _seeds(texts, "text_key", _words(F.col("text")), overlap.masks)
+    probes = _seeds(texts, "text_key", _words(F.col("text")), (*overlap.masks, *solid_masks))
     likely, _ = sift(probes, index.frame, "seed")
     hits = attach(likely, index, "seed")
     shift = F.col("position") - F.col("item_position")
@@ -141,7 +159,7 @@ def _seeds(rows: DataFrame, key: str, words: Column, masks: tuple[str, ...]) ->
     def seed(mask: str) -> Column:
         picked = (F.get(hashes, position + offset) for offset in _picked(mask))
         fits = position + len(mask) <= F.size(hashes)
-        return F.when(fits, F.xxhash64(F.lit(masks.index(mask)), *picked))
+        return F.when(fits, F.xxhash64(F.lit(mask), *picked))
 
     # An inner explode would make Spark work out the array twice, once to see if it is empty.
     return (
@@ -180,4 +198,4 @@ def _verified(candidates: DataFrame, overlap: Overlap) -> DataFrame:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)

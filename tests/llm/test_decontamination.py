@@ -43,6 +43,25 @@ def test_texts_of_few_words_equal_trying_every_alignment(any_session):
     assert_rows(flags.select("doc_id", "n_items"), expected)
 
 
+def test_short_items_leak_in_full_if_they_have_enough_characters(any_session):
+    items = [(1, prose(7, 1)), (2, prose(4, 2)), (3, "q" * 20), (4, "q" * 19), (5, "it is so")]
+    rows = [(i, f"{prose(i - 1, 50)} {item.upper()}.") for i, item in items]
+    rows += [(6, substituted(prose(7, 1), [6])), (7, f"{prose(4, 2)} {prose(30, 7)}")]
+    flags = flag_contaminated(table(any_session, rows), table(any_session, items, ITEMS))
+    flagged = flags.where("contaminated").select("doc_id", "item_id", "n_equal")
+    assert_rows(flagged, [(1, 1, 7), (2, 2, 4), (3, 3, 1), (7, 2, 4)])
+
+
+def test_scripts_without_spaces_are_compared_by_character(spark):
+    # These questions are made up for the test.
+    chinese = "一列火车每小时行驶八十公里，三小时走多远"
+    japanese = "りんごを3つかうといくらになりますか"
+    rows = [(1, f"请问{chinese.replace('八', '九')}呢"), (2, f"Q{japanese}A"), (3, chinese[::-1])]
+    benchmark = table(spark, [(1, chinese), (2, japanese)], ITEMS)
+    flags = flag_contaminated(table(spark, rows), benchmark).select("doc_id", "item_id", "n_equal")
+    assert_rows(flags, [(1, 1, 18), (2, 2, 18), (3, None, 0)])
+
+
 def test_odd_rows_on_both_sides(any_session):
     ending = " ".join(prose(150_000, seed=9008).split()[-13:])
     items = [(1, None), (2, ""), (3, "one"), (None, prose(20, seed=1)), (5, ending), (5, ending)]

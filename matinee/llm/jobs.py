@@ -6,14 +6,17 @@ A job reports on every document. Where the operator's output is bulky, the repor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.llm.chat_windows import Budget, format_chats, read_conversations
 from matinee.llm.credentials import DETECTORS, Ownership, scan_secrets
 from matinee.llm.decontamination import flag_contaminated
 from matinee.llm.documents import SPACES, read_benchmark, read_documents
 from matinee.llm.encoding import encode_texts
 from matinee.llm.language import LanguageModel
+from matinee.llm.lexical_search import rank_documents
 from matinee.llm.licenses import LicenseClassifier
 from matinee.llm.line_templates import drop_template_lines
 from matinee.llm.near_duplicates import group_near_duplicates
+from matinee.llm.periodic_runs import MIN_RUN_WORDS, collapse_runs
 from matinee.llm.piece_model import PieceModel
 from matinee.llm.quality import judge_quality
 from matinee.llm.repeats import remove_repeats
@@ -122,3 +125,27 @@ def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the lines whose template recurs across the corpus."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     return drop_template_lines(docs).select("doc_id", "n_lines_dropped", "text")
+
+
+def chat_examples(
+    spark: SparkSession,
+    data_dir: str,
+    max_tokens: int = Budget.max_tokens,
+    history_turns: int = Budget.history_turns,
+    history_tokens: int = Budget.history_tokens,
+) -> DataFrame:
+    """Format the conversations as windows within a token budget, each with its loss mask."""
+    budget = Budget(max_tokens, history_turns, history_tokens)
+    return format_chats(read_conversations(spark, data_dir), budget)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Rank all documents for each benchmark item by BM25, and list the best."""
+    return rank_documents(read_documents(spark, data_dir), read_benchmark(spark, data_dir), n)
+
+
+def collapsed_loops(
+    spark: SparkSession, data_dir: str, min_words: int = MIN_RUN_WORDS
+) -> DataFrame:
+    """List each text's periodic runs, and cut every one down to its first period."""
+    return collapse_runs(read_documents(spark, data_dir), min_words)

@@ -1,9 +1,12 @@
 """The corpus operators' definitions in plain Python, for a few rows."""
 
+import math
 import re
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import numpy as np
+
 Rows = list[tuple[int | None, str | None]]
 
 SECRET_PATTERNS = (
@@ -111,3 +114,70 @@ def leaks(text: str | None, item: str | None) -> bool:
         if any(places[-1] - places[0] < 13 for places in windows(equal, needed)):
             return True
     return False
+
+
+def lyndon_lengths(symbols: list[int]) -> list[int]:
+    """At each place, the distance to the next smaller suffix."""
+    n = len(symbols)
+    return [next(j for j in range(i + 1, n + 1) if symbols[j:] < symbols[i:]) - i for i in range(n)]
+
+
+def runs(items: list, min_length: int) -> list[tuple[int, int, int]]:
+    """Start, length and smallest period of every run, by trying each period in turn."""
+    codes, periods = np.unique(np.array(items, object), return_inverse=True)[1], {}
+    for period in range(1, len(items) // 2 + 1):
+        agrees = (codes[period:] == codes[:-period]).tobytes()
+        needed = b"\1" * max(period, min_length - period)
+        for match in re.finditer(needed + b"+", agrees) if needed in agrees else ():
+            periods.setdefault((match.start(), len(match[0]) + period), period)
+    return sorted(((*span, period) for span, period in periods.items()), key=lambda r: r[::2])
+
+
+def collapsed(text: str | None, min_length: int = 12) -> tuple[list[tuple], list[str]]:
+    """A text's runs, and the words that none has after its first period."""
+    found = runs(words(text), min_length)
+    dropped = {i for start, length, period in found for i in range(start + period, start + length)}
+    return found, [word for i, word in enumerate(words(text)) if i not in dropped]
+
+
+def bm25_lists(docs: Rows, items: Rows, n: int = 10) -> list[tuple]:
+    """Each item's best documents as (item, rank, document, score), by scoring all pairs."""
+
+    def terms(text: str | None) -> Counter:
+        lowered = (text or "").encode().lower().decode()
+        return Counter(re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", lowered))
+
+    bags = [(doc_id, bag, bag.total()) for doc_id, text in docs if (bag := terms(text))]
+    n_terms, dfs = sum(size for *_, size in bags), Counter(t for _, bag, _ in bags for t in bag)
+    result = []
+    for item_id, text in items:
+        asked, scored = list(terms(text).elements()), []
+        weights = [int(1000 * math.log((2 * len(bags) + 2) / (2 * dfs[t] + 1))) for t in asked]
+        for doc_id, bag, size in bags:
+            norm = 25 + 75 * size * len(bags) // n_terms
+            gains = (10**9 * bag[term] // (1000 * bag[term] + 8 * norm) for term in asked)
+            if score := sum(weight * gain for weight, gain in zip(weights, gains)):
+                scored.append((doc_id, score))
+        scored.sort(key=lambda hit: (-hit[1], hit[0] is None, hit[0] or 0))
+        result += [(item_id, rank, *hit) for rank, hit in enumerate(scored[:n], start=1)]
+    return result
+
+
+def chat_windows(turns: list[tuple[str, str, int]], budget) -> list[tuple[list, list]]:
+    """The repeated and the new turns of each window, for turns given as (role, text, tokens)."""
+
+    def size(some: list) -> int:
+        return sum(tokens for *_, tokens in some)
+
+    system, windows = [turn for turn in turns[:1] if turn[0] == "system"], []
+    for place, turn in list(enumerate(turns))[len(system) :]:
+        is_open = windows and place % budget.segment_turns
+        if is_open and size([*windows[-1][0], *windows[-1][1], turn]) <= budget.max_tokens:
+            windows[-1][1].append(turn)
+            continue
+        history = turns[max(place - budget.history_turns, len(system)) : place]
+        room = min(budget.history_tokens, budget.max_tokens - size([*system, turn]))
+        while history and size(history) > room:
+            history.pop(0)
+        windows.append((system + history, [turn]) if windows else ([], [*system, turn]))
+    return windows or [([], system)]

@@ -19,7 +19,8 @@ SYLLABLES = {
 CLASHING_NAMES = (
     "text_key document count kept score spans ranges variant parent family buckets cluster shape "
     "lines cleaned dropped line tokens words seed position item_id alignments salt salts hot_key "
-    "secrets n_words n_tokens quality rejected turn owner_id component_id families a.b"
+    "secrets n_words n_tokens quality rejected turn owner_id component_id families a.b runs terms "
+    "tfs n_terms rank segment window place limit number chat shown turns is_copy"
 ).split()
 
 

@@ -15,6 +15,7 @@ from tests.comparing import assert_rows
 from tests.llm.made_up import ODD_ROWS, prose, substituted, table, with_clashing_columns
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
+TURNS = "conv_id bigint, turn bigint, role string, text string"
 JOBS = list(jobs_of(jobs).values())
 ITEM = prose(30, seed=-1)
 
@@ -24,6 +25,7 @@ def write_corpus(spark, folder: Path, rows: list[tuple]) -> str:
     with_clashing_columns(docs).write.parquet(str(folder / "documents.parquet"))
     items = table(spark, [(1, ITEM)] if rows else [], "item_id bigint, text string")
     items.write.parquet(str(folder / "benchmark.parquet"))
+    table(spark, [], TURNS).write.parquet(str(folder / "conversations.parquet"))
     return str(folder)
 
 
@@ -63,7 +65,8 @@ def test_odd_rows_pass_through_all_stages(spark, tmp_path):
 @pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_an_empty_result(spark, tmp_path, job):
     result = job(spark, write_corpus(spark, tmp_path, []))
-    assert result.columns[0] == "doc_id" and result.collect() == []
+    key = {jobs.chat_examples: "conv_id", jobs.benchmark_matches: "item_id"}.get(job, "doc_id")
+    assert result.columns[0] == key and result.collect() == []
 
 
 @pytest.mark.parametrize("operator", [group_near_duplicates, remove_repeats])

@@ -13,14 +13,18 @@ from matinee.session import shuffle_partitions
 LISTED_IDS = 5_000
 
 
-def matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose columns ``on`` occur in ``wanted``.
+def wanted_keys(wanted: DataFrame, on: Sequence[str], **totals: Column) -> Staged:
+    """The distinct values of some columns, measured for ``matching`` and for any other totals."""
+    return stage(wanted.select(*on).distinct(), lowest=F.min(on[0]), highest=F.max(on[0]), **totals)
+
+
+def matching(rows: DataFrame, wanted: DataFrame | Staged, on: Sequence[str]) -> DataFrame:
+    """The rows whose columns ``on`` occur in ``wanted``: a table, or its ``wanted_keys``.
 
     If the first of them is an id, its wanted values also become a filter that reaches the scan.
     Parquet that is sorted by this id then skips every file, row group and page without them.
     """
-    lead = on[0]
-    keys = stage(wanted.select(*on).distinct(), lowest=F.min(lead), highest=F.max(lead))
+    lead, keys = on[0], wanted if isinstance(wanted, Staged) else wanted_keys(wanted, on)
     if isinstance(keys.totals["lowest"], int):
         rows = rows.where(F.col(lead).between(keys.totals["lowest"], keys.totals["highest"]))
         if keys.n_rows <= LISTED_IDS:

@@ -68,13 +68,13 @@ def hybrid_serve(
     lists = data.table("rec_requests").withColumn("kind", F.lit("list"))
     pairs = data.requested_pairs.toDF("request_id", *PAIR).withColumn("kind", F.lit("pair"))
     logged, key = lists.unionByName(pairs, allowMissingColumns=True), ["request_id", "kind"]
-    # Claiming the commit that follows this view makes a run fail if another one got in between.
+    # Committing on this view makes a run fail if another one got in between.
     before = store.snapshot()
     answered = before.lookup(ANSWERS, logged, on=key).where(F.col("rank") <= 1)
     requests = stage(logged.distinct().join(answered, key, "left_anti"))
     if requests.n_rows:
         hybrid = Hybrid.load(saved, n_neighbors).for_users(requests.frame)
-        with store.commit(before.as_of + 1) as commit:
+        with before.commit() as commit:
             commit.append(ANSWERS, _answers(hybrid, saved.latest(SAVED_TITLES), requests.frame))
     return store.read(ANSWERS)
 

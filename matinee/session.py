@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 TILE_SIZE_SETTING, DEFAULT_TILE_SIZE = "spark.matinee.tileSize", "256m"
 BROADCAST_SIZE_SETTING, DEFAULT_BROADCAST_SIZE = "spark.matinee.broadcastSize", "32m"
+DIRECT_READS_SETTING = "spark.matinee.directReads"
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
@@ -84,6 +85,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return _byte_size(spark.conf.get(BROADCAST_SIZE_SETTING, DEFAULT_BROADCAST_SIZE))
 
 
+def allows_direct_reads(spark: SparkSession) -> bool:
+    """Whether Python workers may open the shared folder themselves; they need access to it."""
+    return spark.conf.get(DIRECT_READS_SETTING, "true").lower() == "true"
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that keeps the cluster busy."""
     return spark.sparkContext.defaultParallelism

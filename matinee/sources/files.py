@@ -1,6 +1,9 @@
 """The few file operations the library needs, on any file system that Spark can reach."""
 
-from contextlib import closing
+import os
+import posixpath
+import uuid
+from contextlib import closing, suppress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """A path in full, with the scheme of its file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder doesn't exist."""
     file_system, location = _resolve(spark, folder)
@@ -33,16 +42,18 @@ def data_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def create_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file. Of several that try, one succeeds and the rest get FileExistsError."""
-    file_system, location = _resolve(spark, path)
-    try:
-        stream = file_system.create(location, False)
+    """Create a small file that appears whole. Of several that try, all but one get FileExistsError.
+
+    It is written under another name first, so a stop at any point leaves at most that draft.
+    """
+    draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
         stream.write(bytearray(text.encode()))
-        stream.close()
-    except Py4JJavaError as error:
-        if file_system.exists(location):
-            raise FileExistsError(path) from error
-        raise
+    try:
+        _claim(spark, draft, path)
+    finally:
+        file_system.delete(location, False)
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
@@ -66,6 +77,22 @@ def release_on_exit(spark: SparkSession, scratch_folder: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def _claim(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a file a name in one step, unless that is taken."""
+    (file_system, source), (_, target) = _resolve(spark, draft), _resolve(spark, path)
+    if file_system.getUri().getScheme() == "file":
+        # A local rename would overwrite, and a link doesn't. Some mounts have no links, though.
+        with suppress(OSError):
+            os.link(*(file_system.makeQualified(end).toUri().getPath() for end in (source, target)))
+            return
+    try:
+        move(spark, draft, path)
+    except (OSError, Py4JJavaError) as error:
+        if file_system.exists(target):
+            raise FileExistsError(path) from error
+        raise
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

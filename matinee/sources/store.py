@@ -1,41 +1,41 @@
 """A job's output folder, changed only by all-or-nothing commits.
 
-Spark writes each table of a commit to a new folder, ``<table>/version=<number>-<token>-<kind>``.
-The file ``_commits/<number>``, which holds the token and which only one writer can create, then
-makes them all visible at once. Nothing is overwritten, renamed or deleted, so a job can stop at any
-point and readers still see the last complete state.
+Spark writes each output of a commit as plain files in a new folder, ``<name>/version=<commit>``.
+The marker ``_commits/<number>`` lists the folders that make up every output from then on. It
+appears whole or not at all, and for one writer only. Nothing is overwritten or deleted, so a job
+can stop at any point: readers still see the last complete state, and the job can simply be run
+again.
 """
 
+import json
+import math
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from matinee.concurrency import together
-from matinee.operators.joins import matching
-from matinee.operators.merging import overlay
-from matinee.operators.ranking import first_per_group
-from matinee.session import fresh_folder, shuffle_partitions
+from matinee.functions.numeric import hash_bucket
+from matinee.operators.joins import matching, wanted_keys
+from matinee.operators.staging import stage
+from matinee.session import fresh_folder, shuffle_partitions, tile_bytes
 from matinee.sources import files
 from matinee.sources.schemas import CSV_OPTIONS
 
-# After this many versions a keyed table's changes are merged into one. The table itself is only
-# written anew once they outweigh it, so that work too is in proportion to the deliveries.
-COMPACT_AFTER = 16
-
-_FULL, _CHANGES, _ALL_CHANGES = "full", "changes", "merged"
-_DELETED = "_deleted"
-
 
 @dataclass(frozen=True)
 class Table:
     """A Parquet table that grows over many commits: by upserts if it has keys, else by appends.
 
-    Its files are sorted by ``sort_by``, or else by its keys, so that lookups can skip most of them.
+    A large keyed table is hashed by its first key into parts, and an upsert writes the parts that
+    it touches anew. Files are sorted by ``sort_by``, or else by the keys, so lookups can skip the
+    most.
     """
 
     name: str
@@ -49,6 +49,11 @@ class Table:
         order = self.sort_by or self.keys
         return rows.sortWithinPartitions(*order) if order else rows
 
+    def part(self, n_parts: int) -> Column:
+        """The part that a row of a keyed table belongs to."""
+        lead = DataType.fromDDL(self.schema)[self.keys[0]]
+        return hash_bucket(n_parts, F.col(lead.name).cast(lead.dataType))
+
 
 class Store:
     """The committed tables under one folder: as they are now, or ``as_of`` a commit's number."""
@@ -57,7 +62,6 @@ class Store:
         self.spark = spark
         self.path = path.rstrip("/")
         self.as_of = as_of
-        self._tokens: dict[str, str] = {}
 
     @classmethod
     def for_job(cls, spark: SparkSession, output_dir: str | None, job: str) -> "Store":
@@ -65,26 +69,41 @@ class Store:
         return cls(spark, output_dir or fresh_folder(spark, job))
 
     def last_commit(self) -> int:
-        """The number of the latest commit, or -1 if there is none."""
-        return max(self._commits().values(), default=-1)
+        """The number of the latest commit, or -1. Numbers have no gaps, so bisection finds it."""
+        if self.as_of is not None:
+            return self.as_of
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._marker(number))
+
+        beyond = 0
+        while not is_free(beyond):
+            beyond = 2 * beyond + 1
+        return bisect_left(range(beyond), True, lo=beyond // 2, key=is_free) - 1
+
+    def last_batch(self) -> int | None:
+        """The stream batch of the latest commit: -1 if there is none, None if it had no batch."""
+        return self._state()["batch"]
 
     def snapshot(self) -> "Store":
         """A view that later commits don't change, for reading tables that belong together."""
         return Store(self.spark, self.path, as_of=self.last_commit())
 
     @contextmanager
-    def commit(self, number: int | None = None) -> Iterator["Commit"]:
-        """Collect writes, and show them together if the block ends without an error."""
-        number = self.last_commit() + 1 if number is None else number
-        marker, token = f"{self.path}/_commits/{number:010d}", uuid.uuid4().hex[:12]
-        commit = Commit(self, f"{number:010d}-{token}")
+    def commit(self, batch: int | None = None) -> Iterator["Commit"]:
+        """Collect writes, and show them together if the block ends without an error.
+
+        The commit is refused if there has been another since it began, or since this snapshot.
+        """
+        commit = Commit(self.snapshot())
         yield commit
         commit.flush()
+        marker = self._marker(commit.store.as_of + 1)
+        state = {"batch": batch, "outputs": commit.outputs}
         try:
-            files.create_marker(self.spark, marker, token)
+            files.create_marker(self.spark, marker, json.dumps(state))
         except FileExistsError as error:
-            advice = "If it is empty and that writer has stopped, remove it."
-            raise RuntimeError(f"Another writer has created {marker}. {advice}") from error
+            raise RuntimeError(f"Another writer has created {marker}.") from error
 
     def publish(self, outputs: Mapping[str, DataFrame]) -> "Store":
         """Replace several outputs in one commit."""
@@ -92,31 +111,27 @@ class Store:
             commit.replace(outputs)
         return self
 
+    def folders(self, name: str) -> list[str]:
+        """The plain folders whose files together are an output now, for any tool to read."""
+        return self._in_full(name, self._state()["outputs"].get(name, []))
+
     def location(self, name: str) -> str | None:
-        """The folder of an output's latest version, or None if it was never committed."""
-        versions = self.versions(name)
-        return versions[-1] if versions else None
+        """The folder of an output that is written whole, or None if it was never committed."""
+        first, *others = self.folders(name) or [None]
+        if others:
+            raise ValueError(f"{name!r} has several folders; read it as a Table instead.")
+        return first
 
     def latest(self, name: str) -> DataFrame:
         """A published Parquet output."""
         location = self.location(name)
         if location is None:
             raise FileNotFoundError(f"{self.path} holds no committed output named {name!r}.")
-        if not location.endswith(_FULL):
-            raise ValueError(f"{name!r} is kept up by changes; read it as a Table instead.")
         return self.spark.read.parquet(location)
 
     def read(self, table: Table) -> DataFrame:
         """The present rows of a table, which has none before its first commit."""
-        versions = self.versions(table.name)
-        if not table.keys or len(versions) < 2:
-            rows = self._scan(table, versions)
-        else:
-            # Only the changes are ranked; the first version, by far the largest, is just probed.
-            changed = self._scan(table, versions[1:])
-            unchanged = self._scan(table, versions[:1]).join(changed, list(table.keys), "left_anti")
-            rows = self._newest(table, versions[1:]).unionByName(unchanged)
-        return rows.where(F.col(_DELETED).isNull()).drop(_DELETED, "version")
+        return self._scan(table, self._state()["outputs"].get(table.name, []))
 
     def lookup(self, table: Table, wanted: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The present rows whose keys, or whose columns ``on``, occur in ``wanted``.
@@ -124,52 +139,51 @@ class Store:
         Only the parts of the table that can hold them are read, and as long as they are few, as in
         a delivery, nothing of the table is shuffled.
         """
-        rows = self.read(table)
-        return matching(rows, wanted, on or table.keys) if self.versions(table.name) else rows
-
-    def versions(self, name: str) -> list[str]:
-        """The committed folders that make up a table now, oldest first."""
-        commits = {f"version={commit}" for commit in self._commits()}
-        live = []
-        for folder in files.list_names(self.spark, f"{self.path}/{name}") if commits else []:
-            commit, _, kind = folder.rpartition("-")
-            if commit in commits:
-                n_still_needed = {_FULL: 0, _ALL_CHANGES: 1}.get(kind, len(live))
-                live[n_still_needed:] = [f"{self.path}/{name}/{folder}"]
-        return live
-
-    def _commits(self) -> dict[str, int]:
-        """The number of each visible commit, by name. A marker counts once it has its token."""
-        folder, numbers = f"{self.path}/_commits", {}
-        for marker in files.list_names(self.spark, folder):
-            token = self._tokens.get(marker) or files.read_marker(self.spark, f"{folder}/{marker}")
-            if token and (self.as_of is None or int(marker) <= self.as_of):
-                self._tokens[marker], numbers[f"{marker}-{token}"] = token, int(marker)
-        return numbers
-
-    def _newest(self, table: Table, versions: Sequence[str]) -> DataFrame:
-        return first_per_group(self._scan(table, versions), table.keys, [F.desc("version")])
-
-    def _scan(self, table: Table, versions: Sequence[str]) -> DataFrame:
-        schema = f"{table.schema}, {_DELETED} boolean, version string"
-        if not versions:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{table.name}")
-        return reader.parquet(*versions)
+        parts, on = self._state()["outputs"].get(table.name, []), on or table.keys
+        if len(parts) > 1 and table.keys and table.keys[0] in on:
+            wanted = wanted_keys(wanted, on, parts=F.collect_set(table.part(len(parts))))
+            parts = [parts[number] for number in wanted.totals["parts"]]
+        return matching(self._scan(table, parts), wanted, on) if parts else self._scan(table, [])
+
+    def _state(self) -> dict:
+        """What the latest marker says. One that a power cut has left empty changed nothing."""
+        for number in range(self.last_commit(), -1, -1):
+            if text := files.read_marker(self.spark, self._marker(number)):
+                if not text.startswith("{"):
+                    raise ValueError(f"{self.path} has an older layout. Choose a new folder.")
+                return json.loads(text)
+        return {"batch": -1, "outputs": {}}
+
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:010d}"
+
+    def _in_full(self, name: str, folders: Sequence[str | None]) -> list[str]:
+        return [f"{self.path}/{name}/{folder}" for folder in folders if folder]
+
+    def _scan(self, table: Table, folders: Sequence[str | None]) -> DataFrame:
+        if not any(folders):
+            return self.spark.createDataFrame([], table.schema).limit(0)
+        reader = self.spark.read.schema(table.schema)
+        if table.partition_by:
+            reader = reader.option("basePath", f"{self.path}/{table.name}")
+        return reader.parquet(*self._in_full(table.name, folders)).drop("version")
 
 
 class Commit:
-    """The writes of one commit, which run side by side when it ends. A table is written once."""
+    """The writes of one commit, which run side by side when it ends. A table is written once.
 
-    def __init__(self, store: Store, name: str):
-        self.store = store
-        self._name = name
+    ``store`` is the state before the commit, and ``outputs`` has the folders of each after it.
+    """
+
+    def __init__(self, store: Store):
+        self.store, self.outputs = store, store._state()["outputs"]
+        self._version = f"version={store.as_of + 1:010d}-{uuid.uuid4().hex[:12]}"
         self._pending: list[Callable] = []
 
     def location(self, name: str) -> str:
         """The folder of an output given to ``replace``, so it can be checked before it is shown."""
         self.flush()
-        return self._folder(name, _FULL)
+        return self._folder(name)
 
     def latest(self, name: str) -> DataFrame:
         """A Parquet output given to ``replace``, as it reads back."""
@@ -184,7 +198,7 @@ class Commit:
                 writer = rows.write.format("json").option("ignoreNullFields", False)
             else:
                 writer = rows.write.format("parquet")
-            self._write(writer, name, _FULL)
+            self._write(writer, name, kept=[])
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table without keys."""
@@ -193,15 +207,14 @@ class Commit:
             n_tasks = shuffle_partitions(self.store.spark)
             rows = rows.repartitionByRange(n_tasks, *table.partition_by, F.xxhash64(*rows.columns))
         writer = table.in_file_order(rows).write.format("parquet").partitionBy(*table.partition_by)
-        self._write(writer, table.name, _CHANGES)
+        self._write(writer, table.name, kept=self.outputs.get(table.name, []))
 
     def upsert(self, table: Table, rows: DataFrame, delete: DataFrame | None = None) -> None:
-        """Insert or replace ``rows`` by key, and remove the keys listed in ``delete``."""
-        changes = rows.withColumn(_DELETED, F.lit(None).cast("boolean"))
+        """Insert or replace ``rows`` by key, and remove the other keys listed in ``delete``."""
+        changes = rows.withColumn("stays", F.lit(True))
         if delete is not None:
-            removals = delete.select(*table.keys, F.lit(True).alias(_DELETED))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._change(table, changes)
+            changes = changes.unionByName(delete.select(*table.keys), allowMissingColumns=True)
+        self._change(table, changes, if_new=rows)
 
     def synchronize(self, table: Table, rows: DataFrame) -> None:
         """Make a keyed table equal to ``rows``, by upserting and deleting only what differs."""
@@ -211,30 +224,45 @@ class Commit:
             rows.select(*table.keys, values.alias("new"))
             .join(stored.select(*table.keys, values.alias("old")), list(table.keys), "full")
             .where(~new.eqNullSafe(F.col("old")))
-            .select(*table.keys, "new.*", F.when(new.isNull(), True).alias(_DELETED))
+            .select(*table.keys, "new.*", new.isNotNull().alias("stays"))
         )
-        self._change(table, changes)
+        self._change(table, changes, if_new=rows)
 
     def flush(self) -> None:
         """Carry out the writes so far. Readers still can't see them."""
         pending, self._pending = self._pending, []
         together(self.store.spark, *pending)
 
-    def _change(self, table: Table, changes: DataFrame) -> None:
-        versions, kind = self.store.versions(table.name), _CHANGES
-        sizes = [files.total_bytes(self.store.spark, version) for version in versions]
-        if sum(sizes[1:]) > sum(sizes[:1]):
-            stored = self.store.read(table).withColumn(_DELETED, F.lit(None).cast("boolean"))
-            merged = overlay(stored, changes, table.keys).where(F.col(_DELETED).isNull())
-            changes, kind = merged.drop(_DELETED).orderBy(*table.keys), _FULL
-        elif len(versions) >= COMPACT_AFTER:
-            earlier = self.store._newest(table, versions[1:]).drop("version")
-            changes, kind = overlay(earlier, changes, table.keys), _ALL_CHANGES
-        in_order = changes if kind == _FULL else table.in_file_order(changes)
-        self._write(in_order.write.format("parquet"), table.name, kind)
-
-    def _write(self, writer: DataFrameWriter, name: str, kind: str) -> None:
-        self._pending.append(partial(writer.save, self._folder(name, kind)))
-
-    def _folder(self, name: str, kind: str) -> str:
-        return f"{self.store.path}/{name}/version={self._name}-{kind}"
+    def _change(self, table: Table, changes: DataFrame, if_new: DataFrame) -> None:
+        if any(self.outputs.get(table.name, [])):
+            self._pending.append(partial(self._rewrite_touched_parts, table, changes))
+        else:
+            self.replace({table.name: table.in_file_order(if_new)})
+
+    def _rewrite_touched_parts(self, table: Table, changes: DataFrame) -> None:
+        """Once parts have outgrown the tile size, all are written anew as many more."""
+        spark, parts, folder = self.store.spark, self.outputs[table.name], self._folder(table.name)
+        fill = files.total_bytes(spark, self.store.folders(table.name)[0]) / tile_bytes(spark)
+        n_parts = len(parts) * math.ceil(2 * fill) if fill > 1 else len(parts)
+        staged = stage(changes, touched=F.collect_set(table.part(len(parts))))
+        if not staged.n_rows:
+            return
+        touched = range(len(parts)) if n_parts > len(parts) else set(staged.totals["touched"])
+        merged = (
+            self.store._scan(table, [parts[number] for number in touched])
+            .join(staged.for_join(), list(table.keys), "left_anti")
+            .unionByName(staged.frame.where("stays").drop("stays"))
+            .withColumn("part", table.part(n_parts))
+        )
+        gathered = merged.hint("rebalance", "part") if n_parts > 1 else merged
+        gathered.sortWithinPartitions("part", *table.keys).write.partitionBy("part").parquet(folder)
+        written = {name: f"{self._version}/{name}" for name in files.list_names(spark, folder)}
+        kept = {number: part for number, part in enumerate(parts) if number not in touched}
+        self.outputs[table.name] = [written.get(f"part={n}", kept.get(n)) for n in range(n_parts)]
+
+    def _write(self, writer: DataFrameWriter, name: str, kept: Sequence[str]) -> None:
+        self.outputs[name] = [*kept, self._version]
+        self._pending.append(partial(writer.save, self._folder(name)))
+
+    def _folder(self, name: str) -> str:
+        return f"{self.store.path}/{name}/{self._version}"

@@ -80,16 +80,17 @@ def read_csv(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
 
     A ratings line with too few or too many fields becomes a row of nulls, and so gets quarantined.
     In a layout with text, fields may span lines and damage can swallow other records, so there a
-    wrong number of fields or broken quoting stops the job.
+    wrong number of fields or broken quoting stops the job. Only a file in which some field does
+    span lines has to be read by a single task; all others are split.
     """
     has_text = any(column.data_type == "string" for column in layout.columns)
-    options = CSV_OPTIONS | {"multiLine": has_text, "enforceSchema": False}
-    headers = spark.read.options(**options).csv(path).columns
+    unsplittable = _files_with_multiline_fields(spark, path) if has_text else []
+    options = CSV_OPTIONS | {"enforceSchema": False}
+    headers = spark.read.options(**options, multiLine=bool(unsplittable)).csv(path).columns
     require_columns(path, headers, layout.required_headers)
     # A parser that skips unused columns wouldn't notice surplus fields.
     options |= {"columnPruning": False, "columnNameOfCorruptRecord": _DAMAGED}
     if has_text:
-        _require_paired_quotes(spark, path)
         options |= {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
 
     def typed(header: str, name: str, data_type: str) -> Column:
@@ -99,7 +100,12 @@ def read_csv(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
         return text.try_cast(data_type).alias(name)
 
     fields = StructType([StructField(header, StringType()) for header in [*headers, _DAMAGED]])
-    rows = spark.read.options(**options).schema(fields).csv(path)
+    rows = spark.read.options(**options).csv(path, fields)
+    if unsplittable:
+        # A filter on the path picks files before any of them is opened.
+        is_whole = F.col("_metadata.file_path").isin(unsplittable)
+        whole = spark.read.options(**options, multiLine=True).csv(path, fields).where(is_whole)
+        rows = rows.where(~is_whole).union(whole)
     return rows.select(*(typed(*column) for column in layout.columns))
 
 
@@ -127,12 +133,18 @@ def _check_parquet_columns(spark: SparkSession, path: str, name: str) -> None:
         require_columns(path, spark.read.parquet(path).columns, REQUIRED_COLUMNS[name])
 
 
-def _require_paired_quotes(spark: SparkSession, path: str) -> None:
-    """A quote that is never closed would silently make the rest of its file one field."""
-    n_quotes = F.sum(F.regexp_count("value", F.lit('"'))).alias("n_quotes")
-    by_file = spark.read.text(path).groupBy("_metadata.file_path").agg(n_quotes)
-    if damaged := by_file.where("n_quotes % 2 = 1").first():
-        raise ValueError(f"{damaged.file_path} has an unclosed quote.")
+def _files_with_multiline_fields(spark: SparkSession, path: str) -> list[str]:
+    """The files in which a line ends between quotes.
+
+    A quote that is never closed would silently make the rest of its file one field, and so stops
+    the job.
+    """
+    unpaired = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    by_file = unpaired.groupBy("_metadata.file_path").count().collect()
+    for file, n_lines in by_file:
+        if n_lines % 2:
+            raise ValueError(f"{file} has an unclosed quote.")
+    return [file for file, _ in by_file]
 
 
 def _read_csv_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ from matinee.plans.dataset import Dataset, stack
 from matinee.plans.factors import saved_model
 from matinee.sources.store import Commit, Store, Table
 from matinee.sources.tables import read_table, stream_table
-from matinee.streaming.ratings import FIRST_RATINGS, record_first_ratings
+from matinee.streaming.ratings import record_first_ratings, stored_first_ratings
 from matinee.streaming.runner import drain
 
 TASTE_PROFILES = Table(
@@ -103,7 +103,7 @@ def stream_factor_updates(
 def _changed_histories(arrivals: DataFrame, commit: Commit) -> tuple[DataFrame, DataFrame]:
     """All first ratings of the users that a batch changes, before it and after it."""
     changes = record_first_ratings(arrivals, commit)
-    before = materialize(commit.store.lookup(FIRST_RATINGS, changes, on=["user_id"]))
+    before = materialize(stored_first_ratings(commit.store, changes, ["user_id"]))
     return before, overlay(before, changes, PAIR)
 
 

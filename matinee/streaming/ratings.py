@@ -23,10 +23,12 @@ from matinee.streaming.runner import drain, first_arrivals
 
 LANDED = Table("ratings", f"{SCHEMAS['ratings']}, rated_date date", partition_by=("rated_date",))
 QUARANTINE = Table("quarantine", f"{SCHEMAS['ratings']}, reason string")
+# Every rating that was its pair's first when it arrived. This is as large as the log, so a batch
+# only appends to it.
 FIRST_RATINGS = Table(
     "first_ratings",
     "user_id bigint, movie_id bigint, rating double, rating_id bigint",
-    keys=tuple(PAIR),
+    sort_by=tuple(PAIR),
 )
 MOVIE_TOTALS = Table(
     "movie_totals",
@@ -182,16 +184,25 @@ def stream_user_eligibility(
 
 
 def record_first_ratings(arrivals: DataFrame, commit: Commit) -> DataFrame:
-    """Upsert and return the arrivals that are now their pair's first rating.
+    """Store and return the arrivals that are now their pair's first rating.
 
     Where a lower id came late, ``replaced_rating`` holds the value that it displaces.
     """
-    stored = commit.store.lookup(FIRST_RATINGS, arrivals)
+    stored = stored_first_ratings(commit.store, arrivals, PAIR)
     changes = materialize(
-        first_ratings(arrivals, F.min("rating_id").alias("rating_id"))
+        _firsts(arrivals)
         .join(stored.toDF(*PAIR, "replaced_rating", "replaced_id"), PAIR, "left")
         .where(F.col("replaced_id").isNull() | (F.col("rating_id") < F.col("replaced_id")))
         .drop("replaced_id")
     )
-    commit.upsert(FIRST_RATINGS, changes.drop("replaced_rating"))
+    commit.append(FIRST_RATINGS, changes.drop("replaced_rating"))
     return changes
+
+
+def stored_first_ratings(store: Store, wanted: DataFrame, on: list[str]) -> DataFrame:
+    """The first ratings so far whose columns ``on`` occur in ``wanted``."""
+    return _firsts(store.lookup(FIRST_RATINGS, wanted, on))
+
+
+def _firsts(ratings: DataFrame) -> DataFrame:
+    return first_ratings(ratings, F.min("rating_id").alias("rating_id"))

@@ -45,13 +45,14 @@ def drain(
     The store must therefore hold the commits of this stream alone.
     """
     progress = f"{store.path}/_stream"
-    if store.last_commit() > _last_started_batch(store.spark, progress):
+    last_batch = store.last_batch()
+    if last_batch is None or last_batch > _last_started_batch(store.spark, progress):
         raise RuntimeError(f"{store.path} holds commits that this stream did not make.")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         # This runs the batch's stateful plan once and in full, which even a replay has to do.
         rows = materialize(batch)
-        if batch_id > store.last_commit():
+        if batch_id > store.last_batch():
             # Spark turns adaptive planning off for stateful streams; the rest is a batch job.
             adaptive = settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"})
             with adaptive, store.commit(batch_id) as commit:

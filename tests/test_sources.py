@@ -1,6 +1,8 @@
 """Reading inputs, and outputs that survive stops and repeated runs."""
 
+import os
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
@@ -9,11 +11,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from matinee.concurrency import together
 from matinee.plans import ingest, ingest_sql, upkeep, upkeep_sql
 from matinee.plans.dataset import Dataset
 from matinee.plans.preparation import ratings_dedupe
-from matinee.session import settings
-from matinee.sources import store as store_module
+from matinee.session import TILE_SIZE_SETTING, settings
+from matinee.sources import files
 from matinee.sources.schemas import CSV_LAYOUTS
 from matinee.sources.store import Store, Table
 from matinee.sources.tables import (
@@ -60,51 +63,89 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     assert store.latest("a").count() == 1
 
 
-def test_upserts_and_deletes_read_the_same_before_and_after_compaction(
-    spark, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(store_module, "COMPACT_AFTER", 3)
-    store, expected = Store(spark, str(tmp_path)), {item: item for item in range(1, 2000)}
+def test_a_commit_on_an_outdated_snapshot_is_refused(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for number in range(10):
+        snapshot = store.snapshot()
+        assert store.publish({}).last_commit() == number
+    with pytest.raises(RuntimeError, match="Another writer"):
+        snapshot.publish({})
+
+
+@pytest.mark.parametrize("has_links", [True, False])
+def test_a_marker_is_never_overwritten(spark, tmp_path, monkeypatch, has_links):
+    def unsupported(*_):
+        raise PermissionError("This file system has no links.")
+
+    if not has_links:
+        monkeypatch.setattr(os, "link", unsupported)
+    files.create_marker(spark, marker := str(tmp_path / "a b" / "marker"), "first")
+    with pytest.raises(FileExistsError):
+        files.create_marker(spark, marker, "second")
+    assert files.read_marker(spark, marker) == "first"
+    assert files.list_names(spark, str(tmp_path / "a b")) == ["marker"]
+
+
+def test_of_many_writers_at_once_exactly_one_gets_a_marker(spark, tmp_path):
+    def claim(marker: str, text: str) -> str | None:
+        try:
+            files.create_marker(spark, marker, text)
+        except FileExistsError:
+            return None
+        return text
+
+    for marker in (str(tmp_path / str(number)) for number in range(5)):
+        claims = together(spark, *(partial(claim, marker, text * 5000) for text in "abcdef"))
+        assert list(filter(None, claims)) == [files.read_marker(spark, marker)]
+
+
+@pytest.mark.parametrize(
+    ("name", "text"), [("_draft-1", ""), ("_draft-1", '{"batch": nu'), ("0000000001", "")]
+)
+def test_a_rerun_succeeds_whatever_a_stop_left_of_its_marker(spark, tmp_path, name, text):
+    store = Store(spark, str(tmp_path)).publish({"a": spark.range(1), "b": spark.range(3)})
+    # These remains of a killed writer and of a power cut are made up for the test.
+    (tmp_path / "_commits" / name).write_text(text)
+    assert store.latest("a").count() == 1
+    store.publish({"a": spark.range(2)})
+    assert (store.latest("a").count(), store.latest("b").count()) == (2, 3)
+
+
+def test_upserts_and_deletes_leave_plain_parquet(spark, tmp_path):
+    store, expected = Store(spark, str(tmp_path)), {}
     assert store.read(PRICES).count() == 0
-    store.publish({PRICES.name: prices(spark, *expected.items())})
-    for step, (changed, deleted) in enumerate([(-2, 9), (1, -2), (3, 1), (-2, 3)]):
+    for step, (changed, deleted) in enumerate([([1, 2], 9), ([2], 1), ([], 2), ([-2], 3)]):
         with store.commit() as commit:
-            commit.upsert(PRICES, prices(spark, (changed, step)), prices(spark, (deleted, 0)))
-        expected[changed] = step
+            rows = prices(spark, *((item, step) for item in changed))
+            commit.upsert(PRICES, rows, prices(spark, (deleted, 0)))
+        expected |= dict.fromkeys(changed, step)
         expected.pop(deleted, None)
         assert_rows(store.read(PRICES), expected.items())
-    kinds = [folder.rpartition("-")[2] for folder in store.versions(PRICES.name)]
-    assert kinds == ["full", "merged", "changes"]
-    assert_rows(store.lookup(PRICES, prices(spark, (-2, 0), (3, 0), (4, 0))), [(-2, 3), (4, 4)])
+        plain = [row for part in store.folders(PRICES.name) for row in pd.read_parquet(part).values]
+        assert_rows([row.tolist() for row in plain], expected.items())
 
 
-def test_small_deliveries_read_and_rewrite_only_what_they_touch(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "COMPACT_AFTER", 3)
-    everything = spark.range(0, 80_000, numPartitions=8).selectExpr("id AS item", "id AS price")
+def test_a_large_table_is_split_and_then_only_touched_parts_are_read_or_written(spark, tmp_path):
+    everything = spark.range(20_000).selectExpr("id AS item", "id AS price")
     store = Store(spark, str(tmp_path)).publish({PRICES.name: everything})
-    (first_version,) = store.versions(PRICES.name)
-    for step in range(7):
+    with settings(spark, {TILE_SIZE_SETTING: "64k"}):
+        with store.commit() as commit:
+            commit.upsert(PRICES, prices(spark, (1, None)))
+        parts = store.folders(PRICES.name)
         with store.commit() as commit:
-            commit.upsert(PRICES, prices(spark, (step, -step)), prices(spark, (10 + step, 0)))
-        assert store.versions(PRICES.name)[0] == first_version
-        assert len(store.versions(PRICES.name)) <= 3
-    with pytest.raises(ValueError, match="kept up by changes"):
+            commit.synchronize(PRICES, store.read(PRICES).where("item != 2"))
+    (rewritten,) = set(store.folders(PRICES.name)) - set(parts)
+    assert len(parts) > 4
+    assert_rows(store.read(PRICES), [(0, 0), (1, None), *zip(*[range(3, 20_000)] * 2)])
+    with pytest.raises(ValueError, match="several folders"):
         store.latest(PRICES.name)
-    # The pages of six of the eight files are wrecked for the test; their footers stay readable.
-    for file in sorted(Path(first_version).glob("*.parquet"))[1:-1]:
-        file.write_bytes(b"PAR1" + bytes(500) + file.read_bytes()[504:])
-    wanted = prices(spark, (3, 0), (10, 0), (79_999, 0))
-    assert_rows(store.lookup(PRICES, wanted), [(3, -3), (79_999, 79_999)])
-    with pytest.raises(Py4JJavaError):
-        store.read(PRICES).collect()
-
-
-def test_a_marker_without_its_token_shows_nothing_and_is_reported(spark, tmp_path):
-    store = Store(spark, str(tmp_path)).publish({"a": spark.range(1)})
-    (tmp_path / "_commits" / "0000000001").touch()
-    with pytest.raises(RuntimeError, match="0000000001"):
-        store.publish({"a": spark.range(2)})
-    assert store.last_commit() == 0 and store.latest("a").count() == 1
+    # The other parts are wrecked for the test.
+    for file in (file for part in parts for file in Path(part).glob("*.parquet")):
+        file.write_bytes(b"wrecked")
+    item = int(pd.read_parquet(rewritten)["item"].max())
+    with store.commit() as commit:
+        commit.upsert(PRICES, prices(spark, (item, -1)))
+    assert_rows(store.lookup(PRICES, prices(spark, (2, 0), (item, 0))), [(item, -1)])
 
 
 def test_a_merge_reads_each_delivered_file_once(spark, tmp_path):
@@ -118,26 +159,18 @@ def test_a_merge_reads_each_delivered_file_once(spark, tmp_path):
         raise InterruptedError
     after = upkeep.ratings_merge_edits(spark, folder, output)
     assert_rows(after, [*before, (77_777, 1, 4.0, "kept")])
-    assert spark.read.parquet(*Store(spark, output).versions("ratings")[-2:]).count() == 1
-
-
-def test_a_table_is_compacted_once_its_changes_outweigh_it(spark, tmp_path):
-    store = Store(spark, str(tmp_path))
-    for n_items in (1, 2000, 1):
-        with store.commit() as commit:
-            commit.upsert(PRICES, prices(spark, *((item, n_items) for item in range(n_items))))
-    assert len(store.versions(PRICES.name)) == 1
-    assert_rows(store.read(PRICES).groupBy("price").count(), [(1, 1), (2000, 1999)])
+    folders = Store(spark, output).folders("ratings")
+    upkeep.ratings_merge_edits(spark, folder, output)
+    assert Store(spark, output).folders("ratings") == folders
 
 
-def test_synchronizing_writes_only_the_differences(spark, tmp_path):
-    store = Store(spark, str(tmp_path))
-    for rows in ([(1, 1), (2, None), (3, 3), (4, 4)], [(1, 1), (2, None), (3, None), (5, 5)]):
+def test_synchronizing_makes_a_table_equal_and_writes_nothing_if_it_is(spark, tmp_path):
+    store, later = Store(spark, str(tmp_path)), [(1, 1), (2, None), (3, None), (5, 5)]
+    for rows in ([(1, 1), (2, None), (3, 3), (4, 4)], later, later):
         with store.commit() as commit:
             commit.synchronize(PRICES, prices(spark, *rows))
         assert_rows(store.read(PRICES), rows)
-    written = spark.read.parquet(store.location(PRICES.name))
-    assert_rows(written.select("item"), [(3,), (4,), (5,)])
+    assert len(list((tmp_path / PRICES.name).iterdir())) == 2
 
 
 def test_a_missing_ratings_column_stops_batch_and_stream(spark, tmp_path):
@@ -164,6 +197,22 @@ def test_csv_tables_are_read_by_header_and_the_first_line_of_a_pair_wins(spark,
     assert_rows(movies, [(7, None, None, "Saga|Two\nLines"), (8, None, None, None)])
 
 
+def test_a_csv_file_is_split_over_tasks_unless_a_field_of_it_spans_lines(spark, tmp_path):
+    (folder := tmp_path / "users.csv").mkdir()
+    expected = []
+    for name, job in {"plain 1%.csv": 'cook, "head"', "spanning 1%.csv": "cook\n0,0,M,x"}.items():
+        rows = [(len(expected) + i, i % 90, "F", job) for i in range(2000)]
+        table = pd.DataFrame(rows, columns=["userId", "age", "gender", "occupation"])
+        table.to_csv(folder / name, index=False)
+        expected += rows
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+            viewers = read_table(spark, str(tmp_path), "viewers")
+            read = viewers.withColumn("task", F.spark_partition_id()).toPandas()
+        assert_rows(read.drop(columns="task").values.tolist(), expected)
+        n_tasks = read.groupby("occupation")["task"].nunique()
+        assert all(n == 1 if "\n" in text else n > 5 for text, n in n_tasks.items())
+
+
 def test_damaged_csv_ratings_are_quarantined(spark, tmp_path):
     # The damage in this file is made up for the test.
     lines = ["userId,movieId,rating,timestamp", "1,2,3,5,1000", "1,3,4d,1", "1,4,4", "1,5,4e0,1"]

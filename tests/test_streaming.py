@@ -39,20 +39,21 @@ def test_shuffled_and_overlapping_deliveries_across_a_restart(spark, tmp_path, n
     assert_matches_sql(JOBS[name](spark, folder, output), folder, sql_of(name))
 
 
-@pytest.mark.parametrize("is_committed", [False, True])
-def test_a_stop_on_either_side_of_a_commit_neither_loses_nor_doubles(
-    spark, tmp_path, monkeypatch, is_committed
+@pytest.mark.parametrize("marker", ["missing", "empty", "whole"])
+def test_a_stop_at_any_point_of_a_commit_neither_loses_nor_doubles(
+    spark, tmp_path, monkeypatch, marker
 ):
     rows, output, create_marker = sample_tables()["ratings"], str(tmp_path), files.create_marker
     for part in range(2):
         folder = write_tables(tmp_path / "data", ratings=rows[part::2])
 
-    def stop_in_second_batch(session, path: str, token: str) -> None:
+    def stop_in_second_batch(session, path: str, text: str) -> None:
         is_second = Store(spark, output).last_commit() == 0
-        if is_committed or not is_second:
-            create_marker(session, path, token)
-        if is_second:
-            raise OSError("stopped")
+        if not is_second:
+            return create_marker(session, path, text)
+        if marker != "missing":
+            create_marker(session, path, text if marker == "whole" else "")
+        raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(files, "create_marker", stop_in_second_batch)

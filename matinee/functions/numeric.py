@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Values smaller than this are rounding noise, and scores that agree to nine decimals are tied.
 EPSILON = 1e-9
 TIE_SCALE = 1e9
+# How far rounding may take a score beyond its bound.
+BOUND_SLACK = 1e-12
 
 # Ratings are accepted from half a star, but predictions never fall below one.
 LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0

@@ -1,12 +1,14 @@
 """Ranks and row numbers that never send a whole table, or a whole hot group, to one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee.functions.numeric import number_at
 from matinee.operators.staging import materialize
 
 
@@ -50,12 +52,19 @@ def number_rows(
     Rows are sorted into ranges, and each range is numbered by its own task. ``order`` should name
     plain columns, since a sort works expressions out anew for every comparison.
     """
-    placed = materialize(
-        rows.orderBy(*order).withColumns(
-            {"sort_range": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
-        )
-    )
-    return number_runs(placed, ["sort_range"], "position", name, start)
+    return number_runs(_sorted_into_ranges(rows, order), ["sort_range"], "position", name, start)
+
+
+def running_totals(
+    rows: DataFrame, order: Sequence[Column | str], amount: str, name: str
+) -> DataFrame:
+    """Add the sum of a whole-numbered ``amount`` over all earlier rows, range by range."""
+    placed = _sorted_into_ranges(rows, order)
+    sums = dict(placed.groupBy("sort_range").agg(F.sum(amount)).collect())
+    earlier = [0, *accumulate(sums.get(number, 0) for number in range(max(sums, default=0)))]
+    through = F.sum(amount).over(Window.partitionBy("sort_range").orderBy("position"))
+    total = number_at(earlier, F.col("sort_range")) + through - F.col(amount)
+    return placed.withColumn(name, total).drop("sort_range", "position")
 
 
 def number_runs(
@@ -80,3 +89,8 @@ def number_runs(
         .withColumn(name, F.col(position) + F.col("shift"))
         .drop(*run, position, "shift")
     )
+
+
+def _sorted_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    place = {"sort_range": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    return materialize(rows.orderBy(*order).withColumns(place))

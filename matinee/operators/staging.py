@@ -58,12 +58,11 @@ def materialize(rows: DataFrame, columnar: bool = False) -> DataFrame:
 
 def stage(rows: DataFrame, columnar: bool = False, **totals: Column) -> Staged:
     """Materialize ``rows``, measuring their size and any named aggregates in the same pass."""
-    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
     observation = Observation()
     observed = rows.observe(
         observation,
         F.expr("count(*) AS n_rows"),
-        F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes"),
+        F.coalesce(F.sum(row_bytes(rows)), F.lit(0)).alias("n_bytes"),
         *(total.alias(name) for name, total in totals.items()),
     )
     frame = materialize(observed, columnar)
@@ -91,6 +90,11 @@ def held_by(rows: DataFrame, key: str, n_rows: int) -> Iterator[DataFrame]:
         held.unpersist()
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """The room that each row of a table takes in memory."""
+    return F.expr(" + ".join(_bytes_of(f"`{f.name}`", f.dataType) for f in rows.schema))
+
+
 def _bytes_of(value: str, data_type: DataType) -> str:
     """SQL for the room that a value takes in memory, with eight bytes for each number."""
     if isinstance(data_type, StructType):

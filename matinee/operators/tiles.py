@@ -1,13 +1,14 @@
 """Exact scoring of many queries against many candidates, without a row for every pair.
 
-Both sides are hashed into blocks of a measured size, and Spark brings one block of each together
-in a task: a *tile*. The task scores the tile as a matrix and returns only each query's best few.
-No key can make a tile larger than the others, and the same task code serves a catalog that fits one
-block and one that needs thousands.
+Both sides are cut into blocks of a measured size, and one block of each meets in a task: a *tile*.
+Spark shuffles the queries to it, and the task reads its candidates from the shared folder. It
+scores the tile as a matrix and returns only each query's best few. No key can make a tile larger
+than the others, and the same task code serves a catalog that fits one block and one that needs
+thousands.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -18,12 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from matinee.concurrency import computed_once
 from matinee.functions.numeric import hash_bucket, number_at, score_order
-from matinee.operators.arrays import flat, slabs
-from matinee.operators.ranking import top_per_group
+from matinee.operators.arrays import as_lists, flat, lengths, slabs
+from matinee.operators.ranking import running_totals, top_per_group
 from matinee.operators.selection import best_cells
-from matinee.operators.staging import Staged, as_staged, materialize, stage
-from matinee.session import broadcast_bytes, parallelism, tile_bytes
+from matinee.operators.shelf import can_shelve, shelve
+from matinee.operators.staging import Staged, as_staged, materialize, row_bytes, stage
+from matinee.session import parallelism, tile_bytes
 
 # Limits on a tile besides its bytes. They keep its result small and a retry cheap.
 MAX_CANDIDATES = 500_000
@@ -32,8 +35,8 @@ MAX_PAIRS = 2_000_000_000
 # A tile with fewer pairs isn't worth a task, and a stage with more tasks burdens Spark.
 MIN_PAIRS = 250_000
 MAX_TASKS = 200_000
-# The most copies of a block that the few tasks holding it should write to a shuffle themselves.
-MAX_COPIES = 32
+# Each wave of blocks is this many times as long as the one before.
+WAVE_GROWTH = 8
 
 # What tells queries apart, and so spreads them evenly over tiles.
 Key = Column | str
@@ -45,16 +48,25 @@ Scorer = Callable[[pa.RecordBatch], Callable[[pa.RecordBatch], np.ndarray]]
 
 @dataclass(frozen=True)
 class CandidateBlocks:
-    """Candidates with a ``block`` number. A task sees its block in ascending order of ``key``."""
+    """Candidates with a ``block`` number. A task sees its block in ascending order of ``key``.
+
+    A candidate may be stored as several rows, with a piece of each of the lists ``in_pieces``. A
+    task sees those joined.
+    """
 
     rows: DataFrame
     key: str
     count: int
     n_rows: int
+    in_pieces: Sequence[str] = ()
 
     @classmethod
     def of(
-        cls, candidates: DataFrame | Staged, key: str, spread: bool = False
+        cls,
+        candidates: DataFrame | Staged,
+        key: str,
+        in_pieces: Sequence[str] = (),
+        spread: bool = False,
     ) -> "CandidateBlocks":
         """Cut candidates into as few blocks as the tile size allows.
 
@@ -63,14 +75,25 @@ class CandidateBlocks:
         """
         staged = as_staged(candidates)
         spark = staged.frame.sparkSession
-        count = max(
-            math.ceil(staged.n_bytes / tile_bytes(spark)),
-            math.ceil(staged.n_rows / MAX_CANDIDATES),
-            min(parallelism(spark), staged.n_rows // math.isqrt(MIN_PAIRS)) if spread else 1,
-            1,
-        )
+        busy = min(parallelism(spark), staged.n_rows // math.isqrt(MIN_PAIRS))
+        count = max(blocks_needed(staged), busy if spread else 1)
         rows = staged.frame.withColumn("block", hash_bucket(count, key))
-        return cls(rows, key, count, staged.n_rows)
+        return cls(rows, key, count, staged.n_rows, in_pieces)
+
+    @classmethod
+    def in_order(
+        cls, candidates: Staged, key: str, heading: Column, in_pieces: Sequence[str] = ()
+    ) -> "CandidateBlocks":
+        """Fill one block after another in the order of a heading, so that each is of one kind."""
+        if blocks_needed(candidates) == 1:
+            return cls.of(candidates, key, in_pieces)
+        rows = candidates.frame
+        loads = rows.groupBy(key).agg(
+            F.min(heading).alias("heading"), F.sum(row_bytes(rows)).alias("load")
+        )
+        places = stage(packed(loads, ["heading", key]).select(key, "block"), last=F.max("block"))
+        placed = rows.hint("merge").join(places.for_join(), key)
+        return cls(placed, key, (places.totals["last"] or 0) + 1, places.n_rows, in_pieces)
 
     @property
     def is_whole(self) -> bool:
@@ -83,7 +106,7 @@ class CandidateBlocks:
 
     def map_all(self, queries: Staged, key: Key, function: TileFunction, schema: str) -> DataFrame:
         """Apply ``function`` to tiles in which every query meets every candidate once."""
-        shards = self._shards(queries.n_rows, queries.n_bytes)
+        shards = self._shards(queries.n_rows, queries.n_bytes, self.count)
         blocks = F.explode(F.sequence(F.lit(0), F.lit(self.count - 1)))
         routed = queries.frame.withColumn("block", blocks)
         return self._map(routed, key, [shards] * self.count, function, schema)
@@ -100,9 +123,9 @@ class CandidateBlocks:
             demand = {0: staged.n_rows}
         else:
             demand = dict(staged.frame.groupBy("block").count().collect())
-        row_bytes = staged.n_bytes / max(staged.n_rows, 1)
+        query_bytes = staged.n_bytes / max(staged.n_rows, 1)
         loads = [demand.get(block, 0) for block in range(self.count)]
-        shards = [self._shards(n_rows, n_rows * row_bytes) for n_rows in loads]
+        shards = [self._shards(n_rows, n_rows * query_bytes, len(demand)) for n_rows in loads]
         return self._map(staged.frame, key, shards, function, schema)
 
     def top(
@@ -166,67 +189,80 @@ class CandidateBlocks:
         variants = [F.col("variant").alias(variant)] if variant else []
         return lists.select(key, *variants, "rank", candidate_key, "score")
 
-    def _shards(self, n_queries: int, n_bytes: float) -> int:
-        """Into how many parts the queries of one candidate block are cut."""
+    def _shards(self, n_queries: int, n_bytes: float, n_blocks: int) -> int:
+        """Into how many parts the queries of a block are cut, when ``n_blocks`` have any."""
         spark = self.rows.sparkSession
         pairs = n_queries * self.n_rows / self.count
         needs = (
             n_bytes / tile_bytes(spark),
             n_queries / MAX_QUERIES,
             pairs / MAX_PAIRS,
-            min(parallelism(spark) / self.count, pairs / MIN_PAIRS),
+            min(parallelism(spark) / max(n_blocks, 1), pairs / MIN_PAIRS),
         )
-        return max(min(math.ceil(max(needs)), n_queries), 1)
+        return min(math.ceil(max(needs)), n_queries)
+
+    @computed_once
+    def _shelf(self) -> Callable[[int], pa.Table | None] | None:
+        """How a task reads a block. They are written once, however many passes and queries come."""
+        if not can_shelve(self.rows.sparkSession):
+            return None
+        return shelve(self.rows if self.is_whole else self.rows.hint("rebalance", "block"))
 
     def _map(
         self, queries: DataFrame, key: Key, shards: list[int], function: TileFunction, schema: str
     ) -> DataFrame:
-        arrow_schema, candidate_key = to_arrow_schema(DataType.fromDDL(schema)), self.key
+        """Number the tiles block by block, and send each its queries.
+
+        Only where tasks can't read the shared folder does a tile also get a copy of its block.
+        """
+        arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+        candidate_key, in_pieces, read_block = self.key, self.in_pieces, self._shelf
 
-        def run(tile_queries: pa.Table, candidates: pa.Table) -> pa.Table:
-            if not len(tile_queries) or not len(candidates):
+        def run(tile_queries: pa.Table, candidates: pa.Table | None) -> pa.Table:
+            if not tile_queries or not candidates:
                 return arrow_schema.empty_table()
-            block = one_batch(candidates.sort_by(candidate_key))
+            block = _joined(one_batch(candidates.sort_by(candidate_key)), candidate_key, in_pieces)
             return as_table(function(one_batch(tile_queries), block), arrow_schema)
 
-        if self.is_whole and shards[0] > MAX_COPIES and broadcast_bytes(queries.sparkSession) >= 0:
-            return self._by_broadcast(queries, key, shards[0], run, schema)
-        return self._by_shuffle(queries, key, shards, run, schema)
-
-    def _by_broadcast(
-        self, queries: DataFrame, key: Key, n_shards: int, run: Callable, schema: str
-    ) -> DataFrame:
-        """Send the only block, which was measured to fit a tile, to where the queries are."""
-        block = queries.sparkSession.sparkContext.broadcast(self.rows.toArrow())
-        if 4 * queries.rdd.getNumPartitions() < n_shards:
-            queries = queries.repartition(min(n_shards, MAX_TASKS), key)
-
-        def run_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from run(pa.Table.from_batches([batch]), block.value).to_batches()
+        def read_and_run(tile_queries: pa.Table) -> pa.Table:
+            return run(tile_queries, read_block(tile_queries["block"][0].as_py()))
 
-        return queries.mapInArrow(run_partition, schema)
+        def grouped(rows: DataFrame, tile: Column) -> GroupedData:
+            tiled, n_tasks = rows.withColumn("tile", tile), min(max(sum(shards), 1), MAX_TASKS)
+            # Fresh column ids let both sides come from the same table.
+            return tiled.toDF(*tiled.columns).repartitionById(n_tasks, "tile").groupBy("tile")
 
-    def _by_shuffle(
-        self, queries: DataFrame, key: Key, shards: list[int], run: Callable, schema: str
-    ) -> DataFrame:
-        """Number the tiles block by block, and send each a copy of its block and its queries."""
-        n_tasks = min(sum(shards), MAX_TASKS)
         n_shards = number_at(shards, F.col("block"))
         first_tile = number_at([0, *accumulate(shards)], F.col("block"))
-        own_tile = (first_tile + hash_bucket(n_shards, key)).cast("int")
+        tiles = grouped(queries, (first_tile + hash_bucket(n_shards, key)).cast("int"))
+        if read_block:
+            return tiles.applyInArrow(read_and_run, schema)
         every_tile = F.explode(F.sequence(first_tile, first_tile + n_shards - 1).cast("array<int>"))
-        candidates = self.rows
-        if max(shards) > MAX_COPIES:
-            candidates = candidates.repartition(parallelism(queries.sparkSession), self.key)
+        wanted = self.rows.where(n_shards > 0)
+        copies = grouped(wanted.repartition(parallelism(wanted.sparkSession), self.key), every_tile)
+        return tiles.cogroup(copies).applyInArrow(run, schema)
 
-        def grouped(rows: DataFrame, tile: Column) -> GroupedData:
-            tiled = rows.withColumn("tile", tile).drop("block")
-            # Fresh column ids let both sides come from the same table.
-            return tiled.toDF(*tiled.columns).repartitionById(n_tasks, "tile").groupBy("tile")
 
-        tiles = grouped(queries, own_tile).cogroup(grouped(candidates, every_tile))
-        return tiles.applyInArrow(run, schema)
+def blocks_needed(candidates: Staged) -> int:
+    """The fewest blocks that the tile size allows for some candidates."""
+    by_size = candidates.n_bytes / tile_bytes(candidates.frame.sparkSession)
+    return math.ceil(max(by_size, candidates.n_rows / MAX_CANDIDATES, 1))
+
+
+def packed(candidates: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Give candidates a ``block`` by their ``load`` in bytes. Only its last may overfill one."""
+    budget = tile_bytes(candidates.sparkSession)
+    loaded = candidates.withColumn("load", F.greatest("load", F.lit(budget // MAX_CANDIDATES)))
+    totals = running_totals(loaded, order, "load", "block")
+    return totals.withColumn("block", F.expr(f"CAST(block DIV {budget}L AS INT)"))
+
+
+def waves(n_blocks: int) -> Iterator[range]:
+    """The blocks in a few ever longer runs, so that what one finds can spare most of the next."""
+    end = 0
+    while (first := end) < n_blocks:
+        end = min(WAVE_GROWTH * first + 1, n_blocks)
+        yield range(first, end)
 
 
 def top_via_shortlist(
@@ -266,3 +302,15 @@ def as_table(parts: Iterable[Mapping], schema: pa.Schema) -> pa.Table:
     """Pieces of result columns as one table with the types that Spark expects."""
     batches = [pa.RecordBatch.from_pydict(dict(part), schema) for part in parts]
     return pa.Table.from_batches(batches, schema).combine_chunks()
+
+
+def _joined(rows: pa.RecordBatch, key: str, in_pieces: Sequence[str]) -> pa.RecordBatch:
+    """One row for each key of sorted rows, with the pieces of some lists laid end to end."""
+    firsts = np.unique(flat(rows[key]), return_index=True)[1]
+    if not in_pieces or len(firsts) == len(rows):
+        return rows
+    joined = rows.drop_columns(in_pieces).take(firsts)
+    for name in in_pieces:
+        sizes = np.add.reduceat(lengths(rows[name]), firsts)
+        joined = joined.append_column(name, as_lists(rows[name].flatten(), sizes))
+    return joined

@@ -4,11 +4,14 @@ import inspect
 import os
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
 
 from matinee.jobs import JOBS
+from matinee.operators.staging import as_staged
+from matinee.operators.tiles import CandidateBlocks
 from matinee.session import TILE_SIZE_SETTING, build_session
 from matinee.sources.store import Store
 from tests.sample_data import sample_tables, write_tables
@@ -63,6 +66,27 @@ def any_session(request):
     return request.getfixturevalue(request.param)
 
 
+class Visit(NamedTuple):
+    """One routed pass: how many times a query met a block, and how many blocks there are."""
+
+    n_queries: int
+    n_blocks: int
+
+
+@pytest.fixture
+def visits(monkeypatch) -> list[Visit]:
+    """The passes so far in which queries were routed to chosen blocks."""
+    passes, map_routed = [], CandidateBlocks.map_routed
+
+    def recording(blocks, queries, key, function, schema):
+        staged = as_staged(queries)
+        passes.append(Visit(staged.n_rows, blocks.count))
+        return map_routed(blocks, staged, key, function, schema)
+
+    monkeypatch.setattr(CandidateBlocks, "map_routed", recording)
+    return passes
+
+
 @pytest.fixture(scope="session")
 def shared_tables() -> Path:
     """The folder that holds the shared tables at each scale."""

@@ -20,11 +20,19 @@ from matinee.operators.evaluation import coverage, measure_lists
 from matinee.operators.joins import attach
 from matinee.operators.places import mark_at_depth
 from matinee.operators.profiling import activity_bins
-from matinee.operators.ranking import number_rows
+from matinee.operators.ranking import number_rows, running_totals
+from matinee.operators.shelf import can_shelve
 from matinee.operators.splitting import sample_pairs, split_by_user
 from matinee.operators.staging import held_by, materialize
 from matinee.operators.tiles import CandidateBlocks
-from matinee.session import BROADCAST_SIZE_SETTING, TILE_SIZE_SETTING, settings, shared_folder
+from matinee.session import (
+    BROADCAST_SIZE_SETTING,
+    DIRECT_READS_SETTING,
+    TILE_SIZE_SETTING,
+    settings,
+    shared_folder,
+)
+from matinee.sources import files
 from matinee.sources.tables import small_table
 from tests.brute_force import ranked
 from tests.comparing import assert_rows, plan_of, rows_of
@@ -85,18 +93,35 @@ def test_rows_are_numbered_across_many_partitions(spark):
         assert_rows(numbered, [(value, 1000 - value) for value in range(1000)])
 
 
-@pytest.mark.parametrize(("tile_size", "operator"), [("1m", "MapInArrow"), ("256b", "CoGroups")])
-def test_a_block_that_many_tiles_need_is_broadcast_only_if_it_is_whole(
-    spark, monkeypatch, tile_size, operator
+def test_running_totals_span_many_partitions(spark):
+    values = spark.range(1000).select((F.col("id") * 37 % 1000).alias("value"))
+    with settings(spark, UNMERGED_PARTITIONS):
+        totals = running_totals(values, ["value"], "value", "before")
+        assert_rows(totals, [(value, sum(range(value))) for value in range(1000)])
+
+
+def test_waves_take_every_block_once():
+    assert list(tiles.waves(100)) == [range(1), range(1, 9), range(9, 73), range(73, 100)]
+
+
+def test_a_shared_folder_that_only_spark_can_open_is_not_read_by_tasks(spark, monkeypatch):
+    assert can_shelve(spark)
+    monkeypatch.setattr(files, "uri_of", lambda *_: "elsewhere://cluster/scratch")
+    assert not can_shelve(spark)
+
+
+@pytest.mark.parametrize("is_direct", [True, False])
+@pytest.mark.parametrize("tile_size", ["1m", "256b"])
+def test_blocks_are_only_shuffled_if_tasks_may_not_read_them(
+    spark, monkeypatch, tile_size, is_direct
 ):
     monkeypatch.setattr(tiles, "MAX_QUERIES", 4)
-    monkeypatch.setattr(tiles, "MAX_COPIES", 2)
     queries = spark.range(0, 20, 1, 1).toDF("q").withColumn("size", F.col("q") % 6)
-    with settings(spark, {TILE_SIZE_SETTING: tile_size}):
-        blocks = CandidateBlocks.of(spark.range(90).toDF("c"), "c")
+    with settings(spark, {TILE_SIZE_SETTING: tile_size, DIRECT_READS_SETTING: str(is_direct)}):
+        blocks = CandidateBlocks.of(spark.range(90).selectExpr("id AS c", "id AS bulk"), "c")
         lists = blocks.top(queries, "q", remainder_scorer(), "size", high_ids_first=False)
     ids = np.arange(90)
-    assert operator in plan_of(lists)
+    assert ("bulk" not in plan_of(lists)) == is_direct
     expected = {q: ranked(ids, q * ids % 7 / 7, q % 6, high_ids_first=False) for q in range(20)}
     assert_rows(lists, [(q, *entry) for q in expected for entry in expected[q]])
 

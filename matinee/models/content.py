@@ -15,14 +15,21 @@ from matinee.functions.genres import genre_terms
 from matinee.functions.numeric import hash_bucket, score_order, tie_key
 from matinee.functions.vectors import dot, norm, scaled
 from matinee.models import LIST_SIZE
-from matinee.operators.arrays import SparseVectors, flat, locate
+from matinee.operators.arrays import flat, locate
 from matinee.operators.cleaning import PAIR
 from matinee.operators.joins import attach
 from matinee.operators.nearest import leading_copies, nearest_items, signature
-from matinee.operators.places import depth_of_mark, mark_among_groups, mark_at_depth
+from matinee.operators.places import (
+    depth_of_mark,
+    extremes_among_groups,
+    mark_among_groups,
+    mark_at_depth,
+)
+from matinee.operators.pruning import top_by_bounds
 from matinee.operators.ranking import number_rows, top_per_group
 from matinee.operators.staging import Staged, materialize, stage
-from matinee.operators.tiles import CandidateBlocks
+from matinee.operators.term_index import TermBounds, cosine_scorer
+from matinee.operators.tiles import CandidateBlocks, Scorer
 
 # A rating shapes a user's taste by as much as it exceeds this.
 LIKED_ABOVE = 3.5
@@ -72,10 +79,28 @@ class ContentModel:
             .select(*PAIR, "terms", "weights", dot(likings, "tag_weights").alias("cosine"))
             .withColumn("mark", mark)
         )
-        depths = depth_of_mark(self._leading_blocks(within_best), scored, "user_id", cosine_scorer)
+        contenders = CandidateBlocks.of(self._leading(within_best), "movie_id")
+        depths = depth_of_mark(contenders, scored, "user_id", cosine_scorer)
         close = depths.where(F.col("depth") <= within_best).withColumnRenamed("id", "movie_id")
         return scored.frame.join(close, PAIR, "left_semi").select(*PAIR, "cosine")
 
+    def closest(
+        self,
+        vectors: DataFrame | Staged,
+        key: str,
+        n: int = LIST_SIZE,
+        scorer: Scorer = cosine_scorer,
+        n_spare: int = 0,
+    ) -> DataFrame:
+        """The ``n`` catalog movies closest to each vector, with ``rank`` and ``score``.
+
+        Only the cells of the catalog whose terms could get a movie into a list are scored. The
+        higher id wins a tie, and unrelated movies fill up a short list. A ``scorer`` may mark down
+        up to ``n_spare`` movies of any one genre vector.
+        """
+        movies = self._leading(n + n_spare)
+        return top_by_bounds(movies, "movie_id", vectors, key, scorer, TermBounds(), n)
+
     def recommend(
         self,
         ratings: DataFrame,
@@ -90,8 +115,7 @@ class ContentModel:
         """
         profiles = self.profiles(ratings, liked_above)
         if not exclude_seen:
-            blocks = self._leading_blocks(n)
-            return blocks.top(profiles, "user_id", cosine_scorer, n, high_ids_first=True)
+            return self.closest(profiles, "user_id", n)
         # Among movies with equal vectors, a list may have to skip as many as its user has seen.
         seen = (
             attach(ratings.select(*PAIR), self.movies, "movie_id")
@@ -113,8 +137,7 @@ class ContentModel:
 
             return score
 
-        blocks = self._leading_blocks(n + (users.totals["most_copies"] or 0))
-        return blocks.top(users, "user_id", scorer, n, high_ids_first=True)
+        return self.closest(users, "user_id", n, scorer, users.totals["most_copies"] or 0)
 
     def marks(self, tastes: DataFrame, key: str) -> DataFrame:
         """For each ``key`` with a taste and a ``depth``, the ``mark`` there in its genre ranking.
@@ -122,31 +145,31 @@ class ContentModel:
         Movies with equal vectors are scored as one, with their number. Only a catalog whose
         different vectors overfill a tile has to be ranked movie by movie.
         """
-        n_pieces = self.movies.n_rows // _GROUP_MEMBERS + 1
-        groups = self.movies.frame.groupBy("signature", hash_bucket(n_pieces, "movie_id")).agg(
-            *(F.min(name).alias(name) for name in ("movie_id", "terms", "weights")),
-            F.collect_list("movie_id").alias("members"),
-        )
-        blocks = CandidateBlocks.of(groups.select(groups.columns[2:]), "movie_id")
-        if blocks.is_whole:
-            return mark_among_groups(blocks, tastes, key, cosine_scorer)
+        if (groups := self._groups(self.movies.frame)).is_whole:
+            return mark_among_groups(groups, tastes, key, cosine_scorer)
         catalog = CandidateBlocks.of(self.movies, "movie_id")
         return mark_at_depth(catalog, tastes, key, cosine_scorer)
 
+    def extremes(self, tastes: Staged, key: str, movie_ids: DataFrame) -> DataFrame:
+        """Each ``key``'s ``low`` and ``high`` cosine among some movies, less its ``excluded`` ones.
+
+        Movies that are unlisted, or come after the taste's ``mark``, count as 0.
+        """
+        groups = self._groups(movie_ids.join(self.movies.frame, "movie_id", "left"))
+        return extremes_among_groups(groups, tastes, key, cosine_scorer)
+
     def similar_movies(self, n: int = LIST_SIZE, movie_ids: DataFrame | None = None) -> DataFrame:
         """The ``n`` most similar of every catalog movie, or of the ones listed.
 
         A movie comes last in its own list, at -1.
         """
         items, keys = self.movies.frame.drop("tfs"), ("movie_id", "similar_movie_id")
-        return nearest_items(items, *keys, cosine_scorer, n, LAST_PLACE, movie_ids)
+        return nearest_items(items, *keys, cosine_scorer, TermBounds(), n, LAST_PLACE, movie_ids)
 
     def similar_to(self, outsiders: DataFrame, n: int = LIST_SIZE) -> DataFrame:
         """The ``n`` most similar catalog movies for movies that the model wasn't fitted on."""
         vectors = materialize(vectorize(outsiders, self.vocabulary))
-        lists = self._leading_blocks(n).top(
-            _distinct_vectors(vectors), "signature", cosine_scorer, n, high_ids_first=True
-        )
+        lists = self.closest(_distinct_vectors(vectors), "signature", n)
         shared = lists.toDF("signature", "rank", "similar_movie_id", "similarity")
         return attach(vectors, shared, "signature").select("movie_id", *shared.columns[1:])
 
@@ -174,9 +197,18 @@ class ContentModel:
         ranked = top_per_group(contenders.join(raters, PAIR, "left_anti"), ["movie_id"], order, n)
         return ranked.select("movie_id", "rank", "user_id", "score")
 
-    def _leading_blocks(self, n: int) -> CandidateBlocks:
+    def _leading(self, n: int) -> DataFrame:
         leading = leading_copies(self.movies.frame, "movie_id", n)
-        return CandidateBlocks.of(leading.select("movie_id", "terms", "weights"), "movie_id")
+        return leading.select("movie_id", "terms", "weights")
+
+    def _groups(self, movies: DataFrame) -> CandidateBlocks:
+        """The different vectors of some movies, each with its ``members``."""
+        n_pieces = self.movies.n_rows // _GROUP_MEMBERS + 1
+        groups = movies.groupBy("signature", hash_bucket(n_pieces, "movie_id")).agg(
+            *(F.min(name).alias(name) for name in ("movie_id", "terms", "weights")),
+            F.collect_list("movie_id").alias("members"),
+        )
+        return CandidateBlocks.of(groups.select(groups.columns[2:]), "movie_id")
 
 
 def learn_vocabulary(movies: DataFrame, min_df: int | float = 1) -> Staged:
@@ -226,12 +258,6 @@ def vector_entries(vectors: DataFrame, key: str) -> DataFrame:
     return entries.toDF(key, "term", "weight")
 
 
-def cosine_scorer(candidates: pa.RecordBatch):
-    """Inside a task: the function from some vectors to their cosines with ``candidates``."""
-    vectors = SparseVectors(candidates["terms"], flat(candidates["weights"]), dense_share=1 / 64)
-    return lambda queries: vectors.dot(queries["terms"], flat(queries["weights"]))
-
-
 def _unit_vectors(entries: DataFrame, key: str) -> DataFrame:
     """Gather rows of ``term``, ``weight`` and more into arrays named in the plural, of length 1."""
     fields = [column for column in entries.columns if column != key]

@@ -2,18 +2,17 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.numeric import EPSILON, is_finite, score_order
 from matinee.functions.vectors import norm
-from matinee.operators.arrays import as_matrix, flat, lengths
+from matinee.operators.angles import AngularBounds, vector_scorer
 from matinee.operators.joins import attach
+from matinee.operators.pruning import CellBounds, top_by_bounds
 from matinee.operators.ranking import top_per_group
-from matinee.operators.staging import materialize
-from matinee.operators.tiles import CandidateBlocks, Scorer
+from matinee.operators.staging import materialize, stage
+from matinee.operators.tiles import Scorer
 
 
 def signature(columns: Sequence[str]) -> Column:
@@ -34,6 +33,7 @@ def nearest_items(
     key: str,
     neighbor_key: str,
     scorer: Scorer,
+    bounds: CellBounds,
     n: int,
     own_similarity: float | None = None,
     wanted: DataFrame | None = None,
@@ -44,13 +44,13 @@ def nearest_items(
     out of its own list, unless ``own_similarity`` gives the value with which it competes there.
     With a table of ``wanted`` keys, only those items are searched for.
     """
-    leading = materialize(leading_copies(items, key, n + 1))
-    blocks = CandidateBlocks.of(leading.drop("signature", "rank"), key)
-    queries = leading.where(F.col("rank") == 1).drop(key, "rank")
+    leading = stage(leading_copies(items, key, n + 1))
+    candidates = leading.holding(leading.frame.drop("signature", "rank"))
+    queries = leading.frame.where(F.col("rank") == 1).drop(key, "rank")
     if wanted is not None:
         items = items.join(wanted, key, "left_semi")
         queries = queries.join(items.select("signature").distinct(), "signature", "left_semi")
-    lists = blocks.top(queries, "signature", scorer, n + 1, high_ids_first=True)
+    lists = top_by_bounds(candidates, key, queries, "signature", scorer, bounds, n + 1)
     shared = lists.select("signature", F.col(key).alias(neighbor_key), "score")
     similarity = F.when(F.col(key) != F.col(neighbor_key), F.col("score")).otherwise(own_similarity)
     pairs = (
@@ -70,7 +70,7 @@ def nearest_vectors(
     n: int,
     wanted: DataFrame | None = None,
 ) -> DataFrame:
-    """``nearest_items`` by the cosine of dense vectors.
+    """``nearest_items`` by the cosine of dense vectors, skipping those that point elsewhere.
 
     Vectors that are null, hold a null or non-finite element, or have no length take no part, and
     only vectors of the same size are compared.
@@ -81,27 +81,5 @@ def nearest_vectors(
         .where(is_finite(F.col("norm")) & (F.col("norm") >= EPSILON))
         .withColumn("signature", signature(["vector"]))
     )
-    return nearest_items(materialize(usable), key, neighbor_key, _cosine_scorer, n, wanted=wanted)
-
-
-def _cosine_scorer(candidates: pa.RecordBatch):
-    def by_size(rows: pa.RecordBatch) -> dict[int, tuple]:
-        sizes = lengths(rows["vector"])
-        places = {size: np.flatnonzero(sizes == size) for size in np.unique(sizes)}
-        return {
-            size: (place, as_matrix(rows["vector"].take(place)), flat(rows["norm"])[place])
-            for size, place in places.items()
-        }
-
-    stored = by_size(candidates)
-
-    def score(queries: pa.RecordBatch) -> np.ndarray:
-        cosines = np.full((len(queries), len(candidates)), np.nan)
-        for size, (rows, vectors, norms) in by_size(queries).items():
-            if size in stored:
-                columns, others, other_norms = stored[size]
-                divisors = np.outer(norms, other_norms) + EPSILON
-                cosines[np.ix_(rows, columns)] = vectors @ others.T / divisors
-        return cosines
-
-    return score
+    measure = vector_scorer, AngularBounds()
+    return nearest_items(materialize(usable), key, neighbor_key, *measure, n, wanted=wanted)

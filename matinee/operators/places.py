@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.numeric import TIE_SCALE
-from matinee.operators.arrays import flat, slabs
+from matinee.operators.arrays import flat, lengths, locate, owners, slabs
 from matinee.operators.selection import order_keys, tie_units
 from matinee.operators.staging import Staged, stage
 from matinee.operators.tiles import CandidateBlocks, Scorer
@@ -98,6 +98,43 @@ def marks_of_groups(scores: np.ndarray, members: pa.ListArray, depths: np.ndarra
     return pa.StructArray.from_arrays([levels, ids], mask=pa.array(is_open), type=MARK)
 
 
+def extremes_among_groups(
+    groups: CandidateBlocks, queries: Staged, key: str, scorer: Scorer
+) -> DataFrame:
+    """Each query's ``low`` and ``high`` score among the ``members`` that it hasn't ``excluded``.
+
+    A member that ranks after the query's ``mark`` scores 0. Each group is scored once, and its
+    members are only counted. A query that has excluded them all gets no row.
+    """
+
+    def of_tile(tile_queries: pa.RecordBatch, block: pa.RecordBatch) -> Iterator[dict]:
+        score, sizes, members = scorer(block), lengths(block["members"]), flat(block["members"])
+        ids, group_of = np.sort(members), owners(sizes)[np.argsort(members)]
+        seats, ends = np.sort(group_of * len(ids) + np.arange(len(ids))), np.cumsum(sizes)
+        for slab in slabs(tile_queries, len(block)):
+            scores, (mark_units, mark_ids) = score(slab), _unpacked(slab["mark"])
+            lead = np.rint(scores * TIE_SCALE) - mark_units[:, None]
+            n_left, n_ahead = np.tile(sizes, (len(slab), 1)), (lead > 0) * sizes
+            rows, tied = np.nonzero(lead == 0)
+            marked_seats = tied * len(ids) + np.searchsorted(ids, mark_ids[rows])
+            n_ahead[rows, tied] = ends[tied] - np.searchsorted(seats, marked_seats)
+            rows, excluded = locate(ids, slab["excluded"])
+            cells, wins_tie = (rows, group_of[excluded]), ids[excluded] >= mark_ids[rows]
+            np.subtract.at(n_left, cells, 1)
+            np.subtract.at(n_ahead, cells, lead[cells] + wins_tie > 0)
+            zeros = np.where((n_left > n_ahead).any(axis=1), 0.0, np.nan)
+            present = np.column_stack([np.where(n_ahead > 0, scores, np.nan), zeros])
+            found = n_left.any(axis=1)
+            yield {
+                key: flat(slab[key])[found],
+                "low": np.fmin.reduce(present[found], axis=1),
+                "high": np.fmax.reduce(present[found], axis=1),
+            }
+
+    found = groups.map_all(queries, key, of_tile, f"{key} bigint, low double, high double")
+    return found.groupBy(key).agg(F.min("low").alias("low"), F.max("high").alias("high"))
+
+
 def depth_of_mark(
     blocks: CandidateBlocks, queries: Staged, key: str, scorer: Scorer
 ) -> DataFrame:
@@ -121,13 +158,17 @@ def depth_of_mark(
 
 def reaches(scores: np.ndarray, ids: np.ndarray, marks: pa.StructArray) -> np.ndarray:
     """Inside a task: which candidates rank at or above each row's mark. All reach a null mark."""
-    mark_units, mark_ids = marks.flatten()
-    mark_units, mark_ids = flat(mark_units.fill_null(-math.inf)), flat(mark_ids.fill_null(0))
+    mark_units, mark_ids = _unpacked(marks)
     units = np.rint(scores * TIE_SCALE)
     wins_tie = (units == mark_units[:, None]) & (ids >= mark_ids[:, None])
     return (units > mark_units[:, None]) | wins_tie
 
 
+def _unpacked(marks: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    units, ids = marks.flatten()
+    return flat(units.fill_null(-math.inf)), flat(ids.fill_null(0))
+
+
 def _running_counts(
     blocks: CandidateBlocks, queries: Staged, key: str, scorer: Scorer, count: Callable
 ) -> DataFrame:

@@ -5,9 +5,10 @@ floor for the n largest values, and few others reach it.
 """
 
 import numpy as np
+import pyarrow as pa
 
 from matinee.functions.numeric import EPSILON, HIGHEST_PREDICTION, LOWEST_PREDICTION, TIE_SCALE
-from matinee.operators.arrays import owners, ranges
+from matinee.operators.arrays import flat, owners, ranges
 
 # Bits for a strength of at most 1 in units of the ninth decimal, and for a position in a tile.
 _STRENGTH_BITS, _POSITION_BITS = 30, 24
@@ -48,6 +49,61 @@ def best_cells(
     return rows[kept], columns[kept], ranks[kept]
 
 
+class Leaders:
+    """The ``n`` best candidates so far of each of some queries, in order.
+
+    Where the queries have a ``floor`` (the ``units`` of a score, and an ``id``), only candidates
+    that beat it can enter.
+    """
+
+    def __init__(self, queries: pa.RecordBatch, n: int, high_ids_first: bool):
+        self._n, self._high_ids_first = n, high_ids_first
+        self._scores = np.full((len(queries), n), np.nan)
+        self._units = np.full(self._scores.shape, -np.inf)
+        self._ties = np.zeros(self._scores.shape, np.int64)
+        if "floor" in queries.schema.names:
+            units, ids = queries["floor"].flatten()
+            self._units[:] = flat(units.fill_null(-np.inf))[:, None]
+            self._ties[:] = self._tie_order(flat(ids.fill_null(0)))[:, None]
+
+    def admits(self, scores: np.ndarray, best_id: int, rows=slice(None)) -> np.ndarray:
+        """For each query, whether a candidate with this score and id would enter its list."""
+        units, last = np.rint(scores * TIE_SCALE), self._units[rows, -1]
+        return (units > last) | (units == last) & (self._tie_order(best_id) > self._ties[rows, -1])
+
+    def exceed(self, scores: np.ndarray) -> np.ndarray:
+        """For each query, whether this score is too low for its list whatever the id."""
+        return self._units[:, -1] > np.rint(scores * TIE_SCALE)
+
+    def offer(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Let new candidates, with ascending ids, compete for some queries. NaN excludes a pair."""
+        best_id = ids[-1 if self._high_ids_first else 0]
+        improves = self.admits(np.fmax.reduce(scores, axis=1), best_id, rows)
+        if not improves.any():
+            return
+        rows, scores = rows[improves], scores[improves]
+        at, columns, ranks = best_cells(scores, np.full(len(rows), self._n), self._high_ids_first)
+        lists = self._scores, self._units, self._ties
+        found = scores[at, columns]
+        entering = found, np.rint(found * TIE_SCALE), self._tie_order(ids[columns])
+        merged = []
+        for so_far, new, blank in zip(lists, entering, (np.nan, -np.inf, 0)):
+            merged.append(np.hstack([so_far[rows], np.full((len(rows), ranks.max()), blank)]))
+            merged[-1][at, self._n + ranks - 1] = new
+        best = np.lexsort((merged[2], merged[1]))[:, : -self._n - 1 : -1]
+        for so_far, both in zip(lists, merged):
+            so_far[rows] = np.take_along_axis(both, best, axis=1)
+
+    def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The row, rank, id and score of every entry."""
+        rows, places = cells = np.nonzero(~np.isnan(self._scores))
+        return rows, places + 1, self._tie_order(self._ties[cells]), self._scores[cells]
+
+    def _tie_order(self, ids):
+        """Between ids and numbers of which the higher wins a tie, in either direction."""
+        return ids if self._high_ids_first else ~ids
+
+
 def strongest_in_runs(
     similarities: np.ndarray, counts: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -4,31 +4,26 @@ Each model fails where another works, but their scores have different scales. So
 scaled to the range from 0 to 1 over the user's candidates.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.concurrency import computed_once, together
-from matinee.functions.numeric import EPSILON, is_finite
+from matinee.functions.numeric import is_finite
 from matinee.functions.vectors import total
 from matinee.models import LIST_SIZE, N_FACTORS, N_NEIGHBORS
-from matinee.models.content import ContentModel, cosine_scorer
-from matinee.models.factors import FactorModel, factor_scores
-from matinee.models.item_neighbors import ItemNeighbors, NeighborTile
-from matinee.operators.arrays import as_matrix, as_vectors, flat, locate, slabs
+from matinee.models.blend_search import BlendSearch
+from matinee.models.content import ContentModel
+from matinee.models.factors import FactorModel
+from matinee.models.item_neighbors import ItemNeighbors
 from matinee.operators.cleaning import PAIR
-from matinee.operators.fusion import FLAT_SCORE, normalized_weights
+from matinee.operators.fusion import normalized_weights
 from matinee.operators.joins import attach, matching
 from matinee.operators.matrix import RatingMatrix
-from matinee.operators.places import marks_of_groups, reaches
 from matinee.operators.staging import materialize, stage
-from matinee.operators.tiles import CandidateBlocks, one_batch
 from matinee.sources.store import Store
 
 # The content model only vouches for a user's best catalog movies: this many more than there are
@@ -208,19 +203,11 @@ class Hybrid:
         return explained.select(*pairs.columns, *scores.columns[len(PAIR) :], error)
 
     @computed_once
-    def _blocks(self) -> CandidateBlocks:
-        """What the models know of each movie. Unrated ones only take places in genre rankings."""
-        candidates = (
-            self.neighbors.movies.frame.hint("merge")
-            .join(self.factors.movies.for_join(), "movie_id")
-            .withColumn("is_candidate", F.lit(True))
-        )
-        movies = candidates.join(self.content.movies.frame.drop("tfs"), "movie_id", "full")
-        return CandidateBlocks.of(movies, "movie_id")
+    def _search(self) -> BlendSearch:
+        return BlendSearch(self.neighbors, self.factors, self.content)
 
     def _lists(self, asks: DataFrame, key: str) -> DataFrame:
         """Answer histories that carry ``list_size``, ``exclude_seen`` and triples of ``shares``."""
-        n_neighbors = self.neighbors.n_neighbors
         excluded = F.when(F.col("exclude_seen"), F.col("movie_ids"))
         n_candidates = self.matrix.movies.n_rows - F.coalesce(F.array_size(excluded), F.lit(0))
         depth = (n_candidates + CONTENT_MARGIN).cast("bigint")
@@ -229,45 +216,7 @@ class Hybrid:
             .join(self.factors.users.withColumnRenamed("user_mean", "factor_mean"), "user_id")
             .join(self.tastes, "user_id", "left")
         )
-        if not self._blocks.is_whole:
-            queries = self._with_overall_scales(materialize(queries), key)
-
-        def scorer(movies: pa.RecordBatch):
-            return _BlendTile(movies, n_neighbors).blends
-
-        options = {"high_ids_first": False, "among": "is_candidate", "variant": "weighting"}
-        return self._blocks.top(queries, key, scorer, "list_size", **options)
-
-    def _with_overall_scales(self, queries: DataFrame, key: str) -> DataFrame:
-        """Add what no single tile can tell: where content scores end, and each model's extremes."""
-        n_neighbors = self.neighbors.n_neighbors
-        tastes = queries.select(key, "depth", "terms", "weights").dropna(subset="terms")
-        marked = queries.join(self.content.marks(tastes, key), key, "left")
-
-        def extremes_of_tile(asks: pa.RecordBatch, movies: pa.RecordBatch) -> Iterator[dict]:
-            if not (n_candidates := movies["is_candidate"].true_count):
-                return
-            tile = _BlendTile(movies, n_neighbors)
-            for slab in slabs(asks, n_candidates):
-                lows, highs = _extremes(tile.scores(slab))
-                found = ~np.isnan(lows[:, 0])
-                yield {
-                    key: flat(slab[key])[found],
-                    "lows": as_vectors(lows[found]),
-                    "highs": as_vectors(highs[found]),
-                }
-
-        staged, models = stage(marked), range(len(Weights._fields))
-        schema = f"{key} bigint, lows array<double>, highs array<double>"
-        extremes = (
-            self._blocks.map_all(staged, key, extremes_of_tile, schema)
-            .groupBy(key)
-            .agg(
-                F.array(*(F.min(F.col("lows")[model]) for model in models)).alias("lows"),
-                F.array(*(F.max(F.col("highs")[model]) for model in models)).alias("highs"),
-            )
-        )
-        return staged.frame.join(extremes, key)
+        return self._search.lists(queries, key)
 
 
 def _with_defaults(requests: DataFrame) -> DataFrame:
@@ -295,65 +244,3 @@ def _request_status(n_movies: int) -> Column:
         .when(F.col("exclude_seen") & (F.col("n_rated") == n_movies), "no_candidates")
         .otherwise("ok")
     )
-
-
-class _BlendTile:
-    """The blends of one block of movies, inside a task.
-
-    If the block is the whole catalog, the mark at which content scores end and the extremes are
-    found on the spot. Otherwise they come with the asks.
-    """
-
-    def __init__(self, movies: pa.RecordBatch, n_neighbors: int):
-        candidates = movies.filter(movies["is_candidate"])
-        self._neighbors, self._n_neighbors = NeighborTile(candidates), n_neighbors
-        self._factors = as_matrix(candidates["factors"])
-        # Movies with equal genre vectors form a group that is scored once. Unlisted ones form one
-        # too, but it takes no places.
-        by_vector = pa.table(movies).group_by("signature", use_threads=False)
-        groups = one_batch(by_vector.aggregate([("movie_id", "list")]))
-        members = groups["movie_id_list"]
-        self._listed_members = pc.if_else(groups["signature"].is_valid(), members, None)
-        self._group_of = flat(pc.index_in(candidates["signature"], groups["signature"]))
-        examples = movies.take(pc.index_in(groups["signature"], movies["signature"]))
-        self._cosines = cosine_scorer(examples)
-
-    def scores(self, asks: pa.RecordBatch) -> np.ndarray:
-        """For each ask, each model's row over the block's candidates; NaN for excluded ones."""
-        by_model = [
-            self._neighbors.predict_all(asks, "default", self._n_neighbors),
-            factor_scores(asks["factors"], asks["factor_mean"], self._factors),
-            self._content_scores(asks),
-        ]
-        scores = np.stack(by_model, axis=1)
-        rows, columns = locate(self._neighbors.movie_ids, asks["excluded"])
-        scores[rows, :, columns] = np.nan
-        return scores
-
-    def blends(self, asks: pa.RecordBatch) -> np.ndarray:
-        """A matrix of blends for each weighting."""
-        scores = self.scores(asks)
-        if "lows" in asks.schema.names:
-            lows, highs = as_matrix(asks["lows"]), as_matrix(asks["highs"])
-        else:
-            lows, highs = _extremes(scores)
-        is_flat = highs - lows < EPSILON
-        scores -= lows[:, :, None]
-        scores *= np.where(is_flat, 0.0, 1 / np.maximum(highs - lows, EPSILON))[:, :, None]
-        scores[is_flat] += FLAT_SCORE
-        shares = as_matrix(asks["shares"]).reshape(len(asks), -1, len(Weights._fields))
-        return (shares @ scores).transpose(1, 0, 2)
-
-    def _content_scores(self, asks: pa.RecordBatch) -> np.ndarray:
-        by_group = self._cosines(asks)
-        if "mark" in asks.schema.names:
-            marks = asks["mark"]
-        else:
-            marks = marks_of_groups(by_group, self._listed_members, flat(asks["depth"]))
-        cosines = by_group.take(self._group_of, axis=1)
-        return cosines * reaches(cosines, self._neighbors.movie_ids, marks)
-
-
-def _extremes(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lowest and the highest score of each ask (rows) under each model (columns)."""
-    return np.fmin.reduce(scores, axis=2), np.fmax.reduce(scores, axis=2)

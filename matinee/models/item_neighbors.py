@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.concurrency import computed_once
 from matinee.functions.numeric import EPSILON, HIGHEST_PREDICTION, NEUTRAL_RATING, clip, score_order
 from matinee.models import LIST_SIZE, N_NEIGHBORS
 from matinee.operators.arrays import (
@@ -29,6 +30,7 @@ from matinee.operators.staging import Staged, stage
 from matinee.operators.tiles import CandidateBlocks, top_via_shortlist
 
 VARIANTS = ("default", "residual", "raw")
+SIMILARITY_LISTS = ("neighbor_ids", "similarities")
 
 # Two similarities this far apart in single precision differ at nine decimals too.
 _CLEAR_GAP = 3e-7
@@ -48,7 +50,8 @@ class ItemNeighbors:
     * ``residual``: the same with centred ratings, which removes the lean.
     * ``raw``: no centring anywhere.
 
-    ``movies`` holds every movie's ``neighbor_ids`` and ``similarities``, its own included.
+    ``movies`` holds every movie's ``neighbor_ids`` and ``similarities``, its own included, in one
+    row for each block of neighbours.
     """
 
     matrix: RatingMatrix
@@ -93,12 +96,14 @@ class ItemNeighbors:
             .toDF(*pair, "similarity")
             .where(F.abs("similarity") >= EPSILON)
         )
-        n_alike = F.size(F.filter("similarities", lambda similarity: similarity >= EPSILON))
-        reach = F.coalesce(F.array_size("similarities"), F.lit(0)) + n
-        is_short = F.col("similarities").isNull() | (n_alike <= n)
-        short = stage(movies.where(is_short).select("movie_id", reach.alias("reach")))
+        n_alike = F.array_size(F.filter("similarities", lambda similarity: similarity >= EPSILON))
+        counts = movies.groupBy("movie_id").agg(
+            F.sum(F.zeroifnull(n_alike)).alias("n_alike"),
+            (F.sum(F.zeroifnull(F.array_size("similarities"))) + n).alias("reach"),
+        )
+        short = stage(counts.where(F.col("n_alike") <= n).drop("n_alike"))
         if short.n_rows:
-            ids = self.movies.frame.select(F.col("movie_id").alias("similar_movie_id"))
+            ids = self.matrix.movies.frame.select(F.col("movie_id").alias("similar_movie_id"))
             places = short.frame.withColumn("place", F.explode(F.sequence(F.lit(0), "reach")))
             links = links.unionByName(
                 attach(places, number_rows(ids, [F.desc("similar_movie_id")], "place"), "place")
@@ -122,7 +127,7 @@ class ItemNeighbors:
         """
         if any((variant == "raw") != (self.variant == "raw") for variant, _ in settings):
             raise ValueError("The raw variant and the centred ones need separate models.")
-        blocks = CandidateBlocks.of(self.movies, "movie_id")
+        blocks = self._blocks
         queries = self.matrix.wanted_movies(pairs, blocks.block_of("movie_id").alias("block"))
 
         def predict_tile(users: pa.RecordBatch, movies: pa.RecordBatch) -> Iterator[dict]:
@@ -160,9 +165,10 @@ class ItemNeighbors:
 
         boundary = F.percentile_approx("movie_id", _SHORTLIST_SHARE)
         last_id = self.matrix.movies.frame.agg(boundary).first()[0]
+        lowest_ids = self.movies.frame.where(F.col("movie_id") <= last_id)
         return top_via_shortlist(
-            CandidateBlocks.of(self.movies.frame.where(F.col("movie_id") <= last_id), "movie_id"),
-            CandidateBlocks.of(self.movies, "movie_id"),
+            CandidateBlocks.of(lowest_ids, "movie_id", SIMILARITY_LISTS),
+            self._blocks,
             histories.withColumn("list_size", F.lit(n)),
             "user_id",
             scorer,
@@ -170,6 +176,10 @@ class ItemNeighbors:
             high_ids_first=False,
         )
 
+    @computed_once
+    def _blocks(self) -> CandidateBlocks:
+        return CandidateBlocks.of(self.movies, "movie_id", SIMILARITY_LISTS)
+
 
 def movie_similarities(matrix: RatingMatrix, centered: bool = True) -> DataFrame:
     """Each pair ``movie_a < movie_b`` with its ``similarity`` and ``n_common``, unless zero."""

@@ -3,12 +3,14 @@
 A self-join on the user would make a row for every two movies of every user. Here movies are cut
 into blocks and users into shards instead, and a task multiplies two blocks over one shard. So
 products are summed where they arise, a hit movie is spread over many shards, and a prolific user
-over many blocks.
+over many blocks. A movie's products stay cut by the blocks of its neighbours, so no row is longer
+than a block, however many movies a hit shares a rater with.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,7 @@ _MIN_SHARD_CELLS = 75_000
 _PRODUCTS = pa.schema(
     {
         "movie_id": pa.int64(),
+        "neighbor_block": pa.int32(),
         "neighbor_ids": pa.list_(pa.int64()),
         "products": pa.list_(pa.float64()),
     }
@@ -59,7 +62,7 @@ def with_blocks(movies: Staged) -> Staged:
 def column_products(
     cells: DataFrame, n_cells: int, n_movies: int, count_common: bool = False
 ) -> DataFrame:
-    """Every movie's non-zero products: ``movie_id``, ascending ``neighbor_ids`` and ``products``.
+    """The non-zero products by ``movie_id`` and ``neighbor_block``: ``neighbor_ids``, ``products``.
 
     ``cells`` has ``user_id``, ``movie_id``, its ``block`` and a ``value``, and at most the given
     numbers of rows and movies. Only movies flagged ``is_target`` are multiplied with the others. A
@@ -84,7 +87,7 @@ def column_products(
         return as_table(_tile_products(tile, count_common), schema)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sum the rows of each movie. The last movie of a batch may go on in the next."""
+        """Sum the rows of each movie and block. The last of a batch may go on in the next."""
         unfinished = []
         for batch in filter(len, batches):
             rows = pa.concat_batches([*unfinished, batch.cast(schema)])
@@ -99,8 +102,8 @@ def column_products(
         .repartitionById(n_tasks, "task")
         .groupBy("task", "pair")
         .applyInArrow(multiply, from_arrow_schema(schema))
-        .repartition("movie_id")
-        .sortWithinPartitions("movie_id")
+        .repartition("movie_id", "neighbor_block")
+        .sortWithinPartitions("movie_id", "neighbor_block")
         .mapInArrow(add_up, from_arrow_schema(schema))
     )
 
@@ -139,15 +142,17 @@ def _tile_products(tile: pa.Table, count_common: bool) -> Iterator[dict]:
             counts = np.count_nonzero(present, axis=1)
             sums["neighbor_ids"] = np.broadcast_to(flat(right["movie_id"]), present.shape)
             lists = {name: as_lists(matrix[present], counts) for name, matrix in sums.items()}
-            yield lists | {"movie_id": slab["movie_id"]}
+            block = np.full(len(slab), right["block"][0].as_py())
+            yield lists | {"movie_id": slab["movie_id"], "neighbor_block": block}
 
 
 def _movie_sums(rows: pa.RecordBatch) -> Iterator[dict]:
-    """One row for each movie of a batch of partial rows that is sorted by movie."""
-    runs = np.unique(flat(rows["movie_id"]), return_index=True, return_counts=True)
-    for movie_id, start, count in zip(*runs):
-        partial = rows.slice(start, count)
+    """One row for each movie and block of a batch of partial rows that is sorted by those."""
+    keys = {name: flat(rows[name]) for name in rows.schema.names[:2]}
+    is_new = np.any([values[1:] != values[:-1] for values in keys.values()], axis=0)
+    for start, end in pairwise([0, *np.flatnonzero(is_new) + 1, len(rows)]):
+        partial = rows[start:end]
         neighbor_ids, slots = np.unique(flat(partial["neighbor_ids"]), return_inverse=True)
-        sums = {name: np.bincount(slots, flat(partial[name])) for name in rows.schema.names[2:]}
-        row = sums | {"movie_id": movie_id, "neighbor_ids": neighbor_ids}
-        yield {name: [value] for name, value in row.items()}
+        sums = {name: np.bincount(slots, flat(partial[name])) for name in rows.schema.names[3:]}
+        row = {name: values[start] for name, values in keys.items()} | sums
+        yield {name: [value] for name, value in row.items()} | {"neighbor_ids": [neighbor_ids]}

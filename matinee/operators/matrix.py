@@ -117,9 +117,10 @@ class RatingMatrix:
     ) -> DataFrame:
         """Every movie's ``norm``, and its non-zero cosines as ``neighbor_ids``, ``similarities``.
 
-        A movie is its own neighbour; one whose column is all zeros has nulls. ``count_common`` adds
-        ``n_common``, the number of users who rated both movies. With a table of ``targets``, only
-        the cosines of its movies are worked out, and all other movies have nulls too.
+        A movie has a row for each ``neighbor_block``, and is its own neighbour. One whose column is
+        all zeros has a single row of nulls. ``count_common`` adds ``n_common``, the number of users
+        who rated both movies. With a table of ``targets``, only the cosines of its movies are
+        worked out, and all other movies have nulls too.
         """
         value = "centered" if centered else "rating"
         norm = F.col(f"{value}_norm")

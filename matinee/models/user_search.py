@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from matinee.functions.numeric import EPSILON
-from matinee.models.user_neighbors import UserNeighbors, UserTile
+from matinee.models.user_neighbors import UserNeighbors
+from matinee.models.user_tiles import UserTile
 from matinee.operators.arrays import flat, slabs
 from matinee.operators.joins import attach
 from matinee.operators.ranking import number_rows, top_per_group

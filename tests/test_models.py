@@ -12,8 +12,9 @@ from matinee.models.content import ContentModel, learn_vocabulary
 from matinee.models.factors import decompose
 from matinee.models.hybrid import Hybrid
 from matinee.models.item_neighbors import ItemNeighbors
-from matinee.models.user_neighbors import UserNeighbors, UserTile
+from matinee.models.user_neighbors import UserNeighbors
 from matinee.models.user_search import approximate_neighbors
+from matinee.models.user_tiles import UserTile
 from matinee.operators import cooccurrence, tiles
 from matinee.operators.cleaning import PAIR
 from matinee.operators.matrix import RatingMatrix
@@ -26,6 +27,7 @@ from matinee.session import TILE_SIZE_SETTING, settings
 from matinee.sources.tables import read_table
 from tests.brute_force import Blender, Catalog, Dense, unit_rows
 from tests.comparing import assert_rows, rows_of, run_sql
+from tests.sample_data import HIT
 
 RATINGS = "user_id bigint, movie_id bigint, rating double"
 
@@ -76,6 +78,13 @@ def test_item_lists_are_exact_whether_or_not_the_lowest_ids_settle_them(
     assert_rows(ItemNeighbors.fit(matrix).recommend(matrix.histories, 5), expected)
 
 
+def test_the_similarities_of_a_hit_are_stored_in_rows_of_one_block(matrix, dense):
+    of_hit = matrix.centered_cosines.frame.where(F.col("movie_id") == HIT)
+    sizes = [size for (size,) in of_hit.select(F.size("neighbor_ids")).collect()]
+    assert sum(sizes) > 0.9 * len(dense.movies)
+    assert max(sizes) <= cooccurrence.movies_per_block(matrix.spark)
+
+
 @pytest.mark.parametrize(("centered", "exclude_seen"), [(True, True), (False, False)])
 def test_user_variants(matrix, dense, centered, exclude_seen):
     model, scores = UserNeighbors.fit(matrix, 3, centered), dense.user_cf(3, centered)

@@ -7,7 +7,7 @@ order or task retries.
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.numeric import draw_order
@@ -55,6 +55,14 @@ def split_by_user(
     )
 
 
+def movie_fold(n_folds: int, seed: int = SEED) -> Column:
+    """Deal movies into folds by a hash of ``movie_id``, the same way in every table and run."""
+    if n_folds < 2:
+        raise ValueError(f"n_folds must be at least 2, not {n_folds}.")
+    leading_digits = F.substring(draw_order(f"movie:{seed}", "movie_id"), 1, 8)
+    return (F.conv(leading_digits, 16, 10).cast("bigint") % n_folds).cast("int")
+
+
 def sample_pairs(ratings: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     """A uniform sample of rows, numbered by ``draw_no``. A smaller sample starts a larger one.
 

@@ -1,31 +1,42 @@
-"""Judging the models the way they are used: fitted on the past, and asked about what came next."""
+"""Judging the models the way they are used: asked about later ratings, and about new movies."""
 
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.concurrency import together
-from matinee.functions.metrics import error_measures
+from matinee.functions.metrics import MEAN_OF_MEASURE, error_measures
 from matinee.models import N_FACTORS, N_NEIGHBORS, Predictor
+from matinee.models.content import ContentModel
 from matinee.models.factors import FactorModel
 from matinee.models.item_neighbors import ItemNeighbors
 from matinee.operators.cleaning import PAIR, drop_sparse, first_ratings
+from matinee.operators.evaluation import CUTOFF, ranking_quality, relevant_pairs
+from matinee.operators.joins import attach
 from matinee.operators.matrix import RatingMatrix
-from matinee.operators.staging import materialize
+from matinee.operators.splitting import SEED, movie_fold
+from matinee.operators.staging import materialize, stage
 from matinee.plans.dataset import Dataset, rounded
+from matinee.sources.store import Store
 from matinee.sources.tables import small_table
 
 PERIODS = ("week", "month", "quarter", "year")
 MODELS = ("svd", "item_cf")
 
-_REFITS_AT_ONCE = 4
+_TRIALS_AT_ONCE = 5
 _REPORT = (
     "period_start date, model string, n_train bigint, n_ratings bigint, n_evaluated bigint, "
     "rmse double, mae double"
 )
+_FOLD_REPORT = (
+    "fold int, n_movies bigint, n_users_evaluated bigint, n_without_profile bigint, "
+    + ", ".join(f"{name} double" for name in [*MEAN_OF_MEASURE.values(), "random_recall"])
+)
 
 
 def refit_backtest(
@@ -51,11 +62,57 @@ def refit_backtest(
         partial(_replay, dated, period_start, n_ratings, n_factors, n_neighbors)
         for period_start, n_ratings in sorted(dated.groupBy("period_start").count().collect())
     ]
-    reports = (together(spark, *batch) for batch in batched(refits, _REFITS_AT_ONCE))
-    rows = [row for batch in reports for report in batch for row in report]
+    rows = [row for report in _run_trials(spark, refits) for row in report]
     return rounded(small_table(spark, rows, _REPORT))
 
 
+def cold_start_evaluation(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_folds: int = 5,
+    k: int = CUTOFF,
+    seed: int = SEED,
+) -> DataFrame:
+    """Treat each fold of the catalog in turn as never rated, and measure the content model on it.
+
+    Tastes are built without the fold's ratings, and each user who liked one of its movies gets the
+    ``k`` closest of the fold. A user who is left without a taste counts with zeros.
+    ``random_recall`` is what a random list would reach. The measures are also written, rounded, as
+    ``metrics.json``.
+    """
+    data, fold = Dataset(spark, data_dir), movie_fold(n_folds, seed)
+    ratings, model = together(
+        spark, lambda: materialize(data.prepared), lambda: ContentModel.fit(data.movies)
+    )
+    sizes = sorted(model.movies.frame.groupBy(fold).count().collect())
+    trials = [partial(_start_cold, model, ratings, fold == number, k) for number, _ in sizes]
+    rows = [
+        {"fold": number, "n_movies": n_movies, "random_recall": min(k / n_movies, 1.0)} | measures
+        for (number, n_movies), measures in zip(sizes, _run_trials(spark, trials))
+    ]
+    report = small_table(spark, rows, _FOLD_REPORT)
+    store = Store.for_job(spark, output_dir, "cold_start_evaluation")
+    store.publish({"metrics.json": rounded(report), "quarantine": data.quarantine})
+    return report
+
+
+def _run_trials(spark: SparkSession, trials: Sequence[Callable]) -> list:
+    """The results of independent trials, which run a few at a time."""
+    return [each for some in batched(trials, _TRIALS_AT_ONCE) for each in together(spark, *some)]
+
+
+def _start_cold(model: ContentModel, ratings: DataFrame, is_cold: Column, k: int) -> dict:
+    """The mean measures of lists of cold movies, made from the ratings of all other movies."""
+    cold = model.movies.holding(model.movies.frame.where(is_cold))
+    liked = relevant_pairs(ratings.where(is_cold))
+    relevant = materialize(attach(liked, cold, "movie_id", "left_semi"))
+    tastes = stage(model.profiles(ratings.where(~is_cold).join(relevant, "user_id", "left_semi")))
+    lists = replace(model, movies=cold).closest(tastes, "user_id", k)
+    measures = ranking_quality(lists, relevant, k).first().asDict()
+    return measures | {"n_without_profile": measures["n_users_evaluated"] - tastes.n_rows}
+
+
 def _replay(
     dated: DataFrame, start: date, n_ratings: int, n_factors: int, n_neighbors: int
 ) -> list[dict]:

@@ -1,13 +1,15 @@
-"""The backtest agrees with dense models that are fitted on each period's past."""
+"""Replayed refits agree with dense models of each period's past, and cold starts leak nothing."""
 
 from datetime import date, datetime
 
 import pytest
 
-from matinee.plans.backtest import refit_backtest
+from matinee.plans.backtest import cold_start_evaluation, refit_backtest
+from matinee.plans.backtest_sql import COLD_START_EVALUATION
 from matinee.plans.dataset_sql import FIRST
+from matinee.sources.store import Store
 from tests.brute_force import Dense
-from tests.comparing import assert_rows, run_sql
+from tests.comparing import assert_matches_sql, assert_rows, read_json, rows_of, run_sql
 from tests.sample_data import write_tables
 
 FOUR_DECIMALS = 0.5001e-4
@@ -64,3 +66,23 @@ def test_no_ratings_make_no_periods(spark, tmp_path):
 def test_an_unknown_period_is_refused(spark, sample_dir):
     with pytest.raises(ValueError, match="period must be one of"):
         refit_backtest(spark, sample_dir, "fortnight")
+
+
+def test_a_cold_movie_is_not_found_through_its_own_ratings(spark, tmp_path):
+    # Every user likes just movie 0, so its fold leaves them without a taste.
+    pairs = [(user, movie) for user in range(5) for movie in range(5)]
+    ratings = [(i, *pair, 2.0 if pair[1] else 5.0, None) for i, pair in enumerate(pairs)]
+    movies = [(movie, None, None, "Saga") for movie in range(70)]
+    folder = write_tables(tmp_path, ratings=[*ratings, (99, 1, 1, 45.0, None)], movies=movies)
+    store = Store(spark, str(tmp_path / "out"))
+    report = cold_start_evaluation(spark, folder, store.path)
+    assert_matches_sql(report, folder, COLD_START_EVALUATION)
+    counts = report.select("n_users_evaluated", "n_without_profile", "recall_at_k")
+    assert rows_of(counts) == [(0, 0, None)] * 4 + [(5, 5, 0.0)]
+    written = sorted(row["random_recall"] for row in read_json(store, "metrics.json"))
+    assert written == sorted(round(row.random_recall, 4) for row in report.collect())
+    assert_rows(store.latest("quarantine").select("rating_id"), [(99,)])
+
+
+def test_an_empty_catalog_has_no_folds(spark, tmp_path):
+    assert cold_start_evaluation(spark, write_tables(tmp_path, ratings=[], movies=[])).isEmpty()

@@ -20,13 +20,15 @@ STARS = [
     [0, 3, 4, 0, 0, 2],
     [1, 0, 0, 5, 0, 0],
 ]
+# Movie 50 has been withdrawn from the catalog, and nobody has rated 70 or 80 yet.
 GENRES = {
-    10: "Caper|Saga",
-    20: "Farce",
-    30: "Fable|Saga",
-    40: "Caper",
-    50: "Cosmic",
-    60: "Farce|Fable",
+    10: "Voyage|voyage|Satire",
+    20: None,
+    30: "Memoir|Satire|Voyage",
+    40: "Memoir",
+    60: "Satire",
+    70: "Voyage",
+    80: "MEMOIR",
 }
 
 
@@ -35,7 +37,7 @@ def matrix(spark):
     cells = [
         (user, movie, float(stars))
         for user, row in enumerate(STARS, start=1)
-        for movie, stars in zip(GENRES, row)
+        for movie, stars in zip(range(10, 70, 10), row)
         if stars
     ]
     return RatingMatrix(spark.createDataFrame(cells, "user_id long, movie_id long, rating double"))
@@ -82,19 +84,29 @@ def test_factors(spark, matrix):
     assert of_all.count() == 2 and FactorModel.fit(matrix, 50).rank == 4
 
 
-def test_content(spark, movies):
-    # All terms but one are in two of the six movies, so two terms of a movie weigh the same.
+def test_content(spark, matrix, movies):
+    # Voyage, satire and memoir are each in three of the seven movies, so they weigh the same. In
+    # those terms movie 10 is (2, 1, 0), and movie 30 is (1, 1, 1).
     model = ContentModel.fit(movies)
     idf = dict(model.vocabulary.frame.select("term", "idf").collect())
-    assert (idf["saga"], idf["cosmic"]) == pytest.approx((log(7 / 3) + 1, log(7 / 2) + 1))
-    similar = model.similar_movies(2, pairs(spark, (1, 10)))
-    assert_rows(similar, [(10, 1, 40, 1 / sqrt(2)), (10, 2, 30, 0.5)])
-
-
-def test_hybrid_by_content_alone(matrix, movies):
-    # User 1 likes movies 10 and 20 in the ratio 3 : 1. Up to a common factor, the unseen movies
-    # 40, 30 and 60 then score 3 / sqrt(2), 3 / 2 and 1 / sqrt(2).
-    hybrid = Hybrid.fit(matrix, movies, 3)
+    assert (idf["voyage"], idf["unknown"]) == pytest.approx((log(8 / 4) + 1, log(8 / 2) + 1))
+    assert (len(idf), model.movies.n_rows) == (4, 7)
+    like_ten = list(enumerate({70: 2, 30: sqrt(3), 60: 1, 80: 0, 40: 0}.items(), start=1))
+    similar = model.similar_movies(5, pairs(spark, (1, 10)))
+    assert_rows(similar, [(10, rank, movie, part / sqrt(5)) for rank, (movie, part) in like_ten])
+    # User 1 likes movies 10 and 20 in the ratio 3 : 1, and no other movie is like 20.
+    lists = model.recommend(matrix.cells.where("user_id = 1"), 5)
+    assert_rows(lists, [(1, rank, movie, 3 * part / sqrt(50)) for rank, (movie, part) in like_ten])
+
+
+def test_hybrid(spark, matrix, movies):
+    # Only rated movies are candidates. By content, 30, 60 and 40 score as sqrt(3) : 1 : 0.
+    hybrid = Hybrid.fit(matrix, movies, n_factors=3, n_neighbors=2)
     lists = hybrid.recommend(matrix.histories.where("user_id = 1"), weights=(0, 0, 1))
-    middle = (3 / 2 - 1 / sqrt(2)) / (2 / sqrt(2))
-    assert_rows(lists, [(1, 1, 40, 1.0), (1, 2, 30, middle), (1, 3, 60, 0.0)])
+    assert_rows(lists, [(1, 1, 30, 1.0), (1, 2, 60, 1 / sqrt(3)), (1, 3, 40, 0.0)])
+    # Centred, only user 1 has an opinion on movie 20. That gives its cosines with 10 and 50.
+    with_ten, with_fifty, asked = 5 / sqrt(61), -7 / sqrt(50), pairs(spark, (1, 20))
+    by_neighbors = 10 / 3 + (5 * with_ten + with_fifty) / (with_ten - with_fifty)
+    expected = by_neighbors, hybrid.factors.predict(asked).first().predicted, 1 / sqrt(10)
+    explained = hybrid.explain(asked).select("cf_score", "mf_score", "cb_score")
+    assert_rows(explained, [expected], tolerance=0.0005)

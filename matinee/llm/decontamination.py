@@ -12,19 +12,14 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.documents import findings_by_id, text_key, whole_text, with_findings
+from matinee.llm.documents import UNSPACED, findings_by_id, text_key, whole_text, with_findings
 from matinee.llm.sieve import sift
 from matinee.operators.joins import attach
 from matinee.operators.staging import Staged, stage
 
-# Thai, Lao, Burmese, Khmer, kana and Chinese characters are written without spaces between words.
-_UNSPACED = (
-    r"฀-໿က-႟ក-៿々-ㄯㇰ-ㇿ㐀-鿿"
-    r"豈-﫿ｦ-ﾟ\x{20000}-\x{3FFFF}"
-)
 _IN_WORDS = r"\p{L}\p{M}\p{N}"
 # Nearly all characters are below the first unspaced script, and so are spared the longer test.
-_WORD = rf"[[\x00-෿[^{_UNSPACED}]]&&[{_IN_WORDS}]]++|[{_IN_WORDS}]\p{{M}}*+"
+_WORD = rf"[[\x00-෿[^{UNSPACED}]]&&[{_IN_WORDS}]]++|[{_IN_WORDS}]\p{{M}}*+"
 
 
 def _picked(mask: str) -> list[int]:
@@ -37,8 +32,9 @@ class Overlap:
 
     Words are runs of letters and digits, in any case, or single characters of a script without
     spaces. An item with fewer words than have to agree leaks only if it is there in full. One that
-    is shorter than every mask also needs ``min_chars`` characters in its words, or it would turn up
-    by chance. The masks must be lossless: wherever the substitutions fall, one still fits.
+    is shorter than every mask and has fewer than ``min_chars`` characters in its words is *slight*:
+    it is found like any other, but reported apart, because it can turn up by chance. The masks must
+    be lossless: wherever the substitutions fall, one still fits.
     """
 
     window: int = 13
@@ -64,7 +60,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
 
     The columns are ``doc_id``, ``item_id``, the first word of the overlap in either text
     (``doc_start``, ``item_start``, from 0), its ``n_words``, and how many of them agree,
-    ``n_equal``. Items with the same words are reported under the smallest of their ids.
+    ``n_equal``, and whether the item ``is_slight``. Items with the same words are reported under
+    the smallest of their ids.
     """
     return findings_by_id(docs, _leaks_by_text(docs, benchmark, overlap)).where("n_words > 0")
 
@@ -75,45 +72,54 @@ def flag_contaminated(
     """``doc_id``, ``contaminated``, ``n_items`` leaked, and the best overlap's item and size.
 
     ``item_id`` is the item with the most agreeing words, ``n_equal``; the smallest id wins a tie.
-    Null and empty texts are clean, null and empty items match nothing, and an empty benchmark
-    flags nothing. Only the text decides, so rows with null or repeated ids are judged too.
+    Slight items count in none of these, but in ``n_slight_items``. Null and empty texts are clean,
+    null and empty items match nothing, and an empty benchmark flags nothing. Only the text decides,
+    so rows with null or repeated ids are judged too.
     """
-    best = F.min(F.struct((-F.col("n_equal")).alias("rank"), "item_id"))
+    is_slight, item = F.col("is_slight"), F.col("item_key")
+    best = F.min(F.when(~is_slight, F.struct((-F.col("n_equal")).alias("rank"), "item_id")))
     summary = (
         _leaks_by_text(docs, benchmark, overlap)
         .groupBy("text_key")
         .agg(
-            F.count_distinct("item_key").alias("n_items"),
+            F.count_distinct(F.when(~is_slight, item)).alias("n_items"),
+            F.count_distinct(F.when(is_slight, item)).alias("n_slight_items"),
             best["item_id"].alias("item_id"),
-            F.max("n_equal").alias("n_equal"),
+            (-best["rank"]).alias("n_equal"),
         )
     )
     return findings_by_id(docs, summary).select(
         "doc_id",
-        F.col("n_items").isNotNull().alias("contaminated"),
+        F.col("n_equal").isNotNull().alias("contaminated"),
         F.zeroifnull("n_items").alias("n_items"),
         "item_id",
         F.zeroifnull("n_equal").alias("n_equal"),
+        F.zeroifnull("n_slight_items").alias("n_slight_items"),
     )
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), drop_slight: bool = False
 ) -> DataFrame:
-    """The rows that ``flag_contaminated`` finds clean, with all their columns."""
-    leaking = _leaks_by_text(docs, benchmark, overlap).select("text_key").distinct()
+    """The rows that ``flag_contaminated`` finds clean, with all their columns.
+
+    With ``drop_slight``, those that have a slight item go too.
+    """
+    leaks = _leaks_by_text(docs, benchmark, overlap)
+    leaking = leaks.where(F.lit(drop_slight) | ~F.col("is_slight")).select("text_key").distinct()
     return with_findings(docs, leaking, "left_anti").select("document.*")
 
 
 def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     n_words = F.size("item_words")
     is_short = n_words < min(map(len, overlap.masks))
-    is_telling = F.length(F.array_join("item_words", "")) >= max(overlap.min_chars, 1)
+    has_few_chars = F.length(F.array_join("item_words", "")) < overlap.min_chars
     items = stage(
         benchmark.groupBy(_words(whole_text()).alias("item_words"))
         .agg(F.min("item_id").alias("item_id"))
         .withColumn("item_key", F.xxhash64("item_words"))
-        .withColumn("short_length", F.when(is_short & is_telling, n_words)),
+        .withColumn("is_slight", is_short & has_few_chars)
+        .withColumn("short_length", F.when(is_short & (n_words > 0), n_words)),
         short_lengths=F.collect_set("short_length"),
     )
     alignments = stage(_alignments(docs, items, overlap))
@@ -193,7 +199,7 @@ def _verified(candidates: DataFrame, overlap: Overlap) -> DataFrame:
         candidates.withColumn("needed", F.least(F.size("item_words"), enough))
         .withColumn("equal", F.array_compact(F.transform(agrees, lambda same, i: F.when(same, i))))
         .withColumn("openers", F.array_compact(F.transform(equal, if_it_opens_a_window)))
-        .select("text_key", "item_key", "item_id", F.inline(leak_if_any))
+        .select("text_key", "item_key", "item_id", F.inline(leak_if_any), "is_slight")
     )
 
 

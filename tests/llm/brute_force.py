@@ -105,10 +105,10 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 
 def leaks(text: str | None, item: str | None) -> bool:
-    """Whether 11 of 13 aligned words agree, or all of an item of 8 to 10."""
+    """Whether 11 of 13 aligned words agree, or all of a shorter item."""
     ours, theirs = (re.findall(r"[^\W_]+", (side or "").lower()) for side in (text, item))
     needed = min(len(theirs), 11)
-    for shift in range(-len(theirs), len(ours)) if needed >= 8 else ():
+    for shift in range(-len(theirs), len(ours)) if needed else ():
         facing = enumerate(theirs, shift)
         equal = [i for i, word in facing if 0 <= i < len(ours) and ours[i] == word]
         if any(places[-1] - places[0] < 13 for places in windows(equal, needed)):
@@ -181,3 +181,31 @@ def chat_windows(turns: list[tuple[str, str, int]], budget) -> list[tuple[list,
             history.pop(0)
         windows.append((system + history, [turn]) if windows else ([], [*system, turn]))
     return windows or [([], system)]
+
+
+def template_lines(lines: list[str], min_texts: int = 5) -> set[int]:
+    """Which lines go as boilerplate, if each is all that its text shares and has no plain data."""
+    leaves, keepers = defaultdict(dict), {}
+    for number, line in enumerate(lines):
+        leaves[len(line.split()), *line.split()[:2]][number] = set(enumerate(line.split()))
+    for (n_tokens, *_), leaf in leaves.items():
+        needed = min(max(math.ceil(0.75 * n_tokens), 5), n_tokens)
+        support = Counter(field for fields in leaf.values() for field in fields)
+        common = sorted((n, field) for field, n in support.items() if n >= min_texts)
+        own = {i: [field for _, field in common if field in leaf[i]] for i in leaf}
+        hopeful = {i: fields for i, fields in own.items() if len(fields) >= needed}
+
+        def agreeing(bucket: list[int]) -> list[int]:
+            counts = Counter(field for i in bucket for field in hopeful[i]).most_common()
+            majority = dict(field for field, count in reversed(counts) if count >= min_texts)
+            return [i for i in bucket if len(majority.items() & leaf[i]) >= needed]
+
+        branches, settled = defaultdict(list), agreeing(list(hopeful))
+        for i, fields in hopeful.items():
+            for field in fields[: len(fields) - needed + 1]:
+                branches[field].append(i)
+        clusters = [settled, *([j for j in leaf if leaf[j] == leaf[i]] for i in leaf)]
+        clusters += [agreeing(branch) for branch in branches.values() if set(branch) - set(settled)]
+        for cluster in (each for each in clusters if len(each) >= min_texts):
+            keepers |= {i: min(keepers.get(i, i), cluster[0]) for i in cluster}
+    return {number for number, keeper in keepers.items() if number != keeper}

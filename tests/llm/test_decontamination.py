@@ -20,8 +20,8 @@ def test_two_substitutions_anywhere_are_caught_and_three_are_not(spark):
     changes = [places for n in range(4) for places in combinations(range(13), n)]
     rows = [(i, f"{prose(i % 4, i + 1)} {substituted(item, c)}") for i, c in enumerate(changes)]
     flags = flag_contaminated(table(spark, rows), table(spark, [(7, item)], ITEMS))
-    caught = [(i, True, 1, 7, 13 - len(c)) for i, c in enumerate(changes) if len(c) < 3]
-    assert_rows(flags, caught + [(i, False, 0, None, 0) for i in range(len(caught), len(rows))])
+    caught = [(i, True, 1, 7, 13 - len(c), 0) for i, c in enumerate(changes) if len(c) < 3]
+    assert_rows(flags, caught + [(i, False, 0, None, 0, 0) for i in range(len(caught), len(rows))])
 
 
 def test_a_leak_is_located_whatever_its_case_and_punctuation(spark):
@@ -38,9 +38,10 @@ def test_texts_of_few_words_equal_trying_every_alignment(any_session):
     items = [(i, " ".join(draw.choices("abc", k=n))) for i, n in enumerate([5, 8, 10, 11, 12, 30])]
     rows = [(i, " ".join(draw.choices("abc", k=draw.randrange(200)))) for i in range(200)]
     flags = flag_contaminated(table(any_session, rows), table(any_session, items, ITEMS))
-    expected = [(i, sum(leaks(text, item) for _, item in items)) for i, text in rows]
-    assert 20 < sum(n > 0 for _, n in expected) < 180
-    assert_rows(flags.select("doc_id", "n_items"), expected)
+    found = {i: [leaks(text, item) for _, item in items] for i, text in rows}
+    expected = [(i, sum(others), int(slight)) for i, (slight, *others) in found.items()]
+    assert 20 < sum(n > 0 for _, n, _ in expected) < 180
+    assert_rows(flags.select("doc_id", "n_items", "n_slight_items"), expected)
 
 
 def test_short_items_leak_in_full_if_they_have_enough_characters(any_session):
@@ -52,6 +53,14 @@ def test_short_items_leak_in_full_if_they_have_enough_characters(any_session):
     assert_rows(flagged, [(1, 1, 7), (2, 2, 4), (3, 3, 1), (7, 2, 4)])
 
 
+def test_a_slight_item_is_reported_and_the_caller_decides_whether_it_counts(spark):
+    docs = table(spark, [(1, "Quiz: who baked bread? Nobody."), (2, "Who baked cake?")])
+    benchmark = table(spark, [(4, "Who baked bread?")], ITEMS)
+    assert_rows(find_leaks(docs, benchmark).select("doc_id", "is_slight"), [(1, True)])
+    assert drop_contaminated(docs, benchmark).count() == 2
+    assert_rows(drop_contaminated(docs, benchmark, drop_slight=True).select("doc_id"), [(2,)])
+
+
 def test_scripts_without_spaces_are_compared_by_character(spark):
     # These questions are made up for the test.
     chinese = "一列火车每小时行驶八十公里，三小时走多远"

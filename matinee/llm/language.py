@@ -1,8 +1,9 @@
 """Language identification by averaged embeddings of hashed subwords and a linear softmax.
 
 The model is trained by stochastic gradient descent on a bounded sample, and then reads every word
-of every text. Part of the sample is held back to calibrate both grounds for rejecting a text: no
-language is likely enough, or more of its subwords are new than is usual for its length.
+of every text. There are two grounds for rejecting a text. No language is likely enough, which is
+calibrated on a part of the sample that is held back. Or more of its subwords are new than is usual
+for its length, which is calibrated by leaving out one text at a time.
 """
 
 import math
@@ -25,9 +26,9 @@ from matinee.operators.staging import stage
 UNDETERMINED = "und"
 
 _LONGEST_SUBWORD = 4
-_SLAB = 1 << 15
+_SLAB, _WORDS_AT_ONCE = 1 << 15, 1 << 12
 _LONGEST_SPAN, _SPANS_PER_TEXT = 48, 8
-_CALIBRATION_EVERY = 5
+_CALIBRATION_EVERY, _LIMIT_TEXTS = 5, 200
 _BATCH = 32
 _LENGTH_GROUPS, _SPANS_PER_GROUP = 8, 100
 # The further share of new subwords that names, quotations and code may bring into a clean text.
@@ -73,8 +74,7 @@ class LanguageModel:
         spans, origins = _random_spans(texts, random)
         # The sample is sorted by language, so this spares the first texts of even the rarest.
         rank = np.arange(len(texts)) - np.searchsorted(classes, classes)
-        is_unseen = rank % _CALIBRATION_EVERY == _CALIBRATION_EVERY - 1
-        held_back = is_unseen[origins]
+        held_back = (rank % _CALIBRATION_EVERY == _CALIBRATION_EVERY - 1)[origins]
         model = cls(
             languages.tolist(),
             np.zeros((1 << training.hash_bits, training.dimensions), np.float32),
@@ -83,12 +83,17 @@ class LanguageModel:
         )
         if not texts:
             return model
-        model._descend(spans.filter(~held_back), classes[origins[~held_back]], training, random)
-        unseen, unseen_classes = spans.filter(held_back), classes[origins[held_back]]
-        return model._calibrated(unseen, unseen_classes)._with_limits(
-            pa.concat_arrays([unseen, pa.array(texts, pa.string()).filter(is_unseen)]),
-            np.concatenate([unseen_classes, classes[is_unseen]]),
-        )
+        taught = origins[~held_back]
+        seen_in = model._descend(spans.filter(~held_back), classes[taught], training, random)
+        first_text, last_text = taught.take(seen_in, mode="clip")
+        sole_source = np.where(first_text == last_text, first_text, -1)
+        probes = pa.concat_arrays([spans, pa.array(texts, pa.string())])
+        sources, limits = np.append(origins, np.arange(len(texts))), []
+        for language in range(len(languages)):
+            chosen = ((classes == language) & (rank < _LIMIT_TEXTS))[sources]
+            limits.append(model._limits(probes.filter(chosen), sources[chosen], sole_source))
+        calibrated = model._calibrated(spans.filter(held_back), classes[origins[held_back]])
+        return replace(calibrated, min_familiarity=limits)
 
     def identify(self, docs: DataFrame, min_score: float = 0.6) -> DataFrame:
         """``doc_id``, ``lang_pred``, its probability ``score``, ``familiarity`` and ``rejected``.
@@ -133,15 +138,14 @@ class LanguageModel:
         The subwords of a word are added up once, however often the texts use it.
         """
         words = Words(texts)
-        buckets, owners = self._subwords(words.distinct)
-        n_distinct = len(words.distinct)
-        per_word = np.column_stack(
-            [
-                _pooled(self.embeddings, buckets, owners, n_distinct),
-                np.bincount(owners, self.is_known[buckets], n_distinct),
-                np.bincount(owners, minlength=n_distinct),
-            ]
-        )
+        distinct = words.distinct
+        per_word = np.empty((len(distinct), self.embeddings.shape[1] + 2))
+        for first in range(0, len(distinct), _WORDS_AT_ONCE):
+            buckets, owners = self._subwords(distinct[first : first + _WORDS_AT_ONCE])
+            rows = per_word[first : first + _WORDS_AT_ONCE]
+            rows[:, :-2] = _pooled(self.embeddings, buckets, owners, len(rows))
+            rows[:, -2] = np.bincount(owners, self.is_known[buckets], len(rows))
+            rows[:, -1] = np.bincount(owners, minlength=len(rows))
         sums = _pooled(per_word, words.codes, words.rows, len(texts))
         means = sums / np.maximum(sums[:, -1:], 1)
         return means[:, :-2] @ self.weights, means[:, -2], sums[:, -1]
@@ -174,8 +178,12 @@ class LanguageModel:
 
     def _descend(
         self, spans: pa.Array, classes: np.ndarray, training: Training, random: np.random.Generator
-    ) -> None:
-        """Minimize the cross-entropy on random mini-batches, with a step that shrinks to zero."""
+    ) -> np.ndarray:
+        """Minimize the cross-entropy on random mini-batches, with a step that shrinks to zero.
+
+        Returns the first and the last span in which each bucket was seen.
+        """
+        seen_in = np.tile([[len(spans)], [-1]], len(self.embeddings))
         for step in range(training.steps):
             batch = random.integers(len(spans), size=_BATCH)
             buckets, owners = self._subwords(spans.take(batch))
@@ -190,6 +198,9 @@ class LanguageModel:
             self.embeddings[used] -= shares.T @ (errors @ self.weights.T)
             self.weights[:] -= hidden.T @ errors / _BATCH
             self.is_known[used] = True
+            np.minimum.at(seen_in[0], buckets, batch[owners])
+            np.maximum.at(seen_in[1], buckets, batch[owners])
+        return seen_in
 
     def _calibrated(self, spans: pa.Array, classes: np.ndarray) -> "LanguageModel":
         """Scale the scores, so that they are the chances of being right on unseen spans."""
@@ -197,30 +208,23 @@ class LanguageModel:
         temperature = fit_temperature(logits[lengths > 0], classes[lengths > 0])
         return replace(self, weights=self.weights / temperature)
 
-    def _with_limits(self, texts: pa.Array, classes: np.ndarray) -> "LanguageModel":
-        """Learn from unseen texts how familiar each language is, since rare ones are less so.
+    def _limits(
+        self, probes: pa.Array, sources: np.ndarray, sole_source: np.ndarray
+    ) -> tuple[list[float], list[float]]:
+        """Typical lengths, and the familiarity that 99 % reach at each, less the foreign share.
 
-        One that is too rare to have any gets a lenient limit, which only rejects other scripts.
+        A probe is judged as if its source text had been left out of training: a subword that only
+        that text taught counts as new. So a language needs no texts to spare, and the fewer it has,
+        the more lenient its limit gets.
         """
-        _, familiarity, lengths = self._read(texts)
-        if not lengths.any():
-            return self
-        lenient = [0.0], [np.quantile(familiarity[lengths > 0], 0.01) / 2]
-        limits = []
-        for language in range(len(self.languages)):
-            own = (classes == language) & (lengths > 0)
-            limits.append(_limits(familiarity[own], lengths[own]) if own.any() else lenient)
-        return replace(self, min_familiarity=limits)
-
-
-def _limits(familiarity: np.ndarray, lengths: np.ndarray) -> tuple[list[float], list[float]]:
-    """Typical lengths, and what 99 % of the texts around each reach, less the foreign share."""
-    n_groups = np.clip(len(lengths) // _SPANS_PER_GROUP, 1, _LENGTH_GROUPS)
-    groups = np.array_split(np.argsort(lengths, kind="stable"), n_groups)
-    return (
-        [lengths[group].mean() for group in groups],
-        [np.quantile(familiarity[group], 0.01) - _FOREIGN_SHARE for group in groups],
-    )
+        buckets, owners = self._subwords(probes)
+        is_familiar = self.is_known[buckets] & (sole_source[buckets] != sources[owners])
+        lengths, n_familiar = np.bincount(owners), np.bincount(owners, is_familiar)
+        by_length = np.argsort(lengths, kind="stable")[np.count_nonzero(lengths == 0) :]
+        n_groups = np.clip(len(by_length) // _SPANS_PER_GROUP, 1, _LENGTH_GROUPS)
+        groups = np.array_split(by_length, n_groups)
+        reached = [np.quantile(n_familiar[group] / lengths[group], 0.01) for group in groups]
+        return [lengths[group].mean() for group in groups], [r - _FOREIGN_SHARE for r in reached]
 
 
 def _draw_sample(labelled: DataFrame, training: Training) -> tuple[list[str], list[str]]:

@@ -1,6 +1,8 @@
 """The language model is right on held-out texts, and knows when it doesn't know."""
 
+import re
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,7 @@ from matinee.llm import jobs
 from matinee.llm.documents import read_documents
 from matinee.llm.language import LanguageModel, Training, _draw_sample
 from tests.comparing import assert_rows
+from tests.llm.brute_force import windows
 from tests.llm.made_up import ODD_ROWS, SYLLABLES, prose, table, with_clashing_columns
 
 LABELLED = "doc_id bigint, text string, lang string"
@@ -83,6 +86,38 @@ def test_one_labelled_row_is_enough_and_none_leaves_everything_undetermined(spar
     assert_rows(blank.select("lang_pred", "rejected"), [("und", True)] * 2)
 
 
+def test_languages_with_just_three_labelled_texts_get_a_real_limit(spark):
+    rows = [(i, prose(200, i, lang), lang) for lang in ("north", "south") for i in range(3)]
+    model = LanguageModel.fit(table(spark, rows, LABELLED), QUICK)
+    # Read backwards, a made-up language has the same letters but other subwords.
+    texts = [prose(60, 9, "north"), prose(60, 9, "south"), prose(60, 9, "north")[::-1]]
+    assert list(model.judge(pa.array(texts), min_score=0)["rejected"]) == [False, False, True]
+
+
+def test_scores_equal_a_plain_average_over_subwords(identifier):
+    def bucket(subword: str) -> int:
+        code = 1
+        for character in subword:
+            code = ((code ^ code >> 15) + ord(character)) * 0x9E3779B1 % 2**32
+        return code >> (32 - QUICK.hash_bits)
+
+    texts = [f"{prose(n, n).upper()}, a1b {prose(n, n, 'south')}" for n in (1, 2, 5, 5000)]
+    verdicts = identifier.judge(pa.array(texts), 0.6)
+    for text, score, familiarity in zip(texts, verdicts["score"], verdicts["familiarity"]):
+        padded = [f"\0{run}\0" for run in re.findall(r"[^\W\d_]+", text.lower())]
+        subwords = [part for run in padded for n in range(1, 5) for part in windows(run, n)]
+        buckets = [bucket(subword) for subword in subwords if subword != ("\0",)]
+        odds = np.exp(identifier.embeddings[buckets].mean(axis=0, dtype=float) @ identifier.weights)
+        assert score == pytest.approx(odds.max() / odds.sum(), abs=1e-5)
+        assert familiarity == pytest.approx(identifier.is_known[buckets].mean())
+
+
+def test_the_first_language_by_name_wins_a_tie(identifier):
+    undecided = replace(identifier, weights=0 * identifier.weights)
+    verdicts = undecided.judge(pa.array([prose(9, 0, "south")]), 0.6)
+    assert (verdicts["lang_pred"][0], verdicts["score"][0]) == ("north", 0.5)
+
+
 def test_the_sample_is_bounded_and_has_the_rare_language(any_session):
     rows = [(i, prose(30, i), "north") for i in range(900)]
     rows += [(1000 + i, prose(30, i, "east"), "east") for i in range(3)]

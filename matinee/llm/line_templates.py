@@ -1,29 +1,41 @@
 """Removing boilerplate lines by a log-template tree, with DataFrame functions only.
 
 A line descends a tree of fixed depth: by its number of tokens, then by each leading token. Tokens
-that are plainly data, such as numbers and addresses, take the wildcard's branch. Within a leaf,
-each line is compared with the most frequent tokens of its bucket; those that agree form a cluster.
-
-Log parsers fill a leaf's clusters one line after another. Here the whole leaf is the first bucket,
-and a bucket that may hide further templates is split until none does. A line that may differ from
-its template in k tokens goes to the parts of its k + 1 rarest tokens. The template's rarest token
-is among those, so all its lines meet again, wherever they vary and whatever else is in their leaf.
+that are plainly data, such as numbers and addresses, take the wildcard's branch. A *field* is a
+token in its position, and is *common* if enough texts have it in that leaf.
+
+Log parsers fill a leaf's clusters one line after another. Here all lines of a leaf are compared
+with its most frequent fields, and those that agree form a cluster. For the templates that are
+outnumbered in their leaf, there is one more level. A line that may differ from its template in k
+tokens takes the branches of its k + 1 rarest fields, so the lines of a template meet under its
+rarest, and each branch is compared with its own majority. The number of steps is the same for any
+input.
+
+The body of a text recurs in all its near copies, and is no boilerplate for that. So near copies
+form a *family*, which counts as one text.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.documents import SPACES, text_key, texts_of, with_findings
+from matinee.functions.numeric import hash_bucket
+from matinee.llm.documents import SPACES, UNSPACED, text_key, texts_of, with_findings
 from matinee.operators.joins import attach
 from matinee.operators.staging import Staged, materialize, stage
+from matinee.session import shuffle_partitions
 
 WILDCARD = "<*>"
 
+# A task counts the fields of about this many lines of one leaf.
+_SLICE_LINES = 5000
+# A changed token spoils as many shingles, which is how near copies are told from other texts.
+_SHINGLE_TOKENS = 5
+
 _DATA_SIGNS = r"0-9@/\\"
-# Data is ASCII or short. In a script without spaces, a whole sentence with a digit is one token.
-_DATA_TOKEN = f"(?<![^ ])(?=[^ {_DATA_SIGNS}]*+[{_DATA_SIGNS}])(?:[!-~]++|[^ ]{{1,24}}+)(?![^ ])"
+# In a script without spaces a whole sentence is one token, so there data ends at the next letter.
+_DATA_TOKEN = f"(?<![^ {UNSPACED}])(?=[^ {UNSPACED}{_DATA_SIGNS}]*+[{_DATA_SIGNS}])[^ {UNSPACED}]++"
 _NOT_IN_WORDS = SPACES + _DATA_SIGNS
 _ORDINARY_WORD = rf"(?<!\S)[^{_NOT_IN_WORDS}\p{{L}}]*+\p{{L}}[^{_NOT_IN_WORDS}]*+(?!\S)"
 
@@ -36,26 +48,41 @@ class TemplateTree:
     because document deduplication deals with those. If its lines differ in more than plain data,
     each must agree with the most frequent tokens in ``min_shared_tokens`` positions and in the
     share ``min_similarity`` of all.
+
+    Near copies count once too. A text is in the family of an earlier one if the recurring lines
+    that came first there have ``min_body_tokens`` and make up ``copy_share`` of both, not counting
+    what lies around their variable fields.
     """
 
     depth: int = 2
     min_texts: int = 5
     min_similarity: float = 0.75
     min_shared_tokens: int = 5
+    copy_share: float = 0.7
+    min_body_tokens: int = 30
 
     def __post_init__(self):
         if self.depth < 0 or self.min_texts < 2:
             raise ValueError("The depth cannot be negative, and recurring takes two texts or more.")
+        if self.copy_share <= 0.5:
+            raise ValueError("Near copies have more than half of their text in common.")
+
+    @property
+    def needed(self) -> Column:
+        """In how many of its ``n_tokens`` a line has to agree with its template."""
+        share = F.ceil(self.min_similarity * F.col("n_tokens")).cast("int")
+        return F.least(F.greatest(share, F.lit(self.min_shared_tokens)), "n_tokens")
 
 
 def find_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Each recurring ``template`` with the number of different texts that have it, ``n_texts``."""
-    lines, shapes, members = _recurring(docs, tree)
+    uses = materialize(_boilerplate(docs, tree))
+    members = uses.select("cluster", "shape").distinct()
+    tokens = _tokens_at(docs, uses.groupBy("shape").agg(_specimen())).distinct()
     return (
-        attach(lines, members, "shape")
-        .groupBy("cluster")
+        uses.groupBy("cluster")
         .agg(F.count_distinct("text_key").alias("n_texts"))
-        .join(_templates(members.join(shapes, "shape")), "cluster")
+        .join(_templates(members.join(tokens, "shape")), "cluster")
         .groupBy("template")
         .agg(F.max("n_texts").alias("n_texts"))
     )
@@ -70,19 +97,19 @@ def drop_template_lines(
 ) -> DataFrame:
     """The documents, with all their columns, without the lines of recurring templates.
 
-    With ``keep_first``, the text with the smallest id keeps a template's lines, so that nothing
-    vanishes from the corpus; null ids come last, and the texts' hashes break a tie. The number of
-    dropped lines goes into the column ``count_as``, replacing any of that name. ``drop_emptied``
-    leaves out the documents that lost all their words.
+    With ``keep_first``, the text with the smallest id keeps a template's lines, as does its family,
+    so that nothing vanishes from the corpus; null ids come last, and the texts' hashes break a tie.
+    The number of dropped lines goes into the column ``count_as``, replacing any of that name.
+    ``drop_emptied`` leaves out the documents that lost all their words.
 
     Lines end at line feeds, and those without a token always stay. Rows of figures and bare
     addresses only go if their values recur. Null and empty texts are left as they are, and equal
     texts get equal results.
     """
-    lines, _, members = _recurring(docs, tree)
-    doomed = attach(lines, _keepers(members), "shape")
+    doomed = _boilerplate(docs, tree)
     if keep_first:
-        doomed = doomed.where(F.col("text_key") != F.col("keeper.text_key"))
+        by_line = doomed.groupBy("text_key", "line_number", "family")
+        doomed = by_line.agg(F.min("keeper").alias("keeper")).where("family != keeper.family")
     by_text = doomed.groupBy("text_key").agg(F.collect_set("line_number").alias("dropped"))
     text, dropped = F.col("document.text"), F.col("dropped")
     remaining = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), dropped)
@@ -102,27 +129,34 @@ def drop_template_lines(
     return rows.select(document.alias("document")).select("document.*")
 
 
-def _recurring(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The lines of well-filled leaves, their shapes, and the members of boilerplate clusters.
+def _boilerplate(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each line of a text in a ``cluster`` that enough families have, with its ``keeper``.
 
     Lines with the same tokens have the same ``shape``, and are clustered as one.
     """
-    paths = materialize(_paths(docs, tree.depth))
+    paths = materialize(_paths(docs, tree.depth), columnar=True)
     # Most leaves have one line. Counting first keeps the wider rows out of the shuffle.
-    filled = paths.groupBy("leaf").count().where(F.col("count") >= tree.min_texts)
-    lines = materialize(attach(paths, filled.select("leaf"), "leaf", "left_semi"))
-    shapes = materialize(_shapes(docs, lines, tree), columnar=True)
-    return lines, shapes, _search(shapes, tree)
+    leaves = stage(paths.groupBy("leaf").count().where(F.col("count") >= tree.min_texts))
+    lines = materialize(attach(paths, leaves, "leaf", "left_semi"), columnar=True)
+    members = _clusters(materialize(_shapes(docs, lines), columnar=True), leaves, tree)
+    matched = attach(lines.drop("leaf"), members, "shape")
+    once_per_text = matched.groupBy(*(name for name in matched.columns if name != "doc_id"))
+    uses = materialize(once_per_text.agg(F.min("doc_id").alias("doc_id")), columnar=True)
+    families = _families(_recurring(uses.withColumn("family", F.col("text_key")), tree), tree)
+    related = attach(uses, families, "text_key", "left")
+    return _recurring(related.withColumn("family", F.coalesce("family", "text_key")), tree)
 
 
 def _paths(docs: DataFrame, depth: int) -> DataFrame:
     """For each line with a token, the hashes of its leaf and of all its tokens."""
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth))
-    place = ["text_key", "doc_id", "line_number"]
+    place = ["text_key", "doc_id", "text_bytes", "line_number", "line_bytes"]
     return (
         texts_of(docs, text_key())
+        .withColumn("text_bytes", F.octet_length("text"))
         .select("*", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
         .where(F.col("line").rlike(f"[^{SPACES}]"))
+        .withColumn("line_bytes", F.octet_length("line"))
         .select(*place, _tokens(F.col("line")).alias("tokens"))
         .select(*place, leaf.alias("leaf"), F.xxhash64("tokens").alias("shape"))
     )
@@ -143,177 +177,152 @@ def _tokens(line: Column) -> Column:
     return F.array_remove(F.split(masked, " "), "")
 
 
-def _shapes(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each shape's ``leaf``, ``tokens``, number of texts (``weight``) and ``earliest`` few texts.
+def _specimen() -> Column:
+    """Aggregate: where one of some lines is."""
+    return F.min(F.struct("text_key", "line_number")).alias("at")
 
-    Those few are enough to tell whether a set of shapes recurs, and which text comes first in it.
-    """
-    seniority = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "text_key")
-    uses = materialize(
-        lines.groupBy("leaf", "shape", "text_key")
-        .agg(F.min("doc_id").alias("doc_id"), F.min("line_number").alias("line_number"))
-        .select("leaf", "shape", "line_number", seniority.alias("seniority"))
-    )
-    weights = uses.groupBy("shape").agg(F.count("*").alias("weight"))
-    # Spark applies the limit on the rank before the shuffle, so a hot shape fills no task.
-    rank = F.row_number().over(Window.partitionBy("shape").orderBy("seniority"))
-    shapes = materialize(
-        uses.withColumn("rank", rank)
-        .where(F.col("rank") <= tree.min_texts)
-        .groupBy("shape", "leaf")
-        .agg(
-            F.sort_array(F.collect_list("seniority")).alias("earliest"),
-            F.min_by(F.struct("seniority.text_key", "line_number"), "rank").alias("at"),
-        )
-        .join(weights, "shape")
-    )
-    specimens = shapes.groupBy("at.text_key").agg(
-        F.collect_list(F.struct("at.line_number", "shape")).alias("wanted")
-    )
+
+def _tokens_at(docs: DataFrame, specimens: DataFrame) -> DataFrame:
+    """The ``shape`` and ``tokens`` of some lines, once for each copy of their text."""
+    wanted = specimens.groupBy("at.text_key").agg(F.collect_list("at.line_number").alias("wanted"))
     return (
-        with_findings(texts_of(docs), specimens, "inner")
+        with_findings(texts_of(docs), wanted, "inner")
         .select("wanted", F.split("document.text", "\n").alias("lines"))
-        .select("lines", F.inline("wanted"))
-        .select("shape", F.get("lines", "line_number").alias("line"))
-        .distinct()
-        .join(shapes, "shape")
-        .select("leaf", "shape", "weight", "earliest", _tokens(F.col("line")).alias("tokens"))
+        .select("lines", F.explode("wanted").alias("line_number"))
+        .select(_tokens(F.get("lines", "line_number")).alias("tokens"))
+        .select(F.xxhash64("tokens").alias("shape"), "tokens")
     )
 
 
-def _search(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``cluster``, ``shape`` and ``keeper`` of every member of a boilerplate cluster.
-
-    The loop ends because a part is smaller than its bucket: if all of a bucket's shapes have the
-    same ``needed`` fields, they all match, and that settles it.
-    """
-    members = shapes.where(F.col("weight") >= tree.min_texts).select(
-        F.col("shape").alias("cluster"), "shape", F.col("earliest")[0].alias("keeper")
+def _shapes(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each shape's ``leaf``, number of texts (``weight``), ``first_id`` and tokens' ``codes``."""
+    shapes = materialize(
+        lines.groupBy("shape", "text_key")
+        .agg(*(F.min(name).alias(name) for name in ("leaf", "doc_id", "line_number")))
+        .groupBy("shape", "leaf")
+        .agg(F.count("*").alias("weight"), F.min("doc_id").alias("first_id"), _specimen()),
+        columnar=True,
     )
-    buckets = _leaves(shapes, tree)
-    standing = shapes.join(_keepers(members), "shape", "left")
-    unsettled = stage(_unsettled(buckets, standing, tree))
-    buckets = attach(buckets, unsettled, "cluster", "left_semi", ["shape"])
-    while unsettled.n_rows:
-        supports = _supports(buckets)
-        members = materialize(members.unionByName(_matches(buckets, supports, shapes, tree)))
-        standing = shapes.join(_keepers(members), "shape", "left")
-        hopeful = materialize(_rarest_first(buckets, supports, tree), columnar=True)
-        unsettled = stage(_unsettled(hopeful, standing, tree))
-        if unsettled.n_rows:
-            mixed = attach(hopeful, unsettled, "cluster", "left_semi", ["shape"])
-            unsettled = stage(_split(mixed, standing, tree), columnar=True)
-            buckets = unsettled.frame
-    return members
-
-
-def _leaves(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Leaves as buckets. A shape's ``fields`` are its numbered tokens; ``needed`` must agree."""
-    n_tokens = F.size("tokens")
-    enough = F.greatest(F.ceil(tree.min_similarity * n_tokens), F.lit(tree.min_shared_tokens))
-    return shapes.select(
-        F.col("leaf").alias("cluster"),
-        "shape",
-        "weight",
-        F.least(enough, n_tokens).cast("int").alias("needed"),
-        F.transform("tokens", lambda token, i: F.concat_ws(" ", i, token)).alias("fields"),
+    codes = F.transform("tokens", lambda token: F.hash(token)).alias("codes")
+    coded = _tokens_at(docs, shapes).select("shape", codes)
+    # One aggregation both merges the copies and joins the two sides.
+    both = coded.unionByName(shapes.drop("at"), allowMissingColumns=True)
+    merged = both.groupBy("shape").agg(*(F.max(name).alias(name) for name in both.columns[1:]))
+    return merged.withColumn("n_tokens", F.size("codes"))
+
+
+def _clusters(shapes: DataFrame, leaves: Staged, tree: TemplateTree) -> DataFrame:
+    """Each ``cluster`` with its shapes, and how many of their ``n_tokens`` are ``n_fixed``."""
+    verbatim = shapes.where(F.col("weight") >= tree.min_texts).selectExpr(
+        "shape AS cluster", "shape", "n_tokens", "n_tokens AS n_fixed"
     )
-
-
-def _supports(buckets: DataFrame) -> Staged:
-    """How often each field is used in its bucket, if more than once."""
-    return stage(
-        buckets.select("cluster", "weight", F.explode_outer("fields").alias("field"))
-        .groupBy("cluster", "field")
+    hopeful = stage(_with_common_fields(shapes, leaves, tree), columnar=True)
+    if not hopeful.n_rows:
+        return verbatim
+    by_leaf = materialize(_agreeing(hopeful.frame.withColumnRenamed("leaf", "cluster"), tree))
+    branches = materialize(_branches(hopeful.frame, by_leaf, tree))
+    return verbatim.union(by_leaf).union(_agreeing(branches.join(hopeful.frame, "shape"), tree))
+
+
+def _with_common_fields(shapes: DataFrame, leaves: Staged, tree: TemplateTree) -> DataFrame:
+    """The shapes that have enough common ``fields`` for a template, with those, rarest first."""
+
+    def fields_of(rows: DataFrame) -> DataFrame:
+        entries = rows.select("*", F.posexplode("codes").alias("position", "code"))
+        field = F.shiftleft(F.col("position").cast("bigint"), 32) + F.pmod("code", 1 << 32)
+        return entries.withColumn("field", field).drop("codes", "position", "code")
+
+    n_slices, support = F.ceil(F.col("count") / _SLICE_LINES), F.col("support")
+    # A leaf that fits one slice is counted where it is, and its rare fields are never shuffled.
+    sliced = (
+        attach(shapes, leaves, "leaf", spread_by=["shape"])
+        .withColumn("slice", F.when(n_slices > 1, hash_bucket(n_slices, "shape")))
+        .select("leaf", "slice", "weight", "codes")
+        .repartition(shuffle_partitions(shapes.sparkSession), "leaf", "slice")
+    )
+    common = stage(
+        fields_of(sliced)
+        .groupBy("leaf", "slice", "field")
         .agg(F.sum("weight").alias("support"))
-        .where(F.col("support") > 1),
-        columnar=True,
+        .where(F.col("slice").isNotNull() | (support >= tree.min_texts))
+        .groupBy("leaf", "field")
+        .agg(F.sum(support).alias("support"))
+        .where(support >= tree.min_texts)
+    )
+    counted = attach(shapes, common.frame.groupBy("leaf").count(), "leaf", spread_by=["shape"])
+    return (
+        attach(fields_of(counted.where(F.col("count") >= tree.needed)), common, ["leaf", "field"])
+        .groupBy("leaf", "shape", "weight", "first_id", "n_tokens")
+        .agg(F.sort_array(F.collect_list(F.struct(support, "field")))["field"].alias("fields"))
+        .where(F.size("fields") >= tree.needed)
     )
 
 
-def _matches(
-    buckets: DataFrame, supports: Staged, shapes: DataFrame, tree: TemplateTree
-) -> DataFrame:
-    """The shapes that agree with their bucket's most frequent tokens, where those shapes recur."""
+def _agreeing(buckets: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The shapes that agree with their cluster's most frequent fields; the earlier wins a tie."""
     majorities = (
-        supports.frame.groupBy("cluster", F.substring_index("field", " ", 1))
-        .agg(F.max(F.struct("support", "field"))["field"].alias("field"))
+        buckets.select("cluster", "weight", "first_id", F.explode("fields").alias("field"))
+        .groupBy("cluster", "field")
+        .agg(F.sum("weight").alias("support"), F.min("first_id").alias("first_id"))
+        .where(F.col("support") >= tree.min_texts)
+        .groupBy("cluster", F.shiftright("field", 32))
+        .agg(F.min(F.struct(-F.col("support"), "first_id", "field"))["field"].alias("field"))
         .groupBy("cluster")
         .agg(F.collect_list("field").alias("majority"))
     )
-    agreeing = materialize(
-        attach(buckets, majorities, "cluster", spread_by=["shape"])
-        .where(F.size(F.array_intersect("fields", "majority")) >= F.col("needed"))
-        .select("cluster", "shape")
-    )
-    recurring = (
-        agreeing.join(shapes.select("shape", F.explode("earliest").alias("text")), "shape")
-        .groupBy("cluster")
-        .agg(F.count_distinct("text").alias("n_texts"), F.min("text").alias("keeper"))
-        .where(F.col("n_texts") >= tree.min_texts)
-    )
-    return attach(agreeing, recurring.drop("n_texts"), "cluster")
-
-
-def _rarest_first(buckets: DataFrame, supports: Staged, tree: TemplateTree) -> DataFrame:
-    """The shapes that have enough recurring fields for a template, with just those, by support."""
-    recurring = supports.holding(supports.frame.where(F.col("support") >= tree.min_texts))
-    fields = buckets.withColumn("field", F.explode_outer("fields")).drop("fields")
+    n_fixed = F.size(F.array_intersect("fields", "majority")).alias("n_fixed")
     return (
-        attach(fields, recurring, ["cluster", "field"])
-        .groupBy("cluster", "shape", "weight", "needed")
-        .agg(F.sort_array(F.collect_list(F.struct("support", "field")))["field"].alias("fields"))
-        .where(F.size("fields") >= F.col("needed"))
+        attach(buckets, majorities, "cluster", spread_by=["shape"])
+        .select("cluster", "shape", "n_tokens", n_fixed)
+        .where(F.col("n_fixed") >= tree.needed)
     )
 
 
-def _unsettled(buckets: DataFrame, standing: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The buckets in which a further template could recur and make a difference.
+def _branches(shapes: DataFrame, settled: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``cluster`` and ``shape`` of the branches that have a shape which isn't settled yet.
 
-    That takes a shape that is in no cluster yet, or one that is kept in spite of an earlier text.
+    A branch is named by its shapes, so that those with the same are compared once.
     """
-    text, keeper = F.col("text"), F.col("keeper")
-    is_open = F.bool_or(keeper.isNull()) | (F.max(F.when(text == keeper, text)) > F.min(text))
-    return (
-        buckets.select("cluster", "shape")
-        .join(standing, "shape")
-        .select("cluster", keeper, F.explode("earliest").alias("text"))
-        .groupBy("cluster")
-        .agg((is_open & (F.count_distinct(text) >= tree.min_texts)).alias("is_unsettled"))
-        .where("is_unsettled")
-        .select("cluster")
+    rarest = F.slice("fields", 1, F.size("fields") - tree.needed + 1)
+    entries = shapes.join(settled.select("shape", "n_fixed"), "shape", "left").select(
+        "leaf", "shape", "weight", "n_fixed", F.explode(rarest).alias("field")
     )
+    is_open = (F.sum("weight") >= tree.min_texts) & F.bool_or(F.col("n_fixed").isNull())
+    branches = (
+        entries.groupBy("leaf", "field")
+        .agg(F.xxhash64(F.bit_xor("shape")).alias("cluster"), is_open.alias("is_open"))
+        .where("is_open")
+    )
+    return attach(entries, branches, ["leaf", "field"]).select("cluster", "shape").distinct()
 
 
-def _split(buckets: DataFrame, standing: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The unsettled parts of buckets: one for each field that can be a template's rarest.
-
-    Inside a part, a shape's rarer fields count as variable. Of parts with the same shapes, the one
-    that keeps the most fields stands for all.
-    """
-    n_fields = F.size("fields")
-    rarest = F.slice("fields", 1, n_fields - F.col("needed") + 1)
-    parents = buckets.withColumnRenamed("cluster", "parent")
-    entries = parents.select("parent", "shape", F.posexplode(rarest).alias("rank", "field"))
-    entries = entries.withColumn("cluster", F.xxhash64("parent", "field"))
-    parts = (
-        entries.groupBy("parent", "cluster")
-        .agg(F.bit_xor("shape").alias("shapes"), F.sum("rank").alias("n_variable"))
-        .groupBy("parent", "shapes")
-        .agg(F.min_by("cluster", "n_variable").alias("cluster"))
-    )
-    entries = attach(entries, parts.select("cluster"), "cluster", "left_semi")
-    remaining = F.slice("fields", F.col("rank") + 1, n_fields)
-    return (
-        attach(entries, _unsettled(entries, standing, tree), "cluster", "left_semi")
-        .join(parents, ["parent", "shape"])
-        .select("cluster", "shape", "weight", "needed", remaining.alias("fields"))
+def _recurring(uses: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The uses of the clusters that enough families have, with the first text as ``keeper``."""
+    lacks_id = F.col("doc_id").isNull().alias("lacks_id")
+    seniority = F.struct(lacks_id, "doc_id", "text_key", "text_bytes", "family")
+    clusters = (
+        uses.groupBy("cluster")
+        .agg(F.count_distinct("family").alias("n_families"), F.min(seniority).alias("keeper"))
+        .where(F.col("n_families") >= tree.min_texts)
     )
+    return attach(uses, clusters.drop("n_families"), "cluster")
 
 
-def _keepers(members: DataFrame) -> DataFrame:
-    """For each shape, the first text of all the clusters that it is in."""
-    return members.groupBy("shape").agg(F.min("keeper").alias("keeper"))
+def _families(uses: DataFrame, tree: TemplateTree) -> DataFrame:
+    """For each ``text_key`` that is mostly made of the lines of one keeper, that as ``family``."""
+    n_spoiled = _SHINGLE_TOKENS * (F.col("n_tokens") - F.col("n_fixed"))
+    n_intact = F.max(F.greatest(F.col("n_tokens") - n_spoiled, F.lit(0)))
+    shared_bytes = F.sum(F.col("n_intact") / F.col("n_tokens") * F.col("line_bytes"))
+    share = shared_bytes / F.greatest("text_bytes", "keeper.text_bytes")
+    is_copy = (share >= tree.copy_share) & (F.sum("n_intact") >= tree.min_body_tokens)
+    return (
+        uses.groupBy("text_key", "text_bytes", "line_number", "line_bytes", "n_tokens")
+        .agg(F.min("keeper").alias("keeper"), n_intact.alias("n_intact"))
+        .groupBy("text_key", "text_bytes", "keeper")
+        .agg(is_copy.alias("is_copy"))
+        .where("is_copy")
+        .select("text_key", F.col("keeper.text_key").alias("family"))
+    )
 
 
 def _templates(members: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from matinee.llm.language import LanguageModel
 from matinee.llm.line_templates import drop_template_lines
 from matinee.llm.near_duplicates import drop_near_duplicates
 from matinee.llm.piece_model import PieceModel
-from matinee.session import fresh_folder
+from matinee.sources.store import Store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +30,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines of recurring templates, and the documents that had nothing else.
 
-    ``n_chars`` is counted anew. Texts that were null or empty to begin with stay as they are.
+    Near copies keep their common body, for the next stage to choose among them. ``n_chars`` is
+    counted anew. Texts that were null or empty to begin with stay as they are.
     """
     stripped = drop_template_lines(docs, count_as=None, drop_emptied=True)
     if "n_chars" not in docs.columns:
@@ -71,13 +72,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Take the folder's documents through all stages, and return the last one's table.
 
-    Each stage is written as Parquet to ``<work_dir>/<stage name>``, which must not exist yet, and
-    read again for the next. By default ``work_dir`` is a new folder in ``spark.checkpoint.dir``.
+    Each stage is published as Parquet under its name in the store at ``work_dir``, and read again
+    for the next. A stage that is there already is not repeated, so after a stop the same call
+    carries on; another corpus needs another folder. By default ``work_dir`` is a new one in
+    ``spark.checkpoint.dir``.
     """
-    work_dir = work_dir or fresh_folder(spark, "corpus")
-    docs = read_documents(spark, sf_dir)
+    store, docs = Store.for_job(spark, work_dir, "corpus"), read_documents(spark, sf_dir)
     for name, apply in STAGES:
-        kept = apply(spark, docs, sf_dir)
-        kept.write.parquet(f"{work_dir}/{name}")
-        docs = spark.read.schema(kept.schema).parquet(f"{work_dir}/{name}")
+        if store.location(name) is None:
+            store.publish({name: apply(spark, docs, sf_dir)})
+        docs = store.latest(name)
     return docs

@@ -12,11 +12,13 @@ from matinee.llm.piece_model import DEFAULT_MODEL, PieceModel
 
 @pytest.fixture(scope="session")
 def model_file() -> Path:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip(f"Set TOKENIZER_DIR to the folder that holds {DEFAULT_MODEL}.")
     return Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
 
 
 @pytest.fixture(scope="session")
-def model() -> PieceModel:
+def model(model_file) -> PieceModel:
     return PieceModel.load()
 
 

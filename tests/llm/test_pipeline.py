@@ -4,13 +4,16 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from matinee.jobs import jobs_of
 from matinee.llm import jobs
+from matinee.llm.documents import read_documents
 from matinee.llm.near_duplicates import group_near_duplicates
 from matinee.llm.repeats import remove_repeats
+from matinee.sources.store import Store
 from tests.comparing import assert_rows
 from tests.llm.made_up import ODD_ROWS, prose, substituted, table, with_clashing_columns
 
@@ -41,20 +44,48 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, library, tmp_path):
         (54, f"{prose(60, 54)} {substituted(ITEM, [3, 11, 19, 27])}", None, "web"),
         rows[5],
     ]
+    body = [prose(20, 200 + line) for line in range(10)]
+    for i in range(8):
+        near_copy = "\n".join([*body[:i], substituted(body[i], [i]), *body[i + 1 :]])
+        rows.append((60 + i, f"{near_copy}\n{footer}", "north", "web"))
+        clean.setdefault(60, near_copy)
     folder = write_corpus(spark, tmp_path, rows)
     tokens = corpus_pipeline.run(spark, folder, str(tmp_path / "work"))
 
     columns, ids = spark.read.parquet(f"{folder}/documents.parquet").dtypes, [r[0] for r in rows]
-    for (name, _), dropped in zip(corpus_pipeline.STAGES, [(50, 51), (52,), (53, 5), (54,)]):
+    losses = [(50, 51), (52,), (53, 5, *range(61, 68)), (54,)]
+    for (name, _), dropped in zip(corpus_pipeline.STAGES, losses):
         for doc_id in dropped:
             ids.remove(doc_id)
-        kept = spark.read.parquet(str(tmp_path / "work" / name))
+        kept = Store(spark, str(tmp_path / "work")).latest(name)
         assert kept.dtypes == columns and kept.where("n_chars != length(text)").isEmpty()
         assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id in ids])
     encoded = {i: library.encode(t, add_eos=True) for i, t in (clean | {0: rows[0][1]}).items()}
     assert_rows(tokens, [(i, ids, len(ids), True) for i, ids in encoded.items()])
 
 
+def test_a_rerun_carries_on_after_the_last_finished_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def counted(spark, docs, sf_dir):
+        calls.append(len(calls))
+        return docs.where(F.raise_error("staged").isNull()) if len(calls) == 2 else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", counted), ("two", counted)])
+    folder, work_dir = write_corpus(spark, tmp_path, [(1, "a", None, None)]), str(tmp_path / "work")
+    with pytest.raises(SparkRuntimeException, match="staged"):
+        corpus_pipeline.run(spark, folder, work_dir)
+    assert corpus_pipeline.run(spark, folder, work_dir).count() == 1 and len(calls) == 3
+
+
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[1:]])
+def test_each_later_stage_keeps_null_and_empty_texts(spark, model, tmp_path, name):
+    rows = [(i, text, None, None) for i, text in enumerate([None, None, "", "", " \n", "word"])]
+    folder = write_corpus(spark, tmp_path, [*rows, (None, None, None, None)])
+    kept = dict(corpus_pipeline.STAGES)[name](spark, read_documents(spark, folder), folder)
+    assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id in [*range(6), None]])
+
+
 def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     rows = [(doc_id, text, "north" if doc_id == 9008 else None, None) for doc_id, text in ODD_ROWS]
     tokens = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows))

@@ -28,6 +28,9 @@ from matinee.session import fresh_folder, shuffle_partitions, tile_bytes
 from matinee.sources import files
 from matinee.sources.schemas import CSV_OPTIONS
 
+# Keys are hashed, so this many parts of a table tell how full all are.
+_MEASURED_PARTS = 16
+
 
 @dataclass(frozen=True)
 class Table:
@@ -242,7 +245,9 @@ class Commit:
     def _rewrite_touched_parts(self, table: Table, changes: DataFrame) -> None:
         """Once parts have outgrown the tile size, all are written anew as many more."""
         spark, parts, folder = self.store.spark, self.outputs[table.name], self._folder(table.name)
-        fill = files.total_bytes(spark, self.store.folders(table.name)[0]) / tile_bytes(spark)
+        some = parts[:_MEASURED_PARTS]
+        sizes = [files.total_bytes(spark, part) for part in self.store._in_full(table.name, some)]
+        fill = sum(sizes) / len(some) / tile_bytes(spark)
         n_parts = len(parts) * math.ceil(2 * fill) if fill > 1 else len(parts)
         staged = stage(changes, touched=F.collect_set(table.part(len(parts))))
         if not staged.n_rows:

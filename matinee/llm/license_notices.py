@@ -1,14 +1,14 @@
 """The wordings that the licence classifier learns from, and compares its findings with."""
 
-# The customary notices, names and SPDX tags of common licences, by family.
-NOTICES = {
+# The customary notices, titles and names of common licences, by family.
+_SENTENCES = {
     "apache": (
         "Licensed under the Apache License, Version 2.0",
         "Licensed to the Apache Software Foundation under one or more contributor license "
         "agreements",
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
         "Released under the Apache 2.0 license",
-        "SPDX-License-Identifier: Apache-2.0",
+        "Apache License Version 2.0, January 2004",
     ),
     "bsd": (
         "Redistribution and use in source and binary forms, with or without modification, are "
@@ -17,12 +17,10 @@ NOTICES = {
         "Licensed under the BSD 3-Clause License",
         "Released under the BSD 2-Clause License",
         "Distributed under the BSD License",
-        "SPDX-License-Identifier: BSD-3-Clause",
     ),
     "cc-by": (
         "This work is licensed under a Creative Commons Attribution 4.0 International License",
         "Licensed under CC BY 4.0",
-        "SPDX-License-Identifier: CC-BY-4.0",
     ),
     "cc-by-nc": (
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
@@ -32,20 +30,17 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0",
         "Licensed under CC BY-NC-SA 4.0",
         "Licensed under CC BY-NC-ND 4.0",
-        "SPDX-License-Identifier: CC-BY-NC-4.0",
     ),
     "cc-by-nd": (
         "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 "
         "International License",
         "Licensed under CC BY-ND 4.0",
-        "SPDX-License-Identifier: CC-BY-ND-4.0",
     ),
     "cc-by-sa": (
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 "
         "International License",
         "Text is available under the Creative Commons Attribution-ShareAlike License",
         "Licensed under CC BY-SA 4.0",
-        "SPDX-License-Identifier: CC-BY-SA-4.0",
     ),
     "gpl": (
         "This program is free software: you can redistribute it and/or modify it under the terms "
@@ -54,22 +49,23 @@ NOTICES = {
         "Licensed under the GNU General Public License, version 3",
         "Licensed under the GNU General Public License, version 2",
         "Released under the GNU GPL",
-        "SPDX-License-Identifier: GPL-3.0",
-        "SPDX-License-Identifier: GPL-2.0",
+        "GNU General Public License Version 3, 29 June 2007",
     ),
     "agpl": (
         "This program is free software: you can redistribute it and/or modify it under the terms "
         "of the GNU Affero General Public License as published by the Free Software Foundation",
         "Licensed under the GNU Affero General Public License, version 3",
         "Released under the GNU AGPL",
-        "SPDX-License-Identifier: AGPL-3.0",
+        "You should have received a copy of the GNU Affero General Public License",
+        "GNU Affero General Public License Version 3, 19 November 2007",
     ),
     "lgpl": (
         "This library is free software; you can redistribute it and/or modify it under the terms "
         "of the GNU Lesser General Public License as published by the Free Software Foundation",
         "Licensed under the GNU Lesser General Public License, version 3",
         "Released under the GNU LGPL",
-        "SPDX-License-Identifier: LGPL-2.1",
+        "You should have received a copy of the GNU Lesser General Public License",
+        "GNU Lesser General Public License Version 3, 29 June 2007",
     ),
     "mit": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
@@ -77,12 +73,10 @@ NOTICES = {
         "Released under the MIT License",
         "Licensed under the MIT License",
         "Distributed under the terms of the MIT license",
-        "SPDX-License-Identifier: MIT",
     ),
     "mpl": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
         "Licensed under the Mozilla Public License 2.0",
-        "SPDX-License-Identifier: MPL-2.0",
     ),
     "proprietary": (
         "All rights reserved",
@@ -93,11 +87,32 @@ NOTICES = {
         "This is free and unencumbered software released into the public domain",
         "This work is dedicated to the public domain under CC0 1.0",
         "Licensed under CC0 1.0 Universal",
-        "SPDX-License-Identifier: CC0-1.0",
-        "SPDX-License-Identifier: Unlicense",
     ),
 }
 
+# The SPDX identifiers and other short names of each family, and the tags that they appear in.
+_SHORT_NAMES = {
+    "apache": ("Apache-2.0", "Apache2"),
+    "bsd": ("BSD-3-Clause", "BSD-2-Clause", "BSD"),
+    "cc-by": ("CC-BY-4.0", "CC-BY-3.0"),
+    "cc-by-nc": ("CC-BY-NC-4.0", "CC-BY-NC-3.0"),
+    "cc-by-nd": ("CC-BY-ND-4.0", "CC-BY-ND-3.0"),
+    "cc-by-sa": ("CC-BY-SA-4.0", "CC-BY-SA-3.0"),
+    "gpl": ("GPL-3.0", "GPL-2.0", "GPLv3", "GPLv2", "GPL"),
+    "agpl": ("AGPL-3.0", "AGPLv3", "AGPL"),
+    "lgpl": ("LGPL-2.1", "LGPL-3.0", "LGPLv3", "LGPL"),
+    "mit": ("MIT",),
+    "mpl": ("MPL-2.0", "MPL"),
+    "proprietary": ("Proprietary",),
+    "public-domain": ("CC0-1.0", "CC0", "Unlicense"),
+}
+_TAGS = ("SPDX-License-Identifier: {}", "License: {}", "Licensed under {}")
+
+NOTICES = {
+    family: (*sentences, *(tag.format(name) for tag in _TAGS for name in _SHORT_NAMES[family]))
+    for family, sentences in _SENTENCES.items()
+}
+
 # Ways to name a licence. With a random word as its name, each is an example of an unknown one.
 OTHER_NOTICES = (
     "Licensed under the {} License, Version 2.0",
@@ -128,3 +143,35 @@ LOOKALIKES = (
     "This file was made by the GNU compiler, version 3, on BSD",
     "The domain was registered by a public library",
 )
+
+# Stock clauses from the bodies of licences, which don't tell whose body they are.
+CLAUSES = (
+    "All rights granted under this License are granted for the term of copyright on the Program",
+    "The Program refers to any copyrightable work licensed under this License",
+    "The work must carry prominent notices stating that it is released under this License",
+    "You must cause the whole of the work to be licensed under the terms of this License",
+    "Everyone is permitted to copy and distribute verbatim copies of this license document",
+    "The names of its contributors may not be used without specific prior written permission",
+    "This software is provided as is, without warranty of any kind",
+    "The Free Software Foundation may publish revised and/or new versions from time to time",
+)
+
+# Ways to speak of a licence without applying it, and the names that they are filled in with.
+MENTIONS = (
+    "Use with the {}",
+    "If this is what you want to do, use the {} instead of this License",
+    "You have permission to link or combine any covered work with a work licensed under version 3 "
+    "of the {} into a single combined work",
+    "This differs from the ordinary {}",
+    "It is compatible with the {}",
+    "They argued about the history of the {}",
+)
+NAMES = (
+    "Apache License",
+    "BSD License",
+    "GNU General Public License",
+    "GNU Affero General Public License",
+    "GNU Lesser General Public License",
+    "MIT License",
+    "Mozilla Public License",
+)

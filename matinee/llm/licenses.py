@@ -1,13 +1,14 @@
 """Finding licence notices with a paragraph classifier, and confirming them against templates.
 
-A multinomial logistic regression on sparse word n-grams sorts every paragraph into a licence
-family, ``unknown`` (some other licence) or none. It learns from damaged copies of the known
-notices, set into a bounded sample of the corpus's own prose. A family is only named if its
-calibrated probability is high enough and the paragraph has most of the wording of one of its
-templates.
+For each licence family, and for ``unknown`` (some other licence), a logistic regression on sparse
+word n-grams says whether a paragraph states it, so a paragraph can have several. They learn from
+damaged copies of the known notices, set into a bounded sample of the corpus's own prose, and from
+legal wordings that grant nothing. A family is only named if its calibrated probability is high
+enough and the paragraph has most of the wording of one of its templates.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -19,17 +20,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.batches import bounds_of, map_texts
-from matinee.llm.calibration import fit_temperature, softmax
+from matinee.llm.calibration import fit_temperature
 from matinee.llm.documents import texts_of
-from matinee.llm.license_notices import LOOKALIKES, NOTICES, OTHER_NOTICES
+from matinee.llm.license_notices import CLAUSES, LOOKALIKES, MENTIONS, NAMES, NOTICES, OTHER_NOTICES
 from matinee.llm.words import NOT_PUNCTUATION, Words
 
-NONE, UNKNOWN = "none", "unknown"
+UNKNOWN, PROPRIETARY = "unknown", "proprietary"
 
 _NGRAM_WIDTHS = (1, 2, 3)
 _SHORTEST_FRAGMENT = 6
 _PARAGRAPH_BREAK = re.compile(r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|(?=[^\w\n]*+\n))")
 _LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights reserved|permi(ssion|tted)|public domain|prohibited"
+_DENIAL = re.compile(
+    r"(?i)(?:\b(?:not|never|no longer)|n't)\s+(?:\w+\s+)?"
+    r"(?:licen[cs]ed|released|distributed|available|covered)\s+(?:under|by)\b"
+    r"(?:(?!\bbut\b|[.;!?](?!\w))[\s\S])*"
+)
+_TAGGED_CHOICE = re.compile(r"(?i:(?:SPDX-)?License(?:-Identifier)?:)(?=.*? (?:OR|AND) ).*")
+_COPYRIGHT_LINE = re.compile(r"(?i)(?:copyright|©|\(c\)).*\s*all rights reserved")
 _FINDING = (
     "start: bigint, end: bigint, family: string, predicted: string, probability: double, "
     "template_match: double"
@@ -71,8 +79,9 @@ class LicenseClassifier:
         training: Training = Training(),
     ) -> "LicenseClassifier":
         """Learn to tell the ``notices`` from each other and from the prose of ``docs``, if any."""
-        wordings = {NONE: LOOKALIKES, UNKNOWN: OTHER_NOTICES, **notices}
-        every_wording = pa.array([text for texts in wordings.values() for text in texts])
+        wordings = {UNKNOWN: OTHER_NOTICES, **notices}
+        idle = [*LOOKALIKES, *CLAUSES, *(each.format(name) for each in MENTIONS for name in NAMES)]
+        every_wording = pa.array([text for texts in [idle, *wordings.values()] for text in texts])
         vocabulary = np.unique(np.concatenate([hashes for _, hashes in _ngrams(every_wording)]))
         model = cls(
             list(wordings),
@@ -81,10 +90,11 @@ class LicenseClassifier:
             np.zeros(len(wordings), np.float32),
             {family: list(map(_word_pairs, texts)) for family, texts in notices.items()},
         )
-        examples, labels = _examples(list(wordings.values()), _prose(docs, training), training)
+        examples, labels = _examples([*wordings.values()], idle, _prose(docs, training), training)
         held_back = np.arange(len(labels)) % 5 == 0
         model._descend(examples.filter(~held_back), labels[~held_back], training)
-        temperature = fit_temperature(model._logits(examples.filter(held_back)), labels[held_back])
+        logits = model._logits(examples.filter(held_back)).reshape(-1, 1)
+        temperature = fit_temperature(logits * [0, 1], labels[held_back].ravel())
         return replace(model, weights=model.weights / temperature, bias=model.bias / temperature)
 
     def scan(
@@ -92,18 +102,21 @@ class LicenseClassifier:
     ) -> DataFrame:
         """``doc_id``, its sorted licence ``families``, and the ``findings`` behind them.
 
-        A paragraph ends at a line without words, or with a line that ends a sentence. A finding has
-        its paragraph's ``start`` and exclusive ``end`` in code points, the ``predicted`` class with
-        its ``probability``, and ``template_match``: the largest share of a template's word pairs
-        that the paragraph has. Its ``family`` is ``unknown`` unless both reach their minimum. In a
-        tie the class listed first is predicted. Null and empty texts have empty lists, and ids play
-        no part.
+        A paragraph ends at a line without words, or with a line that ends a sentence. It has a
+        finding for each class that is more likely than not, in the order of the classes: its
+        ``start`` and exclusive ``end`` in code points, the ``predicted`` class with its
+        ``probability``, and ``template_match``, the largest share of a template's word pairs that
+        the paragraph has. Its ``family`` is ``unknown`` unless both reach their minimum.
+
+        A licence that the text denies is no finding, nor is the "all rights reserved" of a
+        copyright line that a grant follows. Unconfirmed findings only make a document ``unknown``
+        if it has no confirmed one. Null and empty texts have empty lists, and ids play no part.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         def describe(texts: pa.Array) -> dict:
             findings = shared.value.findings(texts, min_probability, min_template_match)
-            families = [sorted({finding["family"] for finding in found}) for found in findings]
+            families = [_families(found, min_probability) for found in findings]
             return {"families": families, "findings": findings}
 
         columns = f"families array<string>, findings array<struct<{_FINDING}>>"
@@ -117,25 +130,32 @@ class LicenseClassifier:
         paragraphs = [paragraph for parts in split for paragraph in parts]
         firsts = bounds_of(list(map(len, split)))
         offsets = bounds_of([len(paragraph) + 1 for paragraph in paragraphs])
-        chances = softmax(self._logits(pa.array(paragraphs, pa.large_string())))
+        chances = self._chances(paragraphs)
         found = [[] for _ in split]
-        for i in np.flatnonzero(chances[:, 0] < 0.5):
+        for i, column in zip(*np.nonzero(chances > 0.5)):
             row = np.searchsorted(firsts, i, "right") - 1
-            best = 1 + chances[i, 1:].argmax()
-            predicted, start = self.classes[best], offsets[i] - offsets[firsts[row]]
-            match = self._template_match(predicted, paragraphs[i])
-            is_sure = chances[i, best] >= min_probability and match >= min_template_match
+            predicted, start = self.classes[column], offsets[i] - offsets[firsts[row]]
+            match = self._template_match(predicted, _as_plain_grants(paragraphs[i]))
+            is_sure = chances[i, column] >= min_probability and match >= min_template_match
             found[row].append(
                 {
                     "start": start + len(paragraphs[i]) - len(paragraphs[i].lstrip()),
                     "end": start + len(paragraphs[i].rstrip()),
                     "family": predicted if is_sure else UNKNOWN,
                     "predicted": predicted,
-                    "probability": float(chances[i, best]),
+                    "probability": float(chances[i, column]),
                     "template_match": match,
                 }
             )
-        return found
+        return list(map(_without_mere_copyrights, found, texts))
+
+    def _chances(self, paragraphs: list[str]) -> np.ndarray:
+        """Each class's probability. The few paragraphs with a hint of any are read more closely."""
+        chances = _sigmoid(self._logits(pa.array(paragraphs, pa.large_string())))
+        hinted = np.flatnonzero(chances.max(axis=1) > 0.05)
+        reworded = pa.array([_as_plain_grants(paragraphs[i]) for i in hinted], pa.large_string())
+        chances[hinted] = _sigmoid(self._logits(reworded))
+        return chances
 
     def _template_match(self, family: str, paragraph: str) -> float:
         pairs = _word_pairs(paragraph)
@@ -159,8 +179,8 @@ class LicenseClassifier:
         rows, columns = self._features(examples)
         weight_step, bias_step = np.zeros_like(self.weights), np.zeros_like(self.bias)
         for _ in range(training.steps):
-            errors = softmax(_sparse_product(rows, columns, self.weights, len(labels)) + self.bias)
-            errors[np.arange(len(labels)), labels] -= 1
+            logits = _sparse_product(rows, columns, self.weights, len(labels)) + self.bias
+            errors = _sigmoid(logits) - labels
             slope = _sparse_product(columns, rows, errors, len(self.weights)) / len(labels)
             weight_step = 0.95 * weight_step - slope - training.penalty * self.weights
             bias_step = 0.95 * bias_step - errors.mean(axis=0)
@@ -168,6 +188,42 @@ class LicenseClassifier:
             self.bias[:] += bias_step
 
 
+def _as_plain_grants(paragraph: str) -> str:
+    """A paragraph without its denied clauses, and with a tag for each name in a tag's list."""
+
+    def spelled_out(choice: re.Match) -> str:
+        return re.sub(r" (?:OR|AND) ", f" {choice[0].partition(':')[0]}: ", choice[0])
+
+    return _TAGGED_CHOICE.sub(spelled_out, _DENIAL.sub(" ", paragraph))
+
+
+def _without_mere_copyrights(findings: list[dict], text: pa.Scalar) -> list[dict]:
+    """Leave out each copyright line's reservation that has a grant in or right after it."""
+    grants = [each["start"] for each in findings if each["family"] not in (UNKNOWN, PROPRIETARY)]
+    if not grants:
+        return findings
+    whole = text.as_py()
+    line_ends = [line.end() for line in _COPYRIGHT_LINE.finditer(whole)]
+
+    def is_mere(start: int, end: int) -> bool:
+        line, grant = bisect_left(line_ends, start), bisect_left(grants, start)
+        if line == len(line_ends) or grant == len(grants):
+            return False
+        return line_ends[line] <= end and not re.search(r"\w", whole[end : grants[grant]])
+
+    return [f for f in findings if f["family"] != PROPRIETARY or not is_mere(f["start"], f["end"])]
+
+
+def _families(findings: list[dict], min_probability: float) -> list[str]:
+    likely = [each for each in findings if each["probability"] >= min_probability]
+    confirmed = {each["family"] for each in likely if each["family"] == each["predicted"]}
+    return sorted(confirmed or {each["family"] for each in findings})
+
+
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(logits / 2)) / 2
+
+
 def _sparse_product(
     rows: np.ndarray, columns: np.ndarray, dense: np.ndarray, n_rows: int
 ) -> np.ndarray:
@@ -205,9 +261,13 @@ def _prose(docs: DataFrame, training: Training) -> list[str]:
 
 
 def _examples(
-    wordings: Sequence[Sequence[str]], prose: Sequence[str], training: Training
+    wordings: Sequence[Sequence[str]], idle: Sequence[str], prose: Sequence[str], training: Training
 ) -> tuple[pa.Array, np.ndarray]:
-    """Paragraphs and their classes: cut or damaged wordings, often amid prose, and plain prose."""
+    """Paragraphs, and which classes each has.
+
+    They are cut or damaged wordings, often amid prose: of one class, of two, or ``idle`` ones of
+    none.
+    """
     random = np.random.default_rng(training.seed)
     background = [*prose, *LOOKALIKES]
 
@@ -230,12 +290,16 @@ def _examples(
         return " ".join([before, *damaged, after])
 
     def stray_words() -> str:
-        """A few words of the notices, apart from each other, so that no word decides alone."""
-        return " {} ".join(any_of(legal_words) for _ in range(random.integers(1, 5)))
+        """A few words of a notice, apart from each other, so that no words decide alone."""
+        words = any_of(any_of(wordings)).split()
+        return " {} ".join(any_of(words) for _ in range(random.integers(1, 5)))
 
     n = training.examples_per_class
-    legal_words = [word for choices in wordings for text in choices for word in text.split()]
-    texts = [example(any_of(choices)) for choices in wordings for _ in range(n)]
-    plain = [*background, *(example(stray_words()) for _ in range(2 * n))]
-    labels = np.concatenate([np.repeat(np.arange(len(wordings)), n), np.zeros(len(plain), int)])
-    return pa.array(texts + plain), labels
+    classes = [[number] for number in range(len(wordings)) for _ in range(n)]
+    classes += random.integers(1, len(wordings), (n * len(wordings) // 4, 2)).tolist()
+    texts = [" ".join(example(any_of(wordings[number])) for number in each) for each in classes]
+    texts += [example(text) for _ in range(2 * n) for text in (stray_words(), any_of(idle))]
+    labels = np.zeros((len(texts) + len(background), len(wordings)), int)
+    for row, numbers in enumerate(classes):
+        labels[row, numbers] = 1
+    return pa.array(texts + background), labels

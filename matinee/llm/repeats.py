@@ -10,8 +10,12 @@ A probe for every word is too much to shuffle as rows. A task therefore sends ea
 index one *parcel* of packed probes per chunk of text, and a hash that recurs within the chunk is
 settled there and travels once. That also keeps a hot passage from flooding its shard. The hits come
 back in parcels too, each to the shard of its document.
+
+So that parcels stay full however many shards there are, a task sends at most ``FAN_OUT`` of them.
+With more shards, a parcel is for a range of shards, and is repacked on its way for narrower ones.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
@@ -37,13 +41,15 @@ from matinee.llm.words import Words, is_among, occurs_again, scramble
 from matinee.operators.tiles import MAX_TASKS
 from matinee.session import shuffle_partitions
 
+FAN_OUT = 256
+
 # What an entry of a parcel is: indexed, looked up, or already known to be a hit.
 _BLOCK, _PROBE, _SETTLED = np.arange(3, dtype=np.uint8)
 
 # A text is known by its id and a hash, since rows may share an id. A place is a word of a text.
 _TEXT = ["doc_id", "variant"]
 _PLACE = np.dtype([("doc_id", np.int64), ("variant", np.int32), ("position", np.int32)])
-_PARCEL = "shard int, size bigint, keys binary, details binary"
+_PARCEL = "shard int, size bigint, keys binary, details binary, onward binary"
 _RANGES = "doc_id bigint, variant int, ranges array<struct<start: int, end: int>>"
 
 
@@ -86,10 +92,15 @@ class _Entries(NamedTuple):
     def where(self, chosen: np.ndarray) -> "_Entries":
         return _Entries(*(column[chosen] for column in self))
 
-    def parcels(self, shards: np.ndarray) -> pa.RecordBatch:
-        """One row for each shard. Places stay in order and go byte by byte, to compress well."""
+    def parcels(self, destinations: np.ndarray, width: int) -> pa.RecordBatch:
+        """One row for each range of ``width`` shards, addressed to the first of them.
+
+        Places stay in order and go byte by byte, to compress well.
+        """
+        shards = destinations // width
         order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-        shards, (roles, keys, places) = shards[order].astype(np.int32), self.where(order)
+        shards, (roles, keys, places) = width * shards[order].astype(np.int32), self.where(order)
+        onward = destinations[order if width > 1 else []].astype(np.int32)
         details = np.column_stack([roles, places.view(np.uint8).reshape(-1, _PLACE.itemsize)])
         firsts = np.flatnonzero(np.diff(shards, prepend=-1))
         parts = [slice(*ends) for ends in pairwise([*firsts, len(keys)])]
@@ -100,6 +111,7 @@ class _Entries(NamedTuple):
                 "size": np.diff(firsts, append=len(keys)),
                 "keys": pa.array((keys[part].tobytes() for part in parts), pa.binary()),
                 "details": pa.array(packed, pa.binary()),
+                "onward": pa.array((onward[part].tobytes() for part in parts), pa.binary()),
             }
         )
 
@@ -118,6 +130,7 @@ class _Entries(NamedTuple):
 
 def _search(texts: DataFrame, entries_of: Callable, is_hit: Callable, n_shards: int) -> GroupedData:
     """Send entries to the shards of their keys, and the hits on to the shards of their ids."""
+    widths = _range_widths(n_shards)
 
     def home_of(entries: _Entries) -> np.ndarray:
         return scramble(entries.places["doc_id"].astype(np.uint64))
@@ -129,18 +142,41 @@ def _search(texts: DataFrame, entries_of: Callable, is_hit: Callable, n_shards:
             entries, routes = entries_of(chunk.take(distinct_rows))
             is_settled = entries.roles == _SETTLED
             routes[is_settled], entries.keys[is_settled] = home_of(entries.where(is_settled)), 0
-            yield entries.parcels(routes % n_shards)
+            yield entries.parcels(routes % n_shards, widths[0])
 
     def answer(parcels: pa.Table) -> pa.Table:
         entries = _Entries.unpack(parcels)
         hits = entries.where((entries.roles == _SETTLED) | is_hit(entries))
         keyless = hits._replace(keys=np.zeros_like(hits.roles))
-        return pa.table(keyless.parcels(home_of(hits) % n_shards))
+        return pa.table(keyless.parcels(home_of(hits) % n_shards, widths[0]))
 
     def by_shard(parcels: DataFrame) -> GroupedData:
         return parcels.repartitionById(min(n_shards, MAX_TASKS), "shard").groupBy("shard")
 
-    return by_shard(by_shard(map_batches(texts, send, _PARCEL)).applyInArrow(answer, _PARCEL))
+    def delivered(parcels: DataFrame) -> GroupedData:
+        for width, narrower in pairwise(widths):
+            # The shards of a range share its repacking, and a repeated task picks the same one.
+            n_sharing = F.least(F.lit(width), n_shards - F.col("shard"))
+            relay = F.col("shard") + F.spark_partition_id() % n_sharing
+            relays = by_shard(parcels.withColumn("shard", relay))
+            parcels = relays.applyInArrow(_repacker(narrower), _PARCEL)
+        return by_shard(parcels)
+
+    return delivered(delivered(map_batches(texts, send, _PARCEL)).applyInArrow(answer, _PARCEL))
+
+
+def _range_widths(n_shards: int) -> list[int]:
+    """For how many shards a parcel is meant on each leg of its way; on the last, for one."""
+    n_legs = max(math.ceil(math.log2(n_shards) / math.log2(FAN_OUT)), 1)
+    return [math.ceil(n_shards ** (1 / n_legs)) ** leg for leg in reversed(range(n_legs))]
+
+
+def _repacker(width: int) -> Callable[[pa.Table], pa.Table]:
+    def repack(parcels: pa.Table) -> pa.Table:
+        destinations = np.frombuffer(b"".join(parcels["onward"].to_pylist()), np.int32)
+        return pa.table(_Entries.unpack(parcels).parcels(destinations, width))
+
+    return repack
 
 
 def _block_entries(block: int, chunk: pa.RecordBatch) -> tuple[_Entries, np.ndarray]:

@@ -63,6 +63,22 @@ def test_a_hot_passage_leaves_a_chunk_once():
     assert sum(entries.roles != repeats._SETTLED) == 36
 
 
+def test_a_chunk_sends_few_and_full_parcels_even_to_a_million_shards():
+    chunk = pa.record_batch({"doc_id": [1], "variant": [0], "text": [prose(100_000, 0)]})
+    (entries, routes), widths = repeats._block_entries(25, chunk), repeats._range_widths(10**6)
+    sizes = entries.parcels(routes % 10**6, widths[0])["size"].to_numpy()
+    assert len(widths) == 3 and len(sizes) <= repeats.FAN_OUT and sizes.mean() > 500
+
+
+def test_parcels_that_are_repacked_on_their_way_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "FAN_OUT", 2)
+    draw = random.Random(0)
+    rows = [(i, " ".join(draw.choices("ab", k=draw.randrange(60)))) for i in range(60)]
+    one_by_one = {"spark.sql.execution.arrow.maxBytesPerBatch": "1"}
+    with settings(spark, one_by_one | {"spark.sql.shuffle.partitions": "7"}):
+        assert_equals_all_windows(table(spark, rows), rows, 12)
+
+
 def test_the_job_equals_all_windows(spark, corpus_dir, corpus):
     expected = [(*counts, digest(kept)) for *counts, kept in without_repeats(corpus, 50)]
     assert_rows(jobs.repeated_passages(spark, corpus_dir).drop("spans"), expected)

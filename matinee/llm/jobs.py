@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm.chat_windows import Budget, format_chats, read_conversations
-from matinee.llm.credentials import DETECTORS, Ownership, scan_secrets
+from matinee.llm.credentials import DETECTORS, VERDICTS, Ownership, scan_secrets
 from matinee.llm.decontamination import flag_contaminated
 from matinee.llm.documents import SPACES, read_benchmark, read_documents
 from matinee.llm.encoding import encode_texts
@@ -117,7 +117,7 @@ def secret_findings(
         *(count("kind", kind) for kind in certain_kinds),
         F.sha2(listed(those_with("kind", *certain_kinds)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
-        *(count("verdict", verdict) for verdict in ("live", "shared", "example", "placeholder")),
+        *(count("verdict", verdict) for verdict in VERDICTS),
     )
 
 

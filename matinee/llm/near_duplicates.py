@@ -8,6 +8,8 @@ Documents that share a band's bucket are candidates, but their pairs are never w
 3. That leaves the buckets whose documents are in different cells and still in different groups.
    Documents with too many shingles of their own to match anything are ruled out by counting. The
    rest meet in *tiles* of two cells, and only where their groups differ.
+4. Linked sets also share one of their rarest shingles. So a document whose buckets are crowded, as
+   on pages with a common template, looks for its partners under those shingles instead.
 
 So no candidate is passed over, and a family that holds together costs in proportion to its members.
 Only documents that come close to a family without joining it have to be compared with all of it.
@@ -19,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.llm.batches import as_lists, map_texts
@@ -30,6 +32,8 @@ from matinee.llm.union_find import find_roots
 from matinee.operators.joins import attach
 from matinee.operators.staging import Staged, materialize, stage
 
+_DESCRIBED = ["set_id", "doc_id", "n_shingles", "family", "component_id"]
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -175,9 +179,13 @@ def _cell(deal: int) -> Column:
 
 def _links_across_cells(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The links between candidates that have neither shared a cell nor ended in one group."""
-    members = _unsettled_members(sets, resemblance)
+    in_bands = stage(_with_rivals(_unsettled_members(sets, resemblance)), columnar=True)
+    if not in_bands.n_rows:
+        return sets.select("doc_id", "component_id").limit(0)
+    in_prefixes = _with_rivals(_rarest_shingles(sets, in_bands.frame, resemblance))
+    members = _with_cheaper_probes(in_bands.frame, in_prefixes)
     # A large group gets cells of its own, since those never have to meet each other.
-    remaining = members.drop("bucket").distinct()
+    remaining = members.select(*_DESCRIBED).distinct()
     loads = remaining.groupBy("component_id").agg(F.sum(resemblance.load).alias("load"))
     own_family = F.when(F.col("load").isNotNull(), F.xxhash64("component_id"))
     regrouped = attach(remaining, loads.where("load > 1"), "component_id", "left").withColumn(
@@ -189,22 +197,30 @@ def _links_across_cells(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
     slices = materialize(
         attach(members, cells, "set_id")
         .groupBy("bucket", "cell")
-        .agg(F.collect_list("set_id").alias("ids"), F.when(lowest == highest, lowest).alias("sole"))
+        .agg(
+            F.collect_list("set_id").alias("ids"),
+            F.collect_list(F.when(F.col("probes"), F.col("set_id"))).alias("probing_ids"),
+            F.bool_or("probes").alias("probes"),
+            F.when(lowest == highest, lowest).alias("sole"),
+        )
     )
-    # Going by way of the bucket's other groups never brings two slices of one group together.
+    # Going by way of the bucket's other groups never brings two slices of one group together, nor
+    # two of which neither probes.
     others = slices.select(
         "bucket",
         F.col("cell").alias("other_cell"),
-        F.struct(F.col("sole").alias("group")).alias("other"),
+        F.struct(F.col("sole").alias("group"), "probes").alias("other"),
     )
     facing = attach(slices, others.drop("other_cell").distinct(), "bucket").where(
         F.coalesce(F.col("sole") != F.col("other.group"), F.lit(True))
+        & (F.col("probes") | F.col("other.probes"))
     )
     tile = F.xxhash64(F.least("cell", "other_cell"), F.greatest("cell", "other_cell"))
+    needed_ids = F.when(F.col("other.probes"), F.col("ids")).otherwise(F.col("probing_ids"))
     seats = (
         attach(facing, others, ["bucket", "other"])
         .groupBy(tile.alias("tile"))
-        .agg(F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids"))
+        .agg(F.array_distinct(F.flatten(F.collect_list(needed_ids))).alias("ids"))
         .select("tile", F.explode("ids").alias("set_id"))
     )
     return _verify(attach(sets, seats, "set_id"), resemblance)
@@ -212,8 +228,7 @@ def _links_across_cells(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 def _unsettled_members(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
     """One row for each set and bucket through which the set might still gain a link."""
-    described = ["set_id", "doc_id", "n_shingles", "family", "component_id"]
-    members = sets.select(*described, "cell", F.explode("buckets").alias("bucket"))
+    members = sets.select(*_DESCRIBED, "cell", F.explode("buckets").alias("bucket"))
     is_mixed = (F.min("cell") < F.max("cell")) & (F.min("component_id") < F.max("component_id"))
     unsettled = (
         members.groupBy("bucket")
@@ -235,8 +250,54 @@ def _unsettled_members(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
     return materialize(
         attach(members, private, "set_id", "left")
         .where(100 * overlap >= resemblance.min_percent * union)
-        .select(*described, "bucket")
+        .select(*_DESCRIBED, "bucket")
+    )
+
+
+def _with_rivals(members: DataFrame) -> DataFrame:
+    """The rows whose bucket has sets of other groups, with the number of those, ``n_rivals``."""
+    groups = members.groupBy("bucket", "component_id").count()
+    sizes = F.sum("count").alias("total"), F.max("count").alias("largest")
+    mixed = groups.groupBy("bucket").agg(*sizes).where("largest < total")
+    rivals = attach(groups, mixed, "bucket").selectExpr(
+        "bucket", "component_id", "total - count AS n_rivals"
+    )
+    return attach(members, rivals, ["bucket", "component_id"])
+
+
+def _rarest_shingles(sets: DataFrame, members: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Each member with so many of its rarest shingles, as ``bucket``, that a partner has one too.
+
+    A partner has at least ``min_percent`` of its shingles, and so one among the rest plus one. Its
+    private shingles come first among those, and need no rows.
+    """
+    chosen = stage(members.select(*_DESCRIBED).distinct())
+    entries = attach(sets.select("set_id", "shingles"), chosen, "set_id", "left_semi").select(
+        "set_id", F.explode("shingles").alias("shingle")
+    )
+    shared = (
+        attach(entries, entries.groupBy("shingle").count().where("count > 1"), "shingle")
+        .groupBy("set_id")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared"))
+    )
+    n_needed = F.ceil(F.col("n_shingles") * resemblance.min_percent / 100).cast("int")
+    rarest = F.slice("shared", 1, F.greatest(F.size("shared") - n_needed + 1, F.lit(0)))
+    rows = chosen.frame.join(shared, "set_id").withColumn("bucket", F.explode(rarest))
+    return materialize(rows.drop("shared"), columnar=True)
+
+
+def _with_cheaper_probes(in_bands: DataFrame, in_prefixes: DataFrame) -> DataFrame:
+    """Both kinds of buckets together. A set ``probes`` the kind in which it has fewer rivals.
+
+    Either kind leads to all of a set's partners, so one that lacks rivals in either drops out.
+    """
+    is_band, n_rivals, of_set = F.col("is_band"), F.col("n_rivals"), Window.partitionBy("set_id")
+    by_bands, by_prefix = (F.sum(F.when(k, n_rivals)).over(of_set) for k in (is_band, ~is_band))
+    both = in_bands.withColumn("is_band", F.lit(True)).unionByName(
+        in_prefixes.withColumn("is_band", F.lit(False))
     )
+    chosen = both.withColumn("probes", is_band == (by_bands <= by_prefix))
+    return materialize(chosen.dropna(subset="probes"), columnar=True)
 
 
 def _verify(seated: DataFrame, resemblance: Resemblance) -> DataFrame:

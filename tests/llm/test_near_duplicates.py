@@ -98,3 +98,23 @@ def test_one_row_of_each_group_stays_with_all_its_columns(any_session):
 
 def test_the_job_equals_all_pairs(spark, corpus_dir, corpus):
     assert_rows(jobs.near_duplicate_groups(spark, corpus_dir), brute_force.near_duplicates(corpus))
+
+
+def test_pages_of_one_template_meet_only_those_that_share_a_rare_paragraph(spark, monkeypatch):
+    n_shipped, verify, template = [], near_duplicates._verify, prose(250, -1)
+
+    def counting(seated, resemblance):
+        n_shipped.append(seated.count())
+        return verify(seated, resemblance)
+
+    def page(paragraphs) -> str:
+        return " ".join([template, *(prose(30, number) for number in paragraphs)])
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    # Each paragraph is on two pages. A few further pages have three of another's, which links them.
+    rows = [(i, page(200 * k + (i + k * (i // 200)) % 200 for k in range(4))) for i in range(400)]
+    rows += [(400 + i, page([i, 200 + i, 400 + i, 700 + i])) for i in range(20)]
+    expected = brute_force.near_duplicates(rows)
+    assert sum(not kept for *_, kept in expected) == 20
+    assert_rows(group_near_duplicates(table(spark, rows), Resemblance(tile_documents=16)), expected)
+    assert sum(n_shipped) < 7 * len(rows)

@@ -2,8 +2,13 @@
 
 A *seed* hashes the words that a fixed mask picks from a short stretch and ignores the others, so it
 survives substitutions there. Seeds of the corpus are joined with those of the benchmark, and the
-two texts are then compared word by word around each hit. An item that is too short for any mask has
+two texts are then compared word by word around each hit. An item that has to be there in full has
 one seed instead, the hash of all its words.
+
+A seed that the benchmark has in several places, as in an instruction that opens every item, doesn't
+lead to all of them. The items' words around it are sorted into *classes*, one for each way of
+agreeing in enough words, and a text is compared with the first member of the classes that it is in.
+So the work for a text depends on its own length, and not on how many items share a passage.
 """
 
 from dataclasses import dataclass
@@ -54,14 +59,19 @@ class Overlap:
             if not any(placement.isdisjoint(changed) for placement in placements):
                 raise ValueError(f"The masks miss overlaps with substitutions at {changed}.")
 
+    @property
+    def enough(self) -> int:
+        """How many words of a window have to agree."""
+        return self.window - self.substitutions
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """One row for each overlap of a document with a benchmark item (``item_id``, ``text``).
 
     The columns are ``doc_id``, ``item_id``, the first word of the overlap in either text
     (``doc_start``, ``item_start``, from 0), its ``n_words``, and how many of them agree,
-    ``n_equal``, and whether the item ``is_slight``. Items with the same words are reported under
-    the smallest of their ids.
+    ``n_equal``, and whether the item ``is_slight``. Words that several items share, be it a passage
+    or all of them, are reported under the smallest of their ids.
     """
     return findings_by_id(docs, _leaks_by_text(docs, benchmark, overlap)).where("n_words > 0")
 
@@ -72,9 +82,10 @@ def flag_contaminated(
     """``doc_id``, ``contaminated``, ``n_items`` leaked, and the best overlap's item and size.
 
     ``item_id`` is the item with the most agreeing words, ``n_equal``; the smallest id wins a tie.
-    Slight items count in none of these, but in ``n_slight_items``. Null and empty texts are clean,
-    null and empty items match nothing, and an empty benchmark flags nothing. Only the text decides,
-    so rows with null or repeated ids are judged too.
+    A passage that several items share counts for the first of them. Slight items count in none of
+    these, but in ``n_slight_items``. Null and empty texts are clean, null and empty items match
+    nothing, and an empty benchmark flags nothing. Only the text decides, so rows with null or
+    repeated ids are judged too.
     """
     is_slight, item = F.col("is_slight"), F.col("item_key")
     best = F.min(F.when(~is_slight, F.struct((-F.col("n_equal")).alias("rank"), "item_id")))
@@ -119,7 +130,7 @@ def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> D
         .agg(F.min("item_id").alias("item_id"))
         .withColumn("item_key", F.xxhash64("item_words"))
         .withColumn("is_slight", is_short & has_few_chars)
-        .withColumn("short_length", F.when(is_short & (n_words > 0), n_words)),
+        .withColumn("short_length", F.when(n_words.between(1, overlap.enough - 1), n_words)),
         short_lengths=F.collect_set("short_length"),
     )
     alignments = stage(_alignments(docs, items, overlap))
@@ -135,29 +146,82 @@ def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> D
 
 
 def _alignments(docs: DataFrame, items: Staged, overlap: Overlap) -> DataFrame:
-    """For each text with hits: the items, how far each is shifted, and the words worth a look."""
+    """For each text with hits: the items, how far each is shifted, and the words worth a look.
+
+    A word of the text starts a fixed number of alignments at most, however large the benchmark is.
+    """
     solid_masks = tuple("1" * length for length in sorted(items.totals["short_lengths"]))
-    seeds = _seeds(items.frame, "item_key", F.col("item_words"), overlap.masks)
+    long_items = items.frame.where(F.col("short_length").isNull())
+    seeds = _seeds(long_items, "item_key", F.col("item_words"), overlap.masks)
     for mask in solid_masks:
         short_items = items.frame.where(F.col("short_length") == len(mask))
         seeds = seeds.unionByName(_seeds(short_items, "item_key", F.col("item_words"), (mask,)))
-    index = stage(seeds.where("seed IS NOT NULL").withColumnRenamed("position", "item_position"))
+    sole_place = F.when(F.count("*") == 1, F.min(F.struct("item_key", "position")))
+    index = stage(seeds.where("seed IS NOT NULL").groupBy("seed").agg(sole_place.alias("place")))
     texts = docs.select(text_key(), whole_text())
     probes = _seeds(texts, "text_key", _words(F.col("text")), (*overlap.masks, *solid_masks))
     likely, _ = sift(probes, index.frame, "seed")
-    hits = attach(likely, index, "seed")
-    shift = F.col("position") - F.col("item_position")
+    is_shared = F.col("item_key").isNull()
+    hits = stage(_by_shift(attach(likely, index, "seed")), n_shared=F.count_if(is_shared))
+    placed = hits.frame.where(~is_shared)
+    if hits.totals["n_shared"]:
+        in_items = attach(seeds, index, "seed").where("place IS NULL")
+        in_classes = _class_hits(docs, hits.frame.where(is_shared), items, in_items, overlap)
+        placed = placed.union(_by_shift(in_classes))
+    doc_first = F.greatest(F.min("first_hit") - overlap.window, "shift", F.lit(0))
     alignment = F.struct("item_key", "shift", "doc_first", "doc_end")
     return (
-        hits.groupBy("text_key", "item_key", shift.alias("shift"))
-        .agg(F.min("position").alias("first_hit"), F.max("position").alias("last_hit"))
-        .withColumn("doc_first", F.greatest(F.col("first_hit") - overlap.window, "shift", F.lit(0)))
-        .withColumn("doc_end", F.col("last_hit") + overlap.window)
+        placed.groupBy("text_key", "item_key", "shift")
+        .agg(doc_first.alias("doc_first"), (F.max("last_hit") + overlap.window).alias("doc_end"))
         .groupBy("text_key")
         .agg(F.collect_list(alignment).alias("alignments"))
     )
 
 
+def _by_shift(hits: DataFrame) -> DataFrame:
+    """The first and the last hit of each alignment. Hits without a ``place`` all stay apart."""
+    shift = F.col("position") - F.zeroifnull("place.position")
+    return hits.groupBy("text_key", "place.item_key", shift.alias("shift")).agg(
+        F.min("position").alias("first_hit"), F.max("position").alias("last_hit")
+    )
+
+
+def _class_hits(
+    docs: DataFrame, in_texts: DataFrame, items: Staged, in_items: DataFrame, overlap: Overlap
+) -> DataFrame:
+    """Where texts agree enough with any item around a shared seed, and the first such ``place``."""
+    of_items = in_items.groupBy("item_key").agg(F.collect_set("position").alias("seeded"))
+    members = _classes(of_items.join(items.frame, "item_key"), F.col("item_words"), overlap)
+    seniority = F.struct(F.col("item_id").isNull(), "item_id", "item_key", "position")
+    first_place = F.min_by(F.struct("item_key", "position"), seniority)
+    firsts = stage(members.groupBy("class").agg(first_place.alias("place")))
+    of_texts = in_texts.groupBy("text_key").agg(F.collect_set("first_hit").alias("seeded"))
+    suspects = with_findings(docs.select("doc_id", whole_text()), of_texts, "inner")
+    probes = _classes(suspects, _words(F.col("document.text")), overlap)
+    likely, _ = sift(probes.select("text_key", "position", "class"), firsts.frame, "class")
+    return attach(likely, firsts, "class")
+
+
+def _classes(rows: DataFrame, words: Column, overlap: Overlap) -> DataFrame:
+    """Add the ``class`` of each choice of enough words that can hold one of the ``seeded`` seeds.
+
+    It is a hash of those words and of their distances from the first, which is at ``position``.
+    """
+    reach = overlap.window - min(map(len, overlap.masks))
+    starts = F.transform("seeded", lambda at: F.sequence(F.greatest(at - reach, F.lit(0)), at))
+    choices = combinations(range(1, overlap.window), overlap.enough - 1)
+    listed = ", ".join(f"array({', '.join(map(str, (0, *choice)))})" for choice in choices)
+    position, offsets = F.col("position"), F.col("offsets")
+    picked = [F.get("hashes", position + offsets[rank]) for rank in range(overlap.enough)]
+    return (
+        rows.withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word)))
+        .withColumn("position", F.explode_outer(F.array_distinct(F.flatten(starts))))
+        .withColumn("offsets", F.explode(F.expr(f"array({listed})")))
+        .where(picked[-1].isNotNull())
+        .withColumn("class", F.xxhash64(offsets, *picked))
+    )
+
+
 def _seeds(rows: DataFrame, key: str, words: Column, masks: tuple[str, ...]) -> DataFrame:
     """The ``seed`` of every mask at every ``position``; null where it reaches past the end."""
     hashes, position = F.col("hashes"), F.col("position")
@@ -192,11 +256,10 @@ def _verified(candidates: DataFrame, overlap: Overlap) -> DataFrame:
         (last - first + 1).alias("n_words"),
         (last_rank - first_rank + 1).alias("n_equal"),
     )
-    enough = F.lit(overlap.window - overlap.substitutions)
     # Exploding zero or one rows, unlike a filter, isn't pushed into the nested array functions.
     leak_if_any = F.slice(F.array(leak), 1, F.size(openers))
     return (
-        candidates.withColumn("needed", F.least(F.size("item_words"), enough))
+        candidates.withColumn("needed", F.least(F.size("item_words"), F.lit(overlap.enough)))
         .withColumn("equal", F.array_compact(F.transform(agrees, lambda same, i: F.when(same, i))))
         .withColumn("openers", F.array_compact(F.transform(equal, if_it_opens_a_window)))
         .select("text_key", "item_key", "item_id", F.inline(leak_if_any), "is_slight")

@@ -6,7 +6,7 @@ from itertools import combinations
 import pyarrow.parquet as pq
 import pytest
 
-from matinee.llm import jobs
+from matinee.llm import decontamination, jobs
 from matinee.llm.decontamination import Overlap, drop_contaminated, find_leaks, flag_contaminated
 from tests.comparing import assert_rows
 from tests.llm.brute_force import leaks
@@ -44,6 +44,41 @@ def test_texts_of_few_words_equal_trying_every_alignment(any_session):
     assert_rows(flags.select("doc_id", "n_items", "n_slight_items"), expected)
 
 
+def test_an_instruction_that_all_items_share_is_verified_once_per_document(spark, monkeypatch):
+    instruction, verify, compared = prose(16, 0), decontamination._verified, []
+
+    def counting(candidates, overlap):
+        compared.append(candidates.count())
+        return verify(candidates, overlap)
+
+    monkeypatch.setattr(decontamination, "_verified", counting)
+    own = [" ".join(f"q{i}w{n}" for n in range(15)) for i in range(500)]
+    items = [(i + 1, f"{instruction} {question}") for i, question in enumerate(own)]
+    rows = [(i, f"{prose(20, i + 1)} {instruction} {prose(20, i + 200)}") for i in range(100)]
+    docs = table(spark, [*rows, (100, items[76][1])])
+    flags = flag_contaminated(docs, table(spark, items, ITEMS))
+    expected = [(i, 1, 16) for i in range(100)] + [(100, 77, 31)]
+    assert_rows(flags.select("doc_id", "item_id", "n_equal"), expected)
+    assert compared == [100 + 2]
+
+
+def test_items_with_a_common_opening_equal_trying_every_alignment(any_session):
+    draw, opening = random.Random(1), prose(9, 0)
+
+    def around(text: str, most: int) -> str:
+        before, after = (draw.choices("abcdefgh", k=draw.randrange(most)) for _ in range(2))
+        return " ".join([*before, text, *after])
+
+    items = {i: around(f"{opening} {draw.choice('abcdefgh')}", 5) for i in range(12)}
+    texts = {i: around(substituted(opening, draw.sample(range(9), i % 3)), 7) for i in range(300)}
+    docs = table(any_session, list(texts.items()))
+    found = find_leaks(docs, table(any_session, list(items.items()), ITEMS))
+    pairs = {tuple(row) for row in found.select("doc_id", "item_id").collect()}
+    true = {(i, j) for i, text in texts.items() for j, item in items.items() if leaks(text, item)}
+    assert pairs <= true and {i for i, _ in pairs} == {i for i, _ in true}
+    assert 30 < len({i for i, _ in true}) < 270
+
+
 def test_short_items_leak_in_full_if_they_have_enough_characters(any_session):
     items = [(1, prose(7, 1)), (2, prose(4, 2)), (3, "q" * 20), (4, "q" * 19), (5, "it is so")]
     rows = [(i, f"{prose(i - 1, 50)} {item.upper()}.") for i, item in items]

@@ -139,10 +139,14 @@ class Store:
     def lookup(self, table: Table, wanted: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The present rows whose keys, or whose columns ``on``, occur in ``wanted``.
 
-        Only the parts of the table that can hold them are read, and as long as they are few, as in
+        Only the parts or partitions that can hold them are read, and as long as they are few, as in
         a delivery, nothing of the table is shuffled.
         """
         parts, on = self._state()["outputs"].get(table.name, []), on or table.keys
+        if parts and table.partition_by and (column := table.partition_by[0]) in on:
+            wanted = wanted_keys(wanted, on, partitions=F.collect_set(column))
+            is_near = F.col(column).isin(list(wanted.totals["partitions"]))
+            return matching(self._scan(table, parts).where(is_near), wanted, on)
         if len(parts) > 1 and table.keys and table.keys[0] in on:
             wanted = wanted_keys(wanted, on, parts=F.collect_set(table.part(len(parts))))
             parts = [parts[number] for number in wanted.totals["parts"]]

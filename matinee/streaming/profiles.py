@@ -10,14 +10,13 @@ from matinee.models.factors import FactorModel, project_movies, project_users
 from matinee.operators.cleaning import PAIR, valid_ratings
 from matinee.operators.linalg import NEGLIGIBLE_SHARE, descending_eigenpairs, inner_products, times
 from matinee.operators.matrix import RatingMatrix
-from matinee.operators.merging import overlay
 from matinee.operators.staging import materialize
 from matinee.plans.dataset import Dataset, stack
 from matinee.plans.factors import saved_model
 from matinee.sources.store import Commit, Store, Table
 from matinee.sources.tables import read_table, stream_table
-from matinee.streaming.ratings import record_first_ratings, stored_first_ratings
 from matinee.streaming.runner import drain
+from matinee.streaming.state import changed_histories
 
 TASTE_PROFILES = Table(
     "taste_profiles", "user_id bigint, terms array<string>, weights array<double>", ("user_id",)
@@ -42,13 +41,13 @@ def stream_taste_profiles(
     store = Store.for_job(spark, output_dir, "stream_taste_profiles")
     model = ContentModel.fit(read_table(spark, data_dir, "movies"))
 
-    def rebuild(arrivals: DataFrame, commit: Commit) -> None:
-        before, after = _changed_histories(arrivals, commit)
+    def rebuild(histories: DataFrame, commit: Commit) -> None:
+        before, after = _before_and_after(histories)
         profiles = materialize(model.profiles(after))
         emptied = before.select("user_id").distinct().join(profiles, "user_id", "left_anti")
         commit.upsert(TASTE_PROFILES, profiles, delete=emptied)
 
-    drain(valid_ratings(stream_table(spark, data_dir, "ratings", files_per_batch)), store, rebuild)
+    drain(_histories(spark, data_dir, files_per_batch), store, rebuild)
     return vector_entries(store.read(TASTE_PROFILES), "user_id")
 
 
@@ -78,8 +77,8 @@ def stream_factor_updates(
     saved = saved_model(Dataset(spark, data_dir), models, n_factors)
     anchor, store = FactorModel.load(saved), Store(spark, f"{folder}/{FactorModel.version(saved)}")
 
-    def update(arrivals: DataFrame, commit: Commit) -> None:
-        before, after = map(RatingMatrix, _changed_histories(arrivals, commit))
+    def update(histories: DataFrame, commit: Commit) -> None:
+        before, after = map(RatingMatrix, _before_and_after(histories))
         users = materialize(project_users(after.cells, anchor.movies, anchor.rank))
         added = materialize(project_movies(after.cells, users, anchor.rank))
         terms = [(1, added), (1, store.lookup(MOVIE_SUMS, added))]
@@ -90,7 +89,7 @@ def stream_factor_updates(
         commit.upsert(USER_SUMS, users)
         commit.upsert(MOVIE_SUMS, stack("sign", terms).groupBy("movie_id").agg(factors))
 
-    drain(valid_ratings(stream_table(spark, data_dir, "ratings", files_per_batch)), store, update)
+    drain(_histories(spark, data_dir, files_per_batch), store, update)
     users, movies = store.read(USER_SUMS), store.read(MOVIE_SUMS)
     for_users, for_movies = _to_orthonormal(materialize(movies), anchor)
     sides = [
@@ -100,11 +99,15 @@ def stream_factor_updates(
     return stack("kind", ((kind, rows.toDF("entity_id", "factors")) for kind, rows in sides))
 
 
-def _changed_histories(arrivals: DataFrame, commit: Commit) -> tuple[DataFrame, DataFrame]:
-    """All first ratings of the users that a batch changes, before it and after it."""
-    changes = record_first_ratings(arrivals, commit)
-    before = materialize(stored_first_ratings(commit.store, changes, ["user_id"]))
-    return before, overlay(before, changes, PAIR)
+def _histories(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    """The stream of all first ratings of the users that each batch changes."""
+    ratings = valid_ratings(stream_table(spark, data_dir, "ratings", files_per_batch))
+    return changed_histories(ratings, "rating_id")
+
+
+def _before_and_after(histories: DataFrame) -> tuple[DataFrame, DataFrame]:
+    is_current, cell = F.col("is_current"), [*PAIR, "rating"]
+    return histories.where(~is_current).select(*cell), histories.where(is_current).select(*cell)
 
 
 def _to_orthonormal(movie_sums: DataFrame, anchor: FactorModel) -> tuple[np.ndarray, np.ndarray]:

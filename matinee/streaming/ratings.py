@@ -5,31 +5,21 @@ from pyspark.sql import functions as F
 
 from matinee.functions.times import epoch_seconds, week_start
 from matinee.models import LIST_SIZE
-from matinee.operators.cleaning import (
-    MIN_RATINGS,
-    PAIR,
-    first_ratings,
-    rejection_reason,
-    valid_ratings,
-)
+from matinee.operators.cleaning import MIN_RATINGS, PAIR, rejection_reason, valid_ratings
 from matinee.operators.evaluation import RELEVANT_FROM
 from matinee.operators.merging import add_to_totals, overlay
 from matinee.operators.ranking import top_per_group
-from matinee.operators.staging import materialize
+from matinee.operators.staging import materialize, stage
 from matinee.sources.schemas import SCHEMAS
 from matinee.sources.store import Commit, Store, Table
 from matinee.sources.tables import stream_table
-from matinee.streaming.runner import drain, first_arrivals
+from matinee.streaming.runner import drain
+from matinee.streaming.state import changed_histories, first_arrivals, new_first_ratings
 
 LANDED = Table("ratings", f"{SCHEMAS['ratings']}, rated_date date", partition_by=("rated_date",))
 QUARANTINE = Table("quarantine", f"{SCHEMAS['ratings']}, reason string")
-# Every rating that was its pair's first when it arrived. This is as large as the log, so a batch
-# only appends to it.
-FIRST_RATINGS = Table(
-    "first_ratings",
-    "user_id bigint, movie_id bigint, rating double, rating_id bigint",
-    sort_by=tuple(PAIR),
-)
+# The few first ratings that came after a later one of their pair had been counted.
+CORRECTIONS = Table("corrections", "user_id bigint, movie_id bigint, rating double", tuple(PAIR))
 MOVIE_TOTALS = Table(
     "movie_totals",
     "movie_id bigint, n_submissions bigint, n_raters bigint, stars double",
@@ -45,11 +35,6 @@ WEEKLY_CHARTS = Table(
     "week_start date, rank int, movie_id bigint, n_fans bigint",
     keys=("week_start", "rank"),
 )
-EARLIEST_MOVIES = Table(
-    "earliest_movies",
-    "user_id bigint, earliest array<struct<epoch: bigint, movie_id: bigint>>",
-    keys=("user_id",),
-)
 ELIGIBLE_USERS = Table(
     "eligible_users",
     "user_id bigint, first_epoch bigint, eligible_epoch bigint",
@@ -89,20 +74,22 @@ def stream_movie_stats(
     """
     store = Store.for_job(spark, output_dir, "stream_movie_stats")
 
-    def add_batch(submissions: DataFrame, commit: Commit) -> None:
-        replaced = F.col("replaced_rating")
-        votes = record_first_ratings(submissions, commit).select(
+    def add_batch(news: DataFrame, commit: Commit) -> None:
+        replaced, is_submission = F.col("replaced_rating"), F.col("submission").isNotNull()
+        votes = _with_replaced_ratings(news.where(~is_submission), commit).select(
             "movie_id",
             replaced.isNull().cast("bigint").alias("n_raters"),
-            (F.col("rating") - F.coalesce(replaced, F.lit(0.0))).alias("stars"),
+            (F.col("rating") - F.zeroifnull(replaced)).alias("stars"),
         )
-        counted = submissions.select("movie_id", F.lit(1).alias("n_submissions"))
+        counted = news.where(is_submission).select("movie_id", F.lit(1).alias("n_submissions"))
         increments = counted.unionByName(votes, allowMissingColumns=True)
-        so_far = store.lookup(MOVIE_TOTALS, submissions)
+        so_far = store.lookup(MOVIE_TOTALS, news)
         commit.upsert(MOVIE_TOTALS, add_to_totals(so_far, increments, MOVIE_TOTALS.keys))
 
+    # A stream of updates has one aggregation only, so each row goes in as itself and as its pair.
     ratings = valid_ratings(stream_table(spark, data_dir, "ratings", files_per_batch))
-    drain(first_arrivals(ratings.drop("rated_at")), store, add_batch)
+    twice = ratings.withColumn("submission", F.explode(F.array("rating_id", F.lit(None))))
+    drain(new_first_ratings(twice, [*PAIR, "submission"]), store, add_batch)
     return store.read(MOVIE_TOTALS).select(
         "movie_id",
         "n_submissions",
@@ -154,55 +141,37 @@ def stream_user_eligibility(
     """Detect when each user has rated enough different movies to leave the cold start.
 
     Only a user's earliest ``n_movies`` are remembered: a later one can never matter again, unless
-    it comes back with an earlier time.
+    it comes back with an earlier time. So the ratings of established users write nothing.
     """
     store = Store.for_job(spark, output_dir, "stream_user_eligibility")
 
-    def update_users(arrivals: DataFrame, commit: Commit) -> None:
-        known = store.lookup(EARLIEST_MOVIES, arrivals).select("user_id", F.inline("earliest"))
-        times = arrivals.unionByName(known).groupBy(*PAIR).agg(F.min("epoch").alias("epoch"))
-        users = materialize(
-            top_per_group(times, ["user_id"], ["epoch", "movie_id"], n_movies)
+    def update_users(histories: DataFrame, commit: Commit) -> None:
+        last_needed = F.when(F.count("*") == n_movies, F.max("epoch"))
+        users = (
+            histories.where("is_current")
             .groupBy("user_id")
-            .agg(F.sort_array(F.collect_list(F.struct("epoch", "movie_id"))).alias("earliest"))
-        )
-        eligible = users.where(F.size("earliest") == n_movies).select(
-            "user_id",
-            F.array_min("earliest.epoch").alias("first_epoch"),
-            F.array_max("earliest.epoch").alias("eligible_epoch"),
+            .agg(F.min("epoch").alias("first_epoch"), last_needed.alias("eligible_epoch"))
         )
-        commit.upsert(EARLIEST_MOVIES, users)
-        commit.upsert(ELIGIBLE_USERS, eligible)
+        commit.upsert(ELIGIBLE_USERS, users.dropna(subset="eligible_epoch"))
 
     timed = (
         valid_ratings(stream_table(spark, data_dir, "ratings", files_per_batch))
         .where(F.col("rated_at").isNotNull())
-        .select(*PAIR, epoch_seconds(F.col("rated_at")).alias("epoch"))
+        .withColumn("epoch", epoch_seconds(F.col("rated_at")))
     )
-    drain(timed, store, update_users)
+    drain(changed_histories(timed, "epoch", keep=n_movies), store, update_users)
     return store.read(ELIGIBLE_USERS)
 
 
-def record_first_ratings(arrivals: DataFrame, commit: Commit) -> DataFrame:
-    """Store and return the arrivals that are now their pair's first rating.
+def _with_replaced_ratings(firsts: DataFrame, commit: Commit) -> DataFrame:
+    """Add the ``replaced_rating`` that each of ``new_first_ratings`` displaces, if any.
 
-    Where a lower id came late, ``replaced_rating`` holds the value that it displaces.
+    That is the pair's original one, unless it has been corrected before.
     """
-    stored = stored_first_ratings(commit.store, arrivals, PAIR)
-    changes = materialize(
-        _firsts(arrivals)
-        .join(stored.toDF(*PAIR, "replaced_rating", "replaced_id"), PAIR, "left")
-        .where(F.col("replaced_id").isNull() | (F.col("rating_id") < F.col("replaced_id")))
-        .drop("replaced_id")
-    )
-    commit.append(FIRST_RATINGS, changes.drop("replaced_rating"))
-    return changes
-
-
-def stored_first_ratings(store: Store, wanted: DataFrame, on: list[str]) -> DataFrame:
-    """The first ratings so far whose columns ``on`` occur in ``wanted``."""
-    return _firsts(store.lookup(FIRST_RATINGS, wanted, on))
-
-
-def _firsts(ratings: DataFrame) -> DataFrame:
-    return first_ratings(ratings, F.min("rating_id").alias("rating_id"))
+    late = stage(firsts.dropna(subset="original_rating").select(*PAIR, "rating"))
+    if not late.n_rows:
+        return firsts.withColumn("replaced_rating", F.col("original_rating"))
+    corrected = commit.store.lookup(CORRECTIONS, late.frame).toDF(*PAIR, "corrected_rating")
+    commit.upsert(CORRECTIONS, late.frame)
+    replaced = F.coalesce("corrected_rating", "original_rating")
+    return firsts.join(corrected, PAIR, "left").withColumn("replaced_rating", replaced)

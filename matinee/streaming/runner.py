@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matinee.operators.staging import materialize
 from matinee.session import settings
@@ -20,21 +19,6 @@ _STATE_ON_DISK = {
 }
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first comes.
-
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregation merges copies
-    before the shuffle, and a row is new if all its copies so far bear the same batch's time.
-    """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-
-
 def drain(
     stream: DataFrame, store: Store, apply_batch: Callable[[DataFrame, Commit], None]
 ) -> None:

@@ -1,10 +1,10 @@
 """Streaming jobs around serving: answering requests, and following up on lists and scores."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.numeric import is_finite
-from matinee.functions.times import seconds_between
+from matinee.functions.times import epoch_seconds, seconds_between
 from matinee.models import LIST_SIZE
 from matinee.models.factors import FactorModel
 from matinee.operators.asof import next_event
@@ -18,7 +18,10 @@ from matinee.plans.factors import saved_model
 from matinee.sources.schemas import SCHEMAS
 from matinee.sources.store import Commit, Store, Table
 from matinee.sources.tables import read_table, stream_table
-from matinee.streaming.runner import drain, first_arrivals
+from matinee.streaming.runner import drain
+from matinee.streaming.state import first_arrivals
+
+_DAY = 24 * 3600
 
 ANSWERS = Table(
     "answers", "request_id bigint, rank int, user_id bigint, movie_id bigint, score double"
@@ -26,8 +29,9 @@ ANSWERS = Table(
 UNANSWERED = Table("unanswered", f"{SCHEMAS['rec_requests']}, reason string")
 
 _SLOT = "list_id bigint, slot int, ranker string, user_id bigint, movie_id bigint"
-SHOWN_SLOTS = Table("shown_slots", f"{_SLOT}, served_at timestamp_ntz", sort_by=tuple(PAIR))
-TIMED_RATINGS = Table("timed_ratings", SCHEMAS["ratings"], sort_by=tuple(PAIR))
+_BY_WEEK = {"partition_by": ("week",), "sort_by": ("week", *PAIR)}
+SHOWN_SLOTS = Table("shown_slots", f"{_SLOT}, served_at timestamp_ntz, week bigint", **_BY_WEEK)
+TIMED_RATINGS = Table("timed_ratings", f"{SCHEMAS['ratings']}, week bigint", **_BY_WEEK)
 MATCHES = Table(
     "matches",
     f"{_SLOT}, rating_id bigint, rating double, lag_seconds bigint",
@@ -94,13 +98,14 @@ def stream_list_feedback(
     """Match each shown movie with the user's first rating of it in the days that follow.
 
     A list and its answer may arrive in either order, so both are kept, and each batch matches the
-    pairs of user and movie that it touches again. A repeated row therefore changes nothing.
+    pairs of user and movie that it touches again. A repeated row therefore changes nothing. Both
+    are kept by week, and a batch only reads the weeks near its own rows, however late those are.
     """
-    store = Store.for_job(spark, output_dir, "stream_list_feedback")
+    store, wait = Store.for_job(spark, output_dir, "stream_list_feedback"), within_days * _DAY
     slots = read_table(spark, data_dir, "served_slots").dropna()
     lists = stream_table(spark, data_dir, "served_lists", files_per_batch).dropna(subset="user_id")
     submitted = stream_table(spark, data_dir, "ratings", files_per_batch)
-    ratings = valid_ratings(submitted).dropna(subset="rated_at")
+    ratings, on = valid_ratings(submitted).dropna(subset="rated_at"), [*PAIR, "week"]
 
     def match(batch: DataFrame, commit: Commit) -> None:
         new_lists = batch.dropna(subset="list_id").select(*lists.columns).distinct()
@@ -108,19 +113,20 @@ def stream_list_feedback(
         new_slots = materialize(attach(their_slots, new_lists, "list_id"))
         arrived = batch.dropna(subset="rating_id").select(*ratings.columns)
         new_ratings = materialize(arrived.distinct())
-        touched = new_slots.select(*PAIR).union(new_ratings.select(*PAIR))
-        shown = store.lookup(SHOWN_SLOTS, touched, on=PAIR).unionByName(new_slots)
+        answered = store.lookup(SHOWN_SLOTS, _weeks_near(new_ratings, "rated_at", -wait), on)
+        shown = materialize(answered.drop("week").unionByName(new_slots).distinct())
+        answers = store.lookup(TIMED_RATINGS, _weeks_near(shown, "served_at", wait), on)
         matches = next_event(
-            materialize(shown.distinct()),
-            store.lookup(TIMED_RATINGS, touched, on=PAIR).unionByName(new_ratings),
+            shown,
+            answers.drop("week").unionByName(new_ratings),
             keys=PAIR,
             start="served_at",
             event=["rated_at", "rating_id", "rating"],
-            within_seconds=within_days * 24 * 3600,
+            within_seconds=wait,
         )
         lag = seconds_between(F.col("served_at"), F.col("rated_at"))
-        commit.append(SHOWN_SLOTS, new_slots)
-        commit.append(TIMED_RATINGS, new_ratings)
+        commit.append(SHOWN_SLOTS, new_slots.withColumn("week", _week("served_at")))
+        commit.append(TIMED_RATINGS, new_ratings.withColumn("week", _week("rated_at")))
         commit.upsert(MATCHES, matches.withColumn("lag_seconds", lag).drop("served_at", "rated_at"))
 
     drain(lists.unionByName(ratings, allowMissingColumns=True), store, match)
@@ -162,3 +168,14 @@ def stream_error_monitor(
         F.sqrt(F.col("squared") / F.col("n_evaluated")).alias("rmse"),
         (F.col("absolute") / F.col("n_evaluated")).alias("mae"),
     )
+
+
+def _week(time: str, later_by: int = 0) -> Column:
+    """The number of the week in which a time falls, or a time some seconds later."""
+    return F.floor((epoch_seconds(F.col(time)) + later_by) / (7 * _DAY))
+
+
+def _weeks_near(rows: DataFrame, time: str, seconds: int) -> DataFrame:
+    """Each row's pair with every ``week`` between its time and so many seconds later or earlier."""
+    weeks = F.sequence(_week(time), _week(time, seconds))
+    return rows.select(*PAIR, F.explode(weeks).alias("week"))

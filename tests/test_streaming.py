@@ -1,5 +1,7 @@
 """Streams give the same tables however rows arrive, and whenever a run stops."""
 
+from datetime import timedelta
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -76,6 +78,45 @@ def test_a_late_first_rating_can_take_a_profile_away(spark, tmp_path):
     assert_rows(profiles.stream_taste_profiles(spark, folder, output), [])
 
 
+def test_a_first_rating_can_be_corrected_again_and_again(spark, tmp_path):
+    steady = (20, 2, 1, 3.0, None)
+    deliveries = [[(9, 1, 1, 5.0, None), steady], [(7, 1, 1, 1.0, None), (8, 1, 1, 4.0, None)]]
+    for rows in [*deliveries, [(3, 1, 1, 2.0, None), steady, *deliveries[1]]]:
+        folder = write_tables(tmp_path / "data", ratings=rows)
+        stats = ratings.stream_movie_stats(spark, folder, str(tmp_path / "out"))
+    assert_rows(stats, [(1, 5, 2, 2.5, True)])
+    assert_rows(Store(spark, str(tmp_path / "out")).read(ratings.CORRECTIONS), [(1, 1, 2.0)])
+
+
+def test_later_ratings_of_an_eligible_user_write_nothing(spark, tmp_path):
+    rows = [(day, 1, day, 4.0, START + timedelta(days=day)) for day in range(9)]
+    store, written = Store(spark, str(tmp_path / "out")), []
+    for delivery in (rows[1:6], rows[1:], rows[:1]):
+        folder = write_tables(tmp_path / "data", ratings=delivery)
+        users = ratings.stream_user_eligibility(spark, folder, store.path)
+        written.append(store.folders(ratings.ELIGIBLE_USERS.name))
+    assert written[0] == written[1] != written[2]
+    assert_matches_sql(users, folder, ratings_sql.STREAM_USER_ELIGIBILITY)
+
+
+def test_feedback_reads_only_the_weeks_near_a_delivery(spark, tmp_path):
+    output, later = tmp_path / "out", START + timedelta(days=100)
+    folder = write_tables(
+        tmp_path / "data",
+        served_lists=[(1, "chart", 1, START), (2, "chart", 1, later)],
+        served_slots=[(1, 1, 1), (2, 1, 1)],
+        ratings=[(1, 1, 1, 4.0, START + timedelta(days=1))],
+    )
+    serving.stream_list_feedback(spark, folder, str(output))
+    for table in (serving.SHOWN_SLOTS, serving.TIMED_RATINGS):
+        # The first week's files are ruined on purpose, so that opening one fails the job.
+        for file in min(output.glob(f"{table.name}/*/week=*")).glob("*.parquet"):
+            file.write_bytes(b"ruined")
+    write_tables(tmp_path / "data", ratings=[(2, 1, 1, 5.0, later + timedelta(days=6))])
+    matches = serving.stream_list_feedback(spark, folder, str(output))
+    assert_rows(matches.select("list_id", "rating_id"), [(1, 1), (2, 2)])
+
+
 def test_requests_are_answered_once_or_set_aside_with_a_reason(spark, tmp_path):
     def request(number: int, user: int | None, size: int) -> tuple:
         return number, user, size, None, None, START

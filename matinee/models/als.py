@@ -18,16 +18,19 @@ from matinee.functions.numeric import TIE_SCALE, clip_prediction, tie_key
 from matinee.functions.vectors import dot, norm, scaled
 from matinee.models import LIST_SIZE
 from matinee.models.biases import BiasModel
+from matinee.operators.angles import ProductBounds
 from matinee.operators.arrays import as_matrix, as_vectors, flat, locate
 from matinee.operators.cleaning import PAIR
 from matinee.operators.joins import attach
 from matinee.operators.linalg import inner_products
 from matinee.operators.matrix import RatingMatrix
+from matinee.operators.pruning import top_by_bounds
 from matinee.operators.splitting import SEED
 from matinee.operators.staging import Staged, materialize, stage
-from matinee.operators.tiles import CandidateBlocks
 from matinee.sources.tables import small_table
 
+_TINY_NORM = 1e-150
+
 
 @dataclass(frozen=True)
 class AlternatingFit:
@@ -115,18 +118,31 @@ def recommend_from_activity(
         schema = "user_id bigint, rank int, movie_id bigint, score double"
         return small_table(matrix.rows.sparkSession, [], schema)
     users, movies = fit.factorize(matrix.cells.withColumn("value", F.lit(1.0)))
+    lists = best_unrated(matrix.histories.join(users, "user_id"), movies.frame, n)
+    return lists.withColumn("score", tie_key(F.col("score")) / TIE_SCALE)
 
-    def scorer(block: pa.RecordBatch):
-        movie_ids, factors = flat(block["movie_id"]), as_matrix(block["factors"])
+
+def best_unrated(users: DataFrame, movies: DataFrame, n: int) -> DataFrame:
+    """The ``n`` movies outside each user's ``movie_ids`` with the largest product of ``factors``.
+
+    Movies whose factors point elsewhere, or are too short to enter a list, are never scored. The
+    lower id wins a tie, so the search, which prefers the higher, gets the ids' complements.
+    """
+
+    def scorer(cell: pa.RecordBatch):
+        codes, factors = flat(cell["code"]), as_matrix(cell["vector"])
 
         def score(slab: pa.RecordBatch) -> np.ndarray:
-            scores = as_matrix(slab["factors"]) @ factors.T
-            scores[locate(movie_ids, slab["movie_ids"])] = np.nan
+            scores = as_matrix(slab["vector"]) @ factors.T
+            scores[locate(codes, slab["rated"])] = np.nan
             return scores
 
         return score
 
-    queries = matrix.histories.select("user_id", "movie_ids").join(users, "user_id")
-    blocks = CandidateBlocks.of(movies, "movie_id")
-    lists = blocks.top(queries, "user_id", scorer, n, high_ids_first=False)
-    return lists.withColumn("score", tie_key(F.col("score")) / TIE_SCALE)
+    length = F.greatest(norm("factors"), F.lit(_TINY_NORM))
+    vector = F.col("factors").alias("vector"), length.alias("norm")
+    rated = F.transform("movie_ids", lambda movie_id: F.bitwise_not(movie_id)).alias("rated")
+    candidates = movies.select(F.bitwise_not("movie_id").alias("code"), *vector)
+    queries = users.select("user_id", rated, *vector)
+    lists = top_by_bounds(candidates, "code", queries, "user_id", scorer, ProductBounds(), n)
+    return lists.select("user_id", "rank", F.bitwise_not("code").alias("movie_id"), "score")

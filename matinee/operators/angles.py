@@ -99,9 +99,28 @@ class AngularBounds:
         return lambda queries: np.cos(np.clip(_angles(to_axes(queries)) - spreads, 0, np.pi / 2))
 
 
+class ProductBounds(AngularBounds):
+    """The ``CellBounds`` of inner products: the bound on the cosine times the two lengths.
+
+    A vector of zeros takes part if it is given a tiny ``norm``.
+    """
+
+    summary = AngularBounds.summary | {"longest": pa.float64()}
+
+    def summarize(self, cell: pa.RecordBatch) -> dict:
+        """A cell's cone, and the length of its longest vector."""
+        return AngularBounds.summarize(self, cell) | {"longest": flat(cell["norm"]).max()}
+
+    def bounder(self, summaries: pa.RecordBatch):
+        """What the longest vector of a cell would score if it were also the nearest."""
+        cosines, longest = AngularBounds.bounder(self, summaries), flat(summaries["longest"])
+        return lambda queries: cosines(queries) * np.outer(flat(queries["norm"]), longest)
+
+
 def _directions(units: np.ndarray, n: int) -> np.ndarray:
     """Up to ``n`` typical directions: spherical k-means, from starts that are far apart."""
-    starts, nearness = [0], units @ units[0]
+    # A vector of zeros is near nothing, and would otherwise be taken as a start again and again.
+    starts, nearness = [0], np.where(units.any(axis=1), units @ units[0], np.inf)
     while len(starts) < min(n, len(units)):
         starts.append(nearness.argmin())
         np.maximum(nearness, units @ units[starts[-1]], out=nearness)

@@ -5,6 +5,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
+from matinee.models.als import best_unrated
 from matinee.models.content import ContentModel
 from matinee.operators.angles import AngularBounds, vector_scorer
 from matinee.operators.arrays import as_lists, as_vectors
@@ -31,6 +32,7 @@ def sparse_rows(matrix: np.ndarray) -> dict:
         "terms": as_lists(pa.array(np.nonzero(matrix)[1]).cast(pa.string()), counts),
         "weights": as_lists(matrix[matrix > 0], counts),
         "heading": matrix.argmax(axis=1),
+        "n_ahead": np.arange(len(matrix))[::-1],
     }
 
 
@@ -117,6 +119,25 @@ def test_most_blocks_of_clustered_vectors_are_skipped(spark, visits):
     assert n_blocks >= 12 and sum(visit.n_queries for visit in visits) < 0.25 * 1200 * n_blocks
 
 
+def test_the_largest_products_are_found_in_few_blocks_with_ties_and_zeros(spark, visits):
+    movies, users = clustered(12, 100, 16), clustered(12, 20, 16)[::-1] / 400
+    movies[5], movies[600:660], users[0] = 0, movies[:60], 0
+    rated = [np.argsort(-scores)[::2][:3] for scores in users @ movies.T]
+    tables = (
+        {"user_id": range(240), "movie_ids": rated, "factors": as_vectors(users)},
+        {"movie_id": range(1200), "factors": as_vectors(movies)},
+    )
+    with settings(spark, {TILE_SIZE_SETTING: "16k"}):
+        found = best_unrated(*(spark.createDataFrame(pa.table(each)) for each in tables), 5)
+    expected = []
+    for user, scores in enumerate(users @ movies.T):
+        scores[rated[user]] = np.nan
+        expected += [(user, *best) for best in ranked(range(1200), scores, 5, high_ids_first=False)]
+    assert_rows(found, expected)
+    n_blocks = visits[0].n_blocks
+    assert n_blocks >= 10 and sum(visit.n_queries for visit in visits) < 0.3 * 240 * n_blocks
+
+
 def test_odd_vectors_of_several_sizes_in_many_blocks(cramped):
     rows = sample_tables()["embeddings"]
     vectors = {key: np.array(vector or [], float) for key, vector in rows}

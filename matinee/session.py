@@ -23,6 +23,8 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # A task holds several copies of an Arrow batch outside the JVM's heap.
+        "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
         # A job runs hundreds of small plans. These settings let their compiled code be reused.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.codegen.useIdInClassName": "false",

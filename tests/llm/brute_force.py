@@ -42,6 +42,24 @@ def basic_measures(text: str | None) -> tuple[int, int, int, int, int]:
     return len(found), sum(map(len, found)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def posteriors(ballots: list[list[int]], n_steps: int = 500) -> list[float]:
+    """Each text's chance of being good, by expectation-maximization one text at a time."""
+    chances = [0.9 * 0.3 ** votes.count(-1) for votes in ballots]
+    for _ in range(n_steps):
+        joint = []
+        for truth, weights in ((1, chances), (-1, [1 - chance for chance in chances])):
+            accuracies = []
+            for votes in zip(*ballots):
+                right = sum(weight for weight, vote in zip(weights, votes) if vote == truth)
+                cast = sum(weight for weight, vote in zip(weights, votes) if vote)
+                accuracies.append((right + 8) / (cast + 10))
+            share = (sum(weights) + 1) / (len(ballots) + 2)
+            odds = [{truth: accuracy, -truth: 1 - accuracy, 0: 1} for accuracy in accuracies]
+            joint.append([share * math.prod(map(dict.get, odds, votes)) for votes in ballots])
+        chances = [good / (good + bad) for good, bad in zip(*joint)]
+    return chances
+
+
 def shingles(text: str | None) -> frozenset:
     lowered = words((text or "").encode().lower().decode())
     return frozenset(windows(lowered, min(5, len(lowered))) if lowered else ())

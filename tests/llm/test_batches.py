@@ -3,7 +3,7 @@
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-from matinee.llm.batches import BATCH_BYTES, filter_texts
+from matinee.llm.batches import BATCH_BYTES, BATCH_SIZE_SETTING, filter_texts, map_batches
 from tests.comparing import assert_rows, plan_of
 from tests.llm.made_up import with_clashing_columns
 
@@ -19,3 +19,13 @@ def test_a_filter_keeps_whole_rows_in_one_pass_over_small_batches(spark):
     kept = filter_texts(docs, is_kept)
     assert kept.dtypes == docs.dtypes and "Exchange" not in plan_of(kept)
     assert_rows(kept.select("id"), [(i,) for i in range(1, 200)])
+
+
+def test_a_session_gets_small_batches_unless_it_has_chosen_their_size(spark):
+    session = spark.newSession()
+    session.conf.set(BATCH_SIZE_SETTING, "9m")
+    map_batches(session.range(1), iter, "id bigint")
+    assert session.conf.get(BATCH_SIZE_SETTING) == "9m"
+    session.conf.unset(BATCH_SIZE_SETTING)
+    map_batches(session.range(1), iter, "id bigint")
+    assert session.conf.get(BATCH_SIZE_SETTING) == str(BATCH_BYTES)

@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.llm import jobs
-from matinee.llm.quality import LabelModel, Rule, judge_quality
+from matinee.llm.quality import LabelModel, Rule, cast_votes, judge_quality
 from tests.comparing import assert_rows
-from tests.llm.brute_force import basic_measures
+from tests.llm.brute_force import basic_measures, posteriors
 from tests.llm.made_up import ODD_ROWS, prose, table, with_clashing_columns
 
 BASICS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -48,6 +48,19 @@ def test_accuracies_are_recovered_from_votes_alone_despite_a_flood_of_copies(spa
     assert np.mean(is_kept == (truth == 1)) > 0.94 > 0.7 > np.mean(all_pass == (truth == 1))
 
 
+def test_verdicts_equal_expectation_maximization_in_plain_python(spark, corpus):
+    rows = corpus[:200] + corpus[:20]
+    docs = table(spark, rows)
+    votes = dict(cast_votes(docs).select("doc_id", "votes").collect())
+    ballots = {text: votes[doc_id] for doc_id, text in rows}
+    quality, expected = dict(zip(ballots, posteriors(list(ballots.values())))), []
+    for doc_id, text in rows:
+        n_words, *_, n_repeated = basic_measures(text)
+        is_kept = n_words >= 20 and 100 * n_repeated <= 30 * n_words and quality[text] >= 0.5
+        expected.append((doc_id, is_kept, quality[text]))
+    assert_rows(judge_quality(docs).select("doc_id", "kept", "quality"), expected, tolerance=1e-5)
+
+
 def test_a_rule_votes_in_either_direction_and_abstains_between(spark):
     values = table(spark, [(0.0,), (1.0,), (1.5,), (2.0,), (None,)], "x double")
     votes = values.select("x", Rule("low", "x", 1, 2).vote(), Rule("high", "x", 2, 1).vote())

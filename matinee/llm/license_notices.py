@@ -1,5 +1,20 @@
 """The wordings that the licence classifier learns from, and compares its findings with."""
 
+# The notices that all GNU licences share, with a gap for the licence's name.
+_GNU_SENTENCES = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of "
+    "the {} as published by the Free Software Foundation",
+    "You should have received a copy of the {}",
+    "May be redistributed under the terms of the {}",
+    "Licensed under the {}, version 3",
+    "Licensed under the {}, version 2",
+)
+
+
+def _gnu_notices(*names: str) -> list[str]:
+    return [sentence.format(name) for name in names for sentence in _GNU_SENTENCES]
+
+
 # The customary notices, titles and names of common licences, by family.
 _SENTENCES = {
     "apache": (
@@ -13,6 +28,7 @@ _SENTENCES = {
     "bsd": (
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",
+        "Redistribution and use in source and binary forms are permitted provided that",
         "Use of this source code is governed by a BSD-style license",
         "Licensed under the BSD 3-Clause License",
         "Released under the BSD 2-Clause License",
@@ -20,6 +36,7 @@ _SENTENCES = {
     ),
     "cc-by": (
         "This work is licensed under a Creative Commons Attribution 4.0 International License",
+        "Provided under a Creative Commons Attribution 3.0 Unported License",
         "Licensed under CC BY 4.0",
     ),
     "cc-by-nc": (
@@ -40,31 +57,23 @@ _SENTENCES = {
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 "
         "International License",
         "Text is available under the Creative Commons Attribution-ShareAlike License",
+        "Creative Commons Attribution-ShareAlike 4.0 International Public License",
+        "Creative Commons Attribution-ShareAlike 3.0 Unported",
         "Licensed under CC BY-SA 4.0",
     ),
     "gpl": (
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU General Public License as published by the Free Software Foundation",
-        "You should have received a copy of the GNU General Public License along with this program",
-        "Licensed under the GNU General Public License, version 3",
-        "Licensed under the GNU General Public License, version 2",
+        *_gnu_notices("GNU General Public License"),
         "Released under the GNU GPL",
         "GNU General Public License Version 3, 29 June 2007",
     ),
     "agpl": (
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU Affero General Public License as published by the Free Software Foundation",
-        "Licensed under the GNU Affero General Public License, version 3",
+        *_gnu_notices("GNU Affero General Public License"),
         "Released under the GNU AGPL",
-        "You should have received a copy of the GNU Affero General Public License",
         "GNU Affero General Public License Version 3, 19 November 2007",
     ),
     "lgpl": (
-        "This library is free software; you can redistribute it and/or modify it under the terms "
-        "of the GNU Lesser General Public License as published by the Free Software Foundation",
-        "Licensed under the GNU Lesser General Public License, version 3",
+        *_gnu_notices("GNU Lesser General Public License", "GNU Library General Public License"),
         "Released under the GNU LGPL",
-        "You should have received a copy of the GNU Lesser General Public License",
         "GNU Lesser General Public License Version 3, 29 June 2007",
     ),
     "mit": (
@@ -76,6 +85,7 @@ _SENTENCES = {
     ),
     "mpl": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1",
         "Licensed under the Mozilla Public License 2.0",
     ),
     "proprietary": (
@@ -86,7 +96,13 @@ _SENTENCES = {
     "public-domain": (
         "This is free and unencumbered software released into the public domain",
         "This work is dedicated to the public domain under CC0 1.0",
+        "Dedicated all copyright and related and neighboring rights to the public domain worldwide",
         "Licensed under CC0 1.0 Universal",
+        "This file is in the public domain",
+        "This code is in the public domain",
+        "Hereby placed in the public domain",
+        "Has been put into the public domain",
+        "Public domain, not copyrighted",
     ),
 }
 
@@ -113,7 +129,7 @@ NOTICES = {
     for family, sentences in _SENTENCES.items()
 }
 
-# Ways to name a licence. With a random word as its name, each is an example of an unknown one.
+# Ways to name or grant a licence. With a random word in its gap, each stands for an unknown one.
 OTHER_NOTICES = (
     "Licensed under the {} License, Version 2.0",
     "Licensed under the {} License",
@@ -123,6 +139,11 @@ OTHER_NOTICES = (
     "Distributed under the terms of the {} software license",
     "Use of this source code is governed by the {} license agreement",
     "SPDX-License-Identifier: {}",
+    "Permission to use, copy, modify, and distribute this {} for any purpose is hereby granted",
+    "Permission is granted to anyone to use this {} for any purpose",
+    "Permission is granted to copy, distribute and/or modify this {}",
+    "{} gives unlimited permission to copy, distribute and modify it",
+    "You may redistribute it under the same terms as {} itself",
 )
 
 # Made-up sentences that use the same words without granting or reserving anything.
@@ -142,6 +163,7 @@ LOOKALIKES = (
     "The creative director spoke in the House of Commons",
     "This file was made by the GNU compiler, version 3, on BSD",
     "The domain was registered by a public library",
+    "Details of the scandal were already in the public domain",
 )
 
 # Stock clauses from the bodies of licences, which don't tell whose body they are.

@@ -9,9 +9,10 @@ enough and the paragraph has most of the wording of one of its templates.
 
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ UNKNOWN, PROPRIETARY = "unknown", "proprietary"
 
 _NGRAM_WIDTHS = (1, 2, 3)
 _SHORTEST_FRAGMENT = 6
+# The clauses of any licence sound like grants, so one without a known name must be nearly whole.
+_UNNAMED_MATCH = 0.8
 _PARAGRAPH_BREAK = re.compile(r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|(?=[^\w\n]*+\n))")
 _LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights reserved|permi(ssion|tted)|public domain|prohibited"
 _DENIAL = re.compile(
@@ -37,7 +40,9 @@ _DENIAL = re.compile(
     r"(?:(?!\bbut\b|[.;!?](?!\w))[\s\S])*"
 )
 _TAGGED_CHOICE = re.compile(r"(?i:(?:SPDX-)?License(?:-Identifier)?:)(?=.*? (?:OR|AND) ).*")
-_COPYRIGHT_LINE = re.compile(r"(?i)(?:copyright|©|\(c\)).*\s*all rights reserved")
+_COPYRIGHT_LINE = re.compile(
+    r"(?im)^(?>.*?(?:copyright|©|\(c\)))(?:.*+\s++){0,2}?.*all\s+rights\s+reserved"
+)
 _FINDING = (
     "start: bigint, end: bigint, family: string, predicted: string, probability: double, "
     "template_match: double"
@@ -63,13 +68,17 @@ class Training:
 
 @dataclass(frozen=True)
 class LicenseClassifier:
-    """Hashes of the n-grams that matter, their weights by class, and each family's templates."""
+    """Hashes of the n-grams that matter, their weights by class, and each family's templates.
+
+    A template is a set of word pairs. Those that several classes use are ``stock_pairs``.
+    """
 
     classes: list[str]
     vocabulary: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
     templates: Mapping[str, Sequence[frozenset]]
+    stock_pairs: frozenset
 
     @classmethod
     def fit(
@@ -83,12 +92,15 @@ class LicenseClassifier:
         idle = [*LOOKALIKES, *CLAUSES, *(each.format(name) for each in MENTIONS for name in NAMES)]
         every_wording = pa.array([text for texts in [idle, *wordings.values()] for text in texts])
         vocabulary = np.unique(np.concatenate([hashes for _, hashes in _ngrams(every_wording)]))
+        pairs_by_class = (set().union(*map(_word_pairs, texts)) for texts in wordings.values())
+        n_classes = Counter(chain.from_iterable(pairs_by_class))
         model = cls(
             list(wordings),
             vocabulary,
             np.zeros((len(vocabulary), len(wordings)), np.float32),
             np.zeros(len(wordings), np.float32),
-            {family: list(map(_word_pairs, texts)) for family, texts in notices.items()},
+            {family: list(map(_word_pairs, texts)) for family, texts in wordings.items()},
+            frozenset(pair for pair, count in n_classes.items() if count > 1),
         )
         examples, labels = _examples([*wordings.values()], idle, _prose(docs, training), training)
         held_back = np.arange(len(labels)) % 5 == 0
@@ -106,7 +118,8 @@ class LicenseClassifier:
         finding for each class that is more likely than not, in the order of the classes: its
         ``start`` and exclusive ``end`` in code points, the ``predicted`` class with its
         ``probability``, and ``template_match``, the largest share of a template's word pairs that
-        the paragraph has. Its ``family`` is ``unknown`` unless both reach their minimum.
+        the paragraph has, provided that one of them is the family's own. Its ``family`` is
+        ``unknown`` unless both reach their minimum.
 
         A licence that the text denies is no finding, nor is the "all rights reserved" of a
         copyright line that a grant follows. Unconfirmed findings only make a document ``unknown``
@@ -159,8 +172,9 @@ class LicenseClassifier:
 
     def _template_match(self, family: str, paragraph: str) -> float:
         pairs = _word_pairs(paragraph)
-        templates = self.templates.get(family, ())
-        return max((len(pairs & known) / max(len(known), 1) for known in templates), default=0.0)
+        telling = pairs if family == UNKNOWN else pairs - self.stock_pairs
+        templates = [known for known in self.templates.get(family, ()) if known & telling]
+        return max((len(pairs & known) / len(known) for known in templates), default=0.0)
 
     def _features(self, paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sparse matrix that says which paragraph has which n-gram, as rows and columns."""
@@ -216,7 +230,9 @@ def _without_mere_copyrights(findings: list[dict], text: pa.Scalar) -> list[dict
 
 def _families(findings: list[dict], min_probability: float) -> list[str]:
     likely = [each for each in findings if each["probability"] >= min_probability]
-    confirmed = {each["family"] for each in likely if each["family"] == each["predicted"]}
+    confirmed = {each["family"] for each in likely} - {UNKNOWN}
+    if any(f["predicted"] == UNKNOWN and f["template_match"] >= _UNNAMED_MATCH for f in likely):
+        confirmed.add(UNKNOWN)
     return sorted(confirmed or {each["family"] for each in findings})
 
 
@@ -240,7 +256,9 @@ def _ngrams(paragraphs: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _word_pairs(text: str) -> frozenset:
-    return frozenset(pairwise(re.findall(r"[^\W_]+", text.lower())))
+    """Neighbouring words, but none across a template's gap."""
+    parts = (re.findall(r"[^\W_]+", part) for part in text.lower().split("{}"))
+    return frozenset(chain.from_iterable(map(pairwise, parts)))
 
 
 def _prose(docs: DataFrame, training: Training) -> list[str]:

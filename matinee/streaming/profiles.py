@@ -47,7 +47,8 @@ def stream_taste_profiles(
         emptied = before.select("user_id").distinct().join(profiles, "user_id", "left_anti")
         commit.upsert(TASTE_PROFILES, profiles, delete=emptied)
 
-    drain(_histories(spark, data_dir, files_per_batch), store, rebuild)
+    ratings = valid_ratings(stream_table(spark, data_dir, "ratings", files_per_batch))
+    drain(changed_histories(ratings, "rating_id"), store, rebuild)
     return vector_entries(store.read(TASTE_PROFILES), "user_id")
 
 
@@ -89,7 +90,8 @@ def stream_factor_updates(
         commit.upsert(USER_SUMS, users)
         commit.upsert(MOVIE_SUMS, stack("sign", terms).groupBy("movie_id").agg(factors))
 
-    drain(_histories(spark, data_dir, files_per_batch), store, update)
+    ratings = valid_ratings(stream_table(spark, data_dir, "ratings", files_per_batch))
+    drain(changed_histories(ratings, "rating_id"), store, update)
     users, movies = store.read(USER_SUMS), store.read(MOVIE_SUMS)
     for_users, for_movies = _to_orthonormal(materialize(movies), anchor)
     sides = [
@@ -99,13 +101,8 @@ def stream_factor_updates(
     return stack("kind", ((kind, rows.toDF("entity_id", "factors")) for kind, rows in sides))
 
 
-def _histories(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    """The stream of all first ratings of the users that each batch changes."""
-    ratings = valid_ratings(stream_table(spark, data_dir, "ratings", files_per_batch))
-    return changed_histories(ratings, "rating_id")
-
-
 def _before_and_after(histories: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All first ratings of the users that a batch changes, before it and after it."""
     is_current, cell = F.col("is_current"), [*PAIR, "rating"]
     return histories.where(~is_current).select(*cell), histories.where(is_current).select(*cell)
 

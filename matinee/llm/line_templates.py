@@ -28,7 +28,7 @@ from matinee.session import shuffle_partitions
 
 WILDCARD = "<*>"
 
-# A task counts the fields of about this many lines of one leaf.
+# A task counts the fields of at most about this many lines of one leaf.
 _SLICE_LINES = 5000
 # A changed token spoils as many shingles, which is how near copies are told from other texts.
 _SHINGLE_TOKENS = 5
@@ -138,7 +138,7 @@ def _boilerplate(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     # Most leaves have one line. Counting first keeps the wider rows out of the shuffle.
     leaves = stage(paths.groupBy("leaf").count().where(F.col("count") >= tree.min_texts))
     lines = materialize(attach(paths, leaves, "leaf", "left_semi"), columnar=True)
-    members = _clusters(materialize(_shapes(docs, lines), columnar=True), leaves, tree)
+    members = _clusters(stage(_shapes(docs, lines), columnar=True), leaves, tree)
     matched = attach(lines.drop("leaf"), members, "shape")
     once_per_text = matched.groupBy(*(name for name in matched.columns if name != "doc_id"))
     uses = materialize(once_per_text.agg(F.min("doc_id").alias("doc_id")), columnar=True)
@@ -211,9 +211,9 @@ def _shapes(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return merged.withColumn("n_tokens", F.size("codes"))
 
 
-def _clusters(shapes: DataFrame, leaves: Staged, tree: TemplateTree) -> DataFrame:
+def _clusters(shapes: Staged, leaves: Staged, tree: TemplateTree) -> DataFrame:
     """Each ``cluster`` with its shapes, and how many of their ``n_tokens`` are ``n_fixed``."""
-    verbatim = shapes.where(F.col("weight") >= tree.min_texts).selectExpr(
+    verbatim = shapes.frame.where(F.col("weight") >= tree.min_texts).selectExpr(
         "shape AS cluster", "shape", "n_tokens", "n_tokens AS n_fixed"
     )
     hopeful = stage(_with_common_fields(shapes, leaves, tree), columnar=True)
@@ -224,7 +224,7 @@ def _clusters(shapes: DataFrame, leaves: Staged, tree: TemplateTree) -> DataFram
     return verbatim.union(by_leaf).union(_agreeing(branches.join(hopeful.frame, "shape"), tree))
 
 
-def _with_common_fields(shapes: DataFrame, leaves: Staged, tree: TemplateTree) -> DataFrame:
+def _with_common_fields(measured: Staged, leaves: Staged, tree: TemplateTree) -> DataFrame:
     """The shapes that have enough common ``fields`` for a template, with those, rarest first."""
 
     def fields_of(rows: DataFrame) -> DataFrame:
@@ -232,13 +232,15 @@ def _with_common_fields(shapes: DataFrame, leaves: Staged, tree: TemplateTree) -
         field = F.shiftleft(F.col("position").cast("bigint"), 32) + F.pmod("code", 1 << 32)
         return entries.withColumn("field", field).drop("codes", "position", "code")
 
-    n_slices, support = F.ceil(F.col("count") / _SLICE_LINES), F.col("support")
+    shapes, n_tasks = measured.frame, shuffle_partitions(measured.frame.sparkSession)
+    fair_share = min(measured.n_rows // n_tasks + 1, _SLICE_LINES)
+    n_slices, support = F.ceil(F.col("count") / fair_share), F.col("support")
     # A leaf that fits one slice is counted where it is, and its rare fields are never shuffled.
     sliced = (
         attach(shapes, leaves, "leaf", spread_by=["shape"])
         .withColumn("slice", F.when(n_slices > 1, hash_bucket(n_slices, "shape")))
         .select("leaf", "slice", "weight", "codes")
-        .repartition(shuffle_partitions(shapes.sparkSession), "leaf", "slice")
+        .repartition(n_tasks, "leaf", "slice")
     )
     common = stage(
         fields_of(sliced)

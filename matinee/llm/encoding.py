@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from matinee.llm.batches import as_lists, map_batches, map_texts
 from matinee.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 from matinee.llm.prefix_table import Memo, PrefixTable
+from matinee.llm.workers import Shared
 
 # While a text is put together, lone surrogates stand for bytes over 127 and for control pieces.
 _CONTROL_MARK = "\ud800"
@@ -34,7 +35,7 @@ def encode_texts(
     that flag. A null or empty text has only the begin and end ids asked for. Nothing is truncated,
     and rows with null or repeated ids are encoded too.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(PieceCodec(model))
+    shared = Shared(docs.sparkSession, PieceCodec(model))
     opening = array("i", [model.begin_id] if add_begin else []).tobytes()
     closing = array("i", [model.end_id] if add_end else []).tobytes()
 
@@ -58,7 +59,7 @@ def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
     The text is null if the list is null, or holds a null or an id that the model doesn't have.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(PieceCodec(model))
+    shared = Shared(encoded.sparkSession, PieceCodec(model))
     n_ids = len(model.pieces)
 
     def text_of(listed: pa.ListScalar) -> str | None:

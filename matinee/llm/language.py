@@ -20,6 +20,7 @@ from matinee.llm.batches import filter_texts, map_texts
 from matinee.llm.calibration import fit_temperature, softmax
 from matinee.llm.documents import texts_of
 from matinee.llm.words import Words
+from matinee.llm.workers import Shared
 from matinee.operators.joins import attach
 from matinee.operators.staging import stage
 
@@ -105,12 +106,12 @@ class LanguageModel:
         Only the text counts, not the id or the label.
         """
         columns = "lang_pred string, score double, familiarity double, rejected boolean"
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = Shared(docs.sparkSession, self)
         return map_texts(docs, lambda texts: shared.value.judge(texts, min_score), columns)
 
     def accepted(self, docs: DataFrame, min_score: float = 0.6) -> DataFrame:
         """The rows that ``identify`` doesn't reject, whole and without a shuffle."""
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = Shared(docs.sparkSession, self)
         return filter_texts(docs, lambda texts: ~shared.value.judge(texts, min_score)["rejected"])
 
     def judge(self, texts: pa.Array, min_score: float) -> dict:

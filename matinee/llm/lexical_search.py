@@ -22,6 +22,7 @@ from matinee.llm.ball_tree import BestProducts, SparseRows
 from matinee.llm.batches import as_lists, map_batches, map_texts
 from matinee.llm.documents import text_key, whole_text
 from matinee.llm.words import NOT_PUNCTUATION, Words
+from matinee.llm.workers import Shared
 from matinee.operators.arrays import flat, lengths
 from matinee.operators.joins import attach
 from matinee.operators.ranking import top_per_group
@@ -106,7 +107,7 @@ def _search(docs: DataFrame, questions: pa.RecordBatch, n: int, scoring: Bm25) -
     n_docs, n_terms = vectors.totals["n_docs"], vectors.totals["n_terms"]
     weights = scoring.weights(_document_frequencies(vectors.frame, len(vocabulary)), n_docs)
     asked = questions["text_key"], _counted(words, words.codes), weights
-    shared = docs.sparkSession.sparkContext.broadcast(asked)
+    shared = Shared(docs.sparkSession, asked)
 
     def best_of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, queries, term_weights = shared.value

@@ -25,6 +25,7 @@ from matinee.llm.calibration import fit_temperature
 from matinee.llm.documents import texts_of
 from matinee.llm.license_notices import CLAUSES, LOOKALIKES, MENTIONS, NAMES, NOTICES, OTHER_NOTICES
 from matinee.llm.words import NOT_PUNCTUATION, Words
+from matinee.llm.workers import Shared
 
 UNKNOWN, PROPRIETARY = "unknown", "proprietary"
 
@@ -125,7 +126,7 @@ class LicenseClassifier:
         copyright line that a grant follows. Unconfirmed findings only make a document ``unknown``
         if it has no confirmed one. Null and empty texts have empty lists, and ids play no part.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = Shared(docs.sparkSession, self)
 
         def describe(texts: pa.Array) -> dict:
             findings = shared.value.findings(texts, min_probability, min_template_match)

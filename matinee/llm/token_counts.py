@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from matinee.llm.batches import as_lists, map_texts
 from matinee.llm.piece_model import PieceModel
 from matinee.llm.prefix_table import Memo, PrefixTable
+from matinee.llm.workers import Shared
 
 
 def count_tokens(
@@ -33,7 +34,7 @@ def count_tokens(
     """
     if any(budget < 0 for budget in budgets):
         raise ValueError("A token budget cannot be negative.")
-    shared = docs.sparkSession.sparkContext.broadcast(PrefixCounter(model))
+    shared = Shared(docs.sparkSession, PrefixCounter(model))
 
     def fit(table: np.ndarray, budget: int) -> dict:
         n_chars = np.flatnonzero(table <= budget)[-1]

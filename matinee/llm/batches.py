@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
 from matinee.llm.documents import texts_of, whole_text
+from matinee.llm.workers import release_memory
 
 CHUNK_BYTES = 1 << 20
 BATCH_SIZE_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
@@ -32,9 +33,9 @@ def map_batches(texts: DataFrame, function: Callable, schema: StructType | str)
     _use_small_batches(texts.sparkSession)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A worker is reused, and Arrow would keep what its earlier tasks needed.
-        pa.default_memory_pool().release_unused()
-        return function(batches)
+        release_memory()
+        yield from function(batches)
+        release_memory()
 
     return texts.mapInArrow(run, schema)
 
@@ -78,9 +79,11 @@ def filter_texts(docs: DataFrame, is_kept: Callable[[pa.Array], np.ndarray]) ->
     _use_small_batches(docs.sparkSession)
 
     @F.arrow_udf("boolean")
-    def verdicts(texts: pa.Array) -> pa.Array:
-        parts = [is_kept(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})])]
-        return pa.chunked_array(parts, pa.bool_()).combine_chunks()
+    def verdicts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = [is_kept(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})])]
+            yield pa.chunked_array(parts, pa.bool_()).combine_chunks()
+        release_memory()
 
     return docs.where(verdicts(whole_text()))
 

@@ -1,11 +1,19 @@
-"""What a Python worker keeps from one task to the next."""
+"""What a Python worker keeps from one task to the next, and what it gives back."""
 
+import gc
 import pickle
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. Arrow and malloc would keep it while the worker idles."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 class Shared:
     """A model of bounded size that each worker unpacks once, and keeps while its tasks use it.
 
@@ -20,5 +28,8 @@ class Shared:
         """This process's copy of the model."""
         box = self._box.value
         if "packed" in box:
+            # An earlier model and its memos refer to each other, so only a collection frees them.
+            gc.collect()
+            release_memory()
             box["model"] = pickle.loads(box.pop("packed"))
         return box["model"]

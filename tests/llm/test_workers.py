@@ -1,8 +1,11 @@
 """Models reach the workers with their code, and don't outstay their use."""
 
+import weakref
+
 import pyarrow as pa
 
 from matinee.llm.batches import map_batches
+from matinee.llm.encoding import PieceCodec
 from matinee.llm.workers import Shared
 from tests.comparing import assert_rows
 
@@ -19,3 +22,11 @@ def test_a_shared_model_brings_a_class_that_no_worker_can_import(spark):
 
     assert_rows(map_batches(spark.range(3), double, "id bigint"), [(0,), (2,), (4,)])
     assert shared.value is shared.value
+
+
+def test_a_new_model_frees_the_memos_of_the_one_before(spark, model):
+    shared, codec = Shared(spark, "the next model"), PieceCodec(model)
+    codec.encode("Some words to remember.")
+    earlier = weakref.ref(codec)
+    del codec
+    assert shared.value == "the next model" and earlier() is None

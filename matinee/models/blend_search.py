@@ -10,37 +10,58 @@ far:
   the mean only where a similarity is negative. Most users reach both ends in the first block.
 * A factor score differs from the user's mean by at most the product of the two factors' lengths, so
   the long tail of the catalog can't hold the extremes.
+
+The lists then come from a threshold search. Each ask gets a *shortlist*, the movies with the
+highest ceilings, and only those are looked up among the similarities. If the end of the list is no
+lower than the shortlist's last ceiling, no other movie can enter. The other asks try a longer
+shortlist, and the few that are left after that are scored against every block.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee.concurrency import computed_once
 from matinee.functions.numeric import (
     BOUND_SLACK,
-    EPSILON,
     LOWEST_PREDICTION,
     TIE_SCALE,
     clip_prediction,
     number_at,
+    tie_key,
 )
 from matinee.functions.vectors import norm
+from matinee.models.blend_bounds import (
+    CONTENT,
+    FACTORS,
+    MODELS,
+    NEIGHBORS,
+    CeilingBounds,
+    ceiling_scorer,
+    gains,
+    stretches,
+)
 from matinee.models.content import ContentModel
 from matinee.models.factors import FactorModel, factor_scores
 from matinee.models.item_neighbors import SIMILARITY_LISTS, ItemNeighbors, NeighborTile
-from matinee.operators.arrays import as_matrix, as_vectors, flat, locate, slabs
+from matinee.operators.arrays import as_matrix, as_vectors, flat, lengths, locate, owners, slabs
 from matinee.operators.fusion import FLAT_SCORE
+from matinee.operators.joins import attach
 from matinee.operators.places import marks_of_groups, reaches
+from matinee.operators.pruning import top_by_bounds
 from matinee.operators.staging import Staged, materialize, stage
 from matinee.operators.term_index import cosine_scorer
 from matinee.operators.tiles import CandidateBlocks, blocks_needed, one_batch, waves
 
-# The models, in the order in which shares, extremes and bounds list them.
-_MODELS = _NEIGHBORS, _FACTORS, _CONTENT = range(3)
+# The shortlists that are tried in turn, as multiples of the list's length.
+SHORTLIST_MULTIPLES = (8, 64)
+# A shortlist has a row for each movie, so beyond this share of the catalog whole blocks cost less.
+MAX_SHORTLIST_SHARE = 1 / 64
 
 
 class BlendSearch:
@@ -70,10 +91,27 @@ class BlendSearch:
         An ask is a history with the user's factors and taste, a ``list_size``, triples of
         ``shares``, the ``excluded`` movies, and the ``depth`` to which its genre ranking counts.
         """
+        if self._fits_a_tile:
+            return self._from_all_blocks(asks, key)
+        asks = materialize(asks.withColumn("factor_length", norm("factors")))
+        asks = self._with_all_extremes(self._with_content_extremes(asks, key), key)
+        shortest, longest = F.min("list_size"), MAX_SHORTLIST_SHARE * self._blocks.n_rows
+        left, found = stage(asks, shortest=shortest), []
+        for multiple in SHORTLIST_MULTIPLES:
+            if not left.n_rows or multiple * left.totals["shortest"] > longest:
+                break
+            size = multiple * F.col("list_size").cast("bigint")
+            settled = self._from_shortlists(left.frame.where(size <= longest), key, size)
+            found.append(materialize(settled, columnar=True))
+            unsettled = left.frame.join(found[-1].where(F.col("rank") == 1), key, "left_anti")
+            left = stage(unsettled, columnar=True, shortest=shortest)
+        if left.n_rows or not found:
+            found.append(self._from_all_blocks(left, key))
+        return reduce(DataFrame.unionByName, found)
+
+    def _from_all_blocks(self, asks: DataFrame | Staged, key: str) -> DataFrame:
+        """The lists of some asks, from the blends of all their candidates."""
         n_neighbors = self._n_neighbors
-        if not self._fits_a_tile:
-            asks = materialize(asks.withColumn("factor_length", norm("factors")))
-            asks = self._with_all_extremes(self._with_content_extremes(asks, key), key)
 
         def scorer(movies: pa.RecordBatch):
             return BlendTile(movies, n_neighbors).blends
@@ -81,6 +119,82 @@ class BlendSearch:
         options = {"high_ids_first": False, "among": "is_candidate", "variant": "weighting"}
         return self._blocks.top(asks, key, scorer, "list_size", **options)
 
+    def _from_shortlists(self, asks: DataFrame, key: str, size: Column) -> DataFrame:
+        """The lists of those asks that shortlists of this ``size`` settle under every weighting."""
+
+        def place(score: str) -> Column:
+            units, code = tie_key(F.col(score)), F.bitwise_not("movie_id")
+            return F.struct(units.alias("units"), code.alias("code"))
+
+        of_list = Window.partitionBy(key, "weighting")
+        has_all = F.count("*").over(of_list) < size
+        is_safe = has_all | (place("score") >= F.min(place("ceiling")).over(of_list))
+        rank = F.row_number().over(of_list.orderBy(place("score").desc()))
+        return (
+            self._blended(self._shortlists(asks, key, size), asks, key)
+            .repartition(key)
+            .withColumns({"is_safe": is_safe, "rank": rank})
+            .where(F.col("rank") <= F.col("list_size"))
+            .withColumn("is_settled", F.bool_and("is_safe").over(Window.partitionBy(key)))
+            .where("is_settled")
+            .select(key, "weighting", "rank", "movie_id", "score")
+        )
+
+    def _shortlists(self, asks: DataFrame, key: str, size: Column) -> DataFrame:
+        """For each ask and ``weighting``, the ``size`` movies with the highest ``ceiling``."""
+        starts = F.sequence(F.lit(1), F.size("shares"), F.lit(len(MODELS)))
+        queries = asks.select("*", F.posexplode(starts).alias("weighting", "start")).select(
+            F.struct(key, "weighting").alias("ask"),
+            F.slice("shares", "start", len(MODELS)).alias("shares"),
+            *("list_size", "excluded", "lows", "highs"),
+            *("factors", "factor_mean", "factor_length", "terms", "weights", "mark"),
+        )
+        bounds = CeilingBounds()
+        best = top_by_bounds(self._outlines, "code", queries, "ask", ceiling_scorer, bounds, size)
+        return materialize(best.selectExpr("ask.*", "~code AS movie_id", "score AS ceiling"))
+
+    def _blended(self, shortlists: DataFrame, asks: DataFrame, key: str) -> DataFrame:
+        """Add each entry's true ``score``. An ask visits only the blocks of its shortlists."""
+        setting = "default", self._n_neighbors
+
+        def blend_entries(visitors: pa.RecordBatch, movies: pa.RecordBatch) -> Iterator[dict]:
+            tile, rows = NeighborTile(movies), owners(lengths(visitors["entries"]))
+            weightings, movie_ids, ceilings = map(flat, visitors["entries"].flatten().flatten())
+            targets = np.searchsorted(tile.movie_ids, movie_ids)
+            predicted = tile.predict_pairs(visitors, rows, targets, [setting])[:, 0]
+            shortfalls = np.maximum(as_matrix(visitors["highs"])[rows, NEIGHBORS] - predicted, 0)
+            yield {
+                **{name: visitors[name].take(rows) for name in (key, "list_size")},
+                "weighting": weightings,
+                "movie_id": movie_ids,
+                "ceiling": ceilings,
+                "score": ceilings - gains(visitors)[rows, weightings, NEIGHBORS] * shortfalls,
+            }
+
+        needed = "list_size", "movie_ids", "ratings", "user_mean", "lows", "highs", "shares"
+        visits = (
+            attach(shortlists, self._homes, "movie_id")
+            .groupBy(key, "block")
+            .agg(F.collect_list(F.struct("weighting", "movie_id", "ceiling")).alias("entries"))
+            .join(asks.select(key, *needed), key)
+        )
+        schema = (
+            f"{key} bigint, list_size bigint, weighting int, movie_id bigint, ceiling double, "
+            "score double"
+        )
+        return self._blocks.map_routed(visits, key, blend_entries, schema)
+
+    @computed_once
+    def _outlines(self) -> Staged:
+        """The candidates without their similarities, under the ``code`` of ``ceiling_scorer``."""
+        code = F.bitwise_not("movie_id").alias("code")
+        return stage(self._blocks.rows.select(code, "factors", "terms", "weights").distinct())
+
+    @computed_once
+    def _homes(self) -> Staged:
+        """The ``block`` that has each candidate's similarities."""
+        return stage(self._blocks.rows.select("movie_id", "block").distinct())
+
     def _block_bounds(self) -> dict[str, Column]:
         """The ``least`` and ``most`` that neighbours and factors give an ask in its ``block``."""
         summaries = self._blocks.rows.groupBy("block").agg(
@@ -107,7 +221,7 @@ class BlendSearch:
         tastes = asks.select(key, "depth", "terms", "weights").dropna(subset="terms")
         marked = stage(asks.join(self._content.marks(tastes, key), key, "left"))
         needed = marked.holding(marked.frame.select(key, "terms", "weights", "mark", "excluded"))
-        unknown = [F.lit(None).cast("double")] * _CONTENT
+        unknown = [F.lit(None).cast("double")] * CONTENT
         extremes = self._content.extremes(needed, key, self._candidate_ids).select(
             key, F.array(*unknown, "low").alias("lows"), F.array(*unknown, "high").alias("highs")
         )
@@ -129,16 +243,16 @@ class BlendSearch:
                 }
 
         def is_unsettled(model: int) -> Column:
-            shares = F.filter("shares", lambda _, place: place % len(_MODELS) == model)
+            shares = F.filter("shares", lambda _, place: place % len(MODELS) == model)
             low, high = F.get("lows", model) - BOUND_SLACK, F.get("highs", model) + BOUND_SLACK
             goes_beyond = (F.get("least", model) < low) | (F.get("most", model) > high)
             return (low.isNull() | goes_beyond) & (F.array_max(shares) > 0)
 
         def by_model(name: str, function) -> Column:
-            return F.array(*(function(F.get(name, model)) for model in _MODELS)).alias(name)
+            return F.array(*(function(F.get(name, model)) for model in MODELS)).alias(name)
 
         schema = f"{key} bigint, lows array<double>, highs array<double>"
-        bounds, is_open = self._block_bounds(), is_unsettled(_NEIGHBORS) | is_unsettled(_FACTORS)
+        bounds, is_open = self._block_bounds(), is_unsettled(NEIGHBORS) | is_unsettled(FACTORS)
         for wave in waves(self._blocks.count):
             every_block = F.explode(F.sequence(F.lit(wave[0]), F.lit(wave[-1])))
             visits = stage(asks.withColumn("block", every_block).withColumns(bounds).where(is_open))
@@ -185,11 +299,11 @@ class BlendTile:
             lows, highs = as_matrix(asks["lows"]), as_matrix(asks["highs"])
         else:
             lows, highs = _extremes(scores)
-        is_flat = highs - lows < EPSILON
+        stretch = stretches(lows, highs)
         scores -= lows[:, :, None]
-        scores *= np.where(is_flat, 0.0, 1 / np.maximum(highs - lows, EPSILON))[:, :, None]
-        scores[is_flat] += FLAT_SCORE
-        shares = as_matrix(asks["shares"]).reshape(len(asks), -1, len(_MODELS))
+        scores *= stretch[:, :, None]
+        scores[stretch == 0] += FLAT_SCORE
+        shares = as_matrix(asks["shares"]).reshape(len(asks), -1, len(MODELS))
         return (shares @ scores).transpose(1, 0, 2)
 
     def _scores(self, asks: pa.RecordBatch, *further: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -60,22 +60,24 @@ def top_by_bounds(
     key: str,
     scorer: Scorer,
     bounds: CellBounds,
-    n: int,
+    n: int | Column,
 ) -> DataFrame:
     """Each query's ``n`` best candidates: both keys, ``rank`` and ``score``.
 
-    The lists are those of scoring every pair, with the higher id winning a tie.
+    The lists are those of scoring every pair, with the higher id winning a tie. ``n`` is a number,
+    or a column of the queries.
     """
     measured, staged = as_staged(candidates), as_staged(queries)
     headed = measured.holding(bounds.headed(measured, candidate_key))
     blocks = CandidateBlocks.in_order(headed, candidate_key, F.col("heading"))
-    asks = staged.holding(staged.frame.withColumn("list_size", F.lit(n)))
+    asks = staged.holding(staged.frame.withColumn("list_size", F.lit(n).cast("bigint")))
     cell_size = min(CELL_SIZE, blocks.n_rows // (blocks.count * MIN_CELLS) + 1)
-    tasks = _CellSearch(key, candidate_key, scorer, bounds, n, cell_size)
+    tasks = _CellSearch(key, candidate_key, scorer, bounds, cell_size)
     keyed = f"{key} {asks.frame.schema[key].dataType.simpleString()}"
-    entries = f"{keyed}, rank int, {candidate_key} bigint, score double"
+    entries = f"{keyed}, rank int, {candidate_key} bigint, score double, list_size bigint"
+    is_listed = F.col("rank") <= F.col("list_size")
     if blocks.is_whole:
-        return blocks.map_all(asks, key, tasks.search, entries).where(F.col("rank") <= n)
+        return blocks.map_all(asks, key, tasks.search, entries).where(is_listed).drop("list_size")
 
     by_block = blocks.rows.groupBy("block")
     summaries = by_block.applyInArrow(tasks.summarizer(), from_arrow_schema(tasks.summary_schema))
@@ -84,16 +86,18 @@ def top_by_bounds(
     starts = first_per_group(offers, [key], [F.desc("bound"), "block"]).drop("bound")
     started = stage(asks.frame.join(starts, key))
     first = materialize(blocks.map_routed(started, key, tasks.search, entries))
-    floored = with_floors(started.frame, first, key, candidate_key, n)
+    floored = with_floors(started.frame, first, key, candidate_key, F.col("list_size"))
     informed = stage(floored.withColumnRenamed("block", "visited"))
     visits = directory.map_all(informed, key, tasks.open_blocks, f"{keyed}, block int").distinct()
     rest = blocks.map_routed(informed.frame.join(visits, key), key, tasks.search, entries)
     order = score_order(F.col("score"), candidate_key, high_ids_first=True)
-    return top_per_group(first.union(rest), [key], order, n)
+    longest = asks.frame.agg(F.max("list_size")).first()[0] if isinstance(n, Column) else n
+    merged = top_per_group(first.union(rest), [key], order, longest or 0)
+    return merged.where(is_listed).drop("list_size")
 
 
 def with_floors(
-    queries: DataFrame, lists: DataFrame, key: str, candidate_key: str, n: int
+    queries: DataFrame, lists: DataFrame, key: str, candidate_key: str, n: int | Column
 ) -> DataFrame:
     """Add ``floor``, the mark of the ``n``-th entry of a query's list; null if it is shorter."""
     mark = F.struct(tie_key(F.col("score")).alias("units"), F.col(candidate_key).alias("id"))
@@ -109,7 +113,6 @@ class _CellSearch:
     candidate_key: str
     scorer: Scorer
     bounds: CellBounds
-    n: int
     cell_size: int
 
     @property
@@ -143,13 +146,14 @@ class _CellSearch:
             yield {self.key: slab[self.key].take(rows), "block": homes[blocks]}
 
     def search(self, queries: pa.RecordBatch, block: pa.RecordBatch) -> Iterator[dict]:
-        """Each query's best in a block, as far as they beat its ``floor``, if it has one."""
+        """Each query's ``list_size`` best in a block, as far as they beat any ``floor``."""
         cells = self._cells(block)
         bound = self.bounds.bounder(self._summaries(cells))
         scorer_of = cache(lambda number: self.scorer(cells[number]))
-        n = min(max(self.n, 1), len(block))
-        step = max(WORK_CELLS // max(len(cells), n), 1)
-        for slab in (queries.slice(start, step) for start in range(0, len(queries), step)):
+        sizes = np.clip(flat(queries["list_size"]), 1, len(block))
+        step = max(WORK_CELLS // max(len(cells), sizes.max()), 1)
+        for start in range(0, len(queries), step):
+            slab, n = queries.slice(start, step), sizes[start : start + step]
             bounds, leaders = bound(slab) + BOUND_SLACK, Leaders(slab, n, high_ids_first=True)
             best = np.fmax(bounds, -np.inf).argmax(axis=1)
             first_visits = [(number, best == number) for number in np.unique(best)]
@@ -160,8 +164,8 @@ class _CellSearch:
                 for part in portions(np.full(len(rows), len(ids))) if len(rows) else ():
                     leaders.offer(rows[part], ids, scorer_of(number)(slab.take(rows[part])))
             rows, ranks, ids, scores = leaders.entries()
-            keys = slab[self.key].take(rows)
-            yield {self.key: keys, "rank": ranks, self.candidate_key: ids, "score": scores}
+            asked = {name: slab[name].take(rows) for name in (self.key, "list_size")}
+            yield asked | {"rank": ranks, self.candidate_key: ids, "score": scores}
 
     def _cells(self, block: pa.RecordBatch) -> list[pa.RecordBatch]:
         return [block.take(np.sort(rows)) for rows in self.bounds.cells(block, self.cell_size)]

@@ -52,19 +52,22 @@ def best_cells(
 class Leaders:
     """The ``n`` best candidates so far of each of some queries, in order.
 
-    Where the queries have a ``floor`` (the ``units`` of a score, and an ``id``), only candidates
-    that beat it can enter.
+    ``n`` is one number for all, or one for each. Where the queries have a ``floor`` (the ``units``
+    of a score, and an ``id``), only candidates that beat it can enter.
     """
 
-    def __init__(self, queries: pa.RecordBatch, n: int, high_ids_first: bool):
-        self._n, self._high_ids_first = n, high_ids_first
-        self._scores = np.full((len(queries), n), np.nan)
+    def __init__(self, queries: pa.RecordBatch, n: int | np.ndarray, high_ids_first: bool):
+        self._n, self._high_ids_first = int(np.max(n)), high_ids_first
+        self._scores = np.full((len(queries), self._n), np.nan)
         self._units = np.full(self._scores.shape, -np.inf)
         self._ties = np.zeros(self._scores.shape, np.int64)
         if "floor" in queries.schema.names:
             units, ids = queries["floor"].flatten()
             self._units[:] = flat(units.fill_null(-np.inf))[:, None]
             self._ties[:] = self._tie_order(flat(ids.fill_null(0)))[:, None]
+        # The first places of a shorter list can't be won, so all lists end in the last column.
+        self._n_blocked = np.broadcast_to(self._n - n, len(queries))
+        self._units[np.arange(self._n) < self._n_blocked[:, None]] = np.inf
 
     def admits(self, scores: np.ndarray, best_id: int, rows=slice(None)) -> np.ndarray:
         """For each query, whether a candidate with this score and id would enter its list."""
@@ -97,7 +100,8 @@ class Leaders:
     def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The row, rank, id and score of every entry."""
         rows, places = cells = np.nonzero(~np.isnan(self._scores))
-        return rows, places + 1, self._tie_order(self._ties[cells]), self._scores[cells]
+        ranks = places + 1 - self._n_blocked[rows]
+        return rows, ranks, self._tie_order(self._ties[cells]), self._scores[cells]
 
     def _tie_order(self, ids):
         """Between ids and numbers of which the higher wins a tie, in either direction."""

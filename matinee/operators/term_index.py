@@ -9,7 +9,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.arrays import SparseVectors, flat, lengths
@@ -27,6 +27,35 @@ def cosine_scorer(candidates: pa.RecordBatch):
     return lambda queries: vectors.dot(queries["terms"], flat(queries["weights"]))
 
 
+def term_heading() -> Column:
+    """A vector's terms from the heaviest down, an order that keeps rare terms together."""
+    by_weight = F.sort_array(F.arrays_zip("weights", "terms"), asc=False)["terms"]
+    return F.array_join(by_weight, "|")
+
+
+def greatest_weights(cell: pa.RecordBatch) -> dict:
+    """Inside a task: the ``terms`` of some vectors, each with the greatest of its ``weights``."""
+    terms = cell["terms"].flatten().dictionary_encode()
+    greatest = np.zeros(len(terms.dictionary))
+    np.maximum.at(greatest, flat(terms.indices), flat(cell["weights"]))
+    return {"terms": terms.dictionary.to_pylist(), "weights": greatest}
+
+
+def cosine_bounder(summaries: pa.RecordBatch):
+    """Inside a task: the function from some vectors to the most that a cosine in each cell can be.
+
+    That is the product with the ``greatest_weights``, or the length in the cell's terms if less.
+    """
+    with_greatest = cosine_scorer(summaries)
+    uses = SparseVectors(summaries["terms"], np.sign(flat(summaries["weights"])), _DENSE_SHARE)
+
+    def bound(queries: pa.RecordBatch) -> np.ndarray:
+        shared_length = np.sqrt(uses.dot(queries["terms"], flat(queries["weights"]) ** 2))
+        return np.minimum(with_greatest(queries), shared_length)
+
+    return bound
+
+
 class TermBounds:
     """The ``CellBounds`` of ``cosine_scorer``, also if a query's ``excluded`` ids score lower."""
 
@@ -37,13 +66,12 @@ class TermBounds:
     }
 
     def headed(self, candidates: Staged, key: str) -> DataFrame:
-        """Head each vector by its terms from the heaviest down, to keep rare terms together.
+        """Head each vector by its ``term_heading``.
 
         The highest ids, which fill up all short lists, are kept together instead. ``n_ahead`` is a
         number of candidates that are sure to have a higher id.
         """
-        by_weight = F.sort_array(F.arrays_zip("weights", "terms"), asc=False)["terms"]
-        heading = F.array_join(by_weight, "|")
+        heading = term_heading()
         if blocks_needed(candidates) == 1:
             return candidates.frame.withColumns({"n_ahead": F.lit(0), "heading": heading})
         numbered = number_rows(candidates.frame, [F.desc(key)], "n_ahead")
@@ -56,24 +84,18 @@ class TermBounds:
 
     def summarize(self, cell: pa.RecordBatch) -> dict:
         """A cell's terms, each with its greatest weight."""
-        terms = cell["terms"].flatten().dictionary_encode()
-        greatest = np.zeros(len(terms.dictionary))
-        np.maximum.at(greatest, flat(terms.indices), flat(cell["weights"]))
-        n_ahead = flat(cell["n_ahead"]).min()
-        return {"terms": terms.dictionary.to_pylist(), "weights": greatest, "n_ahead": n_ahead}
+        return greatest_weights(cell) | {"n_ahead": flat(cell["n_ahead"]).min()}
 
     def bounder(self, summaries: pa.RecordBatch):
-        """The product with the greatest weights, or the query's length in the cell's terms if less.
+        """The bounds of ``cosine_bounder``, without the cells that could only add spare zeros.
 
         Zeros only fill up a short list, from the highest id down. So of the cells that share no
         term with a query, all are ruled out but the few with the highest ids.
         """
-        with_greatest = cosine_scorer(summaries)
-        uses = SparseVectors(summaries["terms"], np.sign(flat(summaries["weights"])), _DENSE_SHARE)
+        bounds_of = cosine_bounder(summaries)
 
         def bound(queries: pa.RecordBatch) -> np.ndarray:
-            shared_length = np.sqrt(uses.dot(queries["terms"], flat(queries["weights"]) ** 2))
-            bounds = np.minimum(with_greatest(queries), shared_length)
+            bounds = bounds_of(queries)
             depths = flat(queries["list_size"]).astype(np.int64)
             if "excluded" in queries.schema.names:
                 depths += lengths(queries["excluded"])

@@ -3,17 +3,26 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from matinee.models import blend_search
+from matinee.models.blend_bounds import CeilingBounds, ceiling_scorer
+from matinee.models.blend_search import BlendSearch
 from matinee.models.hybrid import Hybrid
 from matinee.operators import tiles
+from matinee.operators.arrays import as_vectors
 from matinee.operators.tiles import CandidateBlocks
 from matinee.plans.dataset import Dataset
 from matinee.session import TILE_SIZE_SETTING, settings
 from matinee.sources.schemas import SCHEMAS
-from tests.brute_force import Blender, Catalog, Dense, ranked
+from tests.brute_force import Blender, Catalog, Dense, ranked, unit_rows
 from tests.comparing import assert_rows, plan_of
 from tests.sample_data import COMPLETIST, START
+from tests.test_pruned_search import search_tile, sparse_rows
+from tests.test_tile_arithmetic import generators, repeatable
 
 WEIGHTINGS = [(3.0, 5.0, 2.0), (1.0, 0.0, 0.0), (0.0, 1.0, 0.0), (0.0, 0.0, 1.0)]
 
@@ -29,6 +38,74 @@ def blender(sample_dir):
     return Blender(Dense.prepared(sample_dir), Catalog(sample_dir))
 
 
+@pytest.fixture(scope="module")
+def larger(spark, shared_tables) -> tuple[Hybrid, Blender]:
+    """A hybrid of some hundred movies, and the same by brute force."""
+    data = Dataset(spark, str(shared_tables / "sf0.01"))
+    blender = Blender(Dense.prepared(data.data_dir), Catalog(data.data_dir), n_factors=8)
+    return Hybrid.fit(data.matrix, data.movies, n_factors=8), blender
+
+
+@pytest.fixture
+def scored_whole(monkeypatch) -> list[int]:
+    """The numbers of asks so far that had to be scored against every block."""
+    counts, from_all_blocks = [], BlendSearch._from_all_blocks
+
+    def counting(search, asks, key):
+        counts.append(asks.n_rows)
+        return from_all_blocks(search, asks, key)
+
+    monkeypatch.setattr(BlendSearch, "_from_all_blocks", counting)
+    return counts
+
+
+def ceiling_tile(rng, shares: np.ndarray, n_movies: int) -> tuple[dict, dict, np.ndarray]:
+    """Random asks, movies with a long tail of short factors, and their ceilings by definition."""
+    n_asks, tiers = len(shares), np.log2(1 + np.arange(n_movies)).astype(int)
+    factors = unit_rows(rng.normal(size=(n_movies, 6))) / 2.0 ** tiers[:, None]
+    users = rng.normal(size=(n_asks, 6)) * rng.choice([0, 1, 1, 4], (n_asks, 1))
+    topics, means = rng.integers(0, 13, n_movies), rng.choice([0.5, 3, 3.5, 5], n_asks)
+    genres, tastes = np.eye(13, 12)[topics], unit_rows(rng.poisson(0.4, (n_asks, 12)))
+    excluded, codes = rng.integers(0, n_movies, (n_asks, 2)), np.arange(n_movies) - 7
+    by_factors = np.clip(means[:, None] + users @ factors.T, 1, 5)
+    scores = np.stack([np.full_like(by_factors, 5), by_factors, tastes @ genres.T], axis=1)
+    scores[np.arange(n_asks)[:, None], :, excluded] = np.nan
+    lows, highs = np.nanmin(scores, axis=2), np.nanmax(scores, axis=2)
+    lows[:, 0] = rng.choice([1, 5], n_asks)
+    spreads = (highs - lows)[:, :, None]
+    scaled = (scores - lows[:, :, None]) / np.where(spreads < 1e-9, np.inf, spreads)
+    vectors = {"shares": shares, "lows": lows, "highs": highs, "factors": users}
+    asks = sparse_rows(tastes) | {name: as_vectors(rows) for name, rows in vectors.items()}
+    asks |= {
+        "excluded": as_vectors(~codes[excluded]),
+        "factor_mean": means,
+        "factor_length": np.linalg.norm(users, axis=1),
+        "mark": pa.nulls(n_asks, pa.struct({"units": pa.float64(), "id": pa.int64()})),
+    }
+    movies = {"code": codes, "factors": as_vectors(factors), "heading": 13 * tiers + topics}
+    ceilings = np.einsum("am,amc->ac", shares, scaled + 0.5 * (spreads < 1e-9))
+    return asks, sparse_rows(genres) | movies, ceilings
+
+
+@repeatable
+@given(generators, st.integers(3, 200), st.integers(1, 40))
+def test_shortlists_of_any_lengths_have_the_highest_ceilings(rng, n_movies, cell_size):
+    shares = np.array(WEIGHTINGS * 2) / np.sum(WEIGHTINGS * 2, axis=1, keepdims=True)
+    asks, movies, ceilings = ceiling_tile(rng, shares, n_movies)
+    found = ceiling_scorer(pa.record_batch(movies))(pa.record_batch(asks))
+    assert np.allclose(found, ceilings, equal_nan=True)
+    search_tile(ceiling_scorer, CeilingBounds(), asks, movies, rng.integers(1, 30, 8), cell_size)
+
+
+def test_a_longer_tail_adds_few_ceilings_to_work_out():
+    def n_scored(n_movies: int) -> float:
+        shares = np.tile([0.3, 0.5, 0.2], (100, 1))
+        asks, movies, _ = ceiling_tile(np.random.default_rng(0), shares, n_movies)
+        return n_movies * search_tile(ceiling_scorer, CeilingBounds(), asks, movies, 40, 32)
+
+    assert n_scored(16_000) - n_scored(2_000) < 14_000 / 6
+
+
 def test_the_model_is_written_once_and_enters_no_shuffle_with_the_users(
     spark, hybrid, blender, monkeypatch
 ):
@@ -58,7 +135,11 @@ def test_the_model_is_written_once_and_enters_no_shuffle_with_the_users(
     assert_rows(lists, expected)
 
 
-def test_requests_keep_their_own_options_over_several_blocks(spark, hybrid, blender, visits):
+@pytest.mark.parametrize("shortlist_share", [0, 10])
+def test_requests_keep_their_own_options_over_several_blocks(
+    spark, hybrid, blender, visits, monkeypatch, shortlist_share
+):
+    monkeypatch.setattr(blend_search, "MAX_SHORTLIST_SHARE", shortlist_share)
     requests, expected = [], []
     for row, user in enumerate(blender.dense.users):
         weights, size = WEIGHTINGS[row % 4], [1, 7, 999][row % 3]
@@ -75,12 +156,37 @@ def test_requests_keep_their_own_options_over_several_blocks(spark, hybrid, blen
     assert visits[0].n_queries <= len(requests) - len(by_content_alone)
 
 
-def test_users_whose_extremes_are_settled_skip_the_other_blocks(spark, shared_tables, visits):
-    data = Dataset(spark, str(shared_tables / "sf0.01"))
-    hybrid, weights = Hybrid.fit(data.matrix, data.movies, n_factors=8), WEIGHTINGS[0]
+def test_shortlists_from_several_blocks_settle_lists_full_of_ties(
+    spark, hybrid, blender, monkeypatch, scored_whole
+):
+    monkeypatch.setattr(blend_search, "MAX_SHORTLIST_SHARE", 1)
+    monkeypatch.setattr(blend_search, "SHORTLIST_MULTIPLES", (3,))
+    with settings(spark, {TILE_SIZE_SETTING: "12k"}):
+        lists = replace(hybrid).recommend_each(hybrid.matrix.histories, WEIGHTINGS, 4)
+    expected = [
+        (user, number, *entry)
+        for number, weights in enumerate(WEIGHTINGS)
+        for user, *entry in blender.dense.lists(blender.blends(weights), 4)
+    ]
+    assert_rows(lists, expected)
+    assert 0 < sum(scored_whole) < len(blender.dense.users)
+
+
+def test_few_users_are_scored_against_every_block(spark, larger, monkeypatch, scored_whole):
+    (hybrid, blender), weights = larger, WEIGHTINGS[0]
+    monkeypatch.setattr(blend_search, "MAX_SHORTLIST_SHARE", 1 / 8)
     with settings(spark, {TILE_SIZE_SETTING: "1m"}):
-        lists = hybrid.recommend(data.matrix.histories, 3, weights=weights)
-    blender = Blender(Dense.prepared(data.data_dir), Catalog(data.data_dir), n_factors=8)
+        lists = replace(hybrid).recommend(hybrid.matrix.histories, weights=weights)
+    assert_rows(lists, blender.dense.lists(blender.blends(weights)), tolerance=1e-6)
+    assert sum(scored_whole) < len(blender.dense.users) / 5
+
+
+def test_users_whose_extremes_are_settled_skip_the_other_blocks(spark, larger, visits, monkeypatch):
+    (hybrid, blender), weights = larger, WEIGHTINGS[0]
+    # Without shortlists, all routed visits are those for the extremes.
+    monkeypatch.setattr(blend_search, "SHORTLIST_MULTIPLES", ())
+    with settings(spark, {TILE_SIZE_SETTING: "1m"}):
+        lists = replace(hybrid).recommend(hybrid.matrix.histories, 3, weights=weights)
     assert_rows(lists, blender.dense.lists(blender.blends(weights), 3), tolerance=1e-6)
     (n_users, n_blocks), *later_waves = visits
     assert n_blocks >= 4 and n_users == len(blender.dense.users)

@@ -36,12 +36,13 @@ def sparse_rows(matrix: np.ndarray) -> dict:
     }
 
 
-def search_tile(scorer, bounds, queries: dict, candidates: dict, n: int, cell_size: int) -> float:
+def search_tile(scorer, bounds, queries: dict, candidates: dict, n, cell_size: int) -> float:
     """Check the search of one tile against scoring it whole, and return the share it scored."""
     block, asks, n_scored = pa.record_batch(candidates), pa.record_batch(queries), []
     block = block.append_column("c", pa.array(np.arange(len(block)) - 7))
     asks = asks.append_column("q", pa.array(range(len(asks))))
-    asks = asks.append_column("list_size", pa.array([n] * len(asks)))
+    sizes = np.full(len(asks), n)
+    asks = asks.append_column("list_size", pa.array(sizes))
 
     def counting(cell: pa.RecordBatch):
         def score(slab: pa.RecordBatch) -> np.ndarray:
@@ -50,10 +51,11 @@ def search_tile(scorer, bounds, queries: dict, candidates: dict, n: int, cell_si
 
         return score
 
-    parts = _CellSearch("q", "c", counting, bounds, n, cell_size).search(asks, block)
-    lists = [ranked(block["c"], row, n, high_ids_first=True) for row in scorer(block)(asks)]
+    parts = _CellSearch("q", "c", counting, bounds, cell_size).search(asks, block)
+    scored = zip(scorer(block)(asks), sizes)
+    lists = [ranked(block["c"], row, size, high_ids_first=True) for row, size in scored]
     expected = [(q, *entry) for q, entries in enumerate(lists) for entry in entries]
-    assert_rows(pa.concat_tables(map(pa.table, parts)), expected)
+    assert_rows(pa.concat_tables(map(pa.table, parts)).drop_columns("list_size"), expected)
     return sum(n_scored) / len(asks) / len(block)
 
 

@@ -51,12 +51,15 @@ def ceiling_scorer(movies: pa.RecordBatch) -> Callable[[pa.RecordBatch], np.ndar
     Movies come in the order of their ``code``, the id's complement, so that the lower id wins ties.
     """
     ids, factors = ~flat(movies["code"]), as_matrix(movies["factors"])
-    cosines_of = cosine_scorer(movies)
+    signatures = flat(movies["signature"].dictionary_encode(null_encoding="encode").indices)
+    _, examples, group_of = np.unique(signatures, return_index=True, return_inverse=True)
+    cosines_by_group = cosine_scorer(movies.take(examples))
 
     def score(asks: pa.RecordBatch) -> np.ndarray:
-        cosines = cosines_of(asks)
+        cosines = cosines_by_group(asks).take(group_of, axis=1)
+        cosines *= reaches(cosines, ids, asks["mark"])
         by_factors = factor_scores(asks["factors"], asks["factor_mean"], factors)
-        ceilings = _ceilings(asks, by_factors, cosines * reaches(cosines, ids, asks["mark"]))
+        ceilings = _ceilings(asks, by_factors, cosines)
         rows, from_last = locate(ids[::-1], asks["excluded"])
         ceilings[rows, -1 - from_last] = np.nan
         return ceilings
@@ -100,10 +103,13 @@ class CeilingBounds(TermBounds):
 
 
 def _ceilings(asks: pa.RecordBatch, by_factors: np.ndarray, by_content: np.ndarray) -> np.ndarray:
+    """Blend two matrices of scores with the highest neighbour score. Both are overwritten."""
     lows, highs, gain = as_matrix(asks["lows"]), as_matrix(asks["highs"]), gains(asks)[:, 0]
     of_flat_models = FLAT_SCORE * (as_matrix(asks["shares"]) * (gain == 0)).sum(axis=1)
     of_neighbors = gain[:, NEIGHBORS] * (highs - lows)[:, NEIGHBORS]
-    ceilings = gain[:, [FACTORS]] * (by_factors - lows[:, [FACTORS]])
-    ceilings += gain[:, [CONTENT]] * (by_content - lows[:, [CONTENT]])
+    for model, scores in ((FACTORS, by_factors), (CONTENT, by_content)):
+        scores -= lows[:, [model]]
+        scores *= gain[:, [model]]
+    ceilings = np.add(by_factors, by_content, out=by_factors)
     ceilings += (of_flat_models + of_neighbors)[:, None]
     return ceilings

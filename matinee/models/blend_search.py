@@ -2,14 +2,8 @@
 
 A catalog that fits a tile is scored in one pass. A larger one is cut into blocks, from the longest
 movie factors to the shortest, and each model's extremes have to be known before anything is
-blended. Those of the content model come from the distinct genre vectors. For the other two, the
-blocks are taken in waves, and an ask only visits those whose bounds go beyond what it has found so
-far:
-
-* A neighbour score lies between one star and the user's mean plus their highest rating, and below
-  the mean only where a similarity is negative. Most users reach both ends in the first block.
-* A factor score differs from the user's mean by at most the product of the two factors' lengths, so
-  the long tail of the catalog can't hold the extremes.
+blended. Those of the content model come from the distinct genre vectors, and those of the other two
+from the few blocks that their bounds leave open.
 
 The lists then come from a threshold search. Each ask gets a *shortlist*, the movies with the
 highest ceilings, and only those are looked up among the similarities. If the end of the list is no
@@ -18,7 +12,7 @@ shortlist, and the few that are left after that are scored against every block.
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,18 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.concurrency import computed_once
-from matinee.functions.numeric import (
-    BOUND_SLACK,
-    LOWEST_PREDICTION,
-    TIE_SCALE,
-    clip_prediction,
-    number_at,
-    tie_key,
-)
+from matinee.concurrency import computed_once, together
+from matinee.functions.numeric import tie_key
 from matinee.functions.vectors import norm
 from matinee.models.blend_bounds import (
-    CONTENT,
     FACTORS,
     MODELS,
     NEIGHBORS,
@@ -46,6 +32,7 @@ from matinee.models.blend_bounds import (
     gains,
     stretches,
 )
+from matinee.models.blend_extremes import factor_extremes, neighbor_extremes
 from matinee.models.content import ContentModel
 from matinee.models.factors import FactorModel, factor_scores
 from matinee.models.item_neighbors import SIMILARITY_LISTS, ItemNeighbors, NeighborTile
@@ -56,12 +43,14 @@ from matinee.operators.places import marks_of_groups, reaches
 from matinee.operators.pruning import top_by_bounds
 from matinee.operators.staging import Staged, materialize, stage
 from matinee.operators.term_index import cosine_scorer
-from matinee.operators.tiles import CandidateBlocks, blocks_needed, one_batch, waves
+from matinee.operators.tiles import CandidateBlocks, blocks_needed, one_batch
 
 # The shortlists that are tried in turn, as multiples of the list's length.
 SHORTLIST_MULTIPLES = (8, 64)
 # A shortlist has a row for each movie, so beyond this share of the catalog whole blocks cost less.
 MAX_SHORTLIST_SHARE = 1 / 64
+# Shortlists are long, and merging a smaller cell into one would cost more than scoring it.
+_CELL_SIZE = 4096
 
 
 class BlendSearch:
@@ -69,7 +58,7 @@ class BlendSearch:
 
     def __init__(self, neighbors: ItemNeighbors, factors: FactorModel, content: ContentModel):
         self._n_neighbors, self._content = neighbors.n_neighbors, content
-        self._candidate_ids = factors.movies.frame.select("movie_id")
+        self._movie_factors = factors.movies
         candidates = (
             neighbors.movies.frame.hint("merge")
             .join(factors.movies.for_join(), "movie_id")
@@ -94,9 +83,8 @@ class BlendSearch:
         if self._fits_a_tile:
             return self._from_all_blocks(asks, key)
         asks = materialize(asks.withColumn("factor_length", norm("factors")))
-        asks = self._with_all_extremes(self._with_content_extremes(asks, key), key)
         shortest, longest = F.min("list_size"), MAX_SHORTLIST_SHARE * self._blocks.n_rows
-        left, found = stage(asks, shortest=shortest), []
+        left, found = stage(self._with_extremes(asks, key), columnar=True, shortest=shortest), []
         for multiple in SHORTLIST_MULTIPLES:
             if not left.n_rows or multiple * left.totals["shortest"] > longest:
                 break
@@ -149,8 +137,8 @@ class BlendSearch:
             *("list_size", "excluded", "lows", "highs"),
             *("factors", "factor_mean", "factor_length", "terms", "weights", "mark"),
         )
-        bounds = CeilingBounds()
-        best = top_by_bounds(self._outlines, "code", queries, "ask", ceiling_scorer, bounds, size)
+        options = {"bounds": CeilingBounds(), "n": size, "max_cell_size": _CELL_SIZE}
+        best = top_by_bounds(self._outlines, "code", queries, "ask", ceiling_scorer, **options)
         return materialize(best.selectExpr("ask.*", "~code AS movie_id", "score AS ceiling"))
 
     def _blended(self, shortlists: DataFrame, asks: DataFrame, key: str) -> DataFrame:
@@ -188,83 +176,59 @@ class BlendSearch:
     def _outlines(self) -> Staged:
         """The candidates without their similarities, under the ``code`` of ``ceiling_scorer``."""
         code = F.bitwise_not("movie_id").alias("code")
-        return stage(self._blocks.rows.select(code, "factors", "terms", "weights").distinct())
+        columns = code, "factors", "signature", "terms", "weights"
+        return stage(self._blocks.rows.select(*columns).distinct())
 
     @computed_once
     def _homes(self) -> Staged:
         """The ``block`` that has each candidate's similarities."""
         return stage(self._blocks.rows.select("movie_id", "block").distinct())
 
-    def _block_bounds(self) -> dict[str, Column]:
-        """The ``least`` and ``most`` that neighbours and factors give an ask in its ``block``."""
-        summaries = self._blocks.rows.groupBy("block").agg(
-            F.ceil(F.max(norm("factors")) * TIE_SCALE),
-            F.count_if(F.array_min("similarities") < 0),
-        )
-        by_block = {block: figures for block, *figures in summaries.collect()}
-        figures = zip(*(by_block.get(block, (0, 0)) for block in range(self._blocks.count)))
-        longest, n_opposed = (number_at(list(numbers), F.col("block")) for numbers in figures)
-        mean, factor_mean = F.zeroifnull("user_mean"), F.zeroifnull("factor_mean")
-        has_rated, swing = F.col("n_rated") > 0, F.col("factor_length") * longest / TIE_SCALE
-        lowest = F.when(has_rated & (n_opposed > 0), LOWEST_PREDICTION)
-        highest = F.when(has_rated, clip_prediction(mean + F.array_max("ratings")))
-        return {
-            "least": F.array(F.least(mean, lowest), clip_prediction(factor_mean - swing)),
-            "most": F.array(F.greatest(mean, highest), clip_prediction(factor_mean + swing)),
-        }
-
-    def _with_content_extremes(self, asks: DataFrame, key: str) -> DataFrame:
-        """Add the ``mark`` at which content scores end, and their ``lows`` and ``highs``.
-
-        Asks without any candidate drop out.
-        """
-        tastes = asks.select(key, "depth", "terms", "weights").dropna(subset="terms")
-        marked = stage(asks.join(self._content.marks(tastes, key), key, "left"))
-        needed = marked.holding(marked.frame.select(key, "terms", "weights", "mark", "excluded"))
-        unknown = [F.lit(None).cast("double")] * CONTENT
-        extremes = self._content.extremes(needed, key, self._candidate_ids).select(
-            key, F.array(*unknown, "low").alias("lows"), F.array(*unknown, "high").alias("highs")
-        )
-        return materialize(marked.frame.join(extremes, key), columnar=True)
+    @computed_once
+    def _factor_blocks(self) -> CandidateBlocks:
+        return CandidateBlocks.in_order(self._movie_factors, "movie_id", -norm("factors"))
 
-    def _with_all_extremes(self, asks: DataFrame, key: str) -> DataFrame:
-        """Complete ``lows`` and ``highs``. They are exact for each model that has a share."""
-        n_neighbors = self._n_neighbors
+    def _with_extremes(self, asks: DataFrame, key: str) -> DataFrame:
+        """Add the ``mark`` at which content scores end, and the models' ``lows`` and ``highs``.
 
-        def extremes_of_tile(visitors: pa.RecordBatch, movies: pa.RecordBatch) -> Iterator[dict]:
-            tile = BlendTile(movies, n_neighbors)
-            for slab in slabs(visitors, len(movies)):
-                lows, highs = tile.rating_extremes(slab)
-                found = ~np.isnan(lows[:, 0])
-                yield {
-                    key: flat(slab[key])[found],
-                    "lows": as_vectors(lows[found]),
-                    "highs": as_vectors(highs[found]),
-                }
-
-        def is_unsettled(model: int) -> Column:
+        They are exact for each model that has a share. Asks without any candidate drop out.
+        """
+
+        def relying_on(model: int) -> DataFrame:
             shares = F.filter("shares", lambda _, place: place % len(MODELS) == model)
-            low, high = F.get("lows", model) - BOUND_SLACK, F.get("highs", model) + BOUND_SLACK
-            goes_beyond = (F.get("least", model) < low) | (F.get("most", model) > high)
-            return (low.isNull() | goes_beyond) & (F.array_max(shares) > 0)
+            return asks.where(F.array_max(shares) > 0)
 
         def by_model(name: str, function) -> Column:
-            return F.array(*(function(F.get(name, model)) for model in MODELS)).alias(name)
-
-        schema = f"{key} bigint, lows array<double>, highs array<double>"
-        bounds, is_open = self._block_bounds(), is_unsettled(NEIGHBORS) | is_unsettled(FACTORS)
-        for wave in waves(self._blocks.count):
-            every_block = F.explode(F.sequence(F.lit(wave[0]), F.lit(wave[-1])))
-            visits = stage(asks.withColumn("block", every_block).withColumns(bounds).where(is_open))
-            if visits.n_rows:
-                extremes = (
-                    self._blocks.map_routed(visits, key, extremes_of_tile, schema)
-                    .union(asks.select(key, "lows", "highs"))
-                    .groupBy(key)
-                    .agg(by_model("lows", F.min), by_model("highs", F.max))
-                )
-                asks = materialize(asks.drop("lows", "highs").join(extremes, key), columnar=True)
-        return asks.withColumns({name: by_model(name, F.zeroifnull) for name in ("lows", "highs")})
+            values = (F.when(F.col("model") == model, F.col(name)) for model in MODELS)
+            return F.array(*(F.zeroifnull(function(value)) for value in values))
+
+        found = together(
+            asks.sparkSession,
+            lambda: neighbor_extremes(relying_on(NEIGHBORS), key, self._blocks, self._n_neighbors),
+            lambda: factor_extremes(relying_on(FACTORS), key, self._factor_blocks),
+            lambda: self._content_extremes(asks, key),
+        )
+        labelled = (rows.withColumn("model", F.lit(model)) for model, rows in zip(MODELS, found))
+        extremes = (
+            reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+            .groupBy(key)
+            .agg(
+                F.max("mark").alias("mark"),
+                by_model("low", F.min).alias("lows"),
+                by_model("high", F.max).alias("highs"),
+                F.count("low").alias("n_found"),
+            )
+        )
+        return asks.join(extremes.where(F.col("n_found") > 0).drop("n_found"), key)
+
+    def _content_extremes(self, asks: DataFrame, key: str) -> DataFrame:
+        """The ``mark`` at which an ask's content scores end, and their ``low`` and ``high``."""
+        tastes = asks.select(key, "depth", "terms", "weights").dropna(subset="terms")
+        needed = asks.select(key, "terms", "weights", "excluded")
+        marked = stage(needed.join(self._content.marks(tastes, key), key, "left"))
+        extremes = self._content.extremes(marked, key, self._movie_factors.frame.select("movie_id"))
+        marks = marked.frame.select(key, "mark")
+        return materialize(extremes).unionByName(marks, allowMissingColumns=True)
 
 
 class BlendTile:
@@ -288,17 +252,13 @@ class BlendTile:
         examples = movies.take(pc.index_in(groups["signature"], movies["signature"]))
         self._cosines = cosine_scorer(examples)
 
-    def rating_extremes(self, asks: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """Each ask's lowest and highest neighbour and factor score; NaN without a candidate."""
-        return _extremes(self._scores(asks))
-
     def blends(self, asks: pa.RecordBatch) -> np.ndarray:
         """A matrix of blends for each weighting."""
-        scores = self._scores(asks, self._content_scores(asks))
+        scores = self._scores(asks)
         if "lows" in asks.schema.names:
             lows, highs = as_matrix(asks["lows"]), as_matrix(asks["highs"])
         else:
-            lows, highs = _extremes(scores)
+            lows, highs = np.fmin.reduce(scores, axis=2), np.fmax.reduce(scores, axis=2)
         stretch = stretches(lows, highs)
         scores -= lows[:, :, None]
         scores *= stretch[:, :, None]
@@ -306,12 +266,12 @@ class BlendTile:
         shares = as_matrix(asks["shares"]).reshape(len(asks), -1, len(MODELS))
         return (shares @ scores).transpose(1, 0, 2)
 
-    def _scores(self, asks: pa.RecordBatch, *further: np.ndarray) -> np.ndarray:
+    def _scores(self, asks: pa.RecordBatch) -> np.ndarray:
         """For each ask, each model's row over the block's candidates; NaN for excluded ones."""
         by_model = [
             self._neighbors.predict_all(asks, "default", self._n_neighbors),
             factor_scores(asks["factors"], asks["factor_mean"], self._factors),
-            *further,
+            self._content_scores(asks),
         ]
         scores = np.stack(by_model, axis=1)
         rows, columns = locate(self._neighbors.movie_ids, asks["excluded"])
@@ -326,8 +286,3 @@ class BlendTile:
             marks = marks_of_groups(by_group, self._listed_members, flat(asks["depth"]))
         cosines = by_group.take(self._group_of, axis=1)
         return cosines * reaches(cosines, self._neighbors.movie_ids, marks)
-
-
-def _extremes(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lowest and the highest score of each ask (rows) under each model (columns)."""
-    return np.fmin.reduce(scores, axis=2), np.fmax.reduce(scores, axis=2)

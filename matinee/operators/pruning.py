@@ -61,6 +61,7 @@ def top_by_bounds(
     scorer: Scorer,
     bounds: CellBounds,
     n: int | Column,
+    max_cell_size: int = CELL_SIZE,
 ) -> DataFrame:
     """Each query's ``n`` best candidates: both keys, ``rank`` and ``score``.
 
@@ -71,7 +72,7 @@ def top_by_bounds(
     headed = measured.holding(bounds.headed(measured, candidate_key))
     blocks = CandidateBlocks.in_order(headed, candidate_key, F.col("heading"))
     asks = staged.holding(staged.frame.withColumn("list_size", F.lit(n).cast("bigint")))
-    cell_size = min(CELL_SIZE, blocks.n_rows // (blocks.count * MIN_CELLS) + 1)
+    cell_size = min(max_cell_size, blocks.n_rows // (blocks.count * MIN_CELLS) + 1)
     tasks = _CellSearch(key, candidate_key, scorer, bounds, cell_size)
     keyed = f"{key} {asks.frame.schema[key].dataType.simpleString()}"
     entries = f"{keyed}, rank int, {candidate_key} bigint, score double, list_size bigint"

@@ -85,6 +85,7 @@ class Leaders:
         if not improves.any():
             return
         rows, scores = rows[improves], scores[improves]
+        scores[np.rint(scores * TIE_SCALE) < self._units[rows, -1:]] = np.nan
         at, columns, ranks = best_cells(scores, np.full(len(rows), self._n), self._high_ids_first)
         lists = self._scores, self._units, self._ties
         found = scores[at, columns]

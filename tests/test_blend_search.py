@@ -8,9 +8,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from matinee.models import blend_search
+from matinee.models import blend_extremes, blend_search
 from matinee.models.blend_bounds import CeilingBounds, ceiling_scorer
 from matinee.models.blend_search import BlendSearch
+from matinee.models.factors import factor_scores
 from matinee.models.hybrid import Hybrid
 from matinee.operators import tiles
 from matinee.operators.arrays import as_vectors
@@ -82,9 +83,10 @@ def ceiling_tile(rng, shares: np.ndarray, n_movies: int) -> tuple[dict, dict, np
         "factor_length": np.linalg.norm(users, axis=1),
         "mark": pa.nulls(n_asks, pa.struct({"units": pa.float64(), "id": pa.int64()})),
     }
-    movies = {"code": codes, "factors": as_vectors(factors), "heading": 13 * tiers + topics}
+    movies = sparse_rows(genres) | {"signature": topics, "heading": 13 * tiers + topics}
+    movies |= {"code": codes, "factors": as_vectors(factors)}
     ceilings = np.einsum("am,amc->ac", shares, scaled + 0.5 * (spreads < 1e-9))
-    return asks, sparse_rows(genres) | movies, ceilings
+    return asks, movies, ceilings
 
 
 @repeatable
@@ -106,6 +108,32 @@ def test_a_longer_tail_adds_few_ceilings_to_work_out():
     assert n_scored(16_000) - n_scored(2_000) < 14_000 / 6
 
 
+def test_factor_extremes_are_exact_without_scoring_the_long_tail(monkeypatch):
+    rng, n_scored = np.random.default_rng(0), []
+    factors = rng.normal(size=(5000, 6)) / (1 + rng.permutation(5000))[:, None]
+    users = rng.normal(size=(40, 6)) * rng.choice([0, 1, 9], (40, 1))
+    means = rng.choice([0.5, 3, 5], 40)
+    scores = np.clip(means[:, None] + users @ factors.T, 1, 5)
+    excluded = np.argsort(scores)[:, [0, -1]]
+    np.put_along_axis(scores, excluded, np.nan, axis=1)
+    asks = dict.fromkeys(["low", "high"], pa.nulls(40, pa.float64())) | {
+        "factors": as_vectors(users),
+        "factor_mean": means,
+        "factor_length": np.linalg.norm(users, axis=1),
+        "excluded": as_vectors(excluded),
+    }
+
+    def counting(*arguments) -> np.ndarray:
+        n_scored.append((found := factor_scores(*arguments)).size)
+        return found
+
+    monkeypatch.setattr(blend_extremes, "factor_scores", counting)
+    movies = pa.record_batch({"movie_id": range(5000), "factors": as_vectors(factors)})
+    extremes = blend_extremes.widen_by_factors(pa.record_batch(asks), movies)
+    assert np.allclose(extremes, [np.nanmin(scores, axis=1), np.nanmax(scores, axis=1)])
+    assert sum(n_scored) < scores.size / 10
+
+
 def test_the_model_is_written_once_and_enters_no_shuffle_with_the_users(
     spark, hybrid, blender, monkeypatch
 ):
@@ -188,6 +216,8 @@ def test_users_whose_extremes_are_settled_skip_the_other_blocks(spark, larger, v
     with settings(spark, {TILE_SIZE_SETTING: "1m"}):
         lists = replace(hybrid).recommend(hybrid.matrix.histories, 3, weights=weights)
     assert_rows(lists, blender.dense.lists(blender.blends(weights), 3), tolerance=1e-6)
+    # The factors fit one block, which is visited side by side with those of the similarities.
+    visits.remove((len(blender.dense.users), 1))
     (n_users, n_blocks), *later_waves = visits
     assert n_blocks >= 4 and n_users == len(blender.dense.users)
     assert sum(wave.n_queries for wave in later_waves) < n_users * (n_blocks - 1) / 3

@@ -114,7 +114,7 @@ def without_repeats(rows: Rows, width: int) -> list[tuple]:
 
 def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, shortest in SECRET_PATTERNS
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest

@@ -8,7 +8,12 @@ from hypothesis import strategies as st
 
 from matinee.operators.arrays import SparseVectors, as_lists
 from matinee.operators.fusion import best_weights, blend_error
-from matinee.operators.selection import best_cells, strongest_in_columns, strongest_in_runs
+from matinee.operators.selection import (
+    Strongest,
+    best_cells,
+    strongest_in_columns,
+    strongest_in_runs,
+)
 from tests.brute_force import ranked
 
 repeatable = settings(deadline=None, derandomize=True, database=None)
@@ -91,3 +96,19 @@ def test_best_weights_also_where_scorers_coincide(rng, n_examples):
 def test_a_scorer_whose_errors_overflow_gets_no_weight():
     moments = np.diag([1.0, np.inf, 1.0])
     assert best_weights(moments) == pytest.approx([0.5, 0, 0.5])
+
+
+@repeatable
+@given(generators, st.integers(1, 300), st.integers(1, 8), st.booleans())
+def test_strongest_over_several_offers(rng, width, k, alike_only):
+    similarities, strongest = tied_scores(rng, (6, width)), Strongest(6, k, alike_only)
+    for ids in filter(len, np.array_split(rng.permutation(width), 4)):
+        for first in (0, 3):
+            strongest.offer(first, similarities[first : first + 3, ids], ids, ids / 2)
+    strengths = similarities if alike_only else np.abs(similarities)
+    expected = [
+        (row, column, similarities[row, column], column / 2)
+        for row, scores in enumerate(np.where(strengths > 0, strengths, np.nan))
+        for _, column, _ in ranked(np.arange(width), scores, k, True)
+    ]
+    assert sorted(zip(*strongest.entries())) == sorted(expected)

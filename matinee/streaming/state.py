@@ -1,7 +1,7 @@
 """What streams remember of their input, kept in Spark's state store.
 
-A batch reads and writes the state of the keys that it touches and no others, so its cost doesn't
-grow with the history. Nothing is evicted, and so no row is ever too late.
+A batch reads and writes the state of the keys that it touches and no others; for histories, a key
+is a bucket of users. Nothing is evicted, and so no row is ever too late.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -12,10 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from matinee.functions.numeric import hash_bucket
 from matinee.operators.cleaning import PAIR
 
-_ENTRY = np.dtype([("order", "<i8"), ("movie_id", "<i8"), ("rating", "<f8")])
-_HISTORIES = "user_id bigint, is_current boolean, order bigint, movie_id bigint, rating double"
+# Python is called once for each key of a batch, which costs far more than a user's few rows. So
+# users share this many keys. A stream can't be continued with another number.
+_BUCKETS = 1 << 14
+
+_ENTRY = np.dtype([("user_id", "<i8"), ("order", "<i8"), ("movie_id", "<i8"), ("rating", "<f8")])
+_HISTORIES = "user_id bigint, order bigint, movie_id bigint, rating double, is_current boolean"
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -68,30 +73,47 @@ def changed_histories(ratings: DataFrame, by: str, keep: int | None = None) -> D
             yield firsts if keep is None else firsts.groupby("user_id").head(keep)
 
     def update(
-        user: tuple[int], arrivals: Iterable[pd.DataFrame], state: GroupState
+        bucket: tuple[int], arrivals: Iterable[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
         before = after = np.frombuffer(state.get[0] if state.exists else b"", _ENTRY)
         for rows in arrivals:
             new = np.rec.fromarrays([rows[name].to_numpy() for name in _ENTRY.names], _ENTRY)
-            after = _lowest_per_movie(np.concatenate([after, new]))[:keep]
+            after = _lowest_per_movie(np.concatenate([after, new]), keep)
         if after.tobytes() != before.tobytes():
             state.update((after.tobytes(),))
             both = np.concatenate([before, after])
-            marks = {"user_id": user[0], "is_current": np.arange(len(both)) >= len(before)}
-            yield pd.DataFrame(marks | {name: both[name] for name in _ENTRY.names})
+            changed = np.flatnonzero(np.isin(both["user_id"], _unpaired(both)["user_id"]))
+            columns = {name: both[name][changed] for name in _ENTRY.names}
+            yield pd.DataFrame(columns | {"is_current": changed >= len(before)})
 
     entries = ratings.select(*PAIR, F.col(by).alias("order"), "rating")
     never = GroupStateTimeout.NoTimeout
     # A flood of repeated votes is merged before the shuffle, so it can't swamp its user's task.
     return (
         entries.mapInPandas(thinned, entries.schema)
-        .groupBy("user_id")
+        .withColumn("bucket", hash_bucket(_BUCKETS, "user_id"))
+        .groupBy("bucket")
         .applyInPandasWithState(update, _HISTORIES, "entries binary", "update", never)
         .withColumnRenamed("order", by)
     )
 
 
-def _lowest_per_movie(entries: np.ndarray) -> np.ndarray:
-    """Each movie's lowest entry, from the lowest of those up."""
-    ordered = entries[np.lexsort([entries[name] for name in reversed(_ENTRY.names)])]
-    return ordered[np.sort(np.unique(ordered["movie_id"], return_index=True)[1])]
+def _lowest_per_movie(entries: np.ndarray, keep: int | None) -> np.ndarray:
+    """User by user, each movie's lowest entry, from the lowest of those up to the ``keep``-th."""
+    by_pair = entries[np.lexsort([entries[name] for name in ("rating", "order", *PAIR[::-1])])]
+    users, movies = by_pair["user_id"], by_pair["movie_id"]
+    is_first = np.ones(len(by_pair), bool)
+    is_first[1:] = (users[1:] != users[:-1]) | (movies[1:] != movies[:-1])
+    firsts = by_pair[is_first]
+    ordered = firsts[np.lexsort([firsts["order"], firsts["user_id"]])]
+    if keep is None:
+        return ordered
+    places = np.arange(len(ordered)) - np.searchsorted(ordered["user_id"], ordered["user_id"])
+    return ordered[places < keep]
+
+
+def _unpaired(entries: np.ndarray) -> np.ndarray:
+    """The entries that occur only once."""
+    as_bytes = entries.view(f"V{_ENTRY.itemsize}")
+    _, places, counts = np.unique(as_bytes, return_index=True, return_counts=True)
+    return entries[places[counts == 1]]

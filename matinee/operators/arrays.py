@@ -1,6 +1,6 @@
 """The NumPy arithmetic done inside a tile, on the Arrow columns that Spark hands to a task."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -69,6 +69,28 @@ def portions(costs: np.ndarray) -> list[np.ndarray]:
     return np.split(np.arange(len(costs)), cuts)
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts in a non-empty array."""
+    return np.append(0, np.flatnonzero(values[1:] != values[:-1]) + 1)
+
+
+def whole_runs(
+    batches: Iterable[pa.RecordBatch], key: str, n_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``n_rows``, none of which cuts a run of equal keys."""
+    pieces = (batch.slice(at, n_rows) for batch in batches for at in range(0, len(batch), n_rows))
+    gathered = []
+    for piece in pieces:
+        gathered.append(piece)
+        if sum(map(len, gathered)) >= n_rows:
+            rows = pa.concat_batches(gathered)
+            if last := int(run_starts(flat(rows[key]))[-1]):
+                yield rows[:last]
+            gathered = [rows[last:]]
+    if gathered:
+        yield pa.concat_batches(gathered)
+
+
 def locate(sorted_ids: np.ndarray, ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For a column of ids or id lists: the row and position of each id found in ``sorted_ids``."""
     wanted = flat(ids)

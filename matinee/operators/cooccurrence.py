@@ -4,22 +4,32 @@ A self-join on the user would make a row for every two movies of every user. Her
 into blocks and users into shards instead, and a task multiplies two blocks over one shard. So
 products are summed where they arise, a hit movie is spread over many shards, and a prolific user
 over many blocks. A movie's products stay cut by the blocks of its neighbours, so no row is longer
-than a block, however many movies a hit shares a rater with.
+than a block, however many movies a hit shares a rater with. A task takes its shard a few users at a
+time, and holds only those and the sums.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from matinee.functions.numeric import hash_bucket
-from matinee.operators.arrays import SparseVectors, as_lists, flat, slabs
+from matinee.operators.arrays import (
+    SparseVectors,
+    as_lists,
+    flat,
+    release_memory,
+    run_starts,
+    slabs,
+    whole_runs,
+)
 from matinee.operators.joins import attach
 from matinee.operators.ranking import number_rows
 from matinee.operators.staging import Staged, stage
@@ -30,6 +40,8 @@ from matinee.session import parallelism, tile_bytes
 _PRODUCT_BYTES, _CELL_BYTES = 16, 64
 # Smaller shards would repeat most of each other's products instead of combining them.
 _MIN_SHARD_CELLS = 75_000
+# How many cells of its shard a task multiplies at a time.
+_CHUNK_CELLS = 1 << 17
 
 _PRODUCTS = pa.schema(
     {
@@ -72,6 +84,7 @@ def column_products(
     spark = cells.sparkSession
     schema = _COUNTED_PRODUCTS if count_common else _PRODUCTS
     n_blocks = max(math.ceil(n_movies / movies_per_block(spark)), 1)
+    block_size = min(n_movies, movies_per_block(spark))
     placed = cells.select("user_id", "movie_id", "value", "block", "is_target")
     if n_blocks == 1:
         routed = placed.withColumns({"pair": F.lit(0), "load": F.lit(max(n_cells, 1))})
@@ -83,25 +96,34 @@ def column_products(
     n_tasks = min(max(math.ceil(n_cells / shard_cells), 1), MAX_TASKS)
     shard = hash_bucket(F.ceil(F.col("load") / shard_cells), "user_id")
 
-    def multiply(tile: pa.Table) -> pa.Table:
-        return as_table(_tile_products(tile, count_common), schema)
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = (
+            rows[start:end]
+            for rows in whole_runs(batches, "user_id", _CHUNK_CELLS)
+            for start, end in pairwise([*run_starts(flat(rows["pair"])), len(rows)])
+        )
+        for _, tile in groupby(chunks, lambda chunk: chunk["pair"][0].as_py()):
+            for part in _tile_products(tile, block_size, count_common):
+                yield from as_table([part], schema).to_batches()
+        release_memory()
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sum the rows of each movie and block. The last of a batch may go on in the next."""
         unfinished = []
-        for batch in filter(len, batches):
-            rows = pa.concat_batches([*unfinished, batch.cast(schema)])
+        for slab in (slab for batch in batches for slab in slabs(batch, block_size)):
+            rows = pa.concat_batches([*unfinished, slab.cast(schema)])
             sums = as_table(_movie_sums(rows), schema)
             unfinished = [one_batch(sums[-1:])]
             yield from sums[:-1].to_batches()
         yield from unfinished
+        release_memory()
 
     return (
         routed.withColumn("task", hash_bucket(n_tasks, "pair") + shard)
         .drop("load")
         .repartitionById(n_tasks, "task")
-        .groupBy("task", "pair")
-        .applyInArrow(multiply, from_arrow_schema(schema))
+        .sortWithinPartitions("pair", "user_id")
+        .mapInArrow(multiply, from_arrow_schema(schema))
         .repartition("movie_id", "neighbor_block")
         .sortWithinPartitions("movie_id", "neighbor_block")
         .mapInArrow(add_up, from_arrow_schema(schema))
@@ -122,28 +144,69 @@ def _route_to_block_pairs(cells: DataFrame, n_blocks: int) -> tuple[DataFrame, i
     return attach(routed.frame, loads, "pair"), routed.n_rows
 
 
-def _tile_products(tile: pa.Table, count_common: bool) -> Iterator[dict]:
-    """The products between a tile's two blocks in both directions, or within its only block."""
-    by_movie = tile.group_by(["block", "movie_id", "is_target"], use_threads=False)
-    gathered = by_movie.aggregate([("user_id", "list"), ("value", "list")])
-    columns = one_batch(gathered.sort_by("movie_id"))
-    in_first = flat(columns["block"]) == columns["block"][0].as_py()
-    first, second = columns.filter(in_first), columns.filter(~in_first)
-    for left, right in [(first, second), (second, first)] if len(second) else [(first, first)]:
-        values = flat(right["value_list"])
-        vectors = SparseVectors(right["user_id_list"], values)
-        raters = count_common and SparseVectors(right["user_id_list"], np.ones_like(values))
-        for slab in slabs(left.filter(left["is_target"]), len(right)):
-            users, values = slab["user_id_list"], flat(slab["value_list"])
-            sums = {"products": vectors.dot(users, values)}
-            if count_common:
-                sums["n_common"] = raters.dot(users, np.ones_like(values))
-            present = sums["n_common" if count_common else "products"] != 0
+def _tile_products(
+    chunks: Iterable[pa.RecordBatch], block_size: int, count_common: bool
+) -> Iterator[dict]:
+    """The products between a tile's two blocks in both directions, or within its only block.
+
+    A chunk has all cells of its users, and each of those has rated in all of the tile's blocks.
+    """
+    sides = []
+    for chunk in chunks:
+        blocks = np.unique(flat(chunk["block"]))
+        sides = sides or [_BlockSums(block, block_size, count_common) for block in blocks]
+        columns = [side.columns(chunk) for side in sides]
+        for side, left, right in zip(sides, columns, reversed(columns)):
+            side.add(left, right)
+    for side, other in zip(sides, reversed(sides)):
+        yield from side.rows(other)
+
+
+class _BlockSums:
+    """The running products of one block's movies, numbered as they turn up, with another's."""
+
+    def __init__(self, block: int, size: int, count_common: bool):
+        self.block, self.movie_ids = block, pd.Index([], dtype=np.int64)
+        self._is_target, self._products = np.zeros(size, bool), np.zeros((size, size))
+        self._n_common = np.zeros((size, size), np.int32) if count_common else None
+
+    def columns(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
+        """A row for each movie so far, with the ``users`` and ``values`` that a chunk gives it."""
+        cells = chunk.filter(flat(chunk["block"]) == self.block)
+        ids = flat(cells["movie_id"])
+        self.movie_ids = pd.Index(np.append(self.movie_ids, np.setdiff1d(ids, self.movie_ids)))
+        places = self.movie_ids.get_indexer(ids)
+        self._is_target[places] = flat(cells["is_target"])
+        order = np.argsort(places, kind="stable")
+        counts = np.bincount(places, minlength=len(self.movie_ids))
+        users, values = (as_lists(flat(cells[key])[order], counts) for key in ("user_id", "value"))
+        return pa.record_batch({"place": np.arange(len(counts)), "users": users, "values": values})
+
+    def add(self, left: pa.RecordBatch, right: pa.RecordBatch) -> None:
+        """Add the products of this block's ``columns`` with those of the other block."""
+        values, is_counted = flat(right["values"]), self._n_common is not None
+        vectors = SparseVectors(right["users"], values)
+        raters = is_counted and SparseVectors(right["users"], np.ones_like(values))
+        for slab in slabs(left.filter(self._is_target[: len(left)]), len(right)):
+            places, users, values = flat(slab["place"]), slab["users"], flat(slab["values"])
+            self._products[places, : len(right)] += vectors.dot(users, values)
+            if is_counted:
+                n_common = raters.dot(users, np.ones_like(values))
+                self._n_common[places, : len(right)] += n_common.astype(np.int32)
+
+    def rows(self, other: "_BlockSums") -> Iterator[dict]:
+        """The sums of the targets, a few at a time."""
+        neighbor_ids, width = other.movie_ids.to_numpy(), len(other.movie_ids)
+        for places in map(flat, slabs(pa.array(np.flatnonzero(self._is_target)), width)):
+            sums = {"products": self._products[places, :width]}
+            if self._n_common is not None:
+                sums["n_common"] = self._n_common[places, :width].astype(np.float64)
+            present = sums.get("n_common", sums["products"]) != 0
             counts = np.count_nonzero(present, axis=1)
-            sums["neighbor_ids"] = np.broadcast_to(flat(right["movie_id"]), present.shape)
+            sums["neighbor_ids"] = np.broadcast_to(neighbor_ids, present.shape)
             lists = {name: as_lists(matrix[present], counts) for name, matrix in sums.items()}
-            block = np.full(len(slab), right["block"][0].as_py())
-            yield lists | {"movie_id": slab["movie_id"], "neighbor_block": block}
+            block = np.full(len(places), other.block)
+            yield lists | {"movie_id": self.movie_ids.to_numpy()[places], "neighbor_block": block}
 
 
 def _movie_sums(rows: pa.RecordBatch) -> Iterator[dict]:

@@ -36,7 +36,16 @@ from matinee.models.blend_extremes import factor_extremes, neighbor_extremes
 from matinee.models.content import ContentModel
 from matinee.models.factors import FactorModel, factor_scores
 from matinee.models.item_neighbors import SIMILARITY_LISTS, ItemNeighbors, NeighborTile
-from matinee.operators.arrays import as_matrix, as_vectors, flat, lengths, locate, owners, slabs
+from matinee.operators.arrays import (
+    as_lists,
+    as_matrix,
+    as_vectors,
+    flat,
+    lengths,
+    locate,
+    owners,
+    slabs,
+)
 from matinee.operators.fusion import FLAT_SCORE
 from matinee.operators.joins import attach
 from matinee.operators.places import marks_of_groups, reaches
@@ -239,7 +248,12 @@ class BlendTile:
     """
 
     def __init__(self, movies: pa.RecordBatch, n_neighbors: int):
-        candidates = movies.filter(movies["is_candidate"])
+        is_candidate = flat(movies["is_candidate"].fill_null(False))
+        candidates = movies.drop_columns(SIMILARITY_LISTS).filter(is_candidate)
+        # Only candidates have similarities, so those are cut anew and not copied.
+        for name in SIMILARITY_LISTS:
+            lists = as_lists(movies[name].flatten(), lengths(movies[name])[is_candidate])
+            candidates = candidates.append_column(name, lists)
         self._neighbors, self._n_neighbors = NeighborTile(candidates), n_neighbors
         self._factors = as_matrix(candidates["factors"])
         # Movies with equal genre vectors form a group that is scored once. Unlisted ones form one

@@ -109,22 +109,25 @@ class SparseVectors:
     """
 
     def __init__(self, keys: pa.ListArray, values: np.ndarray, dense_share: float = 1 / 8):
-        self.size = len(keys)
-        first_seen, distinct = pd.factorize(flat(keys))
-        counts = np.bincount(first_seen, minlength=len(distinct))
-        by_count = np.argsort(-counts, kind="stable")
-        self._keys = pd.Index(distinct[by_count])
-        codes = np.argsort(by_count)[first_seen]
-        cells = codes * self.size + owners(lengths(keys))
-
+        self.size, sizes, all_keys = len(keys), lengths(keys), flat(keys)
+        distinct, counts = map(flat, keys.flatten().value_counts().flatten())
+        self._keys = pd.Index(distinct[np.argsort(-counts, kind="stable")])
         n_common = np.count_nonzero(counts >= self.size * dense_share)
         self._dense = np.zeros((min(n_common, DENSE_CELLS // max(self.size, 1)), self.size))
-        common = codes < len(self._dense)
-        self._dense.ravel()[cells[common]] = values[common]
-        rare = np.flatnonzero(~common)
-        rare = rare[np.argsort(cells[rare])]
-        self._cells, self._values = cells[rare], values[rare]
-        self._holders = self._cells - codes[rare] * self.size
+
+        # Taking a few vectors at a time keeps the temporary arrays small.
+        rare, end = [], 0
+        for rows in portions(sizes):
+            part = slice(end, end := end + sizes[rows].sum())
+            codes = self._keys.get_indexer(all_keys[part])
+            cells = codes * self.size + np.repeat(rows, sizes[rows])
+            common = cells < self._dense.size
+            self._dense.ravel()[cells[common]] = values[part][common]
+            rare.append((cells[~common], values[part][~common]))
+        cells, values = map(np.concatenate, zip(*rare))
+        order = np.argsort(cells)
+        self._cells, self._values = cells[order], values[order]
+        self._holders = self._cells % max(self.size, 1)
         self._starts = np.searchsorted(self._cells, np.arange(len(distinct) + 2) * self.size)
 
     def encode(self, keys: pa.ListArray) -> np.ndarray:

@@ -31,7 +31,7 @@ from matinee.session import parallelism, tile_bytes
 
 # Limits on a tile besides its bytes. They keep its result small and a retry cheap.
 MAX_CANDIDATES = 500_000
-MAX_QUERIES = 100_000
+MAX_QUERIES = 20_000
 MAX_PAIRS = 2_000_000_000
 # A tile with fewer pairs isn't worth a task, and a stage with more tasks burdens Spark.
 MIN_PAIRS = 250_000
@@ -181,7 +181,8 @@ class CandidateBlocks:
         staged, candidate_key = as_staged(queries), self.key
 
         def best_of_tile(asks: pa.RecordBatch, block: pa.RecordBatch) -> Iterator[dict]:
-            candidates = block.filter(block[among]) if among else block
+            ids = block.select([candidate_key])
+            candidates = ids.filter(block[among]) if among else ids
             if not len(candidates):
                 return
             score = scorer(block)

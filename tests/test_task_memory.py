@@ -1,10 +1,12 @@
 """What a task holds at a time doesn't grow with the number of users."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 
 from matinee.operators import cooccurrence
-from matinee.operators.arrays import SparseVectors
+from matinee.operators.arrays import SparseVectors, as_vectors
 from matinee.operators.matrix import RatingMatrix
 from tests.comparing import assert_rows
 
@@ -28,3 +30,16 @@ def test_a_shard_is_multiplied_a_few_users_at_a_time(any_session, monkeypatch):
         rows.selectExpr("movie_id", "inline(arrays_zip(neighbor_ids, similarities, n_common))"),
         [(a, b, cosines[a, b], n_common[a, b]) for a, b in np.argwhere(n_common).tolist()],
     )
+
+
+def test_indexing_a_block_takes_little_more_than_the_index():
+    similarities = np.random.default_rng(0).random((1500, 1500))
+    neighbor_ids = as_vectors(np.tile(np.arange(1500), (1500, 1)))
+    tracemalloc.start()
+    try:
+        vectors = SparseVectors(neighbor_ids, similarities.ravel(), dense_share=0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * similarities.nbytes
+    assert np.array_equal(vectors.at_keys(vectors.encode(neighbor_ids[:1])), similarities.T)

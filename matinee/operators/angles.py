@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from matinee.functions.numeric import EPSILON, hash_bucket
 from matinee.operators.arrays import WORK_CELLS, as_matrix, flat, lengths, owners, ranges, slabs
 from matinee.operators.staging import Staged, materialize
-from matinee.operators.tiles import blocks_needed
+from matinee.operators.tiles import blocks_needed, search_bytes
 
 # Blocks are formed around at most this many directions, found in a sample of about this size. The
 # sample only decides how much can be skipped, never the result.
@@ -51,7 +51,7 @@ class AngularBounds:
 
     def headed(self, candidates: Staged, key: str) -> DataFrame:
         """Head each vector by its size, its nearest pivot, and how near that is."""
-        rows, n_blocks = candidates.frame, blocks_needed(candidates)
+        rows, n_blocks = candidates.frame, blocks_needed(candidates, search_bytes(candidates))
         if n_blocks == 1:
             return rows
         one_in = math.ceil(candidates.n_bytes / SAMPLE_BYTES)
@@ -163,7 +163,8 @@ def _by_size(rows: pa.RecordBatch) -> dict[int, tuple]:
     """For each size of vector: which rows have it, their matrix and their norms."""
     sizes = lengths(rows["vector"])
     places = {size: np.flatnonzero(sizes == size) for size in np.unique(sizes)}
+    vectors, norms = rows["vector"], flat(rows["norm"])
     return {
-        size: (place, as_matrix(rows["vector"].take(place)), flat(rows["norm"])[place])
+        size: (place, as_matrix(vectors.take(place) if len(places) > 1 else vectors), norms[place])
         for size, place in places.items()
     }

@@ -25,11 +25,13 @@ from matinee.operators.places import reaches
 from matinee.operators.ranking import first_per_group, top_per_group
 from matinee.operators.selection import Leaders
 from matinee.operators.staging import Staged, as_staged, materialize, stage
-from matinee.operators.tiles import CandidateBlocks, Scorer, one_batch
+from matinee.operators.tiles import CandidateBlocks, Scorer, one_batch, search_bytes
 
 # The most candidates in a cell, and the fewest cells in a block. Smaller cells have tighter bounds,
 # but cost more calls.
 CELL_SIZE, MIN_CELLS = 256, 8
+# The most bounds that are worked out at once, which takes several arrays of that size.
+_BOUND_CELLS = WORK_CELLS // 4
 
 
 class CellBounds(Protocol):
@@ -70,7 +72,8 @@ def top_by_bounds(
     """
     measured, staged = as_staged(candidates), as_staged(queries)
     headed = measured.holding(bounds.headed(measured, candidate_key))
-    blocks = CandidateBlocks.in_order(headed, candidate_key, F.col("heading"))
+    budget = search_bytes(measured)
+    blocks = CandidateBlocks.in_order(headed, candidate_key, F.col("heading"), budget=budget)
     asks = staged.holding(staged.frame.withColumn("list_size", F.lit(n).cast("bigint")))
     cell_size = min(max_cell_size, blocks.n_rows // (blocks.count * MIN_CELLS) + 1)
     tasks = _CellSearch(key, candidate_key, scorer, bounds, cell_size)
@@ -152,7 +155,7 @@ class _CellSearch:
         bound = self.bounds.bounder(self._summaries(cells))
         scorer_of = cache(lambda number: self.scorer(cells[number]))
         sizes = np.clip(flat(queries["list_size"]), 1, len(block))
-        step = max(WORK_CELLS // max(len(cells), sizes.max()), 1)
+        step = max(_BOUND_CELLS // max(len(cells), sizes.max()), 1)
         for start in range(0, len(queries), step):
             slab, n = queries.slice(start, step), sizes[start : start + step]
             bounds, leaders = bound(slab) + BOUND_SLACK, Leaders(slab, n, high_ids_first=True)

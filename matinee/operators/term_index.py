@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from matinee.operators.arrays import SparseVectors, flat, lengths
 from matinee.operators.ranking import number_rows
 from matinee.operators.staging import Staged
-from matinee.operators.tiles import blocks_needed
+from matinee.operators.tiles import blocks_needed, search_bytes
 
 _DENSE_SHARE = 1 / 64
 _FILLERS = 32
@@ -72,7 +72,7 @@ class TermBounds:
         number of candidates that are sure to have a higher id.
         """
         heading = term_heading()
-        if blocks_needed(candidates) == 1:
+        if blocks_needed(candidates, search_bytes(candidates)) == 1:
             return candidates.frame.withColumns({"n_ahead": F.lit(0), "heading": heading})
         numbered = number_rows(candidates.frame, [F.desc(key)], "n_ahead")
         is_filler = F.col("n_ahead") < _FILLERS

@@ -40,6 +40,8 @@ MAX_TASKS = 200_000
 WAVE_GROWTH = 8
 # How much of its block a task holds at a time during a sweep.
 STRETCH_BYTES = 24 << 20
+# The largest block of a search by cells, which holds it several times over while forming them.
+MAX_SEARCH_BYTES = 32 << 20
 
 # What tells queries apart, and so spreads them evenly over tiles.
 Key = Column | str
@@ -94,16 +96,22 @@ class CandidateBlocks:
 
     @classmethod
     def in_order(
-        cls, candidates: Staged, key: str, heading: Column, in_pieces: Sequence[str] = ()
+        cls,
+        candidates: Staged,
+        key: str,
+        heading: Column,
+        in_pieces: Sequence[str] = (),
+        budget: int | None = None,
     ) -> "CandidateBlocks":
         """Fill one block after another in the order of a heading, so that each is of one kind."""
-        if blocks_needed(candidates) == 1:
+        if blocks_needed(candidates, budget) == 1:
             return cls.of(candidates, key, in_pieces)
         rows = candidates.frame
         loads = rows.groupBy(key).agg(
             F.min(heading).alias("heading"), F.sum(row_bytes(rows)).alias("load")
         )
-        places = stage(packed(loads, ["heading", key]).select(key, "block"), last=F.max("block"))
+        filled = packed(loads, ["heading", key], budget)
+        places = stage(filled.select(key, "block"), last=F.max("block"))
         placed = rows.hint("merge").join(places.for_join(), key)
         return cls(placed, key, (places.totals["last"] or 0) + 1, places.n_rows, in_pieces)
 
@@ -295,15 +303,22 @@ class CandidateBlocks:
         return tiles.cogroup(copies).applyInArrow(run, schema)
 
 
-def blocks_needed(candidates: Staged) -> int:
-    """The fewest blocks that the tile size allows for some candidates."""
-    by_size = candidates.n_bytes / tile_bytes(candidates.frame.sparkSession)
+def search_bytes(candidates: Staged) -> int:
+    """The budget for a block of candidates that are searched by cells."""
+    return min(tile_bytes(candidates.frame.sparkSession), MAX_SEARCH_BYTES)
+
+
+def blocks_needed(candidates: Staged, budget: int | None = None) -> int:
+    """The fewest blocks that a ``budget`` in bytes, or else the tile size, allows."""
+    by_size = candidates.n_bytes / (budget or tile_bytes(candidates.frame.sparkSession))
     return math.ceil(max(by_size, candidates.n_rows / MAX_CANDIDATES, 1))
 
 
-def packed(candidates: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def packed(
+    candidates: DataFrame, order: Sequence[Column | str], budget: int | None = None
+) -> DataFrame:
     """Give candidates a ``block`` by their ``load`` in bytes. Only its last may overfill one."""
-    budget = tile_bytes(candidates.sparkSession)
+    budget = budget or tile_bytes(candidates.sparkSession)
     loaded = candidates.withColumn("load", F.greatest("load", F.lit(budget // MAX_CANDIDATES)))
     totals = running_totals(loaded, order, "load", "block")
     return totals.withColumn("block", F.expr(f"CAST(block DIV {budget}L AS INT)"))

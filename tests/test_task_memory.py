@@ -5,9 +5,11 @@ import tracemalloc
 import numpy as np
 import pandas as pd
 
-from matinee.operators import cooccurrence
+from matinee.operators import cooccurrence, tiles
 from matinee.operators.arrays import SparseVectors, as_vectors
 from matinee.operators.matrix import RatingMatrix
+from matinee.operators.nearest import nearest_vectors
+from tests.brute_force import ranked
 from tests.comparing import assert_rows
 
 
@@ -43,3 +45,15 @@ def test_indexing_a_block_takes_little_more_than_the_index():
         tracemalloc.stop()
     assert peak < 2 * similarities.nbytes
     assert np.array_equal(vectors.at_keys(vectors.encode(neighbor_ids[:1])), similarities.T)
+
+
+def test_vectors_that_would_fit_a_tile_are_searched_in_smaller_blocks(spark, visits, monkeypatch):
+    monkeypatch.setattr(tiles, "MAX_SEARCH_BYTES", 12_000)
+    vectors = np.random.default_rng(0).normal(size=(200, 6))
+    rows = spark.createDataFrame(enumerate(vectors.tolist()), "id bigint, factors array<double>")
+    norms = np.linalg.norm(vectors, axis=1)
+    cosines = vectors @ vectors.T / (np.outer(norms, norms) + 1e-9)
+    np.fill_diagonal(cosines, np.nan)
+    expected = [(i, *row) for i in range(200) for row in ranked(range(200), cosines[i], 3, True)]
+    assert_rows(nearest_vectors(rows, "id", "factors", "other_id", 3), expected)
+    assert visits and all(visit.n_blocks > 1 for visit in visits)

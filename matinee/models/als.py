@@ -3,8 +3,12 @@
 With the users' factors fixed, a movie's are the solution of a small linear system that is a sum
 over its raters, and vice versa. Spark adds those sums up before the shuffle, so a hit
 movie gets one vector like any other, and no task ever holds its raters. MLlib's ALS would.
+
+The cells stay partitioned by user. One pass solves for a task's users and sums what they add to
+their movies' systems, so the users' factors are never shuffled.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,17 +23,19 @@ from matinee.functions.vectors import dot, norm, scaled
 from matinee.models import LIST_SIZE
 from matinee.models.biases import BiasModel
 from matinee.operators.angles import ProductBounds
-from matinee.operators.arrays import as_matrix, as_vectors, flat, locate
+from matinee.operators.arrays import as_matrix, as_vectors, flat, locate, run_starts, whole_runs
 from matinee.operators.cleaning import PAIR
 from matinee.operators.joins import attach
 from matinee.operators.linalg import inner_products
 from matinee.operators.matrix import RatingMatrix
 from matinee.operators.pruning import top_by_bounds
 from matinee.operators.splitting import SEED
-from matinee.operators.staging import Staged, materialize, stage
+from matinee.operators.staging import Staged, held_by, materialize, stage
 from matinee.sources.tables import small_table
 
 _TINY_NORM = 1e-150
+# How many cells a task works on at a time.
+_CHUNK_CELLS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -50,40 +56,101 @@ class AlternatingFit:
         """The ``factors`` of users and of movies whose products approach the cells' ``value``."""
         if min(self.n_factors, self.n_iterations) < 1 or self.regularization <= 0:
             raise ValueError("Factors, iterations and regularization must all be positive.")
-        cells = materialize(cells.select(*PAIR, "value"), columnar=True)
+        staged = stage(cells.select(*PAIR, "value"), columnar=True)
         draws = [F.xxhash64(F.lit(SEED), F.lit(i), "movie_id") for i in range(self.n_factors)]
         noise = F.array(*draws).cast("array<double>")
         start = scaled(noise, 1 / norm(noise))
-        movies = stage(cells.select("movie_id").distinct().withColumn("factors", start))
-        for _ in range(self.n_iterations):
-            users = self._solve(cells, "user_id", movies, "movie_id")
-            movies = self._solve(cells, "movie_id", users, "user_id")
-        return users.frame, movies
-
-    def _solve(self, cells: DataFrame, key: str, others: Staged, other_key: str) -> Staged:
-        """The best ``factors`` for each ``key``, given those of the other side."""
-        k, factors = self.n_factors, F.col("factors")
-        regularization, confidence = self.regularization, self.confidence
-        if confidence is not None:
-            of_all_cells = inner_products(others.frame, factors, factors, (k, k))
+        movies = stage(staged.frame.select("movie_id").distinct().withColumn("factors", start))
+        with held_by(staged.frame, "user_id", staged.n_rows) as held:
+            for _ in range(self.n_iterations):
+                joined = attach(held, movies, "movie_id")
+                by_user = joined if movies.is_small else joined.repartition("user_id")
+                known = by_user.sortWithinPartitions("user_id"), self._of_all_cells(movies)
+                movies = self._movie_factors(*known)
+            return materialize(self._user_factors(*known)), movies
+
+    def _of_all_cells(self, movies: Staged) -> np.ndarray | None:
+        """What the cells of all movies add to every user's system, if empty ones count."""
+        if self.confidence is None:
+            return None
+        factors = F.col("factors")
+        return inner_products(movies.frame, factors, factors, (self.n_factors, self.n_factors))
+
+    def _user_factors(self, cells: DataFrame, of_movies: np.ndarray | None) -> DataFrame:
+        """Each user's best ``factors``, from cells that are by user and have their movie's."""
+
+        def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in whole_runs(batches, "user_id", _CHUNK_CELLS):
+                user_ids, factors, _ = self._solve_users(chunk, of_movies)
+                yield pa.record_batch({"user_id": user_ids, "factors": as_vectors(factors)})
+
+        return cells.mapInArrow(solve, "user_id bigint, factors array<double>")
+
+    def _movie_factors(self, cells: DataFrame, of_movies: np.ndarray | None) -> Staged:
+        """Each movie's best ``factors``, given the ``_user_factors`` of the same arguments."""
+        k, of_users = self.n_factors, None
+
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in whole_runs(batches, "user_id", _CHUNK_CELLS):
+                _, users, n_rated = self._solve_users(chunk, of_movies)
+                order = np.argsort(flat(chunk["movie_id"]), kind="stable")
+                movie_ids, values = (flat(chunk[name])[order] for name in ("movie_id", "value"))
+                ids, sums, counts = _systems(movie_ids, users.repeat(n_rated, 0)[order], values)
+                # A last row without an id has what all users add to every movie's system.
+                of_all = np.pad(users.T @ users, ((0, 0), (0, 1))).ravel()
+                yield pa.record_batch(
+                    {
+                        "movie_id": pa.array([*ids.tolist(), None], pa.int64()),
+                        "sums": as_vectors(np.vstack([sums, of_all])),
+                        "count": np.append(counts, 0),
+                    }
+                )
+
+        total = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums"))))
+        systems = (
+            cells.mapInArrow(partial_sums, "movie_id bigint, sums array<double>, count bigint")
+            .groupBy("movie_id")
+            .agg(total.alias("sums"), F.sum("count").alias("count"))
+        )
+        if self.confidence is not None:
+            systems = materialize(systems)
+            for row in systems.where(F.col("movie_id").isNull()).collect():
+                of_users = np.reshape(row.sums, (k, k + 1))[:, :k]
 
         @F.arrow_udf("array<double>")
         def solution(sums: pa.Array, counts: pa.Array) -> pa.Array:
-            left, right = np.split(as_matrix(sums).reshape(-1, k, k + 1), [k], axis=2)
-            if confidence is not None:
-                left, right = of_all_cells + confidence * left, (1 + confidence) * right
-            penalty = regularization * flat(counts)[:, None, None] * np.eye(k)
-            return as_vectors(np.linalg.solve(left + penalty, right)[:, :, 0])
-
-        both_sides = F.array_append(factors, F.col("value"))
-        equations = F.flatten(F.transform(factors, lambda factor: scaled(both_sides, factor)))
-        sums = vector_to_array(Summarizer.sum(array_to_vector(equations)))
-        return stage(
-            attach(cells, others, other_key)
-            .groupBy(key)
-            .agg(sums.alias("sums"), F.count("*").alias("count"))
-            .select(key, solution("sums", "count").alias("factors"))
-        )
+            return as_vectors(self._solve(as_matrix(sums), flat(counts), of_users))
+
+        of_each = systems.dropna(subset="movie_id")
+        return stage(of_each.select("movie_id", solution("sums", "count").alias("factors")))
+
+    def _solve_users(
+        self, cells: pa.RecordBatch, of_movies: np.ndarray | None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Inside a task: the ids, the best factors and the numbers of cells of some users."""
+        known = flat(cells["user_id"]), as_matrix(cells["factors"]), flat(cells["value"])
+        user_ids, sums, counts = _systems(*known)
+        return user_ids, self._solve(sums, counts, of_movies), counts
+
+    def _solve(
+        self, sums: np.ndarray, counts: np.ndarray, of_all_cells: np.ndarray | None
+    ) -> np.ndarray:
+        """Inside a task: the best factors for each of some ``_systems``."""
+        k, confidence = self.n_factors, self.confidence
+        left, right = np.split(sums.reshape(-1, k, k + 1), [k], axis=2)
+        if confidence is not None:
+            left, right = of_all_cells + confidence * left, (1 + confidence) * right
+        penalty = self.regularization * counts[:, None, None] * np.eye(k)
+        return np.linalg.solve(left + penalty, right)[:, :, 0]
+
+
+def _systems(
+    keys: np.ndarray, factors: np.ndarray, values: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each run of cells with one key: the key, its flat normal equations and its length."""
+    starts, both_sides = run_starts(keys), np.ascontiguousarray(np.vstack([factors.T, values]))
+    sums = [np.add.reduceat(factor * both_sides, starts, axis=1) for factor in both_sides[:-1]]
+    return keys[starts], np.vstack(sums).T, np.diff(starts, append=len(keys))
 
 
 ON_RATINGS = AlternatingFit()

@@ -199,10 +199,9 @@ class NeighborTile:
     """The predictions of one block of movies, inside a task."""
 
     def __init__(self, movies: pa.RecordBatch):
-        self.movie_ids, neighbor_ids = flat(movies["movie_id"]), movies["neighbor_ids"]
-        is_other = flat(neighbor_ids) != np.repeat(self.movie_ids, lengths(neighbor_ids))
-        similarities = flat(movies["similarities"]) * is_other
-        self._vectors = SparseVectors(neighbor_ids, similarities, dense_share=0)
+        self.movie_ids, similarities = flat(movies["movie_id"]), flat(movies["similarities"])
+        self._vectors = SparseVectors(movies["neighbor_ids"], similarities, dense_share=0)
+        self._vectors.erase(self._vectors.encode(movies["movie_id"]))
 
     def predict_pairs(
         self,

@@ -183,3 +183,10 @@ class SparseVectors:
         hits, postings = locate(self._cells, pa.array(cells[~common]))
         found[np.flatnonzero(~common)[hits]] = self._values[postings]
         return found
+
+    def erase(self, codes: np.ndarray) -> None:
+        """Set each vector's value at the matching key to zero."""
+        cells, common = codes * self.size + np.arange(self.size), codes < len(self._dense)
+        self._dense.ravel()[cells[common]] = 0.0
+        _, postings = locate(self._cells, pa.array(cells[~common]))
+        self._values[postings] = 0.0

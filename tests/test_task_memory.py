@@ -4,8 +4,11 @@ import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pytest
 
-from matinee.operators import cooccurrence, tiles
+from matinee.models.item_neighbors import NeighborTile
+from matinee.operators import arrays, cooccurrence, tiles
 from matinee.operators.arrays import SparseVectors, as_vectors
 from matinee.operators.matrix import RatingMatrix
 from matinee.operators.nearest import nearest_vectors
@@ -57,3 +60,21 @@ def test_vectors_that_would_fit_a_tile_are_searched_in_smaller_blocks(spark, vis
     expected = [(i, *row) for i in range(200) for row in ranked(range(200), cosines[i], 3, True)]
     assert_rows(nearest_vectors(rows, "id", "factors", "other_id", 3), expected)
     assert visits and all(visit.n_blocks > 1 for visit in visits)
+
+
+@pytest.mark.parametrize("n_dense", [1500, 1490])
+def test_a_tile_leaves_out_own_similarities_without_copying_the_block(monkeypatch, n_dense):
+    monkeypatch.setattr(arrays, "DENSE_CELLS", n_dense * 1500)
+    ids, similarities = np.arange(1500), np.random.default_rng(0).random((1500, 1500))
+    lists = {"neighbor_ids": np.tile(ids, (1500, 1)), "similarities": similarities}
+    movies = pa.record_batch({"movie_id": ids} | {name: as_vectors(lists[name]) for name in lists})
+    tracemalloc.start()
+    try:
+        tile = NeighborTile(movies)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.6 * similarities.nbytes
+    user = pa.record_batch({"movie_ids": [[0, 1499]], "ratings": [[2.0, 4.0]], "user_mean": [3.0]})
+    predicted = tile.predict_pairs(user, np.array([0, 0]), np.array([0, 1499]), [("raw", 20)])
+    assert predicted[:, 0] == pytest.approx([4.0, 2.0])

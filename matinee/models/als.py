@@ -147,10 +147,17 @@ class AlternatingFit:
 def _systems(
     keys: np.ndarray, factors: np.ndarray, values: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each run of cells with one key: the key, its flat normal equations and its length."""
-    starts, both_sides = run_starts(keys), np.ascontiguousarray(np.vstack([factors.T, values]))
-    sums = [np.add.reduceat(factor * both_sides, starts, axis=1) for factor in both_sides[:-1]]
-    return keys[starts], np.vstack(sums).T, np.diff(starts, append=len(keys))
+    """For each run of cells with one key: the key, its flat normal equations and its length.
+
+    Runs of equal length are multiplied as a stack of matrices, so no cell's products are stored.
+    """
+    starts, k = run_starts(keys), factors.shape[1]
+    counts, both_sides = np.diff(starts, append=len(keys)), np.column_stack([factors, values])
+    sums, by_count = np.empty((len(starts), k, k + 1)), np.argsort(counts)
+    for runs in np.split(by_count, run_starts(counts[by_count])[1:]):
+        cells = both_sides.take(starts[runs, None] + np.arange(counts[runs[0]]), axis=0)
+        sums[runs] = cells[:, :, :k].mT @ cells
+    return keys[starts], sums.reshape(len(starts), -1), counts
 
 
 ON_RATINGS = AlternatingFit()

@@ -1,5 +1,7 @@
 """A turn of alternating least squares is one pass over the cells."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -31,3 +33,20 @@ def test_users_are_solved_where_their_cells_are(spark, monkeypatch, confidence):
         if confidence:
             left, right = movies.T @ movies + confidence * left, (1 + confidence) * right
         assert (left + 0.2 * len(values) * np.eye(3)) @ solved[user] == pytest.approx(right)
+
+
+def test_systems_are_summed_without_storing_the_products_of_each_cell():
+    rng = np.random.default_rng(0)
+    counts = rng.integers(1, 200, 500)
+    keys = np.repeat(np.arange(500), counts)
+    cells = rng.normal(size=(len(keys), 9))
+    tracemalloc.start()
+    try:
+        ids, sums, lengths = als._systems(keys, cells[:, :8], cells[:, 8])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * cells.nbytes
+    assert ids.tolist() == list(range(500)) and lengths.tolist() == counts.tolist()
+    expected = [(run[:, :8].T @ run).ravel() for run in np.split(cells, np.cumsum(counts)[:-1])]
+    assert np.allclose(sums, expected, rtol=0, atol=1e-11)

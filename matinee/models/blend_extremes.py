@@ -24,7 +24,7 @@ from matinee.models.factors import factor_scores
 from matinee.models.item_neighbors import NeighborTile
 from matinee.operators.arrays import as_matrix, flat, locate, portions, slabs
 from matinee.operators.staging import materialize, stage
-from matinee.operators.tiles import CandidateBlocks, TileFunction, waves
+from matinee.operators.tiles import BlockReader, CandidateBlocks, TileFunction, waves
 
 # Inside a block, the factor bound is checked again after this many movies.
 _RUN_MOVIES = 256
@@ -39,8 +39,10 @@ def neighbor_extremes(
     only where a similarity is negative. Most users reach both ends in the first block.
     """
 
-    def extremes_of_tile(visitors: pa.RecordBatch, movies: pa.RecordBatch) -> Iterator[dict]:
-        tile = NeighborTile(movies)
+    def extremes_of_tile(
+        visitors: pa.RecordBatch, movies: pa.RecordBatch, read: BlockReader
+    ) -> Iterator[dict]:
+        tile = NeighborTile(movies, read)
         for slab in slabs(visitors, len(movies)):
             scores = tile.predict_all(slab, "default", n_neighbors)
             yield _found(slab, key, *_among_candidates(scores, tile.movie_ids, slab))

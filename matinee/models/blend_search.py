@@ -37,7 +37,6 @@ from matinee.models.content import ContentModel
 from matinee.models.factors import FactorModel, factor_scores
 from matinee.models.item_neighbors import SIMILARITY_LISTS, ItemNeighbors, NeighborTile
 from matinee.operators.arrays import (
-    as_lists,
     as_matrix,
     as_vectors,
     flat,
@@ -52,7 +51,7 @@ from matinee.operators.places import marks_of_groups, reaches
 from matinee.operators.pruning import top_by_bounds
 from matinee.operators.staging import Staged, materialize, stage
 from matinee.operators.term_index import cosine_scorer
-from matinee.operators.tiles import CandidateBlocks, blocks_needed, one_batch
+from matinee.operators.tiles import BlockReader, CandidateBlocks, blocks_needed, one_batch
 
 # The shortlists that are tried in turn, as multiples of the list's length.
 SHORTLIST_MULTIPLES = (8, 64)
@@ -110,8 +109,8 @@ class BlendSearch:
         """The lists of some asks, from the blends of all their candidates."""
         n_neighbors = self._n_neighbors
 
-        def scorer(movies: pa.RecordBatch):
-            return BlendTile(movies, n_neighbors).blends
+        def scorer(movies: pa.RecordBatch, read: BlockReader):
+            return BlendTile(movies, read, n_neighbors).blends
 
         options = {"high_ids_first": False, "among": "is_candidate", "variant": "weighting"}
         return self._blocks.top(asks, key, scorer, "list_size", **options)
@@ -154,8 +153,10 @@ class BlendSearch:
         """Add each entry's true ``score``. An ask visits only the blocks of its shortlists."""
         setting = "default", self._n_neighbors
 
-        def blend_entries(visitors: pa.RecordBatch, movies: pa.RecordBatch) -> Iterator[dict]:
-            tile, rows = NeighborTile(movies), owners(lengths(visitors["entries"]))
+        def blend_entries(
+            visitors: pa.RecordBatch, movies: pa.RecordBatch, read: BlockReader
+        ) -> Iterator[dict]:
+            tile, rows = NeighborTile(movies, read), owners(lengths(visitors["entries"]))
             weightings, movie_ids, ceilings = map(flat, visitors["entries"].flatten().flatten())
             targets = np.searchsorted(tile.movie_ids, movie_ids)
             predicted = tile.predict_pairs(visitors, rows, targets, [setting])[:, 0]
@@ -247,14 +248,10 @@ class BlendTile:
     found on the spot. Otherwise they come with the asks.
     """
 
-    def __init__(self, movies: pa.RecordBatch, n_neighbors: int):
-        is_candidate = flat(movies["is_candidate"].fill_null(False))
-        candidates = movies.drop_columns(SIMILARITY_LISTS).filter(is_candidate)
-        # Only candidates have similarities, so those are cut anew and not copied.
-        for name in SIMILARITY_LISTS:
-            lists = as_lists(movies[name].flatten(), lengths(movies[name])[is_candidate])
-            candidates = candidates.append_column(name, lists)
-        self._neighbors, self._n_neighbors = NeighborTile(candidates), n_neighbors
+    def __init__(self, movies: pa.RecordBatch, read: BlockReader, n_neighbors: int):
+        candidates = movies.filter(movies["is_candidate"].fill_null(False))
+        # Only candidates have similarities, so the block's other rows add nothing to the index.
+        self._neighbors, self._n_neighbors = NeighborTile(candidates, read), n_neighbors
         self._factors = as_matrix(candidates["factors"])
         # Movies with equal genre vectors form a group that is scored once. Unlisted ones form one
         # too, but it takes no places.

@@ -13,6 +13,7 @@ from matinee.functions.numeric import EPSILON, HIGHEST_PREDICTION, NEUTRAL_RATIN
 from matinee.models import LIST_SIZE, N_NEIGHBORS
 from matinee.operators.arrays import (
     WORK_CELLS,
+    Pieces,
     SparseVectors,
     as_vectors,
     flat,
@@ -27,7 +28,7 @@ from matinee.operators.matrix import RatingMatrix
 from matinee.operators.ranking import number_rows, top_per_group
 from matinee.operators.selection import neighbor_estimate, strongest_in_runs
 from matinee.operators.staging import Staged, stage
-from matinee.operators.tiles import CandidateBlocks, top_via_shortlist
+from matinee.operators.tiles import BlockReader, CandidateBlocks, top_via_shortlist
 
 VARIANTS = ("default", "residual", "raw")
 SIMILARITY_LISTS = ("neighbor_ids", "similarities")
@@ -130,8 +131,10 @@ class ItemNeighbors:
         blocks = self._blocks
         queries = self.matrix.wanted_movies(pairs, blocks.block_of("movie_id").alias("block"))
 
-        def predict_tile(users: pa.RecordBatch, movies: pa.RecordBatch) -> Iterator[dict]:
-            tile = NeighborTile(movies)
+        def predict_tile(
+            users: pa.RecordBatch, movies: pa.RecordBatch, read: BlockReader
+        ) -> Iterator[dict]:
+            tile = NeighborTile(movies, read)
             rows, targets = locate(tile.movie_ids, users["wanted"])
             yield {
                 "user_id": flat(users["user_id"])[rows],
@@ -152,8 +155,8 @@ class ItemNeighbors:
         """
         variant, n_neighbors = self.variant, self.n_neighbors
 
-        def scorer(movies: pa.RecordBatch):
-            tile = NeighborTile(movies)
+        def scorer(movies: pa.RecordBatch, read: BlockReader):
+            tile = NeighborTile(movies, read)
 
             def score(users: pa.RecordBatch) -> np.ndarray:
                 scores = tile.predict_all(users, variant, n_neighbors)
@@ -196,11 +199,22 @@ def movie_similarities(matrix: RatingMatrix, centered: bool = True) -> DataFrame
 
 
 class NeighborTile:
-    """The predictions of one block of movies, inside a task."""
+    """The predictions of one block of movies, inside a task.
 
-    def __init__(self, movies: pa.RecordBatch):
-        self.movie_ids, similarities = flat(movies["movie_id"]), flat(movies["similarities"])
-        self._vectors = SparseVectors(movies["neighbor_ids"], similarities, dense_share=0)
+    Similarities come with the ``movies``, or else ``read`` streams them straight into their index.
+    The index of a catalog takes the same room however many users have filled it.
+    """
+
+    def __init__(self, movies: pa.RecordBatch, read: BlockReader | None = None):
+        self.movie_ids, read = flat(movies["movie_id"]), read or (lambda _: [movies])
+
+        def pieces() -> Iterator[Pieces]:
+            for rows in read(["movie_id", *SIMILARITY_LISTS]):
+                places = np.searchsorted(self.movie_ids, flat(rows["movie_id"]))
+                yield places, rows["neighbor_ids"], flat(rows["similarities"])
+
+        keys = (rows["neighbor_ids"] for rows in read(["neighbor_ids"]))
+        self._vectors = SparseVectors.from_pieces(len(movies), keys, pieces(), dense_share=0)
         self._vectors.erase(self._vectors.encode(movies["movie_id"]))
 
     def predict_pairs(

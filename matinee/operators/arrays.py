@@ -13,6 +13,9 @@ DENSE_CELLS = 1 << 24
 # Postings this long are worth a NumPy call of their own.
 _LONG_POSTINGS = 128
 
+# Parts of sparse vectors: the vector that each belongs to, its keys, and all their values.
+Pieces = tuple[np.ndarray, pa.ListArray, np.ndarray]
+
 
 def release_memory() -> None:
     """Return freed memory to the system. Arrow and malloc would keep it while the worker idles."""
@@ -101,6 +104,18 @@ def locate(sorted_ids: np.ndarray, ids: pa.Array) -> tuple[np.ndarray, np.ndarra
     return rows[found], positions[found]
 
 
+def _key_counts(keys: Iterable[pa.ListArray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of some columns of lists, and how often each occurs."""
+    distinct, counts = np.zeros((2, 0), np.int64)
+    for lists in keys:
+        found, n_found = map(flat, lists.flatten().value_counts().flatten())
+        if len(distinct):
+            codes, found = pd.factorize(np.append(distinct, found))
+            n_found = np.bincount(codes, np.append(counts, n_found))
+        distinct, counts = found, n_found
+    return distinct, counts
+
+
 class SparseVectors:
     """A block of sparse vectors, indexed by their keys.
 
@@ -109,21 +124,36 @@ class SparseVectors:
     """
 
     def __init__(self, keys: pa.ListArray, values: np.ndarray, dense_share: float = 1 / 8):
-        self.size, sizes, all_keys = len(keys), lengths(keys), flat(keys)
-        distinct, counts = map(flat, keys.flatten().value_counts().flatten())
+        self._index(len(keys), [keys], [(np.arange(len(keys)), keys, values)], dense_share)
+
+    @classmethod
+    def from_pieces(
+        cls, size: int, keys: Iterable[pa.ListArray], pieces: Iterable[Pieces], dense_share: float
+    ) -> "SparseVectors":
+        """Index ``size`` vectors from one pass over their ``keys`` and one over their ``pieces``."""
+        vectors = cls.__new__(cls)
+        vectors._index(size, keys, pieces, dense_share)
+        return vectors
+
+    def _index(
+        self, size: int, keys: Iterable[pa.ListArray], pieces: Iterable[Pieces], dense_share: float
+    ) -> None:
+        self.size, (distinct, counts) = size, _key_counts(keys)
         self._keys = pd.Index(distinct[np.argsort(-counts, kind="stable")])
         n_common = np.count_nonzero(counts >= self.size * dense_share)
         self._dense = np.zeros((min(n_common, DENSE_CELLS // max(self.size, 1)), self.size))
 
         # Taking a few vectors at a time keeps the temporary arrays small.
-        rare, end = [], 0
-        for rows in portions(sizes):
-            part = slice(end, end := end + sizes[rows].sum())
-            codes = self._keys.get_indexer(all_keys[part])
-            cells = codes * self.size + np.repeat(rows, sizes[rows])
-            common = cells < self._dense.size
-            self._dense.ravel()[cells[common]] = values[part][common]
-            rare.append((cells[~common], values[part][~common]))
+        rare = [(np.zeros(0, np.int64), np.zeros(0))]
+        for vectors, piece_keys, values in pieces:
+            sizes, all_keys, end = lengths(piece_keys), flat(piece_keys), 0
+            for rows in portions(sizes):
+                part = slice(end, end := end + sizes[rows].sum())
+                codes = self._keys.get_indexer(all_keys[part])
+                cells = codes * self.size + np.repeat(vectors[rows], sizes[rows])
+                common = cells < self._dense.size
+                self._dense.ravel()[cells[common]] = values[part][common]
+                rare.append((cells[~common], values[part][~common]))
         cells, values = map(np.concatenate, zip(*rare))
         order = np.argsort(cells)
         self._cells, self._values = cells[order], values[order].astype(np.float64, copy=False)

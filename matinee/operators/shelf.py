@@ -6,7 +6,7 @@ stored once, and a task that is run again after a failure just reads it again.
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -31,10 +31,11 @@ def can_shelve(spark: SparkSession) -> bool:
         return False
 
 
-def shelve(rows: DataFrame) -> Callable[[int], Iterator[pa.RecordBatch]]:
+def shelve(rows: DataFrame) -> Callable[..., Iterator[pa.RecordBatch]]:
     """Write rows by their ``block``, and return the function with which a task reads one.
 
-    It gives the block's rows in small batches. The files go when the application ends.
+    It gives the block's rows, or some of their columns, in small batches. The files go when the
+    application ends.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "shelf")
@@ -42,24 +43,26 @@ def shelve(rows: DataFrame) -> Callable[[int], Iterator[pa.RecordBatch]]:
     files.release_on_exit(spark, folder)
     uri, filled = files.uri_of(spark, folder), set(files.list_names(spark, folder))
 
-    def read(block: int) -> Iterator[pa.RecordBatch]:
+    def read(block: int, columns: Sequence[str] | None = None) -> Iterator[pa.RecordBatch]:
         if (name := f"block={block}") not in filled:
             return
         file_system, path = _open(uri)
         for file in file_system.get_file_info(fs.FileSelector(f"{path}/{name}")):
             if file.extension == "parquet":
-                yield from _batches(file_system, file.path)
+                yield from _batches(file_system, file.path, columns)
 
     return read
 
 
-def _batches(file_system: fs.FileSystem, path: str) -> Iterator[pa.RecordBatch]:
+def _batches(
+    file_system: fs.FileSystem, path: str, columns: Sequence[str] | None
+) -> Iterator[pa.RecordBatch]:
     with pq.ParquetFile(path, filesystem=file_system, buffer_size=_BUFFER_BYTES) as reader:
         for number in range(reader.num_row_groups):
             group = reader.metadata.row_group(number)
             n_values = sum(group.column(i).num_values for i in range(group.num_columns))
             n_rows = max(group.num_rows * _BATCH_VALUES // max(n_values, 1), 1)
-            yield from reader.iter_batches(n_rows, [number], use_threads=False)
+            yield from reader.iter_batches(n_rows, [number], columns, use_threads=False)
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:

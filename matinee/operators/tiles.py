@@ -10,6 +10,7 @@ thousands.
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql.types import DataType
 
 from matinee.concurrency import computed_once
 from matinee.functions.numeric import hash_bucket, number_at, score_order
-from matinee.operators.arrays import as_lists, flat, lengths, release_memory, slabs
+from matinee.operators.arrays import flat, release_memory, slabs
 from matinee.operators.ranking import running_totals, top_per_group
 from matinee.operators.selection import best_cells
 from matinee.operators.shelf import can_shelve, shelve
@@ -45,12 +46,14 @@ MAX_SEARCH_BYTES = 32 << 20
 
 # What tells queries apart, and so spreads them evenly over tiles.
 Key = Column | str
+# Reads a tile's block anew in small batches: the columns that it is given, or else all.
+BlockReader = Callable[..., Iterable[pa.RecordBatch]]
 # Takes a tile's queries and candidates, and yields result columns by name.
-TileFunction = Callable[[pa.RecordBatch, pa.RecordBatch], Iterator[Mapping]]
+TileFunction = Callable[..., Iterator[Mapping]]
 # The same, but takes the candidates one batch after another.
 SweepFunction = Callable[[pa.RecordBatch, Iterable[pa.RecordBatch]], Iterator[Mapping]]
 # Takes a tile's candidates, and returns a function from some queries to their matrix of scores.
-Scorer = Callable[[pa.RecordBatch], Callable[[pa.RecordBatch], np.ndarray]]
+Scorer = Callable[..., Callable[[pa.RecordBatch], np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -58,7 +61,8 @@ class CandidateBlocks:
     """Candidates with a ``block`` number. A task sees its block in ascending order of ``key``.
 
     A candidate may be stored as several rows, with a piece of each of the lists ``in_pieces``. A
-    task sees those joined.
+    task never holds those whole: it sees one row without them for each candidate, and its function
+    or scorer gets a ``BlockReader`` for them as a further argument.
     """
 
     rows: DataFrame
@@ -160,8 +164,8 @@ class CandidateBlocks:
         """A ``sweep`` in which the queries of a ``shard``, numbered from 0, share their tiles."""
         candidate_key = self.key
 
-        def by_stretch(asks: pa.RecordBatch, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-            return function(asks, _stretches(batches, candidate_key, STRETCH_BYTES))
+        def by_stretch(asks: pa.RecordBatch, read: BlockReader) -> Iterator[dict]:
+            return function(asks, _stretches(read(), candidate_key, STRETCH_BYTES))
 
         routed = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(self.count - 1))))
         return self._tiles(routed, shard, [n_shards] * self.count, by_stretch, schema)
@@ -188,12 +192,12 @@ class CandidateBlocks:
         """
         staged, candidate_key = as_staged(queries), self.key
 
-        def best_of_tile(asks: pa.RecordBatch, block: pa.RecordBatch) -> Iterator[dict]:
+        def best_of_tile(asks: pa.RecordBatch, block: pa.RecordBatch, *read) -> Iterator[dict]:
             ids = block.select([candidate_key])
             candidates = ids.filter(block[among]) if among else ids
             if not len(candidates):
                 return
-            score = scorer(block)
+            score = scorer(block, *read)
             for slab in slabs(asks, len(candidates)):
                 sizes = flat(slab[n]) if isinstance(n, str) else np.full(len(slab), n)
                 stack = score(slab).reshape(-1, len(slab), len(candidates))
@@ -241,7 +245,7 @@ class CandidateBlocks:
         return min(math.ceil(max(needs)), n_queries)
 
     @computed_once
-    def _shelf(self) -> Callable[[int], Iterator[pa.RecordBatch]] | None:
+    def _shelf(self) -> Callable[..., Iterator[pa.RecordBatch]] | None:
         """How a task reads a block. They are written once, however many passes and queries come."""
         if not can_shelve(self.rows.sparkSession):
             return None
@@ -252,10 +256,15 @@ class CandidateBlocks:
     ) -> DataFrame:
         """Spread queries over tiles by their key, and give each tile its block in one piece."""
         candidate_key, in_pieces = self.key, self.in_pieces
+        held = [name for name in self.rows.columns if name not in ("block", *in_pieces)]
 
-        def at_once(asks: pa.RecordBatch, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-            for block in _stretches(batches, candidate_key, math.inf):
-                yield from function(asks, _joined(block, candidate_key, in_pieces))
+        def at_once(asks: pa.RecordBatch, read: BlockReader) -> Iterator[dict]:
+            for block in _stretches(read(held), candidate_key, math.inf):
+                if in_pieces:
+                    firsts = np.unique(flat(block[candidate_key]), return_index=True)[1]
+                    yield from function(asks, block.take(firsts), read)
+                else:
+                    yield from function(asks, block)
 
         shard = hash_bucket(number_at(shards, F.col("block")), key)
         return self._tiles(queries, shard, shards, at_once, schema)
@@ -265,7 +274,7 @@ class CandidateBlocks:
         queries: DataFrame,
         shard: Column,
         shards: list[int],
-        function: SweepFunction,
+        function: Callable[[pa.RecordBatch, BlockReader], Iterator[Mapping]],
         schema: str,
     ) -> DataFrame:
         """Number the tiles block by block, and send each its queries.
@@ -274,18 +283,21 @@ class CandidateBlocks:
         """
         arrow_schema, read_block = to_arrow_schema(DataType.fromDDL(schema)), self._shelf
 
-        def answer(tile_queries: pa.Table, batches: Iterable[pa.RecordBatch]) -> pa.Table:
+        def answer(tile_queries: pa.Table, read: BlockReader) -> pa.Table:
             if not tile_queries:
                 return arrow_schema.empty_table()
-            result = as_table(function(one_batch(tile_queries), batches), arrow_schema)
+            result = as_table(function(one_batch(tile_queries), read), arrow_schema)
             release_memory()
             return result
 
         def run(tile_queries: pa.Table, candidates: pa.Table) -> pa.Table:
-            return answer(tile_queries, candidates.to_batches())
+            def read(columns: Sequence[str] | None = None) -> list[pa.RecordBatch]:
+                return candidates.select(columns or candidates.column_names).to_batches()
+
+            return answer(tile_queries, read)
 
         def read_and_run(tile_queries: pa.Table) -> pa.Table:
-            return answer(tile_queries, read_block(tile_queries["block"][0].as_py()))
+            return answer(tile_queries, partial(read_block, tile_queries["block"][0].as_py()))
 
         def grouped(rows: DataFrame, tile: Column) -> GroupedData:
             tiled, n_tasks = rows.withColumn("tile", tile), min(max(sum(shards), 1), MAX_TASKS)
@@ -397,15 +409,3 @@ def _drain_sorted(batches: list[pa.RecordBatch], key: str) -> pa.RecordBatch:
         columns[name] = columns[name].take(order)
         release_memory()
     return pa.record_batch(columns)
-
-
-def _joined(rows: pa.RecordBatch, key: str, in_pieces: Sequence[str]) -> pa.RecordBatch:
-    """One row for each key of sorted rows, with the pieces of some lists laid end to end."""
-    firsts = np.unique(flat(rows[key]), return_index=True)[1]
-    if not in_pieces or len(firsts) == len(rows):
-        return rows
-    joined = rows.drop_columns(in_pieces).take(firsts)
-    for name in in_pieces:
-        sizes = np.add.reduceat(lengths(rows[name]), firsts)
-        joined = joined.append_column(name, as_lists(rows[name].flatten(), sizes))
-    return joined
